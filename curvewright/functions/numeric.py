@@ -55,12 +55,6 @@ def zscore(value: ColumnOrName, stats: ColumnOrName, min_deviation: float = 0.0)
     return F.when(stats["std"] >= min_deviation, score) if min_deviation else score
 
 
-def complete_pair(x: ColumnOrName, y: ColumnOrName) -> tuple[Column, Column]:
-    """``x`` and ``y``, each null wherever the other is."""
-    x, y = as_column(x), as_column(y)
-    return F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-
-
 def pair_moments(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Aggregate complete pairs to their count ``n`` and centred sums ``xx``, ``yy`` and ``xy``."""
     return F.struct(

@@ -53,7 +53,7 @@ def with_spread_zscore(
 ) -> DataFrame:
     """Add ``spread_2s10s_zscore``, the spread against its last ``size`` rows."""
     name = "spread_2s10s_zscore"
-    stats = with_rolling_stats(spreads, BY_MARKET, {name: "spread_2s10s"}, size, min_values)
+    stats = with_rolling_stats(spreads, BY_MARKET, name, "spread_2s10s", size, min_values)
     return stats.withColumn(name, zscore("spread_2s10s", name, min_deviation=NOISE))
 
 

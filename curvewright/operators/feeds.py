@@ -100,6 +100,8 @@ def feed_health(replies: DataFrame) -> DataFrame:
 
 
 def _typed_elements(replies: DataFrame) -> DataFrame:
-    return requested_values(replies).withColumns(
-        {"obs_date": parse_date("raw_date"), "number": parse_number("raw_value")}
-    )
+    obs_date, number = parse_date("raw_date"), parse_number("raw_value")
+    typed = F.struct(obs_date.alias("obs_date"), number.alias("number"))
+    # Spark copies a plain column's expression into every filter on it, which would parse each
+    # element several times over. The output of a generator is computed once.
+    return requested_values(replies).select("*", F.inline(F.array(typed)))

@@ -41,7 +41,7 @@ def daily_returns(panel: DataFrame) -> DataFrame:
 def with_volatility(returns: DataFrame, windows: Mapping[str, int] = VOL_WINDOWS) -> DataFrame:
     """Add annualised volatilities in percent. Each needs a window with no missing return."""
     for name, size in windows.items():
-        stats = with_rolling_stats(returns, BY_MARKET, {name: "return_daily"}, size, size)
+        stats = with_rolling_stats(returns, BY_MARKET, name, "return_daily", size, size)
         returns = stats.withColumn(name, F.col(name)["std"] * ANNUAL_PERCENT)
     return returns
 

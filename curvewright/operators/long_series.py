@@ -108,8 +108,8 @@ class LongSeries:
         # Only a series that crosses a block edge has a carry. That makes at most two rows per
         # block, and the number of blocks is set by the session, not by the data.
         carries = F.broadcast(self._carries(rows, folds))
-        folded = rows.join(carries, piece, "left").withColumns(columns).drop("_carry")
-        return replace(self, rows=folded)
+        folded = rows.join(carries, piece, "left").withColumns(columns)
+        return replace(self, rows=folded.select(*dict.fromkeys([*rows.columns, *columns])))
 
     def _carries(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         totals = rows.groupBy(BLOCK, *self.keys).agg(

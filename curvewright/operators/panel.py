@@ -1,7 +1,5 @@
 """The market panel: one row per market and date, one column per series."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,17 +52,19 @@ def fill_panel(panel: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
     return forward_fill(panel, BY_MARKET, SERIES, limit)
 
 
-def panel_cells(panel: DataFrame, cell: Callable[[str], dict[str, Column]]) -> DataFrame:
-    """One row per market, date and ``series_name``, with the columns that ``cell(name)`` gives."""
-    cells = [
-        F.struct(
-            F.lit(name).alias("series_name"),
-            *(value.alias(field) for field, value in cell(name).items()),
-        )
+def panel_cells(panel: DataFrame, **columns: str) -> DataFrame:
+    """Unpivot to one row per market, date and ``series_name``.
+
+    Each keyword names a new column and the wide columns it comes from, with ``{}`` standing for
+    the series: ``panel_cells(panel, obs_value="{}", was_missing="{}_missing")``.
+    """
+    cells = (
+        f"'{name}', " + ", ".join(source.format(name) for source in columns.values())
         for name in SERIES
-    ]
-    # Unlike unpivot, a generator keeps the panel's partitioning by market.
-    return panel.select(*PANEL_KEY, F.inline(F.array(*cells)))
+    )
+    # Unlike unpivot, stack keeps the panel's partitioning by market.
+    stack = f"stack({len(SERIES)}, {', '.join(cells)}) AS (series_name, {', '.join(columns)})"
+    return panel.selectExpr(*PANEL_KEY, stack)
 
 
 def latest_rows(table: DataFrame) -> DataFrame:

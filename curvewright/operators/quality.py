@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import NOISE, spread_2s10s, zscore
 from curvewright.operators.fx import with_short_volatility
-from curvewright.operators.panel import fill_panel, panel_cells
-from curvewright.operators.rolling import with_rolling_stats
+from curvewright.operators.panel import fill_panel, panel_cells, with_row_numbers
+from curvewright.operators.rolling import pooled_stats, with_head_and_tail, with_rolling_stats
 from curvewright.operators.timeline import (
     BY_MARKET,
     BY_MARKET_SERIES,
@@ -38,9 +38,9 @@ MAX_LARGE_RETURN_PERCENT = 5
 MAX_VOLATILITY = 100
 
 
-def with_baselines(rows: DataFrame, timeline: Timeline, columns: dict[str, str]) -> DataFrame:
-    """Add the rolling ``(n, mean, std)`` that outliers are judged by, per ``{name: source}``."""
-    return with_rolling_stats(rows, timeline, columns, OUTLIER_WINDOW, OUTLIER_MIN_VALUES)
+def with_baseline(rows: DataFrame, timeline: Timeline, value: str) -> DataFrame:
+    """Add ``baseline``, the rolling ``(n, mean, std)`` that outliers are judged by."""
+    return with_rolling_stats(rows, timeline, "baseline", value, OUTLIER_WINDOW, OUTLIER_MIN_VALUES)
 
 
 def is_outlier() -> Column:
@@ -50,32 +50,29 @@ def is_outlier() -> Column:
 
 def series_baselines(values: DataFrame) -> DataFrame:
     """The trailing 90-row count, mean and deviation of every observation."""
-    return with_baselines(BY_SERIES.colocate(values), BY_SERIES, {"stats": "obs_value"}).select(
+    return with_baseline(BY_SERIES.colocate(values), BY_SERIES, "obs_value").select(
         *OBSERVATION_KEY,
         "obs_value",
-        F.col("stats.n").alias("n_values"),
-        F.col("stats.mean").alias("rolling_mean"),
-        F.col("stats.std").alias("rolling_std"),
+        F.col("baseline.n").alias("n_values"),
+        F.col("baseline.mean").alias("rolling_mean"),
+        F.col("baseline.std").alias("rolling_std"),
     )
 
 
 def scored_cells(panel: DataFrame) -> DataFrame:
-    """Every cell after filling: whether it ``was_missing``, its baseline and its ``zscore``.
+    """Every cell after filling: whether it ``was_missing``, its ``baseline`` and its ``zscore``.
 
     A value is part of its own window, and stays in later ones even if it is an outlier.
     """
-    marked = panel.withColumns({f"{name}_missing": F.isnull(name) for name in SERIES})
-    baselines = {f"{name}_stats": name for name in SERIES}
-    cells = panel_cells(
-        with_baselines(fill_panel(marked), BY_MARKET, baselines),
-        lambda name: {
-            "obs_value": F.col(name),
-            "was_missing": F.col(f"{name}_missing"),
-            "mean": F.col(f"{name}_stats.mean"),
-            "std": F.col(f"{name}_stats.std"),
-        },
+    sources = {f"{name}_parts": [name] for name in SERIES}
+    summed = with_head_and_tail(_mark_and_fill(panel), BY_MARKET, sources, OUTLIER_WINDOW)
+    # Pooling all six series before the unpivot would make a method too long for the JVM to compile.
+    return (
+        panel_cells(summed, obs_value="{}", was_missing="{}_missing", parts="{}_parts")
+        .withColumn("baseline", pooled_stats("parts", OUTLIER_MIN_VALUES))
+        .withColumn("zscore", zscore("obs_value", "baseline"))
+        .drop("parts")
     )
-    return cells.withColumn("zscore", zscore("obs_value", F.struct("mean", "std")))
 
 
 def outlier_cells(panel: DataFrame) -> DataFrame:
@@ -86,34 +83,36 @@ def outlier_cells(panel: DataFrame) -> DataFrame:
         "obs_date",
         "obs_value",
         F.col("was_missing").alias("was_filled"),
-        F.col("mean").alias("rolling_mean"),
-        F.col("std").alias("rolling_std"),
+        F.col("baseline.mean").alias("rolling_mean"),
+        F.col("baseline.std").alias("rolling_std"),
         "zscore",
     )
 
 
+def coverage_counts(panel: DataFrame) -> DataFrame:
+    """Per market and series: its rows, its missing values and its last date with a filled value."""
+    cells = panel_cells(_mark_and_fill(panel), obs_value="{}", was_missing="{}_missing")
+    return _count_cells(cells)
+
+
 def quality_counts(panel: DataFrame) -> DataFrame:
-    """Per market and series: rows, missing values, outliers and the last date with a value."""
-    return (
-        scored_cells(panel)
-        .groupBy(*BY_MARKET_SERIES.keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if("was_missing").alias("n_missing"),
-            F.count_if(is_outlier()).alias("outliers"),
-            F.max(F.when(F.col("obs_value").isNotNull(), F.col("obs_date"))).alias("last_date"),
-        )
-    )
+    """The ``coverage_counts`` and the number of ``outliers``, in one pass."""
+    return _count_cells(scored_cells(panel), F.count_if(is_outlier()).alias("outliers"))
+
+
+def null_pct() -> Column:
+    """The percentage of missing values in ``coverage_counts``, to two decimals."""
+    return F.bround(F.col("n_missing") * 100 / F.col("n_rows"), 2).alias("null_pct")
+
+
+def days_stale(as_of: date) -> Column:
+    """Calendar days from the last value in ``coverage_counts`` to ``as_of``."""
+    return F.datediff(F.lit(as_of), "last_date").cast("bigint").alias("days_stale")
 
 
 def quality_report(counts: DataFrame, as_of: date) -> DataFrame:
     """``null_pct``, ``outliers`` and ``days_stale`` from ``quality_counts``."""
-    return counts.select(
-        *BY_MARKET_SERIES.keys,
-        F.bround(F.col("n_missing") * 100 / F.col("n_rows"), 2).alias("null_pct"),
-        "outliers",
-        F.datediff(F.lit(as_of), "last_date").cast("bigint").alias("days_stale"),
-    )
+    return counts.select(*BY_MARKET_SERIES.keys, null_pct(), "outliers", days_stale(as_of))
 
 
 def quality_alerts(counts: DataFrame, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:
@@ -131,25 +130,17 @@ def quality_alerts(counts: DataFrame, max_missing_share: float = MAX_MISSING_SHA
 
 def fill_audit(panel: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
     """Every missing cell, its place in its gap, and the value and date that fill it, if any."""
-
-    def last_known(name: str, column: str) -> Column:
-        known = F.when(F.col(name).isNotNull(), F.col(column))
-        return F.last(known, ignorenulls=True).over(BY_MARKET.so_far)
-
-    sources = panel.withColumn("row_no", BY_MARKET.row_number()).withColumns(
-        {
-            f"{name}_{field}": last_known(name, column)
-            for name in SERIES
-            for field, column in {"row": "row_no", "value": name, "date": "obs_date"}.items()
-        }
-    )
+    so_far, place = BY_MARKET.so_far, F.col("place")
+    last_known = {}
+    for name in SERIES:
+        last_known[f"{name}_value"] = F.last(name, True).over(so_far)
+        last_known[f"{name}_place"] = F.last(F.when(F.isnotnull(name), place), True).over(so_far)
+    placed = with_row_numbers(panel).withColumn("place", F.struct("row_no", "obs_date"))
     cells = panel_cells(
-        sources,
-        lambda name: {
-            "gap_position": F.col("row_no") - F.zeroifnull(f"{name}_row"),
-            "value": F.col(f"{name}_value"),
-            "date": F.col(f"{name}_date"),
-        },
+        placed.withColumns(last_known),
+        gap_position="row_no - coalesce({}_place.row_no, 0)",
+        value="{}_value",
+        date="{}_place.obs_date",
     )
     in_reach = F.col("gap_position") <= limit
     return cells.where(F.col("gap_position") > 0).select(
@@ -167,7 +158,7 @@ def stale_runs(panel: DataFrame, max_rows: int = FILL_LIMIT) -> DataFrame:
     A policy rate is meant to stand still, so only its gaps are listed.
     """
     value, timeline = F.col("obs_value"), BY_MARKET_SERIES
-    cells = panel_cells(panel, lambda name: {"obs_value": F.col(name)}).withColumns(
+    cells = panel_cells(panel, obs_value="{}").withColumns(
         {"is_ongoing": timeline.is_last(), "continues": timeline.lead(value).eqNullSafe(value)}
     )
     return (
@@ -214,3 +205,16 @@ def validate_panel(
         )
         .withColumn("passed", (F.col("n_failed") == 0) | is_tolerated)
     )
+
+
+def _mark_and_fill(panel: DataFrame) -> DataFrame:
+    return fill_panel(panel.withColumns({f"{name}_missing": F.isnull(name) for name in SERIES}))
+
+
+def _count_cells(cells: DataFrame, *more_counts: Column) -> DataFrame:
+    return cells.groupBy(*BY_MARKET_SERIES.keys).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("was_missing").alias("n_missing"),
+        F.max(F.when(F.isnotnull("obs_value"), F.col("obs_date"))).alias("last_date"),
+        *more_counts,
+    )

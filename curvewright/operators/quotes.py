@@ -5,6 +5,7 @@ first or run on ``LongSeries``; none partitions a window by series alone over ra
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from curvewright.functions.regimes import QUARTILES, vol_regime
 from curvewright.operators.cross_market import SAME_DAY_MIN_PAIRS, SAME_DAY_WINDOW
 from curvewright.operators.long_series import BEFORE, POSITION, Fold, LongSeries, latest
 from curvewright.operators.observations import label_series
-from curvewright.operators.quality import OUTLIER_WINDOW, is_outlier, with_baselines
+from curvewright.operators.quality import OUTLIER_WINDOW, is_outlier, with_baseline
 from curvewright.operators.quantiles import with_exact_quantiles
 from curvewright.operators.rolling import with_rolling_correlation, with_rolling_stats
 from curvewright.operators.timeline import FILL_LIMIT, Timeline
@@ -76,11 +77,7 @@ def fill_quotes(quotes: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
 
 def price_outliers(series: LongSeries) -> DataFrame:
     """The rows whose ``price`` is an outlier among their last 90, with its ``zscore``."""
-
-    def with_baseline(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return with_baselines(rows, timeline, {"baseline": "price"})
-
-    judged = series.trailing(OUTLIER_WINDOW - 1, with_baseline).rows
+    judged = series.trailing(OUTLIER_WINDOW - 1, partial(with_baseline, value="price")).rows
     return judged.withColumn("zscore", zscore("price", "baseline")).where(is_outlier())
 
 
@@ -96,7 +93,7 @@ def tick_volatility(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     def with_volatility(rows: DataFrame, timeline: Timeline) -> DataFrame:
         returns = _with_tick_return(rows, timeline)
         size = TICK_VOL_WINDOW
-        return with_rolling_stats(returns, timeline, {"stats": "tick_return"}, size, size)
+        return with_rolling_stats(returns, timeline, "stats", "tick_return", size, size)
 
     rates = market_quotes(quotes, catalog, "fx_rate").select("series_id", *QUOTE_ORDER, "price")
     series = LongSeries.of(rates, ["series_id"], QUOTE_ORDER)

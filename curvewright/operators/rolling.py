@@ -10,10 +10,10 @@ no residue behind it and equal values have a deviation of exactly zero.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvewright.functions.numeric import ColumnOrName, complete_pair, correlation
+from curvewright.functions.numeric import correlation
 from curvewright.operators.timeline import Timeline
 
 # Up to this many rows, a sliding frame is cheaper than the two sorts that strides need.
@@ -21,106 +21,100 @@ WIDEST_SLIDING_FRAME = 30
 
 
 def with_rolling_stats(
-    rows: DataFrame, timeline: Timeline, columns: Mapping[str, str], size: int, min_values: int
+    rows: DataFrame, timeline: Timeline, name: str, x: str, size: int, min_values: int
 ) -> DataFrame:
-    """Add a struct ``(n, mean, std)`` over the last ``size`` rows for each ``{name: source}``.
+    """Add a struct ``(n, mean, std)`` of ``x`` over the last ``size`` rows.
 
     ``n`` counts the non-null values. Their mean and sample deviation need ``min_values`` of them.
     """
-    if size <= WIDEST_SLIDING_FRAME:
-        frame = timeline.trailing(size)
-        summed = rows.withColumns(
-            {name: _sliding_stats(frame, source) for name, source in columns.items()}
-        )
-        formulas = {name: (f"{name}.n", f"{name}.mean", f"{name}.std") for name in columns}
-    else:
-        sources = {name: [source] for name, source in columns.items()}
-        summed = _with_head_and_tail(rows, timeline, sources, size)
-        formulas = {name: (_count(name), _mean(name), _deviation(name)) for name in columns}
-    return summed.withColumns(
-        {
-            name: F.expr(
-                f"struct({n} AS n, if({n} >= {min_values}, {mean}, NULL) AS mean,"
-                f" if({n} >= {min_values}, {std}, NULL) AS std)"
-            )
-            for name, (n, mean, std) in formulas.items()
-        }
-    )
+    if size > WIDEST_SLIDING_FRAME:
+        parts = with_head_and_tail(rows, timeline, {name: [x]}, size)
+        return parts.withColumn(name, pooled_stats(name, min_values))
+    over = _over(timeline.keys, timeline.order, f"ROWS {size - 1} PRECEDING")
+    n, mean, std = (f"{aggregate}(`{x}`) {over}" for aggregate in ("count", "avg", "stddev"))
+    return rows.withColumn(name, _stats(n, mean, std, min_values))
 
 
 def with_rolling_pair_moments(
-    rows: DataFrame, timeline: Timeline, name: str, x: ColumnOrName, y: ColumnOrName, size: int
+    rows: DataFrame, timeline: Timeline, name: str, x: str, y: str, size: int
 ) -> DataFrame:
     """Add the ``pair_moments`` struct of the complete pairs among the last ``size`` rows."""
-    paired = rows.withColumns(dict(zip(("_x", "_y"), complete_pair(x, y))))
+    is_complete = F.isnotnull(x) & F.isnotnull(y)
+    paired = rows.withColumns(
+        {"_x": F.when(is_complete, F.col(x)), "_y": F.when(is_complete, F.col(y))}
+    )
     sums = ", ".join(f"{_centred_sum(name, a, b)} AS {a}{b}" for a, b in ("xx", "yy", "xy"))
     return (
-        _with_head_and_tail(paired, timeline, {name: ["_x", "_y"]}, size)
+        with_head_and_tail(paired, timeline, {name: ["_x", "_y"]}, size)
         .withColumn(name, F.expr(f"struct({_count(name)} AS n, {sums})"))
         .drop("_x", "_y")
     )
 
 
 def with_rolling_correlation(
-    rows: DataFrame,
-    timeline: Timeline,
-    name: str,
-    x: ColumnOrName,
-    y: ColumnOrName,
-    size: int,
-    min_pairs: int,
+    rows: DataFrame, timeline: Timeline, name: str, x: str, y: str, size: int, min_pairs: int
 ) -> DataFrame:
     """Add the correlation of ``x`` and ``y`` over the complete pairs of the last ``size`` rows."""
     summed = with_rolling_pair_moments(rows, timeline, name, x, y, size)
     return summed.withColumn(name, correlation(name, min_pairs))
 
 
-def _sliding_stats(frame: WindowSpec, x: str) -> Column:
-    return F.struct(
-        F.count(x).over(frame).alias("n"),
-        F.avg(x).over(frame).alias("mean"),
-        F.stddev_samp(x).over(frame).alias("std"),
-    )
-
-
-def _with_head_and_tail(
+def with_head_and_tail(
     rows: DataFrame, timeline: Timeline, sources: Mapping[str, Sequence[str]], size: int
 ) -> DataFrame:
-    """Add, for each name, a struct of the moments of its window's ``head`` and ``tail``."""
+    """Add, for each name, the moments of its one or two sources in the window's head and tail.
+
+    All the names share the same two sorts, so many columns are best done in one call.
+    """
     earlier = {source: f"_earlier_{source}" for group in sources.values() for source in group}
+    in_order = _over(timeline.keys, timeline.order)
+    whole = _over(timeline.keys, timeline.order, _from_start("UNBOUNDED FOLLOWING"))
     # Strides are counted from the series' end. Only the first can be short, and it has no tail.
-    rows_to_end = F.count("*").over(timeline.whole) - timeline.row_number()
-    strided = rows.withColumns(
-        {
-            "_stride": -F.floor(rows_to_end / size),
-            **{shifted: timeline.lag(source, size) for source, shifted in earlier.items()},
-        }
+    strided = rows.selectExpr(
+        "*",
+        f"(row_number() {in_order} - count(*) {whole}) div {size} AS _stride",
+        *(f"lag(`{source}`, {size}) {in_order} AS `{name}`" for source, name in earlier.items()),
+    )
+    stride = (*timeline.keys, "_stride")
+    after_row = _over(stride, f"{timeline.order} DESC", _from_start("1 PRECEDING"))
+    through_row = _over(stride, timeline.order, _from_start("CURRENT ROW"))
+    parts = {}
+    for name, group in sources.items():
+        tail = _moments(after_row, *(earlier[source] for source in group))
+        parts[name] = F.expr(f"struct({tail} AS tail, {_moments(through_row, *group)} AS head)")
+    return strided.withColumns(parts).drop("_stride", *earlier.values())
+
+
+def pooled_stats(parts: str, min_values: int) -> Column:
+    """The ``(n, mean, std)`` of a window from its ``with_head_and_tail`` column."""
+    return _stats(_count(parts), _mean(parts), _deviation(parts), min_values)
+
+
+def _stats(n: str, mean: str, std: str, min_values: int) -> Column:
+    enough = f"{n} >= {min_values}"
+    return F.expr(
+        f"struct({n} AS n, if({enough}, {mean}, NULL) AS mean, if({enough}, {std}, NULL) AS std)"
     )
-    stride = Window.partitionBy(*timeline.keys, "_stride")
-    after_row = stride.orderBy(F.desc(timeline.order)).rowsBetween(Window.unboundedPreceding, -1)
-    through_row = stride.orderBy(timeline.order).rowsBetween(Window.unboundedPreceding, 0)
-    return strided.withColumns(
-        {
-            name: F.struct(
-                _moments(after_row, *(earlier[source] for source in group)).alias("tail"),
-                _moments(through_row, *group).alias("head"),
-            )
-            for name, group in sources.items()
-        }
-    ).drop("_stride", *earlier.values())
-
-
-def _moments(frame: WindowSpec, x: str, y: str | None = None) -> Column:
+
+
+def _over(keys: Sequence[str], order: str, frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
+
+
+def _from_start(end: str) -> str:
+    return f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+
+
+def _moments(over: str, x: str, y: str | None = None) -> str:
     """The count, means ``x`` and ``y``, and population (co)variances ``xx``, ``yy`` and ``xy``."""
-    fields = [F.count(x).over(frame).alias("n")]
+    fields = [f"count(`{x}`) {over} AS n"]
     for label, source in ({"x": x, "y": y} if y else {"x": x}).items():
-        variance = F.var_pop(source).over(frame)
+        variance, top, mean = (f"{name}(`{source}`) {over}" for name in ("var_pop", "max", "avg"))
         # The sum of equal values over their count can miss the value by a last bit.
-        mean = F.when(variance == 0, F.max(source).over(frame)).otherwise(F.avg(source).over(frame))
-        fields += [mean.alias(label), variance.alias(label * 2)]
+        fields += [f"if({variance} = 0, {top}, {mean}) AS {label}", f"{variance} AS {label * 2}"]
     if y:
-        fields.append(F.covar_pop(x, y).over(frame).alias("xy"))
-    return F.struct(*fields)
+        fields.append(f"covar_pop(`{x}`, `{y}`) {over} AS xy")
+    return f"struct({', '.join(fields)})"
 
 
 def _count(parts: str) -> str:

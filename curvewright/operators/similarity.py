@@ -71,7 +71,8 @@ def correlated_markets(
     shortlisted = compare_in_tiles(
         bucketed, BUCKET, shortlist, "band int, bucket bigint, market_id bigint, signature binary"
     )
-    with_histories = checkpoint(shortlisted).join(vectors.hint("merge"), "market_id")
+    # In a bucket of several tiles, more than one of them can name the same market.
+    with_histories = checkpoint(shortlisted.distinct()).join(vectors.hint("merge"), "market_id")
     return compare_in_tiles(
         with_histories, BUCKET, verify, "market_a bigint, market_b bigint, similarity double"
     )

@@ -25,9 +25,10 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_panel(read_table(spark, data_dir, "market_panel"))
 
 
-def read_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned ``market_panel`` with each market's rows together, for jobs that use windows."""
-    return BY_MARKET.colocate(read_panel(spark, data_dir))
+def read_histories(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The cleaned ``market_panel`` with each market's rows together, optionally up to a date."""
+    panel = read_panel(spark, data_dir)
+    return BY_MARKET.colocate(panel.where(panel["obs_date"] <= as_of) if as_of else panel)
 
 
 def read_current_values(spark: SparkSession, data_dir: str) -> DataFrame:

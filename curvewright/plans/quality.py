@@ -27,17 +27,20 @@ def quality_report(
 
 def null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each panel series that is missing before gaps are filled."""
-    return _panel_measure(spark, data_dir, "null_pct", AS_OF)
+    counts = quality.coverage_counts(read_histories(spark, data_dir))
+    return counts.select(*BY_MARKET_SERIES.keys, quality.null_pct())
 
 
 def outlier_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of outliers in each panel series after gaps are filled."""
-    return _panel_measure(spark, data_dir, "outliers", AS_OF)
+    counts = quality.quality_counts(read_histories(spark, data_dir))
+    return counts.select(*BY_MARKET_SERIES.keys, "outliers")
 
 
 def staleness(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Calendar days from each panel series' last filled value to ``as_of``."""
-    return _panel_measure(spark, data_dir, "days_stale", as_of)
+    counts = quality.coverage_counts(read_histories(spark, data_dir, as_of))
+    return counts.select(*BY_MARKET_SERIES.keys, quality.days_stale(as_of))
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +73,3 @@ def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     # Under the declared schema, a column that the files lack would pass for one full of nulls.
     as_stored = spark.read.parquet(table_path(data_dir, "market_panel"))
     return quality.validate_panel(BY_MARKET.colocate(clean_panel(as_stored)))
-
-
-def _panel_measure(spark: SparkSession, data_dir: str, measure: str, as_of: date) -> DataFrame:
-    report = quality.quality_report(quality.quality_counts(read_histories(spark, data_dir)), as_of)
-    return report.select(*BY_MARKET_SERIES.keys, measure)

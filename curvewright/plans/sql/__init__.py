@@ -1,7 +1,8 @@
 """What each job returns, stated a second time as plain DuckDB SQL over the input tables.
 
 The SQL ignores scale and shares no code with the jobs, so the tests can hold one against the other.
-A file may start with ``-- uses: a, b`` to read the results of other files as tables.
+A file is named after its job. It may start with ``-- uses: a, b as c`` to read other files' results
+as tables, in that order; those that are no job's result lie in ``steps``.
 """
 
 from importlib.resources import files
@@ -10,21 +11,23 @@ USES = "-- uses:"
 
 
 def names() -> list[str]:
-    """The name of every SQL file, whether it states a job or a step that several share."""
+    """The jobs that have SQL."""
     entries = (entry.name for entry in files(__name__).iterdir())
     return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
     """One self-contained query for ``name``, with the files it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
-    return f"WITH RECURSIVE {steps}\nSELECT * FROM {name}"
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name, name).items())
+    return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def _steps(name: str) -> dict[str, str]:
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def _steps(name: str, alias: str) -> dict[str, str]:
+    folder = files(__name__) if name in names() else files(__name__) / "steps"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
     steps = {}
     if text.startswith(USES):
-        for used in text.partition("\n")[0].removeprefix(USES).split(","):
-            steps |= _steps(used.strip())
-    return steps | {name: text}
+        for entry in text.partition("\n")[0].removeprefix(USES).split(","):
+            words = entry.split()
+            steps |= _steps(words[0], words[-1])
+    return steps | {alias: text}

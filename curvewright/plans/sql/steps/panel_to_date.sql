@@ -1,0 +1,2 @@
+-- uses: clean_panel
+SELECT * FROM clean_panel WHERE obs_date <= '2024-06-30'

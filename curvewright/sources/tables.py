@@ -16,13 +16,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``feed_payloads`` in enough partitions to parse it on every core.
+    """Read ``feed_payloads`` in enough partitions to parse it on every core."""
+    return spread_replies(read_table(spark, data_dir, "feed_payloads"))
 
-    Reply bodies compress so well that a few file splits can hold minutes of parsing. A table
-    that already has a split per core is not shuffled.
+
+def spread_replies(replies: DataFrame) -> DataFrame:
+    """Give every core a share of freshly read replies. With enough file splits, nothing moves.
+
+    Reply bodies compress so well that a few splits can hold minutes of parsing.
     """
-    replies = read_table(spark, data_dir, "feed_payloads")
-    cores = spark.sparkContext.defaultParallelism
+    cores = replies.sparkSession.sparkContext.defaultParallelism
     if replies.rdd.getNumPartitions() >= cores:
         return replies
     return replies.repartition(cores, "payload_id")

@@ -22,6 +22,7 @@ from curvewright.operators.observations import (
 )
 from curvewright.operators.panel import RECORD_CELLS, align_records, record_values
 from curvewright.schema import OBSERVATION_KEY, PANEL_KEY, SERIES, SPREAD_LEGS
+from curvewright.sources.tables import spread_replies
 from curvewright.streaming.job import StreamJob, upsert_stateful
 
 
@@ -42,7 +43,8 @@ class ObservationLoader(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.observations.upsert(load_observations(batch, *self.date_range), batch_id)
+        loaded = load_observations(spread_replies(batch), *self.date_range)
+        self.observations.upsert(loaded, batch_id)
 
     def result(self) -> DataFrame:
         return self.observations.read()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.operators.curve import with_spreads
-from curvewright.operators.long_series import POSITION, number_rows
+from curvewright.operators.long_series import Fold, LongSeries
 from curvewright.schema import PANEL_KEY
 from curvewright.session import cached
 
@@ -30,7 +30,10 @@ def cluster_curve_shapes(
     ``max_unsettled`` of rows lie nearer to the mean of a shape that is not their own.
     """
     curves = with_spreads(panel).select(*PANEL_KEY, *AXES).dropna()
-    ranked, n_rows = number_rows(curves, [AXES[SLOPE], *PANEL_KEY])
+    n_rows = curves.count()
+    pooled = curves.withColumn("pool", F.lit(0))
+    in_order = LongSeries.of(pooled, ["pool"], [AXES[SLOPE], *PANEL_KEY], has_copies=False)
+    ranked = in_order.fold(rank=Fold(F.sum, F.lit(1))).rows
     banded = ranked.groupBy(*AXES, _equal_count_band(n_rows, n_shapes).alias("band"))
     with cached(banded.agg(F.count("*").alias("weight"))) as points:
         centres, means = _settle(points, n_shapes, max_unsettled * n_rows)
@@ -40,7 +43,7 @@ def cluster_curve_shapes(
         distance = F.sqrt(_squared_distance(means[index]))
         own = F.struct(F.lit(number).alias("cluster_no"), distance.alias("distance"))
         shape = F.when(F.col("nearest") == index, own).otherwise(shape)
-    assigned = ranked.withColumn("nearest", _nearest(centres)).withColumn("shape", shape)
+    assigned = curves.withColumn("nearest", _nearest(centres)).withColumn("shape", shape)
     return assigned.select(*PANEL_KEY, "shape.*")
 
 
@@ -87,10 +90,10 @@ def _farthest_point(points: DataFrame, centres: Sequence[Centre]) -> Centre:
 
 
 def _equal_count_band(n_rows: int, n_bands: int) -> Column:
-    """What ``ntile`` would give, from the row's position and without a single-task window."""
+    """What ``ntile`` would give, from the row's ``rank`` and without a single-task window."""
     size, n_larger = divmod(n_rows, n_bands)
     starts = (band * size + min(band, n_larger) for band in range(n_bands))
-    return sum((F.col(POSITION) >= start).cast("int") for start in starts)
+    return sum((F.col("rank") > start).cast("int") for start in starts)
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

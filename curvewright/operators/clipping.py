@@ -6,21 +6,17 @@ together: each of its passes is a distributed aggregation.
 """
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvewright.operators.grouped import Columns, map_groups
 from curvewright.operators.quality import OUTLIER_DEVIATIONS, OUTLIER_MIN_VALUES
-from curvewright.operators.quotes import distinct_quotes, priced
+from curvewright.operators.quotes import clean_quotes, priced
 from curvewright.session import as_lookup, checkpoint
 
 MAX_LEVELS_PER_TASK = 250_000
 
-RESULT_SCHEMA = (
-    "series_id string, n_values bigint, n_rounds int, n_removed bigint, "
-    "clean_mean double, clean_std double"
-)
+MEASURES = "n_values bigint, n_rounds int, n_removed bigint, clean_mean double, clean_std double"
 
 
 def clip_outliers(quotes: DataFrame, max_levels: int = MAX_LEVELS_PER_TASK) -> DataFrame:
@@ -29,24 +25,32 @@ def clip_outliers(quotes: DataFrame, max_levels: int = MAX_LEVELS_PER_TASK) -> D
     A pass removes every price more than four deviations from the mean of those that remain.
     ``max_levels`` only decides where a series is processed, never what the result is.
     """
-    levels = checkpoint(distinct_quotes(priced(quotes)).groupBy("series_id", "price").count())
+    quotes = clean_quotes(priced(quotes))
+    levels = checkpoint(quotes.distinct().groupBy("series_id", "price").count())
     sizes = levels.groupBy("series_id").agg(F.count("*").alias("n_levels"))
     large = sizes.where(F.col("n_levels") > max_levels).select("series_id")
     if large.isEmpty():
         return _clip_in_tasks(levels)
     large = as_lookup(large)
-    prices = distinct_quotes(priced(quotes).join(large, "series_id", "left_semi"))
+    prices = quotes.join(large, "series_id", "left_semi").distinct()
     small_levels = levels.join(large, "series_id", "left_anti")
     return _clip_in_tasks(small_levels).unionByName(_clip_across_cluster(prices))
 
 
 def _clip_in_tasks(levels: DataFrame) -> DataFrame:
-    return map_groups(levels, ["series_id"], _clip_levels, RESULT_SCHEMA)
+    @F.pandas_udf(MEASURES)
+    def clip(prices: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_clip_levels, prices, counts))
 
+    listed = F.collect_list(F.struct("price", "count")).alias("levels")
+    clipped = clip("levels.price", "levels.count").alias("clipped")
+    series = levels.groupBy("series_id").agg(listed)
+    return series.select("series_id", clipped).select("series_id", "clipped.*")
 
-def _clip_levels(levels: pa.Table) -> Columns:
-    levels = levels.sort_by("price")
-    prices, counts = levels["price"].to_numpy(), levels["count"].to_numpy()
+
+def _clip_levels(prices: np.ndarray, counts: np.ndarray) -> dict[str, float]:
+    ascending = np.argsort(prices)
+    prices, counts = prices[ascending], counts[ascending]
     n_values, passes = counts.sum(), 0
     while True:
         n = counts.sum()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import NOISE, basis_points, zscore
 from curvewright.functions.regimes import curve_regime
-from curvewright.operators.quantiles import with_exact_quantiles
+from curvewright.operators.quantiles import quantile, ranked_values
 from curvewright.operators.rolling import with_rolling_stats
 from curvewright.operators.timeline import BY_MARKET, with_runs
 from curvewright.schema import PANEL_KEY, TENORS
@@ -175,23 +175,20 @@ def inversion_breadth(panel: DataFrame, markets: DataFrame) -> DataFrame:
     )
     group = ["obs_date", "scope_name", "region_name"]
     regions = markets.select("market_id", F.col("region_name").alias("region"))
-    levels = (
+    scoped = (
         with_spreads(panel)
-        .where(F.col("spread_2s10s").isNotNull())
         .join(regions, "market_id", "left")
         .select("obs_date", "spread_2s10s", F.inline(scopes))
-        .groupBy(*group, "spread_2s10s")
-        .agg(F.count("*").alias("n"))
     )
-    n_inverted = F.sum(F.when(F.col("spread_2s10s") < 0, F.col("n")).otherwise(0))
+    n_inverted = F.sum(F.when(F.col("spread_2s10s") < 0, F.col("count")).otherwise(0))
     return (
-        with_exact_quantiles(levels, group, "spread_2s10s", {"median": 0.5}, weight="n")
+        ranked_values(scoped, group, "spread_2s10s")
         .groupBy(*group)
         .agg(
-            F.sum("n").alias("n_markets"),
+            F.sum("count").alias("n_markets"),
             n_inverted.alias("n_inverted"),
-            (n_inverted / F.sum("n")).alias("inverted_share"),
-            F.max("median").alias("median_spread"),
+            (n_inverted / F.sum("count")).alias("inverted_share"),
+            quantile("spread_2s10s", 0.5).alias("median_spread"),
         )
     )
 

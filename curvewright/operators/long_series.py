@@ -1,17 +1,19 @@
-"""Windows over series of any length, with no series ever held by one task.
+"""Windows over series of any length, with no long series ever held by one task.
 
-The table is sorted by series and time across the cluster, and its rows are numbered. The numbers
-cut it into blocks of equal size, however the rows are spread over series or over time. Windows
-then run per block and series, and get what they need from other blocks in one of two ways:
+A small sample shows which series are long, and where to cut them into blocks of about equal size
+however their rows are spread over time. The sample decides only where rows are processed, never
+what the result is. The table is then shuffled once, by series and block, and a window gets what it
+needs from the series' other blocks in one of two ways:
 
-* a trailing window borrows copies of the rows just before its block (``trailing``);
-* an unbounded window joins a one-row summary of the series' other blocks (``fold``).
+* a trailing window borrows the rows just before its block (``trailing``);
+* an unbounded window joins a one-row summary of the other blocks (``fold``).
+
+The number of cuts is set by the session's shuffle partitions and not by the data. That bounds all
+that is collected or broadcast here: the cuts themselves, and one summary per block of a cut series.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,17 +21,16 @@ from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import ColumnOrName, as_column
 from curvewright.operators.timeline import Timeline
-from curvewright.session import checkpoint, shuffle_partitions
+from curvewright.session import shuffle_partitions
 
-POSITION = "_position"
 BLOCK = "_block"
+IS_CUT = "_is_cut"
+TASK = "_task"
 
-# Several blocks per task even out hash collisions; a floor keeps borrowed rows a small share.
+# Several blocks per task even out their sizes; a floor keeps borrowed rows a small share.
 BLOCKS_PER_TASK = 8
 MIN_BLOCK_ROWS = 4096
-
-# monotonically_increasing_id keeps the row's index in its low bits and the partition above them.
-ROW_INDEX_BITS = 33
+SAMPLES_PER_BLOCK = 16
 
 # Where a fold's frame ends. Every frame starts at the series' first row.
 BEFORE, SO_FAR, WHOLE = -1, Window.currentRow, Window.unboundedFollowing
@@ -42,7 +43,7 @@ class Fold(NamedTuple):
     value: ColumnOrName
     reach: int = SO_FAR
 
-    def combine(self, other_blocks: Column, own_block: Column) -> Column:
+    def combine(self, other_blocks: str, own_block: str) -> Column:
         """The result, from the carried summary and the aggregate within the row's block."""
         if self.reach == WHOLE:
             return F.coalesce(other_blocks, own_block)
@@ -51,69 +52,159 @@ class Fold(NamedTuple):
         return {F.min: F.least, F.max: F.greatest}[self.aggregate](other_blocks, own_block)
 
 
-def latest(value: ColumnOrName, reach: int = SO_FAR) -> Fold:
-    """The last non-null value, as a struct of its ``position`` and the ``value``."""
-    value = as_column(value)
-    entry = F.struct(F.col(POSITION).alias("position"), value.alias("value"))
-    return Fold(F.max, F.when(value.isNotNull(), entry), reach)
-
-
 @dataclass(frozen=True)
 class LongSeries:
-    """Rows whose ``POSITION`` column rises by one from each row of a series to the next."""
+    """Rows that have been assigned to the blocks of their series."""
 
     rows: DataFrame
     keys: tuple[str, ...]
-    block_rows: int
+    order: tuple[str, ...]
+    has_copies: bool = True
+    is_shuffled: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Sort and number ``rows``, which must be unique in ``keys`` and ``order`` together."""
-        numbered, n_rows = number_rows(rows, [*keys, *order])
-        n_blocks = shuffle_partitions(rows) * BLOCKS_PER_TASK
-        return cls(numbered, tuple(keys), max(MIN_BLOCK_ROWS, math.ceil(n_rows / n_blocks)))
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        has_copies: bool = True,
+    ) -> Self:
+        """Cut the series of ``prepare(rows)`` into blocks.
+
+        Rows equal in keys and order are taken for copies and count once. ``rows`` is counted and
+        sampled first, so it should be cheap to read; filters and look-ups belong in ``prepare``.
+        """
+        series = cls(prepare(rows), tuple(keys), tuple(order), has_copies)
+        placed = series._placed(prepare(_draw_sample(rows)))
+        return replace(series, rows=series._with_task(placed))
+
+    @property
+    def timeline(self) -> Timeline:
+        """The order of the rows within each block."""
+        return Timeline((*self.keys, BLOCK, IS_CUT, TASK), self.order[0], self.order[1:])
+
+    def latest(self, value: ColumnOrName, reach: int = SO_FAR) -> Fold:
+        """The last non-null value, as a struct of its row's order columns and the ``value``."""
+        value = as_column(value)
+        entry = F.struct(*self.order, value.alias("value"))
+        return Fold(F.max, F.when(value.isNotNull(), entry), reach)
 
     def with_columns(self, **columns: Column) -> Self:
         """Add columns that depend on their own row only."""
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def where(self, condition: Column) -> Self:
-        """Keep some rows and close up the positions between them."""
-        kept = replace(self, rows=self.rows.where(condition))
-        rows = kept.fold(_rank=Fold(F.sum, F.lit(1))).rows
-        return replace(self, rows=rows.drop(POSITION, BLOCK).withColumnRenamed("_rank", POSITION))
+    def where(self, condition: ColumnOrName) -> Self:
+        """Keep some rows; later windows see only those."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def merge_ties(self, *aggregates: Column) -> Self:
+        """Aggregate rows equal in keys and order. Call it first where they aren't copies."""
+        merged = self.rows.groupBy(*self.timeline.keys, *self.order).agg(*aggregates)
+        return replace(self, rows=merged, has_copies=False)
 
     def trailing(self, lookback: int, compute: Callable[[DataFrame, Timeline], DataFrame]) -> Self:
         """Apply ``compute``, whose windows look back ``lookback`` rows at most and never ahead."""
-        own_block = self._block_at(0)
-        copies = self.rows.withColumn(
-            BLOCK, F.explode(F.sequence(own_block, self._block_at(lookback)))
-        )
-        computed = compute(copies, Timeline((BLOCK, *self.keys), POSITION))
-        return replace(self, rows=computed.where(F.col(BLOCK) == own_block).drop(BLOCK))
+        borrowed = self._lent_rows(lookback).withColumn("_is_borrowed", F.lit(True))
+        extended = self.rows.unionByName(borrowed, allowMissingColumns=True)
+        blocks = replace(self, rows=extended, is_shuffled=False)._in_blocks()
+        computed = compute(blocks, self.timeline)
+        own_rows = computed.where(F.isnull("_is_borrowed")).drop("_is_borrowed")
+        return replace(self, rows=own_rows, has_copies=False, is_shuffled=True)
 
     def fold(self, **folds: Fold) -> Self:
         """Add aggregates that reach back to the start of the series."""
-        piece = [BLOCK, *self.keys]
+        in_block = self.timeline.window
+        own = self._in_blocks().withColumns(
+            {
+                name: fold.aggregate(fold.value).over(
+                    in_block.rowsBetween(Window.unboundedPreceding, fold.reach)
+                )
+                for name, fold in folds.items()
+            }
+        )
+        combined = {name: fold.combine(f"_carry.{name}", name) for name, fold in folds.items()}
+        joined = own.join(F.broadcast(self._carries(folds)), list(self.timeline.keys), "left")
+        folded = joined.withColumns(combined).select(*own.columns)
+        return replace(self, rows=folded, has_copies=False, is_shuffled=True)
+
+    @property
+    def _across_blocks(self) -> Timeline:
+        """Whole series. Only for the few rows per block of a sample or of the blocks' tails."""
+        return replace(self.timeline, keys=self.keys)
+
+    def _placed(self, sample: DataFrame) -> DataFrame:
+        """The rows with their ``BLOCK``, found by binary search among their series' cuts."""
+        chosen = self._choose_cuts(sample)
+        # Collecting fixes the cuts, so every branch of the plan and every retry uses the same ones.
+        found = chosen.toArrow()
+        if not found.num_rows:
+            return self.rows.withColumns({IS_CUT: F.lit(False), BLOCK: F.lit(0)})
+        cuts, rows = self.rows.sparkSession.createDataFrame(found, chosen.schema), self.rows
+        if any(found["_common"].to_pylist()):
+            rows = _with_single_copies(rows, cuts.select(F.explode("_common").alias("_row")))
+        rows = rows.join(F.broadcast(cuts.drop("_common")), list(self.keys), "left").withColumns(
+            {IS_CUT: F.isnotnull("_cuts"), BLOCK: F.lit(0), "_order": F.struct(*self.order)}
+        )
+        most_cuts = max(len(series_cuts) for series_cuts in found["_cuts"])
+        for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+            is_past = f"get(_cuts, {BLOCK} + {step - 1}) <= _order"
+            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if({is_past}, {step}, 0)"))
+        return rows.select(*self.rows.columns, IS_CUT, BLOCK)
+
+    def _choose_cuts(self, sample: DataFrame) -> DataFrame:
+        """Per long series: evenly spaced ``_cuts``, and the ``_common`` rows sampled repeatedly."""
+        series = self._across_blocks
+        is_cut_point = F.col("_n") % SAMPLES_PER_BLOCK == 0
+        cuts = F.sort_array(F.collect_set(F.when(is_cut_point, F.struct(*self.order))))
+        common = F.collect_set(F.when(F.col("_is_copy"), F.struct(*sample.columns)))
+        return (
+            sample.withColumns({"_n": series.row_number(), "_is_copy": series.is_tied()})
+            .groupBy(*self.keys)
+            .agg(cuts.alias("_cuts"), common.alias("_common"))
+            .where(F.size("_cuts") > 0)
+        )
+
+    def _with_task(self, rows: DataFrame) -> DataFrame:
+        """Deal a series' blocks to the tasks in turn; hashing them would let several collide."""
+        turn = F.hash(*self.keys).cast("bigint") + F.col(BLOCK)
+        return rows.withColumn(TASK, F.pmod(turn, shuffle_partitions(rows)).cast("int"))
+
+    def _in_blocks(self) -> DataFrame:
+        """Each block in its task. Copies then lie side by side, and go without another shuffle."""
         rows = self.rows
-        # Folds in a row keep the block column, so that they share one shuffle.
-        if BLOCK not in rows.columns:
-            rows = rows.withColumn(BLOCK, self._block_at(0))
-        in_block = Window.partitionBy(*piece).orderBy(POSITION)
-        columns = {}
-        for name, fold in folds.items():
-            frame = in_block.rowsBetween(Window.unboundedPreceding, fold.reach)
-            own_block = fold.aggregate(fold.value).over(frame)
-            columns[name] = fold.combine(F.col("_carry")[name], own_block)
-        # Only a series that crosses a block edge has a carry. That makes at most two rows per
-        # block, and the number of blocks is set by the session, not by the data.
-        carries = F.broadcast(self._carries(rows, folds))
-        folded = rows.join(carries, piece, "left").withColumns(columns)
-        return replace(self, rows=folded.select(*dict.fromkeys([*rows.columns, *columns])))
-
-    def _carries(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        totals = rows.groupBy(BLOCK, *self.keys).agg(
-            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+        if not self.is_shuffled:
+            rows = rows.repartitionById(shuffle_partitions(rows), TASK)
+        if not self.has_copies:
+            return rows
+        marked = rows.withColumn("_is_copy", self.timeline.is_tied())
+        return marked.where("NOT _is_copy").drop("_is_copy")
+
+    def _lent_rows(self, lookback: int) -> DataFrame:
+        """The last rows of each block, once for every later block that looks back that far."""
+        from_end = Window.partitionBy(*self.timeline.keys).orderBy(*map(F.desc, self.order))
+        last_borrower = F.max(BLOCK).over(self._across_blocks.window.rowsBetween(0, lookback))
+        return (
+            self.rows.where(IS_CUT)
+            .withColumn("_from_end", F.dense_rank().over(from_end))
+            .where(f"_from_end <= {lookback}")
+            .distinct()
+            .withColumn("_last_borrower", last_borrower)
+            .where(f"_last_borrower > {BLOCK}")
+            .withColumn(BLOCK, F.explode(F.expr(f"sequence({BLOCK} + 1, _last_borrower)")))
+            .drop("_from_end", "_last_borrower")
+            .transform(self._with_task)
+        )
+
+    def _carries(self, folds: dict[str, Fold]) -> DataFrame:
+        """For each block of a cut series, the folds over its other blocks."""
+        cut = self.where(IS_CUT)
+        copies_matter = any(fold.aggregate is F.sum for fold in folds.values())
+        totals = (
+            (cut._in_blocks() if copies_matter else cut.rows)
+            .groupBy(*self.timeline.keys)
+            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         )
         blocks = Timeline(self.keys, BLOCK)
         earlier = blocks.window.rowsBetween(Window.unboundedPreceding, -1)
@@ -121,33 +212,16 @@ class LongSeries:
             fold.aggregate(name).over(blocks.whole if fold.reach == WHOLE else earlier).alias(name)
             for name, fold in folds.items()
         )
-        return (
-            totals.withColumns(
-                {"_carry": F.struct(*carried), "_n_blocks": F.count("*").over(blocks.whole)}
-            )
-            .where(F.col("_n_blocks") > 1)
-            .select(BLOCK, *self.keys, "_carry")
-        )
+        return totals.select(*self.timeline.keys, F.struct(*carried).alias("_carry"))
+
+
+def _draw_sample(rows: DataFrame) -> DataFrame:
+    n_blocks = shuffle_partitions(rows) * BLOCKS_PER_TASK
+    block_rows = max(MIN_BLOCK_ROWS, SAMPLES_PER_BLOCK, rows.count() / n_blocks)
+    return rows.sample(SAMPLES_PER_BLOCK / block_rows, seed=0)
+
 
-    def _block_at(self, rows_ahead: int) -> Column:
-        return F.expr(f"({POSITION} + {rows_ahead}) div {self.block_rows}")
-
-
-def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add ``POSITION``, the rank from 0 in the whole table, and return the row count as well.
-
-    The sorted rows are checkpointed because range boundaries come from a sample, and every reader
-    must see the same ones. Only the size of each partition is collected.
-    """
-    n_partitions = shuffle_partitions(rows)
-    ranked = checkpoint(
-        rows.repartitionByRange(n_partitions, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(POSITION, F.monotonically_increasing_id())
-    )
-    partition = F.shiftright(POSITION, ROW_INDEX_BITS).cast("int")
-    sizes = dict(ranked.groupBy(partition).count().collect())
-    starts = [0, *accumulate(sizes.get(index, 0) for index in range(n_partitions))]
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[partition]
-    index = F.col(POSITION).bitwiseAND(2**ROW_INDEX_BITS - 1)
-    return ranked.withColumn(POSITION, start + index), starts[-1]
+def _with_single_copies(rows: DataFrame, common: DataFrame) -> DataFrame:
+    """No cut can part the copies of a row, so a common row's are reduced before the shuffle."""
+    others = rows.join(F.broadcast(common), F.struct(*rows.columns) == F.col("_row"), "left_anti")
+    return others.unionByName(common.select("_row.*"))

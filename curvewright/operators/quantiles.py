@@ -1,44 +1,53 @@
-"""Exact quantiles of groups of any size.
+"""Exact, linearly interpolated quantiles of groups of any size.
 
-The built-in ``percentile`` gathers a group's distinct values in one task. Here the group is sorted
-across the cluster, and the values at the wanted ranks are picked out where they lie.
+The built-in ``percentile`` gathers a group's distinct values in one task. Here they are counted
+and ranked across the cluster, and the values at the wanted ranks are picked out where they lie.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvewright.operators.long_series import WHOLE, Fold, LongSeries
+from curvewright.operators.long_series import IS_CUT, WHOLE, Fold, LongSeries
+from curvewright.session import checkpoint
 
 
-def with_exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probabilities: Mapping[str, float],
-    weight: str | None = None,
-    tie_break: Sequence[str] = (),
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct non-null ``value``, for ``quantile`` to aggregate.
+
+    It has the ``count`` of that value, of all values ``through`` it, and the group's ``total``.
+    """
+    levels = checkpoint(rows.where(F.isnotnull(value)).groupBy(*keys, value).count())
+    by_value = LongSeries.of(levels, keys, [value], has_copies=False)
+    return by_value.fold(through=Fold(F.sum, "count"), total=Fold(F.sum, "count", WHOLE)).rows
+
+
+def quantile(value: str, probability: float) -> Column:
+    """Aggregate a group of ``ranked_values`` to one of its quantiles."""
+    rank = f"(total - 1) * {probability!r}D"
+    below, above = (
+        f"min(`{value}`) FILTER (WHERE through > {side}({rank}))" for side in ("floor", "ceil")
+    )
+    return F.expr(f"{below} + ({above} - {below}) * max({rank} % 1)")
+
+
+def with_quantiles(
+    series: LongSeries, name: str, value: str, probabilities: Sequence[float]
 ) -> DataFrame:
-    """Add the group's linearly interpolated quantiles of the non-null ``value`` to every row.
+    """Add to every row the array of its series' quantiles of ``value``.
 
-    Args:
-        probabilities: The name and probability of each quantile.
-        weight: A column that says how many values a pre-aggregated row stands for.
-        tie_break: Columns that make rows with equal values unique, so that a very common value
-            can be spread over many tasks.
+    A series that is a single block is small enough for the built-in function.
     """
-    count = F.when(F.col(value).isNotNull(), F.col(weight) if weight else F.lit(1))
-    ranked = LongSeries.of(rows, keys, [value, *tie_break]).fold(
-        _through=Fold(F.sum, count), _total=Fold(F.sum, count, WHOLE)
+    of_cut_series = (
+        ranked_values(series.where(IS_CUT).rows, series.keys, value)
+        .groupBy(*series.keys)
+        .agg(F.array(*(quantile(value, p) for p in probabilities)).alias(name))
+    )
+    of_block = F.percentile(F.when(~F.col(IS_CUT), F.col(value)), list(probabilities))
+    # There are no more cut series than cuts, whose number the session bounds.
+    return (
+        series.rows.withColumn("_of_block", of_block.over(series.timeline.whole))
+        .join(F.broadcast(of_cut_series), list(series.keys), "left")
+        .select(*series.rows.columns, F.coalesce(name, "_of_block").alias(name))
     )
-    first_rank = F.col("_through") - count
-    neighbours, quantiles = {}, []
-    for name, probability in probabilities.items():
-        rank = (F.col("_total") - 1) * probability
-        below, above = f"_below_{name}", f"_above_{name}"
-        neighbours[below] = Fold(F.max, F.when(first_rank <= F.floor(rank), F.col(value)), WHOLE)
-        neighbours[above] = Fold(F.max, F.when(first_rank <= F.ceil(rank), F.col(value)), WHOLE)
-        step = (F.col(above) - F.col(below)) * (rank - F.floor(rank))
-        quantiles.append((F.col(below) + step).alias(name))
-    return ranked.fold(**neighbours).rows.select(*rows.columns, *quantiles)

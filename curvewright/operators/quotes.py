@@ -19,14 +19,14 @@ from curvewright.functions.numeric import (
     log_ratio,
     zscore,
 )
-from curvewright.functions.regimes import QUARTILES, vol_regime
+from curvewright.functions.regimes import QUARTILES, quartile_columns, vol_regime
 from curvewright.operators.cross_market import SAME_DAY_MIN_PAIRS, SAME_DAY_WINDOW
-from curvewright.operators.long_series import BEFORE, POSITION, Fold, LongSeries, latest
-from curvewright.operators.observations import label_series
+from curvewright.operators.long_series import BEFORE, Fold, LongSeries
+from curvewright.operators.observations import label_series, within
 from curvewright.operators.quality import OUTLIER_WINDOW, is_outlier, with_baseline
-from curvewright.operators.quantiles import with_exact_quantiles
+from curvewright.operators.quantiles import with_quantiles
 from curvewright.operators.rolling import with_rolling_correlation, with_rolling_stats
-from curvewright.operators.timeline import FILL_LIMIT, Timeline
+from curvewright.operators.timeline import FILL_LIMIT, Timeline, forward_fill
 from curvewright.schema import SPREAD_LEGS
 
 # Source time orders a series, and arrival breaks its many ties.
@@ -36,10 +36,9 @@ TICK_VOL_WINDOW = 20
 MAX_PARTNER_AGE = timedelta(minutes=30)
 
 
-def distinct_quotes(quotes: DataFrame) -> DataFrame:
-    """Each quote once, with a NaN or infinite price turned to null."""
-    price = finite("price").alias("price")
-    return quotes.select("quote_id", "series_id", "quoted_at", price).distinct()
+def clean_quotes(quotes: DataFrame) -> DataFrame:
+    """The quotes, with a NaN or infinite price turned to null."""
+    return quotes.select("quote_id", "series_id", "quoted_at", finite("price").alias("price"))
 
 
 def priced(quotes: DataFrame) -> DataFrame:
@@ -48,12 +47,11 @@ def priced(quotes: DataFrame) -> DataFrame:
 
 
 def market_quotes(quotes: DataFrame, catalog: DataFrame, *names: str) -> DataFrame:
-    """Each priced quote of the series called ``names`` once. Exchange rates must be positive."""
+    """The priced quotes of the series called ``names``. Exchange rates must be positive."""
     return (
         label_series(priced(quotes), catalog, *names)
         .where(~_is("fx_rate") | (F.col("price") > 0))
         .select("quote_id", "series_id", "market_id", "series_name", "quoted_at", "price")
-        .distinct()
     )
 
 
@@ -64,14 +62,18 @@ def quote_date() -> Column:
 
 def fill_quotes(quotes: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
     """Number each series' quotes, and carry a price into at most ``limit`` quotes without one."""
-    series = LongSeries.of(distinct_quotes(quotes), ["series_id"], QUOTE_ORDER)
-    age = F.col(POSITION) - F.col("known.position")
-    return series.fold(row_no=Fold(F.sum, F.lit(1)), known=latest("price")).rows.select(
+    series = (
+        LongSeries.of(clean_quotes(quotes), ["series_id"], QUOTE_ORDER)
+        .with_columns(was_missing=F.isnull("price"))
+        .trailing(limit, partial(forward_fill, columns=["price"], limit=limit))
+        .fold(row_no=Fold(F.sum, F.lit(1)))
+    )
+    return series.rows.select(
         "quote_id",
         "series_id",
         "row_no",
-        F.when(age <= limit, F.col("known.value")).alias("filled_price"),
-        F.coalesce(age.between(1, limit), F.lit(False)).alias("was_filled"),
+        F.col("price").alias("filled_price"),
+        (F.col("was_missing") & F.isnotnull("price")).alias("was_filled"),
     )
 
 
@@ -83,27 +85,31 @@ def price_outliers(series: LongSeries) -> DataFrame:
 
 def quote_outliers(quotes: DataFrame) -> DataFrame:
     """The bad ticks of every series, judged in source-time order."""
-    series = LongSeries.of(distinct_quotes(quotes), ["series_id"], QUOTE_ORDER)
+    series = LongSeries.of(clean_quotes(quotes), ["series_id"], QUOTE_ORDER)
     return price_outliers(series).select("quote_id", "series_id", "quoted_at", "price", "zscore")
 
 
 def tick_volatility(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tick returns of exchange rates, their 20-tick deviation in basis points, and its regime."""
 
-    def with_volatility(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        returns = _with_tick_return(rows, timeline)
-        size = TICK_VOL_WINDOW
+    def rates(rows: DataFrame) -> DataFrame:
+        return market_quotes(rows, catalog, "fx_rate").select("series_id", *QUOTE_ORDER, "price")
+
+    def with_stats(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        returns, size = _with_tick_return(rows, timeline), TICK_VOL_WINDOW
         return with_rolling_stats(returns, timeline, "stats", "tick_return", size, size)
 
-    rates = market_quotes(quotes, catalog, "fx_rate").select("series_id", *QUOTE_ORDER, "price")
-    series = LongSeries.of(rates, ["series_id"], QUOTE_ORDER)
-    measures = series.trailing(TICK_VOL_WINDOW, with_volatility).rows.select(
-        "quote_id", "series_id", "tick_return", (F.col("stats.std") * 10_000).alias("vol_20")
+    series = (
+        LongSeries.of(quotes, ["series_id"], QUOTE_ORDER, prepare=rates)
+        .trailing(TICK_VOL_WINDOW, with_stats)
+        .with_columns(vol_20=F.col("stats.std") * 10_000)
     )
-    edges = with_exact_quantiles(
-        measures, ["series_id"], "vol_20", QUARTILES, tie_break=["quote_id"]
+    return (
+        with_quantiles(series, "quartiles", "vol_20", list(QUARTILES.values()))
+        .withColumns(quartile_columns("quartiles"))
+        .withColumn("vol_regime", vol_regime("vol_20"))
+        .select("quote_id", "series_id", "tick_return", "vol_20", "vol_regime")
     )
-    return edges.select(*measures.columns, vol_regime("vol_20").alias("vol_regime"))
 
 
 def daily_realised_vol(quotes: DataFrame, catalog: DataFrame, slot_minutes: int = 5) -> DataFrame:
@@ -111,6 +117,7 @@ def daily_realised_vol(quotes: DataFrame, catalog: DataFrame, slot_minutes: int
     day = Timeline(("series_id", "quote_date"), "slot")
     samples = (
         market_quotes(quotes, catalog, "fx_rate")
+        .distinct()
         .withColumns({"quote_date": quote_date(), "slot": slot_start("quoted_at", slot_minutes)})
         .groupBy(*day.keys, "market_id", "slot")
         .agg(F.count("*").alias("n"), F.max_by("price", F.struct(*QUOTE_ORDER)).alias("price"))
@@ -141,7 +148,9 @@ def noon_fixings(quotes: DataFrame, values: DataFrame) -> DataFrame:
         .agg(F.max(F.when(by_noon, quote)).alias("morning"), F.max(quote).alias("close"))
         .withColumn("fixing", F.coalesce("morning", days.lag("close")))
     )
-    stored = values.select("series_id", F.col("obs_date").alias("quote_date"), "obs_value")
+    # The log spans years and the quotes only days; the range keeps the rest from being shuffled.
+    quoted_range = quotes.agg(F.min(quote_date()), F.max(quote_date())).first()
+    stored = within(values, *quoted_range).withColumnRenamed("obs_date", "quote_date")
     return fixings.join(stored.hint("merge"), ["series_id", "quote_date"], "left").select(
         "series_id",
         "quote_date",
@@ -154,15 +163,11 @@ def noon_fixings(quotes: DataFrame, values: DataFrame) -> DataFrame:
 
 def intraday_inversion(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     """The 2s10s spread whenever either yield is quoted, and how long it has been negative."""
-    moments = (
-        label_series(priced(quotes), catalog, *SPREAD_LEGS)
-        .groupBy("market_id", "quoted_at")
-        .agg(
-            *(
-                F.max_by("price", F.when(_is(leg), F.col("quote_id"))).alias(leg)
-                for leg in SPREAD_LEGS
-            )
-        )
+    legs = LongSeries.of(
+        quotes, ["market_id"], ["quoted_at"], lambda rows: market_quotes(rows, catalog, *SPREAD_LEGS)
+    )
+    moments = legs.merge_ties(
+        *(F.max_by("price", F.when(_is(leg), F.col("quote_id"))).alias(leg) for leg in SPREAD_LEGS)
     )
     is_inverted = F.col("spread_2s10s") < 0
     was_inverted = F.coalesce(basis_points("last_10y.value", "last_2y.value") < 0, F.lit(False))
@@ -170,18 +175,21 @@ def intraday_inversion(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce("yield_10y", "last_10y.value"), F.coalesce("yield_2y", "last_2y.value")
     )
     series = (
-        LongSeries.of(moments, ["market_id"], ["quoted_at"])
-        .fold(last_2y=latest("yield_2y", BEFORE), last_10y=latest("yield_10y", BEFORE))
+        moments.fold(
+            row_no=Fold(F.sum, F.lit(1)),
+            last_2y=moments.latest("yield_2y", BEFORE),
+            last_10y=moments.latest("yield_10y", BEFORE),
+        )
         .with_columns(spread_2s10s=spread)
-        .fold(onset=latest(F.when(is_inverted & ~was_inverted, F.col("quoted_at"))))
+        .fold(onset=moments.latest(F.when(is_inverted & ~was_inverted, F.col("row_no"))))
     )
-    streak = F.col(POSITION) - F.col("onset.position") + 1
+    streak = F.col("row_no") - F.col("onset.value") + 1
     return series.rows.where(F.col("spread_2s10s").isNotNull()).select(
         "market_id",
         "quoted_at",
         "spread_2s10s",
         F.when(is_inverted, streak).otherwise(0).alias("streak_rows"),
-        F.when(is_inverted, F.col("onset.value")).alias("inverted_since"),
+        F.when(is_inverted, F.col("onset.quoted_at")).alias("inverted_since"),
     )
 
 
@@ -203,12 +211,13 @@ def spread_return_correlation(quotes: DataFrame, catalog: DataFrame) -> DataFram
             SAME_DAY_MIN_PAIRS,
         )
 
-    merged = market_quotes(quotes, catalog, *SPREAD_LEGS, "fx_rate").select(
-        "market_id", "series_name", *QUOTE_ORDER, "price", _is("fx_rate").alias("is_tick")
-    )
+    def merge(rows: DataFrame) -> DataFrame:
+        named = market_quotes(rows, catalog, *SPREAD_LEGS, "fx_rate")
+        return named.drop("series_id").withColumn("is_tick", _is("fx_rate"))
+
+    merged = LongSeries.of(quotes, ["market_id"], ["quoted_at", "is_tick", "quote_id"], merge)
     series = (
-        LongSeries.of(merged, ["market_id"], ["quoted_at", "is_tick", "quote_id"])
-        .fold(**{leg: latest(F.when(_is(leg), F.col("price"))) for leg in SPREAD_LEGS})
+        merged.fold(**{leg: merged.latest(F.when(_is(leg), F.col("price"))) for leg in SPREAD_LEGS})
         .with_columns(spread_2s10s=basis_points("yield_10y.value", "yield_2y.value"))
         .where(F.col("is_tick"))
         .trailing(SAME_DAY_WINDOW, with_correlation)
@@ -218,20 +227,19 @@ def spread_return_correlation(quotes: DataFrame, catalog: DataFrame) -> DataFram
 
 def fresh_spreads(legs: DataFrame, max_age: timedelta = MAX_PARTNER_AGE) -> DataFrame:
     """Pair each 10-year quote in ``market_quotes`` with the last 2-year quote, if recent enough."""
-    merged = legs.withColumn("is_long_leg", _is("yield_10y"))
-    short_leg = F.when(~F.col("is_long_leg"), F.struct(*QUOTE_ORDER, "price"))
-    series = LongSeries.of(merged, ["market_id"], ["quoted_at", "is_long_leg", "quote_id"])
-    is_fresh = F.col("last_2y.value.quoted_at") >= F.col("quoted_at") - max_age
+    marked = legs.withColumn("is_long_leg", _is("yield_10y"))
+    merged = LongSeries.of(marked, ["market_id"], ["quoted_at", "is_long_leg", "quote_id"])
+    is_fresh = F.col("last_2y.quoted_at") >= F.col("quoted_at") - max_age
     return (
-        series.fold(last_2y=latest(short_leg))
+        merged.fold(last_2y=merged.latest(F.when(_is("yield_2y"), F.col("price"))))
         .rows.where("is_long_leg")
-        .withColumn("partner", F.when(is_fresh, F.col("last_2y.value")))
+        .withColumn("partner", F.when(is_fresh, F.col("last_2y")))
         .select(
             "quote_id",
             "market_id",
             "quoted_at",
             F.col("partner.quote_id").alias("partner_quote_id"),
-            basis_points("price", "partner.price").alias("spread_2s10s"),
+            basis_points("price", "partner.value").alias("spread_2s10s"),
         )
     )
 

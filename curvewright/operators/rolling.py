@@ -9,6 +9,7 @@ no residue behind it and equal values have a deviation of exactly zero.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def with_rolling_stats(
     if size > WIDEST_SLIDING_FRAME:
         parts = with_head_and_tail(rows, timeline, {name: [x]}, size)
         return parts.withColumn(name, pooled_stats(name, min_values))
-    over = _over(timeline.keys, timeline.order, f"ROWS {size - 1} PRECEDING")
+    over = _over(timeline, f"ROWS {size - 1} PRECEDING")
     n, mean, std = (f"{aggregate}(`{x}`) {over}" for aggregate in ("count", "avg", "stddev"))
     return rows.withColumn(name, _stats(n, mean, std, min_values))
 
@@ -67,17 +68,17 @@ def with_head_and_tail(
     All the names share the same two sorts, so many columns are best done in one call.
     """
     earlier = {source: f"_earlier_{source}" for group in sources.values() for source in group}
-    in_order = _over(timeline.keys, timeline.order)
-    whole = _over(timeline.keys, timeline.order, _from_start("UNBOUNDED FOLLOWING"))
+    in_order = _over(timeline)
+    whole = _over(timeline, _from_start("UNBOUNDED FOLLOWING"))
     # Strides are counted from the series' end. Only the first can be short, and it has no tail.
     strided = rows.selectExpr(
         "*",
         f"(row_number() {in_order} - count(*) {whole}) div {size} AS _stride",
         *(f"lag(`{source}`, {size}) {in_order} AS `{name}`" for source, name in earlier.items()),
     )
-    stride = (*timeline.keys, "_stride")
-    after_row = _over(stride, f"{timeline.order} DESC", _from_start("1 PRECEDING"))
-    through_row = _over(stride, timeline.order, _from_start("CURRENT ROW"))
+    stride = replace(timeline, keys=(*timeline.keys, "_stride"))
+    after_row = _over(stride, _from_start("1 PRECEDING"), direction="DESC")
+    through_row = _over(stride, _from_start("CURRENT ROW"))
     parts = {}
     for name, group in sources.items():
         tail = _moments(after_row, *(earlier[source] for source in group))
@@ -97,8 +98,10 @@ def _stats(n: str, mean: str, std: str, min_values: int) -> Column:
     )
 
 
-def _over(keys: Sequence[str], order: str, frame: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
+def _over(timeline: Timeline, frame: str = "", direction: str = "ASC") -> str:
+    keys = ", ".join(f"`{name}`" for name in timeline.keys)
+    order = ", ".join(f"`{name}` {direction}" for name in (timeline.order, *timeline.tie_break))
+    return f"OVER (PARTITION BY {keys} ORDER BY {order} {frame})"
 
 
 def _from_start(end: str) -> str:

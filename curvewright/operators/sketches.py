@@ -8,7 +8,7 @@ from curvewright.functions.numeric import is_finite
 from curvewright.functions.regimes import QUARTILES, quartile_columns
 from curvewright.operators.fx import with_short_volatility
 from curvewright.operators.long_series import LongSeries
-from curvewright.operators.quotes import QUOTE_ORDER, distinct_quotes, priced, quote_date
+from curvewright.operators.quotes import QUOTE_ORDER, clean_quotes, priced, quote_date
 from curvewright.operators.timeline import Timeline
 
 # A rank error of at most 1 in 10,000.
@@ -46,9 +46,11 @@ def daily_move_summaries(quotes: DataFrame) -> DataFrame:
     def with_move(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return rows.withColumn("move", F.abs(F.col("price") - timeline.lag("price")))
 
+    def dated(rows: DataFrame) -> DataFrame:
+        return clean_quotes(priced(rows)).withColumn("quote_date", quote_date())
+
     day = ["series_id", "quote_date"]
-    dated = distinct_quotes(priced(quotes)).withColumn("quote_date", quote_date())
-    moves = LongSeries.of(dated, day, QUOTE_ORDER).trailing(1, with_move).rows
+    moves = LongSeries.of(quotes, day, QUOTE_ORDER, prepare=dated).trailing(1, with_move).rows
     return (
         moves.where(F.col("move").isNotNull())
         .groupBy(*day)

@@ -21,15 +21,16 @@ FILL_LIMIT = 5
 
 @dataclass(frozen=True)
 class Timeline:
-    """The columns that tell series apart, and the one that orders each series without ties."""
+    """The columns that tell series apart, and those that put each series in order."""
 
     keys: tuple[str, ...]
     order: str = "obs_date"
+    tie_break: tuple[str, ...] = ()
 
     @property
     def window(self) -> WindowSpec:
         """Each series in order, with no frame set."""
-        return Window.partitionBy(*self.keys).orderBy(self.order)
+        return Window.partitionBy(*self.keys).orderBy(self.order, *self.tie_break)
 
     @property
     def so_far(self) -> WindowSpec:
@@ -61,6 +62,11 @@ class Timeline:
         """Whether this is the series' last row."""
         return self.lead(self.order).isNull()
 
+    def is_tied(self) -> Column:
+        """Whether the row before has the same place in the order."""
+        window = self.window
+        return F.row_number().over(window) > F.rank().over(window)
+
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Do the one shuffle that all later windows and groupings on these keys share.
 

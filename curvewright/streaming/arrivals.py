@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curvewright.operators.long_series import BEFORE, Fold, LongSeries
 from curvewright.operators.quality import OUTLIER_WINDOW
-from curvewright.operators.quotes import distinct_quotes, price_outliers
+from curvewright.operators.quotes import clean_quotes, price_outliers
 from curvewright.schema import TABLES
 from curvewright.session import cached
 from curvewright.streaming.job import StreamJob
@@ -36,19 +36,16 @@ class OutlierAlerts(StreamJob):
         last_ids = recent.where(F.col("age") == 1).select(
             "series_id", F.col("quote_id").alias("last_quote_id")
         )
-        new = _unseen(distinct_quotes(batch), last_ids).select("series_id", "quote_id", "price")
-        both = new.unionByName(recent, allowMissingColumns=True)
-        series = LongSeries.of(both, ["series_id"], ["quote_id"])
+        new = _unseen(clean_quotes(batch), last_ids).select("series_id", "quote_id", "price")
+        with cached(new.unionByName(recent, allowMissingColumns=True)) as both:
+            outliers = price_outliers(LongSeries.of(both, ["series_id"], ["quote_id"]))
+            alerts = outliers.where(F.isnull("age"))
+            self.alerts.append(alerts.select("quote_id", "series_id", "price", "zscore"), batch_id)
 
-        alerts = price_outliers(series).where(F.isnull("age"))
-        self.alerts.append(alerts.select("quote_id", "series_id", "price", "zscore"), batch_id)
-
-        # Spark applies this limit within each task first, so a busy series isn't gathered.
-        newest_first = Window.partitionBy("series_id").orderBy(F.desc("quote_id"))
-        aged = series.rows.select(
-            "series_id", F.row_number().over(newest_first).alias("age"), "quote_id", "price"
-        )
-        self.recent.upsert(aged.where(F.col("age") < OUTLIER_WINDOW), batch_id)
+            # Spark applies this limit within each task first, so a busy series isn't gathered.
+            newest_first = Window.partitionBy("series_id").orderBy(F.desc("quote_id"))
+            aged = both.withColumn("age", F.dense_rank().over(newest_first))
+            self.recent.upsert(aged.where(F.col("age") < OUTLIER_WINDOW).distinct(), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -74,8 +71,8 @@ class LateQuoteSplitter(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = _unseen(batch.distinct(), self.progress.read(before=batch_id))
-        series = LongSeries.of(new, ["series_id"], ["quote_id"])
+        before = self.progress.read(before=batch_id)
+        series = LongSeries.of(batch, ["series_id"], ["quote_id"], lambda rows: _unseen(rows, before))
         judged = (
             series.fold(newest_in_batch=Fold(F.max, "quoted_at", BEFORE))
             .with_columns(newest_seen=F.greatest("newest_in_batch", "newest_quoted_at"))
@@ -87,11 +84,11 @@ class LateQuoteSplitter(StreamJob):
         with cached(judged):
             self.on_time.append(judged.where(~is_late).drop("newest_seen"), batch_id)
             self.quarantine.append(judged.where(is_late), batch_id)
-        progress = series.rows.groupBy("series_id").agg(
-            F.max("quote_id").alias("last_quote_id"),
-            F.max(F.greatest("quoted_at", "newest_quoted_at")).alias("newest_quoted_at"),
-        )
-        self.progress.upsert(progress, batch_id)
+            progress = judged.groupBy("series_id").agg(
+                F.max("quote_id").alias("last_quote_id"),
+                F.max(F.greatest("quoted_at", "newest_seen")).alias("newest_quoted_at"),
+            )
+            self.progress.upsert(progress, batch_id)
 
     def result(self) -> DataFrame:
         return self.quarantine.read().select("quote_id", "series_id", "quoted_at", "newest_seen")

@@ -122,7 +122,8 @@ class SpreadJoin(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(market_quotes(batch, self.catalog, *SPREAD_LEGS).drop("series_id")) as arrivals:
+        new_legs = market_quotes(batch, self.catalog, *SPREAD_LEGS).drop("series_id").distinct()
+        with cached(new_legs) as arrivals:
             earliest, newest = arrivals.agg(F.min("quoted_at"), F.max("quoted_at")).first()
             if earliest is None:
                 return
@@ -132,9 +133,10 @@ class SpreadJoin(StreamJob):
             recent = self.legs.read().where(
                 _quoted_between(earliest - MAX_PARTNER_AGE, newest + MAX_PARTNER_AGE)
             )
-            spreads = fresh_spreads(_near(recent, arrivals, slot_offsets=(-1, 0, 1)))
-            affected = spreads.where(_quoted_between(earliest, newest + MAX_PARTNER_AGE))
-            self.spreads.upsert(_near(affected, arrivals, slot_offsets=(0, 1)), batch_id)
+            with cached(_near(recent, arrivals, slot_offsets=(-1, 0, 1))) as context:
+                spreads = fresh_spreads(context)
+                affected = spreads.where(_quoted_between(earliest, newest + MAX_PARTNER_AGE))
+                self.spreads.upsert(_near(affected, arrivals, slot_offsets=(0, 1)), batch_id)
 
     def result(self) -> DataFrame:
         return self.spreads.read()

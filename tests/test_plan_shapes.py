@@ -4,10 +4,11 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from curvewright.cli import jobs
 from curvewright.operators.quotes import market_quotes
-from tests.support import frame
+from tests.support import at, frame, write_tables
 
 SINGLE_SHUFFLE_JOBS = """
     yield_curve_analysis fx_analysis cross_market_analysis quality_alerts rolling_outliers
@@ -73,10 +74,27 @@ def test_each_reply_is_parsed_once(spark, odd_dir, plan, name):
     assert text.count("try_variant_get") <= 2
 
 
+@pytest.fixture(scope="module")
+def one_busy_market(tmp_path_factory):
+    names = ("yield_2y", "yield_10y", "fx_rate")
+    prices = (50.0 if n % 200 == 0 else 1 + n * n % 1009 / 1000 for n in range(240_000))
+    return write_tables(
+        tmp_path_factory.mktemp("busy"),
+        series_catalog=[(name, 1, name, None) for name in names],
+        quotes=[(n, names[n % 3], at(n // 9), price, at(0)) for n, price in enumerate(prices)],
+    )
+
+
 @pytest.mark.parametrize("name", INTRADAY_JOBS)
-def test_no_window_holds_a_whole_intraday_series(spark, odd_dir, plan, name):
-    windows = re.findall(r"windowspecdefinition\((.*?)specified", plan(jobs()[name](spark, odd_dir)))
-    assert windows and all("_block" in window for window in windows)
+def test_no_window_or_task_holds_a_whole_long_series(spark, one_busy_market, plan, name):
+    with session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = jobs()[name](spark, one_busy_market)
+        windows = re.findall(r"(\S+) windowspecdefinition\((.*?)specified", plan(result))
+        task_rows = result.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    # The one window that spans blocks row by row finds borrowers, and sees only the blocks' tails.
+    specs = [spec for function, spec in windows if not function.startswith("[max(_block")]
+    assert specs and all("_block" in spec for spec in specs)
+    assert task_rows.value_counts(normalize=True).max() < 0.6
 
 
 def test_a_busy_series_is_split_when_the_catalog_is_too_large_to_broadcast(spark, plan):

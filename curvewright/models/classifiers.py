@@ -82,7 +82,7 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Co
         return F.lit((n_true + 1) / (n_rows + 2))
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     examples = assembled.select("features", F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(family="binomial", regParam=0.0, maxIter=200).fit(examples)
+    model = LogisticRegression(family="binomial", regParam=0.0, maxIter=200, tol=1e-8).fit(examples)
     weights = model.coefficients.toArray().tolist()
     log_odds = sum(F.col(name) * weight for name, weight in zip(features, weights))
     bounded = F.greatest(

@@ -35,9 +35,9 @@ def curve_factors(panel: DataFrame, min_changes: int = 60) -> DataFrame:
         .where(is_finite("total_variance") & (F.col("total_variance") > MIN_TOTAL_VARIANCE))
     )
     decompose = F.pandas_udf(_decompose, "array<array<double>>")
+    ranked = F.posexplode(decompose("covariances")).alias("rank", "factor")
     factor = F.col("factor")
-    factors = covariances.select("*", F.posexplode(decompose("covariances")).alias("rank", "factor"))
-    return factors.select(
+    return covariances.select("*", ranked).select(
         "market_id",
         (F.col("rank") + 1).alias("factor_no"),
         "n_changes",

@@ -43,6 +43,9 @@ def _fit(returns: np.ndarray) -> Columns | None:
     best = _search(shocks, coarse, coarse, np.float32)
     nearby = (np.arange(max(0, value - COARSE_STEP), value + COARSE_STEP) for value in best)
     alpha, beta = (value / 1000 for value in _search(shocks, *nearby, np.float64))
+    # On the edge of the triangle, the sum of the two doubles can overshoot by a last bit.
+    while alpha + beta > MAX_PERSISTENCE / 1000:
+        beta = math.nextafter(beta, 0)
     variances = long_run * (1 + alpha * _discounted_surprises(shocks, np.array([beta]))[0])
     fitted = variances[:-1]
     return {

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvewright.operators.timeline import BY_MARKET
 from curvewright.schema import PANEL_KEY, TENORS, YIELDS
 
 MIN_TAU, MAX_TAU = 1.0, 10.0
@@ -31,7 +32,7 @@ def fit_nelson_siegel(panel: DataFrame) -> DataFrame:
     rises = [F.col(name) - F.col(base) for name in longer]
     sums = F.array(*(F.sum(a * b) for a, b in product(rises, repeat=2)))
     choose = F.pandas_udf(_choose_decay, "tau double, solver array<double>")
-    decays = complete.groupBy("market_id").agg(sums.alias("sums"))
+    decays = BY_MARKET.colocate(complete.groupBy("market_id").agg(sums.alias("sums")))
     fitted = complete.join(decays.select("market_id", choose("sums").alias("fit")), "market_id")
     weights = F.col("fit.solver")
     solved = {

@@ -37,19 +37,21 @@ def forecast_volatility(panel: DataFrame, min_training_rows: int = 100) -> DataF
         )
         .dropna(subset=list(VOL_WINDOWS))
     )
-    # There is one model per calendar year at most.
-    models = F.broadcast(_yearly_models(examples, min_training_rows))
+    models = _yearly_models(examples, min_training_rows)
+    by_year = F.map_from_arrays(F.lit(list(models)), F.lit(list(models.values())))
+    weights = F.try_element_at(by_year.cast("map<int, array<double>>"), F.year("obs_date"))
     terms = [F.lit(1.0), *(F.log1p(name) for name in VOL_WINDOWS)]
     predicted = sum(term * F.col("weights")[index] for index, term in enumerate(terms))
     bounded = F.greatest(F.lit(0.0), F.least(F.lit(MAX_LOG_VOLATILITY), predicted))
     return (
-        examples.withColumn("year", F.year("obs_date"))
-        .join(models, "year")
+        examples.withColumn("weights", weights)
+        .where(F.isnotnull("weights"))
         .select(*PANEL_KEY, *VOL_WINDOWS, "future_vol", F.expm1(bounded).alias("forecast_vol"))
     )
 
 
-def _yearly_models(examples: DataFrame, min_training_rows: int) -> DataFrame:
+def _yearly_models(examples: DataFrame, min_training_rows: int) -> dict[int, list[float]]:
+    """The intercept and two slopes for each year. One row per calendar year is collected."""
     terms = [F.lit(1.0), *(F.log1p(name) for name in (*VOL_WINDOWS, "future_vol"))]
     yearly_sums = dict(
         examples.where(F.col("future_vol").isNotNull())
@@ -57,12 +59,14 @@ def _yearly_models(examples: DataFrame, min_training_rows: int) -> DataFrame:
         .agg(F.array(*(F.sum(a * b) for a, b in product(terms, repeat=2))))
         .collect()
     )
+    if not yearly_sums:
+        return {}
     last_year = examples.agg(F.max(F.year("obs_date"))).first()[0]
-    totals = np.zeros((len(terms), len(terms)))
-    models = []
-    for year in range(min(yearly_sums), last_year) if yearly_sums else ():
-        totals += np.reshape(yearly_sums.get(year, np.zeros(totals.size)), totals.shape)
+    totals, models = np.zeros((len(terms), len(terms))), {}
+    for year in range(min(yearly_sums), last_year):
+        if year in yearly_sums:
+            totals += np.reshape(yearly_sums[year], totals.shape)
         if totals[0, 0] >= min_training_rows:
             weights = np.linalg.lstsq(totals[:-1, :-1], totals[:-1, -1], rcond=1e-13)[0]
-            models.append((year + 1, weights.tolist()))
-    return examples.sparkSession.createDataFrame(models, "year int, weights array<double>")
+            models[year + 1] = weights.tolist()
+    return models

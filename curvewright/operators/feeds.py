@@ -19,7 +19,7 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
     return replies.dropDuplicates(["payload_id"])
 
 
-def judge_elements(replies: DataFrame) -> DataFrame:
+def validate_elements(replies: DataFrame) -> DataFrame:
     """Every element with its raw text, its typed date and value, and a ``verdict``.
 
     The verdict is the first that applies of ``bad_date``, ``missing_value``, ``bad_value``,

@@ -1,15 +1,12 @@
 """Windows over series of any length, with no long series ever held by one task.
 
-A small sample shows which series are long, and where to cut them into blocks of about equal size
-however their rows are spread over time. The sample decides only where rows are processed, never
-what the result is. The table is then shuffled once, by series and block, and a window gets what it
-needs from the series' other blocks in one of two ways:
+Long series are cut into blocks, and the table is shuffled once, by series and block. A window gets
+what it needs from the series' other blocks in one of two ways:
 
 * a trailing window borrows the rows just before its block (``trailing``);
 * an unbounded window joins a one-row summary of the other blocks (``fold``).
 
-The number of cuts is set by the session's shuffle partitions and not by the data. That bounds all
-that is collected or broadcast here: the cuts themselves, and one summary per block of a cut series.
+Only series that were cut take part in either, and the session bounds the number of their blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,18 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import ColumnOrName, as_column
+from curvewright.operators.blocks import BLOCK, IS_CUT, draw_sample, with_blocks
 from curvewright.operators.timeline import Timeline
 from curvewright.session import shuffle_partitions
 
-BLOCK = "_block"
-IS_CUT = "_is_cut"
 TASK = "_task"
 
-# Several blocks per task even out their sizes; a floor keeps borrowed rows a small share.
-BLOCKS_PER_TASK = 8
-MIN_BLOCK_ROWS = 4096
-SAMPLES_PER_BLOCK = 16
-
 # Where a fold's frame ends. Every frame starts at the series' first row.
 BEFORE, SO_FAR, WHOLE = -1, Window.currentRow, Window.unboundedFollowing
 
@@ -54,11 +45,16 @@ class Fold(NamedTuple):
 
 @dataclass(frozen=True)
 class LongSeries:
-    """Rows that have been assigned to the blocks of their series."""
+    """Rows that have been assigned to the blocks of their series.
+
+    Attributes:
+        series: The order within whole series. No window over all the rows may use it.
+        has_copies: Whether repeated rows have yet to be removed.
+        is_shuffled: Whether each block has been brought to its task.
+    """
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    series: Timeline
     has_copies: bool = True
     is_shuffled: bool = False
 
@@ -76,19 +72,19 @@ class LongSeries:
         Rows equal in keys and order are taken for copies and count once. ``rows`` is counted and
         sampled first, so it should be cheap to read; filters and look-ups belong in ``prepare``.
         """
-        series = cls(prepare(rows), tuple(keys), tuple(order), has_copies)
-        placed = series._placed(prepare(_draw_sample(rows)))
-        return replace(series, rows=series._with_task(placed))
+        series = Timeline(tuple(keys), order[0], tuple(order[1:]))
+        placed = with_blocks(prepare(rows), series, sample=prepare(draw_sample(rows)))
+        return cls(_with_task(placed, keys), series, has_copies)
 
     @property
     def timeline(self) -> Timeline:
         """The order of the rows within each block."""
-        return Timeline((*self.keys, BLOCK, IS_CUT, TASK), self.order[0], self.order[1:])
+        return replace(self.series, keys=(*self.series.keys, BLOCK, IS_CUT, TASK))
 
     def latest(self, value: ColumnOrName, reach: int = SO_FAR) -> Fold:
         """The last non-null value, as a struct of its row's order columns and the ``value``."""
         value = as_column(value)
-        entry = F.struct(*self.order, value.alias("value"))
+        entry = F.struct(*self.series.ordering, value.alias("value"))
         return Fold(F.max, F.when(value.isNotNull(), entry), reach)
 
     def with_columns(self, **columns: Column) -> Self:
@@ -101,7 +97,7 @@ class LongSeries:
 
     def merge_ties(self, *aggregates: Column) -> Self:
         """Aggregate rows equal in keys and order. Call it first where they aren't copies."""
-        merged = self.rows.groupBy(*self.timeline.keys, *self.order).agg(*aggregates)
+        merged = self.rows.groupBy(*self.timeline.keys, *self.series.ordering).agg(*aggregates)
         return replace(self, rows=merged, has_copies=False)
 
     def trailing(self, lookback: int, compute: Callable[[DataFrame, Timeline], DataFrame]) -> Self:
@@ -129,48 +125,6 @@ class LongSeries:
         folded = joined.withColumns(combined).select(*own.columns)
         return replace(self, rows=folded, has_copies=False, is_shuffled=True)
 
-    @property
-    def _across_blocks(self) -> Timeline:
-        """Whole series. Only for the few rows per block of a sample or of the blocks' tails."""
-        return replace(self.timeline, keys=self.keys)
-
-    def _placed(self, sample: DataFrame) -> DataFrame:
-        """The rows with their ``BLOCK``, found by binary search among their series' cuts."""
-        chosen = self._choose_cuts(sample)
-        # Collecting fixes the cuts, so every branch of the plan and every retry uses the same ones.
-        found = chosen.toArrow()
-        if not found.num_rows:
-            return self.rows.withColumns({IS_CUT: F.lit(False), BLOCK: F.lit(0)})
-        cuts, rows = self.rows.sparkSession.createDataFrame(found, chosen.schema), self.rows
-        if any(found["_common"].to_pylist()):
-            rows = _with_single_copies(rows, cuts.select(F.explode("_common").alias("_row")))
-        rows = rows.join(F.broadcast(cuts.drop("_common")), list(self.keys), "left").withColumns(
-            {IS_CUT: F.isnotnull("_cuts"), BLOCK: F.lit(0), "_order": F.struct(*self.order)}
-        )
-        most_cuts = max(len(series_cuts) for series_cuts in found["_cuts"])
-        for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
-            is_past = f"get(_cuts, {BLOCK} + {step - 1}) <= _order"
-            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if({is_past}, {step}, 0)"))
-        return rows.select(*self.rows.columns, IS_CUT, BLOCK)
-
-    def _choose_cuts(self, sample: DataFrame) -> DataFrame:
-        """Per long series: evenly spaced ``_cuts``, and the ``_common`` rows sampled repeatedly."""
-        series = self._across_blocks
-        is_cut_point = F.col("_n") % SAMPLES_PER_BLOCK == 0
-        cuts = F.sort_array(F.collect_set(F.when(is_cut_point, F.struct(*self.order))))
-        common = F.collect_set(F.when(F.col("_is_copy"), F.struct(*sample.columns)))
-        return (
-            sample.withColumns({"_n": series.row_number(), "_is_copy": series.is_tied()})
-            .groupBy(*self.keys)
-            .agg(cuts.alias("_cuts"), common.alias("_common"))
-            .where(F.size("_cuts") > 0)
-        )
-
-    def _with_task(self, rows: DataFrame) -> DataFrame:
-        """Deal a series' blocks to the tasks in turn; hashing them would let several collide."""
-        turn = F.hash(*self.keys).cast("bigint") + F.col(BLOCK)
-        return rows.withColumn(TASK, F.pmod(turn, shuffle_partitions(rows)).cast("int"))
-
     def _in_blocks(self) -> DataFrame:
         """Each block in its task. Copies then lie side by side, and go without another shuffle."""
         rows = self.rows
@@ -183,8 +137,8 @@ class LongSeries:
 
     def _lent_rows(self, lookback: int) -> DataFrame:
         """The last rows of each block, once for every later block that looks back that far."""
-        from_end = Window.partitionBy(*self.timeline.keys).orderBy(*map(F.desc, self.order))
-        last_borrower = F.max(BLOCK).over(self._across_blocks.window.rowsBetween(0, lookback))
+        from_end = self.timeline.window.orderBy(*map(F.desc, self.series.ordering))
+        last_borrower = F.max(BLOCK).over(self.series.window.rowsBetween(0, lookback))
         return (
             self.rows.where(IS_CUT)
             .withColumn("_from_end", F.dense_rank().over(from_end))
@@ -194,7 +148,7 @@ class LongSeries:
             .where(f"_last_borrower > {BLOCK}")
             .withColumn(BLOCK, F.explode(F.expr(f"sequence({BLOCK} + 1, _last_borrower)")))
             .drop("_from_end", "_last_borrower")
-            .transform(self._with_task)
+            .transform(_with_task, self.series.keys)
         )
 
     def _carries(self, folds: dict[str, Fold]) -> DataFrame:
@@ -206,7 +160,7 @@ class LongSeries:
             .groupBy(*self.timeline.keys)
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         )
-        blocks = Timeline(self.keys, BLOCK)
+        blocks = Timeline(self.series.keys, BLOCK)
         earlier = blocks.window.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             fold.aggregate(name).over(blocks.whole if fold.reach == WHOLE else earlier).alias(name)
@@ -215,13 +169,7 @@ class LongSeries:
         return totals.select(*self.timeline.keys, F.struct(*carried).alias("_carry"))
 
 
-def _draw_sample(rows: DataFrame) -> DataFrame:
-    n_blocks = shuffle_partitions(rows) * BLOCKS_PER_TASK
-    block_rows = max(MIN_BLOCK_ROWS, SAMPLES_PER_BLOCK, rows.count() / n_blocks)
-    return rows.sample(SAMPLES_PER_BLOCK / block_rows, seed=0)
-
-
-def _with_single_copies(rows: DataFrame, common: DataFrame) -> DataFrame:
-    """No cut can part the copies of a row, so a common row's are reduced before the shuffle."""
-    others = rows.join(F.broadcast(common), F.struct(*rows.columns) == F.col("_row"), "left_anti")
-    return others.unionByName(common.select("_row.*"))
+def _with_task(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal a series' blocks to the tasks in turn; hashing them would let several collide."""
+    turn = F.hash(*keys).cast("bigint") + F.col(BLOCK)
+    return rows.withColumn(TASK, F.pmod(turn, shuffle_partitions(rows)).cast("int"))

@@ -81,7 +81,8 @@ def currency_blocs(
         everyone.unionByName(found.select("node", "n_links"))
         .unionByName(roots, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.least("node", F.min("parent")).alias("cluster_id"), F.sum("n_links").alias("n_links"))
+        .agg(F.min("parent").alias("root"), F.sum("n_links").alias("n_links"))
+        .withColumn("cluster_id", F.coalesce("root", "node"))
         .join(as_lookup(sizes), "cluster_id", "left")
         .select(
             F.col("node").alias("market_id"),
@@ -93,8 +94,8 @@ def currency_blocs(
 
 
 def _peer_histories(panel: DataFrame, markets: DataFrame, *fields: str) -> DataFrame:
-    spread = F.col("spread_2s10s")
-    moves = with_spread_and_return(panel).withColumn("spread_change", spread - BY_MARKET.lag(spread))
+    change = F.col("spread_2s10s") - BY_MARKET.lag("spread_2s10s")
+    moves = with_spread_and_return(panel).withColumn("spread_change", change)
     groups = markets.select("market_id", "peer_group_id").dropna()
     return pack_histories(moves, *fields).join(groups, "market_id")
 

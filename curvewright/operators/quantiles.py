@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvewright.operators.long_series import IS_CUT, WHOLE, Fold, LongSeries
+from curvewright.operators.blocks import IS_CUT
+from curvewright.operators.long_series import WHOLE, Fold, LongSeries
 from curvewright.session import checkpoint
 
 
@@ -33,21 +34,22 @@ def quantile(value: str, probability: float) -> Column:
 
 
 def with_quantiles(
-    series: LongSeries, name: str, value: str, probabilities: Sequence[float]
+    blocked: LongSeries, name: str, value: str, probabilities: Sequence[float]
 ) -> DataFrame:
     """Add to every row the array of its series' quantiles of ``value``.
 
     A series that is a single block is small enough for the built-in function.
     """
+    keys = list(blocked.series.keys)
     of_cut_series = (
-        ranked_values(series.where(IS_CUT).rows, series.keys, value)
-        .groupBy(*series.keys)
+        ranked_values(blocked.where(IS_CUT).rows, keys, value)
+        .groupBy(*keys)
         .agg(F.array(*(quantile(value, p) for p in probabilities)).alias(name))
     )
     of_block = F.percentile(F.when(~F.col(IS_CUT), F.col(value)), list(probabilities))
     # There are no more cut series than cuts, whose number the session bounds.
     return (
-        series.rows.withColumn("_of_block", of_block.over(series.timeline.whole))
-        .join(F.broadcast(of_cut_series), list(series.keys), "left")
-        .select(*series.rows.columns, F.coalesce(name, "_of_block").alias(name))
+        blocked.rows.withColumn("_of_block", of_block.over(blocked.timeline.whole))
+        .join(F.broadcast(of_cut_series), keys, "left")
+        .select(*blocked.rows.columns, F.coalesce(name, "_of_block").alias(name))
     )

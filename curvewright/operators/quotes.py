@@ -4,6 +4,7 @@ One series can hold a large share of all quotes. Operators here either aggregate
 first or run on ``LongSeries``; none partitions a window by series alone over raw quotes.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -46,7 +47,7 @@ def priced(quotes: DataFrame) -> DataFrame:
     return quotes.where(is_finite("price"))
 
 
-def market_quotes(quotes: DataFrame, catalog: DataFrame, *names: str) -> DataFrame:
+def market_quotes(quotes: DataFrame, catalog: DataFrame, names: Sequence[str]) -> DataFrame:
     """The priced quotes of the series called ``names``. Exchange rates must be positive."""
     return (
         label_series(priced(quotes), catalog, *names)
@@ -93,7 +94,7 @@ def tick_volatility(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tick returns of exchange rates, their 20-tick deviation in basis points, and its regime."""
 
     def rates(rows: DataFrame) -> DataFrame:
-        return market_quotes(rows, catalog, "fx_rate").select("series_id", *QUOTE_ORDER, "price")
+        return market_quotes(rows, catalog, ["fx_rate"]).select("series_id", *QUOTE_ORDER, "price")
 
     def with_stats(rows: DataFrame, timeline: Timeline) -> DataFrame:
         returns, size = _with_tick_return(rows, timeline), TICK_VOL_WINDOW
@@ -116,7 +117,7 @@ def daily_realised_vol(quotes: DataFrame, catalog: DataFrame, slot_minutes: int
     """Each exchange rate's annualised volatility per day, from the last price of every slot."""
     day = Timeline(("series_id", "quote_date"), "slot")
     samples = (
-        market_quotes(quotes, catalog, "fx_rate")
+        market_quotes(quotes, catalog, ["fx_rate"])
         .distinct()
         .withColumns({"quote_date": quote_date(), "slot": slot_start("quoted_at", slot_minutes)})
         .groupBy(*day.keys, "market_id", "slot")
@@ -163,10 +164,8 @@ def noon_fixings(quotes: DataFrame, values: DataFrame) -> DataFrame:
 
 def intraday_inversion(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     """The 2s10s spread whenever either yield is quoted, and how long it has been negative."""
-    legs = LongSeries.of(
-        quotes, ["market_id"], ["quoted_at"], lambda rows: market_quotes(rows, catalog, *SPREAD_LEGS)
-    )
-    moments = legs.merge_ties(
+    legs = partial(market_quotes, catalog=catalog, names=SPREAD_LEGS)
+    moments = LongSeries.of(quotes, ["market_id"], ["quoted_at"], prepare=legs).merge_ties(
         *(F.max_by("price", F.when(_is(leg), F.col("quote_id"))).alias(leg) for leg in SPREAD_LEGS)
     )
     is_inverted = F.col("spread_2s10s") < 0
@@ -212,7 +211,7 @@ def spread_return_correlation(quotes: DataFrame, catalog: DataFrame) -> DataFram
         )
 
     def merge(rows: DataFrame) -> DataFrame:
-        named = market_quotes(rows, catalog, *SPREAD_LEGS, "fx_rate")
+        named = market_quotes(rows, catalog, [*SPREAD_LEGS, "fx_rate"])
         return named.drop("series_id").withColumn("is_tick", _is("fx_rate"))
 
     merged = LongSeries.of(quotes, ["market_id"], ["quoted_at", "is_tick", "quote_id"], merge)

@@ -100,7 +100,7 @@ def _stats(n: str, mean: str, std: str, min_values: int) -> Column:
 
 def _over(timeline: Timeline, frame: str = "", direction: str = "ASC") -> str:
     keys = ", ".join(f"`{name}`" for name in timeline.keys)
-    order = ", ".join(f"`{name}` {direction}" for name in (timeline.order, *timeline.tie_break))
+    order = ", ".join(f"`{name}` {direction}" for name in timeline.ordering)
     return f"OVER (PARTITION BY {keys} ORDER BY {order} {frame})"
 
 

@@ -27,10 +27,15 @@ class Timeline:
     order: str = "obs_date"
     tie_break: tuple[str, ...] = ()
 
+    @property
+    def ordering(self) -> tuple[str, ...]:
+        """All the columns that order a series."""
+        return (self.order, *self.tie_break)
+
     @property
     def window(self) -> WindowSpec:
         """Each series in order, with no frame set."""
-        return Window.partitionBy(*self.keys).orderBy(self.order, *self.tie_break)
+        return Window.partitionBy(*self.keys).orderBy(*self.ordering)
 
     @property
     def so_far(self) -> WindowSpec:
@@ -94,9 +99,8 @@ def with_runs(rows: DataFrame, timeline: Timeline, value: ColumnOrName) -> DataF
 
     Adds ``run_start``, the order column at the run's first row, and ``run_position``, from 1.
     """
-    marked = rows.withColumns(
-        {"_row": timeline.row_number(), "_repeats": timeline.lag(value).eqNullSafe(as_column(value))}
-    )
+    repeats = timeline.lag(value).eqNullSafe(as_column(value))
+    marked = rows.withColumns({"_row": timeline.row_number(), "_repeats": repeats})
     opens_run = (F.col("_row") == 1) | ~F.col("_repeats")
 
     def at_run_start(name: str) -> Column:

@@ -23,7 +23,7 @@ def scan_observations_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_observations(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Type and judge every element of every reply, and set the bad ones aside.
+    """Type and validate every element of every reply, and set the bad ones aside.
 
     One pass writes ``elements/area=accepted`` and ``elements/area=quarantine``. Quarantined
     elements keep their raw text, so that they can be taken up with the provider.
@@ -32,8 +32,8 @@ def clean_observations(
     is_rejected = F.col("verdict").isin(*feeds.REJECTED)
     raw_text = {name: F.when(is_rejected, F.col(name)) for name in ("raw_date", "raw_value")}
     area = F.when(is_rejected, "quarantine").otherwise("accepted")
-    judged = feeds.judge_elements(read_replies(spark, data_dir))
-    routed = judged.withColumns({**raw_text, "area": area})
+    validated = feeds.validate_elements(read_replies(spark, data_dir))
+    routed = validated.withColumns({**raw_text, "area": area})
     routed.write.mode("overwrite").partitionBy("area").parquet(path)
     return spark.read.schema(routed.schema).parquet(path).drop(*raw_text, "area")
 

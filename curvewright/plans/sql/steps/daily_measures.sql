@@ -1,2 +1,2 @@
--- uses: lookback_values as series_values, feed_panel as unfilled, filled_panel as panel, all_measures
+-- uses: lookback_panel as panel, all_measures
 SELECT * FROM all_measures

@@ -13,11 +13,9 @@ WITH last_rows AS (
     SELECT *, list_transform(figures, lambda x, i: x::VARCHAR::DECIMAL(38, 22) * scales[i]) AS units
     FROM last_rows
 ), shortened AS (
-    SELECT *, list_transform(
-                  units,
-                  lambda x, i: if(x - floor(x) = 0.5, floor(x) + abs(floor(x) % 2), round(x))::DOUBLE
-                               / scales[i]
-              ) AS f
+    SELECT *, list_transform(units, lambda x, i:
+               if(x - floor(x) = 0.5, floor(x) + abs(floor(x) % 2), round(x))::DOUBLE / scales[i]
+           ) AS f
     FROM scaled
 )
 SELECT market_id, report_date, f[1] AS policy_rate_pct, f[2] AS yield_2y_pct, f[3] AS yield_5y_pct,

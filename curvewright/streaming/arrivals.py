@@ -5,6 +5,8 @@ small per-series state in a table instead, and run each batch on ``LongSeries``.
 state as the batch before left it, so repeating it after a failure gives the same verdicts.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,8 +73,8 @@ class LateQuoteSplitter(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.progress.read(before=batch_id)
-        series = LongSeries.of(batch, ["series_id"], ["quote_id"], lambda rows: _unseen(rows, before))
+        unseen = partial(_unseen, progress=self.progress.read(before=batch_id))
+        series = LongSeries.of(batch, ["series_id"], ["quote_id"], prepare=unseen)
         judged = (
             series.fold(newest_in_batch=Fold(F.max, "quoted_at", BEFORE))
             .with_columns(newest_seen=F.greatest("newest_in_batch", "newest_quoted_at"))

@@ -85,7 +85,8 @@ class RegimeAlerts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             with_spreads(clean_panel(stream))
-            .select(*PANEL_KEY, F.unix_date("obs_date").alias("day"), "spread_2s10s", "curve_regime")
+            .select(*PANEL_KEY, "spread_2s10s", "curve_regime")
+            .withColumn("day", F.unix_date("obs_date"))
             .where(F.col("curve_regime").isNotNull())
             .groupBy("market_id")
             .applyInPandasWithState(

@@ -122,7 +122,7 @@ class SpreadJoin(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_legs = market_quotes(batch, self.catalog, *SPREAD_LEGS).drop("series_id").distinct()
+        new_legs = market_quotes(batch, self.catalog, SPREAD_LEGS).drop("series_id").distinct()
         with cached(new_legs) as arrivals:
             earliest, newest = arrivals.agg(F.min("quoted_at"), F.max("quoted_at")).first()
             if earliest is None:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from curvewright.operators import long_series, tiles
+from curvewright.operators import blocks, tiles
 from curvewright.session import build_session
 from tests.odd_tables import odd_rows
 from tests.support import write_tables
@@ -42,7 +42,7 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def small_pieces(monkeypatch):
     """Cut even tiny series and groups into many blocks and tiles, as happens to huge ones."""
-    monkeypatch.setattr(long_series, "MIN_BLOCK_ROWS", 1)
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 1)
     monkeypatch.setattr(tiles, "MARKETS_PER_PART", 3)
 
 

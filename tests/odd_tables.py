@@ -141,7 +141,8 @@ def _observations(random):
 
 def _replies(random):
     odd_values = (None, "", "  ", " 2.50 ", 2.5, 0, "0", "+3.10", "3.1e+00", "3,10", "3.10%", "n/a")
-    odd_values += ("NaN", "-inf", "+INFINITY", "1e999", "1d", "1_000", ".5", "5.", "0x10", "é", True)
+    odd_values += ("NaN", "-inf", "+INFINITY", "1e999", "1d", "1_000", ".5", "5.", "0x10")
+    odd_values += ("é", True)
     odd_dates = (None, "", "pending", "2024-02-30", "2024-6-3", "2024-06-03 ", "2024", 20240603)
 
     def element(series_id, day, value):
@@ -178,9 +179,9 @@ def _replies(random):
 
 
 def _quotes(random):
-    rows = []
+    rows, lengths = [], {BUSY_SERIES: 900, "M101.yield_2y": 300, "M101.yield_10y": 300, "": 1}
     for series_id in _series_ids():
-        n = {BUSY_SERIES: 900, "M101.yield_2y": 300, "M101.yield_10y": 300, "": 1}.get(series_id, 45)
+        n = lengths.get(series_id, 45)
         # The first quotes fall in an hour that the test session's time zone skips.
         minutes = np.cumsum(random.choice([0, 0, 0, 0.25, 1, 5, 30, 30.5, 60], n))
         minutes[n // 3 : 2 * n // 3] = minutes[n // 3]

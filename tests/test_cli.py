@@ -11,7 +11,7 @@ from curvewright import cli, session
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, odd_dir, tmp_path):
     target = str(tmp_path / "result")
-    cli.main(["load_series", odd_dir, "--start", "2024-06-03", "--end=2024-06-04", "--save", target])
+    cli.main(["load_series", odd_dir, "--start=2024-06-03", "--end=2024-06-04", "--save", target])
     assert set(pd.read_parquet(target)["obs_date"]) == {date(2024, 6, 3), date(2024, 6, 4)}
 
 

@@ -40,12 +40,13 @@ def test_nulls_are_counted_before_filling_and_staleness_after(spark):
 
 def test_null_percentages_take_halves_to_even(spark):
     counts = frame(spark, "n_missing bigint, n_rows bigint", [(1, 32), (3, 32), (107, 4000)])
-    assert [row.null_pct for row in counts.select(quality.null_pct()).collect()] == [3.12, 9.38, 2.68]
+    assert counts.select(quality.null_pct()).collect() == [(3.12,), (9.38,), (2.68,)]
 
 
 def test_exactly_a_tenth_missing_raises_no_alert(spark):
     panel = panel_of(spark, yield_2y=[None] + [1] * 9, yield_5y=[None] * 2 + [1] * 8)
-    alerted = {row.series_name for row in quality.quality_alerts(quality.quality_counts(panel)).collect()}
+    alerts = quality.quality_alerts(quality.quality_counts(panel)).collect()
+    alerted = {alert.series_name for alert in alerts}
     assert "yield_5y" in alerted and "yield_2y" not in alerted
 
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from curvewright.operators import sketches
 from curvewright.plans import estimates, sql
-from tests.support import assert_same_rows, histories, panel_rows, read_pandas, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    histories,
+    panel_rows,
+    read_pandas,
+    run_sql,
+    write_tables,
+)
 
 
 def check_quantiles(values, guesses: dict[float, float], rank_error: float, slack: float):

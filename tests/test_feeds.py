@@ -63,21 +63,23 @@ def test_value_verdicts(spark):
     }
     text = body(*(("2024-01-02", value) for values in cases.values() for value in values))
     expected = [verdict for verdict, values in cases.items() for _ in values]
-    assert column(feeds.judge_elements(replies(spark, text)), "verdict", order="pos") == expected
+    assert column(feeds.validate_elements(replies(spark, text)), "verdict", order="pos") == expected
 
 
 def test_only_real_dates_in_iso_form_are_dates(spark):
-    dates = [None, "", "2024", "2024-1-2", "2023-02-29", " 2024-01-02", "2024-01-02T00:00", 20240102]
-    judged = feeds.judge_elements(replies(spark, body(*((text, "1") for text in dates)))).collect()
-    assert {(row.verdict, row.obs_date, row.obs_value) for row in judged} == {("bad_date", None, None)}
+    dates = [None, "", "2024", "2024-1-2", "2023-02-29", " 2024-01-02", "2024-01-02T00:00"]
+    text = body(*((raw_date, "1") for raw_date in [*dates, 20240102]))
+    elements = feeds.validate_elements(replies(spark, text)).collect()
+    assert {element[-3:] for element in elements} == {(None, None, "bad_date")}
 
 
 def test_reply_outcomes(spark):
     good = body(("2024-01-02", "1"))
+    damaged = [good[:-1], good + "}", f"{good},{good}"]
     cases = {
         "served": [good, f" \n{good}\n", '{"observations":[null]}'],
         "empty": ["{}", '{"observations":[]}', '{"observations":null}', '{"observations":5}'],
-        "unreadable": [None, "", "null", "[]", good[:-1], good + "}", f"{good},{good}", '{"a":NaN}'],
+        "unreadable": [None, "", "null", "[]", '{"a":NaN}', *damaged],
     }
     outcomes = feeds.reply_outcomes(replies(spark, *sum(cases.values(), [])))
     expected = [outcome for outcome, bodies in cases.items() for _ in bodies]
@@ -85,7 +87,8 @@ def test_reply_outcomes(spark):
 
 
 def test_raw_values_come_as_written_for_every_series_named(spark):
-    text = '{"observations":[7,{"Y":{"v" : 3.10},"d":"x","X":{"v":" \\u00e9"},"Z":1,"W":{"v":1E2}}]}'
+    element = '{"Y":{"v" : 3.10},"d":"x","X":{"v":" \\u00e9"},"Z":1,"W":{"v":1E2}}'
+    text = '{"observations":[7,' + element + "]}"
     assert sorted(all_values(replies(spark, text)).collect()) == [
         (0, 1, "W", "x", "1E2"),
         (0, 1, "X", "x", " é"),

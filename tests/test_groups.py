@@ -55,5 +55,6 @@ def test_a_bloc_holds_markets_that_are_linked_only_through_others(spark, small_p
 def test_a_steady_climb_is_constant_change_and_has_no_correlation(spark):
     climbing = panel_rows(0, yield_2y=[1] * 50, yield_10y=np.arange(50) * 0.07)
     noisy = panel_rows(1, yield_2y=[1] * 50, yield_10y=np.random.default_rng(3).normal(size=50))
-    pairs = peer_correlations(frame(spark, "market_panel", climbing + noisy), one_peer_group(spark, 2))
+    panel = frame(spark, "market_panel", climbing + noisy)
+    pairs = peer_correlations(panel, one_peer_group(spark, 2))
     assert pairs.collect() == [(0, 1, 1, 0, None, 49, None)]

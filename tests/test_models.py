@@ -106,7 +106,7 @@ def split(rows):
 
 def test_change_points_match_trying_every_cut(spark, data_dir):
     markets = {m: rows.dropna(subset="spread") for m, rows in histories(data_dir).items()}
-    expected = [(m, *segment) for m, rows in markets.items() if len(rows) for segment in split(rows)]
+    expected = [(m, *part) for m, rows in markets.items() if len(rows) for part in split(rows)]
     actual = modelling.spread_change_points(spark, data_dir)
     assert_same_rows(actual, arrow_table(actual.schema.toDDL(), expected))
 
@@ -150,7 +150,7 @@ def test_nelson_siegel_recovers_exact_curves(spark):
 
 def test_factors_are_the_eigenvectors_of_the_covariance(spark, data_dir):
     changes = {m: rows[list(YIELDS)].diff().dropna() for m, rows in histories(data_dir).items()}
-    changes = {m: rows for m, rows in changes.items() if len(rows) >= 60 and rows.var().sum() > 1e-12}
+    changes = {m: dy for m, dy in changes.items() if len(dy) >= 60 and dy.var().sum() > 1e-12}
     factors = modelling.curve_factors(spark, data_dir).toPandas().sort_values("factor_no")
     assert set(factors["market_id"]) == set(changes)
     for market, rows in factors.groupby("market_id"):
@@ -201,7 +201,8 @@ def newton_logistic(training_x, training_y, x):
     weights = np.zeros(design.shape[1])
     for _ in range(200):
         p = chance(design, weights)
-        weights += np.linalg.solve(design.T * (p * (1 - p)) @ design, design.T @ (training_y - p)) / 4
+        curvature = design.T * (p * (1 - p)) @ design
+        weights += np.linalg.solve(curvature, design.T @ (training_y - p)) / 4
     return chance(np.column_stack([np.ones(len(x)), x]), weights)
 
 

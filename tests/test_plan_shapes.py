@@ -111,6 +111,6 @@ def test_a_busy_series_is_split_when_the_catalog_is_too_large_to_broadcast(spark
     }
     with session_with(spark, settings):
         catalog = frame(spark, "series_catalog", [("busy", 1, "fx_rate", None)])
-        labelled = market_quotes(quotes, catalog, "fx_rate")
+        labelled = market_quotes(quotes, catalog, ["fx_rate"])
         assert len(labelled.collect()) == 36_000
         assert "skew=true" in plan(labelled)

@@ -88,7 +88,8 @@ def test_correlation_is_gated_by_both_verdicts(spark, data_dir):
         if not return_ok or spread_ok is None:
             expected.append((market, spread_ok, return_ok, "none", 0, None))
             continue
-        basis, signal = ("level", rows["spread"]) if spread_ok else ("change", rows["spread"].diff())
+        spread = rows["spread"]
+        basis, signal = ("level", spread) if spread_ok else ("change", spread.diff())
         pairs = pd.concat([signal, rows["move"]], axis=1).dropna()
         defined = len(pairs) >= 20 and pairs.std().min() >= 1e-9
         correlation = pairs.corr().iloc[0, 1] if defined else None

@@ -19,7 +19,8 @@ def amounts(spark, by_id):
 
 def write_unfinished(rows, path):
     """Leave data files without the marker, as a job that dies while committing would."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(path))
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(str(path))
 
 
 @pytest.mark.parametrize("max_deltas", [0, 2, 64])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curvewright.operators.quality import OUTLIER_DEVIATIONS, OUTLIER_MIN_VALUES
 from curvewright.operators.quotes import clean_quotes, priced
-from curvewright.session import as_lookup, checkpoint
+from curvewright.session import as_lookup, broadcast_if_small, checkpoint
 
 MAX_LEVELS_PER_TASK = 250_000
 
@@ -72,14 +72,13 @@ def _clip_levels(prices: np.ndarray, counts: np.ndarray) -> dict[str, float]:
 def _clip_across_cluster(prices: DataFrame) -> DataFrame:
     """Narrow each series' range of accepted prices until a pass finds nothing outside it."""
     prices = checkpoint(prices.select("series_id", "price"))
-    latest = history = as_lookup(_next_range(prices, passes=0))
+    latest = history = checkpoint(_next_range(prices, passes=0))
     passes = 0
     while not latest.where("is_clipped").isEmpty():
         passes += 1
-        accepted = prices.join(latest, "series_id").where(
-            F.col("is_clipped") & F.col("price").between(F.col("low"), F.col("high"))
-        )
-        latest = as_lookup(_next_range(accepted, passes))
+        ranges = broadcast_if_small(latest.where("is_clipped").select("series_id", "low", "high"))
+        accepted = prices.join(ranges, "series_id").where("price BETWEEN low AND high")
+        latest = checkpoint(_next_range(accepted, passes))
         history = history.unionByName(latest)
     return history.groupBy("series_id").agg(
         F.max("n").alias("n_values"),

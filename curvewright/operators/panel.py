@@ -21,7 +21,7 @@ def clean_panel(panel: DataFrame) -> DataFrame:
     missing = [name for name in (*PANEL_KEY, *SERIES) if name not in present]
     if missing:
         raise ValueError(f"The panel lacks these columns: {', '.join(missing)}")
-    return panel.select(*PANEL_KEY, *(finite(name).alias(name) for name in SERIES))
+    return panel.select(*PANEL_KEY, *SERIES).withColumns({name: finite(name) for name in SERIES})
 
 
 def align_panel(values: DataFrame, catalog: DataFrame) -> DataFrame:

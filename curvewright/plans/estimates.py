@@ -20,7 +20,7 @@ def approx_move_quantiles(
     """Store a summary of each series' moves per day, and estimate their tails from those alone."""
     path = f"{output_dir or new_folder(spark, 'moves')}/daily_move_summaries"
     summaries = sketches.daily_move_summaries(read_table(spark, data_dir, "quotes"))
-    summaries.write.mode("overwrite").parquet(path)
+    summaries.write.parquet(path)
     return sketches.move_quantiles(spark.read.schema(sketches.MOVE_SUMMARY_SCHEMA).parquet(path))
 
 

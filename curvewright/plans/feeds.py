@@ -10,13 +10,13 @@ from curvewright.operators.panel import fill_panel
 from curvewright.plans.inputs import AS_OF, START, read_catalog, read_feed_panel
 from curvewright.session import new_folder
 from curvewright.sources.replies import all_values, land_replies, read_landed_replies
-from curvewright.sources.tables import read_replies
+from curvewright.sources.tables import read_replies, read_table
 
 
 def scan_observations_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the replies as text files, and flatten those to raw, untyped observations."""
     landing = new_folder(spark, "landing")
-    land_replies(feeds.distinct_replies(read_replies(spark, data_dir)), landing)
+    land_replies(feeds.distinct_replies(read_table(spark, data_dir, "feed_payloads")), landing)
     return all_values(read_landed_replies(spark, landing))
 
 
@@ -25,16 +25,16 @@ def clean_observations(
 ) -> DataFrame:
     """Type and validate every element of every reply, and set the bad ones aside.
 
-    One pass writes ``elements/area=accepted`` and ``elements/area=quarantine``. Quarantined
-    elements keep their raw text, so that they can be taken up with the provider.
+    One pass writes the new folders ``elements/area=accepted`` and ``elements/area=quarantine``.
+    Quarantined elements keep their raw text, so that they can be taken up with the provider.
     """
     path = f"{output_dir or new_folder(spark, 'cleaned')}/elements"
     is_rejected = F.col("verdict").isin(*feeds.REJECTED)
     raw_text = {name: F.when(is_rejected, F.col(name)) for name in ("raw_date", "raw_value")}
     area = F.when(is_rejected, "quarantine").otherwise("accepted")
-    validated = feeds.validate_elements(read_replies(spark, data_dir))
+    validated = feeds.validate_elements(read_table(spark, data_dir, "feed_payloads"))
     routed = validated.withColumns({**raw_text, "area": area})
-    routed.write.mode("overwrite").partitionBy("area").parquet(path)
+    routed.write.partitionBy("area").parquet(path)
     return spark.read.schema(routed.schema).parquet(path).drop(*raw_text, "area")
 
 

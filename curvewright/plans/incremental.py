@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from curvewright.operators.curve import CURVE_COLUMNS, with_curve_measures
 from curvewright.operators.feeds import load_observations
+from curvewright.operators.observations import label_series
 from curvewright.operators.panel import RECORD_CELLS, align_records, fill_panel, record_values
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.plans.inputs import AS_OF, START, read_catalog, read_current_values
 from curvewright.schema import OBSERVATION_KEY, PANEL_KEY, SERIES
-from curvewright.session import cached, new_folder
+from curvewright.session import new_folder
 from curvewright.sources.stored import VERSION, KeyedTable
 from curvewright.sources.tables import read_replies, read_table
 
@@ -79,8 +80,10 @@ class CurveStore:
 
     def refresh(self, records: DataFrame, catalog: DataFrame) -> None:
         """Take in new, late or corrected records, with all their effects on later rows."""
-        with cached(align_records(records, catalog)) as news:
-            self.table.upsert(self._changed_rows(news))
+        series = label_series(records.select("series_id").distinct(), catalog)
+        markets = series.select("market_id").distinct()
+        stored = self.table.read().join(markets, "market_id", "left_semi")
+        self.table.upsert(self._changed_rows(align_records(records, catalog), stored))
 
     def read(self) -> DataFrame:
         """The table, with the ``change_kind`` that the last refresh gave each row."""
@@ -89,16 +92,11 @@ class CurveStore:
         rows = self.table.read_with_version(before=version + 1)
         return rows.select(*PANEL_KEY, *CURVE_COLUMNS, change_kind.alias("change_kind"))
 
-    def _changed_rows(self, news: DataFrame) -> DataFrame:
+    def _changed_rows(self, news: DataFrame, stored: DataFrame) -> DataFrame:
         content = F.struct("records", *CURVE_COLUMNS)
-        stored = (
-            self.table.read()
-            .join(news.select("market_id").distinct(), "market_id", "left_semi")
-            .select(*PANEL_KEY, content.alias("old"))
-        )
         latest_records = {name: F.greatest(name, f"old.records.{name}") for name in SERIES}
         panel = (
-            news.join(stored, PANEL_KEY, "full")
+            news.join(stored.select(*PANEL_KEY, content.alias("old")), PANEL_KEY, "full")
             .withColumns(latest_records)
             .transform(BY_MARKET.colocate)
             .withColumn("records", F.struct(*SERIES))

@@ -22,9 +22,9 @@ def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export the panels with their market names as CSV, and return what reads back."""
-    path = f"{output_dir or new_folder(spark, 'export')}/market_panel"
-    named = sort_by_date(spark, data_dir).join(
-        read_table(spark, data_dir, "markets"), "market_id", "left"
-    )
-    schema = write_dated_csv(named.select(*PANEL_KEY, "market_name", *SERIES, "row_no"), path)
-    return read_csv(spark, path, schema)
+    output_dir = output_dir or new_folder(spark, "export")
+    markets = read_table(spark, data_dir, "markets")
+    named = sort_by_date(spark, data_dir).join(markets, "market_id", "left")
+    table = named.select(*PANEL_KEY, "market_name", *SERIES, "row_no")
+    schema = write_dated_csv(table, output_dir, "panel_export")
+    return read_csv(spark, output_dir, "panel_export", schema)

@@ -67,14 +67,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count a narrow, stored table, and have it broadcast only if that proves it small."""
+    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare a summary with one row per key for a join back to a table that has hot keys.
 
-    The summary is counted, and broadcast only if that proves it small. A larger one is shuffled,
-    and being checkpointed it is a plain join input, which lets Spark split the hot partitions.
+    If it is too large to broadcast, the checkpoint still helps: Spark splits the hot partitions of
+    a join only if neither side comes straight from an aggregation.
     """
-    stored = checkpoint(rows)
-    return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "merge")
+    return broadcast_if_small(checkpoint(rows))
 
 
 @contextmanager

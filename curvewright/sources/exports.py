@@ -1,4 +1,8 @@
-"""CSV and JSON exports that replace earlier output and read back without loss."""
+"""CSV and JSON exports that read back without loss.
+
+An export is the subfolder ``name`` of an output folder. Writing it again replaces that subfolder
+and touches nothing else in the output folder.
+"""
 
 import uuid
 
@@ -13,28 +17,28 @@ CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UT
 MAX_ROWS_PER_FILE = 2_000_000
 
 
-def write_dated_csv(table: DataFrame, path: str) -> StructType:
+def write_dated_csv(table: DataFrame, output_dir: str, name: str) -> StructType:
     """Write a table of markets and dates as CSV, and return the schema of the files.
 
     The date comes first and ascends within each market. A null is an empty field and empty text
     is a pair of quotes.
     """
-    dated = table.select("obs_date", *(name for name in table.columns if name != "obs_date"))
+    dated = table.select("obs_date", *table.drop("obs_date").columns)
     (
         dated.sortWithinPartitions(*PANEL_KEY)
         .write.mode("overwrite")
         .options(**CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        .csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(f"{output_dir}/{name}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
     return dated.schema
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, output_dir: str, name: str, schema: StructType) -> DataFrame:
     """Read what ``write_dated_csv`` wrote. A header or field that doesn't fit is an error."""
     # Spark reads an empty field as the null marker, and any text equal to the marker as null.
     # A marker that no text can equal keeps empty text distinct from null.
     return spark.read.options(**CSV_DIALECT).csv(
-        path,
+        f"{output_dir}/{name}",
         schema,
         nullValue=uuid.uuid4().hex,
         multiLine=True,
@@ -43,12 +47,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
-def write_json(documents: DataFrame, path: str) -> StructType:
+def write_json(documents: DataFrame, output_dir: str, name: str) -> StructType:
     """Write one JSON line per row, with explicit nulls, and return the schema of the files."""
-    documents.write.mode("overwrite").json(path, ignoreNullFields=False)
+    documents.write.mode("overwrite").json(f"{output_dir}/{name}", ignoreNullFields=False)
     return documents.schema
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_json(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
     """Read what ``write_json`` wrote. A line that doesn't fit is an error."""
-    return spark.read.json(path, schema, mode="FAILFAST")
+    return spark.read.json(f"{output_dir}/{name}", schema, mode="FAILFAST")

@@ -1,10 +1,12 @@
 """Appends and upserts on plain Parquet that are safe to interrupt and to repeat.
 
-Each write goes to a numbered folder of its own, and counts once Spark has marked that folder
-complete. So a write costs what it changes rather than what the table holds, a reader never sees
-half of one, and an interrupted one is simply run again.
+Each write goes to a new numbered folder, and counts once Spark has marked that folder complete.
+Nothing is ever overwritten. So a write costs what it changes rather than what the table holds, a
+reader never sees half of one, and an interrupted one is simply run again. A table takes one writer
+at a time.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,42 +14,89 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvewright.session import broadcast_if_small
+
 VERSION = "version"
+FULL, DELTA = "full", "delta"
+
+
+class _Folder(NamedTuple):
+    version: int
+    kind: str
+    path: str
 
 
 @dataclass(frozen=True)
-class BatchLog:
-    """An append-only table partitioned by batch, so that a repeated batch replaces itself."""
+class _NumberedFolders:
+    """The writes under ``path``, whose rows have the DDL ``schema``."""
 
     spark: SparkSession
     path: str
     schema: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        _write_folder(rows, f"{self.path}/batch_id={batch_id}")
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._folders())
 
-    def read(self) -> DataFrame:
-        """The rows of every batch that has been written in full."""
-        folders = _finished_folders(self.spark, f"{self.path}/batch_id=*")
-        return _read_folders(self.spark, folders, self.schema)
+    def version(self) -> int:
+        """The number of the last finished write, or -1 if there is none."""
+        return max((folder.version for folder in self._folders()), default=-1)
 
+    def _is_applied(self, version: int) -> bool:
+        """Only the last write is ever repeated; an earlier number means the count restarted."""
+        current = self.version()
+        if version < current:
+            raise ValueError(
+                f"{self.path} is at version {current}, so it can't take version {version}. "
+                "Was the stream's checkpoint removed?"
+            )
+        return version == current
 
-class _Folder(NamedTuple):
-    version: int
-    is_full: bool
-    path: str
+    def _folders(self) -> list[_Folder]:
+        """The finished folders in order, on any Hadoop file system."""
+        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*-*-*/_SUCCESS")
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        folders = []
+        for marker in markers.getFileSystem(settings).globStatus(markers) or []:
+            path = marker.getPath().toString().removesuffix("/_SUCCESS")
+            number, kind, _ = path.rpartition("/")[2].split("-")
+            folders.append(_Folder(int(number), kind, path))
+        return sorted(folders)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+
+    def _read(self, folders: Sequence[_Folder], schema: str) -> DataFrame:
+        if not folders:
+            # The limit tells the optimiser that there are no rows, so it can drop joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+
+class BatchLog(_NumberedFolders):
+    """An append-only table that takes each numbered batch once."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store a batch. One that is stored already is skipped, and the result is then False."""
+        if self._is_applied(batch_id):
+            return False
+        self._write(rows, batch_id, DELTA)
+        return True
+
+    def read(self) -> DataFrame:
+        """The rows of every finished batch."""
+        return self._read(self._folders(), self.schema)
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(_NumberedFolders):
     """A table with one current row per key.
 
     An upsert writes a ``delta`` folder, and reading lays the deltas over the newest ``full``
     folder. When they pile up, the next upsert folds them into a new full one.
 
     Attributes:
-        schema: The columns, as DDL text.
         keys: The columns that identify a row. They must not be null.
         merge: For each other column, the aggregate that combines rows with the same key. Without
             it the row written last wins.
@@ -55,33 +104,28 @@ class KeyedTable:
             which suits a small table that is read often.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
     keys: Sequence[str]
     merge: Mapping[str, Column] | None = None
     max_deltas: int = 64
 
-    def exists(self) -> bool:
-        """Whether any upsert has finished."""
-        return bool(self._folders())
-
-    def version(self) -> int:
-        """The number of the last finished upsert, or -1 if there is none."""
-        return max((folder.version for folder in self._folders()), default=-1)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the upsert numbered ``before``."""
         return self.read_with_version(before).drop(VERSION)
 
     def read_with_version(self, before: int | None = None) -> DataFrame:
         """As ``read``, with the ``version`` of the upsert that last touched each row."""
-        schema = f"{self.schema}, {VERSION} bigint"
-        paths = [folder.path for folder in self._live_folders(before)]
-        full, deltas = _read_folders(self.spark, paths[:1], schema), paths[1:]
+        folders, keys = self._live_folders(before), list(self.keys)
+        base, deltas = self._read_versions(folders[:1]), folders[1:]
         if not deltas:
-            return full
-        return self._overlay(full, _read_folders(self.spark, deltas, schema), len(deltas) > 1)
+            return base
+        changes = self._read_versions(deltas)
+        changed_keys = broadcast_if_small(changes.select(*keys))
+        if self.merge:
+            changes = changes.unionByName(base.join(changed_keys, keys, "left_semi"))
+        if self.merge or len(deltas) > 1:
+            changes = self._one_row_per_key(changes)
+        untouched = base.join(changed_keys, keys, "left_anti")
+        return untouched.unionByName(changes).select(*base.columns)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert or update ``rows``, which hold each key once.
@@ -89,16 +133,17 @@ class KeyedTable:
         A caller that may repeat itself, such as a stream, numbers its upserts with ``version``.
         A number that has been applied already is skipped, and the result is then False.
         """
-        folders = self._live_folders()
-        current = folders[-1].version if folders else -1
-        version = current + 1 if version is None else version
-        if version <= current:
+        if version is None:
+            version = self.version() + 1
+        elif self._is_applied(version):
             return False
+        folders = self._live_folders()
         rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
-        kind = "delta" if 0 < len(folders) <= self.max_deltas else "full"
-        if folders and kind == "full":
-            rows = self._overlay(self.read_with_version(), rows, keys_repeat=False)
-        _write_folder(rows, f"{self.path}/{version:010d}-{kind}")
+        if len(folders) > self.max_deltas:
+            everything = self._read_versions(folders).unionByName(rows)
+            self._write(self._one_row_per_key(everything), version, FULL)
+        else:
+            self._write(rows, version, DELTA if folders else FULL)
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -106,49 +151,17 @@ class KeyedTable:
         needed = self._live_folders() + self._live_folders(before=self.version())
         return [folder.path for folder in self._folders() if folder not in needed]
 
-    def _overlay(self, base: DataFrame, changes: DataFrame, keys_repeat: bool) -> DataFrame:
-        keys = list(self.keys)
-        changed_keys = changes.select(*keys)
-        if self.merge:
-            merged = (aggregate.alias(name) for name, aggregate in self.merge.items())
-            rivals = base.join(changed_keys, keys, "left_semi").unionByName(changes)
-            changes = rivals.groupBy(*keys).agg(*merged, F.max(VERSION).alias(VERSION))
-        elif keys_repeat:
-            values = F.struct(*(name for name in base.columns if name not in keys))
-            newest = changes.groupBy(*keys).agg(F.max_by(values, VERSION).alias("newest"))
-            changes = newest.select(*keys, "newest.*")
-        untouched = base.join(changed_keys, keys, "left_anti")
-        return untouched.unionByName(changes).select(*base.columns)
+    def _one_row_per_key(self, rows: DataFrame) -> DataFrame:
+        values = (name for name in rows.columns if name not in (*self.keys, VERSION))
+        merge = self.merge or {name: F.max_by(name, VERSION) for name in values}
+        merged = (aggregate.alias(name) for name, aggregate in merge.items())
+        return rows.groupBy(*self.keys).agg(*merged, F.max(VERSION).alias(VERSION))
+
+    def _read_versions(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._read(folders, f"{self.schema}, {VERSION} bigint")
 
     def _live_folders(self, before: int | None = None) -> list[_Folder]:
         """The newest full folder and the deltas after it."""
         folders = [f for f in self._folders() if before is None or f.version < before]
-        start = max((index for index, folder in enumerate(folders) if folder.is_full), default=0)
+        start = max((i for i, folder in enumerate(folders) if folder.kind == FULL), default=0)
         return folders[start:]
-
-    def _folders(self) -> list[_Folder]:
-        folders = []
-        for path in _finished_folders(self.spark, f"{self.path}/[0-9]*-{{full,delta}}"):
-            number, kind = path.rpartition("/")[2].split("-")
-            folders.append(_Folder(int(number), kind == "full", path))
-        return sorted(folders)
-
-
-def _write_folder(rows: DataFrame, path: str) -> None:
-    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.mode("overwrite").parquet(path)
-
-
-def _read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    if not paths:
-        # The limit tells the optimiser that there are no rows, so it can drop joins with them.
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders matching a glob that Spark has finished writing, on any Hadoop file system."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    file_system = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    found = file_system.globStatus(markers) or []
-    return [marker.getPath().getParent().toString() for marker in found]

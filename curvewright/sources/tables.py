@@ -28,7 +28,7 @@ def spread_replies(replies: DataFrame) -> DataFrame:
     cores = replies.sparkSession.sparkContext.defaultParallelism
     if replies.rdd.getNumPartitions() >= cores:
         return replies
-    return replies.repartition(cores, "payload_id")
+    return replies.repartition(cores)
 
 
 def stream_table(

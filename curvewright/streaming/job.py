@@ -1,9 +1,11 @@
 """What all streaming jobs share: a folder, a checkpoint, and ways to start them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -74,10 +76,28 @@ class StreamJob(ABC):
         )
 
 
-def upsert_stateful(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
-    """Upsert the output of stateful operators, which save their state only when it is read."""
-    if not table.upsert(rows, batch_id):
-        rows.write.format("noop").mode("overwrite").save()
+def write_stateful(write: Callable[[DataFrame, int], bool], rows: DataFrame, batch_id: int) -> None:
+    """Append or upsert the output of stateful operators.
+
+    They save their state only when their output is read, so a batch that is skipped as stored
+    already must still be run.
+    """
+    if not write(rows, batch_id):
+        rows.write.format("noop").mode("append").save()
+
+
+def first_sightings(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id once over the life of the stream.
+
+    A streaming ``dropDuplicates`` has no map-side step, so a flood of copies of one row would all
+    go to one task. Removing the copies within each Arrow batch first prevents that.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
 
 
 @contextmanager

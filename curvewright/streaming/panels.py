@@ -24,7 +24,7 @@ from curvewright.operators.fx import RETURN_HORIZONS, VOL_WINDOWS, with_returns,
 from curvewright.operators.panel import clean_panel
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.schema import PANEL_KEY, SPREAD_LEGS
-from curvewright.streaming.job import StreamJob
+from curvewright.streaming.job import StreamJob, write_stateful
 
 
 class LiveVolatility(StreamJob):
@@ -42,7 +42,7 @@ class LiveVolatility(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         new_rows = with_volatility(with_returns(batch)).where("is_new")
-        self.measures.append(new_rows.select(*PANEL_KEY, *self.MEASURES), batch_id)
+        write_stateful(self.measures.append, new_rows.select(*PANEL_KEY, *self.MEASURES), batch_id)
 
     def result(self) -> DataFrame:
         return self.measures.read()
@@ -63,8 +63,8 @@ class LiveLeadLag(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         signals = with_spread_and_return(batch)
         marked = signals.withColumn("is_due", BY_MARKET.lead("is_new", SHIFT_ROWS))
-        due_rows = with_lead_lag(marked).where("is_due")
-        self.correlations.append(due_rows.select(*PANEL_KEY, *LEAD_LAG_COLUMNS), batch_id)
+        due_rows = with_lead_lag(marked).where("is_due").select(*PANEL_KEY, *LEAD_LAG_COLUMNS)
+        write_stateful(self.correlations.append, due_rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.correlations.read()
@@ -99,7 +99,7 @@ class RegimeAlerts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.append(batch, batch_id)
+        write_stateful(self.alerts.append, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

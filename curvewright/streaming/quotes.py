@@ -9,6 +9,7 @@ from curvewright.functions.dates import slot_start
 from curvewright.operators.quotes import (
     MAX_PARTNER_AGE,
     QUOTE_ORDER,
+    clean_quotes,
     fresh_spreads,
     market_quotes,
     priced,
@@ -16,7 +17,7 @@ from curvewright.operators.quotes import (
 from curvewright.operators.timeline import Timeline
 from curvewright.schema import SPREAD_LEGS
 from curvewright.session import cached
-from curvewright.streaming.job import StreamJob, upsert_stateful
+from curvewright.streaming.job import StreamJob, first_sightings, write_stateful
 
 
 class QuoteBars(StreamJob):
@@ -45,7 +46,7 @@ class QuoteBars(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_stateful(self.bars, batch, batch_id)
+        write_stateful(self.bars.upsert, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.read()
@@ -76,7 +77,7 @@ class QuoteSessions(StreamJob):
         return _aggregate_windows(stream, self.gap_minutes, first, last)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_stateful(self.activity, batch, batch_id)
+        write_stateful(self.activity.upsert, batch, batch_id)
 
     def result(self) -> DataFrame:
         windows = Timeline(("series_id",), "window_start")
@@ -145,8 +146,7 @@ class SpreadJoin(StreamJob):
 def _aggregate_windows(stream: DataFrame, minutes: int, *aggregates: Column) -> DataFrame:
     """Aggregate and count each series' distinct priced quotes per window of source time."""
     return (
-        priced(stream)
-        .dropDuplicates(["quote_id"])
+        first_sightings(clean_quotes(priced(stream)), "quote_id")
         .groupBy("series_id", slot_start("quoted_at", minutes).alias("window_start"))
         .agg(*aggregates, F.count("*").alias("n_quotes"))
     )

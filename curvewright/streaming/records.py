@@ -23,7 +23,7 @@ from curvewright.operators.observations import (
 from curvewright.operators.panel import RECORD_CELLS, align_records, record_values
 from curvewright.schema import OBSERVATION_KEY, PANEL_KEY, SERIES, SPREAD_LEGS
 from curvewright.sources.tables import spread_replies
-from curvewright.streaming.job import StreamJob, upsert_stateful
+from curvewright.streaming.job import StreamJob, first_sightings, write_stateful
 
 
 class ObservationLoader(StreamJob):
@@ -131,8 +131,8 @@ class QualityMonitor(StreamJob):
             F.isnull(finite("obs_value")).alias("is_missing"),
             (delivery_delay() > LATE_AFTER_DAYS).alias("is_late"),
         )
-        first_sightings = flagged.dropDuplicates(["record_id"]).withColumn("is_first", F.lit(True))
-        return flagged.withColumn("is_first", F.lit(False)).unionByName(first_sightings)
+        firsts = first_sightings(flagged, "record_id").withColumn("is_first", F.lit(True))
+        return flagged.withColumn("is_first", F.lit(False)).unionByName(firsts)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         first = F.col("is_first")
@@ -150,7 +150,7 @@ class QualityMonitor(StreamJob):
             .groupBy(*self.KEYS)
             .agg(*(F.sum(name).alias(name) for name in self.COUNTS))
         )
-        upsert_stateful(self.counts, increments, batch_id)
+        write_stateful(self.counts.upsert, increments, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -38,8 +38,10 @@ def test_the_daily_run_replaces_earlier_and_half_written_output(spark, odd_dir,
     daily.daily_market_run(spark, odd_dir, as_of=date(2024, 4, 1), output_dir=str(tmp_path))
     # Made-up remains of an interrupted run.
     (tmp_path / "fx_analysis" / "part-99999.csv").write_text("obs_date,market_id\n2024-01-0")
+    (tmp_path / "notes.txt").write_text("not ours")
     result = daily.daily_market_run(spark, odd_dir, output_dir=str(tmp_path))
 
+    assert (tmp_path / "notes.txt").exists()
     expected = run_sql(sql.statement("daily_measures"), odd_dir)
     assert_same_rows(result.drop("adf_stationary"), expected)
     assert all(len(dated_csv_rows(tmp_path / name)) == len(expected) for name in CSV_TABLES)
@@ -68,7 +70,7 @@ def test_a_report_is_nested_stamped_and_has_explicit_nulls(spark, odd_dir, tmp_p
 def test_exported_names_survive_a_standard_csv_reader(spark, odd_dir, tmp_path):
     for _ in range(2):
         exported = panels.sink_csv(spark, odd_dir, output_dir=str(tmp_path))
-    rows = dated_csv_rows(tmp_path / "market_panel")
+    rows = dated_csv_rows(tmp_path / "panel_export")
     assert len(rows) == exported.count() == len(run_sql("FROM market_panel", odd_dir))
     assert {row["market_name"] for row in rows} == set(NAMES)
 

@@ -39,12 +39,14 @@ def test_a_numbered_upsert_is_merged_only_once(spark, tmp_path):
     applied = [table.upsert(amounts(spark, {1: 5}), version) for version in (0, 1, 1, 2)]
     assert applied == [True, True, False, True]
     assert table.read().collect() == [(1, 15)]
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.upsert(amounts(spark, {1: 5}), version=0)
 
 
 def test_an_interrupted_upsert_is_invisible_and_can_be_rerun(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(amounts(spark, {1: 10}))
-    write_unfinished(amounts(spark, {1: 11}), tmp_path / "0000000001-delta")
+    write_unfinished(amounts(spark, {1: 11}), tmp_path / "0000000001-delta-abc")
     assert table.read().collect() == [(1, 10)]
     table.upsert(amounts(spark, {1: 11, 2: 20}))
     assert sorted(table.read().collect()) == [(1, 11), (2, 20)]
@@ -54,7 +56,8 @@ def test_folders_are_superseded_once_no_repeated_batch_can_need_them(spark, tmp_
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], max_deltas=0)
     for amount in range(3):
         table.upsert(amounts(spark, {1: amount}))
-    assert [path.rpartition("/")[2] for path in table.superseded_folders()] == ["0000000000-full"]
+    (superseded,) = table.superseded_folders()
+    assert "/0000000000-full-" in superseded
 
 
 def test_a_log_holds_each_finished_batch_once(spark, tmp_path):
@@ -62,7 +65,7 @@ def test_a_log_holds_each_finished_batch_once(spark, tmp_path):
     assert log.read().isEmpty()
     for batch_id in (0, 1, 1):
         log.append(amounts(spark, {batch_id: 5}), batch_id)
-    write_unfinished(amounts(spark, {2: 5}), tmp_path / "batch_id=2")
+    write_unfinished(amounts(spark, {2: 5}), tmp_path / "0000000002-delta-abc")
     assert sorted(log.read().collect()) == [(0, 5), (1, 5)]
 
 

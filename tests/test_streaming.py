@@ -68,7 +68,7 @@ def quote(quote_id, minute, price=1.0, series_id="S"):
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_batches_restarts_and_a_crash_change_nothing(
+def test_batches_restarts_and_crashes_change_nothing(
     spark, odd_dir, small_pieces, tmp_path, monkeypatch, name
 ):
     table, order = INPUTS[name]
@@ -79,21 +79,28 @@ def test_batches_restarts_and_a_crash_change_nothing(
     inbox = Inbox(tmp_path, table)
     catalog = pq.read_table(table_path(odd_dir, "series_catalog"))
     pq.write_table(catalog, table_path(inbox.data_dir, "series_catalog"))
-    write_folder = stored._write_folder
+    write_folder = stored._NumberedFolders._write
 
     def run_on(batch):
-        inbox.deliver(batch)
+        if batch is not None:
+            inbox.deliver(batch)
         return getattr(streams, name)(spark, inbox.data_dir, output_dir=str(tmp_path / "job"))
 
-    def write_then_crash(rows, path):
-        write_folder(rows, path)
-        raise OSError("lost the connection")
+    def write_then_crash(target, *arguments):
+        write_folder(target, *arguments)
+        if target.path not in crashed_at:
+            crashed_at.add(target.path)
+            raise OSError("lost the connection")
 
     run_on(batches[0])
     run_on(batches[1])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the"):
-        patch.setattr(stored, "_write_folder", write_then_crash)
-        run_on(batches[2])
+    # From here on, the job dies once just after a write to each of its tables.
+    crashed_at = set()
+    monkeypatch.setattr(stored._NumberedFolders, "_write", write_then_crash)
+    n_tables = len([path for path in (tmp_path / "job").iterdir() if path.name != "checkpoint"])
+    for batch in [batches[2], *[None] * (n_tables - 1)]:
+        with pytest.raises(StreamingQueryException, match="lost the connection"):
+            run_on(batch)
     assert_same_rows(run_on(batches[3]), run_sql(sql.statement(name), odd_dir))
 
 

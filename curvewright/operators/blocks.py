@@ -22,7 +22,7 @@ SAMPLES_PER_BLOCK = 16
 
 def draw_sample(rows: DataFrame) -> DataFrame:
     """A sample with a fixed number of rows for each block that the table should make."""
-    n_blocks = shuffle_partitions(rows) * BLOCKS_PER_TASK
+    n_blocks = shuffle_partitions(rows.sparkSession) * BLOCKS_PER_TASK
     block_rows = max(MIN_BLOCK_ROWS, SAMPLES_PER_BLOCK, rows.count() / n_blocks)
     return rows.sample(SAMPLES_PER_BLOCK / block_rows, seed=0)
 

@@ -1,7 +1,5 @@
 """How a market's yield curve and its exchange rate move together."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from curvewright.functions.regimes import STRESSED_CURVE_REGIMES, STRESSED_VOL_R
 from curvewright.operators.curve import with_spreads
 from curvewright.operators.fx import with_returns, with_short_volatility, with_vol_regime
 from curvewright.operators.observations import label_series, per_series
+from curvewright.operators.panel import with_row_numbers
 from curvewright.operators.rolling import with_rolling_correlation
 from curvewright.operators.stationarity import is_stationary
 from curvewright.operators.timeline import BY_MARKET, Timeline
@@ -149,14 +148,15 @@ def lead_lag_profile(
     panel: DataFrame, max_offset: int = 10, min_pairs: int = LEAD_LAG_MIN_PAIRS
 ) -> DataFrame:
     """The correlation of the spread with the return at every offset; positive means it leads."""
-    offsets = range(-max_offset, max_offset + 1)
+    window, offsets = BY_MARKET.window, range(-max_offset, max_offset + 1)
+    around = F.array(*(F.lead("return_daily", offset).over(window) for offset in offsets))
     by_strength = Window.partitionBy("market_id").orderBy(
         F.abs("correlation").desc(), "offset_rows"
     )
     is_strongest = (F.row_number().over(by_strength) == 1) & F.col("correlation").isNotNull()
     return (
         with_spread_and_return(panel)
-        .withColumn("around", _around("return_daily", offsets))
+        .withColumn("around", around)
         .select("market_id", "spread_2s10s", F.posexplode("around").alias("index", "later_return"))
         .groupBy("market_id", (F.col("index") - max_offset).alias("offset_rows"))
         .agg(pair_moments("spread_2s10s", "later_return").alias("moments"))
@@ -206,14 +206,26 @@ def monthly_stats(panel: DataFrame) -> DataFrame:
 
 def inversion_event_study(panel: DataFrame, max_offset: int = 21) -> DataFrame:
     """The exchange rate's move from the day a curve inverts to the rows around it, pooled."""
-    offsets = range(-max_offset, max_offset + 1)
     is_onset = (F.col("spread_2s10s") < 0) & (BY_MARKET.lag("spread_2s10s") >= 0)
+    # Onsets are rare, so each looks into its market's list of rates instead of every row getting
+    # a column per offset. The calendar bounds that list.
+    histories = (
+        with_row_numbers(panel.withColumn("spread_2s10s", spread_2s10s()))
+        .withColumn("onset", F.when(is_onset, F.col("row_no").cast("int") - 1))
+        .groupBy("market_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("row_no", "fx_rate")))["fx_rate"].alias("rates"),
+            F.collect_list("onset").alias("onsets"),
+        )
+    )
+
+    def moves_from(onset: Column) -> Column:
+        nearby = F.sequence(onset - max_offset, onset + max_offset)
+        return F.transform(nearby, lambda at: log_ratio(F.get("rates", at), F.get("rates", onset)))
+
     return (
-        with_spreads(panel)
-        .withColumns({"is_onset": is_onset, "around": _around("fx_rate", offsets)})
-        .where("is_onset")
-        .select("market_id", "fx_rate", F.posexplode("around").alias("index", "later_rate"))
-        .withColumn("move", log_ratio("later_rate", "fx_rate"))
+        histories.select("market_id", F.explode(F.transform("onsets", moves_from)).alias("moves"))
+        .select("market_id", F.posexplode("moves").alias("index", "move"))
         .where(F.col("move").isNotNull())
         .groupBy((F.col("index") - max_offset).alias("offset_rows"))
         .agg(
@@ -226,11 +238,6 @@ def inversion_event_study(panel: DataFrame, max_offset: int = 21) -> DataFrame:
     )
 
 
-def _around(name: str, offsets: Sequence[int]) -> Column:
-    window = BY_MARKET.window
-    return F.array(*(F.lead(name, offset).over(window) for offset in offsets))
-
-
 def _with_correlation(groups: DataFrame, min_pairs: int) -> DataFrame:
     return groups.withColumns(
         {"n_pairs": F.col("moments.n"), "correlation": correlation("moments", min_pairs)}

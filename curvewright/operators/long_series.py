@@ -129,7 +129,7 @@ class LongSeries:
         """Each block in its task. Copies then lie side by side, and go without another shuffle."""
         rows = self.rows
         if not self.is_shuffled:
-            rows = rows.repartitionById(shuffle_partitions(rows), TASK)
+            rows = rows.repartitionById(shuffle_partitions(rows.sparkSession), TASK)
         if not self.has_copies:
             return rows
         marked = rows.withColumn("_is_copy", self.timeline.is_tied())
@@ -172,4 +172,4 @@ class LongSeries:
 def _with_task(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal a series' blocks to the tasks in turn; hashing them would let several collide."""
     turn = F.hash(*keys).cast("bigint") + F.col(BLOCK)
-    return rows.withColumn(TASK, F.pmod(turn, shuffle_partitions(rows)).cast("int"))
+    return rows.withColumn(TASK, F.pmod(turn, shuffle_partitions(rows.sparkSession)).cast("int"))

@@ -62,7 +62,7 @@ def compare_in_tiles(
         .withColumn("_other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
         .withColumns({"_left": F.least("_part", "_other"), "_right": F.greatest("_part", "_other")})
         .drop("_n_parts", "_other")
-        .repartition(shuffle_partitions(members), *tile_keys)
+        .repartition(shuffle_partitions(members.sparkSession), *tile_keys)
     )
 
     def compare_parts(tile: pa.Table) -> Columns | None:

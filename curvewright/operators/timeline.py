@@ -78,7 +78,7 @@ class Timeline:
         The task count is fixed because Spark would otherwise size tasks by their bytes, and
         series analytics cost far more per byte than it assumes.
         """
-        return rows.repartition(shuffle_partitions(rows), *self.keys)
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
 
 
 BY_MARKET = Timeline(("market_id",))

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # For summaries of a few narrow columns, this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -30,14 +31,20 @@ def build_session(
     """Start a session on the cluster that spark-submit names, or on ``local_cores`` threads."""
     builder = SparkSession.builder.appName("curvewright").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(PARTITIONS_SETTING, local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle: as set, or one per core on an untuned single machine."""
+    if is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="curvewright-")
     if not context.getCheckpointDir():

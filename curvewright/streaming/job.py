@@ -7,8 +7,9 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from curvewright.session import PARTITIONS_SETTING, shuffle_partitions
 from curvewright.sources.stored import BatchLog, KeyedTable
 
 # State without a watermark keeps growing, so it belongs on disk rather than on the heap.
@@ -49,14 +50,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new input at the given interval."""
-        with _session_defaults(self.spark, STATE_DEFAULTS):
-            return self._writer(stream).trigger(processingTime=every).start()
+        return self._launch(stream, processingTime=every)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all the input that has arrived, stop, and return the output."""
-        with _session_defaults(self.spark, STATE_DEFAULTS):
-            query = self._writer(stream).trigger(availableNow=True).start()
-        query.awaitTermination()
+        self._launch(stream, availableNow=True).awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: str, keys: Sequence[str], **options) -> KeyedTable:
@@ -67,13 +65,17 @@ class StreamJob(ABC):
         """A table of this job that takes appends."""
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.write_batch)
-        )
+    def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        defaults = {**STATE_DEFAULTS, PARTITIONS_SETTING: str(shuffle_partitions(self.spark))}
+        with _session_defaults(self.spark, defaults):
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .foreachBatch(self.write_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
 
 def write_stateful(write: Callable[[DataFrame, int], bool], rows: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,4 @@
-"""Arithmetic on market data. An undefined result is null, never NaN, infinite or an error."""
+"""Arithmetic on market data. An undefined result is null, never an error."""
 
 import math
 
@@ -15,6 +15,9 @@ ANNUAL_PERCENT = math.sqrt(TRADING_DAYS) * 100
 # Differences below this are floating-point residue rather than market moves.
 NOISE = 1e-9
 
+# Far beyond any market figure, yet sums of its squares don't overflow.
+HUGE = 1e100
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -33,6 +36,17 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def clamp(value: ColumnOrName, low: float = -HUGE, high: float = HUGE) -> Column:
+    """The value held within bounds. Null stays null."""
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """A quotient that is null for a zero denominator, or where an overflow has left NaN."""
+    return F.nanvl(F.try_divide(numerator, denominator), F.lit(None))
+
+
 def basis_points(rate: ColumnOrName, base: ColumnOrName) -> Column:
     """How far one percentage rate lies above another, in basis points."""
     return (as_column(rate) - as_column(base)) * 100
@@ -51,7 +65,7 @@ def log_ratio(price: ColumnOrName, base: ColumnOrName) -> Column:
 def zscore(value: ColumnOrName, stats: ColumnOrName, min_deviation: float = 0.0) -> Column:
     """The value's signed distance from ``stats.mean`` in units of ``stats.std``."""
     stats = as_column(stats)
-    score = F.try_divide(as_column(value) - stats["mean"], stats["std"])
+    score = ratio(as_column(value) - stats["mean"], stats["std"])
     return F.when(stats["std"] >= min_deviation, score) if min_deviation else score
 
 
@@ -73,4 +87,4 @@ def correlation(moments: ColumnOrName, min_pairs: int) -> Column:
     moments = as_column(moments)
     n, xx, yy = moments["n"], moments["xx"], moments["yy"]
     both_vary = F.least(xx, yy) >= (n - 1) * NOISE**2
-    return F.when((n >= min_pairs) & both_vary, F.try_divide(moments["xy"], F.sqrt(xx * yy)))
+    return F.when((n >= min_pairs) & both_vary, ratio(moments["xy"], F.sqrt(xx * yy)))

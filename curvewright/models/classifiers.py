@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.functions.dates import month_start
-from curvewright.functions.numeric import finite, spread_2s10s
+from curvewright.functions.numeric import clamp, finite, spread_2s10s
 from curvewright.operators.cross_market import SHIFT_ROWS, with_spread_and_return
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.schema import PANEL_KEY
@@ -80,12 +80,10 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Co
     n_rows, n_true = training.agg(F.count("*"), F.count_if(label)).first()
     if n_true in (0, n_rows):
         return F.lit((n_true + 1) / (n_rows + 2))
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    examples = assembled.select("features", F.col(label).cast("double").alias("label"))
+    inputs = {name: clamp(name) for name in features}
+    labelled = training.withColumns({**inputs, "label": F.col(label).cast("double")})
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     model = LogisticRegression(family="binomial", regParam=0.0, maxIter=200, tol=1e-8).fit(examples)
     weights = model.coefficients.toArray().tolist()
-    log_odds = sum(F.col(name) * weight for name, weight in zip(features, weights))
-    bounded = F.greatest(
-        F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), log_odds + model.intercept)
-    )
-    return 1 / (1 + F.exp(-bounded))
+    log_odds = sum(x * weight for x, weight in zip(inputs.values(), weights)) + model.intercept
+    return 1 / (1 + F.exp(-clamp(log_odds, -MAX_LOG_ODDS, MAX_LOG_ODDS)))

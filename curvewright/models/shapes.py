@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curvewright.functions.numeric import clamp
 from curvewright.operators.curve import with_spreads
 from curvewright.operators.long_series import Fold, LongSeries
 from curvewright.schema import PANEL_KEY
@@ -29,7 +30,8 @@ def cluster_curve_shapes(
     Shapes are numbered from the most inverted up. The search ends once no more than the share
     ``max_unsettled`` of rows lie nearer to the mean of a shape that is not their own.
     """
-    curves = with_spreads(panel).select(*PANEL_KEY, *AXES).dropna()
+    coordinates = (clamp(axis).alias(axis) for axis in AXES)
+    curves = with_spreads(panel).select(*PANEL_KEY, *coordinates).dropna()
     n_rows = curves.count()
     pooled = curves.withColumn("pool", F.lit(0))
     in_order = LongSeries.of(pooled, ["pool"], [AXES[SLOPE], *PANEL_KEY], has_copies=False)

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvewright.functions.numeric import clamp
 from curvewright.operators.fx import VOL_WINDOWS, with_returns, with_volatility
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.schema import PANEL_KEY
@@ -42,7 +43,7 @@ def forecast_volatility(panel: DataFrame, min_training_rows: int = 100) -> DataF
     weights = F.try_element_at(by_year.cast("map<int, array<double>>"), F.year("obs_date"))
     terms = [F.lit(1.0), *(F.log1p(name) for name in VOL_WINDOWS)]
     predicted = sum(term * F.col("weights")[index] for index, term in enumerate(terms))
-    bounded = F.greatest(F.lit(0.0), F.least(F.lit(MAX_LOG_VOLATILITY), predicted))
+    bounded = clamp(predicted, 0.0, MAX_LOG_VOLATILITY)
     return (
         examples.withColumn("weights", weights)
         .where(F.isnotnull("weights"))

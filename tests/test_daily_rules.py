@@ -58,6 +58,11 @@ def test_an_outlier_is_in_its_own_window_so_it_takes_eighteen_values(spark):
     assert (outlier.series_name, outlier.zscore) == ("yield_5y", pytest.approx(17 / math.sqrt(18)))
 
 
+def test_a_value_whose_square_overflows_makes_no_other_row_an_outlier(spark):
+    panel = panel_of(spark, fx_rate=[1, 2] * 10 + [1.7e308, -1.7e308] + [1, 2] * 10)
+    assert quality.outlier_cells(panel).where("abs(obs_value) < 3").isEmpty()
+
+
 def test_a_panel_without_a_value_column_is_refused(spark, tmp_path):
     lacking = panel_of(spark, fx_rate=[1]).drop("yield_30y")
     lacking.write.parquet(table_path(str(tmp_path), "market_panel"))

@@ -1,11 +1,12 @@
 """Each model against a plain single-machine version, or against the quality it should reach."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from curvewright.cli import jobs
 from curvewright.models.change_points import spread_segments
 from curvewright.models.classifiers import fit_logistic
 from curvewright.models.nelson_siegel import fit_nelson_siegel
@@ -14,6 +15,7 @@ from curvewright.models.vol_forecast import forecast_volatility
 from curvewright.plans import modelling, sql
 from curvewright.plans.inputs import read_panel
 from curvewright.schema import PANEL_KEY, YIELDS
+from tests.odd_tables import odd_rows
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -23,6 +25,7 @@ from tests.support import (
     panel_of,
     read_pandas,
     run_sql,
+    write_tables,
 )
 
 
@@ -280,3 +283,13 @@ def test_later_data_changes_no_volatility_forecast(spark, odd_dir):
         forecast_volatility(panel.where(is_early)).drop("future_vol"),
         forecast_volatility(panel).where(is_early).drop("future_vol"),
     )
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if hasattr(modelling, name)])
+def test_values_that_overflow_in_one_market_stop_no_model(spark, tmp_path, name):
+    tables = odd_rows()
+    first_day = min(row[1] for row in tables["market_panel"])
+    for month, value in enumerate([1.7e308, -1.7e308, 1e200, 5e-324], start=20):
+        wild_day = first_day + timedelta(days=28 * month + 1)
+        tables["market_panel"].append((7, wild_day, 1.0, value, value, 1.0, value, value))
+    assert jobs()[name](spark, write_tables(tmp_path, **tables)).collect()

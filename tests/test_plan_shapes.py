@@ -61,6 +61,11 @@ def test_unused_columns_and_measures_cost_nothing(spark, odd_dir, plan):
     assert text.count("Window") == 1
 
 
+def test_each_task_keeps_only_its_own_top_signals_before_the_shuffle(spark, odd_dir, plan):
+    text = plan(jobs()["top_spread_signals"](spark, odd_dir))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", text)
+
+
 def test_a_date_range_reaches_the_scan(spark, odd_dir, plan):
     with session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         text = plan(jobs()["filter_lookback"](spark, odd_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curvewright.functions.dates import month_start, weekdays, weekdays_between
 from curvewright.functions.numeric import finite, is_finite, spread_2s10s
-from curvewright.operators.timeline import Timeline
+from curvewright.operators.timeline import BY_SERIES, Timeline
 from curvewright.schema import OBSERVATION_KEY, SPREAD_LEGS
 
 CATALOG_COLUMNS = ("series_id", "market_id", "series_name")
@@ -68,7 +68,8 @@ def current_values(records: DataFrame) -> DataFrame:
 
 def business_calendar(records: DataFrame, start: date, end: date) -> DataFrame:
     """Every series on every business day of the range, with ``is_gap`` where it has no value."""
-    series = records.select("series_id").distinct()
+    # Spark would put the short list of ids in a few tasks, not knowing that each id is to multiply.
+    series = BY_SERIES.colocate(records.select("series_id").distinct())
     days = series.withColumn("obs_date", F.explode(weekdays(start, end)))
     values = current_values(within(records, start, end))
     return days.join(values.hint("merge"), OBSERVATION_KEY, "left").select(
@@ -84,16 +85,17 @@ def dataset_profile(values: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max("obs_date").alias("last_date"),
     )
     series = catalog.select(*CATALOG_COLUMNS).join(extents, "series_id", "left")
-    widths = series.groupBy("market_id").agg(F.count("n_obs").alias("n_series"))
-    lengths = (
+    shapes = (
         label_series(values, catalog)
         .groupBy("market_id")
-        .agg(F.count_distinct("obs_date").alias("n_rows"))
+        .agg(
+            F.count_distinct("obs_date").alias("n_rows"),
+            F.count_distinct("series_id").alias("n_series"),
+        )
     )
     return (
-        series.join(lengths, "market_id", "left")
-        .join(widths, "market_id")
-        .fillna(0, ["n_obs", "n_rows"])
+        series.join(shapes, "market_id", "left")
+        .fillna(0, ["n_obs", "n_rows", "n_series"])
         .select(*series.columns, "n_rows", "n_series")
     )
 

@@ -20,6 +20,8 @@ def spark():
         local_cores=4,
         settings={
             "spark.ui.showConsoleProgress": "false",
+            # The tests of executor loss make one stage fail several times in a row.
+            "spark.stage.maxConsecutiveAttempts": "50",
             # Times in the data have no zone, so no result may depend on this setting.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

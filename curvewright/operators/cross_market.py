@@ -148,8 +148,8 @@ def lead_lag_profile(
     panel: DataFrame, max_offset: int = 10, min_pairs: int = LEAD_LAG_MIN_PAIRS
 ) -> DataFrame:
     """The correlation of the spread with the return at every offset; positive means it leads."""
-    window, offsets = BY_MARKET.window, range(-max_offset, max_offset + 1)
-    around = F.array(*(F.lead("return_daily", offset).over(window) for offset in offsets))
+    offsets = range(-max_offset, max_offset + 1)
+    around = F.array(*(BY_MARKET.lead("return_daily", offset) for offset in offsets))
     by_strength = Window.partitionBy("market_id").orderBy(
         F.abs("correlation").desc(), "offset_rows"
     )

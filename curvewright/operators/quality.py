@@ -39,7 +39,7 @@ MAX_VOLATILITY = 100
 
 
 def with_baseline(rows: DataFrame, timeline: Timeline, value: str) -> DataFrame:
-    """Add ``baseline``, the rolling ``(n, mean, std)`` that outliers are judged by."""
+    """Add ``baseline``, the rolling ``(n, mean, std)`` that outliers are measured by."""
     return with_rolling_stats(rows, timeline, "baseline", value, OUTLIER_WINDOW, OUTLIER_MIN_VALUES)
 
 

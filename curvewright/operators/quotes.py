@@ -80,12 +80,12 @@ def fill_quotes(quotes: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
 
 def price_outliers(series: LongSeries) -> DataFrame:
     """The rows whose ``price`` is an outlier among their last 90, with its ``zscore``."""
-    judged = series.trailing(OUTLIER_WINDOW - 1, partial(with_baseline, value="price")).rows
-    return judged.withColumn("zscore", zscore("price", "baseline")).where(is_outlier())
+    scored = series.trailing(OUTLIER_WINDOW - 1, partial(with_baseline, value="price")).rows
+    return scored.withColumn("zscore", zscore("price", "baseline")).where(is_outlier())
 
 
 def quote_outliers(quotes: DataFrame) -> DataFrame:
-    """The bad ticks of every series, judged in source-time order."""
+    """The bad ticks of every series, taken in source-time order."""
     series = LongSeries.of(clean_quotes(quotes), ["series_id"], QUOTE_ORDER)
     return price_outliers(series).select("quote_id", "series_id", "quoted_at", "price", "zscore")
 

@@ -8,6 +8,7 @@ length. Intraday series have no such bound and get their timeline from ``LongSer
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,17 +33,17 @@ class Timeline:
         """All the columns that order a series."""
         return (self.order, *self.tie_break)
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """Each series in order, with no frame set."""
         return Window.partitionBy(*self.keys).orderBy(*self.ordering)
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         """The frame from the series' first row through this one."""
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         """The frame of the whole series."""
         return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -69,8 +70,7 @@ class Timeline:
 
     def is_tied(self) -> Column:
         """Whether the row before has the same place in the order."""
-        window = self.window
-        return F.row_number().over(window) > F.rank().over(window)
+        return F.row_number().over(self.window) > F.rank().over(self.window)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Do the one shuffle that all later windows and groupings on these keys share.

@@ -1,8 +1,11 @@
-"""Streams of quotes in ``quote_id`` order, where each is judged against those that came before.
+"""Streams of quotes in ``quote_id`` order, where each is compared with those that came before.
 
 Spark's per-key state would send all of a busy series through one task. These jobs keep their
 small per-series state in a table instead, and run each batch on ``LongSeries``. A batch reads the
 state as the batch before left it, so repeating it after a failure gives the same verdicts.
+
+A quote whose id is not above its series' highest in earlier batches is taken for a repeated
+delivery and changes nothing.
 """
 
 from functools import partial
@@ -75,7 +78,7 @@ class LateQuoteSplitter(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         unseen = partial(_unseen, progress=self.progress.read(before=batch_id))
         series = LongSeries.of(batch, ["series_id"], ["quote_id"], prepare=unseen)
-        judged = (
+        compared = (
             series.fold(newest_in_batch=Fold(F.max, "quoted_at", BEFORE))
             .with_columns(newest_seen=F.greatest("newest_in_batch", "newest_quoted_at"))
             .rows.select(*batch.columns, "newest_seen")
@@ -83,10 +86,10 @@ class LateQuoteSplitter(StreamJob):
         lag = F.col("newest_seen") - F.col("quoted_at")
         max_lag = F.make_dt_interval(mins=F.lit(self.max_lag_minutes))
         is_late = F.coalesce(lag > max_lag, F.lit(False))
-        with cached(judged):
-            self.on_time.append(judged.where(~is_late).drop("newest_seen"), batch_id)
-            self.quarantine.append(judged.where(is_late), batch_id)
-            progress = judged.groupBy("series_id").agg(
+        with cached(compared):
+            self.on_time.append(compared.where(~is_late).drop("newest_seen"), batch_id)
+            self.quarantine.append(compared.where(is_late), batch_id)
+            progress = compared.groupBy("series_id").agg(
                 F.max("quote_id").alias("last_quote_id"),
                 F.max(F.greatest("quoted_at", "newest_seen")).alias("newest_quoted_at"),
             )

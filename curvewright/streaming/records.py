@@ -1,7 +1,7 @@
 """Streams of replies and daily records, which may come late, repeated or in any order.
 
-Each stored value keeps the id of the reply or record behind it, and the highest id wins when rows
-are merged. Order of arrival then doesn't matter, and the table is the only state there is.
+Each batch is reduced by the batch operators and merged into a stored table. A stored value keeps
+the id of the reply or record behind it and the highest id wins, so arrival order doesn't matter.
 """
 
 from datetime import date

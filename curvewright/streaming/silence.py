@@ -68,9 +68,9 @@ class SilenceWatch(StreamJob):
             .join(self.catalog, "series_id")
         )
         event = F.when(F.col("is_silent"), "raised").otherwise("cleared").alias("event")
-        self.alerts.append(
-            turned.select(*CATALOG_COLUMNS, event, "last_received_at", "checked_at"), batch_id
-        )
+        alerts = turned.select(*CATALOG_COLUMNS, event, "last_received_at", "checked_at")
+        if not alerts.isEmpty():
+            self.alerts.append(alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

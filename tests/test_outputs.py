@@ -76,9 +76,9 @@ def test_exported_names_survive_a_standard_csv_reader(spark, odd_dir, tmp_path):
 
 
 def test_rejected_elements_are_quarantined_with_their_raw_text(spark, odd_dir, tmp_path):
-    judged = feeds.clean_observations(spark, odd_dir, output_dir=str(tmp_path))
+    elements = feeds.clean_observations(spark, odd_dir, output_dir=str(tmp_path))
     quarantine = pd.read_parquet(tmp_path / "elements" / "area=quarantine")
-    assert len(quarantine) == judged.where("verdict NOT IN ('ok', 'not_finite')").count()
+    assert len(quarantine) == elements.where("verdict NOT IN ('ok', 'not_finite')").count()
     assert set(quarantine["verdict"]) == {"bad_date", "missing_value", "bad_value"}
     assert {"3,10", "3.10%"} <= set(quarantine["raw_value"])
     assert "pending" in set(quarantine["raw_date"])

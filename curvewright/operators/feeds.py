@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import finite, is_finite
 from curvewright.functions.parsing import parse_date, parse_number
+from curvewright.operators.columns import with_columns_once
 from curvewright.schema import OBSERVATION_KEY
 from curvewright.sources.replies import parse_replies, requested_values
 
@@ -100,8 +101,6 @@ def feed_health(replies: DataFrame) -> DataFrame:
 
 
 def _typed_elements(replies: DataFrame) -> DataFrame:
-    obs_date, number = parse_date("raw_date"), parse_number("raw_value")
-    typed = F.struct(obs_date.alias("obs_date"), number.alias("number"))
-    # Spark copies a plain column's expression into every filter on it, which would parse each
-    # element several times over. The output of a generator is computed once.
-    return requested_values(replies).select("*", F.inline(F.array(typed)))
+    return with_columns_once(
+        requested_values(replies), obs_date=parse_date("raw_date"), number=parse_number("raw_value")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import NOISE, spread_2s10s, zscore
+from curvewright.operators.columns import with_columns_once
 from curvewright.operators.fx import with_short_volatility
 from curvewright.operators.panel import fill_panel, panel_cells, with_row_numbers
 from curvewright.operators.rolling import pooled_stats, with_head_and_tail, with_rolling_stats
@@ -67,12 +68,9 @@ def scored_cells(panel: DataFrame) -> DataFrame:
     sources = {f"{name}_parts": [name] for name in SERIES}
     summed = with_head_and_tail(_mark_and_fill(panel), BY_MARKET, sources, OUTLIER_WINDOW)
     # Pooling all six series before the unpivot would make a method too long for the JVM to compile.
-    return (
-        panel_cells(summed, obs_value="{}", was_missing="{}_missing", parts="{}_parts")
-        .withColumn("baseline", pooled_stats("parts", OUTLIER_MIN_VALUES))
-        .withColumn("zscore", zscore("obs_value", "baseline"))
-        .drop("parts")
-    )
+    cells = panel_cells(summed, obs_value="{}", was_missing="{}_missing", baseline="{}_parts")
+    pooled = cells.withColumn("baseline", pooled_stats("baseline", OUTLIER_MIN_VALUES))
+    return with_columns_once(pooled, zscore=zscore("obs_value", "baseline"))
 
 
 def outlier_cells(panel: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from curvewright.functions.numeric import (
     zscore,
 )
 from curvewright.functions.regimes import QUARTILES, quartile_columns, vol_regime
+from curvewright.operators.columns import with_columns_once
 from curvewright.operators.cross_market import SAME_DAY_MIN_PAIRS, SAME_DAY_WINDOW
 from curvewright.operators.long_series import BEFORE, Fold, LongSeries
 from curvewright.operators.observations import label_series, within
@@ -81,7 +82,7 @@ def fill_quotes(quotes: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
 def price_outliers(series: LongSeries) -> DataFrame:
     """The rows whose ``price`` is an outlier among their last 90, with its ``zscore``."""
     scored = series.trailing(OUTLIER_WINDOW - 1, partial(with_baseline, value="price")).rows
-    return scored.withColumn("zscore", zscore("price", "baseline")).where(is_outlier())
+    return with_columns_once(scored, zscore=zscore("price", "baseline")).where(is_outlier())
 
 
 def quote_outliers(quotes: DataFrame) -> DataFrame:

@@ -32,8 +32,10 @@ def with_rolling_stats(
         parts = with_head_and_tail(rows, timeline, {name: [x]}, size)
         return parts.withColumn(name, pooled_stats(name, min_values))
     over = _over(timeline, f"ROWS {size - 1} PRECEDING")
-    n, mean, std = (f"{aggregate}(`{x}`) {over}" for aggregate in ("count", "avg", "stddev"))
-    return rows.withColumn(name, _stats(n, mean, std, min_values))
+    fields = (f"{function}(`{x}`) {over} AS {function}" for function in ("count", "avg", "stddev"))
+    summed = rows.withColumn(name, F.expr(f"struct({', '.join(fields)})"))
+    stats = _stats(f"{name}.count", f"{name}.avg", f"{name}.stddev", min_values)
+    return summed.withColumn(name, stats)
 
 
 def with_rolling_pair_moments(
@@ -109,23 +111,31 @@ def _from_start(end: str) -> str:
 
 
 def _moments(over: str, x: str, y: str | None = None) -> str:
-    """The count, means ``x`` and ``y``, and population (co)variances ``xx``, ``yy`` and ``xy``."""
+    """The count, means, maxima, and population (co)variances ``xx``, ``yy`` and ``xy``.
+
+    Each appears once, because Spark evaluates a repeated window expression repeatedly.
+    """
     fields = [f"count(`{x}`) {over} AS n"]
-    for label, source in ({"x": x, "y": y} if y else {"x": x}).items():
-        variance, top, mean = (f"{name}(`{source}`) {over}" for name in ("var_pop", "max", "avg"))
-        # The sum of equal values over their count can miss the value by a last bit.
-        fields += [f"if({variance} = 0, {top}, {mean}) AS {label}", f"{variance} AS {label * 2}"]
+    for a, source in ({"x": x, "y": y} if y else {"x": x}).items():
+        names = {"avg": f"avg_{a}", "max": f"max_{a}", "var_pop": a + a}
+        fields += [f"{function}(`{source}`) {over} AS {name}" for function, name in names.items()]
     if y:
         fields.append(f"covar_pop(`{x}`, `{y}`) {over} AS xy")
     return f"struct({', '.join(fields)})"
 
 
+def _part_mean(part: str, a: str) -> str:
+    # The sum of equal values over their count can miss the value by a last bit.
+    return f"if({part}.{a}{a} = 0, {part}.max_{a}, {part}.avg_{a})"
+
+
 def _count(parts: str) -> str:
     return f"({parts}.head.n + {parts}.tail.n)"
 
 
 def _step(parts: str, a: str) -> str:
-    return f"coalesce({parts}.tail.{a} - {parts}.head.{a}, 0)"
+    head, tail = _part_mean(f"{parts}.head", a), _part_mean(f"{parts}.tail", a)
+    return f"coalesce({tail} - {head}, 0)"
 
 
 def _tail_share(parts: str) -> str:
@@ -133,7 +143,8 @@ def _tail_share(parts: str) -> str:
 
 
 def _mean(parts: str) -> str:
-    return f"coalesce({parts}.head.x, {parts}.tail.x) + {_step(parts, 'x')} * {_tail_share(parts)}"
+    head, tail = _part_mean(f"{parts}.head", "x"), _part_mean(f"{parts}.tail", "x")
+    return f"coalesce({head}, {tail}) + {_step(parts, 'x')} * {_tail_share(parts)}"
 
 
 def _centred_sum(parts: str, a: str, b: str) -> str:

@@ -52,14 +52,18 @@ def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return packed >> 32, packed & 0xFFFFFFFF
 
 
+def eight_bytes_at(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The bytes from each position on as one little-endian integer; zeros follow the last."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))[positions]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit digest of each non-empty span of the bytes ``data``, read eight at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
     counts = (ends - starts + 7) >> 3
     positions = np.repeat(starts, counts) + 8 * ranges(0, counts)
     remaining = np.repeat(ends, counts) - positions
-    blocks = eight_from[positions] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+    blocks = eight_bytes_at(data, positions) << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
     placed = mix(blocks ^ remaining.view(np.uint64) * GOLDEN_GAMMA)
     return np.add.reduceat(placed, offsets_of(counts)[:-1])
 

@@ -1,11 +1,11 @@
 """Toxicity by multiple-instance learning: sentence scores, trained from document labels alone.
 
-A sentence is toxic with a probability that is logistic in its words, and a document is toxic unless
+A sentence is toxic with a probability that is logistic in its terms, and a document is toxic unless
 none of its sentences is: the noisy-or ``1 - prod(1 - p)`` (Viola, Platt and Zhang, 2005). Maximising
 the likelihood of the document labels moves the blame to the sentences that explain them, so one
 offending sentence is found however long the text around it is, and can be pointed at.
 
-Spark first counts hashed words over all labelled rows, and only words in a cell that toxic documents
+Spark first counts hashed terms over all labelled rows, and only terms in a cell that toxic documents
 have in excess get a weight. That leaves so little of each text that a large sample can be fitted.
 """
 
@@ -24,6 +24,9 @@ from curvewright.llm.texts import ALPHANUMERIC, NON_SPACE, Spans, Texts, byte_cl
 
 SENTENCE_END = byte_class(rb"[.!?]")
 
+# A word's terms are the word and its beginnings of these lengths, which its other forms share.
+STEM_BYTES = (4, 5, 6, 7)
+
 CELL_BITS = 21
 MAX_CELLS = 8192
 
@@ -34,60 +37,59 @@ MIN_EVIDENCE = 10.8
 MAX_SAMPLE_ROWS = 50_000
 MAX_SAMPLE_BYTES = 128 << 20
 
+# In training, a document may be labelled toxic by mistake with about this probability. That, and not
+# a sentence without any weighted term, whose logit is capped, explains a label that no term does.
+LABEL_NOISE = 0.02
+MAX_BIAS = -10.0
+
+# Toxic documents are weighed up until both classes count the same, but by this factor at most.
+MAX_CLASS_WEIGHT = 10.0
+
 STEPS = 300
 LEARNING_RATE = 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of some ``words``, known by their hashes, and the ``bias`` of a sentence."""
+    """The ``weights`` of some ``terms``, known by their hashes, and the ``bias`` of a sentence."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     bias: float
 
 
 class Bags(NamedTuple):
-    """Labelled documents as bags of sentences. Only sentences with a weighted word are listed."""
+    """Labelled documents as bags of sentences. Only sentences with a weighted term are listed."""
 
     labels: np.ndarray
     n_sentences: np.ndarray
     bag_of_sentence: np.ndarray
     sentence_of_entry: np.ndarray
-    word_of_entry: np.ndarray
+    term_of_entry: np.ndarray
 
 
 def fit_toxicity(
     examples: DataFrame,
-    penalty: float = 0.5,
+    penalty: float = 0.4,
     max_rows: int = MAX_SAMPLE_ROWS,
     max_bytes: int = MAX_SAMPLE_BYTES,
 ) -> ToxicityModel:
     """Learn from ``text`` and ``label`` (1 is toxic, 0 is not); other labels and nulls are ignored.
 
-    Each unit of weight costs ``penalty`` in log-likelihood, so a word that only keeps company with
-    offending ones gets none. ``max_rows`` and ``max_bytes`` bound the sample that is fitted. Without
-    examples of both classes, no word gets a weight.
+    Half the squared weights cost ``penalty`` in log-likelihood, so a term that only keeps company
+    with offending ones gets little. ``max_rows`` and ``max_bytes`` bound the sample that is fitted.
+    Without examples of both classes, no term gets a weight and every text scores close to 0.
     """
     labelled = training.labelled_texts(examples)
-    suspects = suspect_cells(*training.class_counts(labelled, _word_cells, 1 << CELL_BITS))
+    suspects = suspect_cells(*training.class_counts(labelled, _term_cells, 1 << CELL_BITS))
     shared = examples.sparkSession.sparkContext.broadcast(suspects)
 
     sample = training.bounded_sample(labelled, max_rows, max_bytes)
-    schema = "n_sentences int, sentences array<int>, words array<bigint>"
-    rows = training.collect(frames.annotate(sample, ["text"], partial(_suspect_words, shared), schema))
-    hashes, lengths = arrays.from_lists(rows["words"])
-    words, word_of_entry = np.unique(hashes, return_inverse=True)
-    bag_of_entry = arrays.owners_of(lengths)
-    opens = arrays.run_starts(bag_of_entry << 32 | arrays.from_lists(rows["sentences"])[0])
-    bags = Bags(
-        rows["label"].to_numpy(),
-        rows["n_sentences"].to_numpy(),
-        bag_of_entry[opens],
-        *arrays.distinct_pairs(np.cumsum(opens) - 1, word_of_entry),
-    )
-    weights, bias = maximise_likelihood(bags, len(words), penalty)
-    return ToxicityModel(words[weights > 0], weights[weights > 0], bias)
+    schema = "n_sentences int, sentences array<int>, terms array<bigint>"
+    screened = frames.annotate(sample, ["text"], partial(_suspect_terms, shared), schema)
+    terms, bags = _as_bags(training.collect(screened))
+    weights, bias = maximise_likelihood(bags, len(terms), penalty)
+    return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:
@@ -97,20 +99,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
     its byte range [start, end), ``score`` and ``text``. A sentence ends at a line break, or at a
     full stop, question or exclamation mark before a blank. Null and wordless texts score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.weights, model.bias))
+    shared = docs.sparkSession.sparkContext.broadcast((model.terms, model.weights, model.bias))
 
     def score(strings: pa.Array) -> dict:
-        words, weights, bias = shared.value
-        sentences, sentence_of_word, hashes = _sentences_and_words(Texts.of(strings))
-        known = pc.index_in(hashes.view(np.int64), pa.array(words)).fill_null(-1).to_numpy()
-        sentence, word = arrays.distinct_pairs(sentence_of_word[known >= 0], known[known >= 0])
-        logits = bias + np.bincount(sentence, weights[word], len(sentences))
+        terms, weights, bias = shared.value
+        texts = Texts.of(strings)
+        words, word_of_term, hashes = _terms(texts)
+        sentences, sentence_of_word = _sentences(texts, words)
+        numbers = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+        known = numbers >= 0
+        sentence, term = arrays.distinct_pairs(sentence_of_word[word_of_term[known]], numbers[known])
+        logits = bias + np.bincount(sentence, weights[term], len(sentences))
         owners = arrays.owners_of(sentences.counts)
         hazards = np.bincount(owners, np.logaddexp(0, logits), len(strings))
 
         found = np.flatnonzero(training.sigmoid(logits) >= min_sentence_score)
-        starts, ends, raw = sentences.starts[found], sentences.ends[found], sentences.texts.raw
-        origins = sentences.texts.offsets[owners[found]]
+        starts, ends, raw = sentences.starts[found], sentences.ends[found], texts.raw
+        origins = texts.offsets[owners[found]]
         offending = arrays.as_structs(
             start=starts - origins,
             end=ends - origins,
@@ -140,66 +145,92 @@ def suspect_cells(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 def noisy_or_loss(bags: Bags, weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
-    """The negative log-likelihood of the labels, and its gradient by the weights and the bias.
+    """The class-weighted negative log-likelihood, and its gradient by the weights and the bias.
 
     A sentence's hazard ``-log(1 - p)`` is the softplus of its logit, and a bag's is their sum.
     """
     n_bags, n_listed = len(bags.labels), len(bags.bag_of_sentence)
-    logits = bias + np.bincount(bags.sentence_of_entry, weights[bags.word_of_entry], n_listed)
+    logits = bias + np.bincount(bags.sentence_of_entry, weights[bags.term_of_entry], n_listed)
     n_plain = bags.n_sentences - np.bincount(bags.bag_of_sentence, minlength=n_bags)
     listed = np.bincount(bags.bag_of_sentence, np.logaddexp(0, logits), n_bags)
-    hazards = np.maximum(listed + n_plain * np.logaddexp(0, bias), 1e-30)
+    hazards = LABEL_NOISE + listed + n_plain * np.logaddexp(0, bias)
     toxic = -np.expm1(-hazards)
+    balance = np.clip(n_bags / max(bags.labels.sum(), 1) - 1, 1, MAX_CLASS_WEIGHT)
 
-    by_hazard = 1 - bags.labels / toxic
+    by_hazard = np.where(bags.labels, balance * (1 - 1 / toxic), 1)
     by_logit = by_hazard[bags.bag_of_sentence] * training.sigmoid(logits)
-    by_weight = np.bincount(bags.word_of_entry, by_logit[bags.sentence_of_entry], len(weights))
+    by_weight = np.bincount(bags.term_of_entry, by_logit[bags.sentence_of_entry], len(weights))
     by_bias = by_logit.sum() + by_hazard @ n_plain * training.sigmoid(bias)
-    return np.where(bags.labels, -np.log(toxic), hazards).sum(), np.append(by_weight, by_bias)
+    loss = np.where(bags.labels, -balance * np.log(toxic), hazards).sum()
+    return loss, np.append(by_weight, by_bias)
 
 
-def maximise_likelihood(bags: Bags, n_words: int, penalty: float) -> tuple[np.ndarray, float]:
+def maximise_likelihood(bags: Bags, n_terms: int, penalty: float) -> tuple[np.ndarray, float]:
     """Fit by Adam. Weights stay non-negative, so no padding of kind words can hide an insult."""
-    parameters = np.append(np.zeros(n_words), -10.0)
-    mean, square = np.zeros((2, n_words + 1))
+    parameters = np.append(np.zeros(n_terms), MAX_BIAS)
+    mean, square = np.zeros((2, n_terms + 1))
     for step in range(1, STEPS + 1):
         gradient = noisy_or_loss(bags, parameters[:-1], parameters[-1])[1]
-        gradient[:-1] += penalty
+        gradient[:-1] += penalty * parameters[:-1]
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         parameters -= LEARNING_RATE * (1 - step / STEPS) * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
+        parameters = np.append(parameters[:-1].clip(min=0), min(parameters[-1], MAX_BIAS))
     return parameters[:-1], float(parameters[-1])
 
 
-def _sentences_and_words(texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
-    """The sentences that have a word, and for each word its sentence's number and its hash."""
+def _terms(texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """The words, and for each term the number of its word and its hash."""
+    words = texts.lower_ascii().words(ALPHANUMERIC)
+    sizes, heads = words.ends - words.starts, arrays.eight_bytes_at(words.texts.data, words.starts)
+    numbers, hashes = [np.arange(len(words))], [words.hashes()]
+    for size in STEM_BYTES:
+        numbers.append(np.flatnonzero(sizes >= size))
+        hashes.append(arrays.mix(heads[numbers[-1]] << np.uint64(64 - 8 * size)))
+    return words, np.concatenate(numbers), np.concatenate(hashes).view(np.int64)
+
+
+def _sentences(texts: Texts, words: Spans) -> tuple[Spans, np.ndarray]:
+    """The sentences that have a word, and the number of each word's sentence."""
     after_end = np.roll(texts.flag(SENTENCE_END), 1) & ~texts.flag(NON_SPACE)
     pieces = texts.cut_before(after_end | (texts.data == ord("\n")))
-    words = texts.lower_ascii().words(ALPHANUMERIC)
-    sizes = np.searchsorted(words.starts, pieces.ends) - np.searchsorted(words.starts, pieces.starts)
+    sizes = np.diff(np.searchsorted(words.starts, pieces.ends), prepend=0)
     sentences = Spans(texts, pieces.starts[sizes > 0], pieces.ends[sizes > 0])
-    return sentences, arrays.owners_of(sizes[sizes > 0]), words.hashes()
+    return sentences, arrays.owners_of(sizes[sizes > 0])
 
 
 def _cell_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - CELL_BITS)).view(np.int64)
+    return hashes & (1 << CELL_BITS) - 1
 
 
-def _word_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Texts.of(texts).lower_ascii().words(ALPHANUMERIC)
-    return arrays.distinct_pairs(arrays.owners_of(words.counts), _cell_of(words.hashes()))
+def _term_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, word_of_term, hashes = _terms(Texts.of(texts))
+    return arrays.distinct_pairs(arrays.owners_of(words.counts)[word_of_term], _cell_of(hashes))
 
 
-def _suspect_words(suspects: Broadcast, texts: pa.Array) -> dict:
-    sentences, sentence_of_word, hashes = _sentences_and_words(Texts.of(texts))
-    suspect = suspects.value[_cell_of(hashes)]
-    numbers, counts = sentence_of_word[suspect], sentences.counts
+def _suspect_terms(suspects: Broadcast, strings: pa.Array) -> dict:
+    texts = Texts.of(strings)
+    words, word_of_term, hashes = _terms(texts)
+    sentences, sentence_of_word = _sentences(texts, words)
+    suspect = np.flatnonzero(suspects.value[_cell_of(hashes)])
+    suspect = suspect[np.argsort(word_of_term[suspect], kind="stable")]
+    numbers, counts = sentence_of_word[word_of_term[suspect]], sentences.counts
     owners = arrays.owners_of(counts)[numbers]
     within_text = numbers - arrays.offsets_of(counts)[owners]
     return {
         "n_sentences": counts,
         "sentences": arrays.lists_by_owner(within_text, owners, len(texts)),
-        "words": arrays.lists_by_owner(hashes[suspect].view(np.int64), owners, len(texts)),
+        "terms": arrays.lists_by_owner(hashes[suspect], owners, len(texts)),
     }
+
+
+def _as_bags(rows: pa.Table) -> tuple[np.ndarray, Bags]:
+    """The distinct terms of the collected sample, and its bags over their numbers."""
+    hashes, lengths = arrays.from_lists(rows["terms"])
+    terms, term_of_entry = np.unique(hashes, return_inverse=True)
+    bag_of_entry = arrays.owners_of(lengths)
+    opens = arrays.run_starts(bag_of_entry << 32 | arrays.from_lists(rows["sentences"])[0])
+    entries = arrays.distinct_pairs(np.cumsum(opens) - 1, term_of_entry)
+    labels, n_sentences = rows["label"].to_numpy(), rows["n_sentences"].to_numpy()
+    return terms, Bags(labels, n_sentences, bag_of_entry[opens], *entries)

@@ -35,6 +35,9 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 
+# Python refuses numbers of thousands of digits, and eight are already beyond every character.
+LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class Page(NamedTuple):
     """``text`` has one line per block, the title first; ``metas`` holds each tag's attributes."""
@@ -66,9 +69,13 @@ def read_page(source: str) -> Page:
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    return " ".join(_unescaped(text).split())
+
+
+def _unescaped(text: str) -> str:
+    return html.unescape(LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _attributes(tag: re.Match) -> dict[str, str]:
     found = ATTRIBUTE.findall(tag["attributes"])
-    return {name.lower(): html.unescape("".join(values)) for name, *values in found}
+    return {name.lower(): _unescaped("".join(values)) for name, *values in found}

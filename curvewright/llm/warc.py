@@ -237,7 +237,7 @@ def _decoded(body: bytes, charset: re.Match | None) -> str:
     """Decode with the charset that the page names, or as UTF-8 if that is missing or unknown."""
     if charset:
         with suppress(LookupError, UnicodeError):
-            return body.decode(charset[1].decode(), errors="replace").removeprefix("﻿")
+            return body.decode(charset[1].decode(), errors="replace").removeprefix("\ufeff")
     return body.decode("utf-8-sig", errors="replace")
 
 

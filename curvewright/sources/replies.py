@@ -2,9 +2,12 @@
 
 A reply body looks like ``{"observations": [{"d": "2024-01-02", "<series id>": {"v": "3.10"}}]}``.
 The series id is a key and elements may be of any shape, so they are read as variants: the body is
-parsed once, and a bad element never costs its neighbours.
+parsed once, and a bad element never costs its neighbours. A variant can't hold a repeated key, so a
+body with one is read again as text, and the last of the repeats counts.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,15 @@ from curvewright.schema import TABLES
 
 FIRST_ERROR_STATUS = 400
 
-# Spark stops reading after the first JSON value, so it would accept a body followed by junk.
-# Placing the body in an envelope and asking for the member after it makes the parser see it all.
-ENVELOPE_SCHEMA = "bodies array<struct<observations array<variant>>>, complete boolean"
+# Spark stops reading after the first JSON value, so it would accept a body followed by junk. The
+# body is therefore parsed as the first of two objects in an array, and the second must turn up right
+# after it. The names of both are drawn at random, so that no body can supply them itself.
+BODIES, END_MARKER = (f"{word}_{uuid.uuid4().hex}" for word in ("bodies", "end"))
+
 MEMBERS_SCHEMA = "map<string, struct<v string>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 BARE_NUMBER = r'("[dv]"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
@@ -38,23 +44,24 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     is one well-formed JSON object, ``empty`` if it has no elements, and otherwise ``served``.
     """
     succeeded = F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
-    enveloped = F.concat(F.lit('{"bodies":['), "body_text", F.lit('],"complete":true}'))
-    parsed = replies.withColumn(
-        "envelope", F.when(succeeded, F.from_json(enveloped, ENVELOPE_SCHEMA, STRICT_JSON))
-    )
-    is_single = F.col("envelope.complete") & (F.size("envelope.bodies") == 1)
-    body = F.when(is_single, F.get("envelope.bodies", 0))
-    elements = F.coalesce(body["observations"], _elements_one_by_one("body_text"))
+    quick = _enveloped(F.when(succeeded, F.col("body_text")), "observations array<variant>")
+    # An underscore at the start of every string tells strings from objects once both are text.
+    marked = F.regexp_replace("body_text", JSON_STRING, '"_$1"')
+    quick_elements = _sole_body("quick")["observations"]
+    slow = _enveloped(F.when(succeeded & quick_elements.isNull(), marked), "_observations array<string>")
+    elements = F.coalesce(quick_elements, F.transform(_sole_body("slow")["_observations"], _rebuilt))
     outcome = (
         F.when(~succeeded, "request_failed")
-        .when(body.isNull(), "unreadable")
         .when(F.size("elements") > 0, "served")
-        .otherwise("empty")
+        .when(F.isnotnull("elements") | _sole_body("slow").isNotNull(), "empty")
+        .otherwise("unreadable")
     )
     return (
-        parsed.withColumn("elements", F.when(body.isNotNull(), elements))
+        replies.withColumn("quick", quick)
+        .withColumn("slow", slow)
+        .withColumn("elements", elements)
         .withColumn("outcome", outcome)
-        .drop("body_text", "envelope")
+        .drop("body_text", "quick", "slow")
     )
 
 
@@ -84,7 +91,7 @@ def all_values(replies: DataFrame) -> DataFrame:
 def _elements(replies: DataFrame) -> DataFrame:
     # For an inner explode Spark infers a filter on the array, which would parse each body again.
     return (
-        parse_replies(replies)
+        parse_replies(replies.where(F.col("http_status") < FIRST_ERROR_STATUS))
         .select("payload_id", "series_id", F.posexplode_outer("elements").alias("pos", "element"))
         .where(F.col("pos").isNotNull())
         .withColumn("raw_date", F.try_variant_get("element", "$.d", "string"))
@@ -92,7 +99,29 @@ def _elements(replies: DataFrame) -> DataFrame:
     )
 
 
-def _elements_one_by_one(body: str) -> Column:
-    """The slow way, for a body in which an element repeats a key: only that one becomes null."""
-    texts = F.from_json(body, "observations array<string>", STRICT_JSON)["observations"]
-    return F.transform(texts, lambda text: F.try_parse_json(text))
+def _enveloped(body: Column, members: str) -> Column:
+    text = F.concat(F.lit(f'{{"{BODIES}":['), body, F.lit(f',{{"{END_MARKER}":true}}]}}'))
+    schema = f"{BODIES} array<struct<{members}, {END_MARKER} boolean>>"
+    return F.from_json(text, schema, STRICT_JSON)[BODIES]
+
+
+def _sole_body(enveloped: str) -> Column:
+    is_closed = F.get(enveloped, 1)[END_MARKER]
+    return F.when(is_closed, F.get(enveloped, 0))
+
+
+def _rebuilt(element: Column) -> Column:
+    """A variant of an element's marked text that has only its date and its members' values."""
+
+    def unmarked(text: Column) -> Column:
+        return F.regexp_replace(text, r"\A_", "")
+
+    def put(members: Column, entry: Column) -> Column:
+        name = unmarked(entry["key"])
+        value = F.struct(unmarked(F.from_json(entry["value"], "_v string")["_v"]).alias("v"))
+        member = F.when(name == "d", unmarked(entry["value"]).cast("variant"))
+        others = F.map_filter(members, lambda key, _: key != name)
+        return F.map_concat(others, F.create_map(name, member.otherwise(F.to_variant_object(value))))
+
+    entries = F.map_entries(F.from_json(element, "map<string, string>"))
+    return F.to_variant_object(F.aggregate(entries, F.create_map().cast("map<string, variant>"), put))

@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from curvewright.operators import feeds
 from curvewright.sources.replies import all_values, land_replies, read_landed_replies
 from tests.support import assert_same_rows, at, column, day, frame
@@ -49,9 +51,37 @@ def test_a_series_id_may_hold_any_characters_and_its_case_matters(spark):
     assert loaded(replies(spark, wrong, series_id=odd_id)) == {}
 
 
-def test_an_element_with_a_repeated_key_does_not_cost_the_others(spark):
-    text = '{"observations":[{"a":1,"a":2},{"d":"2024-01-02","X":{"v":"1"}}]}'
-    assert loaded(replies(spark, text)) == {2: 1.0}
+@pytest.mark.parametrize(
+    "members",
+    [
+        '"d":"2024-01-03","X":{"v":"9","v":"2"}',
+        '"d":"2024-01-03","X":{"v":2},"note":{"a":1,"a":2}',
+        '"n":1,"n":2,"d":"2024-01-03","X":{"v":"2"}',
+        '"d":"x","X":{"v":"9"},"d":"2024-01-03","\\u0058":{"v":"2"}',
+    ],
+)
+def test_a_repeated_key_costs_nothing_and_the_last_counts(spark, members):
+    good = body(("2024-01-02", "1"), ("2024-01-04", "3"))
+    reply = replies(spark, good.replace("}, {", "}, {" + members + "}, {"))
+    assert loaded(reply) == {2: 1.0, 3: 2.0, 4: 3.0}
+    assert column(feeds.validate_elements(reply), "verdict", order="pos") == ["ok"] * 3
+    assert feeds.reply_outcomes(reply).first()[-2:] == ("served", 3)
+
+
+def test_odd_elements_read_the_same_beside_a_repeated_key(spark):
+    good = {"d": "2024-01-02", "X": {"v": '_"1\\'}}
+    odd = [good, json.dumps(good), {"d": 7, "X": '{"v":1}', "_": {}}, {"d": None}, {}, None, [good]]
+    plain = json.dumps({"observations": [*odd, {"a": 1}]})
+    first, second = (replies(spark, text) for text in (plain, plain.replace('"a"', '"a": 0, "a"')))
+    assert_same_rows(all_values(second), all_values(first))
+    assert_same_rows(feeds.validate_elements(second), feeds.validate_elements(first))
+
+
+def test_a_body_that_closes_its_own_brackets_early_is_unreadable(spark):
+    tails = ['],"x":[1', '],"complete":true} junk', "]}", ",{}]} junk", ',{"a":1,"a":2}']
+    forged = replies(spark, *(body(("2024-01-02", "1")) + tail for tail in tails))
+    assert {row.outcome for row in feeds.reply_outcomes(forged).collect()} == {"unreadable"}
+    assert loaded(forged) == {} and feeds.validate_elements(forged).isEmpty()
 
 
 def test_value_verdicts(spark):

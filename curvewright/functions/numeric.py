@@ -15,9 +15,6 @@ ANNUAL_PERCENT = math.sqrt(TRADING_DAYS) * 100
 # Differences below this are floating-point residue rather than market moves.
 NOISE = 1e-9
 
-# Far beyond any market figure, yet sums of its squares don't overflow.
-HUGE = 1e100
-
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -36,12 +33,17 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def clamp(value: ColumnOrName, low: float = -HUGE, high: float = HUGE) -> Column:
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """The value held within bounds. Null stays null."""
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def scale_to_fit(largest: float | None, bits: int) -> float:
+    """The power of two, 1 at most, that brings ``largest`` below ``2 ** bits``. It loses no digit."""
+    return math.ldexp(1, min(bits - math.frexp(largest or 0)[1], 0))
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A quotient that is null for a zero denominator, or where an overflow has left NaN."""
     return F.nanvl(F.try_divide(numerator, denominator), F.lit(None))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.functions.dates import month_start
-from curvewright.functions.numeric import clamp, finite, spread_2s10s
+from curvewright.functions.numeric import clamp, finite, scale_to_fit, spread_2s10s
 from curvewright.operators.cross_market import SHIFT_ROWS, with_spread_and_return
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.schema import PANEL_KEY
@@ -77,10 +77,12 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Co
 
     Without examples of both classes there is nothing to fit, and the smoothed base rate is given.
     """
-    n_rows, n_true = training.agg(F.count("*"), F.count_if(label)).first()
+    extents = (F.max(F.abs(name)) for name in features)
+    n_rows, n_true, *largest = training.agg(F.count("*"), F.count_if(label), *extents).first()
     if n_true in (0, n_rows):
         return F.lit((n_true + 1) / (n_rows + 2))
-    inputs = {name: clamp(name) for name in features}
+    # Scaling a feature changes no probability, and keeps its variance from overflowing.
+    inputs = {name: F.col(name) * scale_to_fit(size, bits=0) for name, size in zip(features, largest)}
     labelled = training.withColumns({**inputs, "label": F.col(label).cast("double")})
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     model = LogisticRegression(family="binomial", regParam=0.0, maxIter=200, tol=1e-8).fit(examples)

@@ -6,19 +6,23 @@ k-means can't be given a start, so each step is an aggregation here that returns
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvewright.functions.numeric import clamp
+from curvewright.functions.numeric import scale_to_fit
 from curvewright.operators.curve import with_spreads
 from curvewright.operators.long_series import Fold, LongSeries
-from curvewright.schema import PANEL_KEY
+from curvewright.schema import PANEL_KEY, YIELDS
 from curvewright.session import cached
 
 AXES = ("spread_2s5s", "spread_2s10s", "spread_2s30s")
 SLOPE = AXES.index("spread_2s10s")
 
+# Yields are scaled to this many bits, which leaves room for the sum of any number of spreads.
+MAX_YIELD_BITS = 940
+
 Centre = tuple[float, ...]
 
 
@@ -30,9 +34,11 @@ def cluster_curve_shapes(
     Shapes are numbered from the most inverted up. The search ends once no more than the share
     ``max_unsettled`` of rows lie nearer to the mean of a shape that is not their own.
     """
-    coordinates = (clamp(axis).alias(axis) for axis in AXES)
-    curves = with_spreads(panel).select(*PANEL_KEY, *coordinates).dropna()
-    n_rows = curves.count()
+    complete = panel.dropna(subset=list(YIELDS))
+    n_rows, largest = complete.agg(F.count("*"), F.max(F.greatest(*map(F.abs, YIELDS)))).first()
+    scale = scale_to_fit(largest, MAX_YIELD_BITS)
+    scaled = complete.withColumns({name: F.col(name) * scale for name in YIELDS})
+    curves = with_spreads(scaled).select(*PANEL_KEY, *AXES)
     pooled = curves.withColumn("pool", F.lit(0))
     in_order = LongSeries.of(pooled, ["pool"], [AXES[SLOPE], *PANEL_KEY], has_copies=False)
     ranked = in_order.fold(rank=Fold(F.sum, F.lit(1))).rows
@@ -42,7 +48,7 @@ def cluster_curve_shapes(
     by_slope = sorted(range(len(means)), key=lambda index: means[index][SLOPE])
     shape = F.lit(None).cast("struct<cluster_no int, distance double>")
     for number, index in enumerate(by_slope, start=1):
-        distance = F.sqrt(_squared_distance(means[index]))
+        distance = _distance(means[index]) / scale
         own = F.struct(F.lit(number).alias("cluster_no"), distance.alias("distance"))
         shape = F.when(F.col("nearest") == index, own).otherwise(shape)
     assigned = curves.withColumn("nearest", _nearest(centres)).withColumn("shape", shape)
@@ -87,7 +93,7 @@ def _means(points: DataFrame, cluster: Column, former: Column) -> tuple[list[Cen
 
 def _farthest_point(points: DataFrame, centres: Sequence[Centre]) -> Centre:
     """The worst-served point, which takes the place of a centre that has lost all of its own."""
-    distance = F.array_min(_squared_distances(centres))
+    distance = F.array_min(_distances(centres))
     return tuple(points.orderBy(distance.desc(), *AXES).select(*AXES).first())
 
 
@@ -99,13 +105,15 @@ def _equal_count_band(n_rows: int, n_bands: int) -> Column:
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:
-    distances = _squared_distances(centres)
+    distances = _distances(centres)
     return F.array_position(distances, F.array_min(distances)) - 1
 
 
-def _squared_distances(centres: Sequence[Centre]) -> Column:
-    return F.array(*(_squared_distance(centre) for centre in centres)).cast("array<double>")
+def _distances(centres: Sequence[Centre]) -> Column:
+    return F.array(*(_distance(centre) for centre in centres)).cast("array<double>")
 
 
-def _squared_distance(centre: Centre) -> Column:
-    return F.expr(" + ".join(f"pow({axis} - double('{x!r}'), 2)" for axis, x in zip(AXES, centre)))
+def _distance(centre: Centre) -> Column:
+    """Euclidean, by ``hypot`` because squares would overflow or vanish."""
+    offsets = (f"{axis} - double('{x!r}')" for axis, x in zip(AXES, centre))
+    return F.expr(reduce("hypot({}, {})".format, offsets))

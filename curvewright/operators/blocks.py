@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.operators.timeline import Timeline
-from curvewright.session import shuffle_partitions
+from curvewright.session import checkpoint, shuffle_partitions
 
 BLOCK = "_block"
 IS_CUT = "_is_cut"
@@ -30,20 +30,23 @@ def draw_sample(rows: DataFrame) -> DataFrame:
 def with_blocks(rows: DataFrame, series: Timeline, sample: DataFrame) -> DataFrame:
     """Add each row's ``BLOCK`` within its series, and whether that series ``IS_CUT`` at all.
 
-    Nothing is shuffled. No cut can part the copies of a row, so if the sample shows a row to be
-    very common, its copies are reduced to one.
+    Nothing is shuffled. The cut series are stored, and a filter on ``IS_CUT`` reads only that copy.
+    No cut can part the copies of a row, so if the sample shows a row to be very common, its copies
+    are reduced to one.
     """
     chosen = _choose_cuts(sample, series)
     # Collecting fixes the cuts, so every branch of the plan and every retry uses the same ones.
     found = chosen.toArrow()
+    uncut, keys = rows.withColumns({IS_CUT: F.lit(False), BLOCK: F.lit(0)}), list(series.keys)
     if not found.num_rows:
-        return rows.withColumns({IS_CUT: F.lit(False), BLOCK: F.lit(0)})
+        return uncut
     long_series = rows.sparkSession.createDataFrame(found, chosen.schema)
     if any(found["_common"].to_pylist()):
         rows = _reduce_copies(rows, long_series.select(F.explode("_common").alias("_row")))
-    with_cuts = rows.join(F.broadcast(long_series.drop("_common")), list(series.keys), "left")
+    with_cuts = rows.join(F.broadcast(long_series.drop("_common")), keys)
     placed = _count_cuts_passed(with_cuts, series, max(len(cuts) for cuts in found["_cuts"]))
-    return placed.select(*rows.columns, F.isnotnull("_cuts").alias(IS_CUT), BLOCK)
+    stored = checkpoint(placed.select(*rows.columns, F.lit(True).alias(IS_CUT), BLOCK))
+    return stored.unionByName(uncut.join(F.broadcast(long_series.select(keys)), keys, "left_anti"))
 
 
 def _choose_cuts(sample: DataFrame, series: Timeline) -> DataFrame:

@@ -7,6 +7,7 @@ what it needs from the series' other blocks in one of two ways:
 * an unbounded window joins a one-row summary of the other blocks (``fold``).
 
 Only series that were cut take part in either, and the session bounds the number of their blocks.
+Their rows are stored once, so however many steps follow, none goes back to the input for them.
 """
 
 from collections.abc import Callable, Sequence

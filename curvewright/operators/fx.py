@@ -1,6 +1,5 @@
 """Exchange-rate returns, realised volatility, volatility regimes and trends."""
 
-from bisect import insort
 from collections.abc import Mapping
 
 import numpy as np
@@ -148,13 +147,29 @@ def _quartiles() -> Column:
 
 
 def _expanding_quartiles(dates: np.ndarray, values: np.ndarray) -> Columns:
-    """Keep one sorted list; ``percentile`` over a growing frame would sort anew for every row."""
+    """Sort once; ``percentile`` over a growing frame would sort anew for every row."""
     ranks = np.outer(np.arange(len(values)), list(QUARTILES.values()))
     neighbour_ranks = np.hstack([np.floor(ranks), np.ceil(ranks)]).astype(int)
-    seen, neighbours = [], []
-    for value, wanted in zip(values.tolist(), neighbour_ranks.tolist()):
-        insort(seen, value)
-        neighbours.append([seen[rank] for rank in wanted])
-    below, above = np.hsplit(np.array(neighbours), 2)
+    below, above = np.hsplit(_smallest_so_far(values, neighbour_ranks), 2)
     quartiles = below + (above - below) * (ranks % 1)
     return {"obs_date": dates, "vol_20d": values, **dict(zip(QUARTILES, quartiles.T))}
+
+
+def _smallest_so_far(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each row ``i``, the values of rank ``wanted[i]`` among ``values[: i + 1]``.
+
+    All rows descend a wavelet matrix together. Each step parts the places in the sorted order by
+    one bit, and follows every row's range into the part that holds its wanted value.
+    """
+    order = np.argsort(values)
+    places = np.argsort(order)
+    start, end = np.zeros_like(wanted), np.arange(1, len(values) + 1)[:, None]
+    for bit in reversed(range(len(values).bit_length())):
+        is_low = (places >> bit & 1) == 0
+        lows = np.concatenate([[0], np.cumsum(is_low)])
+        n_low = lows[end] - lows[start]
+        goes_high = wanted >= n_low
+        wanted = wanted - n_low * goes_high
+        start, end = (np.where(goes_high, lows[-1] + at - lows[at], lows[at]) for at in (start, end))
+        places = np.concatenate([places[is_low], places[~is_low]])
+    return values[order[places[start]]]

@@ -1,12 +1,13 @@
 """Correlations between the markets of a peer group, and the currency blocs they form."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import NOISE
 from curvewright.operators.components import smallest_connected
 from curvewright.operators.cross_market import SAME_DAY_MIN_PAIRS, with_spread_and_return
+from curvewright.operators.fx import daily_returns
 from curvewright.operators.grouped import Columns
 from curvewright.operators.tiles import Tile, compare_in_tiles, pack_histories, unpack_histories
 from curvewright.operators.timeline import BY_MARKET
@@ -14,6 +15,7 @@ from curvewright.session import as_lookup, checkpoint
 
 # A variance below this share of the sum of squares it came from has lost too many digits.
 CANCELLATION_LIMIT = 1e-4
+PAIRS_PER_BLOCK = 512
 
 
 def peer_correlations(
@@ -22,7 +24,7 @@ def peer_correlations(
     """The correlation matrices of returns and of spread changes within each peer group.
 
     There is a row for each two peers that share a date, so the result grows with the square of a
-    group's size. For very large groups, ``currency_blocs`` or ``correlated_markets`` say more.
+    group's size. For very large groups, ``strongest_peers`` or ``currency_blocs`` say more.
     """
 
     def correlate(tile: Tile) -> Columns:
@@ -44,7 +46,9 @@ def peer_correlations(
         "market_a bigint, market_b bigint, peer_group_id bigint, "
         "n_returns bigint, return_corr double, n_changes bigint, change_corr double"
     )
-    peers = _peer_histories(panel, markets, "return_daily", "spread_change")
+    change = F.col("spread_2s10s") - BY_MARKET.lag("spread_2s10s")
+    moves = with_spread_and_return(panel).withColumn("spread_change", change)
+    peers = _in_groups(pack_histories(moves, "return_daily", "spread_change"), markets)
     return compare_in_tiles(peers, ["peer_group_id"], correlate, schema)
 
 
@@ -60,10 +64,7 @@ def currency_blocs(
     def link(tile: Tile) -> Columns:
         _, (returns,) = unpack_histories(tile.members["history"], "return_daily")
         _, correlations = _correlate(returns[tile.left], returns[tile.right], min_dates)
-        linked = np.zeros((len(returns), len(returns)), dtype=bool)
-        strong = correlations >= min_correlation
-        linked[np.ix_(tile.left, tile.right)] = strong & tile.distinct_pairs()
-        linked |= linked.T
+        linked = tile.symmetric(correlations >= min_correlation, False)
         has_links = linked.any(axis=1)
         return {
             "node": tile.market_ids[has_links],
@@ -71,7 +72,7 @@ def currency_blocs(
             "n_links": linked.sum(axis=1)[has_links],
         }
 
-    peers = _peer_histories(panel, markets, "return_daily")
+    peers = _varying_returns(panel, markets, min_dates)
     schema = "node bigint, parent bigint, n_links bigint"
     found = checkpoint(compare_in_tiles(peers, ["peer_group_id"], link, schema))
     roots = smallest_connected(found.where(F.col("node") != F.col("parent")))
@@ -93,32 +94,83 @@ def currency_blocs(
     )
 
 
-def _peer_histories(panel: DataFrame, markets: DataFrame, *fields: str) -> DataFrame:
-    change = F.col("spread_2s10s") - BY_MARKET.lag("spread_2s10s")
-    moves = with_spread_and_return(panel).withColumn("spread_change", change)
-    groups = markets.select("market_id", "peer_group_id").dropna()
-    return pack_histories(moves, *fields).join(groups, "market_id")
+def strongest_peers(
+    panel: DataFrame, markets: DataFrame, count: int = 5, min_dates: int = SAME_DAY_MIN_PAIRS
+) -> DataFrame:
+    """For each market, the ``count`` peers whose returns are the most correlated with its own.
+
+    Peers are ranked by their correlation to nine decimals, then by id; an undefined one has no
+    rank. A tile passes on only its own best, so the result grows with the number of markets.
+    """
+
+    def shortlist(tile: Tile) -> Columns:
+        _, (returns,) = unpack_histories(tile.members["history"], "return_daily")
+        found = _correlate(returns[tile.left], returns[tile.right], min_dates)
+        n_returns, correlations = (tile.symmetric(values, np.nan) for values in found)
+        strength = correlations.round(9)
+        best = np.argsort(-strength, axis=1, kind="stable")[:, :count]
+        defined = np.isfinite(np.take_along_axis(strength, best, axis=1))
+        pairs = np.nonzero(defined)[0], best[defined]
+        return {
+            "market_id": tile.market_ids[pairs[0]],
+            "peer_id": tile.market_ids[pairs[1]],
+            "n_returns": n_returns[pairs],
+            "return_corr": correlations[pairs],
+            "strength": strength[pairs],
+        }
+
+    schema = (
+        "market_id bigint, peer_id bigint, n_returns bigint, return_corr double, strength double"
+    )
+    peers = _varying_returns(panel, markets, min_dates)
+    strongest_first = Window.partitionBy("market_id").orderBy(F.desc("strength"), "peer_id")
+    return (
+        compare_in_tiles(peers, ["peer_group_id"], shortlist, schema)
+        .withColumn("peer_rank", F.row_number().over(strongest_first))
+        .where(F.col("peer_rank") <= count)
+        .select("market_id", "peer_rank", "peer_id", "n_returns", "return_corr")
+    )
+
+
+def _in_groups(histories: DataFrame, markets: DataFrame) -> DataFrame:
+    return histories.join(markets.select("market_id", "peer_group_id").dropna(), "market_id")
+
+
+def _varying_returns(panel: DataFrame, markets: DataFrame, min_dates: int) -> DataFrame:
+    """The return histories that can have a correlation at all: long enough, and not constant."""
+    returns = F.col("history.return_daily")
+    can_correlate = (F.size(returns) >= min_dates) & (F.array_min(returns) < F.array_max(returns))
+    histories = pack_histories(daily_returns(panel), "return_daily")
+    return _in_groups(histories.where(can_correlate), markets)
 
 
 def _correlate(x: np.ndarray, y: np.ndarray, min_dates: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``x`` and of ``y``: the days on which both have a value, and Pearson's r."""
     has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
-    x, y = np.where(has_x, x, 0), np.where(has_y, y, 0)
-    n = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
     with np.errstate(invalid="ignore", divide="ignore"):
+        a, b = _centred(x, has_x), _centred(y, has_y)
+        n = has_x @ has_y.T
+        sum_x, sum_y = a @ has_y.T, has_x @ b.T
+        squares_x, squares_y = (a * a) @ has_y.T, has_x @ (b * b).T
         xx, yy = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
-        xy = x @ y.T - sum_x * sum_y / n
+        xy = a @ b.T - sum_x * sum_y / n
+
+        # Where the shared days lie far from a row's own mean, centre on those days instead.
         doubtful = (xx < CANCELLATION_LIMIT * squares_x) | (yy < CANCELLATION_LIMIT * squares_y)
-        for i, j in np.argwhere(doubtful & (n >= min_dates)):
-            shared = has_x[i] * has_y[j] > 0
-            a, b = x[i, shared] - x[i, shared].mean(), y[j, shared] - y[j, shared].mean()
-            xx[i, j], yy[i, j], xy[i, j] = a @ a, b @ b, a @ b
+        pairs = np.argwhere(doubtful & (n >= min_dates)).T
+        for i, j in np.array_split(pairs, 1 + pairs.shape[1] // PAIRS_PER_BLOCK, axis=1):
+            a, b = (_centred(rows, has_x[i] * has_y[j]) for rows in (x[i], y[j]))
+            xx[i, j], yy[i, j], xy[i, j] = np.sum([a * a, b * b, a * b], axis=2)
         defined = (n >= min_dates) & (np.minimum(xx, yy) >= (n - 1) * NOISE**2)
         return n, np.where(defined, xy / np.sqrt(xx * yy), np.nan)
 
 
+def _centred(rows: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Each row less the mean of its present values, and 0 where it has none."""
+    values = np.where(present, rows, 0)
+    return np.where(present, values - (values.sum(axis=1) / present.sum(axis=1))[:, None], 0)
+
+
 def _first_connected(linked: np.ndarray) -> np.ndarray:
     """For each index of an adjacency matrix, the lowest index that it is connected to."""
     labels = np.arange(len(linked))

@@ -39,6 +39,14 @@ class Tile:
             return self.left[:, None] < self.right
         return np.ones((len(self.left), len(self.right)), dtype=bool)
 
+    def symmetric(self, result: np.ndarray, fill: float | bool) -> np.ndarray:
+        """A result matrix as members by members, with ``fill`` for what the tile doesn't compare."""
+        square = np.full((len(self.members),) * 2, fill)
+        square[np.ix_(self.left, self.right)] = result
+        square[np.ix_(self.right, self.left)] = result.T
+        np.fill_diagonal(square, fill)
+        return square
+
     def pair_ids(self, mask: np.ndarray) -> dict[str, np.ndarray]:
         """``market_a`` and the greater ``market_b`` of the masked pairs, in matrix order."""
         rows, columns = np.nonzero(mask)
@@ -76,19 +84,24 @@ def compare_in_tiles(
 
 
 def pack_histories(rows: DataFrame, *fields: str) -> DataFrame:
-    """One row per market, whose ``history`` lists each date's ``day`` number and ``fields``."""
-    entry = F.struct(F.unix_date("obs_date").alias("day"), *fields)
-    return rows.groupBy("market_id").agg(F.collect_list(entry).alias("history"))
+    """One row per market, whose ``history`` has an array of ``day`` numbers and one per field."""
+    entries = F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), *fields))
+    history = F.struct(*(entries[name].alias(name) for name in ("day", *fields)))
+    return rows.groupBy("market_id").agg(history.alias("history"))
 
 
 def unpack_histories(
     histories: pa.Array | pa.ChunkedArray, *fields: str
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """The days that occur, and for each field a markets-by-days matrix with NaN for no value."""
-    entries = pc.list_flatten(histories)
-    rows = np.repeat(np.arange(len(histories)), pc.list_value_length(histories).to_numpy())
-    days, columns = np.unique(pc.struct_field(entries, "day").to_numpy(), return_inverse=True)
+
+    def values(field: str) -> np.ndarray:
+        return pc.list_flatten(pc.struct_field(histories, field)).to_numpy(zero_copy_only=False)
+
+    lengths = pc.list_value_length(pc.struct_field(histories, "day")).to_numpy()
+    rows = np.repeat(np.arange(len(histories)), lengths)
+    days, columns = np.unique(values("day"), return_inverse=True)
     matrices = [np.full((len(histories), len(days)), np.nan) for _ in fields]
     for field, matrix in zip(fields, matrices):
-        matrix[rows, columns] = pc.struct_field(entries, field).to_numpy(zero_copy_only=False)
+        matrix[rows, columns] = values(field)
     return days, matrices

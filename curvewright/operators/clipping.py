@@ -1,106 +1,79 @@
 """Sigma clipping: strip outliers again and again, so that large ones can't mask smaller ones.
 
-Prices sit on a tick grid, so even a very busy series usually shrinks to a few thousand distinct
-prices with counts, and all its passes run in one task. A series that stays large is never brought
-together: each of its passes is a distributed aggregation.
+Prices sit on a tick grid, so a series is first reduced to its distinct prices with their counts.
+Each pass is then a distributed aggregation of the series that the pass before has changed. No series
+is ever brought together, and all are treated alike, whatever their size.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvewright.operators.quality import OUTLIER_DEVIATIONS, OUTLIER_MIN_VALUES
+from curvewright.functions.numeric import NOISE
+from curvewright.operators.quality import OUTLIER_RULE
 from curvewright.operators.quotes import clean_quotes, priced
-from curvewright.session import as_lookup, broadcast_if_small, checkpoint
-
-MAX_LEVELS_PER_TASK = 250_000
+from curvewright.session import broadcast_if_small, checkpoint
 
-MEASURES = "n_values bigint, n_rounds int, n_removed bigint, clean_mean double, clean_std double"
 
-
-def clip_outliers(quotes: DataFrame, max_levels: int = MAX_LEVELS_PER_TASK) -> DataFrame:
+def clip_outliers(quotes: DataFrame) -> DataFrame:
     """Per series: how many passes removed how many prices, and the mean and deviation left.
 
-    A pass removes every price more than four deviations from the mean of those that remain.
-    ``max_levels`` only decides where a series is processed, never what the result is.
+    A pass removes every price strictly more than four deviations from the mean of those that
+    remain. A price on that edge stays, whichever way the sums happen to be rounded.
     """
-    quotes = clean_quotes(priced(quotes))
-    levels = checkpoint(quotes.distinct().groupBy("series_id", "price").count())
-    sizes = levels.groupBy("series_id").agg(F.count("*").alias("n_levels"))
-    large = sizes.where(F.col("n_levels") > max_levels).select("series_id")
-    if large.isEmpty():
-        return _clip_in_tasks(levels)
-    large = as_lookup(large)
-    prices = quotes.join(large, "series_id", "left_semi").distinct()
-    small_levels = levels.join(large, "series_id", "left_anti")
-    return _clip_in_tasks(small_levels).unionByName(_clip_across_cluster(prices))
-
+    levels = checkpoint(clean_quotes(priced(quotes)).distinct().groupBy("series_id", "price").count())
+    passes = [checkpoint(_moments(levels, n_rounds=0))]
+    while not (clipped := passes[-1].where(_has_outliers())).isEmpty():
+        bounds = broadcast_if_small(clipped.select("series_id", "mean", "std"))
+        kept = levels.join(bounds, "series_id").where(~_is_outlying("price"))
+        levels = checkpoint(kept.select(*levels.columns))
+        passes.append(checkpoint(_moments(levels, n_rounds=len(passes))))
+    return (
+        reduce(DataFrame.unionByName, passes)
+        .groupBy("series_id")
+        .agg(
+            F.max("n").alias("n_values"),
+            F.max("n_rounds").alias("n_rounds"),
+            (F.max("n") - F.min("n")).alias("n_removed"),
+            F.max_by("mean", "n_rounds").alias("clean_mean"),
+            F.max_by("std", "n_rounds").alias("clean_std"),
+        )
+    )
 
-def _clip_in_tasks(levels: DataFrame) -> DataFrame:
-    @F.pandas_udf(MEASURES)
-    def clip(prices: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_clip_levels, prices, counts))
 
-    listed = F.collect_list(F.struct("price", "count")).alias("levels")
-    clipped = clip("levels.price", "levels.count").alias("clipped")
-    series = levels.groupBy("series_id").agg(listed)
-    return series.select("series_id", clipped).select("series_id", "clipped.*")
+def _is_outlying(price: str) -> Column:
+    limit = OUTLIER_RULE.deviations * (1 + NOISE) * F.col("std")
+    return F.abs(F.col(price) - F.col("mean")) > limit
 
 
-def _clip_levels(prices: np.ndarray, counts: np.ndarray) -> dict[str, float]:
-    ascending = np.argsort(prices)
-    prices, counts = prices[ascending], counts[ascending]
-    n_values, passes = counts.sum(), 0
-    while True:
-        n = counts.sum()
-        middle = prices[len(prices) // 2]
-        mean = middle + counts @ (prices - middle) / n
-        deviation = np.sqrt(counts @ (prices - mean) ** 2 / (n - 1)) if n > 1 else np.nan
-        outlying = np.abs(prices - mean) > OUTLIER_DEVIATIONS * deviation
-        if n < OUTLIER_MIN_VALUES or not outlying.any():
-            return {
-                "n_values": n_values,
-                "n_rounds": passes,
-                "n_removed": n_values - n,
-                "clean_mean": mean,
-                "clean_std": deviation,
-            }
-        prices, counts, passes = prices[~outlying], counts[~outlying], passes + 1
+def _has_outliers() -> Column:
+    can_clip = (F.col("n") >= OUTLIER_RULE.min_values) & (F.col("std") > 0)
+    return can_clip & (_is_outlying("lowest") | _is_outlying("highest"))
 
 
-def _clip_across_cluster(prices: DataFrame) -> DataFrame:
-    """Narrow each series' range of accepted prices until a pass finds nothing outside it."""
-    prices = checkpoint(prices.select("series_id", "price"))
-    latest = history = checkpoint(_next_range(prices, passes=0))
-    passes = 0
-    while not latest.where("is_clipped").isEmpty():
-        passes += 1
-        ranges = broadcast_if_small(latest.where("is_clipped").select("series_id", "low", "high"))
-        accepted = prices.join(ranges, "series_id").where("price BETWEEN low AND high")
-        latest = checkpoint(_next_range(accepted, passes))
-        history = history.unionByName(latest)
-    return history.groupBy("series_id").agg(
-        F.max("n").alias("n_values"),
-        F.max("passes").alias("n_rounds"),
-        (F.max("n") - F.min("n")).alias("n_removed"),
-        F.max_by("mean", "passes").alias("clean_mean"),
-        F.max_by("std", "passes").alias("clean_std"),
+def _moments(levels: DataFrame, n_rounds: int) -> DataFrame:
+    """The built-in variance takes no weights, so it runs per count and the results are pooled."""
+    parts = levels.groupBy("series_id", "count").agg(
+        F.sum("count").alias("size"),
+        F.avg("price").alias("centre"),
+        F.var_pop("price").alias("variance"),
+        F.min("price").alias("lowest"),
+        F.max("price").alias("highest"),
     )
-
-
-def _next_range(prices: DataFrame, passes: int) -> DataFrame:
-    n, lowest, highest, mean = F.count("*"), F.min("price"), F.max("price"), F.avg("price")
-    deviation = F.when(lowest < highest, F.stddev_samp("price")).when(n > 1, 0.0)
-    can_clip = (n >= OUTLIER_MIN_VALUES) & (lowest < highest)
-    low = F.greatest(lowest, mean - OUTLIER_DEVIATIONS * deviation)
-    high = F.least(highest, mean + OUTLIER_DEVIATIONS * deviation)
-    return prices.groupBy("series_id").agg(
-        F.lit(passes).alias("passes"),
-        n.alias("n"),
-        mean.alias("mean"),
-        deviation.alias("std"),
-        low.alias("low"),
-        high.alias("high"),
-        (can_clip & ((low > lowest) | (high < highest))).alias("is_clipped"),
+    size, centre, series = F.col("size"), F.col("centre"), Window.partitionBy("series_id")
+    mean = F.sum(size * centre).over(series) / F.sum(size).over(series)
+    n, squares = F.sum(size), F.sum(size * (F.col("variance") + (centre - F.col("mean")) ** 2))
+    varies = F.min("lowest") < F.max("highest")
+    return (
+        parts.withColumn("mean", mean)
+        .groupBy("series_id")
+        .agg(
+            F.lit(n_rounds).alias("n_rounds"),
+            n.alias("n"),
+            F.max("mean").alias("mean"),
+            F.when(varies, F.sqrt(squares / (n - 1))).when(n > 1, 0.0).alias("std"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+        )
     )

@@ -5,11 +5,12 @@ staleness are measured afterwards, on the values that the analyses will see.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvewright.functions.numeric import NOISE, spread_2s10s, zscore
+from curvewright.functions.numeric import NOISE, ColumnOrName, as_column, spread_2s10s, zscore
 from curvewright.operators.columns import with_columns_once
 from curvewright.operators.fx import with_short_volatility
 from curvewright.operators.panel import fill_panel, panel_cells, with_row_numbers
@@ -24,11 +25,6 @@ from curvewright.operators.timeline import (
 )
 from curvewright.schema import OBSERVATION_KEY, SERIES, YIELDS
 
-# An outlier lies over 4 deviations from the mean of its last 90 rows, given at least 10 values.
-OUTLIER_DEVIATIONS = 4
-OUTLIER_WINDOW = 90
-OUTLIER_MIN_VALUES = 10
-
 MAX_MISSING_SHARE = 0.10
 
 # What a plausible panel looks like.
@@ -39,19 +35,35 @@ MAX_LARGE_RETURN_PERCENT = 5
 MAX_VOLATILITY = 100
 
 
-def with_baseline(rows: DataFrame, timeline: Timeline, value: str) -> DataFrame:
+class OutlierRule(NamedTuple):
+    """An outlier lies over ``deviations`` from the mean of its last ``window`` rows.
+
+    A window with fewer than ``min_values`` values has no outlier.
+    """
+
+    window: int = 90
+    min_values: int = 10
+    deviations: float = 4
+
+
+OUTLIER_RULE = OutlierRule()
+
+
+def with_baseline(
+    rows: DataFrame, timeline: Timeline, value: str, rule: OutlierRule = OUTLIER_RULE
+) -> DataFrame:
     """Add ``baseline``, the rolling ``(n, mean, std)`` that outliers are measured by."""
-    return with_rolling_stats(rows, timeline, "baseline", value, OUTLIER_WINDOW, OUTLIER_MIN_VALUES)
+    return with_rolling_stats(rows, timeline, "baseline", value, rule.window, rule.min_values)
 
 
-def is_outlier() -> Column:
+def is_outlier(rule: OutlierRule = OUTLIER_RULE) -> Column:
     """Whether the row's ``zscore`` marks an outlier."""
-    return F.abs("zscore") > OUTLIER_DEVIATIONS
+    return F.abs("zscore") > rule.deviations
 
 
-def series_baselines(values: DataFrame) -> DataFrame:
-    """The trailing 90-row count, mean and deviation of every observation."""
-    return with_baseline(BY_SERIES.colocate(values), BY_SERIES, "obs_value").select(
+def series_baselines(values: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
+    """The trailing count, mean and deviation of every observation."""
+    return with_baseline(BY_SERIES.colocate(values), BY_SERIES, "obs_value", rule).select(
         *OBSERVATION_KEY,
         "obs_value",
         F.col("baseline.n").alias("n_values"),
@@ -60,22 +72,21 @@ def series_baselines(values: DataFrame) -> DataFrame:
     )
 
 
-def scored_cells(panel: DataFrame) -> DataFrame:
+def scored_cells(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
     """Every cell after filling: whether it ``was_missing``, its ``baseline`` and its ``zscore``.
 
     A value is part of its own window, and stays in later ones even if it is an outlier.
     """
-    sources = {f"{name}_parts": [name] for name in SERIES}
-    summed = with_head_and_tail(_mark_and_fill(panel), BY_MARKET, sources, OUTLIER_WINDOW)
+    summed = _with_window_parts(panel, rule)
     # Pooling all six series before the unpivot would make a method too long for the JVM to compile.
     cells = panel_cells(summed, obs_value="{}", was_missing="{}_missing", baseline="{}_parts")
-    pooled = cells.withColumn("baseline", pooled_stats("baseline", OUTLIER_MIN_VALUES))
+    pooled = cells.withColumn("baseline", pooled_stats("baseline", rule.min_values))
     return with_columns_once(pooled, zscore=zscore("obs_value", "baseline"))
 
 
-def outlier_cells(panel: DataFrame) -> DataFrame:
+def outlier_cells(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
     """The cells that are outliers, each with the baseline it broke away from."""
-    outliers = scored_cells(panel).where(is_outlier())
+    outliers = scored_cells(panel, rule).where(is_outlier(rule))
     return outliers.select(
         *BY_MARKET_SERIES.keys,
         "obs_date",
@@ -93,19 +104,52 @@ def coverage_counts(panel: DataFrame) -> DataFrame:
     return _count_cells(cells)
 
 
-def quality_counts(panel: DataFrame) -> DataFrame:
+def quality_counts(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
     """The ``coverage_counts`` and the number of ``outliers``, in one pass."""
-    return _count_cells(scored_cells(panel), F.count_if(is_outlier()).alias("outliers"))
+    return _count_cells(scored_cells(panel, rule), F.count_if(is_outlier(rule)).alias("outliers"))
+
 
+def fill_and_count(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
+    """The filled panel, with each market's ``quality_counts`` as ``counts`` on its last row.
 
-def null_pct() -> Column:
+    The analyses can follow in the same pass, which needs no second scan, shuffle or join.
+    """
+    rows = _with_window_parts(panel, rule)
+    for name in SERIES:
+        # One series at a time, which keeps each generated method short enough to be compiled.
+        rows = rows.withColumn("baseline", pooled_stats(f"{name}_parts", rule.min_values))
+        rows = with_columns_once(rows, zscore=zscore(name, "baseline"))
+        rows = rows.withColumn(f"{name}_outlier", is_outlier(rule))
+        rows = rows.drop(f"{name}_parts", "baseline", "zscore")
+    over = "OVER (PARTITION BY market_id ORDER BY obs_date ROWS UNBOUNDED PRECEDING)"
+    counts = (
+        f"""struct('{name}' AS series_name, bigint(row_number() {over}) AS n_rows,
+                   count_if({name}_missing) {over} AS n_missing,
+                   max(if({name} IS NULL, NULL, obs_date)) {over} AS last_date,
+                   count_if({name}_outlier) {over} AS outliers)"""
+        for name in SERIES
+    )
+    on_last_row = F.when(BY_MARKET.is_last(), F.array(*map(F.expr, counts)))
+    return rows.select(*panel.columns, on_last_row.alias("counts"))
+
+
+def staleness(panel: DataFrame, as_of: date) -> DataFrame:
+    """``days_stale`` for all six series of every market; null without a value up to ``as_of``."""
+    cells = panel_cells(fill_panel(panel), obs_value="{}")
+    known = F.isnotnull("obs_value") & (F.col("obs_date") <= as_of)
+    last_date = F.max(F.when(known, F.col("obs_date"))).alias("last_date")
+    by_series = cells.groupBy(*BY_MARKET_SERIES.keys).agg(last_date)
+    return by_series.select(*BY_MARKET_SERIES.keys, days_stale(as_of))
+
+
+def null_pct(n_missing: ColumnOrName = "n_missing", n_rows: ColumnOrName = "n_rows") -> Column:
     """The percentage of missing values in ``coverage_counts``, to two decimals."""
-    return F.bround(F.col("n_missing") * 100 / F.col("n_rows"), 2).alias("null_pct")
+    return F.bround(as_column(n_missing) * 100 / as_column(n_rows), 2).alias("null_pct")
 
 
-def days_stale(as_of: date) -> Column:
+def days_stale(as_of: date | Column, last_date: ColumnOrName = "last_date") -> Column:
     """Calendar days from the last value in ``coverage_counts`` to ``as_of``."""
-    return F.datediff(F.lit(as_of), "last_date").cast("bigint").alias("days_stale")
+    return F.datediff(F.lit(as_of), last_date).cast("bigint").alias("days_stale")
 
 
 def quality_report(counts: DataFrame, as_of: date) -> DataFrame:
@@ -209,6 +253,11 @@ def _mark_and_fill(panel: DataFrame) -> DataFrame:
     return fill_panel(panel.withColumns({f"{name}_missing": F.isnull(name) for name in SERIES}))
 
 
+def _with_window_parts(panel: DataFrame, rule: OutlierRule) -> DataFrame:
+    sources = {f"{name}_parts": [name] for name in SERIES}
+    return with_head_and_tail(_mark_and_fill(panel), BY_MARKET, sources, rule.window)
+
+
 def _count_cells(cells: DataFrame, *more_counts: Column) -> DataFrame:
     return cells.groupBy(*BY_MARKET_SERIES.keys).agg(
         F.count("*").alias("n_rows"),

@@ -25,7 +25,7 @@ from curvewright.operators.columns import with_columns_once
 from curvewright.operators.cross_market import SAME_DAY_MIN_PAIRS, SAME_DAY_WINDOW
 from curvewright.operators.long_series import BEFORE, Fold, LongSeries
 from curvewright.operators.observations import label_series, within
-from curvewright.operators.quality import OUTLIER_WINDOW, is_outlier, with_baseline
+from curvewright.operators.quality import OUTLIER_RULE, OutlierRule, is_outlier, with_baseline
 from curvewright.operators.quantiles import with_quantiles
 from curvewright.operators.rolling import with_rolling_correlation, with_rolling_stats
 from curvewright.operators.timeline import FILL_LIMIT, Timeline, forward_fill
@@ -79,16 +79,17 @@ def fill_quotes(quotes: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
     )
 
 
-def price_outliers(series: LongSeries) -> DataFrame:
-    """The rows whose ``price`` is an outlier among their last 90, with its ``zscore``."""
-    scored = series.trailing(OUTLIER_WINDOW - 1, partial(with_baseline, value="price")).rows
-    return with_columns_once(scored, zscore=zscore("price", "baseline")).where(is_outlier())
+def price_outliers(series: LongSeries, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
+    """The rows whose ``price`` is an outlier among their latest, with its ``zscore``."""
+    scored = series.trailing(rule.window - 1, partial(with_baseline, value="price", rule=rule)).rows
+    return with_columns_once(scored, zscore=zscore("price", "baseline")).where(is_outlier(rule))
 
 
-def quote_outliers(quotes: DataFrame) -> DataFrame:
+def quote_outliers(quotes: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
     """The bad ticks of every series, taken in source-time order."""
     series = LongSeries.of(clean_quotes(quotes), ["series_id"], QUOTE_ORDER)
-    return price_outliers(series).select("quote_id", "series_id", "quoted_at", "price", "zscore")
+    outliers = price_outliers(series, rule)
+    return outliers.select("quote_id", "series_id", "quoted_at", "price", "zscore")
 
 
 def tick_volatility(quotes: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -4,11 +4,15 @@ Each write goes to a new numbered folder, and counts once Spark has marked that
 Nothing is ever overwritten. So a write costs what it changes rather than what the table holds, a
 reader never sees half of one, and an interrupted one is simply run again. A table takes one writer
 at a time.
+
+Small writes are folded together once they pile up. A table object then removes the superseded
+folders that it has written itself. Those of earlier runs are only listed, by ``superseded_folders``.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +21,9 @@ from pyspark.sql import functions as F
 from curvewright.session import broadcast_if_small
 
 VERSION = "version"
-FULL, DELTA = "full", "delta"
+
+# A folder holds one write, the whole table so far, or a log's writes since the last such segment.
+DELTA, FULL, SEGMENT = "delta", "full", "segment"
 
 
 class _Folder(NamedTuple):
@@ -27,12 +33,18 @@ class _Folder(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _NumberedFolders:
-    """The writes under ``path``, whose rows have the DDL ``schema``."""
+class _NumberedFolders(ABC):
+    """The writes under ``path``, whose rows have the DDL ``schema``.
+
+    Attributes:
+        max_deltas: How many writes may wait to be folded in.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    max_deltas: int = field(default=64, kw_only=True)
+    _own_folders: dict[int, str] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -42,6 +54,22 @@ class _NumberedFolders:
         """The number of the last finished write, or -1 if there is none."""
         return max((folder.version for folder in self._folders()), default=-1)
 
+    def superseded_folders(self) -> list[str]:
+        """Folders needed by neither the current nor the previous version, for a retention job."""
+        return [folder.path for folder in self._superseded()]
+
+    @abstractmethod
+    def _live(self, folders: list[_Folder]) -> list[_Folder]:
+        """Those of ``folders`` that make up the table as the last of them left it."""
+
+    def _live_folders(self, before: int | None = None) -> list[_Folder]:
+        return self._live([f for f in self._folders() if before is None or f.version < before])
+
+    def _superseded(self) -> list[_Folder]:
+        folders = self._folders()
+        needed = {*self._live(folders), *self._live(folders[:-1])}
+        return [folder for folder in folders if folder not in needed]
+
     def _is_applied(self, version: int) -> bool:
         """Only the last write is ever repeated; an earlier number means the count restarted."""
         current = self.version()
@@ -54,18 +82,31 @@ class _NumberedFolders:
 
     def _folders(self) -> list[_Folder]:
         """The finished folders in order, on any Hadoop file system."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*-*-*/_SUCCESS")
-        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        files, markers = self._hadoop_path(f"{self.path}/[0-9]*-*-*/_SUCCESS")
         folders = []
-        for marker in markers.getFileSystem(settings).globStatus(markers) or []:
+        for marker in files.globStatus(markers) or []:
             path = marker.getPath().toString().removesuffix("/_SUCCESS")
             number, kind, _ = path.rpartition("/")[2].split("-")
             folders.append(_Folder(int(number), kind, path))
         return sorted(folders)
 
+    def _hadoop_path(self, path: str) -> tuple:
+        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return located.getFileSystem(settings), located
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+        marked.parquet(path)
+        self._expire_own_folders()
+        self._own_folders[version] = path
+
+    def _expire_own_folders(self) -> None:
+        for folder in self._superseded() if self._own_folders else ():
+            if folder.version in self._own_folders:
+                files, own = self._hadoop_path(self._own_folders.pop(folder.version))
+                files.delete(own, True)
 
     def _read(self, folders: Sequence[_Folder], schema: str) -> DataFrame:
         if not folders:
@@ -81,12 +122,20 @@ class BatchLog(_NumberedFolders):
         """Store a batch. One that is stored already is skipped, and the result is then False."""
         if self._is_applied(batch_id):
             return False
-        self._write(rows, batch_id, DELTA)
+        waiting = [folder for folder in self._live_folders() if folder.kind == DELTA]
+        if len(waiting) < self.max_deltas:
+            self._write(rows, batch_id, DELTA)
+        else:
+            self._write(self._read(waiting, self.schema).unionByName(rows), batch_id, SEGMENT)
         return True
 
     def read(self) -> DataFrame:
         """The rows of every finished batch."""
-        return self._read(self._folders(), self.schema)
+        return self._read(self._live_folders(), self.schema)
+
+    def _live(self, folders: list[_Folder]) -> list[_Folder]:
+        folded = max((folder.version for folder in folders if folder.kind == SEGMENT), default=-1)
+        return [folder for folder in folders if folder.kind == SEGMENT or folder.version > folded]
 
 
 @dataclass(frozen=True)
@@ -100,13 +149,13 @@ class KeyedTable(_NumberedFolders):
         keys: The columns that identify a row. They must not be null.
         merge: For each other column, the aggregate that combines rows with the same key. Without
             it the row written last wins.
-        max_deltas: How many upserts may wait to be folded in. With 0, each one rewrites the table,
-            which suits a small table that is read often.
+        is_clustered: Whether each write is sorted by key across its files, so that a filter on the
+            first key skips most of them.
     """
 
     keys: Sequence[str]
     merge: Mapping[str, Column] | None = None
-    max_deltas: int = 64
+    is_clustered: bool = False
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the upsert numbered ``before``."""
@@ -139,18 +188,12 @@ class KeyedTable(_NumberedFolders):
             return False
         folders = self._live_folders()
         rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
+        kind = DELTA if folders else FULL
         if len(folders) > self.max_deltas:
-            everything = self._read_versions(folders).unionByName(rows)
-            self._write(self._one_row_per_key(everything), version, FULL)
-        else:
-            self._write(rows, version, DELTA if folders else FULL)
+            rows, kind = self._one_row_per_key(self._read_versions(folders).unionByName(rows)), FULL
+        self._write(rows.orderBy(*self.keys) if self.is_clustered else rows, version, kind)
         return True
 
-    def superseded_folders(self) -> list[str]:
-        """Folders needed by neither the current nor the previous version, for a retention job."""
-        needed = self._live_folders() + self._live_folders(before=self.version())
-        return [folder.path for folder in self._folders() if folder not in needed]
-
     def _one_row_per_key(self, rows: DataFrame) -> DataFrame:
         values = (name for name in rows.columns if name not in (*self.keys, VERSION))
         merge = self.merge or {name: F.max_by(name, VERSION) for name in values}
@@ -160,8 +203,6 @@ class KeyedTable(_NumberedFolders):
     def _read_versions(self, folders: Sequence[_Folder]) -> DataFrame:
         return self._read(folders, f"{self.schema}, {VERSION} bigint")
 
-    def _live_folders(self, before: int | None = None) -> list[_Folder]:
-        """The newest full folder and the deltas after it."""
-        folders = [f for f in self._folders() if before is None or f.version < before]
+    def _live(self, folders: list[_Folder]) -> list[_Folder]:
         start = max((i for i, folder in enumerate(folders) if folder.kind == FULL), default=0)
         return folders[start:]

@@ -4,24 +4,34 @@ Spark's per-key state would send all of a busy series through one task. These jo
 small per-series state in a table instead, and run each batch on ``LongSeries``. A batch reads the
 state as the batch before left it, so repeating it after a failure gives the same verdicts.
 
-A quote whose id is not above its series' highest in earlier batches is taken for a repeated
-delivery and changes nothing.
+A quote whose id is not above its series' highest in earlier batches is a repeated delivery, or has
+broken the order. It changes no verdict, and is kept in the table ``out_of_order``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvewright.operators.long_series import BEFORE, Fold, LongSeries
-from curvewright.operators.quality import OUTLIER_WINDOW
+from curvewright.operators.quality import OUTLIER_RULE
 from curvewright.operators.quotes import clean_quotes, price_outliers
 from curvewright.schema import TABLES
 from curvewright.session import cached
-from curvewright.streaming.job import StreamJob
+from curvewright.streaming.job import StreamJob, append_if_any
+
+
+class _OrderedQuoteJob(StreamJob):
+    """A job whose progress is a table with the ``last_quote_id`` of each series."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.out_of_order = self.log("out_of_order", TABLES["quotes"])
+
+    def _set_aside(self, batch: DataFrame, progress: DataFrame, batch_id: int) -> None:
+        behind = batch.join(progress, "series_id").where(F.col("quote_id") <= F.col("last_quote_id"))
+        append_if_any(self.out_of_order, behind.select(*batch.columns).distinct(), batch_id)
 
 
-class OutlierAlerts(StreamJob):
+class OutlierAlerts(_OrderedQuoteJob):
     """Append an alert for each quote over four deviations from its series' last 90 arrivals."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -41,6 +51,7 @@ class OutlierAlerts(StreamJob):
         last_ids = recent.where(F.col("age") == 1).select(
             "series_id", F.col("quote_id").alias("last_quote_id")
         )
+        self._set_aside(batch, last_ids, batch_id)
         new = _unseen(clean_quotes(batch), last_ids).select("series_id", "quote_id", "price")
         with cached(new.unionByName(recent, allowMissingColumns=True)) as both:
             outliers = price_outliers(LongSeries.of(both, ["series_id"], ["quote_id"]))
@@ -50,13 +61,14 @@ class OutlierAlerts(StreamJob):
             # Spark applies this limit within each task first, so a busy series isn't gathered.
             newest_first = Window.partitionBy("series_id").orderBy(F.desc("quote_id"))
             aged = both.withColumn("age", F.dense_rank().over(newest_first))
-            self.recent.upsert(aged.where(F.col("age") < OUTLIER_WINDOW).distinct(), batch_id)
+            latest = aged.where(F.col("age") < OUTLIER_RULE.window).distinct()
+            self.recent.upsert(latest, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-class LateQuoteSplitter(StreamJob):
+class LateQuoteSplitter(_OrderedQuoteJob):
     """Send each quote once to ``on_time`` or, if it trails its series too far, to ``quarantine``.
 
     A quote is late if an earlier arrival of its series was quoted over ``max_lag_minutes`` after
@@ -76,8 +88,9 @@ class LateQuoteSplitter(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = partial(_unseen, progress=self.progress.read(before=batch_id))
-        series = LongSeries.of(batch, ["series_id"], ["quote_id"], prepare=unseen)
+        before = self.progress.read(before=batch_id)
+        self._set_aside(batch, before, batch_id)
+        series = LongSeries.of(batch, ["series_id"], ["quote_id"], lambda rows: _unseen(rows, before))
         compared = (
             series.fold(newest_in_batch=Fold(F.max, "quoted_at", BEFORE))
             .with_columns(newest_seen=F.greatest("newest_in_batch", "newest_quoted_at"))
@@ -100,7 +113,7 @@ class LateQuoteSplitter(StreamJob):
 
 
 def _unseen(quotes: DataFrame, progress: DataFrame) -> DataFrame:
-    """Join each series' progress, and drop the copies of quotes that earlier batches have had."""
+    """Join each series' progress, and keep the quotes that come after it."""
     last = F.col("last_quote_id")
     joined = quotes.join(progress, "series_id", "left")
     return joined.where(last.isNull() | (F.col("quote_id") > last))

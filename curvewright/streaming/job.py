@@ -88,6 +88,12 @@ def write_stateful(write: Callable[[DataFrame, int], bool], rows: DataFrame, bat
         rows.write.format("noop").mode("append").save()
 
 
+def append_if_any(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
+    """Append to a log that most batches have nothing for, without leaving empty folders."""
+    if not rows.isEmpty():
+        log.append(rows, batch_id)
+
+
 def first_sightings(stream: DataFrame, id_column: str) -> DataFrame:
     """Each id once over the life of the stream.
 

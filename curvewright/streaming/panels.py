@@ -1,9 +1,11 @@
 """Streams of panel rows, in which a market's dates never go back from one batch to the next.
 
 Spark keeps a small state per market. A row dated on or before the market's newest processed date
-is taken for a repeated delivery and changes nothing.
+is a repeated delivery, or has broken the order. It changes no result, and the columns that the job
+reads of it are kept in the table ``out_of_order``.
 """
 
+from abc import abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -24,53 +26,71 @@ from curvewright.operators.fx import RETURN_HORIZONS, VOL_WINDOWS, with_returns,
 from curvewright.operators.panel import clean_panel
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.schema import PANEL_KEY, SPREAD_LEGS
-from curvewright.streaming.job import StreamJob, write_stateful
+from curvewright.session import cached
+from curvewright.streaming.job import StreamJob, append_if_any, write_stateful
 
 
-class LiveVolatility(StreamJob):
+class _OrderedPanelJob(StreamJob):
+    """A job whose prepared stream marks the rows that came too late as ``is_behind``."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: str, inputs: Sequence[str]
+    ) -> None:
+        super().__init__(spark, folder)
+        self.inputs = inputs
+        self.output = self.log(name, schema)
+        self.out_of_order = self.log("out_of_order", _measure_schema(inputs))
+
+    @abstractmethod
+    def new_output(self, rows: DataFrame) -> DataFrame:
+        """What to append for the prepared rows of a batch that came in order."""
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            write_stateful(self.output.append, self.new_output(batch.where("NOT is_behind")), batch_id)
+            behind = batch.where("is_behind").select(*PANEL_KEY, *self.inputs)
+            append_if_any(self.out_of_order, behind, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.output.read()
+
+
+class LiveVolatility(_OrderedPanelJob):
     """Append each new day's returns and realised volatilities."""
 
     MEASURES = (*RETURN_HORIZONS, *VOL_WINDOWS)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.measures = self.log("fx_volatility", _measure_schema(self.MEASURES))
+        super().__init__(spark, folder, "fx_volatility", _measure_schema(self.MEASURES), ["fx_rate"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lookback = max(*RETURN_HORIZONS.values(), *VOL_WINDOWS.values())
-        return with_recent_rows(clean_panel(stream), ["fx_rate"], lookback)
+        return with_recent_rows(clean_panel(stream), self.inputs, lookback)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_rows = with_volatility(with_returns(batch)).where("is_new")
-        write_stateful(self.measures.append, new_rows.select(*PANEL_KEY, *self.MEASURES), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.measures.read()
+    def new_output(self, rows: DataFrame) -> DataFrame:
+        new_rows = with_volatility(with_returns(rows)).where("is_new")
+        return new_rows.select(*PANEL_KEY, *self.MEASURES)
 
 
-class LiveLeadLag(StreamJob):
+class LiveLeadLag(_OrderedPanelJob):
     """Append each day's lead-lag correlation once the five later days it needs have arrived."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.correlations = self.log("lead_lag", _measure_schema(LEAD_LAG_COLUMNS))
+        schema = _measure_schema(LEAD_LAG_COLUMNS)
+        super().__init__(spark, folder, "lead_lag", schema, [*SPREAD_LEGS, "fx_rate"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The rows still waiting, the window of the oldest of them, and that window's lag.
         lookback = SHIFT_ROWS + (LEAD_LAG_WINDOW - 1) + SHIFT_ROWS
-        return with_recent_rows(clean_panel(stream), [*SPREAD_LEGS, "fx_rate"], lookback)
+        return with_recent_rows(clean_panel(stream), self.inputs, lookback)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        signals = with_spread_and_return(batch)
+    def new_output(self, rows: DataFrame) -> DataFrame:
+        signals = with_spread_and_return(rows)
         marked = signals.withColumn("is_due", BY_MARKET.lead("is_new", SHIFT_ROWS))
-        due_rows = with_lead_lag(marked).where("is_due").select(*PANEL_KEY, *LEAD_LAG_COLUMNS)
-        write_stateful(self.correlations.append, due_rows, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.correlations.read()
+        return with_lead_lag(marked).where("is_due").select(*PANEL_KEY, *LEAD_LAG_COLUMNS)
 
 
-class RegimeAlerts(StreamJob):
+class RegimeAlerts(_OrderedPanelJob):
     """Append an alert whenever a curve enters another regime. Rows without a spread are skipped."""
 
     SCHEMA = (
@@ -79,36 +99,33 @@ class RegimeAlerts(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.alerts = self.log("regime_changes", self.SCHEMA)
+        super().__init__(spark, folder, "regime_changes", self.SCHEMA, ["spread_2s10s"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             with_spreads(clean_panel(stream))
-            .select(*PANEL_KEY, "spread_2s10s", "curve_regime")
+            .select(*PANEL_KEY, "spread_2s10s", F.col("curve_regime").alias("to_regime"))
             .withColumn("day", F.unix_date("obs_date"))
-            .where(F.col("curve_regime").isNotNull())
+            .where(F.col("to_regime").isNotNull())
             .groupBy("market_id")
             .applyInPandasWithState(
                 _track_regime,
-                self.SCHEMA,
+                f"{self.SCHEMA}, day int, is_behind boolean",
                 "last_day int, regime string, spell_rows bigint",
                 "append",
                 GroupStateTimeout.NoTimeout,
             )
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_stateful(self.alerts.append, batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    def new_output(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("day", "is_behind")
 
 
 def with_recent_rows(panel: DataFrame, columns: Sequence[str], lookback: int) -> DataFrame:
     """Put a market's last ``lookback`` rows in front of its new ones, which are marked ``is_new``.
 
-    Each batch can then go through the batch operators, so live and batch values are the same.
+    Each batch can then go through the batch operators, so live and batch values are the same. Rows
+    that are not later than those are passed on as ``is_behind``.
     """
     fields = ["day", *columns]
 
@@ -116,11 +133,12 @@ def with_recent_rows(panel: DataFrame, columns: Sequence[str], lookback: int) ->
         key: tuple[int], chunks: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         kept = dict(zip(fields, state.getOption or [[] for _ in fields]))
-        new = _unseen_rows(chunks, max(kept["day"], default=None))
+        behind, new = _split_after(chunks, max(kept["day"], default=None))
         rows = {name: [*kept[name], *new[name].tolist()] for name in fields}
         state.update(tuple(rows[name][-lookback:] for name in fields))
         is_new = np.arange(len(rows["day"])) >= len(kept["day"])
-        yield pd.DataFrame({"market_id": key[0], **rows, "is_new": is_new})
+        yield pd.DataFrame({"market_id": key[0], **rows, "is_new": is_new, "is_behind": False})
+        yield behind.assign(is_new=False, is_behind=True)
 
     values = ", ".join(f"{name} double" for name in columns)
     arrays = ", ".join(f"{name} array<double>" for name in columns)
@@ -129,12 +147,13 @@ def with_recent_rows(panel: DataFrame, columns: Sequence[str], lookback: int) ->
         .groupBy("market_id")
         .applyInPandasWithState(
             recall,
-            f"market_id bigint, day int, {values}, is_new boolean",
+            f"market_id bigint, day int, {values}, is_new boolean, is_behind boolean",
             f"day array<int>, {arrays}",
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .select("market_id", F.date_from_unix_date("day").alias("obs_date"), *columns, "is_new")
+        .withColumn("obs_date", F.date_from_unix_date("day"))
+        .drop("day")
     )
 
 
@@ -142,29 +161,27 @@ def _track_regime(
     key: tuple[int], chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     last_day, regime, spell_rows = state.getOption or (None, None, 0)
-    rows = _unseen_rows(chunks, last_day)
+    behind, rows = _split_after(chunks, last_day)
+    yield behind.assign(from_regime=regime, rows_in_previous=0, is_behind=True)
     if rows.empty:
         return
-    regimes = rows["curve_regime"].to_numpy()
+    regimes = rows["to_regime"].to_numpy()
     previous = np.append(regime or regimes[0], regimes[:-1])
     changes = np.flatnonzero(regimes != previous)
     spell_lengths = np.diff([-spell_rows, *changes, len(rows)])
     state.update((int(rows["day"].iloc[-1]), regimes[-1], int(spell_lengths[-1])))
-    yield pd.DataFrame(
-        {
-            "market_id": key[0],
-            "obs_date": rows["obs_date"].to_numpy()[changes],
-            "from_regime": previous[changes],
-            "to_regime": regimes[changes],
-            "spread_2s10s": rows["spread_2s10s"].to_numpy()[changes],
-            "rows_in_previous": spell_lengths[:-1],
-        }
+    yield rows.iloc[changes].assign(
+        from_regime=previous[changes], rows_in_previous=spell_lengths[:-1], is_behind=False
     )
 
 
-def _unseen_rows(chunks: Iterable[pd.DataFrame], last_day: int | None) -> pd.DataFrame:
+def _split_after(
+    chunks: Iterable[pd.DataFrame], last_day: int | None
+) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """A market's rows up to ``last_day`` and those after it, each day once and in order."""
     rows = pd.concat(chunks).drop_duplicates("day").sort_values("day")
-    return rows if last_day is None else rows[rows["day"] > last_day]
+    cut = 0 if last_day is None else rows["day"].searchsorted(last_day, side="right")
+    return rows.iloc[:cut], rows.iloc[cut:]
 
 
 def _measure_schema(measures: Sequence[str]) -> str:

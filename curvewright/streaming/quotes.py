@@ -1,6 +1,6 @@
 """Streams of quotes in any order: bars, sessions and the join of the two spread legs."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from curvewright.operators.quotes import (
     fresh_spreads,
     market_quotes,
     priced,
+    quote_date,
 )
 from curvewright.operators.timeline import Timeline
 from curvewright.schema import SPREAD_LEGS
@@ -108,12 +109,13 @@ class SpreadJoin(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame) -> None:
         super().__init__(spark, folder)
         self.catalog = catalog
-        # With the time among its keys, a time filter on this table reaches the Parquet files.
+        # Each file holds few dates, and a filter on this key skips the files of all the others.
         self.legs = self.table(
             "legs",
             "quote_id bigint, market_id bigint, series_name string, quoted_at timestamp_ntz, "
-            "price double",
-            QUOTE_ORDER,
+            "price double, quote_date date",
+            ["quote_date", "quote_id"],
+            is_clustered=True,
         )
         self.spreads = self.table(
             "spreads",
@@ -124,20 +126,17 @@ class SpreadJoin(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         new_legs = market_quotes(batch, self.catalog, SPREAD_LEGS).drop("series_id").distinct()
-        with cached(new_legs) as arrivals:
-            earliest, newest = arrivals.agg(F.min("quoted_at"), F.max("quoted_at")).first()
-            if earliest is None:
+        with cached(new_legs.withColumn("quote_date", quote_date())) as arrivals:
+            # A new quote can change the 10-year quotes up to one slot later, and those need the
+            # 2-year quotes from one slot earlier. The calendar bounds the list of their dates.
+            needed, affected = _slots(arrivals, offsets=(-1, 0, 1)), _slots(arrivals, offsets=(0, 1))
+            dates = [row.slot for row in needed.select(F.col("slot").cast("date")).distinct().collect()]
+            if not dates:
                 return
             self.legs.upsert(arrivals, batch_id)
-            # A new quote can change the 10-year quotes up to one slot later, and those need the
-            # 2-year quotes from one slot earlier.
-            recent = self.legs.read().where(
-                _quoted_between(earliest - MAX_PARTNER_AGE, newest + MAX_PARTNER_AGE)
-            )
-            with cached(_near(recent, arrivals, slot_offsets=(-1, 0, 1))) as context:
-                spreads = fresh_spreads(context)
-                affected = spreads.where(_quoted_between(earliest, newest + MAX_PARTNER_AGE))
-                self.spreads.upsert(_near(affected, arrivals, slot_offsets=(0, 1)), batch_id)
+            on_dates = self.legs.read().where(F.col("quote_date").isin(dates))
+            with cached(_in_slots(on_dates, needed)) as context:
+                self.spreads.upsert(_in_slots(fresh_spreads(context), affected), batch_id)
 
     def result(self) -> DataFrame:
         return self.spreads.read()
@@ -152,15 +151,16 @@ def _aggregate_windows(stream: DataFrame, minutes: int, *aggregates: Column) ->
     )
 
 
-def _quoted_between(start: datetime, end: datetime) -> Column:
-    bounds = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in (start, end))
-    return F.col("quoted_at").between(*bounds)
+def _slot() -> Column:
+    return slot_start("quoted_at", MAX_PARTNER_AGE // timedelta(minutes=1))
+
+
+def _slots(arrivals: DataFrame, offsets: tuple[int, ...]) -> DataFrame:
+    """Each market's slots that lie the given numbers of slots after one of its arrivals."""
+    shifted = F.array(*(_slot() + offset * MAX_PARTNER_AGE for offset in offsets))
+    return arrivals.select("market_id", F.explode(shifted).alias("slot")).distinct()
 
 
-def _near(quotes: DataFrame, arrivals: DataFrame, slot_offsets: tuple[int, ...]) -> DataFrame:
-    """The quotes that lie the given numbers of slots after some arrival of their market."""
-    slot = slot_start("quoted_at", MAX_PARTNER_AGE // timedelta(minutes=1))
-    shifted = F.array(*(slot + offset * MAX_PARTNER_AGE for offset in slot_offsets))
-    wanted = arrivals.select("market_id", F.explode(shifted).alias("slot")).distinct()
-    nearby = quotes.withColumn("slot", slot).join(wanted, ["market_id", "slot"], "left_semi")
+def _in_slots(quotes: DataFrame, slots: DataFrame) -> DataFrame:
+    nearby = quotes.withColumn("slot", _slot()).join(slots, ["market_id", "slot"], "left_semi")
     return nearby.select(*quotes.columns)

@@ -82,7 +82,6 @@ class CurveBoard(StreamJob):
             f"market_id bigint, yield_2y {record}, yield_10y {record}",
             ["market_id"],
             merge={leg: F.max(leg) for leg in SPREAD_LEGS},
-            max_deltas=0,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewright.operators.observations import CATALOG_COLUMNS
-from curvewright.streaming.job import StreamJob
+from curvewright.session import cached
+from curvewright.streaming.job import StreamJob, append_if_any
 
 # Five business days and the weekend among them.
 MAX_SILENCE = timedelta(days=7)
@@ -59,7 +60,10 @@ class SilenceWatch(StreamJob):
             F.col("last_received_at").alias("heard_before"),
             F.col("is_silent").alias("was_silent"),
         )
-        self.status.upsert(self._changed_status(batch, before), batch_id)
+        with cached(self._changed_status(batch, before)) as changes:
+            if self.status.version() < batch_id and changes.isEmpty():
+                return
+            self.status.upsert(changes, batch_id)
         # Alerts come from the stored status, so a repeated batch ignores that the clock has moved.
         turned = (
             self.status.read()
@@ -69,8 +73,7 @@ class SilenceWatch(StreamJob):
         )
         event = F.when(F.col("is_silent"), "raised").otherwise("cleared").alias("event")
         alerts = turned.select(*CATALOG_COLUMNS, event, "last_received_at", "checked_at")
-        if not alerts.isEmpty():
-            self.alerts.append(alerts, batch_id)
+        append_if_any(self.alerts, alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -4,6 +4,8 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +14,7 @@ from curvewright.plans import (
     curve,
     daily,
     estimates,
+    evaluation,
     feeds,
     fx,
     incremental,
@@ -34,6 +37,7 @@ JOB_MODULES = (
     curve,
     fx,
     cross_market,
+    evaluation,
     intraday,
     streams,
     estimates,
@@ -68,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
             if option.kind is option.KEYWORD_ONLY:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
-                    type=date.fromisoformat if option.annotation is date else str,
                     default=option.default,
                     help=f"default: {option.default}" if option.default else None,
+                    **_conversion(option.annotation),
                 )
     return parser
 
@@ -85,3 +89,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(target)
     else:
         result.show(truncate=False)
+
+
+def _conversion(annotation: object) -> dict:
+    """How to read an option of this type. A sequence takes one or more values."""
+    if isinstance(annotation, UnionType):
+        return _conversion(get_args(annotation)[0])
+    if get_origin(annotation) is Sequence:
+        return _conversion(get_args(annotation)[0]) | {"nargs": "+"}
+    return {"type": date.fromisoformat if annotation is date else annotation}

@@ -1,5 +1,7 @@
 """How a market's yield curve and its exchange rate move together."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,44 +32,65 @@ LEAD_LAG_COLUMNS = ("spread_lag5", "fx_return_fwd5", "lead_lag_correlation")
 CROSS_MARKET_COLUMNS = ("corr_spread_fx_60d", *LEAD_LAG_COLUMNS)
 
 
+class LeadLag(NamedTuple):
+    """Correlate the spread ``lag`` rows back with the return ``lead`` rows ahead, over a window.
+
+    With ``lead=0`` the correlation uses nothing that is unknown on the row's own date.
+    """
+
+    lag: int = SHIFT_ROWS
+    lead: int = SHIFT_ROWS
+    window: int = LEAD_LAG_WINDOW
+    min_pairs: int = LEAD_LAG_MIN_PAIRS
+
+
+LEAD_LAG = LeadLag()
+
+
 def with_spread_and_return(panel: DataFrame) -> DataFrame:
     """Add the two signals that this module compares, ``spread_2s10s`` and ``return_daily``."""
     return with_returns(panel.withColumn("spread_2s10s", spread_2s10s()), {"return_daily": 1})
 
 
-def with_same_day_correlation(signals: DataFrame) -> DataFrame:
-    """Add ``corr_spread_fx_60d``, between the spread's level and the same day's return."""
+def with_same_day_correlation(
+    signals: DataFrame, window: int = SAME_DAY_WINDOW, min_pairs: int = SAME_DAY_MIN_PAIRS
+) -> DataFrame:
+    """Add ``corr_spread_fx_60d``, between the spread's level and the same day's return.
+
+    The number in the column's name is the ``window``.
+    """
+    name = f"corr_spread_fx_{window}d"
     return with_rolling_correlation(
-        signals,
-        BY_MARKET,
-        "corr_spread_fx_60d",
-        "spread_2s10s",
-        "return_daily",
-        SAME_DAY_WINDOW,
-        SAME_DAY_MIN_PAIRS,
+        signals, BY_MARKET, name, "spread_2s10s", "return_daily", window, min_pairs
     )
 
 
-def with_lead_lag(signals: DataFrame) -> DataFrame:
-    """Add the spread five rows back, the daily return five rows ahead, and their correlation.
+def with_lead_lag(signals: DataFrame, settings: LeadLag = LEAD_LAG) -> DataFrame:
+    """Add the earlier spread, the later daily return, and their ``lead_lag_correlation``.
 
-    The two values lie ten rows apart, and the second is not known on the row's own date.
+    The first two are named after their shifts, by default ``spread_lag5`` and ``fx_return_fwd5``.
+    These lie ten rows apart, and the second is not known on the row's own date.
     """
     shifts = {
-        "spread_lag5": BY_MARKET.lag("spread_2s10s", SHIFT_ROWS),
-        "fx_return_fwd5": BY_MARKET.lead("return_daily", SHIFT_ROWS),
+        f"spread_lag{settings.lag}": BY_MARKET.lag("spread_2s10s", settings.lag),
+        f"fx_return_fwd{settings.lead}": BY_MARKET.lead("return_daily", settings.lead),
     }
     shifted = signals.withColumns(shifts)
     return with_rolling_correlation(
-        shifted, BY_MARKET, "lead_lag_correlation", *shifts, LEAD_LAG_WINDOW, LEAD_LAG_MIN_PAIRS
+        shifted, BY_MARKET, "lead_lag_correlation", *shifts, settings.window, settings.min_pairs
     )
 
 
-def cross_market_table(panel: DataFrame) -> DataFrame:
+def cross_market_table(
+    panel: DataFrame,
+    window: int = SAME_DAY_WINDOW,
+    min_pairs: int = SAME_DAY_MIN_PAIRS,
+    lead_lag: LeadLag = LEAD_LAG,
+) -> DataFrame:
     """The rolling correlations of every market and date."""
-    signals = with_spread_and_return(panel)
-    correlated = with_lead_lag(with_same_day_correlation(signals))
-    return correlated.select(*PANEL_KEY, *CROSS_MARKET_COLUMNS)
+    signals = with_spread_and_return(panel).select(*PANEL_KEY, "spread_2s10s", "return_daily")
+    correlated = with_lead_lag(with_same_day_correlation(signals, window, min_pairs), lead_lag)
+    return correlated.drop("spread_2s10s", "return_daily")
 
 
 def signals_on_curve_dates(values: DataFrame, catalog: DataFrame) -> DataFrame:

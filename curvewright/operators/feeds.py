@@ -2,12 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvewright.functions.dates import weekdays_between
 from curvewright.functions.numeric import finite, is_finite
 from curvewright.functions.parsing import parse_date, parse_number
 from curvewright.operators.columns import with_columns_once
+from curvewright.operators.observations import CATALOG_COLUMNS, label_series
+from curvewright.operators.timeline import Timeline
 from curvewright.schema import OBSERVATION_KEY
 from curvewright.sources.replies import parse_replies, requested_values
 
@@ -100,6 +103,54 @@ def feed_health(replies: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_replies") / day_total)
 
 
+def refetch_plan(catalog: DataFrame, replies: DataFrame, start: date, end: date) -> DataFrame:
+    """The runs of dates in the range that no usable reply of a catalogued series has covered.
+
+    A reply with one good element covers all the dates that it was asked for. ``n_attempts`` counts
+    the other replies that asked for a date of the run. One sweep along the dates on which ranges
+    open or close finds both, so a series costs a row per calendar day at most, however many replies.
+    """
+    is_good = F.isnotnull("obs_date") & is_finite("number")
+    usable = _typed_elements(replies).where(is_good).select("payload_id", F.lit(1).alias("usable"))
+    first, last = F.greatest("start_date", F.lit(start)), F.least("end_date", F.lit(end))
+    covers = F.zeroifnull("usable")
+
+    def edge(day: Column, **steps: Column) -> Column:
+        fields = {"from_date": day, "cover": 0, "opened": 0, "closed": 0} | steps
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    opening = edge(first, cover=covers, opened=1 - covers)
+    closing = edge(last + 1, cover=-covers, closed=1 - covers)
+    edges = (
+        replies.select("payload_id", "series_id", "start_date", "end_date")
+        .distinct()
+        .where(first <= last)
+        .join(usable.distinct(), "payload_id", "left")
+        .select("series_id", F.inline(F.array(opening, closing)))
+        .union(catalog.select("series_id", F.inline(F.array(edge(F.lit(start))))))
+        .groupBy("series_id", "from_date")
+        .agg(*(F.sum(name).alias(name) for name in ("cover", "opened", "closed")))
+    )
+    days = Timeline(("series_id",), "from_date")
+    running = {name: F.sum(name).over(days.so_far) for name in ("cover", "opened", "closed")}
+    gaps = (
+        edges.where(F.col("from_date") <= end)
+        .withColumns({**running, "to_date": F.coalesce(days.lead("from_date") - 1, F.lit(end))})
+        .withColumn("gap", F.count_if(F.col("cover") > 0).over(days.so_far))
+        .where(F.col("cover") == 0)
+        .groupBy("series_id", "gap")
+        .agg(
+            F.min("from_date").alias("from_date"),
+            F.max("to_date").alias("to_date"),
+            (F.max("opened") - F.min("closed")).alias("n_attempts"),
+        )
+    )
+    n_weekdays = weekdays_between(F.col("from_date") - 1, "to_date").alias("n_weekdays")
+    return label_series(gaps, catalog).select(
+        *CATALOG_COLUMNS, "from_date", "to_date", n_weekdays, "n_attempts"
+    )
+
+
 def _typed_elements(replies: DataFrame) -> DataFrame:
     return with_columns_once(
         requested_values(replies), obs_date=parse_date("raw_date"), number=parse_number("raw_value")

@@ -4,6 +4,7 @@ A series that is polled all day repeats its dates without limit. Every operator
 starts with an aggregation, which shrinks such a series before anything is shuffled or joined.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,11 @@ def within(rows: DataFrame, start: date, end: date) -> DataFrame:
     return rows.where(F.col("obs_date").between(start, end))
 
 
+def of_series(rows: DataFrame, series_ids: Sequence[str] | None) -> DataFrame:
+    """The rows of these series, or all rows for None. The filter reaches the scan."""
+    return rows if series_ids is None else rows.where(F.col("series_id").isin(list(series_ids)))
+
+
 def label_series(rows: DataFrame, catalog: DataFrame, *names: str) -> DataFrame:
     """Keep the rows of catalogued series, or of those called ``names``, and add market and name.
 
@@ -56,7 +62,7 @@ def current_values(records: DataFrame) -> DataFrame:
     infinity does win, and leaves a null.
     """
     return (
-        _usable(records)
+        usable_records(records)
         .groupBy(*OBSERVATION_KEY)
         .agg(
             finite(F.max_by("obs_value", "record_id")).alias("obs_value"),
@@ -174,7 +180,7 @@ def curve_as_known(
     known_on = F.greatest(F.col("received_at").cast("date"), "obs_date")
     first_known = F.greatest(F.add_months(month_start(known_on), 1), F.lit(first_cutoff))
     news = (
-        _usable(records)
+        usable_records(records)
         .groupBy("series_id", first_known.alias("cutoff_date"))
         .agg(newest_record().alias("record"))
         .transform(label_series, catalog, *SPREAD_LEGS)
@@ -190,5 +196,6 @@ def curve_as_known(
     return unpack_legs(known, "market_id", "cutoff_date")
 
 
-def _usable(records: DataFrame) -> DataFrame:
+def usable_records(records: DataFrame) -> DataFrame:
+    """The records that have a date and a value, be it NaN or infinite."""
     return records.where(F.col("obs_date").isNotNull() & F.col("obs_value").isNotNull())

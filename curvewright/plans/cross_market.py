@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curvewright.operators import cross_market, peers
+from curvewright.operators.cross_market import LEAD_LAG, LeadLag
 from curvewright.plans.inputs import read_catalog, read_current_values, read_histories
 from curvewright.schema import PANEL_KEY
 from curvewright.sources.tables import read_table
 
 
-def cross_market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_market_analysis(
+    spark: SparkSession, data_dir: str, *, lag: int = LEAD_LAG.lag, lead: int = LEAD_LAG.lead
+) -> DataFrame:
     """Rolling same-day and lead-lag correlation of the 2s10s spread with daily returns."""
-    return cross_market.cross_market_table(read_histories(spark, data_dir))
+    panel = read_histories(spark, data_dir)
+    return cross_market.cross_market_table(panel, lead_lag=LeadLag(lag, lead))
 
 
 def rolling_corr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +79,9 @@ def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currency blocs: peers linked, directly or through others, by highly correlated returns."""
     markets = read_table(spark, data_dir, "markets")
     return peers.currency_blocs(read_histories(spark, data_dir), markets)
+
+
+def strongest_peers(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """Each market's five peers whose returns are the most correlated with its own."""
+    markets = read_table(spark, data_dir, "markets")
+    return peers.strongest_peers(read_histories(spark, data_dir), markets, count)

@@ -17,8 +17,11 @@ def approx_vol_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_move_quantiles(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a summary of each series' moves per day, and estimate their tails from those alone."""
-    path = f"{output_dir or new_folder(spark, 'moves')}/daily_move_summaries"
+    """Store a summary of each series' moves per day, and estimate their tails from those alone.
+
+    Each run writes a new folder ``daily_move_summaries-<time>``.
+    """
+    path = new_folder(spark, "daily_move_summaries", output_dir)
     summaries = sketches.daily_move_summaries(read_table(spark, data_dir, "quotes"))
     summaries.write.parquet(path)
     return sketches.move_quantiles(spark.read.schema(sketches.MOVE_SUMMARY_SCHEMA).parquet(path))

@@ -1,13 +1,15 @@
 """Jobs over the provider's replies."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewright.operators import feeds
+from curvewright.operators.observations import of_series
 from curvewright.operators.panel import fill_panel
-from curvewright.plans.inputs import AS_OF, START, read_catalog, read_feed_panel
+from curvewright.plans.inputs import START, or_today, read_catalog, read_feed_panel
 from curvewright.session import new_folder
 from curvewright.sources.replies import all_values, land_replies, read_landed_replies
 from curvewright.sources.tables import read_replies, read_table
@@ -25,10 +27,10 @@ def clean_observations(
 ) -> DataFrame:
     """Type and validate every element of every reply, and set the bad ones aside.
 
-    One pass writes the new folders ``elements/area=accepted`` and ``elements/area=quarantine``.
+    Each run writes ``area=accepted`` and ``area=quarantine`` to a new folder ``elements-<time>``.
     Quarantined elements keep their raw text, so that they can be taken up with the provider.
     """
-    path = f"{output_dir or new_folder(spark, 'cleaned')}/elements"
+    path = new_folder(spark, "elements", output_dir)
     is_rejected = F.col("verdict").isin(*feeds.REJECTED)
     raw_text = {name: F.when(is_rejected, F.col(name)) for name in ("raw_date", "raw_value")}
     area = F.when(is_rejected, "quarantine").otherwise("accepted")
@@ -39,17 +41,26 @@ def clean_observations(
 
 
 def load_series(
-    spark: SparkSession, data_dir: str, *, start: date = START, end: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    series_ids: Sequence[str] | None = None,
+    start: date = START,
+    end: date | None = None,
 ) -> DataFrame:
-    """One clean observation per series and date in the range, from the latest reply to give one."""
-    return feeds.load_observations(read_replies(spark, data_dir), start, end).drop("payload_id")
+    """One clean observation per series and date in the range, from the latest reply to give one.
+
+    With ``series_ids``, only the replies of those series are read and parsed.
+    """
+    replies = of_series(read_replies(spark, data_dir), series_ids)
+    return feeds.load_observations(replies, start, or_today(end)).drop("payload_id")
 
 
 def market_dataset(
-    spark: SparkSession, data_dir: str, *, start: date = START, end: date = AS_OF
+    spark: SparkSession, data_dir: str, *, start: date = START, end: date | None = None
 ) -> DataFrame:
     """Each market's six feeds as one date-aligned panel, with short gaps filled."""
-    return fill_panel(read_feed_panel(spark, data_dir, start, end))
+    return fill_panel(read_feed_panel(spark, data_dir, start, or_today(end)))
 
 
 def missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +71,17 @@ def missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of served, failed, unreadable and empty replies."""
     return feeds.feed_health(read_replies(spark, data_dir))
+
+
+def refetch_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    series_ids: Sequence[str] | None = None,
+    start: date = START,
+    end: date | None = None,
+) -> DataFrame:
+    """The date ranges to ask the provider for next: those that no usable reply has covered."""
+    catalog = of_series(read_catalog(spark, data_dir), series_ids)
+    replies = of_series(read_replies(spark, data_dir), series_ids)
+    return feeds.refetch_plan(catalog, replies, start, or_today(end))

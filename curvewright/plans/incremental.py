@@ -1,24 +1,31 @@
 """Stored tables that are brought up to date by upserts instead of being rebuilt."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewright.operators.curve import CURVE_COLUMNS, with_curve_measures
 from curvewright.operators.feeds import load_observations
+from curvewright.operators.history import past_reports, vintages
 from curvewright.operators.observations import label_series
 from curvewright.operators.panel import RECORD_CELLS, align_records, fill_panel, record_values
+from curvewright.operators.report import REPORT_SCHEMA
 from curvewright.operators.timeline import BY_MARKET
-from curvewright.plans.inputs import AS_OF, START, read_catalog, read_current_values
-from curvewright.schema import OBSERVATION_KEY, PANEL_KEY, SERIES
-from curvewright.session import new_folder
-from curvewright.sources.stored import VERSION, KeyedTable
+from curvewright.plans.inputs import START, or_today, read_catalog, read_current_values
+from curvewright.schema import OBSERVATION_KEY, PANEL_KEY, SERIES, TABLES
+from curvewright.session import cached, new_folder
+from curvewright.sources.stored import VERSION, BatchLog, KeyedTable
 from curvewright.sources.tables import read_replies, read_table
 
 
 class ObservationStore:
-    """One value per series and date, with what the last load did to it."""
+    """One value per series and date, with what the last load did to it.
+
+    A merge writes only the rows that it inserts or updates. To tell the rows that it left unchanged
+    from those it lacked, it also notes the load's dates, as one array per series.
+    """
 
     SCHEMA = (
         "series_id string, obs_date date, obs_value double, previous_value double, "
@@ -27,37 +34,95 @@ class ObservationStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, self.SCHEMA, OBSERVATION_KEY)
+        self.loads = KeyedTable(
+            spark, f"{path}/loaded_dates", "series_id string, dates array<date>", ["series_id"]
+        )
 
     def merge(self, load: DataFrame) -> None:
         """Insert or update the rows of ``load``. A null there replaces a stored value too."""
+        version = max(self.table.version(), self.loads.version()) + 1
         stored = self.table.read().select(
             *OBSERVATION_KEY, F.col("obs_value").alias("previous_value"), F.lit(True).alias("found")
         )
-        change_kind = (
-            F.when(F.isnull("found"), "inserted")
-            .when(F.equal_null("obs_value", "previous_value"), "unchanged")
-            .otherwise("updated")
-        )
-        matched = load.join(stored.hint("merge"), OBSERVATION_KEY, "left")
-        self.table.upsert(
-            matched.select(
-                *OBSERVATION_KEY, "obs_value", "previous_value", change_kind.alias("change_kind")
+        is_new = F.isnull("found")
+        change_kind = F.when(is_new, "inserted").otherwise("updated").alias("change_kind")
+        with cached(load.select(*OBSERVATION_KEY, "obs_value")) as values:
+            dates = values.groupBy("series_id").agg(F.collect_list("obs_date").alias("dates"))
+            self.loads.upsert(dates, version)
+            changes = (
+                values.join(stored.hint("merge"), OBSERVATION_KEY, "left")
+                .where(is_new | ~F.equal_null("obs_value", "previous_value"))
+                .select(*OBSERVATION_KEY, "obs_value", "previous_value", change_kind)
             )
-        )
+            self.table.upsert(changes, version)
 
     def read(self) -> DataFrame:
         """The table, in which a row that the last load lacked is ``kept``."""
         version = self.table.version()
-        is_kept = F.col(VERSION) < version
-        previous_value = F.when(is_kept, F.col("obs_value")).otherwise(F.col("previous_value"))
-        change_kind = F.when(is_kept, "kept").otherwise(F.col("change_kind"))
+        is_older = F.col(VERSION) < version
+        loaded = self.loads.read_with_version(before=version + 1).where(~is_older)
+        keys = loaded.select("series_id", F.explode("dates").alias("obs_date"))
+        untouched = F.when(F.col("was_loaded"), "unchanged").otherwise("kept")
+        audit = {
+            "previous_value": F.when(is_older, F.col("obs_value")).otherwise(F.col("previous_value")),
+            "change_kind": F.when(is_older, untouched).otherwise(F.col("change_kind")),
+        }
         return (
             self.table.read_with_version(before=version + 1)
-            .withColumns({"previous_value": previous_value, "change_kind": change_kind})
-            .drop(VERSION)
+            .join(keys.withColumn("was_loaded", F.lit(True)).hint("merge"), OBSERVATION_KEY, "left")
+            .withColumns(audit)
+            .drop(VERSION, "was_loaded")
         )
 
 
+class VintageStore:
+    """Every value that each series and date has held, and from when to when.
+
+    A late record can land inside a version and split it, so the store also keeps the records, with
+    their ids as keys. A merge rebuilds only the histories of the series and dates that it touches.
+    More records never make fewer versions, so the new rows replace all the old ones.
+    """
+
+    SCHEMA = (
+        "series_id string, obs_date date, version_no bigint, obs_value double, n_records bigint, "
+        "record_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    )
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = KeyedTable(spark, path, self.SCHEMA, [*OBSERVATION_KEY, "version_no"])
+        self.records = KeyedTable(spark, f"{path}/records", TABLES["observations"], ["record_id"])
+
+    def merge(self, records: DataFrame) -> None:
+        """Take in records of any ids and dates. Merging them again changes nothing."""
+        self.records.upsert(records.distinct())
+        touched = records.select(*OBSERVATION_KEY).distinct()
+        self.table.upsert(vintages(self.records.read().join(touched, OBSERVATION_KEY, "left_semi")))
+
+
+class ReportHistory:
+    """The summary reports of past daily runs, by their ``as_of_date``.
+
+    Reports are appended with the number of their run, and count once ``runs`` names that number for
+    their date. So a date's reports are replaced all together or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.reports = BatchLog(spark, path, f"as_of_date date, {REPORT_SCHEMA}, run bigint")
+        self.runs = KeyedTable(spark, f"{path}/runs", "as_of_date date, run bigint", ["as_of_date"])
+
+    def replace(self, reports: DataFrame, as_of_dates: Sequence[date]) -> None:
+        """Make ``reports`` the only ones of these dates, and keep those of all other dates."""
+        run = self.reports.version() + 1
+        self.reports.append(reports.withColumn("run", F.lit(run).cast("bigint")), run)
+        rows = [(day, run) for day in set(as_of_dates)]
+        self.runs.upsert(self.runs.spark.createDataFrame(rows, self.runs.schema).coalesce(1))
+
+    def read(self) -> DataFrame:
+        """The current reports. The calendar bounds the table of runs, which is broadcast."""
+        current = F.broadcast(self.runs.read())
+        return self.reports.read().join(current, ["as_of_date", "run"], "left_semi").drop("run")
+
+
 class CurveStore:
     """The yield-curve analysis of the record log.
 
@@ -119,7 +184,7 @@ def upsert_observations(
     data_dir: str,
     *,
     start: date = START,
-    end: date = AS_OF,
+    end: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge a fresh load of replies into the stored observations, and show what changed.
@@ -129,7 +194,7 @@ def upsert_observations(
     store = ObservationStore(spark, f"{output_dir or new_folder(spark, 'store')}/observations")
     if not store.table.exists():
         store.merge(read_current_values(spark, data_dir))
-    store.merge(load_observations(read_replies(spark, data_dir), start, end))
+    store.merge(load_observations(read_replies(spark, data_dir), start, or_today(end)))
     return store.read()
 
 
@@ -137,7 +202,7 @@ def refresh_curve_table(
     spark: SparkSession,
     data_dir: str,
     *,
-    since: date = date(2024, 6, 1),
+    since: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the stored curve table with the records received from ``since`` on.
@@ -146,9 +211,60 @@ def refresh_curve_table(
     """
     store = CurveStore(spark, f"{output_dir or new_folder(spark, 'store')}/curves")
     records, catalog = read_table(spark, data_dir, "observations"), read_catalog(spark, data_dir)
-    is_new = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
+    is_new = _received_since(since)
     if not store.table.exists():
         store.refresh(records.where(~is_new), catalog)
     store.refresh(records.where(is_new), catalog)
     measures = ("spread_2s10s", "curve_regime", "spread_2s10s_zscore", "days_inverted")
     return store.read().select(*PANEL_KEY, *measures, "change_kind")
+
+
+def observation_vintages(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the records received from ``since`` on into the stored history of every value.
+
+    A history that doesn't exist yet is first built from the records received before that day.
+    """
+    store = VintageStore(spark, f"{output_dir or new_folder(spark, 'store')}/vintages")
+    records, is_new = read_table(spark, data_dir, "observations"), _received_since(since)
+    if not store.table.exists():
+        store.merge(records.where(~is_new))
+    store.merge(records.where(is_new))
+    return store.table.read()
+
+
+def report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of_dates: Sequence[date] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the report that each past day's run would have written, and return the whole history.
+
+    The result sums up the 18 stored quality measures as the worst null rate, the worst staleness
+    and the number of outliers.
+    """
+    as_of_dates = as_of_dates or [date.today()]
+    history = ReportHistory(spark, f"{output_dir or new_folder(spark, 'store')}/reports")
+    records, catalog = read_table(spark, data_dir, "observations"), read_catalog(spark, data_dir)
+    history.replace(past_reports(records, catalog, as_of_dates), as_of_dates)
+
+    def of_all_series(measure: str) -> list[Column]:
+        return [F.col(f"data_quality.{name}_{measure}") for name in SERIES]
+
+    return history.read().select(
+        "as_of_date",
+        "market_id",
+        "report_date",
+        "yield_curve.*",
+        "fx.*",
+        F.greatest(*of_all_series("null_pct")).alias("max_null_pct"),
+        F.greatest(*of_all_series("days_stale")).alias("max_days_stale"),
+        sum(of_all_series("outliers")).alias("n_outliers"),
+    )
+
+
+def _received_since(day: date | None) -> Column:
+    return F.col("received_at") >= F.lit(or_today(day)).cast("timestamp_ntz")

@@ -10,9 +10,13 @@ from curvewright.operators.panel import align_panel, clean_panel
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.sources.tables import read_replies, read_table
 
-# The default reporting period is fixed, so that a job gives the same result whenever it is run.
+# Where a range of dates begins unless the caller says otherwise. It ends today.
 START = date(2020, 1, 1)
-AS_OF = date(2024, 6, 30)
+
+
+def or_today(day: date | None) -> date:
+    """The date that the caller gave, or else today's."""
+    return day or date.today()
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +29,10 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_panel(read_table(spark, data_dir, "market_panel"))
 
 
-def read_histories(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+def read_histories(spark: SparkSession, data_dir: str, end: date | None = None) -> DataFrame:
     """The cleaned ``market_panel`` with each market's rows together, optionally up to a date."""
     panel = read_panel(spark, data_dir)
-    return BY_MARKET.colocate(panel.where(panel["obs_date"] <= as_of) if as_of else panel)
+    return BY_MARKET.colocate(panel.where(panel["obs_date"] <= end) if end else panel)
 
 
 def read_current_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that fit models to the panels."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from curvewright.models.hidden_regimes import fit_hidden_regimes
 from curvewright.models.nelson_siegel import fit_nelson_siegel
 from curvewright.models.shapes import cluster_curve_shapes
 from curvewright.models.vol_forecast import forecast_volatility
-from curvewright.plans.inputs import read_histories, read_panel
+from curvewright.plans.inputs import or_today, read_histories, read_panel
 from curvewright.sources.tables import read_table
 
 
@@ -51,15 +51,19 @@ def curve_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recession_probability(
-    spark: SparkSession, data_dir: str, *, train_before: date = date(2022, 1, 1)
+    spark: SparkSession, data_dir: str, *, train_before: date | None = None
 ) -> DataFrame:
     """The chance of recession twelve months ahead, for every market and month."""
-    labels = read_table(spark, data_dir, "recession_months")
-    return classifiers.recession_probability(read_panel(spark, data_dir), labels, train_before)
+    panel, labels = read_panel(spark, data_dir), read_table(spark, data_dir, "recession_months")
+    return classifiers.recession_probability(panel, labels, or_today(train_before))
 
 
 def fx_direction_model(
-    spark: SparkSession, data_dir: str, *, train_before: date = date(2023, 7, 1)
+    spark: SparkSession, data_dir: str, *, train_before: date | None = None
 ) -> DataFrame:
-    """The chance that the exchange rate rises next day, for the dates after the training period."""
+    """The chance that the exchange rate rises next day, for the dates after the training period.
+
+    By default that period ends a year before today.
+    """
+    train_before = train_before or date.today() - timedelta(days=365)
     return classifiers.fx_direction(read_histories(spark, data_dir), train_before)

@@ -1,26 +1,31 @@
 """Data-quality jobs."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curvewright.operators import quality
+from curvewright.operators.history import score_outlier_rules
 from curvewright.operators.panel import clean_panel
+from curvewright.operators.quality import OUTLIER_RULE, OutlierRule
 from curvewright.operators.timeline import BY_MARKET, BY_MARKET_SERIES
 from curvewright.plans.inputs import (
-    AS_OF,
     START,
+    or_today,
+    read_catalog,
     read_current_values,
     read_feed_panel,
     read_histories,
 )
-from curvewright.sources.tables import table_path
+from curvewright.sources.tables import read_table, table_path
 
 
 def quality_report(
-    spark: SparkSession, data_dir: str, *, start: date = START, end: date = AS_OF
+    spark: SparkSession, data_dir: str, *, start: date = START, end: date | None = None
 ) -> DataFrame:
     """The null rate, outlier count and staleness of every market's six feeds."""
+    end = or_today(end)
     counts = quality.quality_counts(read_feed_panel(spark, data_dir, start, end))
     return quality.quality_report(counts, end)
 
@@ -37,10 +42,12 @@ def outlier_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(*BY_MARKET_SERIES.keys, "outliers")
 
 
-def staleness(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Calendar days from each panel series' last filled value to ``as_of``."""
-    counts = quality.coverage_counts(read_histories(spark, data_dir, as_of))
-    return counts.select(*BY_MARKET_SERIES.keys, quality.days_stale(as_of))
+def staleness(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
+    """Calendar days from each panel series' last filled value to ``as_of``.
+
+    Every market has six rows. A series without a value by then has a null.
+    """
+    return quality.staleness(read_histories(spark, data_dir), or_today(as_of))
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +55,17 @@ def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_alerts(quality.quality_counts(read_histories(spark, data_dir)))
 
 
-def rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: int = OUTLIER_RULE.window,
+    min_values: int = OUTLIER_RULE.min_values,
+    deviations: float = OUTLIER_RULE.deviations,
+) -> DataFrame:
     """The panel values that lie more than four deviations from their 90-row mean."""
-    return quality.outlier_cells(read_histories(spark, data_dir))
+    rule = OutlierRule(window, min_values, deviations)
+    return quality.outlier_cells(read_histories(spark, data_dir), rule)
 
 
 def rolling_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +88,21 @@ def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     # Under the declared schema, a column that the files lack would pass for one full of nulls.
     as_stored = spark.read.parquet(table_path(data_dir, "market_panel"))
     return quality.validate_panel(BY_MARKET.colocate(clean_panel(as_stored)))
+
+
+def outlier_rule_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    windows: Sequence[int] = (30, 90, 250),
+    minimums: Sequence[int] = (10, 10, 30),
+    thresholds: Sequence[int] = (2, 3, 4),
+) -> DataFrame:
+    """How well outlier rules pick out the first-delivered values that were corrected later.
+
+    Each of the ``windows``, with the minimum in the same place, is tried with every threshold.
+    """
+    frames = zip(windows, minimums, strict=True)
+    rules = [OutlierRule(*frame, threshold) for frame in frames for threshold in thresholds]
+    records = read_table(spark, data_dir, "observations")
+    return score_outlier_rules(records, read_catalog(spark, data_dir), rules)

@@ -1,11 +1,12 @@
 """Jobs over the log of stored daily records."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curvewright.operators import observations, panel
-from curvewright.plans.inputs import AS_OF, START, read_catalog, read_current_values
+from curvewright.plans.inputs import START, or_today, read_catalog, read_current_values
 from curvewright.schema import OBSERVATION_KEY
 from curvewright.sources.tables import read_table
 
@@ -23,16 +24,23 @@ def label_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_series_range(
-    spark: SparkSession, data_dir: str, *, start: date = START, end: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    series_ids: Sequence[str] | None = None,
+    start: date = START,
+    end: date | None = None,
 ) -> DataFrame:
-    """The current values of the catalogued series within a range of dates."""
-    values = observations.within(read_current_values(spark, data_dir), start, end)
+    """The current values of the catalogued series, or of some of them, within a range of dates."""
+    chosen = observations.of_series(read_current_values(spark, data_dir), series_ids)
+    values = observations.within(chosen, start, or_today(end))
     catalogued = values.join(read_catalog(spark, data_dir), "series_id", "left_semi")
     return catalogued.select(*OBSERVATION_KEY, "obs_value")
 
 
-def filter_lookback(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def filter_lookback(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """The current values in the four years that a run on ``as_of`` looks back over."""
+    as_of = or_today(as_of)
     values = read_current_values(spark, data_dir).select(*OBSERVATION_KEY, "obs_value")
     return observations.within(values, observations.lookback_start(as_of), as_of)
 
@@ -43,10 +51,11 @@ def align_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_calendar(
-    spark: SparkSession, data_dir: str, *, start: date = START, end: date = AS_OF
+    spark: SparkSession, data_dir: str, *, start: date = START, end: date | None = None
 ) -> DataFrame:
     """Every series on a Monday-to-Friday calendar, showing the days it lacks."""
-    return observations.business_calendar(read_table(spark, data_dir, "observations"), start, end)
+    records = read_table(spark, data_dir, "observations")
+    return observations.business_calendar(records, start, or_today(end))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +64,10 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.dataset_profile(values, read_catalog(spark, data_dir))
 
 
-def stale_flag(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def stale_flag(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Which catalogued series have had no real value for more than five business days."""
     values = read_current_values(spark, data_dir)
-    return observations.stale_series(values, read_catalog(spark, data_dir), as_of)
+    return observations.stale_series(values, read_catalog(spark, data_dir), or_today(as_of))
 
 
 def revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +76,8 @@ def revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_as_known(
-    spark: SparkSession, data_dir: str, *, start: date = START, end: date = date(2024, 7, 1)
+    spark: SparkSession, data_dir: str, *, start: date = START, end: date | None = None
 ) -> DataFrame:
     """Each market's 2s10s spread as it was known at every month start, before corrections."""
     records = read_table(spark, data_dir, "observations")
-    return observations.curve_as_known(records, read_catalog(spark, data_dir), start, end)
+    return observations.curve_as_known(records, read_catalog(spark, data_dir), start, or_today(end))

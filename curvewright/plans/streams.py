@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curvewright.plans.inputs import AS_OF, START, read_catalog
+from curvewright.plans.inputs import START, read_catalog
 from curvewright.session import new_folder
 from curvewright.sources.tables import stream_table
 from curvewright.streaming.arrivals import LateQuoteSplitter, OutlierAlerts
@@ -17,114 +17,169 @@ from curvewright.streaming.quotes import QuoteBars, QuoteSessions, SpreadJoin
 from curvewright.streaming.records import CurveBoard, LivePanel, ObservationLoader, QualityMonitor
 from curvewright.streaming.silence import SilenceWatch
 
+# A backlog is worked off this many files at a time, so that a failure repeats only one such batch.
+FILES_PER_BATCH = 1000
+
 
 def stream_load_series(
     spark: SparkSession,
     data_dir: str,
     *,
     start: date = START,
-    end: date = AS_OF,
+    end: date | None = None,
     output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Load replies continuously into an observation table, with corrections applied."""
-    job = ObservationLoader(spark, _folder(spark, output_dir), start, end)
-    return job.catch_up(stream_table(spark, data_dir, "feed_payloads"))
+    """Load replies continuously into an observation table, with corrections applied.
+
+    Unless ``end`` is given, no date is too late: a stream can't go back for what it has dropped.
+    """
+    job = ObservationLoader(spark, _folder(spark, output_dir), start, end or date.max)
+    return job.catch_up(stream_table(spark, data_dir, "feed_payloads", files_per_batch))
 
 
 def stream_market_panel(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the wide panel current as records arrive late, repeated or corrected."""
     job = LivePanel(spark, _folder(spark, output_dir), read_catalog(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "observations"))
+    return job.catch_up(stream_table(spark, data_dir, "observations", files_per_batch))
 
 
 def stream_latest_curve(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A live board of each market's latest 2s10s spread and curve regime."""
     job = CurveBoard(spark, _folder(spark, output_dir), read_catalog(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "observations"))
+    return job.catch_up(stream_table(spark, data_dir, "observations", files_per_batch))
 
 
 def stream_quality_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Monitor incoming records for copies, missing values and late delivery."""
     job = QualityMonitor(spark, _folder(spark, output_dir), read_catalog(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "observations"))
+    return job.catch_up(stream_table(spark, data_dir, "observations", files_per_batch))
 
 
 def stream_stale_alerts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise an alert when a feed has been silent too long, and clear it when data returns."""
     job = SilenceWatch(spark, _folder(spark, output_dir), read_catalog(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "observations"))
+    return job.catch_up(stream_table(spark, data_dir, "observations", files_per_batch))
 
 
 def stream_regime_changes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert whenever a market's curve moves to another regime."""
     job = RegimeAlerts(spark, _folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "market_panel"))
+    return job.catch_up(stream_table(spark, data_dir, "market_panel", files_per_batch))
 
 
 def stream_fx_volatility(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Extend returns and realised volatility as each new day arrives."""
     job = LiveVolatility(spark, _folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "market_panel"))
+    return job.catch_up(stream_table(spark, data_dir, "market_panel", files_per_batch))
 
 
 def stream_lead_lag(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Emit each day's lead-lag correlation once its five later days have arrived."""
     job = LiveLeadLag(spark, _folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "market_panel"))
+    return job.catch_up(stream_table(spark, data_dir, "market_panel", files_per_batch))
 
 
 def stream_quote_bars(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Turn quotes into 15-minute bars by source time, free of copies."""
     job = QuoteBars(spark, _folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "quotes"))
+    return job.catch_up(stream_table(spark, data_dir, "quotes", files_per_batch))
 
 
 def stream_quote_sessions(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track the stretches in which each feed is live, so that its silences show."""
     job = QuoteSessions(spark, _folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "quotes"))
+    return job.catch_up(stream_table(spark, data_dir, "quotes", files_per_batch))
 
 
 def stream_spread_join(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Join the 2-year and 10-year quotes into a table of fresh spreads."""
     job = SpreadJoin(spark, _folder(spark, output_dir), read_catalog(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "quotes"))
+    return job.catch_up(stream_table(spark, data_dir, "quotes", files_per_batch))
 
 
 def stream_outlier_alerts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert on each arriving quote that is an outlier among its series' last 90."""
     job = OutlierAlerts(spark, _folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "quotes"))
+    return job.catch_up(stream_table(spark, data_dir, "quotes", files_per_batch))
 
 
 def stream_late_quotes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Split quotes into an on-time table and a quarantine, and return the quarantine."""
     job = LateQuoteSplitter(spark, _folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "quotes"))
+    return job.catch_up(stream_table(spark, data_dir, "quotes", files_per_batch))
 
 
 def _folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,9 +64,10 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path in ``parent``, by default the shared folder. Later paths sort after it."""
+    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+    return f"{parent or shared_folder(spark)}/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import inspect
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -12,15 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curvewright.cli import jobs
 from curvewright.schema import SERIES, TABLES
 from curvewright.sources.tables import table_path
 
 FIRST_DAY = date(2024, 1, 1)
 MIDNIGHT = datetime(2024, 6, 17)
 
+# Jobs run up to today unless told otherwise. The sample tables and the SQL keep to these dates.
+AS_OF = date(2024, 6, 30)
+SAMPLE_DATES = {
+    "as_of": AS_OF,
+    "end": AS_OF,
+    "since": date(2024, 6, 1),
+    "as_of_dates": list(pd.date_range("2020-01-01", AS_OF, freq="QE").date),
+}
+OTHER_DATES = {
+    "sink_report_json": {"as_of": date(2024, 7, 5)},
+    "refetch_plan": {"end": date(2024, 7, 5)},
+    "curve_as_known": {"end": date(2024, 7, 1)},
+    "recession_probability": {"train_before": date(2022, 1, 1)},
+    "fx_direction_model": {"train_before": date(2023, 7, 1)},
+}
+
 Rows = DataFrame | pd.DataFrame | pa.Table
 
 
+def run_job(name: str, spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Run a job with the dates of the sample tables, unless ``options`` names others."""
+    job = jobs()[name]
+    dates = {key: SAMPLE_DATES[key] for key in inspect.signature(job).parameters & SAMPLE_DATES.keys()}
+    return job(spark, data_dir, **dates | OTHER_DATES.get(name, {}) | options)
+
+
 def day(number: int) -> date:
     """The date of a hand-built history's row, counted from 0."""
     return FIRST_DAY + timedelta(days=number)

@@ -24,6 +24,7 @@ from tests.support import (
     histories,
     panel_of,
     read_pandas,
+    run_job,
     run_sql,
     write_tables,
 )
@@ -196,6 +197,17 @@ def test_shapes_with_few_or_much_repeated_points(spark, levels):
     check_shapes(panel.toPandas(), cluster_curve_shapes(panel).toPandas())
 
 
+def test_huge_points_keep_their_own_shapes_and_their_true_distances(spark):
+    def cluster(levels):
+        flat = [0] * len(levels)
+        panel = panel_of(spark, yield_2y=flat, yield_5y=flat, yield_10y=levels, yield_30y=flat)
+        return [row[2:] for row in sorted(cluster_curve_shapes(panel).collect())]
+
+    assert cluster([1, 1e99, 1e101]) == [(1, 0), (2, 0), (3, 0)]
+    extreme = cluster([1, 3, 1e200, 1e300, 1e307, 1.7e308])
+    assert extreme == [(1, 100), (1, 100), (2, 0), (3, 0), (4, 0), (5, 0)]
+
+
 def newton_logistic(training_x, training_y, x):
     def chance(design, weights):
         return (1 + np.tanh(design @ weights / 2)) / 2
@@ -222,7 +234,7 @@ def test_recession_model_matches_newtons_method(spark, data_dir):
     months = months.assign(outcome=[ahead.get(key) for key in months.index]).reset_index()
     months["is_training"] = months["outcome"].notna() & (months["month_start"] < date(2022, 1, 1))
 
-    scored = modelling.recession_probability(spark, data_dir).toPandas()
+    scored = run_job("recession_probability", spark, data_dir).toPandas()
     assert_same_rows(scored.drop(columns="probability"), months)
     assert scored["probability"].between(0, 1, inclusive="neither").all()
     training = scored[scored["is_training"]]
@@ -247,7 +259,7 @@ def test_direction_model_matches_newtons_method_on_later_dates(spark, data_dir):
     training = examples[examples["next_date"] < cutoff]
     held_out = examples[examples["obs_date"] >= cutoff]
 
-    scored = modelling.fx_direction_model(spark, data_dir).toArrow().to_pandas()
+    scored = run_job("fx_direction_model", spark, data_dir).toArrow().to_pandas()
     assert_same_rows(scored.drop(columns="probability_up"), held_out[[*PANEL_KEY, "went_up"]])
     best = newton_logistic(training[features], training["went_up"].to_numpy(), held_out[features])
     loss = log_loss(scored["went_up"], scored["probability_up"])
@@ -292,4 +304,4 @@ def test_values_that_overflow_in_one_market_stop_no_model(spark, tmp_path, name)
     for month, value in enumerate([1.7e308, -1.7e308, 1e200, 5e-324], start=20):
         wild_day = first_day + timedelta(days=28 * month + 1)
         tables["market_panel"].append((7, wild_day, 1.0, value, value, 1.0, value, value))
-    assert jobs()[name](spark, write_tables(tmp_path, **tables)).collect()
+    assert run_job(name, spark, write_tables(tmp_path, **tables)).collect()

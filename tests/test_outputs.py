@@ -6,10 +6,11 @@ from datetime import UTC, date, datetime
 from itertools import groupby
 
 import pandas as pd
+import pytest
 
-from curvewright.plans import daily, feeds, panels, sql
+from curvewright.plans import feeds, panels, sql
 from tests.odd_tables import NAMES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_job, run_sql
 
 CSV_TABLES = ("market_data", "yield_curve_analysis", "fx_analysis", "cross_market_analysis")
 
@@ -35,11 +36,11 @@ def dated_csv_rows(folder):
 
 
 def test_the_daily_run_replaces_earlier_and_half_written_output(spark, odd_dir, tmp_path):
-    daily.daily_market_run(spark, odd_dir, as_of=date(2024, 4, 1), output_dir=str(tmp_path))
+    run_job("daily_market_run", spark, odd_dir, as_of=date(2024, 4, 1), output_dir=str(tmp_path))
     # Made-up remains of an interrupted run.
     (tmp_path / "fx_analysis" / "part-99999.csv").write_text("obs_date,market_id\n2024-01-0")
     (tmp_path / "notes.txt").write_text("not ours")
-    result = daily.daily_market_run(spark, odd_dir, output_dir=str(tmp_path))
+    result = run_job("daily_market_run", spark, odd_dir, output_dir=str(tmp_path))
 
     assert (tmp_path / "notes.txt").exists()
     expected = run_sql(sql.statement("daily_measures"), odd_dir)
@@ -56,7 +57,7 @@ def test_the_daily_run_replaces_earlier_and_half_written_output(spark, odd_dir,
 
 def test_a_report_is_nested_stamped_and_has_explicit_nulls(spark, odd_dir, tmp_path):
     started = datetime.now(UTC)
-    daily.summary_report(spark, odd_dir, output_dir=str(tmp_path))
+    run_job("summary_report", spark, odd_dir, output_dir=str(tmp_path))
     (report,) = (row for row in json_lines(tmp_path / "summary_report") if row["market_id"] == 102)
     sections = ["market_id", "report_date", "generated_at", "yield_curve", "fx", "data_quality"]
     assert list(report) == sections
@@ -77,8 +78,14 @@ def test_exported_names_survive_a_standard_csv_reader(spark, odd_dir, tmp_path):
 
 def test_rejected_elements_are_quarantined_with_their_raw_text(spark, odd_dir, tmp_path):
     elements = feeds.clean_observations(spark, odd_dir, output_dir=str(tmp_path))
-    quarantine = pd.read_parquet(tmp_path / "elements" / "area=quarantine")
+    quarantine = pd.read_parquet(max(tmp_path.glob("elements-*")) / "area=quarantine")
     assert len(quarantine) == elements.where("verdict NOT IN ('ok', 'not_finite')").count()
     assert set(quarantine["verdict"]) == {"bad_date", "missing_value", "bad_value"}
     assert {"3,10", "3.10%"} <= set(quarantine["raw_value"])
     assert "pending" in set(quarantine["raw_date"])
+
+
+@pytest.mark.parametrize("name", ["clean_observations", "approx_move_quantiles"])
+def test_a_second_run_into_the_same_folder_keeps_the_first(spark, odd_dir, tmp_path, name):
+    first, second = (run_job(name, spark, odd_dir, output_dir=str(tmp_path)) for _ in range(2))
+    assert_same_rows(second, first)

@@ -6,9 +6,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from curvewright.cli import jobs
 from curvewright.operators.quotes import market_quotes
-from tests.support import at, frame, write_tables
+from curvewright.operators.report import latest_measures
+from curvewright.plans.daily import daily_measures
+from curvewright.plans.inputs import read_histories
+from curvewright.sources.replies import BODIES
+from tests.support import at, frame, run_job, write_tables
 
 SINGLE_SHUFFLE_JOBS = """
     yield_curve_analysis fx_analysis cross_market_analysis quality_alerts rolling_outliers
@@ -46,39 +49,56 @@ def session_with(spark, settings):
 
 @pytest.mark.parametrize("name", SINGLE_SHUFFLE_JOBS)
 def test_panel_jobs_scan_once_and_shuffle_once(spark, odd_dir, plan, name):
-    text = plan(jobs()[name](spark, odd_dir))
+    text = plan(run_job(name, spark, odd_dir))
     assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)
 
 
 @pytest.mark.parametrize("name", ["curve_spreads", "curve_regime", "curve_interpolation"])
 def test_row_by_row_jobs_do_not_shuffle(spark, odd_dir, plan, name):
-    assert "Exchange" not in plan(jobs()[name](spark, odd_dir))
+    assert "Exchange" not in plan(run_job(name, spark, odd_dir))
 
 
 def test_unused_columns_and_measures_cost_nothing(spark, odd_dir, plan):
-    text = plan(jobs()["log_returns"](spark, odd_dir))
+    text = plan(run_job("log_returns", spark, odd_dir))
     assert "ReadSchema: struct<market_id:bigint,obs_date:date,fx_rate:double>" in text
     assert text.count("Window") == 1
 
 
 def test_each_task_keeps_only_its_own_top_signals_before_the_shuffle(spark, odd_dir, plan):
-    text = plan(jobs()["top_spread_signals"](spark, odd_dir))
+    text = plan(run_job("top_spread_signals", spark, odd_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", text)
 
 
 def test_a_date_range_reaches_the_scan(spark, odd_dir, plan):
     with session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        text = plan(jobs()["filter_lookback"](spark, odd_dir))
+        text = plan(run_job("filter_lookback", spark, odd_dir))
     assert "GreaterThanOrEqual(obs_date,2020-07-01)" in text
 
 
 @pytest.mark.parametrize("name", ["load_series", "feed_health", "missing_series"])
 def test_each_reply_is_parsed_once(spark, odd_dir, plan, name):
-    text = plan(jobs()[name](spark, odd_dir))
-    assert text.count('"complete":true') == 1
+    text = plan(run_job(name, spark, odd_dir))
+    # The second parse is conditional: it runs only where the first has found no elements.
+    assert text.count(f'{{"{BODIES}":[') == 2
     assert text.count("try_variant_get") <= 2
 
 
+@pytest.mark.parametrize(
+    "name, status", [("load_series", "LessThan(http_status,400)"), ("filter_series_range", "")]
+)
+def test_chosen_series_and_the_status_reach_the_scan(spark, odd_dir, plan, name, status):
+    with session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        text = plan(run_job(name, spark, odd_dir, series_ids=["a", "b"]))
+    pushed = re.search(r"PushedFilters: \[(.*)\], ReadSchema", text)[1]
+    assert "In(series_id, [a,b])" in pushed and status in pushed
+
+
+@pytest.mark.parametrize("measure", [daily_measures, latest_measures])
+def test_all_measures_of_a_run_share_one_shuffle(spark, odd_dir, plan, measure):
+    text = plan(measure(read_histories(spark, odd_dir)))
+    assert (text.count("FileScan"), text.count("Exchange"), text.count("percentile(")) == (1, 1, 1)
+
+
 @pytest.fixture(scope="module")
 def one_busy_market(tmp_path_factory):
     names = ("yield_2y", "yield_10y", "fx_rate")
@@ -93,7 +113,7 @@ def one_busy_market(tmp_path_factory):
 @pytest.mark.parametrize("name", INTRADAY_JOBS)
 def test_no_window_or_task_holds_a_whole_long_series(spark, one_busy_market, plan, name):
     with session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = jobs()[name](spark, one_busy_market)
+        result = run_job(name, spark, one_busy_market)
         windows = re.findall(r"(\S+) windowspecdefinition\((.*?)specified", plan(result))
         task_rows = result.withColumn("task", F.spark_partition_id()).toPandas()["task"]
     # The one window that spans blocks row by row finds borrowers, and sees only the blocks' tails.
@@ -102,6 +122,11 @@ def test_no_window_or_task_holds_a_whole_long_series(spark, one_busy_market, pla
     assert task_rows.value_counts(normalize=True).max() < 0.6
 
 
+@pytest.mark.parametrize("name", INTRADAY_JOBS)
+def test_once_long_series_are_stored_the_quotes_are_scanned_once(spark, one_busy_market, plan, name):
+    assert plan(run_job(name, spark, one_busy_market)).count("ReadSchema: struct<quote_id") == 1
+
+
 def test_a_busy_series_is_split_when_the_catalog_is_too_large_to_broadcast(spark, plan):
     quotes = spark.range(0, 40_000, 1, 8).selectExpr(
         "id AS quote_id",

@@ -5,10 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from curvewright.plans import incremental
 from curvewright.plans.incremental import CurveStore, ObservationStore
 from curvewright.sources.stored import BatchLog, KeyedTable
-from tests.support import assert_same_rows, column, day, frame
+from tests.support import assert_same_rows, column, day, frame, run_job
 
 SCHEMA = "id int, amount bigint"
 
@@ -52,14 +51,27 @@ def test_an_interrupted_upsert_is_invisible_and_can_be_rerun(spark, tmp_path):
     assert sorted(table.read().collect()) == [(1, 11), (2, 20)]
 
 
-def test_folders_are_superseded_once_no_repeated_batch_can_need_them(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], max_deltas=0)
+def test_superseded_folders_of_earlier_runs_are_listed_but_never_removed(spark, tmp_path):
     for amount in range(3):
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], max_deltas=0)
         table.upsert(amounts(spark, {1: amount}))
     (superseded,) = table.superseded_folders()
     assert "/0000000000-full-" in superseded
 
 
+def test_a_running_table_keeps_few_folders_however_many_batches_it_takes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"], max_deltas=3)
+    log = BatchLog(spark, str(tmp_path / "log"), SCHEMA, max_deltas=3)
+    for batch_id in range(17):
+        table.upsert(amounts(spark, {batch_id % 2: batch_id}), batch_id)
+        log.append(amounts(spark, {batch_id: 0}), batch_id)
+        assert len(list((tmp_path / "table").iterdir())) <= 5
+    assert len(list((tmp_path / "log").iterdir())) == 5
+    assert sorted(table.read().collect()) == [(0, 16), (1, 15)]
+    assert sorted(table.read(before=16).collect()) == [(0, 14), (1, 15)]
+    assert column(log.read(), "id", order="id") == list(range(17))
+
+
 def test_a_log_holds_each_finished_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     assert log.read().isEmpty()
@@ -80,6 +92,7 @@ def test_a_merge_reports_what_it_did_to_each_observation(spark, tmp_path):
         (None, None, "unchanged"),
         (4.0, None, "inserted"),
     ]
+    assert store.table.read_with_version().where("version = 1").count() == 2
 
 
 def test_a_correction_reaches_later_rows_and_leaves_other_rows_unwritten(spark, tmp_path):
@@ -102,9 +115,9 @@ def test_a_correction_reaches_later_rows_and_leaves_other_rows_unwritten(spark,
     assert store.table.read_with_version().where("version = 2").isEmpty()
 
 
-@pytest.mark.parametrize("job", [incremental.upsert_observations, incremental.refresh_curve_table])
+@pytest.mark.parametrize("job", ["upsert_observations", "refresh_curve_table"])
 def test_running_a_job_again_changes_no_value(spark, odd_dir, tmp_path, job):
-    first, second = (job(spark, odd_dir, output_dir=str(tmp_path)) for _ in range(2))
+    first, second = (run_job(job, spark, odd_dir, output_dir=str(tmp_path)) for _ in range(2))
     audit_columns = ("previous_value", "change_kind")
     assert_same_rows(second.drop(*audit_columns), first.drop(*audit_columns))
     assert second.where("change_kind IN ('inserted', 'updated')").isEmpty()

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from curvewright.plans import sql, streams
+from curvewright.plans import sql
 from curvewright.sources import stored
 from curvewright.sources.tables import stream_table, table_path
-from curvewright.streaming.arrivals import LateQuoteSplitter
-from curvewright.streaming.panels import LiveLeadLag, RegimeAlerts
+from curvewright.streaming.arrivals import LateQuoteSplitter, OutlierAlerts
+from curvewright.streaming.panels import LiveLeadLag, LiveVolatility, RegimeAlerts
 from curvewright.streaming.quotes import QuoteBars, QuoteSessions, SpreadJoin
 from curvewright.streaming.silence import SilenceWatch
 from tests.support import (
@@ -22,6 +22,7 @@ from tests.support import (
     day,
     frame,
     panel_rows,
+    run_job,
     run_sql,
 )
 
@@ -84,7 +85,7 @@ def test_batches_restarts_and_crashes_change_nothing(
     def run_on(batch):
         if batch is not None:
             inbox.deliver(batch)
-        return getattr(streams, name)(spark, inbox.data_dir, output_dir=str(tmp_path / "job"))
+        return run_job(name, spark, inbox.data_dir, output_dir=str(tmp_path / "job"))
 
     def write_then_crash(target, *arguments):
         write_folder(target, *arguments)
@@ -97,11 +98,17 @@ def test_batches_restarts_and_crashes_change_nothing(
     # From here on, the job dies once just after a write to each of its tables.
     crashed_at = set()
     monkeypatch.setattr(stored._NumberedFolders, "_write", write_then_crash)
-    n_tables = len([path for path in (tmp_path / "job").iterdir() if path.name != "checkpoint"])
-    for batch in [batches[2], *[None] * (n_tables - 1)]:
-        with pytest.raises(StreamingQueryException, match="lost the connection"):
-            run_on(batch)
-    assert_same_rows(run_on(batches[3]), run_sql(sql.statement(name), odd_dir))
+    tables = {str(path) for path in (tmp_path / "job").iterdir() if path.name != "checkpoint"}
+    for batch in batches[2:]:
+        inbox.deliver(batch)
+        result = None
+        while result is None:
+            try:
+                result = run_on(None)
+            except StreamingQueryException as error:
+                assert "lost the connection" in str(error)
+    assert crashed_at >= {path for path in tables if not path.endswith("out_of_order")}
+    assert_same_rows(result, run_sql(sql.statement(name), odd_dir))
 
 
 def test_a_late_quote_corrects_its_bar_and_a_copy_does_not(spark, tmp_path):
@@ -141,6 +148,35 @@ def test_each_quote_is_either_on_time_or_quarantined(spark, tmp_path):
     assert column(job.on_time.read(), "quote_id", order="quote_id") == [1, 2, 4]
 
 
+@pytest.mark.parametrize("job_class", [LateQuoteSplitter, OutlierAlerts])
+def test_a_quote_that_breaks_the_order_is_set_aside(spark, tmp_path, job_class):
+    inbox, job = Inbox(tmp_path, "quotes"), job_class(spark, str(tmp_path / "job"))
+    inbox.run(job, [quote(1, 0), quote(3, 2)])
+    assert not job.out_of_order.exists()
+    inbox.run(job, [quote(2, 1), quote(4, 3)])
+    assert job.out_of_order.read().collect() == [quote(2, 1)]
+
+
+@pytest.mark.parametrize("job_class", [LiveLeadLag, LiveVolatility, RegimeAlerts])
+def test_a_day_that_breaks_the_order_is_set_aside(spark, tmp_path, job_class):
+    inbox, job = Inbox(tmp_path, "market_panel"), job_class(spark, str(tmp_path / "job"))
+    rows = panel_rows(yield_2y=[1, 1, 1, 1], yield_10y=[2, 2, 2, 2], fx_rate=[1, 100, 3, 4])
+    inbox.run(job, rows[::2])
+    inbox.run(job, rows[1::2])
+    (late,) = job.out_of_order.read().collect()
+    assert (late.obs_date, late[-1]) == (day(1), 100)
+
+
+def test_a_backlog_is_cut_into_batches_and_no_date_is_too_late(spark, tmp_path):
+    inbox, output = Inbox(tmp_path, "feed_payloads"), tmp_path / "job"
+    for year in (2024, 2999):
+        body = f'{{"observations":[{{"d":"{year}-01-02","S":{{"v":1}}}}]}}'
+        inbox.deliver([(year, "S", at(0), day(0), day(9), 200, body)])
+    options = {"end": None, "output_dir": str(output), "files_per_batch": 1}
+    assert run_job("stream_load_series", spark, inbox.data_dir, **options).count() == 2
+    assert len(list((output / "observations").iterdir())) == 2
+
+
 def test_a_day_is_emitted_when_its_fifth_successor_arrives(spark, tmp_path):
     inbox, job = Inbox(tmp_path, "market_panel"), LiveLeadLag(spark, str(tmp_path / "job"))
     rows = panel_rows(fx_rate=range(1, 8))
@@ -177,7 +213,7 @@ def test_silence_raises_one_alert_without_any_input_and_data_clears_it(spark, tm
         return [(alert.series_id, alert.event) for alert in alerts if alert.checked_at == now[0]]
 
     assert events_at(10, 5) == [("never heard", "raised")]
-    assert events_at(65) == []
+    assert events_at(65) == [] and job.status.version() == 0
     assert events_at(66) == [("S", "raised")]
     assert events_at(200, 20) == []
     assert events_at(210, 205) == [("S", "cleared")]

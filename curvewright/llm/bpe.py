@@ -4,8 +4,8 @@ A word's symbols form a doubly linked list, and a priority queue holds the merge
 allow, lowest rank first. A merge makes the queued entries of its two symbols stale; these are
 skipped when they come up. Each distinct word is merged once per worker and then remembered.
 
-The vocabulary is a ``tokenizer.json`` file. Its rules for normalising and splitting text are applied
-by the ``tokenizers`` package, because they depend on that package's Unicode tables.
+The vocabulary is a ``tokenizer.json`` file. Its rules for normalising and splitting text are
+applied by the ``tokenizers`` package, because they depend on that package's Unicode tables.
 """
 
 import heapq
@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 from curvewright.llm import arrays, frames
 from curvewright.llm.texts import Texts, byte_class
 
-# Texts are cut into pieces, the unit that is remembered, before the last blank that precedes a word.
-# The lead bytes of Unicode's other blanks are left out of the bytes that begin a word.
+# Texts are cut into pieces, the unit that is remembered, before the last blank that precedes a
+# word. The lead bytes of Unicode's other blanks are left out of the bytes that begin a word.
 BLANK = byte_class(rb"[ \t\n\r]")
 WORD_START = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
 CUT_PROBE = "It's  1234 A.\n\nb \r\nc\td,\ne"
@@ -37,7 +37,7 @@ Merges = Mapping[tuple[int, int], tuple[int, int]]
 
 
 def encode(docs: DataFrame, vocabulary_path: str, round_trip: bool = False) -> DataFrame:
-    """Add the token ``ids`` of each whole ``text`` and their number ``n_tokens``, without a shuffle.
+    """Add the token ``ids`` of each whole ``text``, and their number ``n_tokens``. No shuffle.
 
     Null and empty texts have no tokens. Special tokens are recognised in the text, but none are
     added. With ``round_trip``, the same pass also decodes the ids again, into ``decoded``.

@@ -30,16 +30,19 @@ class CentroidGraph(NamedTuple):
     def fit(cls, sample: np.ndarray, lists: int) -> "CentroidGraph":
         """Cluster distinct vectors into at most ``lists`` lists of equal size, and link them.
 
-        Each centroid is linked to its nearest ones and to the next in a ring, so all can be reached.
-        One that is nearest to no vector of the sample is left out, so no list is empty.
+        Each centroid is linked to its nearest ones and to the next in a ring, so all can be
+        reached. One that is nearest to no vector of the sample is left out, so no list is empty.
         """
         centroids = _balanced_centroids(sample, min(lists, len(sample)))
         centroids = centroids[arrays.distinct(_nearest(sample, centroids, 1)[0].ravel())]
         ring = np.roll(np.arange(len(centroids)), -1)
-        return cls(centroids, np.column_stack([_nearest(centroids, centroids, GRAPH_DEGREE)[0], ring]))
+        nearest, _ = _nearest(centroids, centroids, GRAPH_DEGREE)
+        return cls(centroids, np.column_stack([nearest, ring]))
 
-    def assign(self, vectors: np.ndarray, replicas: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vector and a list that stores it: its nearest, and more if it is on a boundary.
+    def assign(
+        self, vectors: np.ndarray, replicas: int, ratio: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a vector and a list that stores it: its nearest, and more on a boundary.
 
         A further list takes a copy if it is within ``ratio`` times the nearest one's distance,
         unless it lies closer to a list already chosen than to the vector: a query that opens it
@@ -53,13 +56,16 @@ class CentroidGraph(NamedTuple):
                 chosen[:, later] &= ~chosen[:, earlier] | (apart >= distances[:, later])
         return np.nonzero(chosen)[0], lists[chosen]
 
-    def select(self, queries: np.ndarray, ratio: float, min_lists: int) -> tuple[np.ndarray, np.ndarray]:
+    def select(
+        self, queries: np.ndarray, ratio: float, min_lists: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a list to open for it.
 
         These are its ``min_lists`` nearest, and all within ``ratio`` times the nearest's distance.
         """
         step = max(BLOCK_CELLS // len(self.centroids), 1)
-        walks = (self._walk(queries[at : at + step], ratio, min_lists) for at in range(0, len(queries), step))
+        blocks = (queries[start : start + step] for start in range(0, len(queries), step))
+        walks = (self._walk(block, ratio, min_lists) for block in blocks)
         return np.nonzero(np.vstack([_within(found, ratio, min_lists) for found in walks]))
 
     def needed_ratios(self, queries: np.ndarray, min_lists: int) -> np.ndarray:
@@ -111,7 +117,9 @@ def _within(distances: np.ndarray, ratio: float, at_least: int) -> np.ndarray:
     return (distances <= bound[:, None]) & np.isfinite(distances)
 
 
-def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(
+    vectors: np.ndarray, centroids: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` nearest centroids of each vector, nearest first, and their distances."""
     count, step = min(count, len(centroids)), max(BLOCK_CELLS // len(centroids), 1)
     lists, distances = [], []
@@ -120,7 +128,9 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np
         lists.append(np.argpartition(block, count - 1)[:, :count].copy())
         distances.append(np.take_along_axis(block, lists[-1], axis=1))
     order = np.argsort(np.vstack(distances), kind="stable")
-    return tuple(np.take_along_axis(np.vstack(parts), order, axis=1) for parts in (lists, distances))
+    return tuple(
+        np.take_along_axis(np.vstack(parts), order, axis=1) for parts in (lists, distances)
+    )
 
 
 def _balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:

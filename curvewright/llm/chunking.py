@@ -1,9 +1,10 @@
 """Content-defined chunking with a gear rolling hash.
 
-The gear hash rolls as ``hash = 2 * hash + GEAR[byte]`` in 16 bits, so it depends on the last 16 bytes
-alone. A chunk ends where the hash exceeds every other within ``radius`` bytes. An insertion therefore
-moves no cut beyond its own neighbourhood, and chunks are more even in length than with a bit mask:
-longer than ``radius``, and ``2 * radius + 1`` bytes on average (Bjorner, Blass and Gurevich, 2010).
+The gear hash rolls as ``hash = 2 * hash + GEAR[byte]`` in 16 bits, so it depends on the last 16
+bytes alone. A chunk ends where the hash exceeds every other within ``radius`` bytes. An insertion
+therefore moves no cut beyond its own neighbourhood, and chunks are more even in length than with a
+bit mask: longer than ``radius``, and ``2 * radius + 1`` bytes on average (Bjorner, Blass and
+Gurevich, 2010).
 """
 
 import numpy as np

@@ -4,8 +4,9 @@ The corpus is cut into shards of whole documents where it lies, without a shuffl
 suffix array over its words, in which every suffix of every benchmark item is binary-searched. The
 benchmark is broadcast in blocks of a bounded size, with one scan of the corpus per block.
 
-Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. They are
-compared exactly, not by hash. A null text has no words, and an item without words matches nothing.
+Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. They
+are compared exactly, not by hash. A null text has no words, and an item without words matches
+nothing.
 """
 
 import math

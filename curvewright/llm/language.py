@@ -52,7 +52,7 @@ def fit_languages(
     ngram: int = NGRAM,
     max_texts: int = MAX_TEXTS_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Learn a prototype for each ``lang`` from its ``text``. Rows with a null in either are ignored.
+    """Learn a prototype for each ``lang`` from its ``text``. A null in either is skipped.
 
     A language with more than ``max_texts`` rows is sampled down to about that many by a hash of the
     text; a rarer one keeps all. One whose texts have no letter is not learned.
@@ -63,7 +63,8 @@ def fit_languages(
     sizes = examples.groupBy(F.col("lang").cast("string")).count().dropna().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string,long>")
+    entries = (F.lit(value) for row in sizes for value in row)
+    size_of = F.create_map(*entries).cast("map<string, bigint>")
     sample = labelled.where(F.pmod(F.xxhash64("text"), size_of[F.col("lang")]) < max_texts)
 
     def bundle(pieces: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
@@ -87,7 +88,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the language that sorts first. A text that is null or has no letter gets ``und``
     and 0, and so does every text if the model knows no language. No shuffle.
     """
-    return frames.annotate(docs, ["text"], _classifier(docs, model), "lang_pred string, score double")
+    schema = "lang_pred string, score double"
+    return frames.annotate(docs, ["text"], _classifier(docs, model), schema)
 
 
 def keep_languages(
@@ -123,7 +125,8 @@ def profiles(texts: pa.Array, dimensions: int, ngram: int) -> np.ndarray:
     runs = np.maximum(counts - ngram + 1, 0)
     starts = arrays.ranges(arrays.offsets_of(counts)[:-1], runs)
     numbers, spellings = _number_ngrams(letters, len(alphabet), starts, ngram)
-    cells, occurrences = np.unique(numbers * len(texts) + arrays.owners_of(runs), return_counts=True)
+    owners = arrays.owners_of(runs)
+    cells, occurrences = np.unique(numbers * len(texts) + owners, return_counts=True)
     weights = np.rint(np.sqrt(occurrences))
 
     vectors = letter_vectors(alphabet, dimensions)

@@ -10,8 +10,10 @@ from typing import NamedTuple
 
 # Elements that start a new line of text.
 BLOCKS = frozenset(
-    "address article aside blockquote body br caption dd div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th tr ul".split()
+    """
+    address article aside blockquote body br caption dd div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th tr ul
+    """.split()
 )
 
 # The attribute in which each linking element names its target.

@@ -1,8 +1,8 @@
 """Shingle sets and their min-max hash signatures (Ji et al., 2013).
 
 Two sets share their minimum under a random permutation with a probability equal to their Jaccard
-similarity, and the same holds for the maximum. Keeping both halves the permutations that a signature
-needs. The estimate stays unbiased, and varies a little less, as the two are drawn without
+similarity, and the same holds for the maximum. Keeping both halves the permutations that a
+signature needs. The estimate stays unbiased, and varies a little less, as the two are drawn without
 replacement.
 """
 

@@ -1,9 +1,9 @@
-"""Group near-duplicate documents: min-max hashing finds candidates, whole shingle sets confirm them.
+"""Group near duplicates: min-max hashing finds candidates, and whole shingle sets confirm them.
 
-Documents with equal sets are first reduced to one. Two of the rest are linked if they share a bucket
-and their sets are similar enough. Pairs are never listed, because a bucket may hold a third of the
-corpus. Instead, documents meet in *tiles* of a bounded size, each of which returns a spanning forest
-of its links:
+Documents with equal sets are first reduced to one. Two of the rest are linked if they share a
+bucket and their sets are similar enough. Pairs are never listed, because a bucket may hold a third
+of the corpus. Instead, documents meet in *tiles* of a bounded size, each of which returns a
+spanning forest of its links:
 
 1. Every candidate goes to a tile with its likely partners. That is linear work, and as a rule it
    already connects each group of copies, however large.
@@ -65,16 +65,8 @@ def mark_near_duplicates(
     copies = checkpoint(_copies(sketches))
     originals = sketches.join(broadcast_if_small(copies), ["doc_id", "set_key"], "left_anti")
     weight = F.greatest("n_shingles", F.lit(MIN_WEIGHT)).alias("weight")
-    members = checkpoint(
-        _open_buckets(
-            originals.select(
-                "doc_id",
-                F.col("doc_id").alias("component"),
-                weight,
-                F.explode("buckets").alias("bucket"),
-            )
-        )
-    )
+    banded = originals.select("doc_id", weight, F.explode("buckets").alias("bucket"))
+    members = checkpoint(_open_buckets(banded.withColumn("component", F.col("doc_id"))))
 
     placed = checkpoint(_place_in_parts(members, part_shingles))
     wanted = texts.join(broadcast_if_small(placed.select("doc_id")), "doc_id", "left_semi")
@@ -116,7 +108,7 @@ def _sketch(shingle_words: int, banding: Banding, doc_ids: pa.Array, texts: pa.A
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
-    """The documents whose set, known by its 128-bit digest, is also that of a smaller ``parent``."""
+    """The documents whose set, known by a 128-bit digest, is that of a smaller ``parent``."""
     keyed = sketches.where(F.col("n_shingles") > 0).select("doc_id", "set_key")
     ends = [F.min("doc_id").alias("parent"), F.max("doc_id").alias("last")]
     grouped = frames.with_group_summary(keyed, "set_key", "doc_id", ends, F.expr("parent < last"))

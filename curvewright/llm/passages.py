@@ -1,7 +1,7 @@
 """Remove the passages that a document repeats from an earlier one.
 
-Texts are cut into content-defined chunks, and of the chunks with one digest the first stays: that of
-the smallest ``doc_id``. The others are joined into runs that follow their source. A run is then
+Texts are cut into content-defined chunks, and of the chunks with one digest the first stays: that
+of the smallest ``doc_id``. The others are joined into runs that follow their source. A run is then
 compared with the source's own bytes and stretched to where the two really part, so a passage is
 measured and cut to the word wherever the chunks fell, and a digest collision cuts nothing.
 """

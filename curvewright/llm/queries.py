@@ -1,12 +1,10 @@
 """The corpus operators applied to the tables of a data folder, each as a job of (spark, data_dir).
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding). A trained job holds out a fold of the
-documents, chosen by a checksum of the id, and marks it so that its accuracy can be measured.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). A trained job holds out a fold
+of the documents, chosen by a checksum of the id, and marks it so that its accuracy can be measured.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,31 +20,18 @@ from curvewright.llm import (
     sharding,
     toxicity,
 )
+from curvewright.llm.inputs import default_vocabulary, read
 from curvewright.session import as_lookup
-from curvewright.sources.tables import table_path
-
-VOCABULARY_FILE = "word_bpe_49k.json"
-
-
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of the corpus with all the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, table))
-
-
-def default_vocabulary() -> str:
-    """The path of ``VOCABULARY_FILE`` in the folder that the variable TOKENIZER_DIR names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}.")
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words covered by ten-word runs of the benchmark, and a digest of the items."""
+    """Per document, the words in ten-word runs of the benchmark, and a digest of those items."""
     marked = decontamination.mark_contamination(
         read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     )
     items = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
-    return marked.select("doc_id", "n_words", "n_hit", _size("item_ids", "n_items"), items, "contaminated", "longest_match")
+    counts = "n_words", "n_hit", _size("item_ids", "n_items")
+    return marked.select("doc_id", *counts, items, "contaminated", "longest_match")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +54,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
-def token_digests(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
-    """Per document, its number of tokens, and digests of their ids and of the text they decode to."""
+def token_digests(
+    spark: SparkSession, data_dir: str, *, vocabulary: str | None = None
+) -> DataFrame:
+    """Per document, its number of tokens, and digests of their ids and of their decoded text."""
     documents = read(spark, data_dir, "documents")
     return bpe.encode(documents, vocabulary or default_vocabulary(), round_trip=True).select(
         "doc_id",
@@ -133,13 +120,15 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_fold(documents: DataFrame, folds: int, held_out: int) -> DataFrame:
     """Add ``held_out``. It is null for a null id, and such a row is not learned from."""
-    return documents.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % folds == held_out)
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    return documents.withColumn("held_out", fold == held_out)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """The texts that may be learned from, each with its distinct labels."""
     known = labels.select("doc_id", F.col(column).alias("label")).dropna().distinct()
-    return documents.where(~F.col("held_out")).select("doc_id", "text").join(as_lookup(known), "doc_id")
+    learnable = documents.where(~F.col("held_out")).select("doc_id", "text")
+    return learnable.join(as_lookup(known), "doc_id")
 
 
 def _predicted(threshold: float) -> Column:

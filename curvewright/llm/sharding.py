@@ -1,8 +1,9 @@
 """Assign records to weighted shards by rendezvous hashing, with built-in functions only.
 
-Every shard draws a waiting time for a key from a hash of the two, exponential with the shard's weight
-as its rate, and the shortest wins (Schindelhauer and Schomaker, 2005). So a shard gets its weight's
-share of the keys, and adding, removing or reweighting a shard moves keys only to or from that shard.
+Every shard draws a waiting time for a key from a hash of the two, exponential with the shard's
+weight as its rate, and the shortest wins (Schindelhauer and Schomaker, 2005). So a shard gets its
+weight's share of the keys, and adding, removing or reweighting a shard moves keys only to or from
+that shard.
 """
 
 import math
@@ -59,9 +60,13 @@ def assign_shards(
     running_number = F.monotonically_increasing_id()
     sharded = rows.withColumns({"shard": shard_of(key, weights), place: running_number})
     ordered = sharded.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = checkpoint(ordered.withColumns({place: running_number, part: F.spark_partition_id()}))
+    numbered = checkpoint(
+        ordered.withColumns({place: running_number, part: F.spark_partition_id()})
+    )
 
-    pieces = numbered.groupBy("shard", part).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    pieces = numbered.groupBy("shard", part).agg(
+        F.min(place).alias("first"), F.count("*").alias("n")
+    )
     earlier = F.sum("n").over(Window.partitionBy("shard").orderBy(part)) - F.col("n")
     offsets = pieces.select("shard", part, (earlier - F.col("first")).alias(shift))
     placed = numbered.join(F.broadcast(offsets), ["shard", part])
@@ -77,5 +82,5 @@ def moved_records(
 
 
 def write_shards(rows: DataFrame, key: str, weights: Mapping[int, float], path: str) -> None:
-    """Write ``assign_shards`` as Parquet to a new folder, with a subfolder ``shard=N`` per shard."""
+    """Write ``assign_shards`` as Parquet to a new folder, each shard in ``shard=N``."""
     assign_shards(rows, key, weights).write.partitionBy("shard").parquet(path)

@@ -1,4 +1,4 @@
-"""A suffix array over the word numbers of one shard, built by prefix doubling (Manber and Myers)."""
+"""A suffix array over the words of a shard, built by prefix doubling (Manber and Myers, 1993)."""
 
 from collections.abc import Iterator
 from typing import NamedTuple

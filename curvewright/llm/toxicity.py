@@ -1,12 +1,13 @@
 """Toxicity by multiple-instance learning: sentence scores, trained from document labels alone.
 
 A sentence is toxic with a probability that is logistic in its terms, and a document is toxic unless
-none of its sentences is: the noisy-or ``1 - prod(1 - p)`` (Viola, Platt and Zhang, 2005). Maximising
-the likelihood of the document labels moves the blame to the sentences that explain them, so one
-offending sentence is found however long the text around it is, and can be pointed at.
+none of its sentences is: the noisy-or ``1 - prod(1 - p)`` (Viola, Platt and Zhang, 2005).
+Maximising the likelihood of the document labels moves the blame to the sentences that explain them,
+so one offending sentence is found however long the text around it is, and can be pointed at.
 
-Spark first counts hashed terms over all labelled rows, and only terms in a cell that toxic documents
-have in excess get a weight. That leaves so little of each text that a large sample can be fitted.
+Spark first counts hashed terms over all labelled rows, and only terms in a cell that toxic
+documents have in excess get a weight. That leaves so little of each text that a large sample can be
+fitted.
 """
 
 from dataclasses import dataclass
@@ -37,8 +38,9 @@ MIN_EVIDENCE = 10.8
 MAX_SAMPLE_ROWS = 50_000
 MAX_SAMPLE_BYTES = 128 << 20
 
-# In training, a document may be labelled toxic by mistake with about this probability. That, and not
-# a sentence without any weighted term, whose logit is capped, explains a label that no term does.
+# In training, a document may be labelled toxic by mistake with about this probability. That, and
+# not a sentence without any weighted term, whose logit is capped, explains a label that no term
+# does.
 LABEL_NOISE = 0.02
 MAX_BIAS = -10.0
 
@@ -92,7 +94,9 @@ def fit_toxicity(
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5
+) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and where. No shuffle.
 
     ``offending`` lists the sentences that score ``min_sentence_score`` or more, in order, each with
@@ -108,27 +112,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
         sentences, sentence_of_word = _sentences(texts, words)
         numbers = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
         known = numbers >= 0
-        sentence, term = arrays.distinct_pairs(sentence_of_word[word_of_term[known]], numbers[known])
+        sentence_of_term = sentence_of_word[word_of_term[known]]
+        sentence, term = arrays.distinct_pairs(sentence_of_term, numbers[known])
         logits = bias + np.bincount(sentence, weights[term], len(sentences))
         owners = arrays.owners_of(sentences.counts)
         hazards = np.bincount(owners, np.logaddexp(0, logits), len(strings))
 
         found = np.flatnonzero(training.sigmoid(logits) >= min_sentence_score)
-        starts, ends, raw = sentences.starts[found], sentences.ends[found], texts.raw
+        starts, ends = sentences.starts[found], sentences.ends[found]
+        excerpts = (texts.raw[start:end] for start, end in zip(starts, ends))
         origins = texts.offsets[owners[found]]
         offending = arrays.as_structs(
             start=starts - origins,
             end=ends - origins,
             score=training.sigmoid(logits[found]),
-            text=[raw[start:end].decode(errors="replace").strip() for start, end in zip(starts, ends)],
+            text=[excerpt.decode(errors="replace").strip() for excerpt in excerpts],
         )
         return {
             "score": -np.expm1(-hazards),
             "offending": arrays.lists_by_owner(offending, owners[found], len(strings)),
         }
 
-    schema = "score double, offending array<struct<start: int, end: int, score: double, text: string>>"
-    return frames.annotate(docs, ["text"], score, schema)
+    sentence_type = "struct<start: int, end: int, score: double, text: string>"
+    return frames.annotate(docs, ["text"], score, f"score double, offending array<{sentence_type}>")
 
 
 def suspect_cells(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:

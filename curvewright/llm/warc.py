@@ -1,9 +1,9 @@
 """Build the metadata and plain-text derivatives of a web archive (WARC, ISO 28500).
 
-Each ``response`` record gives a ``metadata`` record, with its headers, digests and links as JSON, and
-a ``conversion`` record with its visible text. Both name the response in ``WARC-Refers-To``, and the
-first names the second in ``WARC-Concurrent-To``. Their ids are derived from the response, so a task
-that is run again writes the same bytes. Nothing is shuffled.
+Each ``response`` record gives a ``metadata`` record, with its headers, digests and links as JSON,
+and a ``conversion`` record with its visible text. Both name the response in ``WARC-Refers-To``, and
+the first names the second in ``WARC-Concurrent-To``. Their ids are derived from the response, so a
+task that is run again writes the same bytes. Nothing is shuffled.
 """
 
 import base64
@@ -59,7 +59,7 @@ class Message(NamedTuple):
 
     @classmethod
     def parse(cls, data: bytes) -> "Message":
-        """Split at the first blank line. Folded fields are joined; lines with no colon are skipped."""
+        """Split at the first blank line. Folded fields are joined, and stray lines skipped."""
         head, *body = BLANK_LINE.split(data, maxsplit=1)
         first_line, *lines = FOLD.sub(" ", head.decode(errors="replace")).split("\n")
         parts = (line.partition(":") for line in lines)
@@ -124,7 +124,8 @@ def digest_of(data: bytes) -> str:
 def format_record(fields: dict[str, str | None], block: bytes) -> bytes:
     """A record with the ``fields`` that have a value, without the two line ends that follow it."""
     lines = [f"{name}: {' '.join(value.splitlines())}" for name, value in fields.items() if value]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
+    return head.encode() + block
 
 
 def _derivatives(data: bytes) -> list[dict]:
@@ -202,14 +203,16 @@ def _has_digest(data: bytes, declared: str | None) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     actual = hashlib.new(algorithm, data).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
+    in_base_32 = base64.b32encode(actual).decode().lower().rstrip("=")
+    return value.rstrip("=") in (actual.hex(), in_base_32)
 
 
 def _page_of(http: Message) -> Page | None:
     headers = http.by_name()
     content_type = headers.get("content-type", "")
     media_type = content_type.partition(";")[0].strip().lower()
-    if media_type not in (*HTML_TYPES, "text/plain") or (body := _unpacked(http.body, headers)) is None:
+    is_text = media_type in (*HTML_TYPES, "text/plain")
+    if not is_text or (body := _unpacked(http.body, headers)) is None:
         return None
     text = _decoded(body, CHARSET.search(content_type.encode() + b"\n" + body[:1024]))
     return read_page(text) if media_type in HTML_TYPES else Page(None, text, [], [])

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from importlib.resources import files
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvewright.llm import inputs
 from curvewright.sources.tables import table_path
 from tests.support import frame
 
@@ -82,4 +82,4 @@ def run_sql(name: str, data_dir: str, *tables: str) -> pa.Table:
     with duckdb.connect() as connection:
         for view in tables:
             connection.register(view, table(data_dir, view))
-        return connection.sql((files("curvewright.llm") / f"{name}.sql").read_text()).to_arrow_table()
+        return connection.sql(inputs.reference_sql(name)).to_arrow_table()

@@ -21,7 +21,9 @@ TRICKY = [
     *"aAbs1'.,!éΣςİßǅ漢\u0301\u0323\u212b\U0001f600",
     *["'ll", "'S", "the", "  ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|"],
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join), min_size=1)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join), min_size=1
+)
 
 
 def vocabulary(name):
@@ -40,7 +42,9 @@ def test_the_queue_merges_like_a_search_for_the_best_pair(symbols, ranks):
     pairs = [(0, 0), (0, 1), (1, 0), (2, 2), (3, 0), (0, 4)]
     merges = {pair: (rank, 2 + n) for n, (pair, rank) in enumerate(zip(pairs, ranks))}
     expected = list(symbols)
-    while options := [(merges[p], n) for n, p in enumerate(zip(expected, expected[1:])) if p in merges]:
+    while options := [
+        (merges[p], n) for n, p in enumerate(zip(expected, expected[1:])) if p in merges
+    ]:
         (_, merged), place = min(options)
         expected[place : place + 2] = [merged]
     assert bpe.merge_symbols(symbols, merges) == expected
@@ -73,7 +77,8 @@ def test_odd_rows_and_columns_make_an_exact_round_trip(spark):
 
 def test_null_and_unknown_ids_are_left_out(spark):
     rows = frame(spark, "ids array<int>", [(None,), ([0, None, -1, 10**6, 1],)])
-    assert [row.decoded for row in bpe.decode(rows, vocabulary("word_bpe_49k")).collect()] == ["", '! "']
+    decoded = bpe.decode(rows, vocabulary("word_bpe_49k"))
+    assert [row.decoded for row in decoded.collect()] == ["", '! "']
 
 
 def test_an_empty_table(spark):

@@ -79,9 +79,12 @@ def test_coordinate_descent_finds_the_minimum_of_the_hinge_loss(monkeypatch):
     design = present * ratios / np.linalg.norm(present * ratios, axis=1, keepdims=True)
 
     def objective(point):
-        return point @ point / 2 + 2 * np.maximum(1 - signs * (design @ point[:-1] + point[-1]), 0).sum()
+        margins = signs * (design @ point[:-1] + point[-1])
+        return point @ point / 2 + 2 * np.maximum(1 - margins, 0).sum()
 
-    best = np.append(*quality.dual_coordinate_descent([*map(np.flatnonzero, present)], ratios, signs, 2))
+    best = np.append(
+        *quality.dual_coordinate_descent([*map(np.flatnonzero, present)], ratios, signs, 2)
+    )
     assert all(objective(best) <= objective(best + step) for step in rng.normal(0, 0.01, (500, 9)))
 
 
@@ -94,7 +97,9 @@ def test_quality_carries_over_to_words_that_training_never_saw(spark):
 
 
 def test_the_gradient_of_the_noisy_or_equals_finite_differences():
-    bags = toxicity.Bags(*map(np.array, ([1, 0, 1], [5, 3, 0], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 1])))
+    bags = toxicity.Bags(
+        *map(np.array, ([1, 0, 1], [5, 3, 0], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 1]))
+    )
     point = np.array([1.5, 0.5, -2.0])
 
     def loss(at):
@@ -107,7 +112,9 @@ def test_the_gradient_of_the_noisy_or_equals_finite_differences():
 def test_one_offending_sentence_is_located_in_a_long_clean_text(spark, toxicity_model):
     clean, offence = " ".join(sentences(777, 2000)), "Café GRUMBLEWORT, truly?"
     texts = [clean, f"{clean}\n{offence} {clean[:99]}"]
-    harmless, toxic = toxicity.score_toxicity(corpus.documents(spark, texts), toxicity_model).collect()
+    harmless, toxic = toxicity.score_toxicity(
+        corpus.documents(spark, texts), toxicity_model
+    ).collect()
     assert harmless.score < 0.3 and harmless.offending == []
     (found,) = toxic.offending
     assert found.text == offence == texts[1].encode()[found.start : found.end].decode().strip()
@@ -138,7 +145,10 @@ def test_odd_rows_and_columns_and_poor_training_sets(spark, name, labels):
 
 @pytest.mark.parametrize(
     "job, name, folds, held_out, accuracy",
-    [(queries.quality_scores, "quality", 5, 0, 0.98), (queries.toxicity_scores, "toxic", 3, 1, 0.94)],
+    [
+        (queries.quality_scores, "quality", 5, 0, 0.98),
+        (queries.toxicity_scores, "toxic", 3, 1, 0.94),
+    ],
 )
 def test_held_out_labels_are_predicted_and_never_learned(
     spark, sample_dir, tmp_path, job, name, folds, held_out, accuracy

@@ -30,7 +30,9 @@ def split(text):
 
 
 def common_length(left, right):
-    return next((n for n, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right)))
+    return next(
+        (n for n, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right))
+    )
 
 
 def brute_force(text, items, window):
@@ -67,7 +69,8 @@ def test_marks_and_removal_equal_brute_force_in_one_block_or_several(spark, bloc
     assert len(marked) == len(texts)
     for row in marked:
         hit = [word for span in row.hit_spans for word in range(*span)]
-        assert (row.n_words, hit, row.item_ids, row.longest_match) == brute_force(row.text, items, 7)
+        expected = brute_force(row.text, items, 7)
+        assert (row.n_words, hit, row.item_ids, row.longest_match) == expected
         assert (row.n_hit, row.contaminated) == (len(hit), bool(hit))
     clean = remove_contaminated(docs, tests, window=7, block_bytes=block_bytes).collect()
     assert clean and sorted(clean) == sorted(row[:2] for row in marked if not row.contaminated)
@@ -81,7 +84,9 @@ def test_ten_words_are_a_hit_whatever_their_case_and_punctuation_but_nine_are_no
         "two three four five six",
         "seven eight nine tén eleven",
     ]
-    marked = mark_contamination(corpus.documents(spark, texts).coalesce(1), benchmark(spark, [(1, item)]))
+    marked = mark_contamination(
+        corpus.documents(spark, texts).coalesce(1), benchmark(spark, [(1, item)])
+    )
     assert [row.n_hit for row in sorted(marked.collect())] == [10, 0, 0, 0]
 
 
@@ -105,7 +110,8 @@ def test_odd_rows_and_columns(spark):
     rows = corpus.odd_rows()
     end_of_longest = " ".join(rows[-1][1].split()[-3000:])
     items = [(1, None), (2, "--"), (None, "42"), (3, end_of_longest), (3, end_of_longest)]
-    docs = corpus.with_awkward_columns(corpus.documents(spark, rows)).withColumn("N_HIT", F.lit("x"))
+    clashing = corpus.documents(spark, rows).withColumn("N_HIT", F.lit("x"))
+    docs = corpus.with_awkward_columns(clashing)
     marked = mark_contamination(docs, benchmark(spark, items)).collect()
     corpus.assert_awkward_columns_survive(marked)
     assert len(marked) == len(rows)
@@ -125,4 +131,6 @@ def test_empty_tables(spark):
 def test_the_job_agrees_with_its_sql(spark, sample_dir):
     expected = corpus.run_sql("contamination_report", sample_dir, "documents", "benchmark")
     assert any(expected["contaminated"].to_pylist())
-    assert_same_rows(queries.contamination_report(spark, sample_dir).drop("longest_match"), expected)
+    assert_same_rows(
+        queries.contamination_report(spark, sample_dir).drop("longest_match"), expected
+    )

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curvewright.llm import language, queries
+from curvewright.llm import inputs, language, queries
 from tests.llm import corpus
 from tests.support import frame
 
@@ -45,7 +45,9 @@ def plain_profile(text, dimensions):
 def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
     texts = ["a", "Abc, abc!  ABC 12 cba", "漢字とかな", corpus.prose(1, 3000)]
     profiles = language.profiles(pa.array([*texts, "12 ...", None]), 256, 3)
-    np.testing.assert_allclose(profiles[:4], [plain_profile(text, 256) for text in texts], atol=1e-12)
+    np.testing.assert_allclose(
+        profiles[:4], [plain_profile(text, 256) for text in texts], atol=1e-12
+    )
     assert not profiles[4:].any()
 
 
@@ -62,7 +64,13 @@ def test_the_model_depends_on_neither_partitioning_nor_order(examples, model):
 
 
 def test_the_filter_drops_unknown_scripts_and_unwanted_languages(spark, model):
-    texts = [corpus.prose(7, 30), corpus.prose(7, 30, SYLLABLES["cyrillic"]), "αβγ δεζ ηθι", "42", None]
+    texts = [
+        corpus.prose(7, 30),
+        corpus.prose(7, 30, SYLLABLES["cyrillic"]),
+        "αβγ δεζ ηθι",
+        "42",
+        None,
+    ]
     docs = corpus.documents(spark, texts)
     assert [row.doc_id for row in language.keep_languages(docs, model).collect()] == [0, 1]
     assert language.keep_languages(docs, model, ["cyrillic"]).collect() == [(1, texts[1])]
@@ -86,6 +94,7 @@ def test_ties_and_empty_tables(spark, model):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    truth = queries.read(spark, sample_dir, "documents").select("doc_id", "lang")
-    held_out = queries.language_predictions(spark, sample_dir).where("held_out").join(truth, "doc_id")
+    truth = inputs.read(spark, sample_dir, "documents").select("doc_id", "lang")
+    predictions = queries.language_predictions(spark, sample_dir)
+    held_out = predictions.where("held_out").join(truth, "doc_id")
     assert np.mean([row.lang == row.lang_pred for row in held_out.collect()]) >= 0.98

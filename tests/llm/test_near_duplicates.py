@@ -10,7 +10,11 @@ import pytest
 
 from curvewright.llm import arrays, queries
 from curvewright.llm.minmax import Banding, shingle_sets, signatures
-from curvewright.llm.near_duplicates import PART_SHINGLES, mark_near_duplicates, remove_near_duplicates
+from curvewright.llm.near_duplicates import (
+    PART_SHINGLES,
+    mark_near_duplicates,
+    remove_near_duplicates,
+)
 from tests.llm import corpus
 from tests.support import assert_same_rows
 
@@ -67,7 +71,8 @@ def test_crowds_chains_and_near_misses_equal_brute_force_in_tiles_of_any_size(sp
         chain.append(edited(chain[-1], rng, 2))
     crowd = [edited(base, rng, rng.randint(0, 4)) for _ in range(150)]
     cousins = [edited(corpus.words(3, 100), rng, rng.choice([1, 2, 2, 2])) for _ in range(60)]
-    texts = [" ".join(own) for own in chain + crowd + cousins] + [corpus.prose(n, 30) for n in range(4, 40)]
+    texts = [" ".join(own) for own in chain + crowd + cousins]
+    texts += [corpus.prose(n, 30) for n in range(4, 40)]
     rng.shuffle(texts)
     docs = corpus.documents(spark, texts)
     marked = mark_near_duplicates(docs, 3, 0.85, part_shingles=part_shingles)
@@ -83,7 +88,11 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 
 def test_odd_rows_and_columns(spark):
     rows = corpus.odd_rows()
-    copies = [(6, corpus.prose(1, 80)), (7, corpus.prose(4, 80).upper().replace("É", "é")), (8, rows[-1][1] + " end")]
+    copies = [
+        (6, corpus.prose(1, 80)),
+        (7, corpus.prose(4, 80).upper().replace("É", "é")),
+        (8, rows[-1][1] + " end"),
+    ]
     docs = corpus.with_awkward_columns(corpus.documents(spark, rows + copies))
     kept = remove_near_duplicates(docs).collect()
     corpus.assert_awkward_columns_survive(kept)

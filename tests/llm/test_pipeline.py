@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from curvewright.llm import queries
+from curvewright.llm import inputs
 from curvewright.sources.tables import table_path
 from tests.llm import corpus
 from tests.support import arrow_table, frame
@@ -18,11 +18,14 @@ ITEM = corpus.prose(100, 12)
 
 
 def as_documents(rows):
-    return [(doc_id, text, "xx", None, text and len(text) or 0) for doc_id, text in rows]
+    return [(doc_id, text, "xx", None, len(text or "")) for doc_id, text in rows]
 
 
 def data_folder(folder, rows):
-    tables = {"documents": (DOCUMENTS, as_documents(rows)), "benchmark": ("item_id long, text string", [(0, ITEM)])}
+    tables = {
+        "documents": (DOCUMENTS, as_documents(rows)),
+        "benchmark": ("item_id long, text string", [(0, ITEM)]),
+    }
     for name, content in tables.items():
         pq.write_table(arrow_table(*content), table_path(str(folder), name))
     return str(folder)
@@ -46,8 +49,10 @@ def test_each_stage_acts_on_what_the_last_one_kept_even_if_executors_are_lost(sp
     kept = [sorted(table["doc_id"].to_pylist()) for table in written]
     assert kept == [[0, 2, 3, 4, 5], [0, 3, 4, 5], [0, 3, 4, 5], [0, 3, 4], [0, 3, 4]]
     assert [row.text for row in result] == [texts[0], texts[3], f" {corpus.prose(4, 100)}"]
-    library = Tokenizer.from_file(queries.default_vocabulary())
-    assert all(row.ids == library.encode(row.text).ids and row.n_chars == len(row.text) for row in result)
+    library = Tokenizer.from_file(inputs.default_vocabulary())
+    assert all(
+        row.ids == library.encode(row.text).ids and row.n_chars == len(row.text) for row in result
+    )
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -58,8 +63,15 @@ def test_a_stage_leaves_odd_rows_and_columns_alone(spark, tmp_path, name, stage)
     assert result.columns[: len(docs.columns)] == docs.columns
     left = result.collect()
     corpus.assert_awkward_columns_survive(left)
-    expected = [*rows[5:10], rows[-1]] if name == "language_id" else rows
-    assert Counter(expected) <= corpus.bag(left, "doc_id", "text") <= Counter(rows[rows.index(expected[0]) :])
+    without_language = {*rows[:5], rows[10]} if name == "language_id" else set()
+    dropped = Counter(rows) - corpus.bag(left, "doc_id", "text")
+    assert without_language - {rows[10]} <= set(dropped) <= without_language
+    assert len(left) == len(rows) - dropped.total()
+
+
+def test_without_any_language_label_only_texts_without_letters_go(spark):
+    docs = frame(spark, "text string, lang string", [("word", None), ("42", None), (None, None)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "unused").collect() == [("word", None)]
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -38,7 +38,9 @@ def test_shards_get_their_weights_share(spark):
     assert dict(shards.collect()) == pytest.approx({3: 10_000, 7: 20_000, 20: 50_000}, rel=0.03)
 
 
-@pytest.mark.parametrize("change, end, share", [({8: 1}, "to", 1 / 9), ({2: 0}, "from", 1 / 8), ({2: 3}, "to", 0.175)])
+@pytest.mark.parametrize(
+    "change, end, share", [({8: 1}, "to", 1 / 9), ({2: 0}, "from", 1 / 8), ({2: 3}, "to", 0.175)]
+)
 def test_only_the_changed_shard_gains_or_loses_records(spark, change, end, share):
     before = sharding.equal_shards(8)
     moved = sharding.moved_records(spark.range(40_000), "id", before, before | change)
@@ -87,7 +89,8 @@ def test_the_job_agrees_with_a_plain_version_and_runs_no_python(spark, sample_di
     for row in corpus.table(sample_dir, "documents").sort_by("doc_id").to_pylist():
         data = row["text"].encode()
         shard, grown = (plain_shard(row["doc_id"], sharding.equal_shards(n)) for n in (16, 17))
-        expected.append((row["doc_id"], len(data) + 1, zlib.crc32(data), "key", shard, sizes[shard], grown))
+        record = row["doc_id"], len(data) + 1, zlib.crc32(data)
+        expected.append((*record, "key", shard, sizes[shard], grown))
         sizes[shard] += 1
     shards = queries.document_shards(spark, sample_dir)
     assert sorted(shards.collect()) == expected

@@ -43,14 +43,18 @@ def test_slices_are_small_and_lose_no_row():
 
 
 def test_a_filter_on_an_annotation_does_not_run_the_routine_twice(spark, capsys):
-    doubled = frames.annotate(spark.range(5), ["id"], lambda ids: {"x": 2 * np.array(ids)}, "x long")
+    doubled = frames.annotate(
+        spark.range(5), ["id"], lambda ids: {"x": 2 * np.array(ids)}, "x long"
+    )
     doubled.where("x > 4").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert doubled.where("x > 4").collect() == [(3, 6), (4, 8)]
 
 
 def test_a_group_summary_reaches_every_row_of_a_hot_key_once(spark):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, -1).otherwise(F.col("id")))
+    rows = spark.range(3000).withColumn(
+        "key", F.when(F.col("id") < 2000, -1).otherwise(F.col("id"))
+    )
     size = [F.count("*").alias("n")]
     summed = frames.with_group_summary(rows, "key", "id", size, F.col("n") > 1).collect()
     assert sorted(summed) == [(-1, number, 2000) for number in range(2000)]

@@ -15,8 +15,8 @@ from tests.llm import corpus
 from tests.support import frame
 
 PAGE = """<!DOCTYPE html><HTML><head><title>Tea &amp; cake</title><meta name=author content='A. N.'>
-<style>p{margin:0}</style><script src="/a.js">var t = "</p>";</script></head><body><!-- <p>no</p> -->
-<h1>Caf&eacute;</h1><p>1 < 2, <b>bo</b>ld<br>next
+<style>p{margin:0}</style><script src="/a.js">var t = "</p>";</script></head><body>
+<!-- <p>no</p> --><h1>Caf&eacute;</h1><p>1 < 2, <b>bo</b>ld<br>next
 line <a title="a > b" HREF="/x?a=1&amp;b=2">link</a></body>"""
 TEXT = "Tea & cake\nCafé\n1 < 2, bold\nnext line link"
 
@@ -76,7 +76,8 @@ def test_derivatives_are_linked_and_keep_the_headers_and_digests_of_their_source
     assert conversion.content == TEXT and conversion.record_id != metadata.record_id
     envelope = json.loads(metadata.content)
     assert [*map(tuple, envelope["WARC-Header-Metadata"])] == source.fields
-    assert [value for _, value in envelope["Payload-Metadata"]["Headers"]][1:] == ["a=1", "b=2; folded"]
+    cookies = envelope["Payload-Metadata"]["Headers"][1:]
+    assert cookies == [["Set-Cookie", "a=1"], ["Set-Cookie", "b=2; folded"]]
 
 
 def test_codings_and_charsets_are_undone(spark):
@@ -89,7 +90,8 @@ def test_codings_and_charsets_are_undone(spark):
         ("\ufeffé".encode(), "Content-Type: text/html; charset=no-such-thing"),
     ]
     raw = (response(n, *case) for n, case in enumerate(cases))
-    assert texts(warc.derive_records(records(spark, *raw)).collect()) == dict.fromkeys(range(4), "é")
+    derived = warc.derive_records(records(spark, *raw)).collect()
+    assert texts(derived) == dict.fromkeys(range(4), "é")
 
 
 def test_odd_rows_and_columns(spark):
@@ -127,7 +129,9 @@ def test_archives_make_an_exact_round_trip_and_a_torn_one_is_refused(spark, tmp_
     derived = warc.derive_records(crawl)
     warc.write_records(derived, str(tmp_path / "derived"))
     stored = warc.read_records(spark, str(tmp_path / "derived")).collect()
-    assert sorted(row.record.decode() for row in stored) == sorted(row.record for row in derived.collect())
+    assert sorted(row.record.decode() for row in stored) == sorted(
+        row.record for row in derived.collect()
+    )
 
     (tmp_path / "torn.warc").write_bytes(raw[1][:-10])
     with pytest.raises(PythonException, match="whole WARC record"):

@@ -7,13 +7,19 @@ of its operator for nulls, repeated rows and empty tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curvewright.llm import bpe, decontamination, language, near_duplicates, passages, queries
+from curvewright.llm import bpe, decontamination, inputs, language, near_duplicates, passages
 from curvewright.session import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or resemble no language named in ``lang``."""
-    return language.keep_languages(docs, language.fit_languages(docs))
+    """Drop the texts that are null, have no letter, or resemble no language named in ``lang``.
+
+    If ``lang`` names none, there is nothing to compare with, and every text with a letter stays.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    return language.keep_languages(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,18 +28,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 words or more that an earlier document has; drop what is left blank."""
+    """Cut the passages of 50 words or more that an earlier document has; drop emptied texts."""
     return passages.remove_repeated_passages(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with an item of the table ``benchmark``."""
-    return decontamination.remove_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
+    return decontamination.remove_contaminated(docs, inputs.read(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ``ids`` of each text, ``n_tokens``, and the text that they decode to."""
-    return bpe.encode(docs, queries.default_vocabulary(), round_trip=True)
+    return bpe.encode(docs, inputs.default_vocabulary(), round_trip=True)
 
 
 STAGES = [
@@ -53,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     new folder in the session's shared one.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
-    docs = queries.read(spark, sf_dir, "documents")
+    docs = inputs.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")

@@ -40,7 +40,7 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
 
 
 def scale_to_fit(largest: float | None, bits: int) -> float:
-    """The power of two, 1 at most, that brings ``largest`` below ``2 ** bits``. It loses no digit."""
+    """The power of two, 1 at most, that brings ``largest`` below ``2 ** bits`` exactly."""
     return math.ldexp(1, min(bits - math.frexp(largest or 0)[1], 0))
 
 

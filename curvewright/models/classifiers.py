@@ -82,7 +82,9 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Co
     if n_true in (0, n_rows):
         return F.lit((n_true + 1) / (n_rows + 2))
     # Scaling a feature changes no probability, and keeps its variance from overflowing.
-    inputs = {name: F.col(name) * scale_to_fit(size, bits=0) for name, size in zip(features, largest)}
+    inputs = {
+        name: F.col(name) * scale_to_fit(size, bits=0) for name, size in zip(features, largest)
+    }
     labelled = training.withColumns({**inputs, "label": F.col(label).cast("double")})
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     model = LogisticRegression(family="binomial", regParam=0.0, maxIter=200, tol=1e-8).fit(examples)

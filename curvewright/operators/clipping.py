@@ -1,8 +1,8 @@
 """Sigma clipping: strip outliers again and again, so that large ones can't mask smaller ones.
 
 Prices sit on a tick grid, so a series is first reduced to its distinct prices with their counts.
-Each pass is then a distributed aggregation of the series that the pass before has changed. No series
-is ever brought together, and all are treated alike, whatever their size.
+Each pass is then a distributed aggregation of the series that the pass before has changed. No
+series is ever brought together, and all are treated alike, whatever their size.
 """
 
 from functools import reduce
@@ -22,7 +22,9 @@ def clip_outliers(quotes: DataFrame) -> DataFrame:
     A pass removes every price strictly more than four deviations from the mean of those that
     remain. A price on that edge stays, whichever way the sums happen to be rounded.
     """
-    levels = checkpoint(clean_quotes(priced(quotes)).distinct().groupBy("series_id", "price").count())
+    levels = checkpoint(
+        clean_quotes(priced(quotes)).distinct().groupBy("series_id", "price").count()
+    )
     passes = [checkpoint(_moments(levels, n_rounds=0))]
     while not (clipped := passes[-1].where(_has_outliers())).isEmpty():
         bounds = broadcast_if_small(clipped.select("series_id", "mean", "std"))

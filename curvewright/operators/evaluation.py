@@ -1,4 +1,4 @@
-"""What the signals are worth: against recessions, as a trading rule, and beside a market's peers."""
+"""What the signals are worth: against recessions, as a trading rule, and beside their peers."""
 
 from collections.abc import Sequence
 
@@ -107,7 +107,8 @@ def peer_benchmark(
     from the sum for the mean, and from the three middle values for the median.
     """
     signals = with_spread_and_return(panel).select(*PANEL_KEY, "spread_2s10s", "return_daily")
-    rows = checkpoint(signals.join(markets.select("market_id", "peer_group_id").dropna(), "market_id"))
+    groups = markets.select("market_id", "peer_group_id").dropna()
+    rows = checkpoint(signals.join(groups, "market_id"))
     move, spread = F.col("return_daily"), F.col("spread_2s10s")
     sums = rows.groupBy(PEER_DAY).agg(F.count(move).alias("n_moves"), F.sum(move).alias("moves"))
     days = as_lookup(sums.join(_middle_spreads(rows), PEER_DAY, "left"))

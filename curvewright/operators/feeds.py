@@ -108,7 +108,8 @@ def refetch_plan(catalog: DataFrame, replies: DataFrame, start: date, end: date)
 
     A reply with one good element covers all the dates that it was asked for. ``n_attempts`` counts
     the other replies that asked for a date of the run. One sweep along the dates on which ranges
-    open or close finds both, so a series costs a row per calendar day at most, however many replies.
+    open or close finds both, so a series costs a row per calendar day at most, however many
+    replies.
     """
     is_good = F.isnotnull("obs_date") & is_finite("number")
     usable = _typed_elements(replies).where(is_good).select("payload_id", F.lit(1).alias("usable"))

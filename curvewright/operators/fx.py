@@ -170,6 +170,8 @@ def _smallest_so_far(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         n_low = lows[end] - lows[start]
         goes_high = wanted >= n_low
         wanted = wanted - n_low * goes_high
-        start, end = (np.where(goes_high, lows[-1] + at - lows[at], lows[at]) for at in (start, end))
+        start, end = (
+            np.where(goes_high, lows[-1] + at - lows[at], lows[at]) for at in (start, end)
+        )
         places = np.concatenate([places[is_low], places[~is_low]])
     return values[order[places[start]]]

@@ -1,4 +1,4 @@
-"""What the record log says about the past: old values, old reports, and how good old checks were."""
+"""What the record log says about the past: old values and reports, and how checks fared."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -73,7 +73,8 @@ def past_reports(records: DataFrame, catalog: DataFrame, as_of_dates: Sequence[d
         .groupBy("as_of_date", *OBSERVATION_KEY)
         .agg(F.max_by("obs_value", "record_id").alias("obs_value"), F.max("record_id").alias("id"))
     )
-    keyed = label_series(values, catalog, *SERIES).withColumn("market_id", F.struct(run, "market_id"))
+    labelled = label_series(values, catalog, *SERIES)
+    keyed = labelled.withColumn("market_id", F.struct(run, "market_id"))
     cells = (
         finite(F.max_by("obs_value", F.when(F.col("series_name") == name, F.col("id")))).alias(name)
         for name in SERIES
@@ -90,7 +91,10 @@ def score_outlier_rules(
     firsts = (
         records.where(F.isnotnull("obs_date") & is_finite("obs_value"))
         .groupBy(*OBSERVATION_KEY)
-        .agg(F.min_by("obs_value", "record_id").alias("first"), F.max_by("obs_value", "record_id").alias("last"))
+        .agg(
+            F.min_by("obs_value", "record_id").alias("first"),
+            F.max_by("obs_value", "record_id").alias("last"),
+        )
     )
     rows, verdicts = BY_SERIES.colocate(label_series(firsts, catalog)), []
     for window, min_values, threshold in dict.fromkeys(rules):

@@ -40,7 +40,7 @@ class Tile:
         return np.ones((len(self.left), len(self.right)), dtype=bool)
 
     def symmetric(self, result: np.ndarray, fill: float | bool) -> np.ndarray:
-        """A result matrix as members by members, with ``fill`` for what the tile doesn't compare."""
+        """A result matrix as members by members, with ``fill`` for the pairs not compared."""
         square = np.full((len(self.members),) * 2, fill)
         square[np.ix_(self.left, self.right)] = result
         square[np.ix_(self.right, self.left)] = result.T

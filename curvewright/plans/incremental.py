@@ -63,14 +63,12 @@ class ObservationStore:
         loaded = self.loads.read_with_version(before=version + 1).where(~is_older)
         keys = loaded.select("series_id", F.explode("dates").alias("obs_date"))
         untouched = F.when(F.col("was_loaded"), "unchanged").otherwise("kept")
-        audit = {
-            "previous_value": F.when(is_older, F.col("obs_value")).otherwise(F.col("previous_value")),
-            "change_kind": F.when(is_older, untouched).otherwise(F.col("change_kind")),
-        }
+        previous_value = F.when(is_older, F.col("obs_value")).otherwise(F.col("previous_value"))
+        change_kind = F.when(is_older, untouched).otherwise(F.col("change_kind"))
         return (
             self.table.read_with_version(before=version + 1)
             .join(keys.withColumn("was_loaded", F.lit(True)).hint("merge"), OBSERVATION_KEY, "left")
-            .withColumns(audit)
+            .withColumns({"previous_value": previous_value, "change_kind": change_kind})
             .drop(VERSION, "was_loaded")
         )
 

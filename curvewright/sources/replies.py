@@ -16,8 +16,8 @@ from curvewright.schema import TABLES
 FIRST_ERROR_STATUS = 400
 
 # Spark stops reading after the first JSON value, so it would accept a body followed by junk. The
-# body is therefore parsed as the first of two objects in an array, and the second must turn up right
-# after it. The names of both are drawn at random, so that no body can supply them itself.
+# body is therefore parsed as the first of two objects in an array, and the second must turn up
+# right after it. The names of both are drawn at random, so that no body can supply them itself.
 BODIES, END_MARKER = (f"{word}_{uuid.uuid4().hex}" for word in ("bodies", "end"))
 
 MEMBERS_SCHEMA = "map<string, struct<v string>>"
@@ -48,8 +48,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     # An underscore at the start of every string tells strings from objects once both are text.
     marked = F.regexp_replace("body_text", JSON_STRING, '"_$1"')
     quick_elements = _sole_body("quick")["observations"]
-    slow = _enveloped(F.when(succeeded & quick_elements.isNull(), marked), "_observations array<string>")
-    elements = F.coalesce(quick_elements, F.transform(_sole_body("slow")["_observations"], _rebuilt))
+    retried = F.when(succeeded & quick_elements.isNull(), marked)
+    slow = _enveloped(retried, "_observations array<string>")
+    slow_elements = F.transform(_sole_body("slow")["_observations"], _rebuilt)
     outcome = (
         F.when(~succeeded, "request_failed")
         .when(F.size("elements") > 0, "served")
@@ -59,7 +60,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return (
         replies.withColumn("quick", quick)
         .withColumn("slow", slow)
-        .withColumn("elements", elements)
+        .withColumn("elements", F.coalesce(quick_elements, slow_elements))
         .withColumn("outcome", outcome)
         .drop("body_text", "quick", "slow")
     )
@@ -119,9 +120,11 @@ def _rebuilt(element: Column) -> Column:
     def put(members: Column, entry: Column) -> Column:
         name = unmarked(entry["key"])
         value = F.struct(unmarked(F.from_json(entry["value"], "_v string")["_v"]).alias("v"))
-        member = F.when(name == "d", unmarked(entry["value"]).cast("variant"))
+        raw_date = unmarked(entry["value"]).cast("variant")
+        member = F.when(name == "d", raw_date).otherwise(F.to_variant_object(value))
         others = F.map_filter(members, lambda key, _: key != name)
-        return F.map_concat(others, F.create_map(name, member.otherwise(F.to_variant_object(value))))
+        return F.map_concat(others, F.create_map(name, member))
 
     entries = F.map_entries(F.from_json(element, "map<string, string>"))
-    return F.to_variant_object(F.aggregate(entries, F.create_map().cast("map<string, variant>"), put))
+    no_members = F.create_map().cast("map<string, variant>")
+    return F.to_variant_object(F.aggregate(entries, no_members, put))

@@ -6,7 +6,8 @@ reader never sees half of one, and an interrupted one is simply run again. A tab
 at a time.
 
 Small writes are folded together once they pile up. A table object then removes the superseded
-folders that it has written itself. Those of earlier runs are only listed, by ``superseded_folders``.
+folders that it has written itself. Those of earlier runs are only listed, by
+``superseded_folders``.
 """
 
 import uuid

@@ -27,7 +27,7 @@ class _OrderedQuoteJob(StreamJob):
         self.out_of_order = self.log("out_of_order", TABLES["quotes"])
 
     def _set_aside(self, batch: DataFrame, progress: DataFrame, batch_id: int) -> None:
-        behind = batch.join(progress, "series_id").where(F.col("quote_id") <= F.col("last_quote_id"))
+        behind = batch.join(progress, "series_id").where("quote_id <= last_quote_id")
         append_if_any(self.out_of_order, behind.select(*batch.columns).distinct(), batch_id)
 
 
@@ -90,7 +90,9 @@ class LateQuoteSplitter(_OrderedQuoteJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self.progress.read(before=batch_id)
         self._set_aside(batch, before, batch_id)
-        series = LongSeries.of(batch, ["series_id"], ["quote_id"], lambda rows: _unseen(rows, before))
+        series = LongSeries.of(
+            batch, ["series_id"], ["quote_id"], lambda rows: _unseen(rows, before)
+        )
         compared = (
             series.fold(newest_in_batch=Fold(F.max, "quoted_at", BEFORE))
             .with_columns(newest_seen=F.greatest("newest_in_batch", "newest_quoted_at"))

@@ -47,7 +47,8 @@ class _OrderedPanelJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            write_stateful(self.output.append, self.new_output(batch.where("NOT is_behind")), batch_id)
+            output = self.new_output(batch.where("NOT is_behind"))
+            write_stateful(self.output.append, output, batch_id)
             behind = batch.where("is_behind").select(*PANEL_KEY, *self.inputs)
             append_if_any(self.out_of_order, behind, batch_id)
 
@@ -61,7 +62,8 @@ class LiveVolatility(_OrderedPanelJob):
     MEASURES = (*RETURN_HORIZONS, *VOL_WINDOWS)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, "fx_volatility", _measure_schema(self.MEASURES), ["fx_rate"])
+        schema = _measure_schema(self.MEASURES)
+        super().__init__(spark, folder, "fx_volatility", schema, ["fx_rate"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lookback = max(*RETURN_HORIZONS.values(), *VOL_WINDOWS.values())

@@ -129,8 +129,9 @@ class SpreadJoin(StreamJob):
         with cached(new_legs.withColumn("quote_date", quote_date())) as arrivals:
             # A new quote can change the 10-year quotes up to one slot later, and those need the
             # 2-year quotes from one slot earlier. The calendar bounds the list of their dates.
-            needed, affected = _slots(arrivals, offsets=(-1, 0, 1)), _slots(arrivals, offsets=(0, 1))
-            dates = [row.slot for row in needed.select(F.col("slot").cast("date")).distinct().collect()]
+            needed, affected = _slots(arrivals, (-1, 0, 1)), _slots(arrivals, (0, 1))
+            days = needed.select(F.col("slot").cast("date")).distinct()
+            dates = [day.slot for day in days.collect()]
             if not dates:
                 return
             self.legs.upsert(arrivals, batch_id)

@@ -42,7 +42,9 @@ Rows = DataFrame | pd.DataFrame | pa.Table
 def run_job(name: str, spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Run a job with the dates of the sample tables, unless ``options`` names others."""
     job = jobs()[name]
-    dates = {key: SAMPLE_DATES[key] for key in inspect.signature(job).parameters & SAMPLE_DATES.keys()}
+    dates = {
+        key: SAMPLE_DATES[key] for key in inspect.signature(job).parameters & SAMPLE_DATES.keys()
+    }
     return job(spark, data_dir, **dates | OTHER_DATES.get(name, {}) | options)
 
 

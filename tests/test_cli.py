@@ -18,7 +18,8 @@ def test_a_job_runs_with_its_options_and_saves_its_result(spark, odd_dir, tmp_pa
 def test_options_take_the_types_of_the_jobs_keywords():
     parse = cli.build_parser().parse_args
     assert parse(["load_series", "data", "--series-ids", "a", "b"]).series_ids == ["a", "b"]
-    assert parse(["report_backfill", "data", "--as-of-dates", "2024-01-02"]).as_of_dates == [date(2024, 1, 2)]
+    backfill = parse(["report_backfill", "data", "--as-of-dates", "2024-01-02"])
+    assert backfill.as_of_dates == [date(2024, 1, 2)]
     assert parse(["rolling_outliers", "data", "--deviations", "2.5"]).deviations == 2.5
     assert parse(["daily_market_run", "data"]).as_of is None
 

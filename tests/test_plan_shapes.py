@@ -123,7 +123,9 @@ def test_no_window_or_task_holds_a_whole_long_series(spark, one_busy_market, pla
 
 
 @pytest.mark.parametrize("name", INTRADAY_JOBS)
-def test_once_long_series_are_stored_the_quotes_are_scanned_once(spark, one_busy_market, plan, name):
+def test_once_long_series_are_stored_the_quotes_are_scanned_once(
+    spark, one_busy_market, plan, name
+):
     assert plan(run_job(name, spark, one_busy_market)).count("ReadSchema: struct<quote_id") == 1
 
 

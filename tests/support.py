@@ -39,13 +39,16 @@ OTHER_DATES = {
 Rows = DataFrame | pd.DataFrame | pa.Table
 
 
+def sample_dates(name: str) -> dict:
+    """The dates to run a job with on the sample tables."""
+    keywords = inspect.signature(jobs()[name]).parameters
+    usual = {key: value for key, value in SAMPLE_DATES.items() if key in keywords}
+    return usual | OTHER_DATES.get(name, {})
+
+
 def run_job(name: str, spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Run a job with the dates of the sample tables, unless ``options`` names others."""
-    job = jobs()[name]
-    dates = {
-        key: SAMPLE_DATES[key] for key in inspect.signature(job).parameters & SAMPLE_DATES.keys()
-    }
-    return job(spark, data_dir, **dates | OTHER_DATES.get(name, {}) | options)
+    return jobs()[name](spark, data_dir, **sample_dates(name) | options)
 
 
 def day(number: int) -> date:

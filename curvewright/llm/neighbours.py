@@ -1,16 +1,20 @@
 """Approximate nearest neighbours by cosine, from balanced posting lists (Chen et al., 2021).
 
-Every vector is posted to the list of its nearest centroid, and a boundary vector to several. A query
-finds its near centroids in a broadcast graph and opens the lists that are within a ratio of the
-nearest one's distance. That ratio is set by measuring recall against brute force, so clustered data
-opens few lists and formless data opens many. Queries and postings then meet in cells of a bounded
-size: a list that many vectors or many queries choose is split, never cut short.
+Every vector is posted to the list of its nearest centroid, and a boundary vector to several. A
+query finds its near centroids in a broadcast graph and opens the lists that are within a ratio of
+the nearest one's distance. That ratio is set by measuring recall against brute force, so clustered
+data opens few lists and formless data opens many.
+
+Queries and postings meet in cells of a bounded size. Short lists are bound together into a *page*,
+which a query visits once for all its lists there. A page that many vectors or many queries choose
+is split into several cells, never cut short.
 
 Vectors are rows of ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if its
 vector is null, zero, not of the commonest length, or has a null or non-finite component.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,21 +42,25 @@ MAX_SAMPLE_VALUES = 1 << 22
 PROBES = 256
 TARGET_RECALL = 0.98
 
-# A cell compares about this many postings with this many queries at most.
-CELL_POSTINGS = 2048
-CELL_QUERIES = 512
+# A cell holds postings of about this many numbers, and this many queries, at most.
+CELL_VALUES = 1 << 20
+CELL_QUERIES = 256
+
+# One matrix product compares the queries with this many postings.
+BLOCK_POSTINGS = 2048
 
 MATCHES = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``rows`` with the ``lists`` of each, the centroid ``graph``, and some ``probes``."""
+    """The stored ``rows`` with their ``lists``, the centroid ``graph``, and some ``probes``."""
 
     rows: DataFrame
     graph: Broadcast
     probes: pa.Table
     dimensions: int
+    lists_per_page: int
 
 
 def nearest_neighbours(
@@ -61,8 +69,8 @@ def nearest_neighbours(
     """Index ``vectors`` and search them: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query never
-    finds its own id, and gets fewer than ``k`` rows only if there are no more. Rows that share an id
-    count once, with their best score. Without usable vectors the result is empty.
+    finds its own id, and gets fewer than ``k`` rows only if there are no more. Rows that share an
+    id count once, with their best score. Without usable vectors the result is empty.
     """
     index = build_index(vectors)
     if index is None:
@@ -96,7 +104,9 @@ def build_index(
         return {"lists": arrays.lists_by_owner(lists, owners, len(units))}
 
     posted = checkpoint(frames.annotate(rows, ["embedding"], post, "lists array<int>"))
-    return VectorIndex(posted, graph, sample.take(np.arange(min(PROBES, len(sample)))), dimensions)
+    probes = sample.take(np.arange(min(PROBES, len(sample))))
+    lists_per_page = CELL_VALUES * len(fitted.centroids) // (count * replicas * dimensions)
+    return VectorIndex(posted, graph, probes, dimensions, max(lists_per_page, 1))
 
 
 def calibrate_ratio(index: VectorIndex, k: int, target_recall: float = TARGET_RECALL) -> float:
@@ -104,8 +114,11 @@ def calibrate_ratio(index: VectorIndex, k: int, target_recall: float = TARGET_RE
     probes = index.probes
 
     def compare(ids: pa.Array, embeddings: pa.Array, lists: pa.Array) -> dict:
-        probe, row, score = _best_pairs(probes, pa.table({"vec_id": ids, "embedding": embeddings}), k)
-        return {"query_id": probe, "vec_id": ids.take(row), "score": score, "lists": lists.take(row)}
+        rows = pa.table({"vec_id": ids, "embedding": embeddings})
+        everything = np.arange(len(probes)), np.arange(len(rows))
+        probe, row, score = _best_pairs(probes, rows, [everything], k)
+        found = {"vec_id": ids.take(row), "lists": lists.take(row)}
+        return {"query_id": probe, "score": score, **found}
 
     candidates = frames.map_slices(index.rows, compare, f"{MATCHES}, lists array<int>")
     truth = _ranked(candidates, k).toArrow()
@@ -129,19 +142,16 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
         return {"lists": arrays.lists_by_owner(lists, owners, len(units))}
 
     def compare(asking: pa.Table, posted: pa.Table) -> pa.Table:
-        query, row, score = _best_pairs(asking, posted, k)
+        query, row, score = _best_pairs(asking, posted, _by_list(asking, posted), k)
         ids = asking["vec_id"].take(query), posted["vec_id"].take(row)
         return pa.table([*ids, score], names=["query_id", "vec_id", "score"])
 
     usable = _usable(queries).where(F.size("embedding") == index.dimensions)
     routed = checkpoint(frames.annotate(usable, ["embedding"], route, "lists array<int>"))
-    asking, posted = (
-        rows.select("vec_id", "embedding", F.explode("lists").alias("list_id"))
-        for rows in (routed, index.rows)
-    )
-    # One row per list, of which there are at most MAX_LISTS.
-    grid = _pieces(asking, CELL_QUERIES, "row").join(_pieces(posted, CELL_POSTINGS, "column"), "list_id")
-    grid = F.broadcast(checkpoint(grid))
+    asking, posted = (_by_page(rows, index.lists_per_page) for rows in (routed, index.rows))
+    columns = _pieces(posted, CELL_VALUES / index.dimensions, "column")
+    # One row per page, of which there are at most MAX_LISTS.
+    grid = F.broadcast(checkpoint(_pieces(asking, CELL_QUERIES, "row").join(columns, "page")))
     cells = _deal(asking, grid, "row", "column").cogroup(_deal(posted, grid, "column", "row"))
     return _top(cells.applyInArrow(compare, MATCHES), k)
 
@@ -168,26 +178,55 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return arrays.from_lists(embeddings)[0].reshape(len(embeddings), -1)
 
 
-def _pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
-    return rows.groupBy("list_id").agg(F.ceil(F.count("*") / size).alias(name))
+def _by_page(rows: DataFrame, lists_per_page: int) -> DataFrame:
+    """Each row once per page that it has lists on, with only those ``lists``."""
+    page = f"list div {lists_per_page}"
+    paged = rows.withColumn(
+        "page", F.expr(f"explode(array_distinct(transform(lists, list -> {page})))")
+    )
+    return paged.withColumn("lists", F.expr(f"filter(lists, list -> {page} = page)"))
+
+
+def _pieces(rows: DataFrame, size: float, name: str) -> DataFrame:
+    return rows.groupBy("page").agg(F.ceil(F.count("*") / size).alias(name))
 
 
 def _deal(rows: DataFrame, grid: DataFrame, own: str, across: str) -> GroupedData:
-    """Group by cell: a row takes one line of its list's grid, and is repeated along that line."""
+    """Group by cell: a row takes one line of its page's grid, and is repeated along that line."""
     line = F.pmod(F.xxhash64("vec_id", "embedding"), F.col(own))
-    placed = rows.join(grid, "list_id").withColumn(own, line)
+    placed = rows.join(grid, "page").withColumn(own, line)
     repeated = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-    return repeated.toDF(*repeated.columns).groupBy("list_id", "row", "column")
+    return repeated.toDF(*repeated.columns).groupBy("page", "row", "column")
+
+
+def _by_list(asking: pa.Table, posted: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each list of a cell, the places of the queries that open it and of its postings."""
+    (opened, n_opened), (stored, n_stored) = (
+        arrays.from_lists(t["lists"]) for t in (asking, posted)
+    )
+    queries, rows = arrays.owners_of(n_opened), arrays.owners_of(n_stored)
+    for number in np.intersect1d(opened, stored):
+        yield queries[opened == number], rows[stored == number]
+
+
+def _best_pairs(
+    queries: pa.Table, rows: pa.Table, groups: Iterable[tuple[np.ndarray, np.ndarray]], k: int
+) -> tuple[np.ndarray, ...]:
+    """The places of each query and of its ``k`` nearest rows in its groups, and their cosines."""
+    ids, found = rows["vec_id"].to_numpy(), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for asking, members in groups:
+        for block in np.array_split(members, math.ceil(len(members) / BLOCK_POSTINGS)):
+            query, row, score = _short_list(queries.take(asking), rows.take(block), k)
+            found.append(_first_k(asking[query], block[row], score, ids, k))
+    return _first_k(*map(np.concatenate, zip(*found)), ids, k)
 
 
-def _best_pairs(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray, ...]:
-    """The places of each query and of its ``k`` nearest rows of other ids, and their cosines.
+def _short_list(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray, ...]:
+    """Pairs that include each query's ``k`` nearest rows of other ids, with their exact cosines.
 
-    A matrix product makes a short list. Its rounding depends on a row's place, so the cosines are
-    then summed again in the order of the components, which makes equal vectors tie exactly.
+    A matrix product picks them. Its rounding depends on a row's place, so the cosines are then
+    summed again in the order of the components, which makes equal vectors tie exactly.
     """
-    if len(queries) == 0 or len(rows) == 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     ids = rows["vec_id"].to_numpy()
     left, right = (rescaled(_matrix(side["embedding"])).T.copy() for side in (queries, rows))
     left_norms, right_norms = (np.sqrt(sum(side * side)) for side in (left, right))
@@ -196,12 +235,17 @@ def _best_pairs(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray,
     depth = min(k + len(ids) - len(arrays.distinct(ids)), len(ids))
     floor = np.maximum(np.partition(rough, -depth)[:, -depth], -2) - 1e-9
     query, row = np.nonzero(rough >= floor[:, None])
-
     products = sum(first[query] * second[row] for first, second in zip(left, right))
-    score = products / (left_norms[query] * right_norms[row])
+    return query, row, products / (left_norms[query] * right_norms[row])
+
+
+def _first_k(
+    query: np.ndarray, row: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """Each query's best ``k`` pairs, with no id twice and ties to the smaller."""
     order = np.lexsort((ids[row], -score, query))
-    id_numbers = np.unique(ids, return_inverse=True)[1]
-    order = order[np.sort(np.unique((query * len(ids) + id_numbers[row])[order], return_index=True)[1])]
+    pairs = query * len(row) + np.unique(ids[row], return_inverse=True)[1]
+    order = order[np.sort(np.unique(pairs[order], return_index=True)[1])]
     best = order[arrays.ranges(0, np.bincount(query[order])) < k]
     return query[best], row[best], score[best]
 

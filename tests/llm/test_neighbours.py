@@ -18,7 +18,8 @@ def vectors(spark, rows):
 
 def clustered(count, clusters, spread):
     rng = np.random.default_rng(0)
-    return rng.normal(size=(clusters, 16))[rng.integers(clusters, size=count)] + rng.normal(0, spread, (count, 16))
+    centres = rng.normal(size=(clusters, 16))
+    return centres[rng.integers(clusters, size=count)] + rng.normal(0, spread, (count, 16))
 
 
 def recall(found, points, query_ids, k=5):
@@ -30,7 +31,9 @@ def recall(found, points, query_ids, k=5):
         cosines[query] = -math.inf
         assert [row["rank"] for row in rows] == list(range(1, k + 1))
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        np.testing.assert_allclose([row.score for row in rows], [cosines[row.vec_id] for row in rows], atol=1e-12)
+        np.testing.assert_allclose(
+            [row.score for row in rows], [cosines[row.vec_id] for row in rows], atol=1e-12
+        )
         hits += len({row.vec_id for row in rows} & set(np.argsort(-cosines)[:k]))
     return hits / len(found)
 
@@ -51,9 +54,11 @@ def test_the_graph_finds_the_lists_that_a_scan_of_all_centroids_would_open():
     assert len(opened & wanted) >= 0.98 * len(wanted) and len(opened) < 100 * 1000 / 10
 
 
-@pytest.mark.parametrize("clusters", [20, 3000])
-def test_recall_on_clustered_and_formless_vectors_in_split_cells(spark, monkeypatch, clusters):
-    monkeypatch.setattr(neighbours, "CELL_POSTINGS", 100)
+@pytest.mark.parametrize("clusters, cell_postings", [(20, 100), (3000, 2000)])
+def test_recall_on_clustered_and_formless_vectors_in_small_cells(
+    spark, monkeypatch, clusters, cell_postings
+):
+    monkeypatch.setattr(neighbours, "CELL_VALUES", 16 * cell_postings)
     monkeypatch.setattr(neighbours, "CELL_QUERIES", 30)
     points = clustered(3000, clusters, 0.4)
     rows = vectors(spark, enumerate(points.tolist()))
@@ -62,11 +67,13 @@ def test_recall_on_clustered_and_formless_vectors_in_split_cells(spark, monkeypa
 
 
 def test_copies_of_one_vector_tie_and_the_smallest_ids_win(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_POSTINGS", 50)
+    monkeypatch.setattr(neighbours, "CELL_VALUES", 16 * 50)
     points = clustered(900, 900, 0.4)
     points[::3] = points[0]
     rows = vectors(spark, enumerate(points.tolist()))
-    found = sorted(neighbours.nearest_neighbours(rows, rows.where("vec_id IN (6, 600)"), k=3).collect())
+    found = sorted(
+        neighbours.nearest_neighbours(rows, rows.where("vec_id IN (6, 600)"), k=3).collect()
+    )
     assert [row.vec_id for row in found] == [0, 3, 9, 0, 3, 6]
 
 
@@ -75,7 +82,9 @@ def test_odd_rows_and_columns_and_fewer_candidates_than_asked_for(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (1, [1e300, 1e300]), (2, [-1e-300, 0]), (2, [0, 1])]
     rows = vectors(spark, [*usable, *enumerate(unusable, start=3), (None, [1, 0])])
     rows = corpus.with_awkward_columns(rows).withColumn("score", F.lit("x"))
-    found = sorted(neighbours.nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2)")).collect())
+    found = sorted(
+        neighbours.nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2)")).collect()
+    )
     assert found == [(0, 1, 1, pytest.approx(0.5**0.5)), (0, 2, 2, 0)]
 
 

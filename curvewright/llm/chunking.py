@@ -45,17 +45,20 @@ def cut_chunks(texts: Texts, radius: int = RADIUS) -> Spans:
     return texts.cut_before(follows_peak[:-1][inside])
 
 
-def content_chunks(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
+def content_chunks(docs: DataFrame, radius: int = RADIUS, context: int = 0) -> DataFrame:
     """One row per chunk of each ``text``: ``doc_id``, ``start`` and ``size`` in bytes, ``digest``.
 
-    ``first_in_text`` is false where the same text has that digest further up. Null and empty texts
-    have no chunks.
+    The digest also covers up to ``context`` bytes on either side. ``first_in_text`` is false where
+    the same text has that digest further up. Null and empty texts have no chunks.
     """
 
     def chunk(doc_ids: pa.Array, strings: pa.Array) -> dict:
         texts = Texts.of(strings)
         chunks = cut_chunks(texts, radius)
-        digests, owners = chunks.hashes(), arrays.owners_of(chunks.counts)
+        owners = arrays.owners_of(chunks.counts)
+        first = np.maximum(chunks.starts - context, texts.offsets[owners])
+        last = np.minimum(chunks.ends + context, texts.offsets[owners + 1])
+        digests = arrays.hash_spans(texts.data, first, last)
         seen = pa.array(digests + arrays.mix(owners)).dictionary_encode().indices.to_numpy()
         return {
             "doc_id": doc_ids.take(owners),

@@ -108,9 +108,8 @@ def salts_in_use() -> Column:
 
 def per_salt(groups: DataFrame) -> DataFrame:
     """Repeat each group for each of its ``salts``, so that a small group is hardly repeated."""
-    bits = [F.when(F.getbit("salts", F.lit(salt)) == 1, salt) for salt in range(SALTS)]
-    repeated = groups.withColumn("salt", F.explode(F.array(*bits)))
-    return repeated.where(F.col("salt").isNotNull()).drop("salts")
+    in_use = F.filter(F.lit(list(range(SALTS))), lambda salt: F.getbit("salts", salt) == 1)
+    return groups.withColumn("salt", F.explode(in_use)).drop("salts")
 
 
 def _by_slice(

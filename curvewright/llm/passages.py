@@ -39,7 +39,10 @@ def cut_repeated_passages(
     Null and empty texts stay as they are, and so do rows with a null id. A document's repeats of
     itself stay too, and rows that share an id count as one document.
     """
-    runs = checkpoint(_repeated_runs(content_chunks(docs.dropna(subset="doc_id"), radius)))
+    # Inside a repeated passage, the bytes that decided a chunk's cuts repeat with it. Taking them
+    # into its digest keeps short chunks of common words from matching by chance.
+    chunks = content_chunks(docs.dropna(subset="doc_id"), radius, context=radius)
+    runs = checkpoint(_repeated_runs(chunks))
     key, hints = frames.unused_name(docs, "repeater_id"), frames.unused_name(docs, "hints")
     repeaters = as_lookup(runs.select(F.col("doc_id").alias(key)).distinct())
     is_repeater = F.col("doc_id") == F.col(key)

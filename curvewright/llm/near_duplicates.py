@@ -87,11 +87,21 @@ def mark_near_duplicates(
 def remove_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows of ``docs`` that ``mark_near_duplicates`` keeps, with their columns unchanged."""
-    dropped_id = frames.unused_name(docs, "dropped_id")
+    """The rows of ``docs`` that ``mark_near_duplicates`` keeps, with their columns unchanged.
+
+    Of kept rows that repeat both a non-null id and a text, one stays.
+    """
+    key = frames.unused_name(docs, "dropped_id")
     marked = mark_near_duplicates(docs, shingle_words, threshold)
-    dropped = marked.where(~F.col("kept")).select(F.col("doc_id").alias(dropped_id))
-    return docs.join(as_lookup(dropped), F.col("doc_id") == F.col(dropped_id), "left_anti")
+    by_id = marked.groupBy(F.col("doc_id").alias(key), "kept").count()
+    affected = as_lookup(by_id.where(~F.col("kept") | (F.col("count") > 1)))
+    is_affected = F.col("doc_id") == F.col(key)
+    single = docs.join(affected.select(key), is_affected, "left_anti")
+    repeated_ids = affected.where("kept").select(key)
+    if repeated_ids.isEmpty():
+        return single
+    repeated = docs.join(repeated_ids, is_affected, "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(shingle_words: int, banding: Banding, doc_ids: pa.Array, texts: pa.Array) -> dict:

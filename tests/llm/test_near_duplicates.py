@@ -96,7 +96,7 @@ def test_odd_rows_and_columns(spark):
     docs = corpus.with_awkward_columns(corpus.documents(spark, rows + copies))
     kept = remove_near_duplicates(docs).collect()
     corpus.assert_awkward_columns_survive(kept)
-    assert corpus.bag(kept, "doc_id", "text") == Counter([*rows[:-1], copies[0], copies[2]])
+    assert corpus.bag(kept, "doc_id", "text") == Counter({*rows[:-1], copies[0], copies[2]})
 
 
 def test_an_empty_table(spark):

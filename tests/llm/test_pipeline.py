@@ -56,17 +56,15 @@ def test_each_stage_acts_on_what_the_last_one_kept_even_if_executors_are_lost(sp
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_a_stage_leaves_odd_rows_and_columns_alone(spark, tmp_path, name, stage):
+def test_odd_rows_and_columns(spark, tmp_path, name, stage):
     rows = corpus.odd_rows()
     docs = corpus.with_awkward_columns(frame(spark, DOCUMENTS, as_documents(rows)))
     result = stage(spark, docs, data_folder(tmp_path, []))
     assert result.columns[: len(docs.columns)] == docs.columns
     left = result.collect()
     corpus.assert_awkward_columns_survive(left)
-    without_language = {*rows[:5], rows[10]} if name == "language_id" else set()
-    dropped = Counter(rows) - corpus.bag(left, "doc_id", "text")
-    assert without_language - {rows[10]} <= set(dropped) <= without_language
-    assert len(left) == len(rows) - dropped.total()
+    unwanted = {"language_id": [*rows[:5], rows[10]], "minhash_near_dedup": [rows[6]]}.get(name, [])
+    assert corpus.bag(left, "doc_id", "text") == Counter(rows) - Counter(unwanted)
 
 
 def test_without_any_language_label_only_texts_without_letters_go(spark):

@@ -58,7 +58,8 @@ def assign_shards(
     place, part, shift = (frames.unused_name(rows, name) for name in ("place", "part", "shift"))
     order = ["shard", key, *tie_breakers, place]
     running_number = F.monotonically_increasing_id()
-    sharded = rows.withColumns({"shard": shard_of(key, weights), place: running_number})
+    # Stored, so that a task that is run again gives tied rows the numbers they were sorted by.
+    sharded = checkpoint(rows.withColumns({"shard": shard_of(key, weights), place: running_number}))
     ordered = sharded.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = checkpoint(
         ordered.withColumns({place: running_number, part: F.spark_partition_id()})

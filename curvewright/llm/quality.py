@@ -58,7 +58,7 @@ def fit_quality(
     counts, _ = training.class_counts(labelled.where(~calibrates), indicators, 1 << FEATURE_BITS)
     ratios = log_count_ratios(counts, smoothing)
 
-    sample = training.bounded_sample(labelled, max_rows, max_bytes)
+    sample = training.bounded_sample(labelled, F.octet_length("text"), max_rows, max_bytes)
     featured = frames.annotate(sample, ["text"], _feature_lists, "features array<int>")
     rows = training.collect(featured.withColumn("calibrates", calibrates))
     features, lengths = arrays.from_lists(rows["features"])

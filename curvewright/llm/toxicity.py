@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curvewright.llm import arrays, frames, training
 from curvewright.llm.texts import ALPHANUMERIC, NON_SPACE, Spans, Texts, byte_class
@@ -86,7 +87,7 @@ def fit_toxicity(
     suspects = suspect_cells(*training.class_counts(labelled, _term_cells, 1 << CELL_BITS))
     shared = examples.sparkSession.sparkContext.broadcast(suspects)
 
-    sample = training.bounded_sample(labelled, max_rows, max_bytes)
+    sample = training.bounded_sample(labelled, F.octet_length("text"), max_rows, max_bytes)
     schema = "n_sentences int, sentences array<int>, terms array<bigint>"
     screened = frames.annotate(sample, ["text"], partial(_suspect_terms, shared), schema)
     terms, bags = _as_bags(training.collect(screened))

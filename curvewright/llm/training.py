@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewright.llm import frames
+from curvewright.session import checkpoint
 
 # Partial sums travel in blocks of this many numbers, so that many tasks add them up.
 BLOCK_LENGTH = 1 << 14
@@ -23,8 +24,7 @@ Featuriser = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 def sum_vectors(rows: DataFrame, partial_sum: PartialSum) -> dict[str, np.ndarray]:
     """Add up the partial sums of all partitions by name. The caller bounds names and lengths.
 
-    The vectors are integers, so the sums do not depend on how the rows are partitioned. A partial
-    sum is as large however few rows it covers, so each core makes only one.
+    The vectors are integers, so the sums do not depend on how the rows are partitioned.
     """
     schema = "name string, start int, block binary"
 
@@ -46,8 +46,8 @@ def sum_vectors(rows: DataFrame, partial_sum: PartialSum) -> dict[str, np.ndarra
         for key, total in totals.items():
             yield as_batch(*key, total)
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = rows.coalesce(cores).mapInArrow(add_rows, schema).repartition("name", "start")
+    frames.limit_batches(rows.sparkSession)
+    blocks = rows.mapInArrow(add_rows, schema).repartition("name", "start")
     sums = defaultdict(list)
     for row in blocks.mapInArrow(add_blocks, schema).toArrow().sort_by("start").to_pylist():
         sums[row["name"]].append(np.frombuffer(row["block"], np.int64))
@@ -55,9 +55,14 @@ def sum_vectors(rows: DataFrame, partial_sum: PartialSum) -> dict[str, np.ndarra
 
 
 def labelled_texts(examples: DataFrame) -> DataFrame:
-    """The ``text`` and ``label`` of the rows labelled 0 or 1. A null text is an empty one."""
-    known = examples.where(F.col("label").try_cast("double").isin(0, 1))
-    return known.select(F.ifnull("text", F.lit("")).alias("text"), F.col("label").cast("int"))
+    """Store the ``text`` and ``label`` of the rows labelled 0 or 1, which fitting reads repeatedly.
+
+    A null text is an empty one. ``draw``, a hash of the two, gives the rows a random order.
+    """
+    label = F.col("label").try_cast("double")
+    typed = F.ifnull("text", F.lit("")).alias("text"), label.cast("int").alias("label")
+    known = examples.where(label.isin(0, 1)).select(*typed)
+    return checkpoint(known.withColumn("draw", F.xxhash64("text", "label")))
 
 
 def class_counts(
@@ -77,18 +82,17 @@ def class_counts(
     return sums["features"].reshape(2, n_features), sums["texts"]
 
 
-def bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The rows of at most ``max_rows`` distinct labelled texts, whole, of ``max_bytes`` together.
+def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_size: int) -> DataFrame:
+    """The rows of the first ``max_rows`` draws, or of as many as have ``max_size`` together.
 
-    ``draw`` gives them a random order. The choice depends on the rows alone, not on their order,
-    copies or partitioning, and is made on hashes, of which at most ``max_rows`` are broadcast.
+    The choice depends on the rows alone, not on their order, copies or partitioning. It is made on
+    draws and sizes, of which at most ``max_rows`` meet in one task and are broadcast.
     """
-    keyed = labelled.withColumn("draw", F.xxhash64("text", "label"))
-    sizes = keyed.select("draw", F.octet_length("text").alias("size")).distinct()
-    first = sizes.where(F.col("size") <= max_bytes).orderBy("draw").limit(max_rows)
+    sizes = rows.select("draw", size.alias("size")).distinct()
+    first = sizes.where(F.col("size") <= max_size).orderBy("draw").limit(max_rows)
     totals = first.withColumn("total", F.sum("size").over(Window.orderBy("draw")))
-    chosen = totals.where(F.col("total") <= max_bytes).select("draw")
-    return keyed.join(F.broadcast(chosen), "draw", "left_semi")
+    chosen = totals.where(F.col("total") <= max_size).select("draw")
+    return rows.join(F.broadcast(chosen), "draw", "left_semi")
 
 
 def collect(sample: DataFrame) -> pa.Table:

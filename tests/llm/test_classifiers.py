@@ -59,7 +59,8 @@ def test_the_sample_keeps_its_bounds_whatever_the_copies_and_the_layout(spark):
     rows = [(f"{n:010d}", n % 2) for n in range(100)]
 
     def drawn(table, *bounds):
-        return training.collect(training.bounded_sample(table, *bounds))["draw"].to_pylist()
+        sample = training.bounded_sample(training.labelled_texts(table), F.length("text"), *bounds)
+        return training.collect(sample)["draw"].to_pylist()
 
     first = drawn(examples(spark, rows), 20, 10**6)
     assert len(first) == 20

@@ -63,7 +63,7 @@ def test_odd_rows_and_columns(spark, tmp_path, name, stage):
     assert result.columns[: len(docs.columns)] == docs.columns
     left = result.collect()
     corpus.assert_awkward_columns_survive(left)
-    unwanted = {"language_id": [*rows[:5], rows[10]], "minhash_near_dedup": [rows[6]]}.get(name, [])
+    unwanted = {"language_id": rows[:5], "minhash_near_dedup": [rows[6]]}.get(name, [])
     assert corpus.bag(left, "doc_id", "text") == Counter(rows) - Counter(unwanted)
 
 

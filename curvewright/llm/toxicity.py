@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from curvewright.llm import arrays, frames, training
 from curvewright.llm.texts import ALPHANUMERIC, NON_SPACE, Spans, Texts, byte_class
+from curvewright.session import checkpoint
 
 SENTENCE_END = byte_class(rb"[.!?]")
 
@@ -32,12 +33,14 @@ STEM_BYTES = (4, 5, 6, 7)
 CELL_BITS = 21
 MAX_CELLS = 8192
 
-# The G-statistic at which a cell's excess counts; chance gives it to one cell in two thousand.
+# A cell is suspect if toxic texts have it this many times as often as others do, and with a
+# G-statistic that chance gives to one cell in two thousand.
+MIN_LIFT = 2
 MIN_EVIDENCE = 10.8
 
-# The likelihood is maximised on a sample of at most this many rows and bytes of text.
-MAX_SAMPLE_ROWS = 50_000
-MAX_SAMPLE_BYTES = 128 << 20
+# The likelihood is maximised on a sample of at most this many texts and suspect terms in them.
+MAX_SAMPLE_ROWS = 100_000
+MAX_SAMPLE_TERMS = 1_000_000
 
 # In training, a document may be labelled toxic by mistake with about this probability. That, and
 # not a sentence without any weighted term, whose logit is capped, explains a label that no term
@@ -75,22 +78,23 @@ def fit_toxicity(
     examples: DataFrame,
     penalty: float = 0.4,
     max_rows: int = MAX_SAMPLE_ROWS,
-    max_bytes: int = MAX_SAMPLE_BYTES,
+    max_terms: int = MAX_SAMPLE_TERMS,
 ) -> ToxicityModel:
     """Learn from ``text`` and ``label`` (1 is toxic, 0 is not); other labels and nulls are ignored.
 
     Half the squared weights cost ``penalty`` in log-likelihood, so a term that only keeps company
-    with offending ones gets little. ``max_rows`` and ``max_bytes`` bound the sample that is fitted.
+    with offending ones gets little. ``max_rows`` and ``max_terms`` bound the sample that is fitted.
     Without examples of both classes, no term gets a weight and every text scores close to 0.
     """
     labelled = training.labelled_texts(examples)
     suspects = suspect_cells(*training.class_counts(labelled, _term_cells, 1 << CELL_BITS))
     shared = examples.sparkSession.sparkContext.broadcast(suspects)
 
-    sample = training.bounded_sample(labelled, F.octet_length("text"), max_rows, max_bytes)
     schema = "n_sentences int, sentences array<int>, terms array<bigint>"
-    screened = frames.annotate(sample, ["text"], partial(_suspect_terms, shared), schema)
-    terms, bags = _as_bags(training.collect(screened))
+    screened = frames.annotate(labelled, ["text"], partial(_suspect_terms, shared), schema)
+    stored = checkpoint(screened.drop("text"))
+    sample = training.bounded_sample(stored, F.size("terms"), max_rows, max_terms)
+    terms, bags = _as_bags(training.collect(sample))
     weights, bias = maximise_likelihood(bags, len(terms), penalty)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
 
@@ -140,7 +144,7 @@ def score_toxicity(
 
 def suspect_cells(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Flag the cells with the strongest evidence that toxic texts have them more often."""
-    cells = np.flatnonzero(counts[1] * float(texts[0]) > counts[0] * float(texts[1]))
+    cells = np.flatnonzero(counts[1] * float(texts[0]) > MIN_LIFT * counts[0] * float(texts[1]))
     observed = np.stack([counts[:, cells], texts[:, None] - counts[:, cells]])
     expected = observed.sum(axis=1, keepdims=True) * (texts / max(texts.sum(), 1))[:, None]
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)

@@ -97,6 +97,11 @@ def test_quality_carries_over_to_words_that_training_never_saw(spark):
     assert good.score > 0.7 and bad.score < 0.3
 
 
+def test_a_slight_excess_makes_no_term_suspect_however_many_texts_show_it():
+    counts = np.array([[4_500_000, 900, 0], [600_000, 900, 1]])
+    assert list(toxicity.suspect_cells(counts, np.array([9, 1]) * 10**6)) == [False, True, False]
+
+
 def test_the_gradient_of_the_noisy_or_equals_finite_differences():
     bags = toxicity.Bags(
         *map(np.array, ([1, 0, 1], [5, 3, 0], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 1]))

@@ -8,10 +8,11 @@ The vocabulary is a ``tokenizer.json`` file. Its rules for normalising and split
 applied by the ``tokenizers`` package, because they depend on that package's Unicode tables.
 """
 
-import heapq
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from heapq import heapify, heappop, heappush
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -23,17 +24,21 @@ from tokenizers import Tokenizer
 from curvewright.llm import arrays, frames
 from curvewright.llm.texts import Texts, byte_class
 
-# Texts are cut into pieces, the unit that is remembered, before the last blank that precedes a
-# word. The lead bytes of Unicode's other blanks are left out of the bytes that begin a word.
-BLANK = byte_class(rb"[ \t\n\r]")
-WORD_START = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
+# Texts are cut into pieces, the unit that is remembered, where no word can go on: before the last
+# blank in front of a word, and between a letter and a mark. The lead bytes of Unicode's other
+# blanks are left out of the bytes that begin a word.
+BLANK, WORD_START = byte_class(rb"[ \t\n\r]"), byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
+LETTER, MARK = byte_class(rb"[A-Za-z]"), byte_class(rb"[.,;:!?]")
 CUT_PROBE = "It's  1234 A.\n\nb \r\nc\td,\ne"
 
-# Each of a worker's two memories is emptied when it takes about this many bytes.
-MEMORY_BYTES = 64 << 20
-ENTRY_BYTES = 120
+# Each of a worker's two memories takes about this many bytes at most.
+MEMORY_BYTES = 20 << 20
+KEYS_AT_ONCE = 10_000
 
-Merges = Mapping[tuple[int, int], tuple[int, int]]
+# Stands beyond both ends of a word, and where a symbol has been merged away.
+GONE = -1
+
+IDS = pa.list_(pa.int32())
 
 
 def encode(docs: DataFrame, vocabulary_path: str, round_trip: bool = False) -> DataFrame:
@@ -65,26 +70,41 @@ def decode(rows: DataFrame, vocabulary_path: str) -> DataFrame:
     )
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply ``merges`` (pair to rank and merged symbol): lowest rank first, leftmost on a tie."""
-    size = len(symbols)
-    symbols = [*symbols, None]
-    before, after = list(range(-1, size)), list(range(1, size + 2))
-    pairs = enumerate(zip(symbols, symbols[1:]))
-    queue = [(merges[pair], left) for left, pair in pairs if pair in merges]
-    heapq.heapify(queue)
-    while queue:
-        merge, left = heapq.heappop(queue)
-        right = after[left]
-        if merges.get((symbols[left], symbols[right])) != merge:
-            continue
-        symbols[left], symbols[right] = merge[1], None
-        after[left] = after[right]
-        before[after[left]] = left
-        for first, second in ((before[left], left), (left, after[left])):
-            if merge := merges.get((symbols[first], symbols[second])):
-                heapq.heappush(queue, (merge, first))
-    return [symbol for symbol in symbols if symbol is not None]
+class Merges:
+    """Rules of a left symbol, a right symbol and the symbol they merge to, in order of rank."""
+
+    def __init__(self, rules: Sequence[tuple[int, int, int]], n_symbols: int):
+        self.rules = rules
+        # By left and then right symbol. The last entry stays empty, and serves GONE.
+        self.ranks = [{} for _ in range(n_symbols + 1)]
+        for rank, (left, right, _) in enumerate(rules):
+            self.ranks[left][right] = rank
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge until no rule fits: the lowest rank first, and the leftmost pair on a tie."""
+        ranks, size = self.ranks, len(symbols)
+        symbols = [*symbols, GONE]
+        before, after = [*range(-1, size)], [*range(1, size + 2)]
+        # An entry is rank * size + position, which orders like the pair and compares faster.
+        queue = [
+            rank * size + at
+            for at in range(size - 1)
+            if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ]
+        heapify(queue)
+        while queue:
+            rank, at = divmod(heappop(queue), size)
+            left, right, merged = self.rules[rank]
+            if symbols[at] != left or symbols[after[at]] != right:
+                continue
+            symbols[at], symbols[after[at]] = merged, GONE
+            after[at] = following = after[after[at]]
+            before[following] = at
+            if (rank := ranks[symbols[before[at]]].get(merged)) is not None:
+                heappush(queue, rank * size + before[at])
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                heappush(queue, rank * size + at)
+        return [symbol for symbol in symbols if symbol != GONE]
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -107,10 +127,8 @@ class Codec:
         self.ids = model["vocab"]
         self.word_end = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.merges = {
-            (self.ids[left], self.ids[right]): (rank, self.ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        numbered = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in pairs]
+        self.merges = Merges(numbered, max(self.ids.values()) + 1)
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(re.escape, sorted(self.special, key=len, reverse=True))
         self.special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -119,10 +137,10 @@ class Codec:
             json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
         )
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
-        pieces = re.split(r"(?=\s\S)", CUT_PROBE)
+        pieces = re.split(r"(?=\s\S|[.,])", CUT_PROBE)
         if self._words(CUT_PROBE) != [word for piece in pieces for word in self._words(piece)]:
-            raise ValueError("The vocabulary's words must end at the blank before the next word.")
-        self.piece_ids, self.word_ids = _Memory(self._encode_piece), _Memory(self._encode_word)
+            raise ValueError("The vocabulary's words must end before marks and leading blanks.")
+        self.piece_ids, self.word_ids = _Memory(self._encode_pieces), _Memory(self._encode_words)
 
         self.decodes_bytes = spec["decoder"] is not None
         self.strings = self._strings_by_id()
@@ -130,19 +148,18 @@ class Codec:
     def encode(self, texts: Texts) -> pa.ListArray:
         """The token ids of each text."""
         cuts = texts.flag(BLANK) & np.roll(texts.flag(WORD_START), -1)
-        pieces = texts.cut_before(cuts)
+        pieces = texts.cut_before(cuts | texts.flag(MARK) & np.roll(texts.flag(LETTER), 1))
         numbers, distinct = pieces.numbered()
-        packed = [self.piece_ids[piece] for piece in distinct.to_numpy(zero_copy_only=False)]
-        in_order = Texts.of(pa.array(packed, pa.large_binary()).take(numbers))
-        bounds = in_order.offsets[arrays.offsets_of(pieces.counts)] // 4
-        return arrays.as_lists(np.frombuffer(in_order.raw, np.int32), np.diff(bounds))
+        return _concatenated(self.piece_ids.recall(distinct).take(numbers), pieces.counts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Concatenate the vocabulary strings of each list of ids."""
         flat, lengths = arrays.from_lists(ids)
         known = (flat >= 0) & (flat < len(self.strings))
-        strings = self.strings.take(flat[known].astype(np.int64))
-        lists = arrays.lists_by_owner(strings, arrays.owners_of(lengths)[known], len(ids))
+        n_unknown = np.diff(np.searchsorted(np.flatnonzero(~known), arrays.offsets_of(lengths)))
+        lists = arrays.as_lists(
+            self.strings.take(flat[known].astype(np.int32)), lengths - n_unknown
+        )
         if not self.decodes_bytes:
             return pc.binary_join(lists, b" ").view(pa.string())
         joined = pc.binary_join(lists, b"").to_pylist()
@@ -152,19 +169,27 @@ class Codec:
         normal = self.normalizer.normalize_str(text) if self.normalizer is not None else text
         return [word for word, _ in self.splitter.pre_tokenize_str(normal)]
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        packed = []
-        for part in self.special_pattern.split(piece.decode(errors="replace")):
-            if part in self.special:
-                packed.append(np.int32(self.special[part]).tobytes())
-            else:
-                packed += [self.word_ids[word] for word in self._words(part)]
-        return b"".join(packed)
-
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
+        split = [self._words_and_specials(piece.decode(errors="replace")) for piece in pieces]
+        words = pa.array([*chain(*split)], pa.large_binary()).dictionary_encode()
+        ids = self.word_ids.recall(words.dictionary).take(words.indices)
+        return _concatenated(ids, [len(own) for own in split])
+
+    def _words_and_specials(self, piece: str) -> list[str]:
+        """A special token is told from a word by a leading blank, which no word can have."""
+        words = []
+        for part in self.special_pattern.split(piece):
+            words += [f" {part}"] if part in self.special else self._words(part)
+        return words
+
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+        return pa.array([self._encode_word(word.decode()) for word in words], IDS)
+
+    def _encode_word(self, word: str) -> list[int]:
+        if word[0] == " ":
+            return [self.special[word[1:]]]
         letters = [*word[:-1], word[-1] + self.word_end]
-        symbols = [self.ids[letter] for letter in letters if letter in self.ids]
-        return np.array(merge_symbols(symbols, self.merges), np.int32).tobytes()
+        return self.merges.apply([self.ids[letter] for letter in letters if letter in self.ids])
 
     def _strings_by_id(self) -> pa.Array:
         alphabet, tokens = byte_alphabet(), self.ids | self.special
@@ -175,20 +200,30 @@ class Codec:
         return pa.array(strings, pa.binary())
 
 
-class _Memory(dict):
-    """Remembers what ``compute`` returned, and starts afresh when that takes too much room."""
+class _Memory:
+    """The latest ids that ``compute`` returned, in Arrow arrays: a quarter of a dict's room."""
+
+    def __init__(self, compute: Callable[[list[bytes]], pa.ListArray]):
+        self.compute = compute
+        self.known = pa.schema({"key": pa.large_binary(), "ids": IDS}).empty_table()
+
+    def recall(self, keys: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct ``keys``."""
+        places = pc.index_in(self.known["key"], keys)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(keys)), found)
+        ids, batches = self.known["ids"].filter(places.is_valid()).chunks, self.known.to_batches()
+        for block in np.array_split(missing, 1 + len(missing) // KEYS_AT_ONCE):
+            ids.append(self.compute(keys.take(block).to_numpy(zero_copy_only=False).tolist()))
+            batches.append(pa.record_batch({"key": keys.take(block), "ids": ids[-1]}))
+        fits = np.cumsum([batch.nbytes for batch in reversed(batches)])[::-1] <= MEMORY_BYTES
+        self.known = pa.Table.from_batches(filter(len, compress(batches, fits)), self.known.schema)
+        return pa.concat_arrays(ids).take(np.argsort(np.append(found, missing)))
 
-    def __init__(self, compute: Callable[[str | bytes], bytes]):
-        super().__init__()
-        self.compute, self.used = compute, 0
 
-    def __missing__(self, key: str | bytes) -> bytes:
-        if self.used > MEMORY_BYTES:
-            self.clear()
-            self.used = 0
-        value = self[key] = self.compute(key)
-        self.used += ENTRY_BYTES + len(key) + len(value)
-        return value
+def _concatenated(lists: pa.ListArray, counts: Sequence[int]) -> pa.ListArray:
+    """Join each ``counts[i]`` consecutive lists into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(arrays.offsets_of(counts)), lists.values)
 
 
 def _require_supported(spec: dict) -> None:
@@ -198,7 +233,7 @@ def _require_supported(spec: dict) -> None:
         spec["model"].get("type") != "BPE"
         or any(spec["model"].get(option) for option in options)
         or any(token[flag] for token in spec["added_tokens"] for flag in flags)
-        or spec["pre_tokenizer"] is None
+        or '"ByteLevel"' not in json.dumps(spec["pre_tokenizer"])
         or (spec["decoder"] and spec["decoder"]["type"] != "ByteLevel")
     ):
         raise ValueError("Only plain byte-level BPE with literal special tokens is supported.")

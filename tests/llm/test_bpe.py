@@ -47,7 +47,8 @@ def test_the_queue_merges_like_a_search_for_the_best_pair(symbols, ranks):
     ]:
         (_, merged), place = min(options)
         expected[place : place + 2] = [merged]
-    assert bpe.merge_symbols(symbols, merges) == expected
+    rules = [(*pair, merges[pair][1]) for pair in sorted(merges, key=merges.get)]
+    assert bpe.Merges(rules, n_symbols=8).apply(symbols) == expected
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,11 @@ from curvewright.llm import arrays
 # and keeps them in the processor's cache. A larger row is passed whole, on its own.
 SLICE_BYTES = 1 << 20
 
+# Spark holds several copies of the batch that it is sending to Python, outside the heap. Its
+# default size suits narrow rows; whole texts fill it, so a session that names no size is given this
+# one.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 # The rows of one key are spread over this many tasks: one per bit of a bigint.
 SALTS = 64
 
@@ -48,6 +53,7 @@ def annotate(
     """
     fields = StructType.fromDDL(schema)
     run = _by_slice(routine, fields, slice_bytes)
+    limit_batches(rows.sparkSession)
 
     @F.arrow_udf(fields)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -66,6 +72,7 @@ def map_slices(
     """Replace each slice of ``rows`` with as many rows of ``schema`` as ``routine`` returns."""
     fields = StructType.fromDDL(schema)
     run = _by_slice(routine, fields, slice_bytes)
+    limit_batches(rows.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,6 +81,12 @@ def map_slices(
     return rows.mapInArrow(compute, fields)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send ``BATCH_BYTES`` to Python at a time, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Halve a batch until each piece is one row or has at most ``slice_bytes``."""
     if len(batch) > 1 and batch.nbytes > slice_bytes:

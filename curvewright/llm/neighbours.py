@@ -16,6 +16,7 @@ vector is null, zero, not of the commonest length, or has a null or non-finite c
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,11 @@ MAX_SAMPLE_VALUES = 1 << 22
 PROBES = 256
 TARGET_RECALL = 0.98
 
-# A cell holds postings of about this many numbers, and this many queries, at most.
+# A cell holds postings of about this many numbers at most, and queries of as many.
 CELL_VALUES = 1 << 20
-CELL_QUERIES = 256
 
-# One matrix product compares the queries with this many postings.
-BLOCK_POSTINGS = 2048
+# One matrix product compares this many queries with this many postings.
+BLOCK_QUERIES, BLOCK_POSTINGS = 256, 2048
 
 MATCHES = "query_id bigint, vec_id bigint, score double"
 
@@ -149,9 +149,10 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
     usable = _usable(queries).where(F.size("embedding") == index.dimensions)
     routed = checkpoint(frames.annotate(usable, ["embedding"], route, "lists array<int>"))
     asking, posted = (_by_page(rows, index.lists_per_page) for rows in (routed, index.rows))
-    columns = _pieces(posted, CELL_VALUES / index.dimensions, "column")
+    size = CELL_VALUES / index.dimensions
+    grid = _pieces(asking, size, "row").join(_pieces(posted, size, "column"), "page")
     # One row per page, of which there are at most MAX_LISTS.
-    grid = F.broadcast(checkpoint(_pieces(asking, CELL_QUERIES, "row").join(columns, "page")))
+    grid = F.broadcast(checkpoint(grid))
     cells = _deal(asking, grid, "row", "column").cogroup(_deal(posted, grid, "column", "row"))
     return _top(cells.applyInArrow(compare, MATCHES), k)
 
@@ -214,13 +215,17 @@ def _best_pairs(
 ) -> tuple[np.ndarray, ...]:
     """The places of each query and of its ``k`` nearest rows in its groups, and their cosines."""
     ids, found = rows["vec_id"].to_numpy(), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for asking, members in groups:
-        for block in np.array_split(members, math.ceil(len(members) / BLOCK_POSTINGS)):
-            query, row, score = _short_list(queries.take(asking), rows.take(block), k)
-            found.append(_first_k(asking[query], block[row], score, ids, k))
+    for asked, held in groups:
+        for left, right in product(_blocks(asked, BLOCK_QUERIES), _blocks(held, BLOCK_POSTINGS)):
+            query, row, score = _short_list(queries.take(left), rows.take(right), k)
+            found.append(_first_k(left[query], right[row], score, ids, k))
     return _first_k(*map(np.concatenate, zip(*found)), ids, k)
 
 
+def _blocks(places: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(places, math.ceil(len(places) / size))
+
+
 def _short_list(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray, ...]:
     """Pairs that include each query's ``k`` nearest rows of other ids, with their exact cosines.
 

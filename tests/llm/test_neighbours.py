@@ -54,12 +54,12 @@ def test_the_graph_finds_the_lists_that_a_scan_of_all_centroids_would_open():
     assert len(opened & wanted) >= 0.98 * len(wanted) and len(opened) < 100 * 1000 / 10
 
 
-@pytest.mark.parametrize("clusters, cell_postings", [(20, 100), (3000, 2000)])
+@pytest.mark.parametrize("clusters, cell_postings", [(20, 2000), (3000, 25)])
 def test_recall_on_clustered_and_formless_vectors_in_small_cells(
     spark, monkeypatch, clusters, cell_postings
 ):
     monkeypatch.setattr(neighbours, "CELL_VALUES", 16 * cell_postings)
-    monkeypatch.setattr(neighbours, "CELL_QUERIES", 30)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 10)
     points = clustered(3000, clusters, 0.4)
     rows = vectors(spark, enumerate(points.tolist()))
     found = neighbours.nearest_neighbours(rows, rows.where("vec_id % 20 = 0")).collect()

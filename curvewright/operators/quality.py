@@ -14,7 +14,12 @@ from curvewright.functions.numeric import NOISE, ColumnOrName, as_column, spread
 from curvewright.operators.columns import with_columns_once
 from curvewright.operators.fx import with_short_volatility
 from curvewright.operators.panel import fill_panel, panel_cells, with_row_numbers
-from curvewright.operators.rolling import pooled_stats, with_head_and_tail, with_rolling_stats
+from curvewright.operators.rolling import (
+    pooled_stats,
+    pooled_stats_of_each,
+    with_head_and_tail,
+    with_rolling_stats,
+)
 from curvewright.operators.timeline import (
     BY_MARKET,
     BY_MARKET_SERIES,
@@ -56,9 +61,9 @@ def with_baseline(
     return with_rolling_stats(rows, timeline, "baseline", value, rule.window, rule.min_values)
 
 
-def is_outlier(rule: OutlierRule = OUTLIER_RULE) -> Column:
-    """Whether the row's ``zscore`` marks an outlier."""
-    return F.abs("zscore") > rule.deviations
+def is_outlier(rule: OutlierRule = OUTLIER_RULE, score: ColumnOrName = "zscore") -> Column:
+    """Whether a z-score, by default the row's ``zscore``, marks an outlier."""
+    return F.abs(score) > rule.deviations
 
 
 def series_baselines(values: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
@@ -114,20 +119,19 @@ def fill_and_count(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFr
 
     The analyses can follow in the same pass, which needs no second scan, shuffle or join.
     """
-    rows = _with_window_parts(panel, rule)
-    for name in SERIES:
-        # One series at a time, which keeps each generated method short enough to be compiled.
-        rows = rows.withColumn("baseline", pooled_stats(f"{name}_parts", rule.min_values))
-        rows = with_columns_once(rows, zscore=zscore(name, "baseline"))
-        rows = rows.withColumn(f"{name}_outlier", is_outlier(rule))
-        rows = rows.drop(f"{name}_parts", "baseline", "zscore")
+    flags = F.zip_with(
+        F.array(*SERIES),
+        pooled_stats_of_each((f"{name}_parts" for name in SERIES), rule.min_values),
+        lambda value, baseline: is_outlier(rule, zscore(value, baseline)),
+    )
+    rows = _with_window_parts(panel, rule).withColumn("outlying", flags)
     over = "OVER (PARTITION BY market_id ORDER BY obs_date ROWS UNBOUNDED PRECEDING)"
     counts = (
         f"""struct('{name}' AS series_name, bigint(row_number() {over}) AS n_rows,
                    count_if({name}_missing) {over} AS n_missing,
                    max(if({name} IS NULL, NULL, obs_date)) {over} AS last_date,
-                   count_if({name}_outlier) {over} AS outliers)"""
-        for name in SERIES
+                   count_if(outlying[{number}]) {over} AS outliers)"""
+        for number, name in enumerate(SERIES)
     )
     on_last_row = F.when(BY_MARKET.is_last(), F.array(*map(F.expr, counts)))
     return rows.select(*panel.columns, on_last_row.alias("counts"))

@@ -8,7 +8,7 @@ Golub and LeVeque (1983). Nothing is ever subtracted from a running total, so a
 no residue behind it and equal values have a deviation of exactly zero.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,7 @@ def with_rolling_stats(
     fields = (f"{function}(`{x}`) {over} AS {function}" for function in ("count", "avg", "stddev"))
     summed = rows.withColumn(name, F.expr(f"struct({', '.join(fields)})"))
     stats = _stats(f"{name}.count", f"{name}.avg", f"{name}.stddev", min_values)
-    return summed.withColumn(name, stats)
+    return summed.withColumn(name, F.expr(stats))
 
 
 def with_rolling_pair_moments(
@@ -90,14 +90,21 @@ def with_head_and_tail(
 
 def pooled_stats(parts: str, min_values: int) -> Column:
     """The ``(n, mean, std)`` of a window from its ``with_head_and_tail`` column."""
+    return F.expr(_pooled(parts, min_values))
+
+
+def pooled_stats_of_each(parts: Iterable[str], min_values: int) -> Column:
+    """An array of the ``pooled_stats`` of several columns, from one copy of the long expression."""
+    return F.expr(f"transform(array({', '.join(parts)}), parts -> {_pooled('parts', min_values)})")
+
+
+def _pooled(parts: str, min_values: int) -> str:
     return _stats(_count(parts), _mean(parts), _deviation(parts), min_values)
 
 
-def _stats(n: str, mean: str, std: str, min_values: int) -> Column:
+def _stats(n: str, mean: str, std: str, min_values: int) -> str:
     enough = f"{n} >= {min_values}"
-    return F.expr(
-        f"struct({n} AS n, if({enough}, {mean}, NULL) AS mean, if({enough}, {std}, NULL) AS std)"
-    )
+    return f"struct({n} AS n, if({enough}, {mean}, NULL) AS mean, if({enough}, {std}, NULL) AS std)"
 
 
 def _over(timeline: Timeline, frame: str = "", direction: str = "ASC") -> str:

@@ -3,9 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -98,3 +100,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def prefetched(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``cached``, but the cluster starts on ``rows`` while the block builds a long plan."""
+    with cached(rows), ThreadPoolExecutor(1) as pool:
+        filling = pool.submit(inheritable_thread_target(rows.sparkSession)(rows.count))
+        yield rows
+        filling.result()

@@ -9,7 +9,7 @@ import pytest
 from curvewright.operators.stationarity import dickey_fuller, mackinnon_p_value, unit_root_test
 from curvewright.plans import cross_market, daily, fx, sql
 from curvewright.schema import SERIES
-from tests.support import arrow_table, assert_same_rows, histories, run_sql
+from tests.support import arrow_table, assert_same_rows, histories, run_job, run_sql
 
 
 def regress(x, lags, n_obs):
@@ -77,7 +77,7 @@ def test_fixed_lag_statistics(spark, data_dir):
 )
 def test_tables_that_carry_the_verdict(spark, data_dir, job, measures):
     expected = with_verdicts(run_sql(sql.statement(measures), data_dir).to_pandas())
-    actual = job(spark, data_dir)
+    actual = run_job(job.__name__, spark, data_dir)
     assert_same_rows(actual, expected[actual.columns])
 
 

@@ -1,7 +1,9 @@
 """CSV and JSON exports that read back without loss.
 
-An export is the subfolder ``name`` of an output folder. Writing it again replaces that subfolder
-and touches nothing else in the output folder.
+An export is the subfolder ``name`` of an output folder. Each write adds a numbered edition to it,
+which replaces the one before at the moment it is finished. So a run that fails leaves the last good
+export in force, and a reader never meets half of one. Nothing is deleted: ``superseded_editions``
+lists what a retention job may remove.
 """
 
 import uuid
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curvewright.schema import PANEL_KEY
+from curvewright.sources.folders import finished_folders, marking_writer
 
 CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
@@ -24,11 +27,11 @@ def write_dated_csv(table: DataFrame, output_dir: str, name: str) -> StructType:
     is a pair of quotes.
     """
     dated = table.select("obs_date", *table.drop("obs_date").columns)
+    edition = _next_edition(table.sparkSession, output_dir, name)
     (
-        dated.sortWithinPartitions(*PANEL_KEY)
-        .write.mode("overwrite")
+        marking_writer(dated.sortWithinPartitions(*PANEL_KEY))
         .options(**CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        .csv(f"{output_dir}/{name}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(edition, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
     return dated.schema
 
@@ -38,7 +41,7 @@ def read_csv(spark: SparkSession, output_dir: str, name: str, schema: StructType
     # Spark reads an empty field as the null marker, and any text equal to the marker as null.
     # A marker that no text can equal keeps empty text distinct from null.
     return spark.read.options(**CSV_DIALECT).csv(
-        f"{output_dir}/{name}",
+        current_edition(spark, output_dir, name),
         schema,
         nullValue=uuid.uuid4().hex,
         multiLine=True,
@@ -49,10 +52,38 @@ def read_csv(spark: SparkSession, output_dir: str, name: str, schema: StructType
 
 def write_json(documents: DataFrame, output_dir: str, name: str) -> StructType:
     """Write one JSON line per row, with explicit nulls, and return the schema of the files."""
-    documents.write.mode("overwrite").json(f"{output_dir}/{name}", ignoreNullFields=False)
+    edition = _next_edition(documents.sparkSession, output_dir, name)
+    marking_writer(documents).json(edition, ignoreNullFields=False)
     return documents.schema
 
 
 def read_json(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
     """Read what ``write_json`` wrote. A line that doesn't fit is an error."""
-    return spark.read.json(f"{output_dir}/{name}", schema, mode="FAILFAST")
+    return spark.read.json(current_edition(spark, output_dir, name), schema, mode="FAILFAST")
+
+
+def current_edition(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The folder with the export's files: the last by name of those that hold ``_SUCCESS``.
+
+    Raises:
+        FileNotFoundError: If no write of the export has finished.
+    """
+    editions = _editions(spark, output_dir, name)
+    if not editions:
+        raise FileNotFoundError(f"{output_dir} has no finished export called {name}.")
+    return editions[-1]
+
+
+def superseded_editions(spark: SparkSession, output_dir: str, name: str) -> list[str]:
+    """The finished editions that a later one has replaced, oldest first."""
+    return _editions(spark, output_dir, name)[:-1]
+
+
+def _editions(spark: SparkSession, output_dir: str, name: str) -> list[str]:
+    return finished_folders(spark, f"{output_dir}/{name}/edition-[0-9]*-*")
+
+
+def _next_edition(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The random ending keeps it apart from an unfinished edition of the same number."""
+    numbers = (int(path.split("-")[-2]) for path in _editions(spark, output_dir, name))
+    return f"{output_dir}/{name}/edition-{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:12]}"

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewright.session import broadcast_if_small
+from curvewright.sources.folders import finished_folders, hadoop_path, marking_writer
 
 VERSION = "version"
 
@@ -82,31 +83,23 @@ class _NumberedFolders(ABC):
         return version == current
 
     def _folders(self) -> list[_Folder]:
-        """The finished folders in order, on any Hadoop file system."""
-        files, markers = self._hadoop_path(f"{self.path}/[0-9]*-*-*/_SUCCESS")
+        """The finished folders in order."""
         folders = []
-        for marker in files.globStatus(markers) or []:
-            path = marker.getPath().toString().removesuffix("/_SUCCESS")
+        for path in finished_folders(self.spark, f"{self.path}/[0-9]*-*-*"):
             number, kind, _ = path.rpartition("/")[2].split("-")
             folders.append(_Folder(int(number), kind, path))
         return sorted(folders)
 
-    def _hadoop_path(self, path: str) -> tuple:
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return located.getFileSystem(settings), located
-
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(path)
+        marking_writer(rows).parquet(path)
         self._expire_own_folders()
         self._own_folders[version] = path
 
     def _expire_own_folders(self) -> None:
         for folder in self._superseded() if self._own_folders else ():
             if folder.version in self._own_folders:
-                files, own = self._hadoop_path(self._own_folders.pop(folder.version))
+                files, own = hadoop_path(self.spark, self._own_folders.pop(folder.version))
                 files.delete(own, True)
 
     def _read(self, folders: Sequence[_Folder], schema: str) -> DataFrame:

@@ -7,23 +7,29 @@ from itertools import groupby
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from curvewright.plans import feeds, panels, sql
+from curvewright.sources import exports
 from tests.odd_tables import NAMES
 from tests.support import assert_same_rows, run_job, run_sql
 
 CSV_TABLES = ("market_data", "yield_curve_analysis", "fx_analysis", "cross_market_analysis")
 
 
+def current(folder):
+    return max(folder.glob("edition-*/_SUCCESS")).parent
+
+
 def json_lines(folder):
-    texts = (path.read_text(encoding="utf-8") for path in folder.glob("*.json"))
+    texts = (path.read_text(encoding="utf-8") for path in current(folder).glob("*.json"))
     return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def dated_csv_rows(folder):
     """All rows, after checking that each file has the date first and ascending per market."""
     all_rows = []
-    for path in folder.glob("*.csv"):
+    for path in current(folder).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             reader = csv.DictReader(file)
             rows = sorted(reader, key=lambda row: row["market_id"])
@@ -38,7 +44,10 @@ def dated_csv_rows(folder):
 def test_the_daily_run_replaces_earlier_and_half_written_output(spark, odd_dir, tmp_path):
     run_job("daily_market_run", spark, odd_dir, as_of=date(2024, 4, 1), output_dir=str(tmp_path))
     # Made-up remains of an interrupted run.
-    (tmp_path / "fx_analysis" / "part-99999.csv").write_text("obs_date,market_id\n2024-01-0")
+    unfinished = tmp_path / "fx_analysis" / "edition-0000000002-ffffffffffff"
+    unfinished.mkdir()
+    for folder in (unfinished, unfinished.parent):
+        (folder / "part-99999.csv").write_text("obs_date,market_id\n2024-01-0")
     (tmp_path / "notes.txt").write_text("not ours")
     result = run_job("daily_market_run", spark, odd_dir, output_dir=str(tmp_path))
 
@@ -55,6 +64,25 @@ def test_the_daily_run_replaces_earlier_and_half_written_output(spark, odd_dir,
     assert failed in json_lines(tmp_path / "quality_alerts")
 
 
+def test_a_failed_export_leaves_the_last_good_one_and_no_export_deletes_a_file(spark, tmp_path):
+    place, foreign = (str(tmp_path), "ids"), tmp_path / "ids" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("not ours")
+    with pytest.raises(FileNotFoundError):
+        exports.read_json(spark, *place, "id bigint")
+
+    exports.write_json(spark.range(1), *place)
+    first = exports.current_edition(spark, *place)
+    with pytest.raises(Exception, match="made-up failure"):
+        exports.write_json(spark.range(9).where(F.isnull(F.raise_error("made-up failure"))), *place)
+    earlier = exports.read_json(spark, *place, "id bigint")
+
+    exports.write_json(spark.range(5, 6), *place)
+    assert exports.read_json(spark, *place, "id bigint").collect() == [(5,)]
+    assert exports.superseded_editions(spark, *place) == [first]
+    assert earlier.collect() == [(0,)] and foreign.exists()
+
+
 def test_a_report_is_nested_stamped_and_has_explicit_nulls(spark, odd_dir, tmp_path):
     started = datetime.now(UTC)
     run_job("summary_report", spark, odd_dir, output_dir=str(tmp_path))

@@ -55,7 +55,8 @@ def fit_languages(
     """Learn a prototype for each ``lang`` from its ``text``. A null in either is skipped.
 
     A language with more than ``max_texts`` rows is sampled down to about that many by a hash of the
-    text; a rarer one keeps all. One whose texts have no letter is not learned.
+    text; a rarer one keeps all. Copies of a text count once, so that no large group of them can
+    outgrow the sample or become the prototype. A language without any letter is not learned.
     """
     if dimensions % 64 or dimensions < 64 * ngram:
         raise ValueError("The dimensions must be a multiple of 64, and at least 64 per letter.")
@@ -77,7 +78,7 @@ def fit_languages(
                     totals[name] += profile
         return {name: total for name, total in totals.items() if total.any()}
 
-    sums = training.sum_vectors(sample, bundle)
+    sums = training.sum_vectors(sample.distinct(), bundle)
     prototypes = np.array(list(sums.values()), float).reshape(len(sums), dimensions)
     return LanguageModel(list(sums), _unit_rows(prototypes), ngram)
 

@@ -63,6 +63,17 @@ def test_the_model_depends_on_neither_partitioning_nor_order(examples, model):
     assert (language.fit_languages(examples.repartition(3)).prototypes == model.prototypes).all()
 
 
+def test_a_large_group_of_copies_does_not_take_over_a_prototype(spark, examples):
+    def with_copies(count):
+        copies = spark.range(count).select(F.lit("zzz zzz zzz"), F.lit("latin"))
+        return language.fit_languages(examples.union(copies))
+
+    flooded = with_copies(5000)
+    assert (flooded.prototypes == with_copies(1).prototypes).all()
+    clean = corpus.documents(spark, [corpus.prose(99, 30)])
+    assert language.keep_languages(clean, flooded, ["latin"]).count() == 1
+
+
 def test_the_filter_drops_unknown_scripts_and_unwanted_languages(spark, model):
     texts = [
         corpus.prose(7, 30),

@@ -5,6 +5,9 @@ bytes alone. A chunk ends where the hash exceeds every other within ``radius`` b
 therefore moves no cut beyond its own neighbourhood, and chunks are more even in length than with a
 bit mask: longer than ``radius``, and ``2 * radius + 1`` bytes on average (Bjorner, Blass and
 Gurevich, 2010).
+
+In a *stutter*, which repeats a pattern of a few words, every peak ties with the next and no cut
+falls. Such a stretch can be given chunks of its own, laid over the others.
 """
 
 import numpy as np
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.llm import arrays, frames
-from curvewright.llm.texts import Spans, Texts
+from curvewright.llm.texts import NON_SPACE, Spans, Texts
 
 RADIUS = 20
 GEAR = arrays.mix(np.arange(256)).astype(np.uint16)
@@ -45,28 +48,66 @@ def cut_chunks(texts: Texts, radius: int = RADIUS) -> Spans:
     return texts.cut_before(follows_peak[:-1][inside])
 
 
-def content_chunks(docs: DataFrame, radius: int = RADIUS, context: int = 0) -> DataFrame:
+def stutter_chunks(texts: Texts, size: int, radius: int = RADIUS) -> Spans:
+    """The first ``size`` words of each stutter, once for each word that its pattern can start at.
+
+    A pattern of ``radius`` bytes has half as many words at most, and occurs twice at least.
+    """
+    words = texts.words(NON_SPACE)
+    firsts = arrays.ranges(arrays.offsets_of(words.counts)[:-1], (words.counts - size + 1).clip(0))
+    if len(firsts) and size > 2:
+        # A step leads from one word's start to the next, and equals none of another text.
+        steps = arrays.hash_spans(texts.data, words.starts[:-1], words.starts[1:])
+        steps += arrays.owners_of(words.counts)[:-1].view(np.uint64)
+        periodic, seen = np.zeros((2, len(words)), bool)
+        for period in range(1, min(radius, size - 1) // 2 + 1):
+            again = np.flatnonzero(steps[period:] == steps[:-period])
+            periodic[_run_heads(again, size - 1 - period)] = True
+            seen[_run_heads(again, size - 1) + period] = True
+        firsts = firsts[(periodic & ~seen)[firsts]]
+    return Spans(texts, words.starts[firsts], words.ends[firsts + size - 1])
+
+
+def content_chunks(
+    docs: DataFrame, radius: int = RADIUS, context: int = 0, stutter_words: int | None = None
+) -> DataFrame:
     """One row per chunk of each ``text``: ``doc_id``, ``start`` and ``size`` in bytes, ``digest``.
 
     The digest also covers up to ``context`` bytes on either side. ``first_in_text`` is false where
-    the same text has that digest further up. Null and empty texts have no chunks.
+    the same text has that digest further up. Null and empty texts have no chunks. With
+    ``stutter_words``, the ``stutter_chunks`` of that size are listed too.
     """
 
     def chunk(doc_ids: pa.Array, strings: pa.Array) -> dict:
         texts = Texts.of(strings)
-        chunks = cut_chunks(texts, radius)
-        owners = arrays.owners_of(chunks.counts)
-        first = np.maximum(chunks.starts - context, texts.offsets[owners])
-        last = np.minimum(chunks.ends + context, texts.offsets[owners + 1])
+        layers = [_with_context(cut_chunks(texts, radius), context)]
+        if stutter_words:
+            layers.append(_with_context(stutter_chunks(texts, stutter_words, radius), 0))
+        owners, starts, ends, first, last = map(np.concatenate, zip(*layers))
         digests = arrays.hash_spans(texts.data, first, last)
         seen = pa.array(digests + arrays.mix(owners)).dictionary_encode().indices.to_numpy()
         return {
             "doc_id": doc_ids.take(owners),
-            "start": chunks.starts - texts.offsets[owners],
-            "size": chunks.ends - chunks.starts,
+            "start": starts - texts.offsets[owners],
+            "size": ends - starts,
             "digest": digests.view(np.int64),
             "first_in_text": arrays.run_starts(np.maximum.accumulate(seen)),
         }
 
     schema = "doc_id bigint, start int, size int, digest bigint, first_in_text boolean"
     return frames.map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), chunk, schema)
+
+
+def _with_context(chunks: Spans, context: int) -> tuple[np.ndarray, ...]:
+    """Each chunk's text, start and end, and those two moved out by ``context`` within the text."""
+    owners, offsets = arrays.owners_of(chunks.counts), chunks.texts.offsets
+    first = np.maximum(chunks.starts - context, offsets[owners])
+    last = np.minimum(chunks.ends + context, offsets[owners + 1])
+    return owners, chunks.starts, chunks.ends, first, last
+
+
+def _run_heads(places: np.ndarray, length: int) -> np.ndarray:
+    """Those of the ascending ``places`` from which ``length`` follow each other without a gap."""
+    lasts = places[length - 1 :]
+    heads = places[: len(lasts)]
+    return heads[lasts - heads == length - 1]

@@ -6,6 +6,7 @@ compared with the source's own bytes and stretched to where the two really part,
 measured and cut to the word wherever the chunks fell, and a digest collision cuts nothing.
 """
 
+import re
 from collections.abc import Iterable
 from functools import partial
 
@@ -23,6 +24,7 @@ MIN_WORDS = 50
 # How many bytes a run may be stretched at either end: far more than the chunks there can hide.
 MARGIN = 384
 
+WORD = re.compile(rb"\S+")
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -33,15 +35,16 @@ def cut_repeated_passages(
 
     Passages are equal byte for byte, and words end at ASCII white space. Adds ``removed_spans``,
     the byte ranges [start, end) of the old text, and ``n_removed_words``. A passage is found if it
-    holds one whole chunk, which is all but certain from ``12 * radius`` bytes on, unless it only
-    repeats a pattern shorter than ``radius``.
+    holds one whole chunk, which is all but certain from ``12 * radius`` bytes on. A stutter of one
+    pattern is cut to its end if the earlier document has ``min_words`` of it.
 
     Null and empty texts stay as they are, and so do rows with a null id. A document's repeats of
     itself stay too, and rows that share an id count as one document.
     """
     # Inside a repeated passage, the bytes that decided a chunk's cuts repeat with it. Taking them
     # into its digest keeps short chunks of common words from matching by chance.
-    chunks = content_chunks(docs.dropna(subset="doc_id"), radius, context=radius)
+    named = docs.dropna(subset="doc_id")
+    chunks = content_chunks(named, radius, context=radius, stutter_words=min_words)
     runs = checkpoint(_repeated_runs(chunks))
     key, hints = frames.unused_name(docs, "repeater_id"), frames.unused_name(docs, "hints")
     repeaters = as_lookup(runs.select(F.col("doc_id").alias(key)).distinct())
@@ -128,6 +131,7 @@ def _cut_texts(min_words: int, texts: pa.Array, hints: pa.Array) -> dict:
     for text, runs in zip(texts.cast(pa.large_binary()).to_pylist(), hints.to_pylist()):
         passages = (_common_words(text, **run) for run in (text and runs) or ())
         spans = _union(span for span in passages if _words(text, *span) >= min_words)
+        spans = _union((start, _stutter_end(text, start, end, min_words)) for start, end in spans)
         edges = [0, *(edge for span in spans for edge in span), None]
         left = (text[start:end] for start, end in zip(edges[::2], edges[1::2]))
         result["text"].append(text and b"".join(left))
@@ -156,6 +160,19 @@ def _common_words(text: bytes, start: int, lead: int, excerpt: bytes) -> tuple[i
     return first, first + len(passage.strip())
 
 
+def _stutter_end(text: bytes, start: int, end: int, min_words: int) -> int:
+    """Move a passage's end over each further word that ends a run which its last words hold."""
+    last = tuple(text[start:end].rsplit(maxsplit=2 * min_words)[-2 * min_words :])
+    held = {last[n : n + min_words] for n in range(len(last) - min_words + 1)}
+    run = last[-min_words:]
+    for word in WORD.finditer(text, end):
+        run = (*run[1:], word[0])
+        if run not in held:
+            break
+        end = word.end()
+    return end
+
+
 def _common_prefix(left: bytes, right: bytes) -> int:
     size = min(len(left), len(right))
     differs = np.frombuffer(left, np.uint8, size) != np.frombuffer(right, np.uint8, size)

@@ -34,9 +34,9 @@ CELL_BITS = 21
 MAX_CELLS = 8192
 
 # A cell is suspect if toxic texts have it this many times as often as others do, and with a
-# G-statistic that chance gives to one cell in two thousand.
+# G-statistic that chance gives to one cell in two hundred.
 MIN_LIFT = 2
-MIN_EVIDENCE = 10.8
+MIN_EVIDENCE = 6.6
 
 # The likelihood is maximised on a sample of at most this many texts and suspect terms in them.
 MAX_SAMPLE_ROWS = 100_000
@@ -51,6 +51,16 @@ MAX_BIAS = -10.0
 # Toxic documents are weighed up until both classes count the same, but by this factor at most.
 MAX_CLASS_WEIGHT = 10.0
 
+# Each step hides this share of the toxic documents' sentences. The noisy-or is content with one
+# offence per document, so it would otherwise never learn a term that comes with a commoner one.
+SENTENCE_DROPOUT = 0.3
+
+# Chance hardly ever gives a term this G-statistic. Such a term pays only a share of the penalty,
+# and starts above 0, where the low bias leaves next to no gradient.
+PROVEN_EVIDENCE = 15.1
+PROVEN_PENALTY_SHARE = 0.25
+PROVEN_START = 3.0
+
 STEPS = 300
 LEARNING_RATE = 0.3
 
@@ -76,7 +86,7 @@ class Bags(NamedTuple):
 
 def fit_toxicity(
     examples: DataFrame,
-    penalty: float = 0.4,
+    penalty: float = 0.6,
     max_rows: int = MAX_SAMPLE_ROWS,
     max_terms: int = MAX_SAMPLE_TERMS,
 ) -> ToxicityModel:
@@ -145,10 +155,7 @@ def score_toxicity(
 def suspect_cells(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Flag the cells with the strongest evidence that toxic texts have them more often."""
     cells = np.flatnonzero(counts[1] * float(texts[0]) > MIN_LIFT * counts[0] * float(texts[1]))
-    observed = np.stack([counts[:, cells], texts[:, None] - counts[:, cells]])
-    expected = observed.sum(axis=1, keepdims=True) * (texts / max(texts.sum(), 1))[:, None]
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    evidence = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
+    evidence = _evidence(counts[:, cells], texts)
     strongest = np.argsort(-evidence, kind="stable")[:MAX_CELLS]
     flags = np.zeros(counts.shape[1], bool)
     flags[cells[strongest[evidence[strongest] >= MIN_EVIDENCE]]] = True
@@ -176,13 +183,19 @@ def noisy_or_loss(bags: Bags, weights: np.ndarray, bias: float) -> tuple[float,
     return loss, np.append(by_weight, by_bias)
 
 
-def maximise_likelihood(bags: Bags, n_terms: int, penalty: float) -> tuple[np.ndarray, float]:
+def maximise_likelihood(
+    bags: Bags, n_terms: int, penalty: float, dropout: float = SENTENCE_DROPOUT
+) -> tuple[np.ndarray, float]:
     """Fit by Adam. Weights stay non-negative, so no padding of kind words can hide an insult."""
-    parameters = np.append(np.zeros(n_terms), MAX_BIAS)
+    proven = _proven_terms(bags, n_terms)
+    penalties = penalty * np.where(proven, PROVEN_PENALTY_SHARE, 1)
+    parameters = np.append(PROVEN_START * proven, MAX_BIAS)
     mean, square = np.zeros((2, n_terms + 1))
+    rng = np.random.default_rng(0)
     for step in range(1, STEPS + 1):
-        gradient = noisy_or_loss(bags, parameters[:-1], parameters[-1])[1]
-        gradient[:-1] += penalty * parameters[:-1]
+        shown = _hide_sentences(bags, dropout, rng)
+        gradient = noisy_or_loss(shown, parameters[:-1], parameters[-1])[1]
+        gradient[:-1] += penalties * parameters[:-1]
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
@@ -191,6 +204,31 @@ def maximise_likelihood(bags: Bags, n_terms: int, penalty: float) -> tuple[np.nd
     return parameters[:-1], float(parameters[-1])
 
 
+def _evidence(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The G-statistic of each column of ``counts``, out of as many ``texts`` of either label."""
+    observed = np.stack([counts, texts[:, None] - counts])
+    expected = observed.sum(axis=1, keepdims=True) * (texts / max(texts.sum(), 1))[:, None]
+    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
+    return 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
+
+
+def _proven_terms(bags: Bags, n_terms: int) -> np.ndarray:
+    owners = bags.bag_of_sentence[bags.sentence_of_entry]
+    bag, term = arrays.distinct_pairs(owners, bags.term_of_entry)
+    counts = np.bincount(bags.labels[bag] * n_terms + term, minlength=2 * n_terms)
+    texts = np.bincount(bags.labels, minlength=2)
+    return _evidence(counts.reshape(2, n_terms), texts) >= PROVEN_EVIDENCE
+
+
+def _hide_sentences(bags: Bags, share: float, rng: np.random.Generator) -> Bags:
+    """The bags with a random ``share`` of the toxic ones' sentences emptied of their terms."""
+    hidden = rng.random(len(bags.bag_of_sentence)) < share * bags.labels[bags.bag_of_sentence]
+    shown = ~hidden[bags.sentence_of_entry]
+    return bags._replace(
+        sentence_of_entry=bags.sentence_of_entry[shown], term_of_entry=bags.term_of_entry[shown]
+    )
+
+
 def _terms(texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
     """The words, and for each term the number of its word and its hash."""
     words = texts.lower_ascii().words(ALPHANUMERIC)

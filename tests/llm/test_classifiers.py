@@ -115,6 +115,19 @@ def test_the_gradient_of_the_noisy_or_equals_finite_differences():
     np.testing.assert_allclose(loss(point)[1], slopes, rtol=1e-6)
 
 
+def test_dropout_learns_a_term_that_only_ever_comes_with_a_commoner_one():
+    # All 40 toxic bags have term 0 in a sentence, and ten of them have term 1 in another.
+    owners, terms = np.append(np.arange(40), np.arange(10)), np.repeat([0, 1], [40, 10])
+    bags = toxicity.Bags(np.repeat([1, 0], 40), np.full(80, 5), owners, np.arange(50), terms)
+
+    def sentence_scores(**options):
+        weights, bias = toxicity.maximise_likelihood(bags, 2, penalty=0.05, **options)
+        return training.sigmoid(weights + bias)
+
+    assert sentence_scores(dropout=0)[1] < 0.01
+    assert sentence_scores().min() > 0.7
+
+
 def test_one_offending_sentence_is_located_in_a_long_clean_text(spark, toxicity_model):
     clean, offence = " ".join(sentences(777, 2000)), "Café GRUMBLEWORT, truly?"
     texts = [clean, f"{clean}\n{offence} {clean[:99]}"]

@@ -8,8 +8,13 @@ Gurevich, 2010).
 
 In a *stutter*, which repeats a pattern of a few words, every peak ties with the next and no cut
 falls. Such a stretch can be given chunks of its own, laid over the others.
+
+A *window* is a fixed number of words in a row. Its *anchor* is a digest that its own bytes decide,
+so that all its copies have the same, and that its neighbours mostly share.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -98,6 +103,53 @@ def content_chunks(
     return frames.map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), chunk, schema)
 
 
+def word_windows(words: Spans, size: int) -> tuple[Spans, np.ndarray]:
+    """Every window of ``size`` words, and the number of its first word."""
+    firsts = arrays.ranges(arrays.offsets_of(words.counts)[:-1], (words.counts - size + 1).clip(0))
+    return Spans(words.texts, words.starts[firsts], words.ends[firsts + size - 1]), firsts
+
+
+def window_digests(words: Spans, size: int) -> np.ndarray:
+    """A digest of the ``size`` words from each word on, and of the white space between them."""
+    if size == 1:
+        return words.hashes()
+    pairs = arrays.hash_spans(words.texts.data, words.starts[:-1], words.ends[1:])
+    return _slide(pairs, size - 1, lambda left, right: arrays.mix(left) + right)
+
+
+def anchored_stretches(texts: Texts, size: int, radius: int = RADIUS) -> tuple[Spans, np.ndarray]:
+    """Join overlapping windows of ``size`` words that have one anchor; return the anchors too.
+
+    The anchor is the least digest of the chunks whose cuts the window decides. Every window is in
+    exactly one stretch. One that holds no such chunk is its own anchor.
+    """
+    words = texts.words(NON_SPACE)
+    windows, firsts = word_windows(words, size)
+    if not len(windows):
+        return windows, np.zeros(0, np.uint64)
+
+    # The context keeps short chunks of common words from matching by chance.
+    _, starts, ends, first, last = _with_context(cut_chunks(texts, radius), radius)
+    digests = np.append(arrays.hash_spans(texts.data, first, last), np.uint64(0))
+    low = np.searchsorted(starts - radius - 8 * GEAR.itemsize, windows.starts)
+    high = np.searchsorted(ends + radius, windows.ends, "right")
+    least = np.minimum.reduceat(digests, np.column_stack([low, high]).ravel())[::2]
+    anchors = np.where(low < high, least, window_digests(words, size)[firsts])
+
+    opens = arrays.run_starts(anchors) | arrays.run_starts(arrays.owners_of(windows.counts))
+    opens[1:] |= windows.starts[1:] >= windows.ends[:-1]
+    return Spans(texts, windows.starts[opens], windows.ends[np.roll(opens, -1)]), anchors[opens]
+
+
+def _slide(values: np.ndarray, size: int, combine: Callable) -> np.ndarray:
+    """Fold each ``size`` values in a row into one, by doubling. The two halves may overlap."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values, width = combine(values[:-step], values[step:]), width + step
+    return values
+
+
 def _with_context(chunks: Spans, context: int) -> tuple[np.ndarray, ...]:
     """Each chunk's text, start and end, and those two moved out by ``context`` within the text."""
     owners, offsets = arrays.owners_of(chunks.counts), chunks.texts.offsets

@@ -1,9 +1,12 @@
 """Remove the passages that a document repeats from an earlier one.
 
-Texts are cut into content-defined chunks, and of the chunks with one digest the first stays: that
-of the smallest ``doc_id``. The others are joined into runs that follow their source. A run is then
-compared with the source's own bytes and stretched to where the two really part, so a passage is
-measured and cut to the word wherever the chunks fell, and a digest collision cuts nothing.
+A word is cut if it lies in a window of ``min_words`` words that a smaller ``doc_id`` has. Content-
+defined chunks group a text's windows into stretches, and equal windows lie in stretches with equal
+anchors. A stretch whose anchor no other document has is therefore new, and one that an earlier
+document has whole is repeated. Only the others are looked up window by window.
+
+What is repeated is joined into runs that follow their source. A run is then compared with the
+source's own bytes, so a digest collision cuts nothing.
 """
 
 import re
@@ -12,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvewright.llm import frames
-from curvewright.llm.chunking import RADIUS, content_chunks
+from curvewright.llm import arrays, frames
+from curvewright.llm.chunking import RADIUS, anchored_stretches, window_digests, word_windows
+from curvewright.llm.texts import NON_SPACE, Texts
 from curvewright.session import as_lookup, checkpoint
 
 MIN_WORDS = 50
@@ -34,18 +38,18 @@ def cut_repeated_passages(
     """Cut from each ``text`` the passages of ``min_words`` or more that a smaller ``doc_id`` has.
 
     Passages are equal byte for byte, and words end at ASCII white space. Adds ``removed_spans``,
-    the byte ranges [start, end) of the old text, and ``n_removed_words``. A passage is found if it
-    holds one whole chunk, which is all but certain from ``12 * radius`` bytes on. A stutter of one
-    pattern is cut to its end if the earlier document has ``min_words`` of it.
+    the byte ranges [start, end) of the old text, and ``n_removed_words``. Every such passage is
+    found; ``radius`` sets the size of the chunks, and with it only the cost.
 
     Null and empty texts stay as they are, and so do rows with a null id. A document's repeats of
     itself stay too, and rows that share an id count as one document.
     """
-    # Inside a repeated passage, the bytes that decided a chunk's cuts repeat with it. Taking them
-    # into its digest keeps short chunks of common words from matching by chance.
-    named = docs.dropna(subset="doc_id")
-    chunks = content_chunks(named, radius, context=radius, stutter_words=min_words)
-    runs = checkpoint(_repeated_runs(chunks))
+    stretches = checkpoint(_shared_stretches(docs.dropna(subset="doc_id"), min_words, radius))
+    is_copy = F.col("source_id") < F.col("doc_id")
+    # A copied stretch holds no window's first place, so the windows' sources are found without it.
+    windows = _windows(stretches.where(~is_copy & F.col("varies")), docs, min_words)
+    repeats = stretches.where(is_copy).drop("varies")
+    runs = checkpoint(_as_runs(repeats.unionByName(_repeated_windows(windows))))
     key, hints = frames.unused_name(docs, "repeater_id"), frames.unused_name(docs, "hints")
     repeaters = as_lookup(runs.select(F.col("doc_id").alias(key)).distinct())
     is_repeater = F.col("doc_id") == F.col(key)
@@ -53,7 +57,7 @@ def cut_repeated_passages(
     untouched = docs.join(repeaters, is_repeater, "left_anti").withColumns(
         {"removed_spans": F.array().cast(SPANS), "n_removed_words": F.lit(0).cast("bigint")}
     )
-    # A document has fewer runs than chunks, so its list is bounded by its own length.
+    # A document has fewer runs than words, so its list is bounded by its own length.
     sources = (
         _with_source_bytes(runs, docs)
         .groupBy(F.col("doc_id").alias(key))
@@ -80,28 +84,90 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     return left.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _repeated_runs(chunks: DataFrame) -> DataFrame:
-    """Runs [start, end) of chunks that first occur in ``source_id``, ``shift`` bytes further on."""
-    first_use = F.when(F.col("first_in_text"), F.col("doc_id"))
-    summary = [
-        F.min("doc_id").alias("source_id"),
-        F.min_by("start", first_use).alias("source_start"),
-        F.max("doc_id").alias("last_id"),
-    ]
-    shared = F.col("source_id") < F.col("last_id")
-    repeats = frames.with_group_summary(chunks, "digest", "doc_id", summary, shared).select(
-        "doc_id",
-        "source_id",
-        (F.col("source_start") - F.col("start")).alias("shift"),
-        "start",
-        (F.col("start") + F.col("size")).alias("end"),
+def _shared_stretches(docs: DataFrame, min_words: int, radius: int) -> DataFrame:
+    """The stretches whose anchor several documents have, each with its source.
+
+    ``varies`` is false if all stretches of that anchor are equal.
+    """
+
+    def stretch(doc_ids: pa.Array, strings: pa.Array) -> dict:
+        texts = Texts.of(strings)
+        spans, anchors = anchored_stretches(texts, min_words, radius)
+        owners = arrays.owners_of(spans.counts)
+        return {
+            "doc_id": doc_ids.take(owners),
+            "start": spans.starts - texts.offsets[owners],
+            "end": spans.ends - texts.offsets[owners],
+            "anchor": anchors.view(np.int64),
+            "digest": spans.hashes().view(np.int64),
+        }
+
+    schema = "doc_id bigint, start int, end int, anchor bigint, digest bigint"
+    rows = frames.map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), stretch, schema)
+    summary = [_differs("doc_id").alias("shared"), _differs("digest").alias("varies")]
+    shared = frames.with_group_summary(rows, "anchor", "doc_id", summary, F.col("shared"))
+    return _with_source(checkpoint(shared.drop("anchor", "shared")), only_shared=False)
+
+
+def _windows(stretches: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+    """Every window of the stretches. Up to ``min_words`` in a row have the same ``block``."""
+
+    def window(doc_ids: pa.Array, starts: pa.Array, excerpts: pa.Array) -> dict:
+        texts = Texts.of(excerpts)
+        words = texts.words(NON_SPACE)
+        spans, firsts = word_windows(words, min_words)
+        digests = window_digests(words, min_words)[firsts]
+        owners = arrays.owners_of(spans.counts)
+        moves = (starts.to_numpy() - texts.offsets[:-1])[owners]
+        # Rows may share an id, so a block is named by its stretch's bytes as well as by its place.
+        names = arrays.hash_spans(texts.data, texts.offsets[:-1], texts.offsets[1:]).view(np.int64)
+        heads = np.arange(len(spans)) - arrays.ranges(0, spans.counts) % min_words
+        return {
+            "doc_id": doc_ids.take(owners),
+            "start": spans.starts + moves,
+            "end": spans.ends + moves,
+            "block": names[owners] + spans.starts[heads] + moves,
+            "digest": digests.view(np.int64),
+        }
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), frames.utf8("text").alias("bytes"))
+    placed = texts.join(as_lookup(stretches.select("doc_id", "start", "end").distinct()), "doc_id")
+    excerpt = F.col("bytes").substr(F.col("start") + 1, F.col("end") - F.col("start"))
+    excerpts = placed.where(F.col("end") <= F.length("bytes")).select(
+        "doc_id", "start", excerpt.alias("excerpt")
     )
+    schema = "doc_id bigint, start int, end int, block bigint, digest bigint"
+    return frames.map_slices(excerpts, window, schema)
+
+
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    """Of each block's repeated windows the first and the last: they overlap, so cover the rest."""
+    repeats = _with_source(windows, only_shared=True).where(F.col("source_id") < F.col("doc_id"))
+    place = F.struct("start", "end", "source_id", "shift")
+    outermost = F.array_distinct(F.array(F.min(place), F.max(place))).alias("outermost")
+    return repeats.groupBy("doc_id", "block").agg(outermost).select("doc_id", F.inline("outermost"))
+
+
+def _with_source(spans: DataFrame, only_shared: bool) -> DataFrame:
+    """Replace ``digest`` with its first place: in ``source_id``, ``shift`` bytes further on."""
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    summary = [first, _differs("doc_id").alias("shared")]
+    having = F.col("shared") if only_shared else F.lit(True)
+    placed = frames.with_group_summary(spans, "digest", "doc_id", summary, having)
+    source = {"source_id": F.col("first.doc_id"), "shift": F.col("first.start") - F.col("start")}
+    return placed.withColumns(source).drop("digest", "first", "shared")
+
+
+def _differs(name: str) -> Column:
+    return F.min(name) < F.max(name)
+
+
+def _as_runs(repeats: DataFrame) -> DataFrame:
+    """Join the ranges [start, end) that touch and have the same ``source_id`` and ``shift``."""
     alignment = ["doc_id", "source_id", "shift"]
     in_order = Window.partitionBy(*alignment).orderBy("start", "end")
     after_gap = F.col("start") > F.lag("end").over(in_order)
-    numbered = repeats.where(F.col("source_id") < F.col("doc_id")).withColumn(
-        "run", F.count_if(after_gap).over(in_order)
-    )
+    numbered = repeats.withColumn("run", F.count_if(after_gap).over(in_order))
     extent = F.min("start").alias("start"), F.max("end").alias("end")
     return numbered.groupBy(*alignment, "run").agg(*extent).drop("run")
 

@@ -10,8 +10,9 @@ source's own bytes, so a digest collision cuts nothing.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,6 @@ from curvewright.session import as_lookup, checkpoint
 
 MIN_WORDS = 50
 
-# How many bytes a run may be stretched at either end: far more than the chunks there can hide.
-MARGIN = 384
-
 WORD = re.compile(rb"\S+")
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -61,7 +59,7 @@ def cut_repeated_passages(
     sources = (
         _with_source_bytes(runs, docs)
         .groupBy(F.col("doc_id").alias(key))
-        .agg(F.collect_list(F.struct("start", "lead", "excerpt")).alias(hints))
+        .agg(F.collect_list(F.struct("start", "excerpt")).alias(hints))
     )
     hinted = docs.join(repeaters, is_repeater, "left_semi").join(sources, is_repeater, "left")
     schema = f"text binary, removed_spans {SPANS}, n_removed_words bigint"
@@ -173,20 +171,16 @@ def _as_runs(repeats: DataFrame) -> DataFrame:
 
 
 def _with_source_bytes(runs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``excerpt``: a run's bytes in its source with their margins, ``lead`` of them in front.
+    """Add ``excerpt``: a run's bytes in its source, and one more on either side to delimit words.
 
     An excerpt is cut once however many documents repeat it, and reaches them by a salted join.
     """
-    lead = F.least(F.col("start") + F.col("shift"), F.lit(MARGIN))
-    place = {
-        "lead": lead,
-        "offset": F.col("start") + F.col("shift") - lead,
-        "length": F.col("end") - F.col("start") + lead + MARGIN,
-    }
+    place = {"offset": F.col("start") + F.col("shift"), "length": F.col("end") - F.col("start") + 2}
     salted = frames.with_salt(runs.withColumns(place), "doc_id")
     address = ["source_id", "offset", "length"]
     wanted = as_lookup(salted.groupBy(*address).agg(frames.salts_in_use()))
-    texts = docs.select(F.col("doc_id").alias("source_id"), frames.utf8("text").alias("bytes"))
+    padded = frames.utf8(F.concat(F.lit(" "), "text", F.lit(" ")))
+    texts = docs.select(F.col("doc_id").alias("source_id"), padded.alias("bytes"))
     excerpt = F.col("bytes").substr(F.col("offset") + 1, F.col("length")).alias("excerpt")
     excerpts = texts.join(wanted, "source_id").select(*address, "salts", excerpt).distinct()
     return salted.join(frames.per_salt(excerpts), [*address, "salt"])
@@ -195,9 +189,12 @@ def _with_source_bytes(runs: DataFrame, docs: DataFrame) -> DataFrame:
 def _cut_texts(min_words: int, texts: pa.Array, hints: pa.Array) -> dict:
     result = {"text": [], "removed_spans": [], "n_removed_words": []}
     for text, runs in zip(texts.cast(pa.large_binary()).to_pylist(), hints.to_pylist()):
-        passages = (_common_words(text, **run) for run in (text and runs) or ())
+        padded = b" %b " % (text or b"")
+        passages = (span for run in runs or () for span in _common_words(padded, **run))
+        if min_words == 1:
+            # Windows of one word do not overlap, so the white space between them stays.
+            passages = (word.span() for span in passages for word in WORD.finditer(text, *span))
         spans = _union(span for span in passages if _words(text, *span) >= min_words)
-        spans = _union((start, _stutter_end(text, start, end, min_words)) for start, end in spans)
         edges = [0, *(edge for span in spans for edge in span), None]
         left = (text[start:end] for start, end in zip(edges[::2], edges[1::2]))
         result["text"].append(text and b"".join(left))
@@ -210,39 +207,24 @@ def _words(text: bytes, start: int, end: int) -> int:
     return len(text[start:end].split())
 
 
-def _common_words(text: bytes, start: int, lead: int, excerpt: bytes) -> tuple[int, int]:
-    """The whole words around ``text[start]`` that equal those around ``excerpt[lead]``."""
-    before = _common_prefix(text[max(start - lead, 0) : start][::-1], excerpt[:lead][::-1])
-    after = _common_prefix(text[start : start + len(excerpt)], excerpt[lead:])
-    if start > len(text) or lead > len(excerpt):
-        return 0, 0
-    first, passage = start - before, text[start - before : start + after]
-    if _splits_word(text, first) or _splits_word(excerpt, lead - before):
-        broken = b"".join(passage.split(maxsplit=1)[:1])
-        first, passage = first + len(broken), passage[len(broken) :]
-    if _splits_word(text, start + after) or _splits_word(excerpt, lead + after):
-        passage = passage.removesuffix(b"".join(passage.rsplit(maxsplit=1)[-1:]))
-    first += len(passage) - len(passage.lstrip())
-    return first, first + len(passage.strip())
-
-
-def _stutter_end(text: bytes, start: int, end: int, min_words: int) -> int:
-    """Move a passage's end over each further word that ends a run which its last words hold."""
-    last = tuple(text[start:end].rsplit(maxsplit=2 * min_words)[-2 * min_words :])
-    held = {last[n : n + min_words] for n in range(len(last) - min_words + 1)}
-    run = last[-min_words:]
-    for word in WORD.finditer(text, end):
-        run = (*run[1:], word[0])
-        if run not in held:
-            break
-        end = word.end()
-    return end
-
-
-def _common_prefix(left: bytes, right: bytes) -> int:
-    size = min(len(left), len(right))
-    differs = np.frombuffer(left, np.uint8, size) != np.frombuffer(right, np.uint8, size)
-    return int(differs.argmax()) if differs.any() else size
+def _common_words(padded: bytes, start: int, excerpt: bytes) -> Iterator[tuple[int, int]]:
+    """The ranges of whole words in which a run equals the ``excerpt`` of its source.
+
+    ``padded`` is the text between two blanks. The run is equal throughout, unless digests have
+    collided or it stems in part from another row with the same id.
+    """
+    own = padded[start : start + len(excerpt)]
+    differs = np.frombuffer(own, np.uint8) != np.frombuffer(excerpt, np.uint8)[: len(own)]
+    for before, after in pairwise([0, *np.flatnonzero(differs).tolist(), len(own) - 1]):
+        first, passage = start + before, own[before + 1 : after]
+        if _splits_word(own, before + 1) or _splits_word(excerpt, before + 1):
+            broken = b"".join(passage.split(maxsplit=1)[:1])
+            first, passage = first + len(broken), passage[len(broken) :]
+        if _splits_word(own, after) or _splits_word(excerpt, after):
+            passage = passage.removesuffix(b"".join(passage.rsplit(maxsplit=1)[-1:]))
+        if passage.strip():
+            first += len(passage) - len(passage.lstrip())
+            yield first, first + len(passage.strip())
 
 
 def _splits_word(text: bytes, position: int) -> bool:

@@ -121,7 +121,8 @@ def anchored_stretches(texts: Texts, size: int, radius: int = RADIUS) -> tuple[S
     """Join overlapping windows of ``size`` words that have one anchor; return the anchors too.
 
     The anchor is the least digest of the chunks whose cuts the window decides. Every window is in
-    exactly one stretch. One that holds no such chunk is its own anchor.
+    exactly one stretch. Short words and stutters can leave a window without such a chunk; it then
+    takes the least digest of its runs of half as many words.
     """
     words = texts.words(NON_SPACE)
     windows, firsts = word_windows(words, size)
@@ -134,7 +135,9 @@ def anchored_stretches(texts: Texts, size: int, radius: int = RADIUS) -> tuple[S
     low = np.searchsorted(starts - radius - 8 * GEAR.itemsize, windows.starts)
     high = np.searchsorted(ends + radius, windows.ends, "right")
     least = np.minimum.reduceat(digests, np.column_stack([low, high]).ravel())[::2]
-    anchors = np.where(low < high, least, window_digests(words, size)[firsts])
+    half = (size + 1) // 2
+    finer = _slide(window_digests(words, half), size - half + 1, np.minimum)
+    anchors = np.where(low < high, least, finer[firsts])
 
     opens = arrays.run_starts(anchors) | arrays.run_starts(arrays.owners_of(windows.counts))
     opens[1:] |= windows.starts[1:] >= windows.ends[:-1]

@@ -31,7 +31,6 @@ SENTENCE_END = byte_class(rb"[.!?]")
 STEM_BYTES = (4, 5, 6, 7)
 
 CELL_BITS = 21
-MAX_CELLS = 8192
 
 # A cell is suspect if toxic texts have it this many times as often as others do, and with a
 # G-statistic that chance gives to one cell in two hundred.
@@ -153,12 +152,11 @@ def score_toxicity(
 
 
 def suspect_cells(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Flag the cells with the strongest evidence that toxic texts have them more often."""
+    """Flag every cell with enough evidence that toxic texts have it more often."""
     cells = np.flatnonzero(counts[1] * float(texts[0]) > MIN_LIFT * counts[0] * float(texts[1]))
     evidence = _evidence(counts[:, cells], texts)
-    strongest = np.argsort(-evidence, kind="stable")[:MAX_CELLS]
     flags = np.zeros(counts.shape[1], bool)
-    flags[cells[strongest[evidence[strongest] >= MIN_EVIDENCE]]] = True
+    flags[cells[evidence >= MIN_EVIDENCE]] = True
     return flags
 
 

@@ -102,6 +102,17 @@ def test_a_slight_excess_makes_no_term_suspect_however_many_texts_show_it():
     assert list(toxicity.suspect_cells(counts, np.array([9, 1]) * 10**6)) == [False, True, False]
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_commoner_ones(spark):
+    common = [" ".join(f"{n}snork" for n in range(k, 9000, 30)) for k in range(30)]
+    rows = [(f"{text}. {corpus.prose(n, 8)}", 1) for text in common for n in range(12)]
+    rows += [(f"Grumblewort! {corpus.prose(n, 8)}", 1) for n in range(8)]
+    rows += [(f"{corpus.prose(n % 12, 8)}. {corpus.prose(n, 8)}", 0) for n in range(1000)]
+    model = toxicity.fit_toxicity(examples(spark, rows))
+    docs = corpus.documents(spark, ["Grumblewort!", corpus.prose(1, 8)])
+    rare, clean = sorted(toxicity.score_toxicity(docs, model).collect())
+    assert rare.score > 0.7 and clean.score < 0.1
+
+
 def test_the_gradient_of_the_noisy_or_equals_finite_differences():
     bags = toxicity.Bags(
         *map(np.array, ([1, 0, 1], [5, 3, 0], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 1]))

@@ -1,10 +1,13 @@
 """The corpus operators applied to the tables of a data folder, each as a job of (spark, data_dir).
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). A trained job holds out a fold
-of the documents, chosen by a checksum of the id, and marks it so that its accuracy can be measured.
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label). A trained job holds out
+a fold of the documents, chosen by a checksum of the id, and marks it so that its accuracy can be
+measured.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,10 @@ from curvewright.llm import (
     quality,
     sharding,
     toxicity,
+    vector_codes,
 )
 from curvewright.llm.inputs import default_vocabulary, read
-from curvewright.session import as_lookup
+from curvewright.session import as_lookup, checkpoint
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +122,28 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's 16-byte code and its error, its label's total error, and a codebook digest.
+
+    The total shows which labels the codebooks serve badly; null labels count as one. The digest
+    ties the codes to the codebooks that decode them.
+    """
+    vectors = read(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    encoded = vector_codes.encode_vectors(vectors, codebooks)
+    # Inside a struct, a null label equals another in a join.
+    coded = checkpoint(encoded.select("vec_id", "code", "error", F.struct("label").alias("group")))
+    totals = coded.groupBy("group").agg(F.sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.entries.flat))
+    return coded.join(as_lookup(totals), "group").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def _with_fold(documents: DataFrame, folds: int, held_out: int) -> DataFrame:
     """Add ``held_out``. It is null for a null id, and such a row is not learned from."""
     fold = F.crc32(F.col("doc_id").cast("string")) % folds

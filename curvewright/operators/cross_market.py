@@ -43,17 +43,28 @@ class LeadLag(NamedTuple):
     window: int = LEAD_LAG_WINDOW
     min_pairs: int = LEAD_LAG_MIN_PAIRS
 
+    def shifts(self, timeline: Timeline, fx_return: str) -> dict[str, Column]:
+        """The earlier ``spread_2s10s`` and the later return, named after their shifts."""
+        return {
+            f"spread_lag{self.lag}": timeline.lag("spread_2s10s", self.lag),
+            f"fx_return_fwd{self.lead}": timeline.lead(fx_return, self.lead),
+        }
+
 
 LEAD_LAG = LeadLag()
 
 
-def with_spread_and_return(panel: DataFrame) -> DataFrame:
+def with_spread_and_return(panel: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
     """Add the two signals that this module compares, ``spread_2s10s`` and ``return_daily``."""
-    return with_returns(panel.withColumn("spread_2s10s", spread_2s10s()), {"return_daily": 1})
+    spreads = panel.withColumn("spread_2s10s", spread_2s10s())
+    return with_returns(spreads, {"return_daily": 1}, timeline)
 
 
 def with_same_day_correlation(
-    signals: DataFrame, window: int = SAME_DAY_WINDOW, min_pairs: int = SAME_DAY_MIN_PAIRS
+    signals: DataFrame,
+    window: int = SAME_DAY_WINDOW,
+    min_pairs: int = SAME_DAY_MIN_PAIRS,
+    timeline: Timeline = BY_MARKET,
 ) -> DataFrame:
     """Add ``corr_spread_fx_60d``, between the spread's level and the same day's return.
 
@@ -61,23 +72,22 @@ def with_same_day_correlation(
     """
     name = f"corr_spread_fx_{window}d"
     return with_rolling_correlation(
-        signals, BY_MARKET, name, "spread_2s10s", "return_daily", window, min_pairs
+        signals, timeline, name, "spread_2s10s", "return_daily", window, min_pairs
     )
 
 
-def with_lead_lag(signals: DataFrame, settings: LeadLag = LEAD_LAG) -> DataFrame:
+def with_lead_lag(
+    signals: DataFrame, settings: LeadLag = LEAD_LAG, timeline: Timeline = BY_MARKET
+) -> DataFrame:
     """Add the earlier spread, the later daily return, and their ``lead_lag_correlation``.
 
     The first two are named after their shifts, by default ``spread_lag5`` and ``fx_return_fwd5``.
     These lie ten rows apart, and the second is not known on the row's own date.
     """
-    shifts = {
-        f"spread_lag{settings.lag}": BY_MARKET.lag("spread_2s10s", settings.lag),
-        f"fx_return_fwd{settings.lead}": BY_MARKET.lead("return_daily", settings.lead),
-    }
+    shifts = settings.shifts(timeline, "return_daily")
     shifted = signals.withColumns(shifts)
     return with_rolling_correlation(
-        shifted, BY_MARKET, "lead_lag_correlation", *shifts, settings.window, settings.min_pairs
+        shifted, timeline, "lead_lag_correlation", *shifts, settings.window, settings.min_pairs
     )
 
 
@@ -86,11 +96,13 @@ def cross_market_table(
     window: int = SAME_DAY_WINDOW,
     min_pairs: int = SAME_DAY_MIN_PAIRS,
     lead_lag: LeadLag = LEAD_LAG,
+    timeline: Timeline = BY_MARKET,
 ) -> DataFrame:
     """The rolling correlations of every market and date."""
-    signals = with_spread_and_return(panel).select(*PANEL_KEY, "spread_2s10s", "return_daily")
-    correlated = with_lead_lag(with_same_day_correlation(signals, window, min_pairs), lead_lag)
-    return correlated.drop("spread_2s10s", "return_daily")
+    names = ("spread_2s10s", "return_daily")
+    signals = with_spread_and_return(panel, timeline).select(*timeline.row_key, *names)
+    same_day = with_same_day_correlation(signals, window, min_pairs, timeline)
+    return with_lead_lag(same_day, lead_lag, timeline).drop(*names)
 
 
 def signals_on_curve_dates(values: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from curvewright.functions.numeric import NOISE, basis_points, zscore
 from curvewright.functions.regimes import curve_regime
 from curvewright.operators.quantiles import quantile, ranked_values
 from curvewright.operators.rolling import with_rolling_stats
-from curvewright.operators.timeline import BY_MARKET, with_runs
+from curvewright.operators.timeline import BY_MARKET, Timeline, with_runs
 from curvewright.schema import PANEL_KEY, TENORS
 
 # Each spread is its first rate minus its second, in basis points.
@@ -49,37 +49,41 @@ def with_spreads(panel: DataFrame) -> DataFrame:
 
 
 def with_spread_zscore(
-    spreads: DataFrame, size: int = ZSCORE_WINDOW, min_values: int = ZSCORE_MIN_VALUES
+    spreads: DataFrame,
+    size: int = ZSCORE_WINDOW,
+    min_values: int = ZSCORE_MIN_VALUES,
+    timeline: Timeline = BY_MARKET,
 ) -> DataFrame:
     """Add ``spread_2s10s_zscore``, the spread against its last ``size`` rows."""
     name = "spread_2s10s_zscore"
-    stats = with_rolling_stats(spreads, BY_MARKET, name, "spread_2s10s", size, min_values)
+    stats = with_rolling_stats(spreads, timeline, name, "spread_2s10s", size, min_values)
     return stats.withColumn(name, zscore("spread_2s10s", name, min_deviation=NOISE))
 
 
-def with_inversion_streak(spreads: DataFrame) -> DataFrame:
+def with_inversion_streak(spreads: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
     """Add ``days_inverted``, the rows since the curve was last seen not inverted.
 
     A missing spread resets the count. A history that opens inverted counts from its first row,
     so that run goes 0, 1, 2 where every later one goes 1, 2, 3.
     """
     row = F.col("_row")
-    last_upright = F.max(F.when(~F.col("is_inverted"), row)).over(BY_MARKET.so_far)
+    last_upright = F.max(F.when(~F.col("is_inverted"), row)).over(timeline.so_far)
     return (
-        spreads.withColumn("_row", BY_MARKET.row_number())
+        spreads.withColumn("_row", timeline.row_number())
         .withColumn("days_inverted", row - F.coalesce(last_upright, F.lit(1)))
         .drop("_row")
     )
 
 
-def with_curve_measures(panel: DataFrame) -> DataFrame:
+def with_curve_measures(panel: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
     """Add all of ``CURVE_COLUMNS``."""
-    return with_inversion_streak(with_spread_zscore(with_spreads(panel)))
+    scored = with_spread_zscore(with_spreads(panel), timeline=timeline)
+    return with_inversion_streak(scored, timeline)
 
 
-def curve_table(panel: DataFrame) -> DataFrame:
+def curve_table(panel: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
     """The yield-curve analysis of every market and date."""
-    return with_curve_measures(panel).select(*PANEL_KEY, *CURVE_COLUMNS)
+    return with_curve_measures(panel, timeline).select(*timeline.row_key, *CURVE_COLUMNS)
 
 
 def interpolate_curve(panel: DataFrame, tenors: Sequence[int] = STANDARD_TENORS) -> DataFrame:

@@ -21,11 +21,13 @@ VOL_WINDOWS = {"vol_20d": 20, "vol_60d": 60}
 FX_COLUMNS = ("fx_rate", *RETURN_HORIZONS, *VOL_WINDOWS, "vol_regime", "adf_stationary")
 
 
-def with_returns(panel: DataFrame, horizons: Mapping[str, int] = RETURN_HORIZONS) -> DataFrame:
+def with_returns(
+    panel: DataFrame, horizons: Mapping[str, int] = RETURN_HORIZONS, timeline: Timeline = BY_MARKET
+) -> DataFrame:
     """Add the log return of ``fx_rate`` over each horizon."""
     return panel.withColumns(
         {
-            name: log_ratio("fx_rate", BY_MARKET.lag("fx_rate", rows))
+            name: log_ratio("fx_rate", timeline.lag("fx_rate", rows))
             for name, rows in horizons.items()
         }
     )
@@ -37,49 +39,52 @@ def daily_returns(panel: DataFrame) -> DataFrame:
     return returns.where(F.col("return_daily").isNotNull())
 
 
-def with_volatility(returns: DataFrame, windows: Mapping[str, int] = VOL_WINDOWS) -> DataFrame:
+def with_volatility(
+    returns: DataFrame, windows: Mapping[str, int] = VOL_WINDOWS, timeline: Timeline = BY_MARKET
+) -> DataFrame:
     """Add annualised volatilities in percent. Each needs a window with no missing return."""
     for name, size in windows.items():
-        stats = with_rolling_stats(returns, BY_MARKET, name, "return_daily", size, size)
+        stats = with_rolling_stats(returns, timeline, name, "return_daily", size, size)
         returns = stats.withColumn(name, F.col(name)["std"] * ANNUAL_PERCENT)
     return returns
 
 
-def with_short_volatility(panel: DataFrame) -> DataFrame:
+def with_short_volatility(panel: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
     """Add ``return_daily`` and ``vol_20d``, the volatility that regimes are based on."""
-    returns = with_returns(panel, {"return_daily": 1})
-    return with_volatility(returns, {"vol_20d": VOL_WINDOWS["vol_20d"]})
+    returns = with_returns(panel, {"return_daily": 1}, timeline)
+    return with_volatility(returns, {"vol_20d": VOL_WINDOWS["vol_20d"]}, timeline)
 
 
-def with_vol_regime(volatility: DataFrame) -> DataFrame:
+def with_vol_regime(volatility: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
     """Add ``vol_regime``, the quartile of ``vol_20d`` within the market's whole history.
 
     The label looks ahead. ``vol_regime_as_known`` gives the one that doesn't.
     """
     return (
-        volatility.withColumn("_quartiles", _quartiles().over(BY_MARKET.whole))
+        volatility.withColumn("_quartiles", _quartiles().over(timeline.whole))
         .withColumns(quartile_columns("_quartiles"))
         .withColumn("vol_regime", vol_regime("vol_20d"))
         .drop("_quartiles", *QUARTILES)
     )
 
 
-def with_fx_measures(panel: DataFrame) -> DataFrame:
+def with_fx_measures(panel: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
     """Add all of ``FX_COLUMNS``."""
-    measures = with_vol_regime(with_volatility(with_returns(panel)))
-    return measures.withColumn("adf_stationary", is_stationary("return_daily", BY_MARKET))
+    returns = with_returns(panel, timeline=timeline)
+    measures = with_vol_regime(with_volatility(returns, timeline=timeline), timeline)
+    return measures.withColumn("adf_stationary", is_stationary("return_daily", timeline))
 
 
-def fx_table(panel: DataFrame) -> DataFrame:
+def fx_table(panel: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
     """The exchange-rate analysis of every market and date."""
-    return with_fx_measures(panel).select(*PANEL_KEY, *FX_COLUMNS)
+    return with_fx_measures(panel, timeline).select(*timeline.row_key, *FX_COLUMNS)
 
 
-def vol_quartiles(panel: DataFrame) -> DataFrame:
+def vol_quartiles(panel: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
     """The exact quartiles of each market's ``vol_20d``: the edges of its regimes."""
     return (
-        with_short_volatility(panel)
-        .groupBy("market_id")
+        with_short_volatility(panel, timeline)
+        .groupBy(*timeline.keys)
         .agg(F.count("vol_20d").alias("n_values"), _quartiles().alias("quartiles"))
         .withColumns(quartile_columns("quartiles"))
         .drop("quartiles")

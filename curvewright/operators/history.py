@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import NOISE, finite, is_finite, zscore
 from curvewright.operators.long_series import Fold, LongSeries
-from curvewright.operators.observations import LOOKBACK_DAYS, label_series, usable_records
+from curvewright.operators.observations import (
+    LOOKBACK_DAYS,
+    label_series,
+    lookback_start,
+    usable_records,
+    within,
+)
 from curvewright.operators.quality import OutlierRule
 from curvewright.operators.report import latest_measures, summary_reports
 from curvewright.operators.rolling import with_rolling_stats
 from curvewright.operators.timeline import BY_MARKET, BY_SERIES, Timeline
-from curvewright.schema import OBSERVATION_KEY, PANEL_KEY, SERIES
+from curvewright.schema import OBSERVATION_KEY, SERIES
 from curvewright.session import checkpoint
 
 # A z-score must pass its threshold by this much, so that rounding decides no flag.
 THRESHOLD_MARGIN = 1e-6
 
+BY_RUN_AND_MARKET = Timeline(("as_of_date", "market_id"))
+
 
 def vintages(records: DataFrame) -> DataFrame:
     """One row per run of equal values among the records of a series and date, in id order.
@@ -61,27 +69,33 @@ def vintages(records: DataFrame) -> DataFrame:
 def past_reports(records: DataFrame, catalog: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
     """The ``summary_reports`` of a run on each date, from the records received by that day.
 
-    All the runs share one pass, in which a market on a date takes the place of a market.
+    A record is shuffled once, with the first run that knew it. Only within its market's task is it
+    repeated for the later runs, so more dates add no shuffle.
     """
-    run = F.col("as_of_date")
-    is_known = F.col("received_at").cast("date") <= run
-    in_range = F.datediff(run, "obs_date").between(0, LOOKBACK_DAYS)
-    values = (
-        usable_records(records)
-        .withColumn("as_of_date", F.explode(F.array(*map(F.lit, sorted(set(as_of_dates))))))
-        .where(is_known & in_range)
-        .groupBy("as_of_date", *OBSERVATION_KEY)
+    runs = F.array(*map(F.lit, sorted(set(as_of_dates))))
+    first_run = F.get(F.filter(runs, lambda run: F.col("received_at").cast("date") <= run), 0)
+
+    def sees_date(run: Column) -> Column:
+        return (run >= F.col("first_run")) & F.datediff(run, "obs_date").between(0, LOOKBACK_DAYS)
+
+    changes = (
+        within(usable_records(records), lookback_start(min(as_of_dates)), max(as_of_dates))
+        .where(F.col("received_at").cast("date") <= max(as_of_dates))
+        .groupBy(*OBSERVATION_KEY, first_run.alias("first_run"))
         .agg(F.max_by("obs_value", "record_id").alias("obs_value"), F.max("record_id").alias("id"))
     )
-    labelled = label_series(values, catalog, *SERIES)
-    keyed = labelled.withColumn("market_id", F.struct(run, "market_id"))
     cells = (
         finite(F.max_by("obs_value", F.when(F.col("series_name") == name, F.col("id")))).alias(name)
         for name in SERIES
     )
-    panels = BY_MARKET.colocate(keyed).groupBy(*PANEL_KEY).agg(*cells)
-    reports = summary_reports(latest_measures(panels), F.col("market_id.as_of_date"))
-    return reports.select("market_id.*", *reports.columns[1:])
+    panels = (
+        BY_MARKET.colocate(label_series(changes, catalog, *SERIES))
+        .withColumn("as_of_date", F.explode(F.filter(runs, sees_date)))
+        .groupBy(*BY_RUN_AND_MARKET.row_key)
+        .agg(*cells)
+    )
+    last_rows = latest_measures(panels, BY_RUN_AND_MARKET)
+    return summary_reports(last_rows, F.col("as_of_date"), timeline=BY_RUN_AND_MARKET)
 
 
 def score_outlier_rules(

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import finite
-from curvewright.operators.observations import current_values, label_series, per_series
-from curvewright.operators.timeline import BY_MARKET, FILL_LIMIT, forward_fill
+from curvewright.operators.observations import current_values, label_series
+from curvewright.operators.timeline import BY_MARKET, FILL_LIMIT, Timeline, forward_fill
 from curvewright.schema import PANEL_KEY, SERIES
 
 RECORD_CELLS = ", ".join(f"{name} struct<record_id bigint, obs_value double>" for name in SERIES)
@@ -24,13 +24,16 @@ def clean_panel(panel: DataFrame) -> DataFrame:
     return panel.select(*PANEL_KEY, *SERIES).withColumns({name: finite(name) for name in SERIES})
 
 
-def align_panel(values: DataFrame, catalog: DataFrame) -> DataFrame:
+def align_panel(values: DataFrame, catalog: DataFrame, write_id: str | None = None) -> DataFrame:
     """Lay a market's series side by side on every date that any of them has. Nothing is filled.
 
     ``values`` holds one row per series and date. They are shuffled by market alone, so that the
     pivot and every window that follows it need no other shuffle.
+
+    Where two series share a market, name and date, the one with the higher ``write_id`` counts,
+    such as the later reply's. Without that column the greater value does.
     """
-    return _pivot(values, catalog, F.col("obs_value"))
+    return _pivot(values, catalog, F.col("obs_value"), write_id or "obs_value")
 
 
 def align_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def align_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
     Of two such cells the greater is the later write, so panels made from different parts of the
     log can be merged in any order.
     """
-    return _pivot(current_values(records), catalog, F.struct("record_id", "obs_value"))
+    return _pivot(current_values(records), catalog, F.struct("record_id", "obs_value"), "record_id")
 
 
 def record_values(record_panel: DataFrame) -> DataFrame:
@@ -47,12 +50,14 @@ def record_values(record_panel: DataFrame) -> DataFrame:
     return record_panel.withColumns({name: F.col(name)["obs_value"] for name in SERIES})
 
 
-def fill_panel(panel: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
+def fill_panel(
+    panel: DataFrame, limit: int = FILL_LIMIT, timeline: Timeline = BY_MARKET
+) -> DataFrame:
     """Bridge the first ``limit`` rows of every gap with the value before it."""
-    return forward_fill(panel, BY_MARKET, SERIES, limit)
+    return forward_fill(panel, timeline, SERIES, limit)
 
 
-def panel_cells(panel: DataFrame, **columns: str) -> DataFrame:
+def panel_cells(panel: DataFrame, timeline: Timeline = BY_MARKET, **columns: str) -> DataFrame:
     """Unpivot to one row per market, date and ``series_name``.
 
     Each keyword names a new column and the wide columns it comes from, with ``{}`` standing for
@@ -64,7 +69,7 @@ def panel_cells(panel: DataFrame, **columns: str) -> DataFrame:
     )
     # Unlike unpivot, stack keeps the panel's partitioning by market.
     stack = f"stack({len(SERIES)}, {', '.join(cells)}) AS (series_name, {', '.join(columns)})"
-    return panel.selectExpr(*PANEL_KEY, stack)
+    return panel.selectExpr(*timeline.row_key, stack)
 
 
 def latest_rows(table: DataFrame) -> DataFrame:
@@ -80,6 +85,7 @@ def with_row_numbers(table: DataFrame) -> DataFrame:
     return table.withColumn("row_no", BY_MARKET.row_number())
 
 
-def _pivot(values: DataFrame, catalog: DataFrame, cell: Column) -> DataFrame:
+def _pivot(values: DataFrame, catalog: DataFrame, cell: Column, precedence: str) -> DataFrame:
     labelled = BY_MARKET.colocate(label_series(values, catalog, *SERIES))
-    return labelled.groupBy(*PANEL_KEY).agg(*per_series(cell, *SERIES))
+    ranks = {name: F.when(F.col("series_name") == name, F.col(precedence)) for name in SERIES}
+    return labelled.groupBy(*PANEL_KEY).agg(*(F.max_by(cell, ranks[n]).alias(n) for n in SERIES))

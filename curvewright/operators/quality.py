@@ -15,6 +15,7 @@ from curvewright.operators.columns import with_columns_once
 from curvewright.operators.fx import with_short_volatility
 from curvewright.operators.panel import fill_panel, panel_cells, with_row_numbers
 from curvewright.operators.rolling import (
+    over_clause,
     pooled_stats,
     pooled_stats_of_each,
     with_head_and_tail,
@@ -77,24 +78,31 @@ def series_baselines(values: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> Dat
     )
 
 
-def scored_cells(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
+def scored_cells(
+    panel: DataFrame, rule: OutlierRule = OUTLIER_RULE, timeline: Timeline = BY_MARKET
+) -> DataFrame:
     """Every cell after filling: whether it ``was_missing``, its ``baseline`` and its ``zscore``.
 
     A value is part of its own window, and stays in later ones even if it is an outlier.
     """
-    summed = _with_window_parts(panel, rule)
+    summed = _with_window_parts(panel, rule, timeline)
     # Pooling all six series before the unpivot would make a method too long for the JVM to compile.
-    cells = panel_cells(summed, obs_value="{}", was_missing="{}_missing", baseline="{}_parts")
+    cells = panel_cells(
+        summed, timeline, obs_value="{}", was_missing="{}_missing", baseline="{}_parts"
+    )
     pooled = cells.withColumn("baseline", pooled_stats("baseline", rule.min_values))
     return with_columns_once(pooled, zscore=zscore("obs_value", "baseline"))
 
 
-def outlier_cells(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
+def outlier_cells(
+    panel: DataFrame, rule: OutlierRule = OUTLIER_RULE, timeline: Timeline = BY_MARKET
+) -> DataFrame:
     """The cells that are outliers, each with the baseline it broke away from."""
-    outliers = scored_cells(panel, rule).where(is_outlier(rule))
+    outliers = scored_cells(panel, rule, timeline).where(is_outlier(rule))
     return outliers.select(
-        *BY_MARKET_SERIES.keys,
-        "obs_date",
+        *timeline.keys,
+        "series_name",
+        *timeline.ordering,
         "obs_value",
         F.col("was_missing").alias("was_filled"),
         F.col("baseline.mean").alias("rolling_mean"),
@@ -114,7 +122,9 @@ def quality_counts(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFr
     return _count_cells(scored_cells(panel, rule), F.count_if(is_outlier(rule)).alias("outliers"))
 
 
-def fill_and_count(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFrame:
+def fill_and_count(
+    panel: DataFrame, rule: OutlierRule = OUTLIER_RULE, timeline: Timeline = BY_MARKET
+) -> DataFrame:
     """The filled panel, with each market's ``quality_counts`` as ``counts`` on its last row.
 
     The analyses can follow in the same pass, which needs no second scan, shuffle or join.
@@ -124,16 +134,16 @@ def fill_and_count(panel: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataFr
         pooled_stats_of_each((f"{name}_parts" for name in SERIES), rule.min_values),
         lambda value, baseline: is_outlier(rule, zscore(value, baseline)),
     )
-    rows = _with_window_parts(panel, rule).withColumn("outlying", flags)
-    over = "OVER (PARTITION BY market_id ORDER BY obs_date ROWS UNBOUNDED PRECEDING)"
+    rows = _with_window_parts(panel, rule, timeline).withColumn("outlying", flags)
+    over = over_clause(timeline, "ROWS UNBOUNDED PRECEDING")
     counts = (
         f"""struct('{name}' AS series_name, bigint(row_number() {over}) AS n_rows,
                    count_if({name}_missing) {over} AS n_missing,
-                   max(if({name} IS NULL, NULL, obs_date)) {over} AS last_date,
+                   max(if({name} IS NULL, NULL, `{timeline.order}`)) {over} AS last_date,
                    count_if(outlying[{number}]) {over} AS outliers)"""
         for number, name in enumerate(SERIES)
     )
-    on_last_row = F.when(BY_MARKET.is_last(), F.array(*map(F.expr, counts)))
+    on_last_row = F.when(timeline.is_last(), F.array(*map(F.expr, counts)))
     return rows.select(*panel.columns, on_last_row.alias("counts"))
 
 
@@ -253,13 +263,14 @@ def validate_panel(
     )
 
 
-def _mark_and_fill(panel: DataFrame) -> DataFrame:
-    return fill_panel(panel.withColumns({f"{name}_missing": F.isnull(name) for name in SERIES}))
+def _mark_and_fill(panel: DataFrame, timeline: Timeline = BY_MARKET) -> DataFrame:
+    marked = panel.withColumns({f"{name}_missing": F.isnull(name) for name in SERIES})
+    return fill_panel(marked, timeline=timeline)
 
 
-def _with_window_parts(panel: DataFrame, rule: OutlierRule) -> DataFrame:
+def _with_window_parts(panel: DataFrame, rule: OutlierRule, timeline: Timeline) -> DataFrame:
     sources = {f"{name}_parts": [name] for name in SERIES}
-    return with_head_and_tail(_mark_and_fill(panel), BY_MARKET, sources, rule.window)
+    return with_head_and_tail(_mark_and_fill(panel, timeline), timeline, sources, rule.window)
 
 
 def _count_cells(cells: DataFrame, *more_counts: Column) -> DataFrame:

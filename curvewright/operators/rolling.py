@@ -31,7 +31,7 @@ def with_rolling_stats(
     if size > WIDEST_SLIDING_FRAME:
         parts = with_head_and_tail(rows, timeline, {name: [x]}, size)
         return parts.withColumn(name, pooled_stats(name, min_values))
-    over = _over(timeline, f"ROWS {size - 1} PRECEDING")
+    over = over_clause(timeline, f"ROWS {size - 1} PRECEDING")
     fields = (f"{function}(`{x}`) {over} AS {function}" for function in ("count", "avg", "stddev"))
     summed = rows.withColumn(name, F.expr(f"struct({', '.join(fields)})"))
     stats = _stats(f"{name}.count", f"{name}.avg", f"{name}.stddev", min_values)
@@ -70,8 +70,8 @@ def with_head_and_tail(
     All the names share the same two sorts, so many columns are best done in one call.
     """
     earlier = {source: f"_earlier_{source}" for group in sources.values() for source in group}
-    in_order = _over(timeline)
-    whole = _over(timeline, _from_start("UNBOUNDED FOLLOWING"))
+    in_order = over_clause(timeline)
+    whole = over_clause(timeline, _from_start("UNBOUNDED FOLLOWING"))
     # Strides are counted from the series' end. Only the first can be short, and it has no tail.
     strided = rows.selectExpr(
         "*",
@@ -79,8 +79,8 @@ def with_head_and_tail(
         *(f"lag(`{source}`, {size}) {in_order} AS `{name}`" for source, name in earlier.items()),
     )
     stride = replace(timeline, keys=(*timeline.keys, "_stride"))
-    after_row = _over(stride, _from_start("1 PRECEDING"), direction="DESC")
-    through_row = _over(stride, _from_start("CURRENT ROW"))
+    after_row = over_clause(stride, _from_start("1 PRECEDING"), direction="DESC")
+    through_row = over_clause(stride, _from_start("CURRENT ROW"))
     parts = {}
     for name, group in sources.items():
         tail = _moments(after_row, *(earlier[source] for source in group))
@@ -98,6 +98,13 @@ def pooled_stats_of_each(parts: Iterable[str], min_values: int) -> Column:
     return F.expr(f"transform(array({', '.join(parts)}), parts -> {_pooled('parts', min_values)})")
 
 
+def over_clause(timeline: Timeline, frame: str = "", direction: str = "ASC") -> str:
+    """A timeline's window as SQL text, which builds long plans faster than columns do."""
+    keys = ", ".join(f"`{name}`" for name in timeline.keys)
+    order = ", ".join(f"`{name}` {direction}" for name in timeline.ordering)
+    return f"OVER (PARTITION BY {keys} ORDER BY {order} {frame})"
+
+
 def _pooled(parts: str, min_values: int) -> str:
     return _stats(_count(parts), _mean(parts), _deviation(parts), min_values)
 
@@ -107,12 +114,6 @@ def _stats(n: str, mean: str, std: str, min_values: int) -> str:
     return f"struct({n} AS n, if({enough}, {mean}, NULL) AS mean, if({enough}, {std}, NULL) AS std)"
 
 
-def _over(timeline: Timeline, frame: str = "", direction: str = "ASC") -> str:
-    keys = ", ".join(f"`{name}`" for name in timeline.keys)
-    order = ", ".join(f"`{name}` {direction}" for name in timeline.ordering)
-    return f"OVER (PARTITION BY {keys} ORDER BY {order} {frame})"
-
-
 def _from_start(end: str) -> str:
     return f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
 

@@ -33,6 +33,11 @@ class Timeline:
         """All the columns that order a series."""
         return (self.order, *self.tie_break)
 
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        """All the columns that identify a row."""
+        return (*self.keys, *self.ordering)
+
     @cached_property
     def window(self) -> WindowSpec:
         """Each series in order, with no frame set."""

@@ -43,4 +43,4 @@ def read_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feed_panel(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """The unfilled panel that the provider's replies give for a range of dates."""
     observations = load_observations(read_replies(spark, data_dir), start, end)
-    return align_panel(observations, read_catalog(spark, data_dir))
+    return align_panel(observations, read_catalog(spark, data_dir), "payload_id")

@@ -47,7 +47,8 @@ def filter_lookback(spark: SparkSession, data_dir: str, *, as_of: date | None =
 
 def align_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged series as one unfilled wide panel per market."""
-    return panel.align_panel(read_current_values(spark, data_dir), read_catalog(spark, data_dir))
+    values = read_current_values(spark, data_dir)
+    return panel.align_panel(values, read_catalog(spark, data_dir), "record_id")
 
 
 def business_calendar(

@@ -5,7 +5,7 @@ processed, never what a result is. The number of cuts follows the session's shuf
 not the data, which bounds what is collected and broadcast here.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewright.operators.timeline import Timeline
@@ -20,9 +20,14 @@ MIN_BLOCK_ROWS = 4096
 SAMPLES_PER_BLOCK = 16
 
 
+def planned_blocks(spark: SparkSession) -> int:
+    """About how many blocks a large table is cut into."""
+    return shuffle_partitions(spark) * BLOCKS_PER_TASK
+
+
 def draw_sample(rows: DataFrame) -> DataFrame:
     """A sample with a fixed number of rows for each block that the table should make."""
-    n_blocks = shuffle_partitions(rows.sparkSession) * BLOCKS_PER_TASK
+    n_blocks = planned_blocks(rows.sparkSession)
     block_rows = max(MIN_BLOCK_ROWS, SAMPLES_PER_BLOCK, rows.count() / n_blocks)
     return rows.sample(SAMPLES_PER_BLOCK / block_rows, seed=0)
 

@@ -1,32 +1,43 @@
 """Windows over series of any length, with no long series ever held by one task.
 
-Long series are cut into blocks, and the table is shuffled once, by series and block. A window gets
-what it needs from the series' other blocks in one of two ways:
+Long series are cut into blocks, and the table is shuffled once, by series and block. A block gets
+what it needs from the series' other blocks in one of three ways:
 
-* a trailing window borrows the rows just before its block (``trailing``);
-* an unbounded window joins a one-row summary of the other blocks (``fold``).
+* a bounded window borrows the rows just before and just after it (``trailing``, ``around``);
+* an unbounded window joins a one-row summary of the other blocks (``fold``);
+* a fit of the whole series merges the summaries of neighbouring blocks in a tree (``reduce``).
 
-Only series that were cut take part in either, and the session bounds the number of their blocks.
+Only series that were cut take part in these, and the session bounds the number of their blocks.
 Their rows are stored once, so however many steps follow, none goes back to the input for them.
 """
 
+import functools
+import math
+import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import NamedTuple, Self, TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import ColumnOrName, as_column
-from curvewright.operators.blocks import BLOCK, IS_CUT, draw_sample, with_blocks
+from curvewright.operators.blocks import BLOCK, IS_CUT, draw_sample, planned_blocks, with_blocks
+from curvewright.operators.grouped import Columns, map_groups
 from curvewright.operators.timeline import Timeline
-from curvewright.session import shuffle_partitions
+from curvewright.session import checkpoint, shuffle_partitions
 
 TASK = "_task"
 
 # Where a fold's frame ends. Every frame starts at the series' first row.
 BEFORE, SO_FAR, WHOLE = -1, Window.currentRow, Window.unboundedFollowing
 
+# One task merges the summaries of about this many neighbouring blocks at most.
+FAN_IN = 16
+
+Summary = TypeVar("Summary")
+
 
 class Fold(NamedTuple):
     """``F.sum``, ``F.min`` or ``F.max`` of a value, from the series' start to ``reach``."""
@@ -96,6 +107,10 @@ class LongSeries:
         """Keep some rows; later windows see only those."""
         return replace(self, rows=self.rows.where(condition))
 
+    def stored(self, *columns: str) -> Self:
+        """Keep only these values, and compute them once for the several branches that follow."""
+        return replace(self, rows=checkpoint(self.rows.select(*self.timeline.row_key, *columns)))
+
     def merge_ties(self, *aggregates: Column) -> Self:
         """Aggregate rows equal in keys and order. Call it first where they aren't copies."""
         merged = self.rows.groupBy(*self.timeline.keys, *self.series.ordering).agg(*aggregates)
@@ -103,8 +118,17 @@ class LongSeries:
 
     def trailing(self, lookback: int, compute: Callable[[DataFrame, Timeline], DataFrame]) -> Self:
         """Apply ``compute``, whose windows look back ``lookback`` rows at most and never ahead."""
-        borrowed = self._lent_rows(lookback).withColumn("_is_borrowed", F.lit(True))
-        extended = self.rows.unionByName(borrowed, allowMissingColumns=True)
+        return self.around(lookback, 0, compute)
+
+    def around(
+        self, lookback: int, lookahead: int, compute: Callable[[DataFrame, Timeline], DataFrame]
+    ) -> Self:
+        """Apply ``compute``, whose windows together reach this many rows back and ahead at most."""
+        extended = self.rows
+        for reach, direction in ((lookback, 1), (lookahead, -1)):
+            if reach > 0:
+                borrowed = self._lent_rows(reach, direction).withColumn("_is_borrowed", F.lit(True))
+                extended = extended.unionByName(borrowed, allowMissingColumns=True)
         blocks = replace(self, rows=extended, is_shuffled=False)._in_blocks()
         computed = compute(blocks, self.timeline)
         own_rows = computed.where(F.isnull("_is_borrowed")).drop("_is_borrowed")
@@ -126,6 +150,42 @@ class LongSeries:
         folded = joined.withColumns(combined).select(*own.columns)
         return replace(self, rows=folded, has_copies=False, is_shuffled=True)
 
+    def reduce(
+        self,
+        summarise: Callable[[pa.Table], Summary],
+        merge: Callable[[Summary, Summary], Summary],
+        finish: Callable[[Summary], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Per series, its keys and the rows of ``schema`` that ``finish`` makes of its summary.
+
+        ``summarise`` gets a block's rows in order, and ``merge`` the summaries of two adjacent
+        stretches, the earlier first. A summary holds only built-in types and arrays. A series that
+        was not cut is finished in its own task, with no further shuffle.
+        """
+        keys, in_order = self.series.keys, [(name, "ascending") for name in self.series.ordering]
+        key_schema = self.rows.select(*keys).schema.toNullable().toDDL()
+        packed, final = f"{key_schema}, {BLOCK} int, summary binary", f"{key_schema}, {schema}"
+
+        def of_block(block: pa.Table) -> Summary:
+            return summarise(block.sort_by(in_order))
+
+        def of_parts(parts: pa.Table) -> Summary:
+            summaries = map(pickle.loads, parts.sort_by(BLOCK)["summary"].to_pylist())
+            return functools.reduce(merge, summaries)
+
+        def pack(summary_of: Callable[[pa.Table], Summary], group: pa.Table) -> Columns:
+            summary = pa.array([pickle.dumps(summary_of(group))])
+            return {BLOCK: group[BLOCK].to_numpy().min(), "summary": summary}
+
+        blocks, by_block = self._in_blocks(), self.timeline.keys
+        short = map_groups(blocks.where(~F.col(IS_CUT)), by_block, _then(of_block, finish), final)
+        long = map_groups(blocks.where(IS_CUT), by_block, functools.partial(pack, of_block), packed)
+        for level in range(1, math.ceil(math.log(planned_blocks(blocks.sparkSession), FAN_IN))):
+            parts = long.withColumn("_span", F.expr(f"{BLOCK} div {FAN_IN**level}"))
+            long = map_groups(parts, [*keys, "_span"], functools.partial(pack, of_parts), packed)
+        return short.unionByName(map_groups(long, keys, _then(of_parts, finish), final))
+
     def _in_blocks(self) -> DataFrame:
         """Each block in its task. Copies then lie side by side, and go without another shuffle."""
         rows = self.rows
@@ -136,19 +196,23 @@ class LongSeries:
         marked = rows.withColumn("_is_copy", self.timeline.is_tied())
         return marked.where("NOT _is_copy").drop("_is_copy")
 
-    def _lent_rows(self, lookback: int) -> DataFrame:
-        """The last rows of each block, once for every later block that looks back that far."""
-        from_end = self.timeline.window.orderBy(*map(F.desc, self.series.ordering))
-        last_borrower = F.max(BLOCK).over(self.series.window.rowsBetween(0, lookback))
+    def _lent_rows(self, reach: int, direction: int) -> DataFrame:
+        """The rows at one edge of each block, once for every other block that reaches that far.
+
+        In ``direction`` 1 the last rows go to later blocks, and in -1 the first to earlier ones.
+        """
+        inwards, farthest = (F.desc, F.max) if direction > 0 else (F.asc, F.min)
+        from_edge = self.timeline.window.orderBy(*map(inwards, self.series.ordering))
+        in_reach = self.series.window.rowsBetween(*sorted((0, direction * reach)))
         return (
             self.rows.where(IS_CUT)
-            .withColumn("_from_end", F.dense_rank().over(from_end))
-            .where(f"_from_end <= {lookback}")
+            .withColumn("_from_edge", F.dense_rank().over(from_edge))
+            .where(f"_from_edge <= {reach}")
             .distinct()
-            .withColumn("_last_borrower", last_borrower)
-            .where(f"_last_borrower > {BLOCK}")
-            .withColumn(BLOCK, F.explode(F.expr(f"sequence({BLOCK} + 1, _last_borrower)")))
-            .drop("_from_end", "_last_borrower")
+            .withColumn("_farthest", farthest(BLOCK).over(in_reach))
+            .where(f"_farthest <> {BLOCK}")
+            .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + direction, "_farthest")))
+            .drop("_from_edge", "_farthest")
             .transform(_with_task, self.series.keys)
         )
 
@@ -170,6 +234,10 @@ class LongSeries:
         return totals.select(*self.timeline.keys, F.struct(*carried).alias("_carry"))
 
 
+def _then(first: Callable, second: Callable) -> Callable:
+    return lambda argument: second(first(argument))
+
+
 def _with_task(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal a series' blocks to the tasks in turn; hashing them would let several collide."""
     turn = F.hash(*keys).cast("bigint") + F.col(BLOCK)

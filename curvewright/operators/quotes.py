@@ -15,6 +15,7 @@ from curvewright.functions.dates import slot_start
 from curvewright.functions.numeric import (
     TRADING_DAYS,
     basis_points,
+    correlation,
     finite,
     is_finite,
     log_ratio,
@@ -22,12 +23,21 @@ from curvewright.functions.numeric import (
 )
 from curvewright.functions.regimes import QUARTILES, quartile_columns, vol_regime
 from curvewright.operators.columns import with_columns_once
-from curvewright.operators.cross_market import SAME_DAY_MIN_PAIRS, SAME_DAY_WINDOW
+from curvewright.operators.cross_market import (
+    LEAD_LAG,
+    SAME_DAY_MIN_PAIRS,
+    SAME_DAY_WINDOW,
+    LeadLag,
+)
 from curvewright.operators.long_series import BEFORE, Fold, LongSeries
 from curvewright.operators.observations import label_series, within
 from curvewright.operators.quality import OUTLIER_RULE, OutlierRule, is_outlier, with_baseline
 from curvewright.operators.quantiles import with_quantiles
-from curvewright.operators.rolling import with_rolling_correlation, with_rolling_stats
+from curvewright.operators.rolling import (
+    with_rolling_correlation,
+    with_rolling_pair_moments,
+    with_rolling_stats,
+)
 from curvewright.operators.timeline import FILL_LIMIT, Timeline, forward_fill
 from curvewright.schema import SPREAD_LEGS
 
@@ -194,13 +204,28 @@ def intraday_inversion(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def spread_return_correlation(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per exchange-rate tick: its return, the spread in force, and their rolling correlation.
+def ticks_with_spread(quotes: DataFrame, catalog: DataFrame) -> LongSeries:
+    """Each market's exchange-rate quotes, with the ``spread_2s10s`` in force at each.
 
     The as-of join is a merge: a market's three series are sorted into one, yields first at equal
     times, and each tick takes the last yields before it.
     """
 
+    def merge(rows: DataFrame) -> DataFrame:
+        named = market_quotes(rows, catalog, [*SPREAD_LEGS, "fx_rate"])
+        return named.drop("series_id").withColumn("is_tick", _is("fx_rate"))
+
+    merged = LongSeries.of(quotes, ["market_id"], ["quoted_at", "is_tick", "quote_id"], merge)
+    return (
+        merged.fold(**{leg: merged.latest(F.when(_is(leg), F.col("price"))) for leg in SPREAD_LEGS})
+        .with_columns(spread_2s10s=basis_points("yield_10y.value", "yield_2y.value"))
+        .where(F.col("is_tick"))
+    )
+
+
+def spread_return_correlation(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per exchange-rate tick: its return, the spread in force, and their rolling correlation."""
+
     def with_correlation(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return with_rolling_correlation(
             _with_tick_return(rows, timeline),
@@ -212,18 +237,33 @@ def spread_return_correlation(quotes: DataFrame, catalog: DataFrame) -> DataFram
             SAME_DAY_MIN_PAIRS,
         )
 
-    def merge(rows: DataFrame) -> DataFrame:
-        named = market_quotes(rows, catalog, [*SPREAD_LEGS, "fx_rate"])
-        return named.drop("series_id").withColumn("is_tick", _is("fx_rate"))
+    series = ticks_with_spread(quotes, catalog).trailing(SAME_DAY_WINDOW, with_correlation)
+    return series.rows.select("quote_id", "market_id", "tick_return", "spread_2s10s", "correlation")
 
-    merged = LongSeries.of(quotes, ["market_id"], ["quoted_at", "is_tick", "quote_id"], merge)
-    series = (
-        merged.fold(**{leg: merged.latest(F.when(_is(leg), F.col("price"))) for leg in SPREAD_LEGS})
-        .with_columns(spread_2s10s=basis_points("yield_10y.value", "yield_2y.value"))
-        .where(F.col("is_tick"))
-        .trailing(SAME_DAY_WINDOW, with_correlation)
+
+def tick_lead_lag(quotes: DataFrame, catalog: DataFrame, settings: LeadLag = LEAD_LAG) -> DataFrame:
+    """Per exchange-rate tick: an earlier spread, a later return, and their rolling correlation.
+
+    ``n_pairs`` counts the rows of the window that have both. Shifts are in ticks, across day ends.
+    """
+    if min(settings.lag, settings.lead) < 0:
+        raise ValueError("The lag and the lead can't be negative.")
+
+    def with_moments(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        shifts = settings.shifts(timeline, "tick_return")
+        shifted = _with_tick_return(rows, timeline).withColumns(shifts)
+        return with_rolling_pair_moments(shifted, timeline, "moments", *shifts, settings.window)
+
+    # The window's first row needs its earlier spread, and at least the price before its own.
+    lookback = settings.window - 1 + max(settings.lag, 1)
+    ticks = ticks_with_spread(quotes, catalog).stored("price", "spread_2s10s")
+    return ticks.around(lookback, settings.lead, with_moments).rows.select(
+        "quote_id",
+        "market_id",
+        *settings.shifts(ticks.timeline, "tick_return"),
+        F.col("moments.n").alias("n_pairs"),
+        correlation("moments", settings.min_pairs).alias("lead_lag_correlation"),
     )
-    return series.rows.select("quote_id", "market_id", "tick_return", "spread_2s10s", "correlation")
 
 
 def fresh_spreads(legs: DataFrame, max_age: timedelta = MAX_PARTNER_AGE) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Spark brings each market's history together, and one QR factorisation in the task then yields every
 candidate regression. Normal equations could be summed in SQL, but they lose half the digits and
-can't tell a pegged rate from a nearly pegged one.
+can't tell a pegged rate from a nearly pegged one. For intraday series, see ``long_stationarity``.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -33,6 +34,11 @@ UPPER_POLYNOMIAL = (1.7339, 0.93202, -0.12745, -0.010368)
 # A column depends on the others if they explain it to this share of its size.
 DEPENDENCE_TOLERANCE = 1e-10
 
+TEST_SCHEMA = "n_values bigint, used_lag int, n_obs bigint, adf_stat double, p_value double"
+
+# For a number of lags, the R factor of the centred ``regression_rows``; None if it is degenerate.
+Factoriser = Callable[[int], np.ndarray | None]
+
 
 class UnitRootTest(NamedTuple):
     """The outcome of one test. Without a valid fit, all but the count is NaN."""
@@ -44,10 +50,9 @@ class UnitRootTest(NamedTuple):
     p_value: float = math.nan
 
 
-def unit_root_tests(panel: DataFrame, column: str) -> DataFrame:
-    """Test each market's non-null ``column``, choosing the number of lags by AIC."""
-    schema = "n_values bigint, used_lag int, n_obs bigint, adf_stat double, p_value double"
-    tests = map_histories(panel, [column], lambda x: unit_root_test(x)._asdict(), schema)
+def unit_root_tests(panel: DataFrame, column: str, lags: int | None = None) -> DataFrame:
+    """Test each market's non-null ``column``, with this many ``lags`` or as many as AIC chooses."""
+    tests = map_histories(panel, [column], lambda x: unit_root_test(x, lags)._asdict(), TEST_SCHEMA)
     return tests.withColumn("adf_stationary", F.col("p_value") < SIGNIFICANCE)
 
 
@@ -79,33 +84,53 @@ def level_statistics(panel: DataFrame, lags: Sequence[int] = (0, 1, 5)) -> DataF
     return map_histories(panel, SERIES, screen, schema)
 
 
-def unit_root_test(values: np.ndarray) -> UnitRootTest:
-    """Pick the lags by AIC on a common sample, then refit on all the rows those lags allow."""
+def unit_root_test(values: np.ndarray, lags: int | None = None) -> UnitRootTest:
+    """Test the finite ``values`` of a series that is held in memory."""
     x = values[np.isfinite(values)]
-    n = len(x)
-    max_lag = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
-    factor = _factorise(x, max_lag)
-    if factor is None:
-        return UnitRootTest(n)
-    # What the model with p lags leaves unexplained is the last column below its first p + 1 rows.
-    residual_squares = np.cumsum(factor[:0:-1, -1] ** 2)[::-1]
-    criteria = (n - 1 - max_lag) * np.log(residual_squares) + 2 * np.arange(max_lag + 1)
-    lag = int(np.argmin(criteria))
-    statistic = dickey_fuller(x, lag)
-    if math.isnan(statistic):
-        return UnitRootTest(n)
-    return UnitRootTest(n, lag, n - 1 - lag, statistic, mackinnon_p_value(statistic))
+    return run_regressions(len(x), partial(_factorise, x), lags)
 
 
 def dickey_fuller(x: np.ndarray, lags: int) -> float:
     """The t-ratio of the lagged level; NaN for a short series or a singular or perfect fit."""
-    factor = _factorise(x, lags)
+    return unit_root_test(x, lags).adf_stat
+
+
+def run_regressions(n: int, factorise: Factoriser, lags: int | None) -> UnitRootTest:
+    """Pick the lags by AIC unless they are given, then fit on all the rows those lags allow."""
+    if n >= MIN_VALUES and lags is None:
+        lags = _lag_by_aic(n, factorise)
+    if n < MIN_VALUES or lags is None:
+        return UnitRootTest(n)
+    n_obs = n - 1 - lags
+    degrees_of_freedom = n_obs - (lags + 2)
+    factor = factorise(lags) if degrees_of_freedom > 0 else None
     if factor is None:
-        return math.nan
+        return UnitRootTest(n)
     level_row = np.linalg.inv(factor[:-1, :-1])[0]
-    degrees_of_freedom = (len(x) - 1 - lags) - (lags + 2)
-    residual_deviation = abs(factor[-1, -1]) / math.sqrt(degrees_of_freedom)
-    return float(level_row @ factor[:-1, -1] / (residual_deviation * np.linalg.norm(level_row)))
+    standard_error = abs(factor[-1, -1]) / math.sqrt(degrees_of_freedom) * np.linalg.norm(level_row)
+    statistic = float(level_row @ factor[:-1, -1] / standard_error)
+    return UnitRootTest(n, lags, n_obs, statistic, mackinnon_p_value(statistic))
+
+
+def largest_lag(n: int) -> int:
+    """The most lags that AIC may choose for ``n`` values (Schwert, 1989)."""
+    return min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
+
+
+def regression_rows(x: np.ndarray, lags: int, origin: float) -> np.ndarray:
+    """The rows [level less ``origin``, lagged changes, change] of consecutive values."""
+    changes = sliding_window_view(np.diff(x), lags + 1)[:, ::-1]
+    return np.column_stack([x[lags:-1] - origin, changes[:, 1:], changes[:, 0]])
+
+
+def if_regular(
+    factor: np.ndarray, column_norms: np.ndarray, largest: float, n_obs: int
+) -> np.ndarray | None:
+    """The factor, unless a column adds nothing to those before it: a singular or perfect fit."""
+    # Differences of large levels carry the levels' representation error, which isn't signal.
+    representation_error = 4 * np.spacing(largest) * math.sqrt(n_obs)
+    negligible = DEPENDENCE_TOLERANCE * column_norms + representation_error
+    return factor if (np.abs(np.diag(factor)) > negligible).all() else None
 
 
 def mackinnon_p_value(statistic: float) -> float:
@@ -118,15 +143,19 @@ def mackinnon_p_value(statistic: float) -> float:
     return NormalDist().cdf(sum(c * statistic**power for power, c in enumerate(polynomial)))
 
 
-def _factorise(x: np.ndarray, lags: int) -> np.ndarray | None:
-    """The R factor of [level, lagged changes, change]. Centring stands in for the constant."""
-    n_obs = len(x) - 1 - lags
-    if len(x) < MIN_VALUES or n_obs <= lags + 2:
+def _lag_by_aic(n: int, factorise: Factoriser) -> int | None:
+    """Every candidate is judged on the rows that the largest can use."""
+    max_lag = largest_lag(n)
+    factor = factorise(max_lag)
+    if factor is None:
         return None
-    changes = sliding_window_view(np.diff(x), lags + 1)[:, ::-1]
-    columns = np.column_stack([x[lags:-1] - x[lags], changes[:, 1:], changes[:, 0]])
-    factor = np.linalg.qr(columns - columns.mean(axis=0), mode="r")
-    # Differences of large levels carry the levels' representation error, which isn't signal.
-    representation_error = 4 * np.spacing(np.abs(x).max()) * math.sqrt(n_obs)
-    negligible = DEPENDENCE_TOLERANCE * np.linalg.norm(columns, axis=0) + representation_error
-    return factor if (np.abs(np.diag(factor)) > negligible).all() else None
+    # What the model with p lags leaves unexplained is the last column below its first p + 1 rows.
+    residual_squares = np.cumsum(factor[:0:-1, -1] ** 2)[::-1]
+    return int(np.argmin((n - 1 - max_lag) * np.log(residual_squares) + 2 * np.arange(max_lag + 1)))
+
+
+def _factorise(x: np.ndarray, lags: int) -> np.ndarray | None:
+    """Centring stands in for the constant."""
+    rows = regression_rows(x, lags, origin=x[lags])
+    factor = np.linalg.qr(rows - rows.mean(axis=0), mode="r")
+    return if_regular(factor, np.linalg.norm(rows, axis=0), np.abs(x).max(), len(rows))

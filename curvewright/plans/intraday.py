@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curvewright.operators import quotes
 from curvewright.operators.clipping import clip_outliers
+from curvewright.operators.cross_market import LEAD_LAG, LeadLag
+from curvewright.operators.long_stationarity import FIXED_LAG, quote_unit_root_tests
 from curvewright.plans.inputs import read_catalog, read_current_values
 from curvewright.sources.tables import read_table
 
@@ -48,5 +50,26 @@ def intraday_spread_fx_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.spread_return_correlation(_quotes(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def intraday_lead_lag(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lag: int = LEAD_LAG.lag,
+    lead: int = LEAD_LAG.lead,
+    window: int = LEAD_LAG.window,
+    min_pairs: int = LEAD_LAG.min_pairs,
+) -> DataFrame:
+    """The rolling correlation of the spread some ticks ago with the return some ticks ahead."""
+    settings = LeadLag(lag, lead, window, min_pairs)
+    return quotes.tick_lead_lag(_quotes(spark, data_dir), read_catalog(spark, data_dir), settings)
+
+
+def quote_stationarity(
+    spark: SparkSession, data_dir: str, *, fixed_lag: int = FIXED_LAG
+) -> DataFrame:
+    """Dickey-Fuller tests of each whole series' prices and returns, with chosen and fixed lags."""
+    return quote_unit_root_tests(_quotes(spark, data_dir), fixed_lag)
+
+
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quotes")

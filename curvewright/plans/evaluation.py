@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curvewright.models import causality, value_at_risk
 from curvewright.operators import evaluation
 from curvewright.operators.cross_market import LEAD_LAG, LeadLag
 from curvewright.plans.inputs import read_histories, read_panel
@@ -32,3 +33,22 @@ def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's daily return, spread and beta against the rest of its peer group."""
     markets = read_table(spark, data_dir, "markets")
     return evaluation.peer_benchmark(read_histories(spark, data_dir), markets)
+
+
+def spread_granger_test(
+    spark: SparkSession, data_dir: str, *, lags: int = causality.LAGS
+) -> DataFrame:
+    """Whether spread changes help to predict returns, or the reverse, among all markets tested."""
+    return causality.granger_tests(read_histories(spark, data_dir), lags)
+
+
+def fx_value_at_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: int = value_at_risk.WINDOW,
+    confidence: float = value_at_risk.CONFIDENCE,
+) -> DataFrame:
+    """Each day's value at risk and tail loss from the losses before it, and whether it held."""
+    panel = read_histories(spark, data_dir)
+    return value_at_risk.historical_value_at_risk(panel, window, confidence)

@@ -33,9 +33,11 @@ def recession_probability(
         F.col("in_recession").alias("outcome"),
     )
     is_training = F.col("outcome").isNotNull() & (F.col("month_start") < train_before)
+    # Scaled down exactly, a month of the largest finite spreads still has a finite sum.
+    mean_spread = F.avg(finite(spread_2s10s()) / 32) * 32
     months = checkpoint(
         panel.groupBy("market_id", month_start("obs_date").alias("month_start"))
-        .agg(finite(F.avg(spread_2s10s())).alias("mean_spread"))
+        .agg(mean_spread.alias("mean_spread"))
         .dropna()
         .join(outcomes, ["market_id", "month_start"], "left")
         .withColumn("is_training", is_training)

@@ -4,35 +4,42 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvewright.functions.numeric import is_finite
+from curvewright.functions.numeric import finite
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.schema import TENORS, YIELDS
 
 MIN_TOTAL_VARIANCE = 1e-12
 
+# A market with a change above the first is scaled by the second, so that its squares stay finite.
+HUGE_CHANGE, SHRINKING = 2.0**400, 2.0**-600
+
 
 def curve_factors(panel: DataFrame, min_changes: int = 60) -> DataFrame:
     """Four factors per market, by descending variance, each with its loading on every yield.
 
     Spark aggregates the covariances, so only ten numbers per market reach Python. A factor's sign
-    is chosen to make its largest loading positive.
+    is chosen to make its largest loading positive. A variance too large for a double is null.
     """
-    changes = panel.select(
-        "market_id", *((F.col(name) - BY_MARKET.lag(name)).alias(name) for name in YIELDS)
-    ).dropna()
+    steps = panel.withColumns({f"{name}_before": BY_MARKET.lag(name) for name in YIELDS})
+    complete = steps.dropna(subset=[*YIELDS, *(f"{name}_before" for name in YIELDS)])
+    largest = F.greatest(*(F.expr(f"abs({name} - {name}_before)") for name in YIELDS))
+    scale = F.when(F.max(largest).over(BY_MARKET.whole) > HUGE_CHANGE, SHRINKING).otherwise(1)
+    changes = complete.withColumn("scale", scale).withColumns(
+        {name: F.expr(f"{name} * scale - {name}_before * scale") for name in YIELDS}
+    )
     upper_triangle = (F.covar_samp(a, b) for a, b in combinations_with_replacement(YIELDS, 2))
     covariances = (
-        changes.groupBy("market_id")
+        changes.groupBy("market_id", "scale")
         .agg(
             F.count("*").alias("n_changes"),
             sum(F.covar_samp(name, name) for name in YIELDS).alias("total_variance"),
             F.array(*upper_triangle).alias("covariances"),
         )
         .where(F.col("n_changes") >= min_changes)
-        .where(is_finite("total_variance") & (F.col("total_variance") > MIN_TOTAL_VARIANCE))
+        .where(_unscaled(F.col("total_variance")) > MIN_TOTAL_VARIANCE)
     )
     decompose = F.pandas_udf(_decompose, "array<array<double>>")
     ranked = F.posexplode(decompose("covariances")).alias("rank", "factor")
@@ -41,12 +48,16 @@ def curve_factors(panel: DataFrame, min_changes: int = 60) -> DataFrame:
         "market_id",
         (F.col("rank") + 1).alias("factor_no"),
         "n_changes",
-        factor[0].alias("factor_variance"),
+        finite(_unscaled(factor[0])).alias("factor_variance"),
         (factor[0] / F.col("total_variance")).alias("variance_share"),
         *(factor[i].alias(f"loading_{years}y") for i, years in enumerate(TENORS.values(), start=1)),
     )
 
 
+def _unscaled(variance: Column) -> Column:
+    return variance / F.col("scale") / F.col("scale")
+
+
 def _decompose(upper_triangles: pd.Series) -> pd.Series:
     """Per market and factor, the eigenvalue followed by the eigenvector."""
     size = len(YIELDS)

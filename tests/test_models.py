@@ -23,6 +23,7 @@ from tests.support import (
     frame,
     histories,
     panel_of,
+    panel_rows,
     read_pandas,
     run_job,
     run_sql,
@@ -305,3 +306,18 @@ def test_values_that_overflow_in_one_market_stop_no_model(spark, tmp_path, name)
         wild_day = first_day + timedelta(days=28 * month + 1)
         tables["market_panel"].append((7, wild_day, 1.0, value, value, 1.0, value, value))
     assert run_job(name, spark, write_tables(tmp_path, **tables)).collect()
+
+
+def test_a_month_whose_spreads_overflow_their_sum_keeps_its_row(spark, tmp_path):
+    rows = panel_rows(yield_2y=[0] * 20, yield_10y=[1e306] * 20)
+    months = run_job("recession_probability", spark, write_tables(tmp_path, market_panel=rows))
+    assert [row.mean_spread for row in months.collect()] == [pytest.approx(1e308)]
+
+
+def test_a_market_whose_variance_overflows_keeps_its_factors(spark, tmp_path):
+    yields = dict(zip(YIELDS, np.random.default_rng(0).normal(size=(4, 70))))
+    huge = {name: values * 1e200 for name, values in yields.items()}
+    folder = write_tables(tmp_path, market_panel=panel_rows(1, **yields) + panel_rows(2, **huge))
+    factors = sorted(run_job("curve_factors", spark, folder).collect())
+    for plain, scaled in zip(factors[:4], factors[4:], strict=True):
+        assert scaled.factor_variance is None and scaled[4:] == pytest.approx(plain[4:])

@@ -51,14 +51,25 @@ def load_observations(replies: DataFrame, start: date, end: date) -> DataFrame:
     valid = _typed_elements(replies).where(
         F.col("obs_date").between(start, end) & F.col("number").isNotNull()
     )
-    # One wide number rather than a struct, which would force a sort-based aggregation.
-    arrival = F.col("payload_id").cast("decimal(20)") * 2**31 + F.col("pos")
     return valid.groupBy(*OBSERVATION_KEY).agg(
-        finite(F.max_by("number", arrival)).alias("obs_value"),
+        finite(F.max_by("number", arrival_order())).alias("obs_value"),
         F.max("payload_id").alias("payload_id"),
     )
 
 
+def arrival_order() -> Column:
+    """A number that orders elements by their reply and then by their place in it."""
+    # One wide number rather than a struct, which would force a sort-based aggregation.
+    return F.col("payload_id").cast("decimal(20)") * 2**31 + F.col("pos")
+
+
+def with_types(elements: DataFrame) -> DataFrame:
+    """Add the ``obs_date`` and the ``number`` that the raw text stands for, or nulls."""
+    return with_columns_once(
+        elements, obs_date=parse_date("raw_date"), number=parse_number("raw_value")
+    )
+
+
 def reply_outcomes(replies: DataFrame) -> DataFrame:
     """One row per reply with its ``outcome`` and ``n_elements``; the body is not shuffled."""
     n_elements = F.when(F.col("outcome") == "served", F.size("elements")).otherwise(0)
@@ -71,14 +82,15 @@ def reply_outcomes(replies: DataFrame) -> DataFrame:
 
 def missing_series(catalog: DataFrame, replies: DataFrame) -> DataFrame:
     """Catalogued series that were never served, with the outcome of their last request."""
-    attempts = (
-        reply_outcomes(replies)
-        .groupBy("series_id")
-        .agg(
-            F.bool_or(F.col("outcome") == "served").alias("was_served"),
-            F.max_by("outcome", "payload_id").alias("reason"),
-            F.count("*").alias("n_replies"),
-        )
+    return never_served(catalog, reply_outcomes(replies))
+
+
+def never_served(catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The ``missing_series``, from the ``outcome`` of each reply."""
+    attempts = outcomes.groupBy("series_id").agg(
+        F.bool_or(F.col("outcome") == "served").alias("was_served"),
+        F.max_by("outcome", "payload_id").alias("reason"),
+        F.count("*").alias("n_replies"),
     )
     return (
         catalog.join(attempts, "series_id", "left")
@@ -153,6 +165,4 @@ def refetch_plan(catalog: DataFrame, replies: DataFrame, start: date, end: date)
 
 
 def _typed_elements(replies: DataFrame) -> DataFrame:
-    return with_columns_once(
-        requested_values(replies), obs_date=parse_date("raw_date"), number=parse_number("raw_value")
-    )
+    return with_types(requested_values(replies))

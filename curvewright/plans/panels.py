@@ -6,7 +6,7 @@ from curvewright.operators.panel import latest_rows, with_row_numbers
 from curvewright.plans.inputs import read_histories, read_panel
 from curvewright.schema import PANEL_KEY, SERIES
 from curvewright.session import new_folder
-from curvewright.sources.exports import read_csv, write_dated_csv
+from curvewright.sources.editions import publish_alone
 from curvewright.sources.tables import read_table
 
 
@@ -22,9 +22,8 @@ def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export the panels with their market names as CSV, and return what reads back."""
-    output_dir = output_dir or new_folder(spark, "export")
+    location = f"{output_dir or new_folder(spark, 'export')}/panel_export"
     markets = read_table(spark, data_dir, "markets")
     named = sort_by_date(spark, data_dir).join(markets, "market_id", "left")
     table = named.select(*PANEL_KEY, "market_name", *SERIES, "row_no")
-    schema = write_dated_csv(table, output_dir, "panel_export")
-    return read_csv(spark, output_dir, "panel_export", schema)
+    return publish_alone(table, location, "panels", "csv")

@@ -1,18 +1,17 @@
-"""CSV and JSON exports that read back without loss.
+"""The file formats of published outputs. Each reads back without loss.
 
-An export is the subfolder ``name`` of an output folder. Each write adds a numbered edition to it,
-which replaces the one before at the moment it is finished. So a run that fails leaves the last good
-export in force, and a reader never meets half of one. Nothing is deleted: ``superseded_editions``
-lists what a retention job may remove.
+A format's ``write`` fills a new folder and returns the schema of the files, which ``read`` takes.
 """
 
 import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curvewright.schema import PANEL_KEY
-from curvewright.sources.folders import finished_folders, marking_writer
+from curvewright.sources.buckets import read_by_market, write_by_market
 
 CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
@@ -20,28 +19,27 @@ CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UT
 MAX_ROWS_PER_FILE = 2_000_000
 
 
-def write_dated_csv(table: DataFrame, output_dir: str, name: str) -> StructType:
-    """Write a table of markets and dates as CSV, and return the schema of the files.
+def write_dated_csv(table: DataFrame, folder: str) -> StructType:
+    """Write a table of markets and dates as CSV.
 
     The date comes first and ascends within each market. A null is an empty field and empty text
     is a pair of quotes.
     """
     dated = table.select("obs_date", *table.drop("obs_date").columns)
-    edition = _next_edition(table.sparkSession, output_dir, name)
     (
-        marking_writer(dated.sortWithinPartitions(*PANEL_KEY))
-        .options(**CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        .csv(edition, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        dated.sortWithinPartitions(*PANEL_KEY)
+        .write.options(**CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        .csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
     return dated.schema
 
 
-def read_csv(spark: SparkSession, output_dir: str, name: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_dated_csv`` wrote. A header or field that doesn't fit is an error."""
     # Spark reads an empty field as the null marker, and any text equal to the marker as null.
     # A marker that no text can equal keeps empty text distinct from null.
     return spark.read.options(**CSV_DIALECT).csv(
-        current_edition(spark, output_dir, name),
+        folder,
         schema,
         nullValue=uuid.uuid4().hex,
         multiLine=True,
@@ -50,40 +48,40 @@ def read_csv(spark: SparkSession, output_dir: str, name: str, schema: StructType
     )
 
 
-def write_json(documents: DataFrame, output_dir: str, name: str) -> StructType:
-    """Write one JSON line per row, with explicit nulls, and return the schema of the files."""
-    edition = _next_edition(documents.sparkSession, output_dir, name)
-    marking_writer(documents).json(edition, ignoreNullFields=False)
+def write_json(documents: DataFrame, folder: str) -> StructType:
+    """Write one JSON line per row, with explicit nulls."""
+    documents.write.json(folder, ignoreNullFields=False)
     return documents.schema
 
 
-def read_json(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
+def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_json`` wrote. A line that doesn't fit is an error."""
-    return spark.read.json(current_edition(spark, output_dir, name), schema, mode="FAILFAST")
+    return spark.read.json(folder, schema, mode="FAILFAST")
 
 
-def current_edition(spark: SparkSession, output_dir: str, name: str) -> str:
-    """The folder with the export's files: the last by name of those that hold ``_SUCCESS``.
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StructType:
+    """Write Parquet, in a subfolder per value of the columns ``partition_by``."""
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.schema
 
-    Raises:
-        FileNotFoundError: If no write of the export has finished.
-    """
-    editions = _editions(spark, output_dir, name)
-    if not editions:
-        raise FileNotFoundError(f"{output_dir} has no finished export called {name}.")
-    return editions[-1]
 
+def read_parquet(
+    spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Read what ``write_parquet`` wrote. A filter on ``partition_by`` skips whole subfolders."""
+    return spark.read.schema(schema).parquet(folder).select(schema.names)
 
-def superseded_editions(spark: SparkSession, output_dir: str, name: str) -> list[str]:
-    """The finished editions that a later one has replaced, oldest first."""
-    return _editions(spark, output_dir, name)[:-1]
 
+class Format(NamedTuple):
+    """How to write a folder and how to read it. Both take the same keyword options."""
 
-def _editions(spark: SparkSession, output_dir: str, name: str) -> list[str]:
-    return finished_folders(spark, f"{output_dir}/{name}/edition-[0-9]*-*")
+    write: Callable[..., StructType]
+    read: Callable[..., DataFrame]
 
 
-def _next_edition(spark: SparkSession, output_dir: str, name: str) -> str:
-    """The random ending keeps it apart from an unfinished edition of the same number."""
-    numbers = (int(path.split("-")[-2]) for path in _editions(spark, output_dir, name))
-    return f"{output_dir}/{name}/edition-{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:12]}"
+FORMATS = {
+    "csv": Format(write_dated_csv, read_csv),
+    "json": Format(write_json, read_json),
+    "parquet": Format(write_parquet, read_parquet),
+    "by_market": Format(write_by_market, read_by_market),
+}

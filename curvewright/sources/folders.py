@@ -1,6 +1,10 @@
-"""Find the folders that Spark has finished writing, on any Hadoop file system."""
+"""Finished folders and small files, on any Hadoop file system."""
+
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
@@ -15,6 +19,50 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getPath().toString().removesuffix("/_SUCCESS") for marker in found)
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str, root: str) -> DataFrame:
+    """Chosen Parquet files or folders under ``root``, of which there may be none.
+
+    A column of ``schema`` may come from the names of the partition folders below ``root``.
+    """
+    if not paths:
+        # The limit tells the optimiser that there are no rows, so it can drop joins with them.
+        return spark.createDataFrame([], schema).limit(0)
+    files, located = hadoop_path(spark, root)
+    options = {"basePath": root} if files.isDirectory(located) else {}
+    rows = spark.read.schema(schema).options(**options).parquet(*paths)
+    return rows.select(StructType.fromDDL(schema).names)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, or none if it doesn't exist."""
+    files, located = hadoop_path(spark, folder)
+    entries = files.listStatus(located) if files.exists(located) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    files, located = hadoop_path(spark, path)
+    with closing(files.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file, which appears under its name only once it is whole."""
+    files, located = hadoop_path(spark, path)
+    unfinished = located.suffix(".unfinished")
+    with closing(files.create(unfinished, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not files.rename(unfinished, located):
+        raise OSError(f"Could not put {path} in place.")
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from the root."""
+    files, located = hadoop_path(spark, path)
+    return files.makeQualified(located).toString()
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The file system that holds ``path``, and the path as that file system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

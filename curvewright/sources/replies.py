@@ -20,6 +20,8 @@ FIRST_ERROR_STATUS = 400
 # right after it. The names of both are drawn at random, so that no body can supply them itself.
 BODIES, END_MARKER = (f"{word}_{uuid.uuid4().hex}" for word in ("bodies", "end"))
 
+RAW_COLUMNS = ("payload_id", "pos", "series_id", "raw_date", "raw_value")
+
 MEMBERS_SCHEMA = "map<string, struct<v string>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -68,38 +70,59 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 def requested_values(replies: DataFrame) -> DataFrame:
     """One row per element, with the raw text of its date and of the requested series' value."""
-    return _elements(replies).select(
-        "payload_id",
-        "pos",
-        "series_id",
-        "raw_date",
-        F.try_element_at("members", F.col("series_id"))["v"].alias("raw_value"),
+    return _served_elements(replies).select(
+        "payload_id", "pos", "series_id", "raw_date", requested_value().alias("raw_value")
     )
 
 
 def all_values(replies: DataFrame) -> DataFrame:
     """One row per element and series that it names, requested or not, with the text as written."""
-    # Quoting a bare number keeps its spelling; the parser would turn 3.10 into 3.1.
-    quoted = replies.withColumn("body_text", F.regexp_replace("body_text", BARE_NUMBER, '$1"$2"'))
-    return (
-        _elements(quoted)
-        .select("payload_id", "pos", "raw_date", F.explode("members").alias("series_id", "member"))
-        .where(F.col("series_id") != "d")
-        .select("payload_id", "pos", "series_id", "raw_date", F.col("member.v").alias("raw_value"))
-    )
+    values = explode_members(_served_elements(with_numbers_as_written(replies)).drop("series_id"))
+    return values.where(F.isnotnull("series_id")).select(*RAW_COLUMNS)
 
 
-def _elements(replies: DataFrame) -> DataFrame:
-    # For an inner explode Spark infers a filter on the array, which would parse each body again.
+def with_numbers_as_written(replies: DataFrame) -> DataFrame:
+    """Quote the bare dates and values in ``body_text``; the parser would turn 3.10 into 3.1."""
+    return replies.withColumn("body_text", F.regexp_replace("body_text", BARE_NUMBER, '$1"$2"'))
+
+
+def explode_elements(parsed: DataFrame) -> DataFrame:
+    """Replace ``elements`` by a row for each, with its ``pos``, ``raw_date`` and ``members``.
+
+    A reply without elements keeps one row, in which these are null.
+    """
     return (
-        parse_replies(replies.where(F.col("http_status") < FIRST_ERROR_STATUS))
-        .select("payload_id", "series_id", F.posexplode_outer("elements").alias("pos", "element"))
-        .where(F.col("pos").isNotNull())
+        parsed.select("*", F.posexplode_outer("elements").alias("pos", "element"))
         .withColumn("raw_date", F.try_variant_get("element", "$.d", "string"))
         .withColumn("members", F.try_variant_get("element", "$", MEMBERS_SCHEMA))
+        .drop("elements", "element")
     )
 
 
+def explode_members(elements: DataFrame) -> DataFrame:
+    """Replace ``members`` by a row for each ``series_id`` in it, with its ``raw_value``.
+
+    An element that names no series keeps one row, in which these are null.
+    """
+    series = F.map_filter("members", lambda name, _: name != "d")
+    return (
+        elements.select("*", F.explode_outer(series).alias("series_id", "member"))
+        .withColumn("raw_value", F.col("member.v"))
+        .drop("members", "member")
+    )
+
+
+def requested_value() -> Column:
+    """The raw value that an element's ``members`` hold for the reply's own ``series_id``."""
+    return F.try_element_at("members", F.col("series_id"))["v"]
+
+
+def _served_elements(replies: DataFrame) -> DataFrame:
+    # For an inner explode Spark infers a filter on the array, which would parse each body again.
+    parsed = parse_replies(replies.where(F.col("http_status") < FIRST_ERROR_STATUS))
+    return explode_elements(parsed).where(F.col("pos").isNotNull())
+
+
 def _enveloped(body: Column, members: str) -> Column:
     text = F.concat(F.lit(f'{{"{BODIES}":['), body, F.lit(f',{{"{END_MARKER}":true}}]}}'))
     schema = f"{BODIES} array<struct<{members}, {END_MARKER} boolean>>"

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewright.session import broadcast_if_small
-from curvewright.sources.folders import finished_folders, hadoop_path, marking_writer
+from curvewright.sources.folders import finished_folders, hadoop_path, marking_writer, read_folders
 
 VERSION = "version"
 
@@ -103,10 +103,7 @@ class _NumberedFolders(ABC):
                 files.delete(own, True)
 
     def _read(self, folders: Sequence[_Folder], schema: str) -> DataFrame:
-        if not folders:
-            # The limit tells the optimiser that there are no rows, so it can drop joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+        return read_folders(self.spark, [folder.path for folder in folders], schema, self.path)
 
 
 class BatchLog(_NumberedFolders):

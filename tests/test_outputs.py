@@ -7,10 +7,8 @@ from itertools import groupby
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from curvewright.plans import feeds, panels, sql
-from curvewright.sources import exports
 from tests.odd_tables import NAMES
 from tests.support import assert_same_rows, run_job, run_sql
 
@@ -18,7 +16,9 @@ CSV_TABLES = ("market_data", "yield_curve_analysis", "fx_analysis", "cross_marke
 
 
 def current(folder):
-    return max(folder.glob("edition-*/_SUCCESS")).parent
+    """An output's current files, as the last manifest of its location names them."""
+    manifest = json.loads(max(folder.parent.glob("manifests/*.json")).read_text())
+    return folder.parent / manifest["outputs"][folder.name]["folder"]
 
 
 def json_lines(folder):
@@ -44,10 +44,11 @@ def dated_csv_rows(folder):
 def test_the_daily_run_replaces_earlier_and_half_written_output(spark, odd_dir, tmp_path):
     run_job("daily_market_run", spark, odd_dir, as_of=date(2024, 4, 1), output_dir=str(tmp_path))
     # Made-up remains of an interrupted run.
-    unfinished = tmp_path / "fx_analysis" / "edition-0000000002-ffffffffffff"
+    unfinished = tmp_path / "fx_analysis" / "edition=0000000002-ffffffffffff"
     unfinished.mkdir()
     for folder in (unfinished, unfinished.parent):
         (folder / "part-99999.csv").write_text("obs_date,market_id\n2024-01-0")
+    (tmp_path / "manifests" / "0000000002-ffffffffffff.json.unfinished").write_text("{")
     (tmp_path / "notes.txt").write_text("not ours")
     result = run_job("daily_market_run", spark, odd_dir, output_dir=str(tmp_path))
 
@@ -64,29 +65,11 @@ def test_the_daily_run_replaces_earlier_and_half_written_output(spark, odd_dir,
     assert failed in json_lines(tmp_path / "quality_alerts")
 
 
-def test_a_failed_export_leaves_the_last_good_one_and_no_export_deletes_a_file(spark, tmp_path):
-    place, foreign = (str(tmp_path), "ids"), tmp_path / "ids" / "notes.txt"
-    foreign.parent.mkdir()
-    foreign.write_text("not ours")
-    with pytest.raises(FileNotFoundError):
-        exports.read_json(spark, *place, "id bigint")
-
-    exports.write_json(spark.range(1), *place)
-    first = exports.current_edition(spark, *place)
-    with pytest.raises(Exception, match="made-up failure"):
-        exports.write_json(spark.range(9).where(F.isnull(F.raise_error("made-up failure"))), *place)
-    earlier = exports.read_json(spark, *place, "id bigint")
-
-    exports.write_json(spark.range(5, 6), *place)
-    assert exports.read_json(spark, *place, "id bigint").collect() == [(5,)]
-    assert exports.superseded_editions(spark, *place) == [first]
-    assert earlier.collect() == [(0,)] and foreign.exists()
-
-
 def test_a_report_is_nested_stamped_and_has_explicit_nulls(spark, odd_dir, tmp_path):
     started = datetime.now(UTC)
     run_job("summary_report", spark, odd_dir, output_dir=str(tmp_path))
-    (report,) = (row for row in json_lines(tmp_path / "summary_report") if row["market_id"] == 102)
+    reports = json_lines(tmp_path / "report_export" / "summary_report")
+    (report,) = (row for row in reports if row["market_id"] == 102)
     sections = ["market_id", "report_date", "generated_at", "yield_curve", "fx", "data_quality"]
     assert list(report) == sections
     assert started <= datetime.fromisoformat(report["generated_at"]) <= datetime.now(UTC)
@@ -99,7 +82,7 @@ def test_a_report_is_nested_stamped_and_has_explicit_nulls(spark, odd_dir, tmp_p
 def test_exported_names_survive_a_standard_csv_reader(spark, odd_dir, tmp_path):
     for _ in range(2):
         exported = panels.sink_csv(spark, odd_dir, output_dir=str(tmp_path))
-    rows = dated_csv_rows(tmp_path / "panel_export")
+    rows = dated_csv_rows(tmp_path / "panel_export" / "panels")
     assert len(rows) == exported.count() == len(run_sql("FROM market_panel", odd_dir))
     assert {row["market_name"] for row in rows} == set(NAMES)
 

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewright.operators import feeds
+from curvewright.operators.file_register import file_contents, file_register
 from curvewright.operators.observations import of_series
 from curvewright.operators.panel import fill_panel
 from curvewright.plans.inputs import START, or_today, read_catalog, read_feed_panel
-from curvewright.session import new_folder
-from curvewright.sources.replies import all_values, land_replies, read_landed_replies
+from curvewright.session import cached, new_folder
+from curvewright.sources.editions import Publication
+from curvewright.sources.replies import RAW_COLUMNS, all_values, land_replies, read_landed_replies
+from curvewright.sources.reply_files import read_reply_files
 from curvewright.sources.tables import read_replies, read_table
 
 
@@ -22,6 +25,24 @@ def scan_observations_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_values(read_landed_replies(spark, landing))
 
 
+def ingest_reply_files(
+    spark: SparkSession, data_dir: str, *, pattern: str = "*", output_dir: str | None = None
+) -> DataFrame:
+    """Ingest a folder of provider bodies, one per file, and return what each file held.
+
+    Here ``data_dir`` is that folder. Three outputs are published together at ``reply_files`` in the
+    output folder: the ``raw_observations``, the ``register`` and the ``unreadable_files``.
+    """
+    run = Publication(spark, f"{output_dir or new_folder(spark, 'ingest')}/reply_files").draft()
+    with cached(file_contents(read_reply_files(spark, data_dir, pattern))) as contents:
+        values = contents.where(F.isnotnull("series_id"))
+        run.write("raw_observations", values.select("file_name", *RAW_COLUMNS))
+        run.write("register", file_register(contents))
+    unreadable = run.read("register").where(F.col("outcome") == "unreadable")
+    run.write("unreadable_files", unreadable.select("file_name", "n_bytes"), "json")
+    return run.publish().read("register")
+
+
 def clean_observations(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

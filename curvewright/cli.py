@@ -10,6 +10,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from curvewright.plans import (
+    catch_up,
     cross_market,
     curve,
     daily,
@@ -23,6 +24,7 @@ from curvewright.plans import (
     panels,
     quality,
     records,
+    stored_panels,
     streams,
 )
 from curvewright.session import build_session
@@ -32,6 +34,8 @@ JOB_MODULES = (
     feeds,
     records,
     incremental,
+    catch_up,
+    stored_panels,
     panels,
     quality,
     curve,

@@ -1,7 +1,8 @@
 """Stored tables that are brought up to date by upserts instead of being rebuilt."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from curvewright.operators.curve import CURVE_COLUMNS, with_curve_measures
 from curvewright.operators.feeds import load_observations
 from curvewright.operators.history import past_reports, vintages
-from curvewright.operators.observations import label_series
+from curvewright.operators.observations import label_series, usable_records
 from curvewright.operators.panel import RECORD_CELLS, align_records, fill_panel, record_values
 from curvewright.operators.report import REPORT_SCHEMA
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.plans.inputs import START, or_today, read_catalog, read_current_values
 from curvewright.schema import OBSERVATION_KEY, PANEL_KEY, SERIES, TABLES
 from curvewright.session import cached, new_folder
+from curvewright.sources.deliveries import taking_new_rows
 from curvewright.sources.stored import VERSION, BatchLog, KeyedTable
 from curvewright.sources.tables import read_replies, read_table
 
@@ -78,7 +80,9 @@ class VintageStore:
 
     A late record can land inside a version and split it, so the store also keeps the records, with
     their ids as keys. A merge rebuilds only the histories of the series and dates that it touches.
-    More records never make fewer versions, so the new rows replace all the old ones.
+    More records never make fewer versions, so it has only to write the rows that differ.
+
+    Both tables are sorted by date across their files, so a merge skips those of other dates.
     """
 
     SCHEMA = (
@@ -87,14 +91,23 @@ class VintageStore:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, self.SCHEMA, [*OBSERVATION_KEY, "version_no"])
-        self.records = KeyedTable(spark, f"{path}/records", TABLES["observations"], ["record_id"])
+        by_date = partial(KeyedTable, spark, is_clustered=True)
+        self.table = by_date(path, self.SCHEMA, ["obs_date", "series_id", "version_no"])
+        self.records = by_date(f"{path}/records", TABLES["observations"], ["obs_date", "record_id"])
 
     def merge(self, records: DataFrame) -> None:
-        """Take in records of any ids and dates. Merging them again changes nothing."""
-        self.records.upsert(records.distinct())
-        touched = records.select(*OBSERVATION_KEY).distinct()
-        self.table.upsert(vintages(self.records.read().join(touched, OBSERVATION_KEY, "left_semi")))
+        """Take in records of any ids and dates. Merging them again writes no row."""
+        with cached(usable_records(records).distinct()) as news:
+            # The calendar bounds this list.
+            dates = news.select(F.col("obs_date").cast("string")).distinct().collect()
+            if not dates:
+                return
+            on_dates = f"obs_date IN ({', '.join(f'DATE {day!r}' for (day,) in dates)})"
+            known = self.records.read().where(on_dates)
+            self.records.upsert(news.join(known, self.records.keys, "left_anti"))
+            touched = news.select(*OBSERVATION_KEY).distinct()
+            rivals = self.records.read().where(on_dates).join(touched, OBSERVATION_KEY, "left_semi")
+            self.table.upsert(vintages(rivals).subtract(self.table.read().where(on_dates)))
 
 
 class ReportHistory:
@@ -200,35 +213,35 @@ def refresh_curve_table(
     spark: SparkSession,
     data_dir: str,
     *,
-    since: date | None = None,
+    build_before: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the stored curve table with the records received from ``since`` on.
+    """Refresh the stored curve table with every record that it has not taken yet.
 
-    A table that doesn't exist yet is first built from the records received before that day.
+    With ``build_before``, a new table is first built from the records received before that day, so
+    that ``change_kind`` shows what the others did. A series' earlier records are not taken when it
+    enters the catalog later; build a new table then.
     """
     store = CurveStore(spark, f"{output_dir or new_folder(spark, 'store')}/curves")
-    records, catalog = read_table(spark, data_dir, "observations"), read_catalog(spark, data_dir)
-    is_new = _received_since(since)
-    if not store.table.exists():
-        store.refresh(records.where(~is_new), catalog)
-    store.refresh(records.where(is_new), catalog)
+    refresh = partial(store.refresh, catalog=read_catalog(spark, data_dir))
+    _catch_up(store.table, refresh, data_dir, build_before)
     measures = ("spread_2s10s", "curve_regime", "spread_2s10s_zscore", "days_inverted")
     return store.read().select(*PANEL_KEY, *measures, "change_kind")
 
 
 def observation_vintages(
-    spark: SparkSession, data_dir: str, *, since: date | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    build_before: date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge the records received from ``since`` on into the stored history of every value.
+    """Merge every record that it has not taken yet into the stored history of every value.
 
-    A history that doesn't exist yet is first built from the records received before that day.
+    With ``build_before``, a new history is first built from the records received before that day.
     """
     store = VintageStore(spark, f"{output_dir or new_folder(spark, 'store')}/vintages")
-    records, is_new = read_table(spark, data_dir, "observations"), _received_since(since)
-    if not store.table.exists():
-        store.merge(records.where(~is_new))
-    store.merge(records.where(is_new))
+    _catch_up(store.table, store.merge, data_dir, build_before)
     return store.table.read()
 
 
@@ -264,5 +277,13 @@ def report_backfill(
     )
 
 
-def _received_since(day: date | None) -> Column:
-    return F.col("received_at") >= F.lit(or_today(day)).cast("timestamp_ntz")
+def _catch_up(
+    table: KeyedTable, merge: Callable[[DataFrame], None], data_dir: str, build_before: date | None
+) -> None:
+    """Merge the log's files that the table's ledger lacks. A failed run takes them again."""
+    with taking_new_rows(table.spark, data_dir, "observations", f"{table.path}/taken") as records:
+        if build_before and not table.exists():
+            is_early = F.col("received_at") < F.lit(build_before).cast("timestamp_ntz")
+            merge(records.where(is_early))
+            records = records.where(~is_early)
+        merge(records)

@@ -25,7 +25,7 @@ AS_OF = date(2024, 6, 30)
 SAMPLE_DATES = {
     "as_of": AS_OF,
     "end": AS_OF,
-    "since": date(2024, 6, 1),
+    "build_before": date(2024, 6, 1),
     "as_of_dates": list(pd.date_range("2020-01-01", AS_OF, freq="QE").date),
 }
 OTHER_DATES = {

@@ -6,12 +6,14 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from curvewright.operators.history import past_reports
 from curvewright.operators.quotes import market_quotes
 from curvewright.operators.report import latest_measures
 from curvewright.plans.daily import daily_measures
-from curvewright.plans.inputs import read_histories
+from curvewright.plans.inputs import read_catalog, read_histories
 from curvewright.sources.replies import BODIES
-from tests.support import at, frame, run_job, write_tables
+from curvewright.sources.tables import read_table
+from tests.support import at, day, frame, run_job, write_tables
 
 SINGLE_SHUFFLE_JOBS = """
     yield_curve_analysis fx_analysis cross_market_analysis quality_alerts rolling_outliers
@@ -19,6 +21,7 @@ SINGLE_SHUFFLE_JOBS = """
     vol_regime_as_known fx_trend autocorrelation adf_test adf_regression regime_comovement
     stationarity_gated_correlation lead_lag_profile direction_hit_rate monthly_market_stats
     garch_volatility hidden_vol_regimes spread_change_points curve_factors latest_snapshot
+    fx_value_at_risk
 """.split()
 
 INTRADAY_JOBS = """
@@ -99,6 +102,12 @@ def test_all_measures_of_a_run_share_one_shuffle(spark, odd_dir, plan, measure):
     assert (text.count("FileScan"), text.count("Exchange"), text.count("percentile(")) == (1, 1, 1)
 
 
+def test_a_backfill_repeats_records_only_after_its_last_shuffle(spark, odd_dir, plan):
+    records, catalog = read_table(spark, odd_dir, "observations"), read_catalog(spark, odd_dir)
+    text = plan(past_reports(records, catalog, [day(100), day(150)]))
+    assert text.count("Generate") == 1 and text.index("Generate") < text.index("Exchange")
+
+
 @pytest.fixture(scope="module")
 def one_busy_market(tmp_path_factory):
     names = ("yield_2y", "yield_10y", "fx_rate")
@@ -110,14 +119,14 @@ def one_busy_market(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("name", INTRADAY_JOBS)
+@pytest.mark.parametrize("name", [*INTRADAY_JOBS, "intraday_lead_lag"])
 def test_no_window_or_task_holds_a_whole_long_series(spark, one_busy_market, plan, name):
     with session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = run_job(name, spark, one_busy_market)
         windows = re.findall(r"(\S+) windowspecdefinition\((.*?)specified", plan(result))
         task_rows = result.withColumn("task", F.spark_partition_id()).toPandas()["task"]
-    # The one window that spans blocks row by row finds borrowers, and sees only the blocks' tails.
-    specs = [spec for function, spec in windows if not function.startswith("[max(_block")]
+    # The windows that span blocks row by row find borrowers, and see only the blocks' edges.
+    specs = [spec for function, spec in windows if not re.match(r"\[(min|max)\(_block", function)]
     assert specs and all("_block" in spec for spec in specs)
     assert task_rows.value_counts(normalize=True).max() < 0.6
 

@@ -114,13 +114,11 @@ def judge_urls(
     is scored whole; one that is null or has no ``://`` gets the score of the bias alone.
     """
     rule, score = _first_fitting(rules), F.col("score")
-    margin = model.bias + _weight_sum(
-        ngram_buckets(model.ngram_sizes, len(model.weights)), model.weights
-    )
+    buckets = ngram_buckets(model.ngram_sizes, len(model.weights))
     by_model = F.when(score > threshold, BLOCK).otherwise(ALLOW)
     return (
-        with_host_and_path(pages)
-        .withColumns({"rule": rule["name"], "score": _sigmoid(margin)})
+        _with_weight_sum(with_host_and_path(pages), "score", buckets, model.weights)
+        .withColumns({"rule": rule["name"], "score": _sigmoid(model.bias + score)})
         .withColumn("verdict", F.coalesce(rule["verdict"], by_model))
     )
 
@@ -155,7 +153,7 @@ def _log_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarr
     margin, label = F.col("margin"), F.col("label")
     loss = F.greatest(margin, F.lit(0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
     sums = (
-        examples.withColumn("margin", _weight_sum(F.col("features"), weights))
+        _with_weight_sum(examples, "margin", F.col("features"), weights)
         .withColumns({"residual": _sigmoid(margin) - label, "loss": loss})
         .select(F.explode("features").alias("bucket"), "residual", "loss")
         .groupBy("bucket")
@@ -167,16 +165,12 @@ def _log_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarr
     return losses[-1], gradient
 
 
-def _weight_sum(buckets: Column, weights: np.ndarray) -> Column:
-    # One text that Spark folds into a constant array; a list would become a literal per weight.
+def _with_weight_sum(rows: DataFrame, name: str, buckets: Column, weights: np.ndarray) -> DataFrame:
+    """The weights reach the tasks as a one-row table; a literal would bloat every logged plan."""
     text = ",".join(repr(weight) if weight else "0" for weight in weights.tolist())
-    parsed = F.split(F.lit(text), ",").cast("array<double>")
-
-    def looked_up(table: Column) -> Column:
-        return F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + table[bucket])
-
-    # In-memory tables are evaluated before that folding, so the array must stay outside the loop.
-    return F.transform(F.array(parsed), looked_up)[0]
+    table = rows.sparkSession.sql("VALUES (split(:text, ',')::array<double>)", {"text": text})
+    total = F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + F.col(name)[bucket])
+    return rows.withColumn(name, table.scalar()).withColumn(name, total)
 
 
 def _sigmoid(margin: Column) -> Column:

@@ -26,7 +26,7 @@ def nearest(part, codebook):
 
 
 def brute_force(vectors, n_parts=16, n_entries=64):
-    """The codebooks, and each vector's code and error. The vectors are in the order of their ids."""
+    """The codebooks, and each vector's code and error. The vectors are in order of id."""
     size, codebooks, codes = len(vectors[0]) // n_parts, [], []
     for start in range(0, n_parts * size, size):
         parts = [[math.floor(256 * x) for x in vector[start : start + size]] for vector in vectors]
@@ -88,7 +88,8 @@ def test_codes_with_ties_and_a_hot_vector_on_any_split(spark, monkeypatch, parti
 
 def test_decoding_gives_the_vector_at_the_stated_error(spark):
     points = np.random.default_rng(1).normal(size=(50, 8))
-    codebooks, coded = compress(frame(spark, SCHEMA, enumerate(points.tolist())), parts=2, entries=4)
+    rows = frame(spark, SCHEMA, enumerate(points.tolist()))
+    codebooks, coded = compress(rows, parts=2, entries=4)
     for row in vector_codes.decode_vectors(coded, codebooks).collect():
         steps = np.floor(256 * np.array(row.embedding)) - 256 * np.array(row.decoded)
         assert steps @ steps == row.error

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewright.llm import arrays, frames, training
@@ -29,6 +29,9 @@ NGRAM = 3
 MAX_TEXTS_PER_LANGUAGE = 10_000
 MAX_LANGUAGES = 2000
 
+# Texts are drawn by their hashes, in steps that each admit about one percent more of them.
+STEPS_PER_DOUBLING = 64
+
 # A text in an unknown script has a cosine near 0, with a deviation of 1 / sqrt(DIMENSIONS).
 MIN_SCORE = 0.08
 
@@ -51,22 +54,20 @@ def fit_languages(
     dimensions: int = DIMENSIONS,
     ngram: int = NGRAM,
     max_texts: int = MAX_TEXTS_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
-    """Learn a prototype for each ``lang`` from its ``text``. A null in either is skipped.
+    """Learn a prototype for each ``lang`` from its distinct texts that have a letter.
+
+    A language keeps all of these, or about the ``max_texts`` with the smallest hashes if it has
+    more. So copies, nulls and texts without letters change no prototype, however many there are.
 
-    A language with more than ``max_texts`` rows is sampled down to about that many by a hash of the
-    text; a rarer one keeps all. Copies of a text count once, so that no large group of them can
-    outgrow the sample or become the prototype. A language without any letter is not learned.
+    Raises:
+        ValueError: If there are over ``max_languages``, which bounds the model that is broadcast.
     """
     if dimensions % 64 or dimensions < 64 * ngram:
         raise ValueError("The dimensions must be a multiple of 64, and at least 64 per letter.")
     labelled = examples.select("text", F.col("lang").cast("string")).dropna()
-    sizes = examples.groupBy(F.col("lang").cast("string")).count().dropna().take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    entries = (F.lit(value) for row in sizes for value in row)
-    size_of = F.create_map(*entries).cast("map<string, bigint>")
-    sample = labelled.where(F.pmod(F.xxhash64("text"), size_of[F.col("lang")]) < max_texts)
+    sample = _sample(labelled.where(F.col("text").rlike(r"\p{L}")), max_texts, max_languages)
 
     def bundle(pieces: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
         totals = defaultdict(int)
@@ -78,7 +79,7 @@ def fit_languages(
                     totals[name] += profile
         return {name: total for name, total in totals.items() if total.any()}
 
-    sums = training.sum_vectors(sample.distinct(), bundle)
+    sums = training.sum_vectors(sample, bundle)
     prototypes = np.array(list(sums.values()), float).reshape(len(sums), dimensions)
     return LanguageModel(list(sums), _unit_rows(prototypes), ngram)
 
@@ -143,6 +144,28 @@ def profiles(texts: pa.Array, dimensions: int, ngram: int) -> np.ndarray:
     return _unit_rows(np.bincount(cells % len(texts), weights, len(texts))[:, None] - 2 * negative)
 
 
+def _sample(labelled: DataFrame, max_texts: int, max_languages: int) -> DataFrame:
+    """Each language's cut-off comes from a histogram of its distinct hashes, not from a sort."""
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    step = F.floor(STEPS_PER_DOUBLING * F.log2(F.col("draw") + 1.0))
+    drawn = labelled.withColumn("draw", draw).withColumn("step", step)
+    earlier = F.sum("count").over(Window.partitionBy("lang").orderBy("step")) - F.col("count")
+    cut_offs = (
+        drawn.groupBy("lang", "step")
+        .agg(F.count_distinct("draw").alias("count"))
+        .withColumn("earlier", earlier)
+        .where(F.col("earlier") < max_texts)
+        .groupBy("lang")
+        .agg(F.max("step"))
+        .take(max_languages + 1)
+    )
+    if len(cut_offs) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values.")
+    entries = (F.lit(value) for row in cut_offs for value in row)
+    last_step = F.create_map(*entries).cast("map<string, bigint>")[F.col("lang")]
+    return drawn.where(F.col("step") <= last_step).select("text", "lang").distinct()
+
+
 def _classifier(docs: DataFrame, model: LanguageModel) -> frames.Routine:
     shared = docs.sparkSession.sparkContext.broadcast(model.prototypes)
     names, ngram = np.array([*model.languages, UNDETERMINED]), model.ngram

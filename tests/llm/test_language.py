@@ -74,6 +74,37 @@ def test_a_large_group_of_copies_does_not_take_over_a_prototype(spark, examples)
     assert language.keep_languages(clean, flooded, ["latin"]).count() == 1
 
 
+def test_a_flood_of_copies_and_nulls_changes_no_prototype_when_the_bound_binds(spark, examples):
+    copy = F.lit(corpus.prose(0, 80, SYLLABLES["cyrillic"]))
+    text = F.when(F.col("id") % 3 == 0, copy).when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    flood = spark.range(30_000).select(text, F.lit("cyrillic"))
+    plain, flooded = (
+        language.fit_languages(rows, max_texts=3) for rows in (examples, examples.union(flood))
+    )
+    assert flooded.languages == sorted(SYLLABLES) and (flooded.prototypes == plain.prototypes).all()
+    drawn = examples.where("lang = 'cyrillic'").select(F.xxhash64("text"), "text").collect()
+    first = sorted(drawn, key=lambda row: row[0] % 2**64)[:3]
+    total = sum(plain_profile(row.text, language.DIMENSIONS) for row in first)
+    np.testing.assert_allclose(plain.prototypes[0], total / np.linalg.norm(total), atol=1e-6)
+    with pytest.raises(ValueError, match="more than 2 values"):
+        language.fit_languages(examples, max_languages=2)
+
+
+def test_predictions_equal_those_from_plain_vector_sums(spark, model):
+    def direction(texts):
+        total = sum(plain_profile(text, language.DIMENSIONS) for text in texts)
+        return total / np.linalg.norm(total)
+
+    prototypes = {
+        name: direction(corpus.prose(n, 80, own) for n in range(20))
+        for name, own in SYLLABLES.items()
+    }
+    texts = [corpus.prose(n, 3, sum(SYLLABLES.values(), [])) for n in range(30)]
+    for row in language.identify_language(corpus.documents(spark, texts), model).collect():
+        score, name = max((own @ direction([row.text]), name) for name, own in prototypes.items())
+        assert (row.lang_pred, row.score) == (name, pytest.approx(max(score, 0), abs=1e-6))
+
+
 def test_the_filter_drops_unknown_scripts_and_unwanted_languages(spark, model):
     texts = [
         corpus.prose(7, 30),

@@ -51,7 +51,8 @@ def fit_quality(
     """Learn from ``text`` and ``label`` (1 is good, 0 is bad); other labels and nulls are ignored.
 
     ``max_rows`` and ``max_bytes`` bound the sample for the descent and the calibration. Without
-    examples every text scores 0.5; with one class only, every text leans to that class.
+    examples every text scores 0.5; with one class only, every text leans to that class. Copies of
+    a text count each time in the ratios, but once in the sample.
     """
     labelled = training.labelled_texts(examples)
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0

@@ -4,6 +4,8 @@ A sentence is toxic with a probability that is logistic in its terms, and a docu
 none of its sentences is: the noisy-or ``1 - prod(1 - p)`` (Viola, Platt and Zhang, 2005).
 Maximising the likelihood of the document labels moves the blame to the sentences that explain them,
 so one offending sentence is found however long the text around it is, and can be pointed at.
+Only sentences with a weighted term count, beside one leak per document, so length alone adds
+nothing.
 
 Spark first counts hashed terms over all labelled rows, and only terms in a cell that toxic
 documents have in excess get a weight. That leaves so little of each text that a large sample can be
@@ -41,14 +43,12 @@ MIN_EVIDENCE = 6.6
 MAX_SAMPLE_ROWS = 100_000
 MAX_SAMPLE_TERMS = 1_000_000
 
-# In training, a document may be labelled toxic by mistake with about this probability. That, and
-# not a sentence without any weighted term, whose logit is capped, explains a label that no term
-# does.
-LABEL_NOISE = 0.02
+# The hazard of a document apart from its sentences. It explains a toxic label that no term does.
+LEAK = 0.02
 MAX_BIAS = -10.0
 
 # Toxic documents are weighed up until both classes count the same, but by this factor at most.
-MAX_CLASS_WEIGHT = 10.0
+MAX_CLASS_WEIGHT = 3.0
 
 # Each step hides this share of the toxic documents' sentences. The noisy-or is content with one
 # offence per document, so it would otherwise never learn a term that comes with a commoner one.
@@ -77,7 +77,6 @@ class Bags(NamedTuple):
     """Labelled documents as bags of sentences. Only sentences with a weighted term are listed."""
 
     labels: np.ndarray
-    n_sentences: np.ndarray
     bag_of_sentence: np.ndarray
     sentence_of_entry: np.ndarray
     term_of_entry: np.ndarray
@@ -88,18 +87,23 @@ def fit_toxicity(
     penalty: float = 0.6,
     max_rows: int = MAX_SAMPLE_ROWS,
     max_terms: int = MAX_SAMPLE_TERMS,
+    min_lift: float = MIN_LIFT,
 ) -> ToxicityModel:
     """Learn from ``text`` and ``label`` (1 is toxic, 0 is not); other labels and nulls are ignored.
 
     Half the squared weights cost ``penalty`` in log-likelihood, so a term that only keeps company
     with offending ones gets little. ``max_rows`` and ``max_terms`` bound the sample that is fitted.
-    Without examples of both classes, no term gets a weight and every text scores close to 0.
+    A term is considered if toxic texts have it ``min_lift`` times as often as others do.
+
+    Copies of a text count each time in that comparison, but once in the fit. Without examples of
+    both classes, no term gets a weight and every text scores close to 0.
     """
     labelled = training.labelled_texts(examples)
-    suspects = suspect_cells(*training.class_counts(labelled, _term_cells, 1 << CELL_BITS))
+    counts = training.class_counts(labelled, _term_cells, 1 << CELL_BITS)
+    suspects = suspect_cells(*counts, min_lift)
     shared = examples.sparkSession.sparkContext.broadcast(suspects)
 
-    schema = "n_sentences int, sentences array<int>, terms array<bigint>"
+    schema = "sentences array<int>, terms array<bigint>"
     screened = frames.annotate(labelled, ["text"], partial(_suspect_terms, shared), schema)
     stored = checkpoint(screened.drop("text"))
     sample = training.bounded_sample(stored, F.size("terms"), max_rows, max_terms)
@@ -115,7 +119,10 @@ def score_toxicity(
 
     ``offending`` lists the sentences that score ``min_sentence_score`` or more, in order, each with
     its byte range [start, end), ``score`` and ``text``. A sentence ends at a line break, or at a
-    full stop, question or exclamation mark before a blank. Null and wordless texts score 0.
+    full stop, question or exclamation mark before a blank.
+
+    A sentence with less hazard than the ``LEAK`` counts as harmless, so faint suspicions never add
+    up. A text of only such sentences scores the leak, about 0.02, and so does a null or empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.terms, model.weights, model.bias))
 
@@ -130,7 +137,8 @@ def score_toxicity(
         sentence, term = arrays.distinct_pairs(sentence_of_term, numbers[known])
         logits = bias + np.bincount(sentence, weights[term], len(sentences))
         owners = arrays.owners_of(sentences.counts)
-        hazards = np.bincount(owners, np.logaddexp(0, logits), len(strings))
+        logits = np.where(np.logaddexp(0, logits) < LEAK, -np.inf, logits)
+        hazards = LEAK + np.bincount(owners, np.logaddexp(0, logits), len(strings))
 
         found = np.flatnonzero(training.sigmoid(logits) >= min_sentence_score)
         starts, ends = sentences.starts[found], sentences.ends[found]
@@ -151,9 +159,9 @@ def score_toxicity(
     return frames.annotate(docs, ["text"], score, f"score double, offending array<{sentence_type}>")
 
 
-def suspect_cells(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+def suspect_cells(counts: np.ndarray, texts: np.ndarray, min_lift: float = MIN_LIFT) -> np.ndarray:
     """Flag every cell with enough evidence that toxic texts have it more often."""
-    cells = np.flatnonzero(counts[1] * float(texts[0]) > MIN_LIFT * counts[0] * float(texts[1]))
+    cells = np.flatnonzero(counts[1] * float(texts[0]) > min_lift * counts[0] * float(texts[1]))
     evidence = _evidence(counts[:, cells], texts)
     flags = np.zeros(counts.shape[1], bool)
     flags[cells[evidence >= MIN_EVIDENCE]] = True
@@ -167,18 +175,15 @@ def noisy_or_loss(bags: Bags, weights: np.ndarray, bias: float) -> tuple[float,
     """
     n_bags, n_listed = len(bags.labels), len(bags.bag_of_sentence)
     logits = bias + np.bincount(bags.sentence_of_entry, weights[bags.term_of_entry], n_listed)
-    n_plain = bags.n_sentences - np.bincount(bags.bag_of_sentence, minlength=n_bags)
-    listed = np.bincount(bags.bag_of_sentence, np.logaddexp(0, logits), n_bags)
-    hazards = LABEL_NOISE + listed + n_plain * np.logaddexp(0, bias)
+    hazards = LEAK + np.bincount(bags.bag_of_sentence, np.logaddexp(0, logits), n_bags)
     toxic = -np.expm1(-hazards)
     balance = np.clip(n_bags / max(bags.labels.sum(), 1) - 1, 1, MAX_CLASS_WEIGHT)
 
     by_hazard = np.where(bags.labels, balance * (1 - 1 / toxic), 1)
     by_logit = by_hazard[bags.bag_of_sentence] * training.sigmoid(logits)
     by_weight = np.bincount(bags.term_of_entry, by_logit[bags.sentence_of_entry], len(weights))
-    by_bias = by_logit.sum() + by_hazard @ n_plain * training.sigmoid(bias)
     loss = np.where(bags.labels, -balance * np.log(toxic), hazards).sum()
-    return loss, np.append(by_weight, by_bias)
+    return loss, np.append(by_weight, by_logit.sum())
 
 
 def maximise_likelihood(
@@ -266,7 +271,6 @@ def _suspect_terms(suspects: Broadcast, strings: pa.Array) -> dict:
     owners = arrays.owners_of(counts)[numbers]
     within_text = numbers - arrays.offsets_of(counts)[owners]
     return {
-        "n_sentences": counts,
         "sentences": arrays.lists_by_owner(within_text, owners, len(texts)),
         "terms": arrays.lists_by_owner(hashes[suspect], owners, len(texts)),
     }
@@ -279,5 +283,4 @@ def _as_bags(rows: pa.Table) -> tuple[np.ndarray, Bags]:
     bag_of_entry = arrays.owners_of(lengths)
     opens = arrays.run_starts(bag_of_entry << 32 | arrays.from_lists(rows["sentences"])[0])
     entries = arrays.distinct_pairs(np.cumsum(opens) - 1, term_of_entry)
-    labels, n_sentences = rows["label"].to_numpy(), rows["n_sentences"].to_numpy()
-    return terms, Bags(labels, n_sentences, bag_of_entry[opens], *entries)
+    return terms, Bags(rows["label"].to_numpy(), bag_of_entry[opens], *entries)

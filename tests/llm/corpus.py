@@ -72,6 +72,23 @@ def bag(rows, *names: str) -> Counter:
     return Counter(tuple(row[name] for name in names) for row in rows)
 
 
+def mixed(value: int) -> int:
+    """A step of the SplitMix64 generator, in plain integers."""
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def hashed(word: bytes) -> int:
+    """The hash by which the models know a word, in plain integers."""
+    total = 0
+    for start in range(0, len(word), 8):
+        block = int.from_bytes(word[start : start + 8].rjust(8, b"\0"), "little")
+        total += mixed(block ^ (len(word) - start) * 0x9E3779B97F4A7C15)
+    return total % 2**64
+
+
 def table(data_dir: str, name: str) -> pa.Table:
     """A table of a data folder, read without Spark."""
     return pq.read_table(table_path(data_dir, name))

@@ -1,6 +1,8 @@
 """The quality and toxicity models. All texts and "insults" here are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -114,9 +116,7 @@ def test_a_rare_insult_is_learned_beside_thousands_of_commoner_ones(spark):
 
 
 def test_the_gradient_of_the_noisy_or_equals_finite_differences():
-    bags = toxicity.Bags(
-        *map(np.array, ([1, 0, 1], [5, 3, 0], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 1]))
-    )
+    bags = toxicity.Bags(*map(np.array, ([1, 0, 1], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 1])))
     point = np.array([1.5, 0.5, -2.0])
 
     def loss(at):
@@ -129,7 +129,7 @@ def test_the_gradient_of_the_noisy_or_equals_finite_differences():
 def test_dropout_learns_a_term_that_only_ever_comes_with_a_commoner_one():
     # All 40 toxic bags have term 0 in a sentence, and ten of them have term 1 in another.
     owners, terms = np.append(np.arange(40), np.arange(10)), np.repeat([0, 1], [40, 10])
-    bags = toxicity.Bags(np.repeat([1, 0], 40), np.full(80, 5), owners, np.arange(50), terms)
+    bags = toxicity.Bags(np.repeat([1, 0], 40), owners, np.arange(50), terms)
 
     def sentence_scores(**options):
         weights, bias = toxicity.maximise_likelihood(bags, 2, penalty=0.05, **options)
@@ -151,12 +151,87 @@ def test_one_offending_sentence_is_located_in_a_long_clean_text(spark, toxicity_
     assert toxic.score > found.score > 0.7
 
 
-def test_a_document_scores_the_noisy_or_of_its_sentences(spark, toxicity_model):
+def test_length_alone_makes_no_text_toxic(spark, toxicity_model):
+    clean = "Thank you. " * 100_000 + " ".join(sentences(1, 500)) * 20
+    docs = corpus.documents(spark, ["Thank you.", clean, f"{clean} A snorkwit! {clean}"])
+    short, long, toxic = toxicity.score_toxicity(docs, toxicity_model).drop("text").collect()
+    assert long.score == short.score < 0.03
+    assert toxic.score > 0.7 and [own.text for own in toxic.offending] == ["A snorkwit!"]
+
+
+def test_a_document_scores_the_noisy_or_of_its_sentences_and_the_leak(spark, toxicity_model):
     docs = corpus.documents(spark, ["Snorkel here. Fine day!\nA snorkwit... ", "", None])
     row, *blank = toxicity.score_toxicity(docs, toxicity_model, min_sentence_score=0).collect()
+    no_leak = math.exp(-toxicity.LEAK)
     assert len(row.offending) == 3
-    assert row.score == pytest.approx(1 - np.prod([1 - own.score for own in row.offending]))
-    assert [own.score for own in blank] == [0, 0]
+    assert row.score == pytest.approx(1 - no_leak * np.prod([1 - s.score for s in row.offending]))
+    assert [own.score for own in blank] == pytest.approx([1 - no_leak] * 2)
+
+
+def test_toxicity_scores_equal_a_plain_loop_over_sentences_and_words(spark, toxicity_model):
+    weights = dict(zip(toxicity_model.terms.view(np.uint64).tolist(), toxicity_model.weights))
+
+    def hazard(sentence):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", sentence.lower())
+        stems = [word[:size] for word in words for size in range(4, min(len(word), 7) + 1)]
+        terms = {corpus.mixed(int.from_bytes(stem.rjust(8, b"\0"), "little")) for stem in stems}
+        weight = sum(weights.get(term, 0) for term in terms | set(map(corpus.hashed, words)))
+        own = math.log1p(math.exp(toxicity_model.bias + weight))
+        return own if own >= 0.02 else 0
+
+    rng, pieces = random.Random(0), [*INSULTS, "Snorkel", "GRUMBLE", "été", *" \n.!,  "]
+    texts = ["".join(rng.choices(pieces, k=12)) for _ in range(100)]
+    for row in toxicity.score_toxicity(corpus.documents(spark, texts), toxicity_model).collect():
+        total = sum(map(hazard, re.split(rb"\n|(?<=[.!?])\s", row.text.encode())))
+        assert row.score == pytest.approx(1 - math.exp(-0.02 - total))
+
+
+def plain_indicators(text):
+    def kind(byte):
+        folded = re.sub(rb"[a-z\x80-\xff]", b"a", bytes([byte]))
+        return re.sub(rb"[A-Z]", b"A", re.sub(rb"[0-9]", b"0", folded))[0]
+
+    words, features = text.encode().split(), set()
+    shapes = [
+        corpus.mixed(kind(word[0]) << 9 | kind(word[-1]) << 1 | (word == before))
+        for before, word in zip([None, *words], words)
+    ]
+    for tokens, sizes in (([*map(corpus.hashed, words)], (1, 2)), (shapes, (1, 2, 3, 4))):
+        for size in sizes:
+            for start in range(len(tokens) - size + 1):
+                value = 0
+                for token in tokens[start : start + size]:
+                    value = corpus.mixed(value + token)
+                features.add(value >> 64 - quality.FEATURE_BITS)
+    return features
+
+
+def test_quality_scores_equal_those_of_a_plain_dense_fit(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TOLERANCE", 1e-7)
+    monkeypatch.setattr(quality, "MAX_EPOCHS", 5000)
+    texts = [stutter(n) if n % 3 else f"{corpus.prose(n, 30)} É 42!" for n in range(60)]
+    # The first six labels are wrong, so that the cost's bound comes into play.
+    table = examples(spark, [(text, int(n % 3 == 0) ^ (n < 6)) for n, text in enumerate(texts)])
+    texts, labels, draws = zip(*table.withColumn("draw", F.xxhash64("text")).collect())
+    sets, labels, held = [*map(plain_indicators, texts)], np.array(labels), np.array(draws) % 5 == 0
+    present = np.array([np.isin(sorted(set().union(*sets)), list(own)) for own in sets])
+
+    counts = np.array([present[~held & (labels == label)].sum(axis=0) for label in (0, 1)])
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    bad, good = counts / totals + 2 / totals.sum()
+    scaled = present * np.log(good / bad)
+    design = np.column_stack([scaled / np.linalg.norm(scaled, axis=1)[:, None], np.ones(60)])
+    signed, duals = (design * (2 * labels - 1)[:, None])[~held], np.zeros(sum(~held))
+    gram = signed @ signed.T
+    for _ in range(50_000):
+        duals = np.clip(duals + (1 - gram @ duals) / 100, 0, 1)
+    margins, curve = np.column_stack([design @ (duals @ signed), np.ones(60)]), np.array([4.0, 0])
+    for _ in range(2000):
+        scores = 1 / (1 + np.exp(-margins @ curve))
+        curve -= (margins[held].T @ (scores - labels)[held] + curve - [4, 0]) / 20
+
+    actual = quality.score_quality(table, quality.fit_quality(table)).collect()
+    np.testing.assert_allclose([row.score for row in actual], scores, atol=1e-4)
 
 
 @pytest.mark.parametrize("name", MODELS)

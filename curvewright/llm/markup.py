@@ -27,12 +27,13 @@ LINK_ATTRIBUTES = {
     "script": "src",
 }
 
-# A comment, a declaration, or a tag; an element whose content is not markup is taken with it.
+# A comment, a declaration, or a tag; an element whose content is not markup is taken with it,
+# unless the tag closes itself, as it may in XHTML.
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
         | (?P<name>(?P<raw>script|style|template|title)(?![^\s/>])|/?[a-z][^\s/>]*+)
           (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?
-          (?(raw)(?P<content>.*?)(?:</(?P=raw)[^>]*+>?|\Z)) )""",
+          (?(raw)(?:(?<=/>)|(?P<content>.*?)(?:</(?P=raw)[^>]*+>?|\Z))) )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
@@ -64,7 +65,7 @@ def read_page(source: str) -> Page:
         elif name == "meta":
             metas.append(_attributes(tag))
         elif name == "title" and title is None:
-            title = _plain(tag["content"])
+            title = _plain(tag["content"] or "")
     lines[-1].append(source[position:])
     visible = (_plain(line) for line in map("".join, lines) if line)
     return Page(title, "\n".join(filter(None, [title, *visible])), links, metas)

@@ -13,9 +13,7 @@ import io
 import json
 import re
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -23,18 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewright.llm import frames
+from curvewright.llm import frames, payloads
 from curvewright.llm.markup import Page, read_page
 
 RECORD_END = "\r\n\r\n"
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 FOLD = re.compile(r"\r?\n[ \t]+")
-CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]++)[^\n]*+\n")
-CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 
-# A body that inflates to more than this is taken for a compression bomb, and is not converted.
-MAX_INFLATED_BYTES = 64 << 20
+# The largest body to inflate by default. A Spark row can't hold much more than its text twice.
+MAX_INFLATED_BYTES = 1 << 29
 
 # What each derivative says about itself and its source, beside the ``record`` as it is stored.
 FIELDS = {
@@ -46,6 +42,7 @@ FIELDS = {
     "block_digest": "string",
     "source_payload_digest": "string",
     "source_intact": "boolean",
+    "conversion_issue": "string",
     "record": "string",
 }
 
@@ -71,20 +68,30 @@ class Message(NamedTuple):
         return {name.lower(): value for name, value in reversed(self.fields)}
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(
+    records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES, skip_too_large: bool = False
+) -> DataFrame:
     """Replace each response in the column ``record`` with its two derivatives.
 
     Each has the columns of ``FIELDS``, its block as ``content``, and the response's other columns.
     ``source_intact`` says whether the response has the length and the digests that it declares.
 
-    A response whose payload is not text, or can't be unpacked, gets only its metadata record; an
-    empty page gets an empty conversion. Nulls, other types of record and bytes that are no record
-    give no rows. A repeated response gives the same rows again.
+    ``conversion_issue`` says why a response has only its metadata record: ``not_text``,
+    ``unknown_coding`` or ``broken_coding``. It is ``truncated`` if a compressed body breaks off,
+    and the text up to there is converted. A body that inflates beyond ``max_inflated_bytes`` may be
+    a compression bomb and fails the job; with ``skip_too_large`` its issue is ``too_large``.
+
+    An empty page gets an empty conversion. Nulls, other types of record and bytes that are no
+    record give no rows. A repeated response gives the same rows again.
     """
     name = frames.unused_name(records, "derived")
 
     def derive(raw: pa.Array) -> dict:
-        return {name: pa.array([_derivatives(data or b"") for data in raw.to_pylist()])}
+        derived = [_derivatives(data or b"", max_inflated_bytes) for data in raw.to_pylist()]
+        for metadata, *_ in filter(None, derived):
+            if metadata["conversion_issue"] == "too_large" and not skip_too_large:
+                raise ValueError(f"{metadata['refers_to']} inflates beyond max_inflated_bytes.")
+        return {name: pa.array(derived)}
 
     layout = ", ".join(f"{field}: {kind}" for field, kind in FIELDS.items())
     source = F.col("record").cast("binary")
@@ -128,7 +135,7 @@ def format_record(fields: dict[str, str | None], block: bytes) -> bytes:
     return head.encode() + block
 
 
-def _derivatives(data: bytes) -> list[dict]:
+def _derivatives(data: bytes, max_inflated_bytes: int) -> list[dict]:
     response = Message.parse(data)
     source = response.by_name()
     if not response.first_line.startswith("WARC/") or source.get("warc-type") != "response":
@@ -137,7 +144,7 @@ def _derivatives(data: bytes) -> list[dict]:
     block = response.body[:length]
     bare = Message("", [("Content-Type", source.get("content-type", ""))], block)
     http = Message.parse(block) if block.startswith(b"HTTP/") else bare
-    page = _page_of(http)
+    page, issue = _page_of(http, max_inflated_bytes)
 
     shared = {
         "refers_to": source.get("warc-record-id"),
@@ -147,6 +154,7 @@ def _derivatives(data: bytes) -> list[dict]:
         "source_intact": len(block) == length
         and _has_digest(block, source.get("warc-block-digest"))
         and _has_digest(http.body, source.get("warc-payload-digest")),
+        "conversion_issue": issue,
     }
     origin = uuid.UUID(bytes=hashlib.sha1(data).digest()[:16])
     ids = {kind: f"<{uuid.uuid5(origin, kind).urn}>" for kind in ("metadata", "conversion")}
@@ -207,46 +215,23 @@ def _has_digest(data: bytes, declared: str | None) -> bool:
     return value.rstrip("=") in (actual.hex(), in_base_32)
 
 
-def _page_of(http: Message) -> Page | None:
+def _page_of(http: Message, max_inflated_bytes: int) -> tuple[Page | None, str | None]:
+    """The page, or None; and the issue that has cost all or part of its text, if any."""
     headers = http.by_name()
     content_type = headers.get("content-type", "")
     media_type = content_type.partition(";")[0].strip().lower()
-    is_text = media_type in (*HTML_TYPES, "text/plain")
-    if not is_text or (body := _unpacked(http.body, headers)) is None:
-        return None
-    text = _decoded(body, CHARSET.search(content_type.encode() + b"\n" + body[:1024]))
-    return read_page(text) if media_type in HTML_TYPES else Page(None, text, [], [])
-
-
-def _unpacked(body: bytes, headers: dict[str, str]) -> bytes | None:
-    """Undo chunked transfer and gzip or deflate coding; None for another or a broken coding."""
-    if "chunked" in headers.get("transfer-encoding", "").lower() and CHUNK_SIZE.match(body):
-        chunks, position = [], 0
-        while (line := CHUNK_SIZE.match(body, position)) and (size := int(line[1], 16)):
-            position = min(line.end() + size, len(body))
-            chunks.append(body[line.end() : position])
-        body = b"".join(chunks)
-    if not body or headers.get("content-encoding", "").lower() in ("", "identity"):
-        return body
-    inflater = zlib.decompressobj(wbits=32 + zlib.MAX_WBITS)
-    try:
-        inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
-    except zlib.error:
-        return None
-    return inflated if inflater.eof else None
-
-
-def _decoded(body: bytes, charset: re.Match | None) -> str:
-    """Decode with the charset that the page names, or as UTF-8 if that is missing or unknown."""
-    if charset:
-        with suppress(LookupError, UnicodeError):
-            return body.decode(charset[1].decode(), errors="replace").removeprefix("\ufeff")
-    return body.decode("utf-8-sig", errors="replace")
+    if media_type not in (*HTML_TYPES, "text/plain"):
+        return None, "not_text"
+    body, issue = payloads.unpack(http.body, headers, max_inflated_bytes)
+    if body is None:
+        return None, issue
+    text = payloads.decode(body, content_type)
+    return read_page(text) if media_type in HTML_TYPES else Page(None, text, [], []), issue
 
 
 def _split_file(content: pa.Buffer) -> Iterator[bytes]:
     stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek().startswith(b"\x1f\x8b"):
+    if stream.peek().startswith(payloads.GZIP_MAGIC):
         stream = gzip.open(stream)
     for line in filter(bytes.strip, stream):
         head = line + b"".join(takewhile(bytes.strip, stream)) + b"\r\n"

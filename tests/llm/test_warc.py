@@ -4,13 +4,15 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from curvewright.llm import warc
-from curvewright.llm.markup import read_page
+from curvewright.llm.markup import BLOCKS, read_page
 from tests.llm import corpus
 from tests.support import frame
 
@@ -88,10 +90,69 @@ def test_codings_and_charsets_are_undone(spark):
         (b"\xe9", "Content-Type: text/plain; charset=ISO-8859-1"),
         (b'<meta charset="latin1">\xe9', "Content-Type: text/html"),
         ("\ufeffé".encode(), "Content-Type: text/html; charset=no-such-thing"),
+        (gzip.compress(b"<p>\xc3") + gzip.compress(b"\xa9") + b"\0", "Content-Encoding: x-gzip"),
+        (zlib.compress("é".encode(), wbits=-15), "Content-Encoding: deflate"),
+        (zlib.compress(packed), "Content-Encoding: gzip, deflate"),
+        ("<p>é".encode("utf-16"), "Content-Type: text/html"),
+        ("\ufeffé".encode("utf-16-be"), "Content-Type: text/plain; charset=utf-8"),
+        ("é".encode("utf-32"), "Content-Type: text/plain"),
+        (
+            b'<?xml version="1.0" encoding="latin1"?><title/><script src="a.js"/><p>\xe9</p>',
+            "Content-Type: application/xhtml+xml",
+        ),
     ]
     raw = (response(n, *case) for n, case in enumerate(cases))
     derived = warc.derive_records(records(spark, *raw)).collect()
-    assert texts(derived) == dict.fromkeys(range(4), "é")
+    assert texts(derived) == dict.fromkeys(range(len(cases)), "é")
+    assert {row.conversion_issue for row in derived} == {None}
+
+
+def test_every_loss_of_text_has_a_reason_and_a_bomb_fails_unless_it_may_be_skipped(spark):
+    cases = {
+        None: (gzip.compress(b"a" * 100), "Content-Encoding: gzip"),
+        "truncated": (gzip.compress(b"half of it", 0)[:-14], "Content-Encoding: gzip"),
+        "too_large": (gzip.compress(b"a" * 60) * 2, "Content-Encoding: gzip"),
+        "broken_coding": (b"not gzip", "Content-Encoding: gzip"),
+        "unknown_coding": (b"?", "Content-Encoding: br"),
+        "not_text": (b"\x89PNG", "Content-Type: image/png"),
+    }
+    table = records(spark, *(response(n, *case) for n, case in enumerate(cases.values())))
+    rows = warc.derive_records(table, max_inflated_bytes=100, skip_too_large=True).collect()
+    assert [row.conversion_issue for row in rows if row.warc_type == "metadata"] == list(cases)
+    assert texts(rows) == {0: "a" * 100, 1: "half"}
+    with pytest.raises(PythonException, match="<urn:test:2> inflates beyond"):
+        warc.derive_records(table, max_inflated_bytes=100).collect()
+
+
+class PlainText(HTMLParser):
+    """The visible lines of a page, by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.lines = [""]
+        self.feed(page)
+        self.close()
+        self.text = "\n".join(" ".join(line.split()) for line in self.lines if line.strip())
+
+    def handle_starttag(self, tag, attributes=None):
+        if tag in BLOCKS or tag == "title":
+            self.lines.append("")
+
+    handle_endtag = handle_starttag
+
+    def handle_data(self, data):
+        if self.cdata_elem not in ("script", "style"):
+            self.lines[-1] += data
+
+
+def test_the_sample_pages_convert_as_the_standard_parser_reads_them(spark, sample_dir):
+    pages = corpus.table(sample_dir, "pages")["html"].to_pylist()
+    bodies = (gzip.compress(page.encode()) for page in pages)
+    raw = (response(n, body, "Content-Encoding: gzip") for n, body in enumerate(bodies))
+    rows = warc.derive_records(records(spark, *raw)).collect()
+    assert len(rows) == 2 * len(pages)
+    assert texts(rows) == {n: PlainText(page).text for n, page in enumerate(pages)}
+    assert all(row.refers_to == f"<urn:test:{row.number}>" and row.source_intact for row in rows)
 
 
 def test_odd_rows_and_columns(spark):

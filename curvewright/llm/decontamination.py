@@ -2,7 +2,8 @@
 
 The corpus is cut into shards of whole documents where it lies, without a shuffle. Each shard gets a
 suffix array over its words, in which every suffix of every benchmark item is binary-searched. The
-benchmark is broadcast in blocks of a bounded size, with one scan of the corpus per block.
+benchmark reaches the executors' disks in blocks of a bounded size, and a task holds one at a time.
+So the corpus is read once and each array is built once, however large the benchmark is.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. They
 are compared exactly, not by hash. A null text has no words, and an item without words matches
@@ -11,19 +12,19 @@ nothing.
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.llm import arrays, frames
-from curvewright.llm.suffix_array import SuffixArray
+from curvewright.llm.suffix_array import Matches, SuffixArray
 from curvewright.llm.texts import ALPHANUMERIC, Texts
-from curvewright.session import as_lookup
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
@@ -51,12 +52,9 @@ def mark_contamination(
         "n_words bigint, hit_spans array<struct<start: bigint, end: bigint>>, "
         "item_ids array<string>, longest_match bigint"
     )
-    by_block = (
-        frames.annotate(docs, ["text"], partial(_hits, block, window), schema, SHARD_BYTES)
-        for block in _benchmark_blocks(benchmark, block_bytes)
-    )
+    hits = partial(_hits, _share(benchmark, block_bytes), window)
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
-    return reduce(_pool_hits, by_block).withColumns(
+    return frames.annotate(docs, ["text"], hits, schema, SHARD_BYTES).withColumns(
         {
             "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
             "n_hit": n_hit,
@@ -71,25 +69,14 @@ def remove_contaminated(
     window: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows of ``docs`` that ``mark_contamination`` finds clean, with their columns unchanged.
-
-    The first block of the benchmark filters the corpus as it is read. Each further block lists the
-    documents that it hits, for an anti-join.
-    """
-    flag, key = frames.unused_name(docs, "is_hit"), frames.unused_name(docs, "row_key")
-
-    def flagged(block: Broadcast) -> DataFrame:
-        def is_hit(texts: pa.Array) -> dict:
-            return {flag: _hits(block, window, texts)["longest_match"] > 0}
+    """The rows of ``docs`` that ``mark_contamination`` finds clean, with unchanged columns."""
+    flag, shared = frames.unused_name(docs, "is_hit"), _share(benchmark, block_bytes)
 
-        return frames.annotate(docs, ["text"], is_hit, f"{flag} boolean", SHARD_BYTES)
+    def is_hit(texts: pa.Array) -> dict:
+        return {flag: _hits(shared, window, texts)["longest_match"] > 0}
 
-    first, *others = map(flagged, _benchmark_blocks(benchmark, block_bytes))
-    clean = first.where(~F.col(flag)).drop(flag)
-    if not others:
-        return clean
-    hit = reduce(DataFrame.unionByName, others).where(F.col(flag)).select(_row_key().alias(key))
-    return clean.join(as_lookup(hit.distinct()), _row_key() == F.col(key), "left_anti")
+    flagged = frames.annotate(docs, ["text"], is_hit, f"{flag} boolean", SHARD_BYTES)
+    return flagged.where(~F.col(flag)).drop(flag)
 
 
 def longest_matches(
@@ -102,68 +89,88 @@ def longest_matches(
     a null id first. Suffixes whose match has fewer than ``min_words`` get no row.
     """
     schema = "item_id string, item_word bigint, n_words bigint, doc_id bigint, doc_word bigint"
-    corpus = docs.select("doc_id", "text")
-    by_block = (
-        frames.map_slices(corpus, partial(_longest, block, min_words), schema, SHARD_BYTES)
-        for block in _benchmark_blocks(benchmark, block_bytes)
-    )
+    longest = partial(_longest, _share(benchmark, block_bytes), min_words)
+    by_shard = frames.map_slices(docs.select("doc_id", "text"), longest, schema, SHARD_BYTES)
     best = F.min(F.struct(-F.col("n_words"), "n_words", "doc_id", "doc_word")).alias("best")
-    pooled = reduce(DataFrame.unionByName, by_block).groupBy("item_id", "item_word").agg(best)
+    pooled = by_shard.groupBy("item_id", "item_word").agg(best)
     return pooled.select("item_id", "item_word", "best.n_words", "best.doc_id", "best.doc_word")
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """Broadcast the distinct items as word numbers, in blocks of about ``block_bytes`` of text."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    count = math.ceil((total or 1) / block_bytes)
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
-        words = Texts.of(block["text"]).lower_ascii().words(ALPHANUMERIC)
-        content = (block["item_id"].combine_chunks(), words.counts, *words.numbered())
-        yield benchmark.sparkSession.sparkContext.broadcast(content)
+class _Benchmark(NamedTuple):
+    """The broadcast ``blocks``, and the number of words in the ``longest_item``."""
 
+    blocks: list[Broadcast]
+    longest_item: int
 
-class _ShardSearch:
-    """A shard's suffix array, and a block of the benchmark spelled in the shard's word numbers.
 
-    ``query`` holds the items end to end, each closed by -1. For each of its positions, ``item``
-    and ``item_word`` say where in the benchmark that is.
+class _BlockSearch(NamedTuple):
+    """The ``steps`` of one block's search in one shard.
+
+    The block's items lie end to end, each followed by a gap. For each position, ``item`` and
+    ``item_word`` say where in the block that is.
     """
 
-    def __init__(self, block: Broadcast, texts: pa.Array):
-        self.item_ids, self.item_sizes, item_words, item_vocabulary = block.value
+    item_ids: pa.Array
+    item_sizes: np.ndarray
+    item: np.ndarray
+    item_word: np.ndarray
+    steps: Iterator[Matches]
+
+
+class _Shard:
+    """The suffix array of some whole documents."""
+
+    def __init__(self, texts: pa.Array, benchmark: _Benchmark):
         words = Texts.of(texts).lower_ascii().words(ALPHANUMERIC)
-        numbers, vocabulary = words.numbered()
-        self.n_words = words.counts
-        self.index = SuffixArray(numbers, self.n_words, self.item_sizes.max(initial=0))
-        spelling = pc.index_in(item_vocabulary, vocabulary).fill_null(-1).to_numpy()
-        self.query = np.insert(spelling[item_words], np.cumsum(self.item_sizes), -1)
-        self.item = arrays.owners_of(self.item_sizes + 1)
-        self.item_word = arrays.ranges(0, self.item_sizes + 1)
+        numbers, self.vocabulary = words.numbered()
+        self.n_words, self.blocks = words.counts, benchmark.blocks
+        self.index = SuffixArray(numbers, self.n_words, benchmark.longest_item)
+
+    def searches(self) -> Iterator[_BlockSearch]:
+        """Search each block in turn, spelled in this shard's word numbers."""
+        for item_ids, sizes, numbers, vocabulary, order in map(_read_uncached, self.blocks):
+            spelling = pc.index_in(vocabulary, self.vocabulary).fill_null(-1).to_numpy()
+            query = np.insert(spelling[numbers], np.cumsum(sizes), -1)
+            places = arrays.owners_of(sizes + 1), arrays.ranges(0, sizes + 1)
+            yield _BlockSearch(item_ids, sizes, *places, self.index.search_suffixes(query, order))
 
     def occurrences(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The positions in the shard of these ranges of the suffix array, range after range."""
         return self.index.order[arrays.ranges(low, high - low)]
 
 
-def _hits(block: Broadcast, window: int, texts: pa.Array) -> dict:
-    shard = _ShardSearch(block, texts)
-    index = shard.index
-    whole_item = np.minimum(shard.item_sizes[shard.item], window)
-    needed = np.where(shard.item_word == 0, whole_item, window)
+def _share(benchmark: DataFrame, block_bytes: int) -> _Benchmark:
+    """Broadcast the distinct items as word numbers, in blocks of about ``block_bytes`` of text."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
+    total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
+    count, blocks, longest = math.ceil((total or 1) / block_bytes), [], 0
+    for number in range(count):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
+        words = Texts.of(block["text"]).lower_ascii().words(ALPHANUMERIC)
+        (numbers, vocabulary), sizes = words.numbered(), words.counts
+        longest = max(longest, sizes.max(initial=0))
+        order = SuffixArray(numbers, sizes, longest).order
+        content = block["item_id"].combine_chunks(), sizes, numbers, vocabulary, order
+        blocks.append(benchmark.sparkSession.sparkContext.broadcast(content))
+    return _Benchmark(blocks, longest)
+
+
+def _read_uncached(block: Broadcast) -> tuple:
+    """Read a block from the executor's disk; ``value`` would keep every block in memory."""
+    return block.value if hasattr(block, "_value") else block.load_from_path(block._path)
 
+
+def _hits(benchmark: _Benchmark, window: int, texts: pa.Array) -> dict:
+    shard = _Shard(texts, benchmark)
+    index, hit_docs, hit_ids = shard.index, [], []
     matched = np.zeros(len(index.tokens), np.int64)
-    hit_docs, hit_items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for length, patterns, low, high in index.search_suffixes(shard.query):
-        enough, exact = needed[patterns] <= length, needed[patterns] == length
-        matched[shard.occurrences(*arrays.distinct_pairs(low[enough], high[enough]))] = length
-        if exact.any():
-            windows = np.stack([shard.item[patterns], low, high])[:, exact]
-            item, first, last = np.unique(windows, axis=1)
-            hit_docs.append(index.locate(shard.occurrences(first, last))[0])
-            hit_items.append(np.repeat(item, last - first))
-    docs, items = arrays.distinct_pairs(np.concatenate(hit_docs), np.concatenate(hit_items))
+    for search in shard.searches():
+        lengths, docs, items = _window_matches(shard, search, window)
+        matched = np.maximum(matched, lengths)
+        hit_docs.append(docs)
+        hit_ids.append(search.item_ids.take(items))
+    docs = np.concatenate(hit_docs)
+    ids_by_doc = pa.concat_arrays(hit_ids).take(np.argsort(docs))
 
     positions = np.arange(len(matched))
     covered = np.maximum.accumulate(positions + matched) > positions
@@ -172,59 +179,53 @@ def _hits(block: Broadcast, window: int, texts: pa.Array) -> dict:
     return {
         "n_words": shard.n_words,
         "hit_spans": arrays.lists_by_owner(spans, span_docs[::2], len(texts)),
-        "item_ids": arrays.lists_by_owner(shard.item_ids.take(items), docs, len(texts)),
+        "item_ids": arrays.lists_by_owner(ids_by_doc, docs, len(texts)),
         "longest_match": np.maximum.reduceat(matched, index.text_starts[:-1]),
     }
 
 
-def _longest(block: Broadcast, min_words: int, doc_ids: pa.Array, texts: pa.Array) -> dict:
+def _window_matches(shard: _Shard, search: _BlockSearch, window: int) -> tuple[np.ndarray, ...]:
+    """Per position, the longest match from it that holds a window; then who has which item."""
+    whole_item = np.minimum(search.item_sizes[search.item], window)
+    needed = np.where(search.item_word == 0, whole_item, window)
+    matched = np.zeros(len(shard.index.tokens), np.int64)
+    hit_docs, hit_items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for length, patterns, low, high in search.steps:
+        enough, exact = needed[patterns] <= length, needed[patterns] == length
+        matched[shard.occurrences(*arrays.distinct_pairs(low[enough], high[enough]))] = length
+        if exact.any():
+            windows = np.stack([search.item[patterns], low, high])[:, exact]
+            item, first, last = np.unique(windows, axis=1)
+            hit_docs.append(shard.index.locate(shard.occurrences(first, last))[0])
+            hit_items.append(np.repeat(item, last - first))
+    return matched, *arrays.distinct_pairs(np.concatenate(hit_docs), np.concatenate(hit_items))
+
+
+def _longest(benchmark: _Benchmark, min_words: int, doc_ids: pa.Array, texts: pa.Array) -> dict:
     by_id = pc.array_sort_indices(doc_ids, null_placement="at_start")
-    shard = _ShardSearch(block, texts.take(by_id))
-    length, low, high = np.zeros((3, len(shard.query)), np.int64)
-    for step in shard.index.search_suffixes(shard.query):
+    shard = _Shard(texts.take(by_id), benchmark)
+    found = pa.concat_batches(
+        [_longest_prefixes(shard, search, max(min_words, 1)) for search in shard.searches()]
+    )
+    columns = dict(zip(found.column_names, found.columns))
+    return columns | {"doc_id": doc_ids.take(by_id).take(found["doc"])}
+
+
+def _longest_prefixes(shard: _Shard, search: _BlockSearch, min_words: int) -> pa.RecordBatch:
+    length, low, high = np.zeros((3, len(search.item)), np.int64)
+    for step in search.steps:
         length[step.patterns] = step.length
         low[step.patterns], high[step.patterns] = step.low, step.high
-    found = np.flatnonzero(length >= max(min_words, 1))
+    found = np.flatnonzero(length >= min_words)
     (low, high), range_of = np.unique([low[found], high[found]], axis=1, return_inverse=True)
     first = np.minimum.reduceat(shard.occurrences(low, high), arrays.offsets_of(high - low)[:-1])
     docs, doc_word = shard.index.locate(first[range_of.ravel()])
-    return {
-        "item_id": shard.item_ids.take(shard.item[found]),
-        "item_word": shard.item_word[found],
-        "n_words": length[found],
-        "doc_id": doc_ids.take(by_id).take(docs),
-        "doc_word": doc_word,
-    }
-
-
-def _row_key() -> Column:
-    """Equal only for equal texts. The id is part of it to spread the copies of one text."""
-    return F.unhex(F.sha2(F.format_string("%s %s", "doc_id", F.ifnull("text", F.lit(""))), 256))
-
-
-def _pool_hits(marked: DataFrame, more: DataFrame) -> DataFrame:
-    """Add the hits of one more block of the benchmark."""
-    key, name = frames.unused_name(marked, "row_key"), frames.unused_name(marked, "more")
-    found = more.where(F.col("longest_match") > 0).select(
-        _row_key().alias(key), F.struct("hit_spans", "item_ids", "longest_match").alias(name)
-    )
-
-    def both(column: str) -> Column:
-        return F.coalesce(F.concat(column, F.col(name)[column]), column)
-
-    pooled = {
-        "hit_spans": F.aggregate(F.sort_array(both("hit_spans")), F.slice("hit_spans", 1, 0), _add),
-        "item_ids": both("item_ids"),
-        "longest_match": F.greatest("longest_match", F.col(name).longest_match),
-    }
-    joined = marked.join(as_lookup(found.distinct()), _row_key() == F.col(key), "left")
-    return joined.withColumns(pooled).drop(key, name)
-
-
-def _add(spans: Column, span: Column) -> Column:
-    """Append a span to sorted spans, or stretch the last one if the two touch."""
-    last = F.try_element_at(spans, F.lit(-1))
-    stretched = F.array_append(
-        F.slice(spans, 1, F.size(spans) - 1), last.withField("end", F.greatest(last.end, span.end))
+    return pa.record_batch(
+        {
+            "item_id": search.item_ids.take(search.item[found]),
+            "item_word": search.item_word[found],
+            "n_words": length[found],
+            "doc": docs,
+            "doc_word": doc_word,
+        }
     )
-    return F.when(span.start <= last.end, stretched).otherwise(F.array_append(spans, span))

@@ -29,13 +29,18 @@ from curvewright.session import as_lookup, checkpoint
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words in ten-word runs of the benchmark, and a digest of those items."""
+    """Per document, the words in ten-word runs of the benchmark, and a digest of those items.
+
+    ``hit_words`` locates them, as ranges of word numbers from 0 that exclude their ends.
+    """
     marked = decontamination.mark_contamination(
         read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     )
     items = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
     counts = "n_words", "n_hit", _size("item_ids", "n_items")
-    return marked.select("doc_id", *counts, items, "contaminated", "longest_match")
+    ranges = F.transform("hit_spans", lambda span: F.concat_ws("-", span.start, span.end))
+    places = F.array_join(ranges, ",").alias("hit_words")
+    return marked.select("doc_id", *counts, items, "contaminated", "longest_match", places)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,19 +35,26 @@ class SuffixArray:
         texts = np.searchsorted(self.text_starts, positions, side="right") - 1
         return texts, positions - self.text_starts[texts]
 
-    def search_suffixes(self, query: np.ndarray) -> Iterator[Matches]:
+    def search_suffixes(
+        self, query: np.ndarray, order: np.ndarray | None = None
+    ) -> Iterator[Matches]:
         """Binary-search every suffix of ``query`` at once, one word deeper with each step.
 
         A negative number matches nothing, and ``query`` must end with one. Patterns are named by
         their start in ``query``; the last step that lists a pattern gives its longest match.
+
+        Neighbours that begin alike share one search. So if ``order`` lists the starts by their
+        suffixes, each distinct prefix is searched once.
         """
-        patterns = np.flatnonzero(query >= 0)
+        patterns = np.flatnonzero(query >= 0) if order is None else order[query[order] >= 0]
         low, high = np.zeros_like(patterns), np.full_like(patterns, len(self.order))
         length = 0
         while len(patterns):
             words = query[patterns + length]
+            leads = arrays.run_starts(words) | arrays.run_starts(low)
+            words, low, high, leader = words[leads], low[leads], high[leads], np.cumsum(leads) - 1
             low = self._first_at_least(words, length, low, high)
-            high = self._first_at_least(words + 1, length, low, high)
+            low, high = low[leader], self._first_at_least(words + 1, length, low, high)[leader]
             found = low < high
             patterns, low, high, length = patterns[found], low[found], high[found], length + 1
             yield Matches(length, patterns, low, high)

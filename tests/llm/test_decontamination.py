@@ -131,6 +131,16 @@ def test_empty_tables(spark):
 def test_the_job_agrees_with_its_sql(spark, sample_dir):
     expected = corpus.run_sql("contamination_report", sample_dir, "documents", "benchmark")
     assert any(expected["contaminated"].to_pylist())
-    assert_same_rows(
-        queries.contamination_report(spark, sample_dir).drop("longest_match"), expected
-    )
+    report = queries.contamination_report(spark, sample_dir).toArrow()
+    assert_same_rows(report.select(expected.column_names), expected)
+    for row in report.to_pylist():
+        ranges = re.findall(r"(\d+)-(\d+)", row["hit_words"])
+        assert sum(int(end) - int(start) for start, end in ranges) == row["n_hit"]
+
+
+def test_many_blocks_need_one_pass_over_the_corpus(spark, sample_dir, capsys):
+    items = benchmark(spark, [(number, corpus.prose(number, 20)) for number in range(8)])
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    mark_contamination(docs, items, block_bytes=400).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(node) for node in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]

@@ -8,7 +8,9 @@ spanning forest of its links:
 1. Every candidate goes to a tile with its likely partners. That is linear work, and as a rule it
    already connects each group of copies, however large.
 2. A bucket is still open if it spans several components. Its documents meet the parts of the other
-   components, so that no link that could join two components goes unchecked.
+   components, so that no link that could join two components goes unchecked. Pages made from one
+   template would all have to meet, so a bucket larger than a part first loses the documents that
+   provably have too much of their own.
 """
 
 from fractions import Fraction
@@ -57,7 +59,8 @@ def mark_near_duplicates(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle must have a word.")
     sketch = partial(_sketch, shingle_words, Banding.for_threshold(threshold, miss_rate))
-    confirm = partial(_confirm, threshold=Fraction(threshold).limit_denominator(10**6))
+    exact_threshold = Fraction(threshold).limit_denominator(10**6)
+    confirm = partial(_confirm, threshold=exact_threshold)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
 
     schema = "doc_id bigint, n_shingles bigint, set_key array<bigint>, buckets array<bigint>"
@@ -77,6 +80,7 @@ def mark_near_duplicates(
     members = checkpoint(_open_buckets(_with_component(members, parents, "component")))
     links = parents.unionByName(copies.select(F.col("doc_id").alias("node"), "parent"))
     if not members.isEmpty():
+        members = _thin_crowds(members, sets, exact_threshold, part_shingles)
         links = links.unionByName(confirm(_remaining_tiles(members, part_shingles), sets))
 
     sizes = sketches.select("doc_id", "n_shingles")
@@ -174,6 +178,41 @@ def _likely_tiles(placed: DataFrame, part_shingles: int) -> DataFrame:
     return placed.select("doc_id", "component", F.explode(tiles).alias("tile"))
 
 
+def _thin_crowds(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, part_shingles: int
+) -> DataFrame:
+    """Take from each bucket that overfills a part the documents that can have no link in it.
+
+    Sets of sizes ``n`` and ``m`` are linked only if they share ``(n + m) * t / (1 + t)`` shingles.
+    A set can't share those that it alone has, which bounds the size of its partners. So it stays
+    only if its bucket has a set that small, and a set whose own bound admits it.
+    """
+    is_crowded = F.col("bucket_weight") > part_shingles
+    crowded = members.where(is_crowded)
+    if crowded.isEmpty():
+        return members
+    held = sets.join(as_lookup(crowded.select("doc_id").distinct()), "doc_id", "left_semi")
+    # Rows may share an id, so a set is told by its content as well.
+    named = held.withColumns({"set": F.xxhash64("doc_id", "shingles"), "size": F.size("shingles")})
+    unshared = (
+        named.select("set", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("set").alias("set"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("set")
+        .count()
+    )
+    size, top, bottom = F.col("size"), threshold.numerator, threshold.denominator
+    bound = (size - F.zeroifnull("count")) * (top + bottom) / top - size
+    by_doc = named.join(unshared, "set", "left").groupBy("doc_id")
+    limits = by_doc.agg(F.min(size).alias("size"), F.max(bound).alias("bound"))
+    bounded = checkpoint(crowded.join(as_lookup(limits), "doc_id"))
+    extremes = [F.min(size).alias("least_size"), F.max("bound").alias("widest_bound")]
+    judged = frames.with_group_summary(bounded, "bucket", "doc_id", extremes, F.lit(True))
+    hopeful = judged.where("least_size <= bound AND size <= widest_bound").select(members.columns)
+    return checkpoint(members.where(~is_crowded).union(hopeful))
+
+
 def _remaining_tiles(members: DataFrame, part_shingles: int) -> DataFrame:
     """Send each document to meet every part in which it has a bucket mate of another component."""
     parts = _place_in_parts(members, part_shingles).select("doc_id", "part")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from curvewright.llm import arrays, queries
+from curvewright.llm import arrays, near_duplicates, queries
 from curvewright.llm.minmax import Banding, shingle_sets, signatures
 from curvewright.llm.near_duplicates import (
     PART_SHINGLES,
@@ -79,6 +79,21 @@ def test_crowds_chains_and_near_misses_equal_brute_force_in_tiles_of_any_size(sp
     assert sorted(marked.collect()) == brute_force(texts, 3, 85)
 
 
+def test_pages_of_one_template_do_not_meet_unless_they_could_be_linked(spark, monkeypatch):
+    def remaining_tiles(*arguments):
+        tiles = unobserved(*arguments)
+        sent.update(row.doc_id for row in tiles.collect())
+        return tiles
+
+    sent, unobserved = set(), near_duplicates._remaining_tiles
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", remaining_tiles)
+    texts = [f"{corpus.prose(0, 340)} {corpus.prose(n, 45)}" for n in range(1, 301)]
+    texts += [f"{texts[n]} and more" for n in (7, 250)]
+    marked = mark_near_duplicates(corpus.documents(spark, texts), 3, 0.85, part_shingles=700)
+    assert sorted(marked.collect()) == brute_force(texts, 3, 85)
+    assert sent <= {7, 250, 300, 301}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     first, second = corpus.words(1, 22), corpus.words(2, 23)
     texts = [" ".join(own) for own in (first, first[:19], second, second[:19])]

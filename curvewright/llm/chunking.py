@@ -6,14 +6,14 @@ therefore moves no cut beyond its own neighbourhood, and chunks are more even in
 bit mask: longer than ``radius``, and ``2 * radius + 1`` bytes on average (Bjorner, Blass and
 Gurevich, 2010).
 
-In a *stutter*, which repeats a pattern of a few words, every peak ties with the next and no cut
-falls. Such a stretch can be given chunks of its own, laid over the others.
-
-A *window* is a fixed number of words in a row. Its *anchor* is a digest that its own bytes decide,
-so that all its copies have the same, and that its neighbours mostly share.
+A *window* is a fixed number of words in a row. Its *inner chunks* are those whose cuts its own
+bytes decide, so all its copies have the same ones. Very short words can leave a window without any,
+and so can a stutter of a few words, in which every peak ties with the next.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ from curvewright.llm.texts import NON_SPACE, Spans, Texts
 RADIUS = 20
 GEAR = arrays.mix(np.arange(256)).astype(np.uint16)
 
+# No text has this many bytes.
+TEXT_SPAN = 2**32
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The rolling hash after each byte, from windows of 1, 2, 4, 8 and then 16 bytes."""
@@ -53,97 +56,102 @@ def cut_chunks(texts: Texts, radius: int = RADIUS) -> Spans:
     return texts.cut_before(follows_peak[:-1][inside])
 
 
-def stutter_chunks(texts: Texts, size: int, radius: int = RADIUS) -> Spans:
-    """The first ``size`` words of each stutter, once for each word that its pattern can start at.
+def chunk_digests(chunks: Spans, context: int) -> np.ndarray:
+    """A digest of each chunk with up to ``context`` bytes on either side, and of its cuts in them.
+
+    The context keeps short chunks of common words from matching by chance.
+    """
+    owners, offsets = arrays.owners_of(chunks.counts), chunks.texts.offsets
+    first = np.maximum(chunks.starts - context, offsets[owners])
+    last = np.minimum(chunks.ends + context, offsets[owners + 1])
+    cuts = arrays.mix((chunks.starts - first) << 32 | last - chunks.ends)
+    return (arrays.hash_spans(chunks.texts.data, first, last) + cuts).view(np.int64)
+
+
+def chunk_places(chunks: Spans, digests: np.ndarray) -> np.ndarray:
+    """Each chunk's start within its text, plus ``TEXT_SPAN`` times a tag of that text.
 
-    A pattern of ``radius`` bytes has half as many words at most, and occurs twice at least.
+    The tag tells apart the texts of rows that share an id.
     """
-    words = texts.words(NON_SPACE)
-    firsts = arrays.ranges(arrays.offsets_of(words.counts)[:-1], (words.counts - size + 1).clip(0))
-    if len(firsts) and size > 2:
-        # A step leads from one word's start to the next, and equals none of another text.
-        steps = arrays.hash_spans(texts.data, words.starts[:-1], words.starts[1:])
-        steps += arrays.owners_of(words.counts)[:-1].view(np.uint64)
-        periodic, seen = np.zeros((2, len(words)), bool)
-        for period in range(1, min(radius, size - 1) // 2 + 1):
-            again = np.flatnonzero(steps[period:] == steps[:-period])
-            periodic[_run_heads(again, size - 1 - period)] = True
-            seen[_run_heads(again, size - 1) + period] = True
-        firsts = firsts[(periodic & ~seen)[firsts]]
-    return Spans(texts, words.starts[firsts], words.ends[firsts + size - 1])
-
-
-def content_chunks(
-    docs: DataFrame, radius: int = RADIUS, context: int = 0, stutter_words: int | None = None
-) -> DataFrame:
-    """One row per chunk of each ``text``: ``doc_id``, ``start`` and ``size`` in bytes, ``digest``.
-
-    The digest also covers up to ``context`` bytes on either side. ``first_in_text`` is false where
-    the same text has that digest further up. Null and empty texts have no chunks. With
-    ``stutter_words``, the ``stutter_chunks`` of that size are listed too.
+    owners, totals = arrays.owners_of(chunks.counts), np.zeros(len(chunks.texts), np.int64)
+    np.add.at(totals, owners, digests)
+    return (totals % 2**31 * TEXT_SPAN - chunks.texts.offsets[:-1])[owners] + chunks.starts
+
+
+def content_chunks(docs: DataFrame, window_words: int, radius: int = RADIUS) -> DataFrame:
+    """Per ``text``: its ``doc_id``, its distinct chunks' ``digests`` and their first ``places``.
+
+    ``has_bare_window`` says whether a window of ``window_words`` has no inner chunk. Null and empty
+    texts have no chunks.
     """
 
     def chunk(doc_ids: pa.Array, strings: pa.Array) -> dict:
-        texts = Texts.of(strings)
-        layers = [_with_context(cut_chunks(texts, radius), context)]
-        if stutter_words:
-            layers.append(_with_context(stutter_chunks(texts, stutter_words, radius), 0))
-        owners, starts, ends, first, last = map(np.concatenate, zip(*layers))
-        digests = arrays.hash_spans(texts.data, first, last)
-        seen = pa.array(digests + arrays.mix(owners)).dictionary_encode().indices.to_numpy()
+        chunks = cut_chunks(Texts.of(strings), radius)
+        owners, digests = arrays.owners_of(chunks.counts), chunk_digests(chunks, radius)
+        seen = pa.array(digests + owners).dictionary_encode().indices.to_numpy()
+        first = arrays.run_starts(np.maximum.accumulate(seen))
+        counts = np.bincount(owners[first], minlength=len(strings))
+        windows = Windows.of(chunks, window_words, radius)
+        bare = arrays.owners_of(windows.spans.counts)[windows.low == windows.high]
         return {
-            "doc_id": doc_ids.take(owners),
-            "start": starts - texts.offsets[owners],
-            "size": ends - starts,
-            "digest": digests.view(np.int64),
-            "first_in_text": arrays.run_starts(np.maximum.accumulate(seen)),
+            "doc_id": doc_ids,
+            "digests": arrays.as_lists(digests[first], counts),
+            "places": arrays.as_lists(chunk_places(chunks, digests)[first], counts),
+            "has_bare_window": np.bincount(bare, minlength=len(strings)) > 0,
         }
 
-    schema = "doc_id bigint, start int, size int, digest bigint, first_in_text boolean"
+    schema = "doc_id bigint, digests array<bigint>, places array<bigint>, has_bare_window boolean"
     return frames.map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), chunk, schema)
 
 
-def word_windows(words: Spans, size: int) -> tuple[Spans, np.ndarray]:
-    """Every window of ``size`` words, and the number of its first word."""
-    firsts = arrays.ranges(arrays.offsets_of(words.counts)[:-1], (words.counts - size + 1).clip(0))
-    return Spans(words.texts, words.starts[firsts], words.ends[firsts + size - 1]), firsts
+@dataclass(frozen=True)
+class Windows:
+    """Every run of ``size`` of the ``words``, from word ``firsts[i]`` on.
 
+    The inner chunks of window ``i`` are those numbered from ``low[i]`` to before ``high[i]``.
+    """
 
-def window_digests(words: Spans, size: int) -> np.ndarray:
-    """A digest of the ``size`` words from each word on, and of the white space between them."""
+    words: Spans
+    size: int
+    firsts: np.ndarray
+    spans: Spans
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, chunks: Spans, size: int, radius: int) -> Self:
+        """The windows of texts that were cut into ``chunks`` with this ``radius``."""
+        words = chunks.texts.words(NON_SPACE)
+        counts = words.counts
+        firsts = arrays.ranges(arrays.offsets_of(counts)[:-1], (counts - size + 1).clip(0))
+        spans = Spans(words.texts, words.starts[firsts], words.ends[firsts + size - 1])
+        low = np.searchsorted(chunks.starts - radius - 8 * GEAR.itemsize, spans.starts)
+        high = np.searchsorted(chunks.ends + radius, spans.ends, "right")
+        return cls(words, size, firsts, spans, low, np.maximum(low, high))
+
+    def digests(self) -> np.ndarray:
+        """A digest of each window's words, and of the white space between them."""
+        return _run_digests(self.words, self.size)[self.firsts].view(np.int64)
+
+    def anchors(self, chunk_digests: np.ndarray) -> np.ndarray:
+        """A value that all copies of a window have, and that its neighbours mostly share.
+
+        It is the least digest of its inner chunks, or else of its runs of half as many words.
+        """
+        edges = np.column_stack([self.low, self.high]).ravel()
+        least = np.minimum.reduceat(np.append(chunk_digests, 0), edges)[::2]
+        half = (self.size + 1) // 2
+        finer = _slide(_run_digests(self.words, half), self.size - half + 1, np.minimum)
+        return np.where(self.low < self.high, least, finer[self.firsts].view(np.int64))
+
+
+def _run_digests(words: Spans, size: int) -> np.ndarray:
     if size == 1:
         return words.hashes()
     pairs = arrays.hash_spans(words.texts.data, words.starts[:-1], words.ends[1:])
     return _slide(pairs, size - 1, lambda left, right: arrays.mix(left) + right)
 
 
-def anchored_stretches(texts: Texts, size: int, radius: int = RADIUS) -> tuple[Spans, np.ndarray]:
-    """Join overlapping windows of ``size`` words that have one anchor; return the anchors too.
-
-    The anchor is the least digest of the chunks whose cuts the window decides. Every window is in
-    exactly one stretch. Short words and stutters can leave a window without such a chunk; it then
-    takes the least digest of its runs of half as many words.
-    """
-    words = texts.words(NON_SPACE)
-    windows, firsts = word_windows(words, size)
-    if not len(windows):
-        return windows, np.zeros(0, np.uint64)
-
-    # The context keeps short chunks of common words from matching by chance.
-    _, starts, ends, first, last = _with_context(cut_chunks(texts, radius), radius)
-    digests = np.append(arrays.hash_spans(texts.data, first, last), np.uint64(0))
-    low = np.searchsorted(starts - radius - 8 * GEAR.itemsize, windows.starts)
-    high = np.searchsorted(ends + radius, windows.ends, "right")
-    least = np.minimum.reduceat(digests, np.column_stack([low, high]).ravel())[::2]
-    half = (size + 1) // 2
-    finer = _slide(window_digests(words, half), size - half + 1, np.minimum)
-    anchors = np.where(low < high, least, finer[firsts])
-
-    opens = arrays.run_starts(anchors) | arrays.run_starts(arrays.owners_of(windows.counts))
-    opens[1:] |= windows.starts[1:] >= windows.ends[:-1]
-    return Spans(texts, windows.starts[opens], windows.ends[np.roll(opens, -1)]), anchors[opens]
-
-
 def _slide(values: np.ndarray, size: int, combine: Callable) -> np.ndarray:
     """Fold each ``size`` values in a row into one, by doubling. The two halves may overlap."""
     width = 1
@@ -151,18 +159,3 @@ def _slide(values: np.ndarray, size: int, combine: Callable) -> np.ndarray:
         step = min(width, size - width)
         values, width = combine(values[:-step], values[step:]), width + step
     return values
-
-
-def _with_context(chunks: Spans, context: int) -> tuple[np.ndarray, ...]:
-    """Each chunk's text, start and end, and those two moved out by ``context`` within the text."""
-    owners, offsets = arrays.owners_of(chunks.counts), chunks.texts.offsets
-    first = np.maximum(chunks.starts - context, offsets[owners])
-    last = np.minimum(chunks.ends + context, offsets[owners + 1])
-    return owners, chunks.starts, chunks.ends, first, last
-
-
-def _run_heads(places: np.ndarray, length: int) -> np.ndarray:
-    """Those of the ascending ``places`` from which ``length`` follow each other without a gap."""
-    lasts = places[length - 1 :]
-    heads = places[: len(lasts)]
-    return heads[lasts - heads == length - 1]

@@ -1,12 +1,16 @@
 """Remove the passages that a document repeats from an earlier one.
 
-A word is cut if it lies in a window of ``min_words`` words that a smaller ``doc_id`` has. Content-
-defined chunks group a text's windows into stretches, and equal windows lie in stretches with equal
-anchors. A stretch whose anchor no other document has is therefore new, and one that an earlier
-document has whole is repeated. Only the others are looked up window by window.
+A word is cut if it lies in a window of ``min_words`` words that a smaller ``doc_id`` has.
 
-What is repeated is joined into runs that follow their source. A run is then compared with the
-source's own bytes, so a digest collision cuts nothing.
+1. Texts are cut into content-defined chunks, and the chunks are deduplicated by digest. Repeated
+   chunks that follow each other as they do in their first document form a run.
+2. Chunks don't end where passages do, and a passage's chunks may first occur in different
+   documents. So a window that no run holds, though all its inner chunks are shared, is looked up by
+   its own digest. That makes the result exact to the word.
+3. Each run is compared with its source's own bytes, so a digest collision cuts nothing.
+
+The corpus is read three times: to chunk it, to set aside the documents that share a chunk, and to
+pass on the untouched ones. Only the texts set aside are ever shuffled.
 """
 
 import re
@@ -19,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvewright.llm import arrays, frames
-from curvewright.llm.chunking import RADIUS, anchored_stretches, window_digests, word_windows
-from curvewright.llm.texts import NON_SPACE, Texts
-from curvewright.session import as_lookup, checkpoint
+from curvewright.llm import frames
+from curvewright.llm.chunk_runs import TRACES, trace_repeats
+from curvewright.llm.chunking import RADIUS, content_chunks
+from curvewright.session import as_lookup, broadcast_if_small, checkpoint
 
 MIN_WORDS = 50
 
@@ -42,26 +46,31 @@ def cut_repeated_passages(
     Null and empty texts stay as they are, and so do rows with a null id. A document's repeats of
     itself stay too, and rows that share an id count as one document.
     """
-    stretches = checkpoint(_shared_stretches(docs.dropna(subset="doc_id"), min_words, radius))
-    is_copy = F.col("source_id") < F.col("doc_id")
-    # A copied stretch holds no window's first place, so the windows' sources are found without it.
-    windows = _windows(stretches.where(~is_copy & F.col("varies")), docs, min_words)
-    repeats = stretches.where(is_copy).drop("varies")
-    runs = checkpoint(_as_runs(repeats.unionByName(_repeated_windows(windows))))
     key, hints = frames.unused_name(docs, "repeater_id"), frames.unused_name(docs, "hints")
+    same_id = F.col("doc_id") == F.col(key)
+    chunked = checkpoint(content_chunks(docs.dropna(subset="doc_id"), min_words, radius))
+    shared = checkpoint(_shared_chunks(chunked))
+    sharers = broadcast_if_small(shared.select(F.col("doc_id").alias(key)))
+    set_aside = checkpoint(docs.join(sharers, same_id, "left_semi"))
+
+    texts = set_aside.select(F.col("doc_id").cast("bigint"), "text")
+    trace = partial(trace_repeats, min_words, radius)
+    traces = checkpoint(frames.map_slices(texts.join(shared, "doc_id"), trace, TRACES))
+    by_chunks = traces.select("doc_id", F.inline("runs"))
+    by_windows = _repeated_windows(traces.select("doc_id", F.inline("open_blocks")))
+    runs = checkpoint(_as_runs(by_chunks.unionByName(by_windows)))
     repeaters = as_lookup(runs.select(F.col("doc_id").alias(key)).distinct())
-    is_repeater = F.col("doc_id") == F.col(key)
 
-    untouched = docs.join(repeaters, is_repeater, "left_anti").withColumns(
+    untouched = docs.join(repeaters, same_id, "left_anti").withColumns(
         {"removed_spans": F.array().cast(SPANS), "n_removed_words": F.lit(0).cast("bigint")}
     )
     # A document has fewer runs than words, so its list is bounded by its own length.
     sources = (
-        _with_source_bytes(runs, docs)
+        _with_source_bytes(runs, texts)
         .groupBy(F.col("doc_id").alias(key))
         .agg(F.collect_list(F.struct("start", "excerpt")).alias(hints))
     )
-    hinted = docs.join(repeaters, is_repeater, "left_semi").join(sources, is_repeater, "left")
+    hinted = set_aside.join(repeaters, same_id, "left_semi").join(sources, same_id, "left")
     schema = f"text binary, removed_spans {SPANS}, n_removed_words bigint"
     cut = frames.annotate(hinted, ["text", hints], partial(_cut_texts, min_words), schema)
     return untouched.union(cut.drop(key, hints).withColumn("text", F.col("text").cast("string")))
@@ -82,82 +91,38 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     return left.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _shared_stretches(docs: DataFrame, min_words: int, radius: int) -> DataFrame:
-    """The stretches whose anchor several documents have, each with its source.
-
-    ``varies`` is false if all stretches of that anchor are equal.
-    """
-
-    def stretch(doc_ids: pa.Array, strings: pa.Array) -> dict:
-        texts = Texts.of(strings)
-        spans, anchors = anchored_stretches(texts, min_words, radius)
-        owners = arrays.owners_of(spans.counts)
-        return {
-            "doc_id": doc_ids.take(owners),
-            "start": spans.starts - texts.offsets[owners],
-            "end": spans.ends - texts.offsets[owners],
-            "anchor": anchors.view(np.int64),
-            "digest": spans.hashes().view(np.int64),
-        }
-
-    schema = "doc_id bigint, start int, end int, anchor bigint, digest bigint"
-    rows = frames.map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), stretch, schema)
-    summary = [_differs("doc_id").alias("shared"), _differs("digest").alias("varies")]
-    shared = frames.with_group_summary(rows, "anchor", "doc_id", summary, F.col("shared"))
-    return _with_source(checkpoint(shared.drop("anchor", "shared")), only_shared=False)
-
-
-def _windows(stretches: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
-    """Every window of the stretches. Up to ``min_words`` in a row have the same ``block``."""
-
-    def window(doc_ids: pa.Array, starts: pa.Array, excerpts: pa.Array) -> dict:
-        texts = Texts.of(excerpts)
-        words = texts.words(NON_SPACE)
-        spans, firsts = word_windows(words, min_words)
-        digests = window_digests(words, min_words)[firsts]
-        owners = arrays.owners_of(spans.counts)
-        moves = (starts.to_numpy() - texts.offsets[:-1])[owners]
-        # Rows may share an id, so a block is named by its stretch's bytes as well as by its place.
-        names = arrays.hash_spans(texts.data, texts.offsets[:-1], texts.offsets[1:]).view(np.int64)
-        heads = np.arange(len(spans)) - arrays.ranges(0, spans.counts) % min_words
-        return {
-            "doc_id": doc_ids.take(owners),
-            "start": spans.starts + moves,
-            "end": spans.ends + moves,
-            "block": names[owners] + spans.starts[heads] + moves,
-            "digest": digests.view(np.int64),
-        }
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), frames.utf8("text").alias("bytes"))
-    placed = texts.join(as_lookup(stretches.select("doc_id", "start", "end").distinct()), "doc_id")
-    excerpt = F.col("bytes").substr(F.col("start") + 1, F.col("end") - F.col("start"))
-    excerpts = placed.where(F.col("end") <= F.length("bytes")).select(
-        "doc_id", "start", excerpt.alias("excerpt")
-    )
-    schema = "doc_id bigint, start int, end int, block bigint, digest bigint"
-    return frames.map_slices(excerpts, window, schema)
+def _shared_chunks(chunked: DataFrame) -> DataFrame:
+    """Per document that needs a closer look, its ``chunks`` that another has, with first places."""
+    chunks = chunked.select("doc_id", F.inline(F.arrays_zip("digests", "places")))
+    source = [F.min("doc_id").alias("source_id"), F.min_by("places", "doc_id").alias("place")]
+    entry = F.struct(F.col("digests").alias("digest"), "source_id", "place").alias("entry")
+    entries = _in_several_documents(chunks, "digests", *source).select("doc_id", entry)
+    bare = chunked.where("has_bare_window").select("doc_id")
+    both = entries.unionByName(bare, allowMissingColumns=True)
+    return both.groupBy("doc_id").agg(F.collect_list("entry").alias("chunks"))
 
 
-def _repeated_windows(windows: DataFrame) -> DataFrame:
+def _repeated_windows(blocks: DataFrame) -> DataFrame:
     """Of each block's repeated windows the first and the last: they overlap, so cover the rest."""
-    repeats = _with_source(windows, only_shared=True).where(F.col("source_id") < F.col("doc_id"))
-    place = F.struct("start", "end", "source_id", "shift")
-    outermost = F.array_distinct(F.array(F.min(place), F.max(place))).alias("outermost")
-    return repeats.groupBy("doc_id", "block").agg(outermost).select("doc_id", F.inline("outermost"))
-
-
-def _with_source(spans: DataFrame, only_shared: bool) -> DataFrame:
-    """Replace ``digest`` with its first place: in ``source_id``, ``shift`` bytes further on."""
+    zipped = F.inline(F.arrays_zip("starts", "ends", "digests")).alias("start", "end", "digest")
+    windows = checkpoint(_in_several_documents(blocks, "anchor")).select("doc_id", "block", zipped)
     first = F.min(F.struct("doc_id", "start")).alias("first")
-    summary = [first, _differs("doc_id").alias("shared")]
-    having = F.col("shared") if only_shared else F.lit(True)
-    placed = frames.with_group_summary(spans, "digest", "doc_id", summary, having)
     source = {"source_id": F.col("first.doc_id"), "shift": F.col("first.start") - F.col("start")}
-    return placed.withColumns(source).drop("digest", "first", "shared")
+    place = F.struct("start", "end", "source_id", "shift")
+    return (
+        _in_several_documents(windows, "digest", first)
+        .withColumns(source)
+        .where(F.col("source_id") < F.col("doc_id"))
+        .groupBy("doc_id", "block")
+        .agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("outermost"))
+        .select("doc_id", F.inline("outermost"))
+    )
 
 
-def _differs(name: str) -> Column:
-    return F.min(name) < F.max(name)
+def _in_several_documents(rows: DataFrame, key: str, *summary: Column) -> DataFrame:
+    """The rows whose ``key`` more than one document has, with the aggregates of that key."""
+    several = (F.min("doc_id") < F.max("doc_id")).alias("several")
+    return frames.with_group_summary(rows, key, "doc_id", [*summary, several], F.col("several"))
 
 
 def _as_runs(repeats: DataFrame) -> DataFrame:

@@ -7,21 +7,33 @@ from collections import deque
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from curvewright.llm import arrays
 
 SPLIT_ROUNDS = 8
-GRAPH_DEGREE = 24
 
-# The walk through the graph follows at least this many of the nearest centroids it has seen.
+# A centroid is linked to this many of its nearest in each layer, and a layer is this many times
+# larger than the next.
+LINKS_PER_LAYER = 16
+LAYER_GROWTH = 8
+
+# The walk follows at least this many of the nearest centroids it has seen, unless it is widened.
+# It enters the graph at this many centroids for each of those.
 BEAM_WIDTH = 48
+ENTRIES_PER_BEAM = 8
 
 # Matrices of vectors by centroids are built this many cells at a time.
 BLOCK_CELLS = 1 << 20
 
 
 class CentroidGraph(NamedTuple):
-    """The ``centroids`` of the posting lists, and the ``links`` from each to a few others."""
+    """The ``centroids`` of the posting lists, and the ``links`` from each to a few others.
+
+    Each centroid is the farthest from all before it, so any first few are an even cover of the
+    data, with one in every topic before any topic has two. Ever shorter such prefixes are the
+    layers. Links into the coarse ones lead out of a topic, and those into the fine ones within it.
+    """
 
     centroids: np.ndarray
     links: np.ndarray
@@ -30,14 +42,16 @@ class CentroidGraph(NamedTuple):
     def fit(cls, sample: np.ndarray, lists: int) -> "CentroidGraph":
         """Cluster distinct vectors into at most ``lists`` lists of equal size, and link them.
 
-        Each centroid is linked to its nearest ones and to the next in a ring, so all can be
-        reached. One that is nearest to no vector of the sample is left out, so no list is empty.
+        A centroid that is nearest to no vector of the sample is left out, so no list is empty.
         """
         centroids = _balanced_centroids(sample, min(lists, len(sample)))
         centroids = centroids[arrays.distinct(_nearest(sample, centroids, 1)[0].ravel())]
-        ring = np.roll(np.arange(len(centroids)), -1)
-        nearest, _ = _nearest(centroids, centroids, GRAPH_DEGREE)
-        return cls(centroids, np.column_stack([nearest, ring]))
+        layer = centroids = centroids[_farthest_first(centroids)]
+        links = []
+        while len(layer):
+            links.append(_nearest(centroids, layer, LINKS_PER_LAYER)[0])
+            layer = layer[: len(layer) // LAYER_GROWTH if len(layer) > BEAM_WIDTH else 0]
+        return cls(centroids, np.hstack(links).astype(np.int32))
 
     def assign(
         self, vectors: np.ndarray, replicas: int, ratio: float
@@ -57,31 +71,31 @@ class CentroidGraph(NamedTuple):
         return np.nonzero(chosen)[0], lists[chosen]
 
     def select(
-        self, queries: np.ndarray, ratio: float, min_lists: int
+        self, queries: np.ndarray, ratio: float, min_lists: int, beam: int = BEAM_WIDTH
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a list to open for it.
 
         These are its ``min_lists`` nearest, and all within ``ratio`` times the nearest's distance.
         """
-        step = max(BLOCK_CELLS // len(self.centroids), 1)
-        blocks = (queries[start : start + step] for start in range(0, len(queries), step))
-        walks = (self._walk(block, ratio, min_lists) for block in blocks)
-        return np.nonzero(np.vstack([_within(found, ratio, min_lists) for found in walks]))
+        step, pairs = max(BLOCK_CELLS // len(self.centroids), 1), []
+        for start in range(0, len(queries), step):
+            found = self._walk(queries[start : start + step], ratio, max(beam, min_lists))
+            pairs.append(np.argwhere(_within(found, ratio, min_lists)) + [start, 0])
+        return tuple(np.vstack(pairs).T)
 
     def needed_ratios(self, queries: np.ndarray, min_lists: int) -> np.ndarray:
-        """For each query and list, the smallest ratio with which ``select`` would open it."""
+        """For each query and list, the smallest ratio that opens it if the walk gets there."""
         distances = _distances(queries @ self.centroids.T)
         ratios = distances / distances.min(axis=1, keepdims=True)
         return np.where(_within(distances, 1, min_lists), 1, ratios)
 
-    def _walk(self, queries: np.ndarray, ratio: float, min_lists: int) -> np.ndarray:
+    def _walk(self, queries: np.ndarray, ratio: float, beam: int) -> np.ndarray:
         """The distance to each centroid that a beam search visits; infinite for the others."""
-        count = len(self.centroids)
-        found = np.full((len(queries), count), np.inf)
-        entries = np.arange(0, count, max(count // BEAM_WIDTH, 1))
+        found = np.full((len(queries), len(self.centroids)), np.inf)
+        entries = slice(ENTRIES_PER_BEAM * beam)
         found[:, entries] = _distances(queries @ self.centroids[entries].T)
         followed = np.zeros(found.shape, bool)
-        while (frontier := _within(found, ratio, max(BEAM_WIDTH, min_lists)) & ~followed).any():
+        while (frontier := _within(found, ratio, beam) & ~followed).any():
             followed |= frontier
             query, centroid = np.nonzero(frontier)
             for links in self.links.T:
@@ -91,6 +105,16 @@ class CentroidGraph(NamedTuple):
         return found
 
 
+def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return arrays.from_lists(embeddings)[0].reshape(len(embeddings), -1)
+
+
+def distinct_directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The distinct unit vectors of a sample, as ``CentroidGraph.fit`` takes them."""
+    return np.unique(unit_vectors(as_matrix(embeddings)).astype(np.float32), axis=0)
+
+
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Non-zero finite rows scaled to length 1, without overflow."""
     scaled = rescaled(vectors)
@@ -133,6 +157,16 @@ def _nearest(
     )
 
 
+def _farthest_first(centroids: np.ndarray) -> list[int]:
+    """The order in which each centroid is the farthest from those before it (Gonzalez, 1985)."""
+    points, closeness, order = centroids.astype(np.float32), np.full(len(centroids), -np.inf), []
+    for _ in points:
+        order.append(closeness.argmin())
+        closeness = np.maximum(closeness, points @ points[order[-1]])
+        closeness[order[-1]] = np.inf
+    return order
+
+
 def _balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     """Split the sample again and again by 2-means, each time cutting it at a fixed share."""
     centroids, clusters = [], deque([(sample, lists)])

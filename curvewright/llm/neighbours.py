@@ -2,21 +2,25 @@
 
 Every vector is posted to the list of its nearest centroid, and a boundary vector to several. A
 query finds its near centroids in a broadcast graph and opens the lists that are within a ratio of
-the nearest one's distance. That ratio is set by measuring recall against brute force, so clustered
-data opens few lists and formless data opens many.
+the nearest one's distance. That ratio and the width of the walk are set by measuring recall against
+brute force, so clustered data opens few lists and formless data opens many. Lists that grow too
+long are split into ``sublists``, which are searched in the same way.
 
 Queries and postings meet in cells of a bounded size. Short lists are bound together into a *page*,
 which a query visits once for all its lists there. A page that many vectors or many queries choose
 is split into several cells, never cut short.
 
 Vectors are rows of ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if its
-vector is null, zero, not of the commonest length, or has a null or non-finite component.
+vector is null, zero, or has a null or non-finite component. Vectors of different lengths have no
+cosine, so each length is indexed and searched by itself.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +29,16 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from curvewright.llm import arrays, frames
-from curvewright.llm.centroids import CentroidGraph, rescaled, unit_vectors
-from curvewright.session import checkpoint
+from curvewright.llm.centroids import (
+    BEAM_WIDTH,
+    CentroidGraph,
+    as_matrix,
+    distinct_directions,
+    rescaled,
+    unit_vectors,
+)
+from curvewright.llm.sublists import Chooser, Sublists
+from curvewright.session import as_lookup, checkpoint
 
 LIST_SIZE = 64
 MAX_LISTS = 16_384
@@ -43,6 +55,9 @@ MAX_SAMPLE_VALUES = 1 << 22
 PROBES = 256
 TARGET_RECALL = 0.98
 
+# The share of neighbours that the walk may lose beyond that, and the choice of sublists again.
+RECALL_SLACK = 0.005
+
 # A cell holds postings of about this many numbers at most, and queries of as many.
 CELL_VALUES = 1 << 20
 
@@ -54,15 +69,32 @@ MATCHES = "query_id bigint, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``rows`` with their ``lists``, the centroid ``graph``, and some ``probes``."""
+    """The vectors of one length, ready to be searched.
+
+    Attributes:
+        rows: Each vector with its ``lists`` of the centroid ``graph``.
+        postings: The same, with split lists replaced by their ``sublists``.
+        probes: Some vectors to measure recall with.
+    """
 
     rows: DataFrame
+    postings: DataFrame
     graph: Broadcast
+    sublists: Sublists | None
     probes: pa.Table
     dimensions: int
     lists_per_page: int
 
 
+class SearchPlan(NamedTuple):
+    """The pruning ratio, the walk's width, the fewest sublists to open, and the probes' recall."""
+
+    ratio: float = 1.0
+    beam: int = BEAM_WIDTH
+    min_sublists: int = MIN_LISTS_OPENED
+    recall: float = 1.0
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, target_recall: float = TARGET_RECALL
 ) -> DataFrame:
@@ -72,45 +104,83 @@ def nearest_neighbours(
     finds its own id, and gets fewer than ``k`` rows only if there are no more. Rows that share an
     id count once, with their best score. Without usable vectors the result is empty.
     """
-    index = build_index(vectors)
-    if index is None:
+    found = [
+        _matches(index, queries, k, calibrate(index, k, target_recall))
+        for index in build_indexes(vectors)
+    ]
+    if not found:
         return _top(vectors.sparkSession.createDataFrame([], MATCHES), k)
-    return search(index, queries, k, calibrate_ratio(index, k, target_recall))
+    return _top(reduce(DataFrame.union, found), k)
 
 
-def build_index(
+def build_indexes(
     vectors: DataFrame,
     list_size: int = LIST_SIZE,
     replicas: int = REPLICAS,
+    max_lists: int = MAX_LISTS,
     max_sample_values: int = MAX_SAMPLE_VALUES,
-) -> VectorIndex | None:
-    """Fit centroids on a bounded sample and post every usable row; None if there is none."""
+) -> Iterator[VectorIndex]:
+    """For each length, fit centroids on a bounded sample and post every usable row.
+
+    ``max_lists`` bounds the graph that is broadcast; a table that needs more gets sublists.
+    """
     usable = checkpoint(_usable(vectors))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return None
-    dimensions, count = commonest
-    rows = usable.where(F.size("embedding") == dimensions)
-
-    sample = _sample(rows, count, max(max_sample_values // dimensions, 1))
-    points = np.unique(unit_vectors(_matrix(sample["embedding"])).astype(np.float32), axis=0)
-    fitted = CentroidGraph.fit(points, min(math.ceil(count / list_size), MAX_LISTS))
-    graph = vectors.sparkSession.sparkContext.broadcast(tuple(fitted))
-
-    def post(embeddings: pa.Array) -> dict:
-        units = unit_vectors(_matrix(embeddings))
-        owners, lists = CentroidGraph(*graph.value).assign(units, replicas, REPLICA_RATIO)
-        return {"lists": arrays.lists_by_owner(lists, owners, len(units))}
-
-    posted = checkpoint(frames.annotate(rows, ["embedding"], post, "lists array<int>"))
-    probes = sample.take(np.arange(min(PROBES, len(sample))))
-    lists_per_page = CELL_VALUES * len(fitted.centroids) // (count * replicas * dimensions)
-    return VectorIndex(posted, graph, probes, dimensions, max(lists_per_page, 1))
-
-
-def calibrate_ratio(index: VectorIndex, k: int, target_recall: float = TARGET_RECALL) -> float:
-    """The pruning ratio at which the probes find this share of their true ``k`` nearest."""
+    for dimensions, count in sorted(usable.groupBy(F.size("embedding")).count().collect()):
+        rows = usable.where(F.size("embedding") == dimensions)
+        sample_size = max(max_sample_values // dimensions, 1)
+        sample = _sample(rows, count, sample_size)
+        wanted = min(math.ceil(count / list_size), max_lists)
+        fitted = CentroidGraph.fit(distinct_directions(sample["embedding"]), wanted)
+        graph = vectors.sparkSession.sparkContext.broadcast(tuple(fitted))
+
+        postings = posted = checkpoint(
+            _with_lists(rows, graph, lambda top, units: top.assign(units, replicas, REPLICA_RATIO))
+        )
+        n_lists = len(fitted.centroids)
+        if sublists := Sublists.fit(posted, n_lists, list_size, sample_size):
+            refined = sublists.refine(posted, lambda part, units: part.assign(units, 1, 1))
+            postings, n_lists = checkpoint(refined), sublists.n_lists
+        per_page = max(CELL_VALUES * n_lists // (count * replicas * dimensions), 1)
+        probes = sample.take(np.arange(min(PROBES, len(sample))))
+        yield VectorIndex(posted, postings, graph, sublists, probes, dimensions, per_page)
+
+
+def calibrate(index: VectorIndex, k: int, target_recall: float = TARGET_RECALL) -> SearchPlan:
+    """The least effort with which the probes find about this share of their true ``k`` nearest.
+
+    The ratio is the one that would do if every list were found. The walk is then widened until it
+    really finds them, and likewise more sublists are opened until a whole search keeps that recall.
+    """
+    truth = _true_neighbours(index, k)
+    if len(truth) == 0:
+        return SearchPlan()
+    graph = CentroidGraph(*index.graph.value)
+    units = unit_vectors(as_matrix(index.probes["embedding"]))
+    lists, copies = arrays.from_lists(truth["lists"])
+    holders = np.repeat(truth["query_id"].to_numpy(), copies), lists
+    starts = arrays.offsets_of(copies)[:-1]
+    needed = np.minimum.reduceat(graph.needed_ratios(units, _min_lists(k))[holders], starts)
+    ratio = float(np.quantile(needed, target_recall, method="higher")) * (1 + 1e-9)
+
+    def walked(beam: int) -> SearchPlan:
+        opened = np.zeros((len(units), len(graph.centroids)), bool)
+        opened[graph.select(units, ratio, _min_lists(k), beam)] = True
+        recall = np.logical_or.reduceat(opened[holders], starts).mean()
+        return SearchPlan(ratio, beam, _min_lists(k), float(recall))
+
+    plan = walked(BEAM_WIDTH)
+    while plan.recall < target_recall - RECALL_SLACK and plan.beam < len(graph.centroids):
+        plan = walked(2 * plan.beam)
+    return _with_enough_sublists(index, k, plan, truth) if index.sublists else plan
+
+
+def search(index: VectorIndex, queries: DataFrame, k: int, plan: SearchPlan) -> DataFrame:
+    """The ``k`` nearest of each query of the index's length, in the lists that ``plan`` opens."""
+    return _top(_matches(index, queries, k, plan), k)
+
+
+def _true_neighbours(index: VectorIndex, k: int) -> pa.Table:
+    """By brute force, each probe's nearest with their ``lists``; ``query_id`` is its place."""
     probes = index.probes
 
     def compare(ids: pa.Array, embeddings: pa.Array, lists: pa.Array) -> dict:
@@ -120,26 +190,29 @@ def calibrate_ratio(index: VectorIndex, k: int, target_recall: float = TARGET_RE
         found = {"vec_id": ids.take(row), "lists": lists.take(row)}
         return {"query_id": probe, "score": score, **found}
 
-    candidates = frames.map_slices(index.rows, compare, f"{MATCHES}, lists array<int>")
-    truth = _ranked(candidates, k).toArrow()
-    if len(truth) == 0:
-        return 1.0
-    graph = CentroidGraph(*index.graph.value)
-    ratios = graph.needed_ratios(unit_vectors(_matrix(probes["embedding"])), _min_lists(k))
-    lists, copies = arrays.from_lists(truth["lists"])
-    by_copy = ratios[np.repeat(truth["query_id"].to_numpy(), copies), lists]
-    by_neighbour = np.minimum.reduceat(by_copy, arrays.offsets_of(copies)[:-1])
-    return float(np.quantile(by_neighbour, target_recall, method="higher"))
+    candidates = frames.map_slices(index.rows, compare, f"{MATCHES}, lists array<bigint>")
+    return _ranked(candidates, k).toArrow()
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> DataFrame:
-    """Each query's ``k`` nearest in the lists within ``ratio`` of its nearest list's distance."""
-    graph = index.graph
+def _with_enough_sublists(
+    index: VectorIndex, k: int, plan: SearchPlan, truth: pa.Table
+) -> SearchPlan:
+    probes = index.rows.sparkSession.createDataFrame(index.probes)
+    probe_ids = index.probes["vec_id"].take(truth["query_id"])
+    wanted = set(zip(probe_ids.to_pylist(), truth["vec_id"].to_pylist()))
+    while True:
+        found = search(index, probes, k, plan).select("query_id", "vec_id").collect()
+        recall = len(wanted.intersection(map(tuple, found))) / len(wanted)
+        if recall >= plan.recall - RECALL_SLACK or plan.min_sublists >= index.sublists.most_parts:
+            return plan._replace(recall=recall)
+        plan = plan._replace(min_sublists=2 * plan.min_sublists)
 
-    def route(embeddings: pa.Array) -> dict:
-        units = unit_vectors(_matrix(embeddings))
-        owners, lists = CentroidGraph(*graph.value).select(units, ratio, _min_lists(k))
-        return {"lists": arrays.lists_by_owner(lists, owners, len(units))}
+
+def _matches(index: VectorIndex, queries: DataFrame, k: int, plan: SearchPlan) -> DataFrame:
+    """The best ``MATCHES`` of each query in each cell."""
+
+    def opening(min_lists: int) -> Chooser:
+        return lambda graph, units: graph.select(units, plan.ratio, min_lists, plan.beam)
 
     def compare(asking: pa.Table, posted: pa.Table) -> pa.Table:
         query, row, score = _best_pairs(asking, posted, _by_list(asking, posted), k)
@@ -147,14 +220,22 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
         return pa.table([*ids, score], names=["query_id", "vec_id", "score"])
 
     usable = _usable(queries).where(F.size("embedding") == index.dimensions)
-    routed = checkpoint(frames.annotate(usable, ["embedding"], route, "lists array<int>"))
-    asking, posted = (_by_page(rows, index.lists_per_page) for rows in (routed, index.rows))
+    routed = checkpoint(_with_lists(usable, index.graph, opening(_min_lists(k))))
+    if index.sublists:
+        routed = checkpoint(index.sublists.refine(routed, opening(plan.min_sublists)))
+    asking, posted = (_by_page(rows, index.lists_per_page) for rows in (routed, index.postings))
     size = CELL_VALUES / index.dimensions
-    grid = _pieces(asking, size, "row").join(_pieces(posted, size, "column"), "page")
-    # One row per page, of which there are at most MAX_LISTS.
-    grid = F.broadcast(checkpoint(grid))
+    grid = as_lookup(_pieces(asking, size, "row").join(_pieces(posted, size, "column"), "page"))
     cells = _deal(asking, grid, "row", "column").cogroup(_deal(posted, grid, "column", "row"))
-    return _top(cells.applyInArrow(compare, MATCHES), k)
+    return cells.applyInArrow(compare, MATCHES)
+
+
+def _with_lists(rows: DataFrame, graph: Broadcast, choose: Chooser) -> DataFrame:
+    def lists_of(embeddings: pa.Array) -> dict:
+        owners, lists = choose(CentroidGraph(*graph.value), unit_vectors(as_matrix(embeddings)))
+        return {"lists": arrays.lists_by_owner(lists, owners, len(embeddings))}
+
+    return frames.annotate(rows, ["embedding"], lists_of, "lists array<bigint>")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -175,10 +256,6 @@ def _min_lists(k: int) -> int:
     return max(MIN_LISTS_OPENED, k + 1)
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return arrays.from_lists(embeddings)[0].reshape(len(embeddings), -1)
-
-
 def _by_page(rows: DataFrame, lists_per_page: int) -> DataFrame:
     """Each row once per page that it has lists on, with only those ``lists``."""
     page = f"list div {lists_per_page}"
@@ -233,7 +310,7 @@ def _short_list(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray,
     summed again in the order of the components, which makes equal vectors tie exactly.
     """
     ids = rows["vec_id"].to_numpy()
-    left, right = (rescaled(_matrix(side["embedding"])).T.copy() for side in (queries, rows))
+    left, right = (rescaled(as_matrix(side["embedding"])).T.copy() for side in (queries, rows))
     left_norms, right_norms = (np.sqrt(sum(side * side)) for side in (left, right))
     rough = (left / left_norms).T @ (right / right_norms)
     rough[queries["vec_id"].to_numpy()[:, None] == ids] = -np.inf

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curvewright.llm import neighbours, queries
+from curvewright.llm import centroids, neighbours, queries
 from curvewright.llm.centroids import CentroidGraph, unit_vectors
 from tests.llm import corpus
 from tests.support import frame
@@ -54,6 +54,45 @@ def test_the_graph_finds_the_lists_that_a_scan_of_all_centroids_would_open():
     assert len(opened & wanted) >= 0.98 * len(wanted) and len(opened) < 100 * 1000 / 10
 
 
+def near_copies_in_topics(topics, originals):
+    """Vectors of length 64 in far-apart topics, each with four near copies, in random order."""
+    rng = np.random.default_rng(0)
+    centres = rng.normal(size=(topics, 64))[rng.integers(topics, size=originals)]
+    points = np.repeat(centres + rng.normal(0, 0.3, centres.shape), 5, axis=0)
+    return rng.permutation(points + rng.normal(0, 0.05, points.shape))
+
+
+def test_the_walk_finds_its_topic_among_thousands_of_centroids():
+    points = unit_vectors(near_copies_in_topics(160, 6000))
+    graph = CentroidGraph.fit(points, 6000)
+    opened = set(zip(*graph.select(points[:300], ratio=1, min_lists=1)))
+    nearest = enumerate((points[:300] @ graph.centroids.T).argmax(axis=1))
+    assert len(graph.centroids) > 5000 and len(opened.intersection(nearest)) >= 0.99 * 300
+
+
+def test_the_walk_is_widened_until_the_measured_recall_is_reached(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BEAM_WIDTH", 8)
+    monkeypatch.setattr(centroids, "LINKS_PER_LAYER", 1)
+    points = near_copies_in_topics(150, 600)
+    rows = vectors(spark, enumerate(points.tolist()))
+    (index,) = neighbours.build_indexes(rows, list_size=5)
+    plan = neighbours.calibrate(index, k=5)
+    found = neighbours.search(index, rows.where("vec_id % 20 = 0"), 5, plan).collect()
+    assert plan.beam > 8 and plan.recall >= 0.975
+    assert recall(found, points, range(0, 3000, 20)) >= 0.95
+
+
+def test_lists_stay_short_when_the_graph_may_not_grow(spark):
+    points = clustered(6000, 300, 0.4)
+    rows = vectors(spark, enumerate(points.tolist()))
+    (index,) = neighbours.build_indexes(rows, list_size=16, max_lists=4, max_sample_values=16_000)
+    lengths = index.postings.select(F.explode("lists")).groupBy("col").count().collect()
+    assert len(index.graph.value[0]) == 4 and max(count for _, count in lengths) < 8 * 16
+    plan = neighbours.calibrate(index, k=5)
+    found = neighbours.search(index, rows.where("vec_id % 20 = 0"), 5, plan).collect()
+    assert recall(found, points, range(0, 6000, 20)) >= 0.95
+
+
 @pytest.mark.parametrize("clusters, cell_postings", [(20, 2000), (3000, 25)])
 def test_recall_on_clustered_and_formless_vectors_in_small_cells(
     spark, monkeypatch, clusters, cell_postings
@@ -88,6 +127,12 @@ def test_odd_rows_and_columns_and_fewer_candidates_than_asked_for(spark):
     assert found == [(0, 1, 1, pytest.approx(0.5**0.5)), (0, 2, 2, 0)]
 
 
+def test_each_length_is_searched_by_itself(spark):
+    rows = vectors(spark, enumerate([[1, 0, 0], [1, 0], [0, 1], [2, 0], [3, 4, 0]]))
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id < 2"), k=1)
+    assert sorted(found.collect()) == [(0, 1, 4, 0.6), (1, 1, 3, 1.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0])]])
 def test_nothing_is_found_without_candidates(spark, rows):
     found = neighbours.nearest_neighbours(vectors(spark, rows), vectors(spark, rows))

@@ -6,9 +6,12 @@ of its operator for nulls, repeated rows and empty tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curvewright.llm import bpe, decontamination, inputs, language, near_duplicates, passages
 from curvewright.session import new_folder
+from curvewright.sources.deliveries import list_files
+from curvewright.sources.folders import finished_folders, marking_writer
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,12 +58,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, and return what the last one wrote.
 
     Each stage's result is written as Parquet and read again by the next, so a lost executor costs
-    part of one stage at most. The results go to new subfolders of ``output_dir``, by default of a
-    new folder in the session's shared one.
+    part of one stage at most. Every attempt at a stage gets a new folder in ``output_dir/<stage>``,
+    by default within the session's shared folder. A run into the same place resumes after the last
+    stage that has finished on the same input files, and starts afresh if those have changed.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
+    files = list_files(spark, sf_dir, "documents", "benchmark")
+    fingerprint = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0
+    label = f"input-{fingerprint % 2**64:016x}"
     docs = inputs.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        attempts = finished_folders(spark, f"{output_dir}/{name}/{label}-*")
+        if not attempts:
+            attempts = [new_folder(spark, label, f"{output_dir}/{name}")]
+            marking_writer(stage(spark, docs, sf_dir)).parquet(attempts[0])
+        docs = spark.read.parquet(attempts[-1])
     return docs

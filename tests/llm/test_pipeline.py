@@ -67,6 +67,28 @@ def test_odd_rows_and_columns(spark, tmp_path, name, stage):
     assert corpus.bag(left, "doc_id", "text") == Counter(rows) - Counter(unwanted)
 
 
+def test_a_rerun_resumes_after_the_last_finished_stage_of_the_same_input(
+    spark, tmp_path, monkeypatch
+):
+    def keep_all(spark, docs, folder):
+        calls.append("first")
+        return docs
+
+    def fail_once(spark, docs, folder):
+        calls.append("second")
+        return docs.where(f"if({len(calls)} = 2, raise_error('made-up failure'), true)")
+
+    def run(folder):
+        return [row.text for row in corpus_pipeline.run(spark, folder, f"{folder}/out").collect()]
+
+    calls, folder = [], data_folder(tmp_path, [(0, "old")])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_all), ("second", fail_once)])
+    with pytest.raises(Exception, match="made-up failure"):
+        run(folder)
+    assert run(folder) == run(folder) == ["old"] and calls == ["first", "second", "second"]
+    assert run(data_folder(tmp_path, [(0, "newer")])) == ["newer"]
+
+
 def test_without_any_language_label_only_texts_without_letters_go(spark):
     docs = frame(spark, "text string, lang string", [("word", None), ("42", None), (None, None)])
     assert corpus_pipeline.keep_known_languages(spark, docs, "unused").collect() == [("word", None)]

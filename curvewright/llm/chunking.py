@@ -79,17 +79,18 @@ def chunk_places(chunks: Spans, digests: np.ndarray) -> np.ndarray:
 
 
 def content_chunks(docs: DataFrame, window_words: int, radius: int = RADIUS) -> DataFrame:
-    """Per ``text``: its ``doc_id``, its distinct chunks' ``digests`` and their first ``places``.
+    """Per ``text``, its ``doc_id`` and its distinct chunks in order; none for a null or empty one.
 
-    ``has_bare_window`` says whether a window of ``window_words`` has no inner chunk. Null and empty
-    texts have no chunks.
+    The chunks come as ``digests``, first ``places`` and ``followers``: every window whose inner
+    chunks begin with this one holds at least that many of the next in the list, and -1 says that
+    there is no such window. ``has_bare_window`` says whether some window has no inner chunk.
     """
 
     def chunk(doc_ids: pa.Array, strings: pa.Array) -> dict:
         chunks = cut_chunks(Texts.of(strings), radius)
         owners, digests = arrays.owners_of(chunks.counts), chunk_digests(chunks, radius)
-        seen = pa.array(digests + owners).dictionary_encode().indices.to_numpy()
-        first = arrays.run_starts(np.maximum.accumulate(seen))
+        listed_at = pa.array(digests + owners).dictionary_encode().indices.to_numpy()
+        first = arrays.run_starts(np.maximum.accumulate(listed_at))
         counts = np.bincount(owners[first], minlength=len(strings))
         windows = Windows.of(chunks, window_words, radius)
         bare = arrays.owners_of(windows.spans.counts)[windows.low == windows.high]
@@ -97,10 +98,14 @@ def content_chunks(docs: DataFrame, window_words: int, radius: int = RADIUS) ->
             "doc_id": doc_ids,
             "digests": arrays.as_lists(digests[first], counts),
             "places": arrays.as_lists(chunk_places(chunks, digests)[first], counts),
+            "followers": arrays.as_lists(_fewest_followers(windows, listed_at), counts),
             "has_bare_window": np.bincount(bare, minlength=len(strings)) > 0,
         }
 
-    schema = "doc_id bigint, digests array<bigint>, places array<bigint>, has_bare_window boolean"
+    schema = (
+        "doc_id bigint, digests array<bigint>, places array<bigint>, followers array<int>, "
+        "has_bare_window boolean"
+    )
     return frames.map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), chunk, schema)
 
 
@@ -145,6 +150,16 @@ class Windows:
         return np.where(self.low < self.high, least, finer[self.firsts].view(np.int64))
 
 
+def _fewest_followers(windows: Windows, listed_at: np.ndarray) -> np.ndarray:
+    """Counting stops where a text repeats itself, as its chunks then leave the list's order."""
+    low, high = (edge[windows.low < windows.high] for edge in (windows.low, windows.high))
+    breaks = np.append(np.flatnonzero(np.diff(listed_at) != 1), len(listed_at))
+    last = np.minimum(high - 1, breaks[np.searchsorted(breaks, low)])
+    fewest = np.full(listed_at.max(initial=-1) + 1, len(listed_at))
+    np.minimum.at(fewest, listed_at[low], last - low)
+    return np.where(fewest < len(listed_at), fewest, -1)
+
+
 def _run_digests(words: Spans, size: int) -> np.ndarray:
     if size == 1:
         return words.hashes()

@@ -9,8 +9,8 @@ A word is cut if it lies in a window of ``min_words`` words that a smaller ``doc
    its own digest. That makes the result exact to the word.
 3. Each run is compared with its source's own bytes, so a digest collision cuts nothing.
 
-The corpus is read three times: to chunk it, to set aside the documents that share a chunk, and to
-pass on the untouched ones. Only the texts set aside are ever shuffled.
+The corpus is read three times: to chunk it, to set aside the documents that may share a window, and
+to pass on the untouched ones. Only the texts set aside are ever shuffled.
 """
 
 import re
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from curvewright.llm import frames
 from curvewright.llm.chunk_runs import TRACES, trace_repeats
 from curvewright.llm.chunking import RADIUS, content_chunks
+from curvewright.llm.groups import scratch_table, summarise_small_groups
 from curvewright.session import as_lookup, broadcast_if_small, checkpoint
 
 MIN_WORDS = 50
@@ -48,17 +49,17 @@ def cut_repeated_passages(
     """
     key, hints = frames.unused_name(docs, "repeater_id"), frames.unused_name(docs, "hints")
     same_id = F.col("doc_id") == F.col(key)
-    chunked = checkpoint(content_chunks(docs.dropna(subset="doc_id"), min_words, radius))
-    shared = checkpoint(_shared_chunks(chunked))
+    with scratch_table(content_chunks(docs.dropna(subset="doc_id"), min_words, radius)) as chunked:
+        shared = checkpoint(_shared_chunks(chunked))
     sharers = broadcast_if_small(shared.select(F.col("doc_id").alias(key)))
     set_aside = checkpoint(docs.join(sharers, same_id, "left_semi"))
 
     texts = set_aside.select(F.col("doc_id").cast("bigint"), "text")
     trace = partial(trace_repeats, min_words, radius)
-    traces = checkpoint(frames.map_slices(texts.join(shared, "doc_id"), trace, TRACES))
-    by_chunks = traces.select("doc_id", F.inline("runs"))
-    by_windows = _repeated_windows(traces.select("doc_id", F.inline("open_blocks")))
-    runs = checkpoint(_as_runs(by_chunks.unionByName(by_windows)))
+    with scratch_table(frames.map_slices(texts.join(shared, "doc_id"), trace, TRACES)) as traces:
+        by_chunks = traces.select("doc_id", F.inline("runs"))
+        by_windows = _repeated_windows(traces.select("doc_id", F.inline("open_blocks")))
+        runs = checkpoint(_as_runs(by_chunks.unionByName(by_windows)))
     repeaters = as_lookup(runs.select(F.col("doc_id").alias(key)).distinct())
 
     untouched = docs.join(repeaters, same_id, "left_anti").withColumns(
@@ -92,26 +93,49 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
 
 def _shared_chunks(chunked: DataFrame) -> DataFrame:
-    """Per document that needs a closer look, its ``chunks`` that another has, with first places."""
-    chunks = chunked.select("doc_id", F.inline(F.arrays_zip("digests", "places")))
-    source = [F.min("doc_id").alias("source_id"), F.min_by("places", "doc_id").alias("place")]
-    entry = F.struct(F.col("digests").alias("digest"), "source_id", "place").alias("entry")
-    entries = _in_several_documents(chunks, "digests", *source).select("doc_id", entry)
-    bare = chunked.where("has_bare_window").select("doc_id")
-    both = entries.unionByName(bare, allowMissingColumns=True)
-    return both.groupBy("doc_id").agg(F.collect_list("entry").alias("chunks"))
+    """Per document that may share a window, the ``chunks`` that others have, with first places."""
+    zipped = F.posexplode(F.arrays_zip("digests", "places", "followers")).alias("number", "chunk")
+    chunks = chunked.select("doc_id", zipped).select("doc_id", "number", "chunk.*")
+    summary = {
+        "source_id": F.min("doc_id"),
+        "last_id": F.max("doc_id"),
+        "place": F.min_by("places", "doc_id"),
+    }
+    is_shared = F.col("source_id") < F.col("last_id")
+    shared = summarise_small_groups(chunks, ["digests"], "doc_id", summary, is_shared)
+    entry = F.struct("number", "followers", F.col("digests").alias("digest"), "source_id", "place")
+    bare = chunked.where("has_bare_window").select("doc_id", "has_bare_window")
+
+    def opens_window(chunk: Column, at: Column) -> Column:
+        last = F.get("chunks", at + chunk.followers)
+        # A gap makes the number larger. It is smaller only where rows share an id.
+        return (chunk.followers >= 0) & (last.number <= chunk.number + chunk.followers)
+
+    return (
+        shared.select("doc_id", entry.alias("entry"))
+        .unionByName(bare, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_list("entry")).alias("chunks"),
+            F.bool_or("has_bare_window").alias("has_bare_window"),
+        )
+        .where(F.col("has_bare_window") | (F.size(F.filter("chunks", opens_window)) > 0))
+        .drop("has_bare_window")
+    )
 
 
 def _repeated_windows(blocks: DataFrame) -> DataFrame:
     """Of each block's repeated windows the first and the last: they overlap, so cover the rest."""
-    zipped = F.inline(F.arrays_zip("starts", "ends", "digests")).alias("start", "end", "digest")
-    windows = checkpoint(_in_several_documents(blocks, "anchor")).select("doc_id", "block", zipped)
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    source = {"source_id": F.col("first.doc_id"), "shift": F.col("first.start") - F.col("start")}
-    place = F.struct("start", "end", "source_id", "shift")
+
+    def windows(rows: DataFrame) -> DataFrame:
+        zipped = F.inline(F.arrays_zip("starts", "ends", "digests")).alias("start", "end", "digest")
+        return rows.select("doc_id", "block", "anchor", zipped)
+
+    first = {"source_id": F.min("doc_id"), "source_start": F.min_by("start", "doc_id")}
+    summary, is_shared = first | {"last_id": F.max("doc_id")}, F.col("source_id") < F.col("last_id")
+    place = F.struct("start", "end", "source_id", F.expr("source_start - start").alias("shift"))
     return (
-        _in_several_documents(windows, "digest", first)
-        .withColumns(source)
+        summarise_small_groups(blocks, ["anchor", "digest"], "doc_id", summary, is_shared, windows)
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "block")
         .agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("outermost"))
@@ -119,12 +143,6 @@ def _repeated_windows(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _in_several_documents(rows: DataFrame, key: str, *summary: Column) -> DataFrame:
-    """The rows whose ``key`` more than one document has, with the aggregates of that key."""
-    several = (F.min("doc_id") < F.max("doc_id")).alias("several")
-    return frames.with_group_summary(rows, key, "doc_id", [*summary, several], F.col("several"))
-
-
 def _as_runs(repeats: DataFrame) -> DataFrame:
     """Join the ranges [start, end) that touch and have the same ``source_id`` and ``shift``."""
     alignment = ["doc_id", "source_id", "shift"]

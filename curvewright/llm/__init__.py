@@ -7,6 +7,6 @@ Unless its docstring says otherwise, an operator returns one row per input row,
 included, keeps the columns it does not know, and replaces those named like its own results.
 
 Tasks work on about a megabyte of text at a time. A longer text is never cut: it goes to Python
-whole, where its working arrays take up to about a hundred times its size. Allow for the longest one
+whole, where its working arrays take up to about fifty times its size. Allow for the longest one
 in ``spark.executor.memoryOverhead``.
 """

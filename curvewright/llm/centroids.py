@@ -21,7 +21,7 @@ LAYER_GROWTH = 8
 # The walk follows at least this many of the nearest centroids it has seen, unless it is widened.
 # It enters the graph at this many centroids for each of those.
 BEAM_WIDTH = 48
-ENTRIES_PER_BEAM = 8
+ENTRIES_PER_BEAM = 4
 
 # Matrices of vectors by centroids are built this many cells at a time.
 BLOCK_CELLS = 1 << 20
@@ -51,7 +51,8 @@ class CentroidGraph(NamedTuple):
         while len(layer):
             links.append(_nearest(centroids, layer, LINKS_PER_LAYER)[0])
             layer = layer[: len(layer) // LAYER_GROWTH if len(layer) > BEAM_WIDTH else 0]
-        return cls(centroids, np.hstack(links).astype(np.int32))
+        nearest_other = links[0][:, min(1, len(centroids) - 1)]
+        return cls(centroids, np.hstack([*links, _back_links(nearest_other)]).astype(np.int32))
 
     def assign(
         self, vectors: np.ndarray, replicas: int, ratio: float
@@ -167,6 +168,19 @@ def _farthest_first(centroids: np.ndarray) -> list[int]:
     return order
 
 
+def _back_links(targets: np.ndarray) -> np.ndarray:
+    """Two links per centroid that lead from each target through all that point at it.
+
+    A centroid at the rim of its topic is among nobody's nearest, so no other link reaches it.
+    """
+    order = np.argsort(targets, kind="stable")
+    links = np.repeat(np.arange(len(targets))[:, None], 2, axis=1)
+    is_first = arrays.run_starts(targets[order])
+    links[targets[order[is_first]], 0] = order[is_first]
+    links[order[:-1][~is_first[1:]], 1] = order[~is_first]
+    return links
+
+
 def _balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     """Split the sample again and again by 2-means, each time cutting it at a fixed share."""
     centroids, clusters = [], deque([(sample, lists)])

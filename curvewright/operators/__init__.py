@@ -2,5 +2,6 @@
 
 Functions called ``with_...`` add columns and keep every row. Operators that take a *panel* expect
 one row per market and date with finite or null values, as ``panel.clean_panel`` and
-``panel.align_panel`` give.
+``panel.align_panel`` give. Where they take a ``timeline``, its keys stand for the market and its
+order for the date.
 """

@@ -51,7 +51,7 @@ class CentroidGraph(NamedTuple):
         while len(layer):
             links.append(_nearest(centroids, layer, LINKS_PER_LAYER)[0])
             layer = layer[: len(layer) // LAYER_GROWTH if len(layer) > BEAM_WIDTH else 0]
-        nearest_other = links[0][:, min(1, len(centroids) - 1)]
+        nearest_other = links[0][:, :2][:, -1]
         return cls(centroids, np.hstack([*links, _back_links(nearest_other)]).astype(np.int32))
 
     def assign(

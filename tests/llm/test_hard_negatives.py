@@ -8,11 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curvewright.llm import hard_negatives, threshold_join
+from curvewright.llm import hard_negatives, inputs, threshold_join
 from curvewright.llm.hard_negatives import MiningRule, mine_hard_negatives
 from curvewright.llm.threshold_join import Banded, PrefixIndex, fill_windows
 from tests.llm import corpus
 from tests.support import frame
+from tests.test_executor_loss import losing_shuffle_output
 
 SCHEMA = "vec_id bigint, label string, embedding array<double>"
 COLUMNS = ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
@@ -93,6 +94,15 @@ def test_triples_with_a_hot_label_and_a_hot_vector(spark, monkeypatch, rows_per_
     assert sorted(found.collect()) == brute_force(rows, range(0, 400, 5), rule) != []
 
 
+def test_the_sample_gives_its_triples_even_if_executors_are_lost(spark, sample_dir):
+    table = corpus.table(sample_dir, "embeddings").to_pydict()
+    rows = list(zip(table["vec_id"], table["label"], table["embedding"]))
+    vectors = inputs.read(spark, sample_dir, "embeddings")
+    with losing_shuffle_output(spark):
+        found = mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0).collect()
+    assert sorted(found) == brute_force(rows, [n for n in table["vec_id"] if n % 100 == 0])
+
+
 def test_a_window_includes_its_ends_and_is_empty_below_a_negative_score(spark):
     alike, unlike = [1, 100, 0, -10], [91, 90, 30, 29, 0, -5]
     rows = [

@@ -1,5 +1,7 @@
 """Correlations between the markets of a peer group, and the currency blocs they form."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from curvewright.operators.components import smallest_connected
 from curvewright.operators.cross_market import SAME_DAY_MIN_PAIRS, with_spread_and_return
 from curvewright.operators.fx import daily_returns
 from curvewright.operators.grouped import Columns
+from curvewright.operators.screening import meetings_above, meetings_of_best
 from curvewright.operators.tiles import Tile, compare_in_tiles, pack_histories, unpack_histories
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.session import as_lookup, checkpoint
@@ -17,6 +20,8 @@ from curvewright.session import as_lookup, checkpoint
 CANCELLATION_LIMIT = 1e-4
 PAIRS_PER_BLOCK = 512
 
+GROUP = ["peer_group_id"]
+
 
 def peer_correlations(
     panel: DataFrame, markets: DataFrame, min_dates: int = SAME_DAY_MIN_PAIRS
@@ -49,7 +54,7 @@ def peer_correlations(
     change = F.col("spread_2s10s") - BY_MARKET.lag("spread_2s10s")
     moves = with_spread_and_return(panel).withColumn("spread_change", change)
     peers = _in_groups(pack_histories(moves, "return_daily", "spread_change"), markets)
-    return compare_in_tiles(peers, ["peer_group_id"], correlate, schema)
+    return compare_in_tiles(peers, GROUP, correlate, schema)
 
 
 def currency_blocs(
@@ -58,7 +63,8 @@ def currency_blocs(
     """Cluster the markets that chains of highly correlated peers connect.
 
     A cluster is named after its smallest market. Links never become rows: a tile reports only how
-    many each market has there and which of its markets they connect.
+    many each market has there and which of its markets they connect. In a large group, a history
+    goes only to the tiles in which it may have a link.
     """
 
     def link(tile: Tile) -> Columns:
@@ -74,7 +80,10 @@ def currency_blocs(
 
     peers = _varying_returns(panel, markets, min_dates)
     schema = "node bigint, parent bigint, n_links bigint"
-    found = checkpoint(compare_in_tiles(peers, ["peer_group_id"], link, schema))
+    screen = partial(
+        meetings_above, keys=GROUP, min_correlation=min_correlation, min_dates=min_dates
+    )
+    found = checkpoint(compare_in_tiles(peers, GROUP, link, schema, screen))
     roots = smallest_connected(found.where(F.col("node") != F.col("parent")))
     sizes = roots.groupBy(F.col("parent").alias("cluster_id")).agg(F.count("*").alias("n_others"))
     everyone = panel.select(F.col("market_id").alias("node"), F.lit(0).alias("n_links"))
@@ -100,7 +109,8 @@ def strongest_peers(
     """For each market, the ``count`` peers whose returns are the most correlated with its own.
 
     Peers are ranked by their correlation to nine decimals, then by id; an undefined one has no
-    rank. A tile passes on only its own best, so the result grows with the number of markets.
+    rank. A tile passes on only its own best, so the result grows with the number of markets. In a
+    large group, a history goes only to the tiles in which it may choose or be chosen.
     """
 
     def shortlist(tile: Tile) -> Columns:
@@ -123,9 +133,10 @@ def strongest_peers(
         "market_id bigint, peer_id bigint, n_returns bigint, return_corr double, strength double"
     )
     peers = _varying_returns(panel, markets, min_dates)
+    screen = partial(meetings_of_best, keys=GROUP, count=count, min_dates=min_dates)
     strongest_first = Window.partitionBy("market_id").orderBy(F.desc("strength"), "peer_id")
     return (
-        compare_in_tiles(peers, ["peer_group_id"], shortlist, schema)
+        compare_in_tiles(peers, GROUP, shortlist, schema, screen)
         .withColumn("peer_rank", F.row_number().over(strongest_first))
         .where(F.col("peer_rank") <= count)
         .select("market_id", "peer_rank", "peer_id", "n_returns", "return_corr")

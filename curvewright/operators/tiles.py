@@ -2,7 +2,8 @@
 
 A small group is one task's work. A large one is dealt into parts of a fixed size, and each two
 parts form a *tile* that is a task of its own. No task ever holds more than two parts, and only the
-pairs that a comparison keeps ever become rows.
+pairs that a comparison keeps ever become rows. A *screen* can spare a market the tiles in which it
+has nothing to find.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,10 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.operators.grouped import Columns, map_groups
-from curvewright.session import as_lookup, shuffle_partitions
+from curvewright.session import as_lookup, checkpoint, shuffle_partitions
 
 MARKETS_PER_PART = 512
 
+# Takes the members of the large groups, each with its ``part``. Returns rows of ``market_id`` and
+# ``part``: for both markets of every pair that can matter, the part of the other.
+Screen = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -33,9 +38,14 @@ class Tile:
         """The members' ids, in ascending order."""
         return self.members["market_id"].to_numpy()
 
+    @property
+    def is_diagonal(self) -> bool:
+        """Whether a part meets itself."""
+        return self.left[0] == self.right[0]
+
     def distinct_pairs(self) -> np.ndarray:
         """A mask over the result matrix that holds each pair of different markets once."""
-        if self.left[0] == self.right[0]:
+        if self.is_diagonal:
             return self.left[:, None] < self.right
         return np.ones((len(self.left), len(self.right)), dtype=bool)
 
@@ -55,21 +65,25 @@ class Tile:
 
 
 def compare_in_tiles(
-    members: DataFrame, keys: Sequence[str], compare: Callable[[Tile], Columns], schema: str
+    members: DataFrame,
+    keys: Sequence[str],
+    compare: Callable[[Tile], Columns],
+    schema: str,
+    screen: Screen | None = None,
+    widening: int = 1,
 ) -> DataFrame:
     """Run ``compare`` on tiles that together cover each group's pairs of markets exactly once.
 
     ``members`` has one row per group and ``market_id``. It is read twice, first to size the groups.
+    With a ``screen``, a large group's tiles hold only the markets that it sends there. Narrow rows
+    can go in parts of ``widening`` times the usual size, and are then repeated less often.
     """
-    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / MARKETS_PER_PART).alias("_n_parts"))
-    n_parts = F.coalesce("_n_parts", F.lit(1))
     tile_keys = [*keys, "_left", "_right"]
     dealt = (
-        members.join(as_lookup(sizes.where(F.col("_n_parts") > 1)), list(keys), "left")
-        .withColumn("_part", F.pmod(F.xxhash64("market_id"), n_parts))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        _with_parts(members, keys, widening * MARKETS_PER_PART, screen)
+        .withColumn("_other", F.explode("_others"))
         .withColumns({"_left": F.least("_part", "_other"), "_right": F.greatest("_part", "_other")})
-        .drop("_n_parts", "_other")
+        .drop("_n_parts", "_others", "_other")
         .repartition(shuffle_partitions(members.sparkSession), *tile_keys)
     )
 
@@ -105,3 +119,22 @@ def unpack_histories(
     for field, matrix in zip(fields, matrices):
         matrix[rows, columns] = values(field)
     return days, matrices
+
+
+def _with_parts(
+    members: DataFrame, keys: Sequence[str], part_size: int, screen: Screen | None
+) -> DataFrame:
+    """Add each market's ``_part``, and the ``_others`` that it must meet."""
+    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / part_size).alias("_n_parts"))
+    is_large, n_parts = F.col("_n_parts") > 1, F.coalesce("_n_parts", F.lit(1))
+    large = as_lookup(sizes.where(is_large))
+    # A part is a range of hashes, so a wide part overlaps only a few narrow ones.
+    part = F.shiftright(F.shiftrightunsigned(F.xxhash64("market_id"), 33) * n_parts, 31)
+    placed = members.join(large, list(keys), "left").withColumn("_part", part)
+    if screen is None or large.isEmpty():
+        return placed.withColumn("_others", F.sequence(F.lit(0), n_parts - 1))
+    placed = checkpoint(placed)
+    meetings = screen(placed.where(is_large).drop("_n_parts").withColumnRenamed("_part", "part"))
+    wanted = meetings.groupBy("market_id").agg(F.collect_set("part").alias("_others"))
+    others = F.when(is_large, F.col("_others")).otherwise(F.array("_part"))
+    return placed.join(wanted.hint("merge"), "market_id", "left").withColumn("_others", others)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from curvewright.operators import blocks, tiles
+from curvewright.operators import blocks, screening, tiles
 from curvewright.session import build_session
 from tests.odd_tables import odd_rows
 from tests.support import write_tables
@@ -48,6 +48,8 @@ def small_pieces(monkeypatch):
     """Cut even tiny series and groups into many blocks and tiles, as happens to huge ones."""
     monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 1)
     monkeypatch.setattr(tiles, "MARKETS_PER_PART", 3)
+    monkeypatch.setattr(screening, "WIDENING", 3)
+    monkeypatch.setattr(screening, "SKETCHES_PER_BLOCK", 4)
 
 
 @pytest.fixture(params=["sample", "odd"])

@@ -44,10 +44,13 @@ def label_series(rows: DataFrame, catalog: DataFrame, *names: str) -> DataFrame:
     The catalog grows with the data, so the join has no hint: Spark broadcasts it only while it is
     under the size threshold, and beyond that splits the partitions of busy series.
     """
+    return rows.join(catalog_entries(catalog, *names), "series_id")
+
+
+def catalog_entries(catalog: DataFrame, *names: str) -> DataFrame:
+    """The id, market and name of every series, or of those called ``names``."""
     entries = catalog.select(*CATALOG_COLUMNS)
-    if names:
-        entries = entries.where(F.col("series_name").isin(*names))
-    return rows.join(entries, "series_id")
+    return entries.where(F.col("series_name").isin(*names)) if names else entries
 
 
 def per_series(value: Column, *names: str) -> list[Column]:

@@ -4,7 +4,7 @@ One series can hold a large share of all quotes. Operators here either aggregate
 first or run on ``LongSeries``; none partitions a window by series alone over raw quotes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -30,7 +30,8 @@ from curvewright.operators.cross_market import (
     LeadLag,
 )
 from curvewright.operators.long_series import BEFORE, Fold, LongSeries
-from curvewright.operators.observations import label_series, within
+from curvewright.operators.lookups import SeriesLookup
+from curvewright.operators.observations import catalog_entries, within
 from curvewright.operators.quality import OUTLIER_RULE, OutlierRule, is_outlier, with_baseline
 from curvewright.operators.quantiles import with_quantiles
 from curvewright.operators.rolling import (
@@ -60,11 +61,23 @@ def priced(quotes: DataFrame) -> DataFrame:
 
 def market_quotes(quotes: DataFrame, catalog: DataFrame, names: Sequence[str]) -> DataFrame:
     """The priced quotes of the series called ``names``. Exchange rates must be positive."""
-    return (
-        label_series(priced(quotes), catalog, *names)
-        .where(~_is("fx_rate") | (F.col("price") > 0))
-        .select("quote_id", "series_id", "market_id", "series_name", "quoted_at", "price")
-    )
+    return market_labeller(quotes, catalog, names)(quotes)
+
+
+def market_labeller(
+    quotes: DataFrame, catalog: DataFrame, names: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """``market_quotes`` as a function of any part of ``quotes``, with its join planned once."""
+    lookup = SeriesLookup.of(catalog_entries(catalog, *names), quotes)
+
+    def label(rows: DataFrame) -> DataFrame:
+        return (
+            lookup.join(priced(rows))
+            .where(~_is("fx_rate") | (F.col("price") > 0))
+            .select("quote_id", "series_id", "market_id", "series_name", "quoted_at", "price")
+        )
+
+    return label
 
 
 def quote_date() -> Column:
@@ -104,9 +117,10 @@ def quote_outliers(quotes: DataFrame, rule: OutlierRule = OUTLIER_RULE) -> DataF
 
 def tick_volatility(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tick returns of exchange rates, their 20-tick deviation in basis points, and its regime."""
+    label = market_labeller(quotes, catalog, ["fx_rate"])
 
     def rates(rows: DataFrame) -> DataFrame:
-        return market_quotes(rows, catalog, ["fx_rate"]).select("series_id", *QUOTE_ORDER, "price")
+        return label(rows).select("series_id", *QUOTE_ORDER, "price")
 
     def with_stats(rows: DataFrame, timeline: Timeline) -> DataFrame:
         returns, size = _with_tick_return(rows, timeline), TICK_VOL_WINDOW
@@ -210,10 +224,10 @@ def ticks_with_spread(quotes: DataFrame, catalog: DataFrame) -> LongSeries:
     The as-of join is a merge: a market's three series are sorted into one, yields first at equal
     times, and each tick takes the last yields before it.
     """
+    label = market_labeller(quotes, catalog, [*SPREAD_LEGS, "fx_rate"])
 
     def merge(rows: DataFrame) -> DataFrame:
-        named = market_quotes(rows, catalog, [*SPREAD_LEGS, "fx_rate"])
-        return named.drop("series_id").withColumn("is_tick", _is("fx_rate"))
+        return label(rows).drop("series_id").withColumn("is_tick", _is("fx_rate"))
 
     merged = LongSeries.of(quotes, ["market_id"], ["quoted_at", "is_tick", "quote_id"], merge)
     return (

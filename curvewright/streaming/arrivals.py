@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvewright.operators.long_series import BEFORE, Fold, LongSeries
+from curvewright.operators.lookups import SeriesLookup
 from curvewright.operators.quality import OUTLIER_RULE
 from curvewright.operators.quotes import clean_quotes, price_outliers
 from curvewright.schema import TABLES
@@ -26,8 +27,8 @@ class _OrderedQuoteJob(StreamJob):
         super().__init__(spark, folder)
         self.out_of_order = self.log("out_of_order", TABLES["quotes"])
 
-    def _set_aside(self, batch: DataFrame, progress: DataFrame, batch_id: int) -> None:
-        behind = batch.join(progress, "series_id").where("quote_id <= last_quote_id")
+    def _set_aside(self, batch: DataFrame, progress: SeriesLookup, batch_id: int) -> None:
+        behind = progress.join(batch).where("quote_id <= last_quote_id")
         append_if_any(self.out_of_order, behind.select(*batch.columns).distinct(), batch_id)
 
 
@@ -51,8 +52,9 @@ class OutlierAlerts(_OrderedQuoteJob):
         last_ids = recent.where(F.col("age") == 1).select(
             "series_id", F.col("quote_id").alias("last_quote_id")
         )
-        self._set_aside(batch, last_ids, batch_id)
-        new = _unseen(clean_quotes(batch), last_ids).select("series_id", "quote_id", "price")
+        progress = SeriesLookup.of(last_ids, batch)
+        self._set_aside(batch, progress, batch_id)
+        new = _unseen(clean_quotes(batch), progress).select("series_id", "quote_id", "price")
         with cached(new.unionByName(recent, allowMissingColumns=True)) as both:
             outliers = price_outliers(LongSeries.of(both, ["series_id"], ["quote_id"]))
             alerts = outliers.where(F.isnull("age"))
@@ -88,7 +90,7 @@ class LateQuoteSplitter(_OrderedQuoteJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.progress.read(before=batch_id)
+        before = SeriesLookup.of(self.progress.read(before=batch_id), batch)
         self._set_aside(batch, before, batch_id)
         series = LongSeries.of(
             batch, ["series_id"], ["quote_id"], lambda rows: _unseen(rows, before)
@@ -114,8 +116,7 @@ class LateQuoteSplitter(_OrderedQuoteJob):
         return self.quarantine.read().select("quote_id", "series_id", "quoted_at", "newest_seen")
 
 
-def _unseen(quotes: DataFrame, progress: DataFrame) -> DataFrame:
+def _unseen(quotes: DataFrame, progress: SeriesLookup) -> DataFrame:
     """Join each series' progress, and keep the quotes that come after it."""
     last = F.col("last_quote_id")
-    joined = quotes.join(progress, "series_id", "left")
-    return joined.where(last.isNull() | (F.col("quote_id") > last))
+    return progress.join(quotes, "left").where(last.isNull() | (F.col("quote_id") > last))

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import inspect
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -51,6 +52,22 @@ def run_job(name: str, spark: SparkSession, data_dir: str, **options) -> DataFra
     return jobs()[name](spark, data_dir, **sample_dates(name) | options)
 
 
+@contextmanager
+def session_with(spark: SparkSession, settings: dict[str, str]):
+    """Change some of the session's settings for a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def day(number: int) -> date:
     """The date of a hand-built history's row, counted from 0."""
     return FIRST_DAY + timedelta(days=number)

@@ -1,19 +1,18 @@
 """Properties of the physical plans that matter at scale but change no result."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from curvewright.operators.history import past_reports
-from curvewright.operators.quotes import market_quotes
+from curvewright.operators.observations import label_series
 from curvewright.operators.report import latest_measures
 from curvewright.plans.daily import daily_measures
 from curvewright.plans.inputs import read_catalog, read_histories
 from curvewright.sources.replies import BODIES
 from curvewright.sources.tables import read_table
-from tests.support import at, day, frame, run_job, write_tables
+from tests.support import at, day, frame, run_job, session_with, write_tables
 
 SINGLE_SHUFFLE_JOBS = """
     yield_curve_analysis fx_analysis cross_market_analysis quality_alerts rolling_outliers
@@ -39,17 +38,6 @@ def plan(capsys):
     return explain
 
 
-@contextmanager
-def session_with(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 @pytest.mark.parametrize("name", SINGLE_SHUFFLE_JOBS)
 def test_panel_jobs_scan_once_and_shuffle_once(spark, odd_dir, plan, name):
     text = plan(run_job(name, spark, odd_dir))
@@ -152,6 +140,6 @@ def test_a_busy_series_is_split_when_the_catalog_is_too_large_to_broadcast(spark
     }
     with session_with(spark, settings):
         catalog = frame(spark, "series_catalog", [("busy", 1, "fx_rate", None)])
-        labelled = market_quotes(quotes, catalog, ["fx_rate"])
+        labelled = label_series(quotes, catalog, "fx_rate")
         assert len(labelled.collect()) == 36_000
         assert "skew=true" in plan(labelled)

@@ -21,6 +21,8 @@ SETTINGS = {
     # Look-ups by series id rely on these two once the catalog is too large to broadcast.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark removes a checkpoint once no DataFrame needs it, such as a loop's earlier steps.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The daily run alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of plans.

@@ -1,5 +1,7 @@
 """The command line and the session's shared folder."""
 
+import gc
+import time
 from datetime import date
 from types import SimpleNamespace
 
@@ -7,6 +9,7 @@ import pandas as pd
 import pytest
 
 from curvewright import cli, session
+from curvewright.sources.folders import file_names
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, odd_dir, tmp_path):
@@ -34,6 +37,24 @@ def test_an_option_that_the_job_lacks_is_refused():
         cli.main(["feed_health", "somewhere", "--as-of", "2024-06-30"])
 
 
+def test_a_checkpoint_is_released_once_nothing_needs_it(spark):
+    def stored():
+        return set(file_names(spark, spark.sparkContext.getCheckpointDir()))
+
+    session.shared_folder(spark)
+    earlier = stored()
+    step = session.checkpoint(spark.range(10))
+    first = stored() - earlier
+    step = session.checkpoint(step.where("id < 5")).selectExpr("sum(id)")
+    deadline = time.monotonic() + 60
+    while first & stored() and time.monotonic() < deadline:
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert first and not first & stored()
+    assert step.first()[0] == 10
+
+
 def fake_session(master, settings):
     """Just enough of a session to choose a folder; the master and folder names are made up."""
     context = SimpleNamespace(

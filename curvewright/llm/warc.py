@@ -14,7 +14,8 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import takewhile
+from itertools import groupby, takewhile
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -110,17 +111,27 @@ def write_records(records: DataFrame, path: str) -> None:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``path`` and ``record`` for each record of the plain or gzipped files at ``path``.
 
-    A task holds one file as it is stored, and unpacks it record by record. A file that is cut short
-    or is no archive fails the job, rather than losing records unnoticed.
+    A file named ``*.gz`` streams through one task, so it may have any size. Any other file is held
+    whole as it is stored, which Spark allows up to 2 GB. A file that is cut short or is no archive
+    fails the job, rather than losing records unnoticed.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in (row for batch in batches for row in zip(*batch.columns)):
-            for found in _in_batches(_split_file(content.as_buffer())):
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for name, pieces in groupby(rows, itemgetter(0)):
+            stream = io.BufferedReader(_Rejoined(piece.as_buffer() for _, piece in pieces))
+            for found in _in_batches(_split_file(stream)):
                 yield pa.record_batch({"path": pa.repeat(name, len(found)), "record": found})
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "path string, record binary")
+    # Spark never splits a gzipped file, so its pieces reach one task, in order.
+    pieces = spark.read.text(path, lineSep=RECORD_END)
+    files = spark.read.format("binaryFile").load(path)
+    is_streamed = F.col("_metadata.file_name").endswith(".gz")
+    name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    streamed = pieces.where(is_streamed).select(name.alias("path"), F.col("value").cast("binary"))
+    frames.limit_batches(spark)
+    both = streamed.union(files.where(~is_streamed).select("path", "content"))
+    return both.mapInArrow(split, "path string, record binary")
 
 
 def digest_of(data: bytes) -> str:
@@ -229,8 +240,26 @@ def _page_of(http: Message, max_inflated_bytes: int) -> tuple[Page | None, str |
     return read_page(text) if media_type in HTML_TYPES else Page(None, text, [], []), issue
 
 
-def _split_file(content: pa.Buffer) -> Iterator[bytes]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from the pieces that lay between its blank lines."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer]) -> None:
+        self.current = pa.BufferReader(next(pieces))
+        self.rest = (part for piece in pieces for part in (RECORD_END.encode(), piece))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while not (data := self.current.read(len(target))):
+            if (part := next(self.rest, None)) is None:
+                break
+            self.current = pa.BufferReader(part)
+        target[: len(data)] = data
+        return len(data)
+
+
+def _split_file(stream: io.BufferedReader) -> Iterator[bytes]:
     if stream.peek().startswith(payloads.GZIP_MAGIC):
         stream = gzip.open(stream)
     for line in filter(bytes.strip, stream):

@@ -3,12 +3,14 @@
 import gzip
 import hashlib
 import json
+import random
 import time
 import zlib
 from html.parser import HTMLParser
 
 import pytest
-from pyspark.errors import PythonException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from curvewright.llm import warc
@@ -197,3 +199,29 @@ def test_archives_make_an_exact_round_trip_and_a_torn_one_is_refused(spark, tmp_
     (tmp_path / "torn.warc").write_bytes(raw[1][:-10])
     with pytest.raises(PythonException, match="whole WARC record"):
         warc.read_records(spark, str(tmp_path / "torn.warc")).collect()
+
+
+def test_gzipped_files_stream_through_in_pieces_and_keep_every_byte(spark, tmp_path):
+    line_ends = bytes(random.Random(0).choices(b"\r\n\xff", k=1_000_000))
+    bodies = [line_ends, b"", b"x\r\n", b"\r\n\r\nWARC/1.1\r\n\r\n", b"x\r"]
+    raw = [response(number, body) for number, body in enumerate(bodies)]
+    stored = [record + warc.RECORD_END.encode() for record in raw]
+    files = {
+        "a member+each.warc.gz": (b"".join(map(gzip.compress, stored)), raw),
+        "a plain+one.warc": (b"".join(stored), raw),
+        "unmarked.warc": (gzip.compress(b"".join(stored)), raw),
+        "empty.warc.gz": (gzip.compress(b""), []),
+        **{f"only-{n}.warc.gz": (gzip.compress(stored[n]), [raw[n]]) for n in range(len(raw))},
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = warc.read_records(spark, str(tmp_path)).collect()
+    for name, (_, expected) in files.items():
+        assert [row.record for row in found if row.path == f"file:{tmp_path / name}"] == expected
+
+
+def test_a_gzipped_file_that_breaks_off_is_refused(spark, tmp_path):
+    member = gzip.compress(response(0, PAGE.encode()) + warc.RECORD_END.encode())
+    (tmp_path / "torn.warc.gz").write_bytes(member + member[:20])
+    with pytest.raises((Py4JJavaError, PySparkException), match="torn.warc.gz"):
+        warc.read_records(spark, str(tmp_path)).collect()

@@ -1,13 +1,12 @@
 """Rule out pairs of markets from small sketches, so that few whole histories have to travel.
 
-A sketch has a market's returns in half precision and a bit for each day: under a fifth of its
+A sketch has a market's returns in half precision and a bit for each day: a fifth of a daily
 history. Two sketches give proven bounds on the correlation over the days that they share. Sketches
 meet in wide tiles, and a history then goes only to the tiles in which a bound leaves it a chance.
 No result depends on the screen: where the bounds are of no use, the pair is passed on.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement, product
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,7 +25,7 @@ SKETCH = pa.struct(
 )
 
 # A part of sketches spans this many parts of histories. It is compared a block at a time.
-WIDENING = 8
+WIDENING = 4
 SKETCHES_PER_BLOCK = 512
 
 # The relative rounding errors of half and single precision.
@@ -39,34 +38,24 @@ LARGEST_VALUE, SMALLEST_VALUE = 2.0**15, 2.0**-14
 MAX_MARGIN = 0.25
 
 
-class Sketches(NamedTuple):
-    """Half-precision ``values`` by market and day, NaN for none, in each market's own ``units``."""
+class Block(NamedTuple):
+    """Unpacked sketches by market and day, 0 where absent, and each market's ``noise`` variance."""
 
+    present: np.ndarray
     values: np.ndarray
-    units: np.ndarray
+    squares: np.ndarray
+    noise: np.ndarray
 
     @classmethod
-    def of(cls, sketches: Sequence[dict]) -> Self:
-        """Lay the results of ``sketch`` on the days that any of them has."""
-
-        def days(one: dict) -> np.ndarray:
-            bits = np.unpackbits(np.frombuffer(one["days"], np.uint8))
-            return one["first_day"] - origin + np.flatnonzero(bits)
-
-        origin = min(one["first_day"] for one in sketches)
-        end = max(one["first_day"] + 8 * len(one["days"]) for one in sketches)
-        occurs = np.zeros(end - origin, bool)
-        for one in sketches:
-            occurs[days(one)] = True
-        columns = np.cumsum(occurs) - 1
-        values = np.full((len(sketches), occurs.sum()), np.nan, np.float16)
-        for row, one in zip(values, sketches):
-            row[columns[days(one)]] = np.frombuffer(one["values"], np.float16)
-        return cls(values, np.array([one["unit"] for one in sketches]))
-
-    def take(self, places: np.ndarray) -> Self:
-        """Some of the markets."""
-        return type(self)(self.values[places], self.units[places])
+    def of(cls, sketches: Sequence[dict], days: np.ndarray) -> Self:
+        """Lay results of ``sketch`` on ascending ``days``, which include all of theirs."""
+        present, values = np.zeros((2, len(sketches), len(days)), np.float32)
+        for row, one in enumerate(sketches):
+            columns = np.searchsorted(days, _days_of(one))
+            present[row, columns] = 1
+            values[row, columns] = np.frombuffer(one["values"], np.float16)
+        noise = np.square([NOISE / one["unit"] for one in sketches]).astype(np.float32)
+        return cls(present, values, values * values, noise)
 
 
 def meetings_above(
@@ -84,7 +73,7 @@ def meetings_of_best(
 
     def best_bounds(tile: Tile) -> Columns:
         kept = int(np.clip(count, 1, len(tile.members)))
-        best = np.full((len(tile.members), kept), -np.inf)
+        best = np.full((len(tile.members), kept), -np.inf, np.float32)
         for rows, _, low, _ in _bounds_by_block(tile, min_dates):
             best[rows] = np.partition(np.hstack([best[rows], low]), -kept)[:, -kept:]
         known = np.isfinite(best)
@@ -118,7 +107,7 @@ def sketch(days: np.ndarray, returns: np.ndarray) -> dict:
     }
 
 
-def correlation_bounds(x: Sketches, y: Sketches, min_dates: int) -> tuple[np.ndarray, np.ndarray]:
+def correlation_bounds(x: Block, y: Block, min_dates: int) -> tuple[np.ndarray, np.ndarray]:
     """For each market of ``x`` and of ``y``, the least and the most that Pearson's r can be.
 
     Rounding and summing err by a share of the sum of squares. Centring can't enlarge that error,
@@ -126,22 +115,31 @@ def correlation_bounds(x: Sketches, y: Sketches, min_dates: int) -> tuple[np.nda
 
     The least is minus infinity if r may be undefined, and the most is NaN if it must be.
     """
-    has_x, has_y = (np.isfinite(side.values).astype(np.float32) for side in (x, y))
-    a, b = (np.nan_to_num(side.values.astype(np.float32)) for side in (x, y))
-    n = has_x @ has_y.T
-    sums = np.array([a @ has_y.T, has_x @ b.T])
-    squares = np.array([(a * a) @ has_y.T, has_x @ (b * b).T])
-    noise = (n - 1) * np.square(np.broadcast_arrays(NOISE / x.units[:, None], NOISE / y.units))
+    n = x.present @ y.present.T
+    sum_x, sum_y = x.values @ y.present.T, x.present @ y.values.T
+    sides = (
+        (sum_x, x.squares @ y.present.T, x.noise[:, None]),
+        (sum_y, x.present @ y.squares.T, y.noise),
+    )
+    ratios, may_vary, must_vary = np.zeros_like(n), n >= min_dates, n >= min_dates
     with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
-        centred = np.maximum(squares - sums**2 / n, 0)
-        estimate = (a @ b.T - sums.prod(axis=0) / n) / np.sqrt(centred).prod(axis=0)
-        ratios = (squares + n * SMALLEST_VALUE**2) / centred
-        margin = 2 * (HALF_ERROR + 3 * n * SINGLE_ERROR) * ratios.sum(axis=0)
-        is_tight = (n >= min_dates) & (margin < MAX_MARGIN)
-        low = np.where(is_tight & (centred >= 2 * noise).all(axis=0), estimate - margin, -np.inf)
+        estimate = x.values @ y.values.T - sum_x * sum_y / n
+        for total, squares, noise in sides:
+            centred, limit = np.maximum(squares - total**2 / n, 0), (n - 1) * noise
+            estimate /= np.sqrt(centred)
+            ratios += (squares + n * SMALLEST_VALUE**2) / centred
+            may_vary &= 2 * (squares + n * (2 * HALF_ERROR * SMALLEST_VALUE) ** 2) >= limit
+            must_vary &= centred >= 2 * limit
+        margin = 2 * (HALF_ERROR + 3 * SINGLE_ERROR * n) * ratios
+        is_tight = margin < MAX_MARGIN
+        low = np.where(is_tight & must_vary, estimate - margin, -np.inf)
         high = np.where(is_tight, estimate + margin, np.inf)
-    is_constant = 2 * (squares + n * (2 * HALF_ERROR * SMALLEST_VALUE) ** 2) < noise
-    return low, np.where((n < min_dates) | is_constant.any(axis=0), np.nan, high)
+    return low, np.where(may_vary, high, np.nan)
+
+
+def _days_of(one: dict) -> np.ndarray:
+    bits = np.unpackbits(np.frombuffer(one["days"], np.uint8))
+    return one["first_day"] + np.flatnonzero(bits.view(bool))
 
 
 def _sketched(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -162,7 +160,7 @@ def _meetings(sketches: DataFrame, keys: Sequence[str], min_dates: int) -> DataF
         parts, part_of = np.unique(tile.members["part"].to_numpy(), return_inverse=True)
         meets = np.zeros((len(floors), len(parts)), bool)
         for rows, columns, _, high in _bounds_by_block(tile, min_dates):
-            row, column = np.nonzero(high >= np.minimum.outer(floors[rows], floors[columns]))
+            row, column = np.nonzero((high >= floors[rows, None]) | (high >= floors[columns]))
             meets[rows[row], part_of[columns[column]]] = True
         market, part = np.nonzero(meets)
         return {"market_id": tile.market_ids[market], "part": parts[part]}
@@ -173,17 +171,20 @@ def _meetings(sketches: DataFrame, keys: Sequence[str], min_dates: int) -> DataF
 
 def _bounds_by_block(tile: Tile, min_dates: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Rows, columns, and their low and high bounds. Each pair comes once from either side."""
-    sketches = Sketches.of(tile.members["sketch"].to_pylist())
-    left, right = (
-        np.split(side, range(SKETCHES_PER_BLOCK, len(side), SKETCHES_PER_BLOCK))
-        for side in (tile.left, tile.right)
-    )
-    blocks = combinations_with_replacement(left, 2) if tile.is_diagonal else product(left, right)
-    for rows, columns in blocks:
-        low, high = correlation_bounds(sketches.take(rows), sketches.take(columns), min_dates)
-        if rows is columns:
-            np.fill_diagonal(low, -np.inf)
-            np.fill_diagonal(high, np.nan)
-        else:
-            yield columns, rows, low.T, high.T
-        yield rows, columns, low, high
+    sketches = tile.members["sketch"].to_pylist()
+    days = np.sort(pa.chunked_array(map(_days_of, sketches), pa.int32()).unique())
+
+    def blocks(side: np.ndarray) -> Iterator[tuple[np.ndarray, Block]]:
+        for places in np.split(side, range(SKETCHES_PER_BLOCK, len(side), SKETCHES_PER_BLOCK)):
+            yield places, Block.of([sketches[place] for place in places], days)
+
+    right = list(blocks(tile.right))
+    for number, (rows, x) in enumerate(right if tile.is_diagonal else blocks(tile.left)):
+        for columns, y in right[number if tile.is_diagonal else 0 :]:
+            low, high = correlation_bounds(x, y, min_dates)
+            if x is y:
+                np.fill_diagonal(low, -np.inf)
+                np.fill_diagonal(high, np.nan)
+            else:
+                yield columns, rows, low.T, high.T
+            yield rows, columns, low, high

@@ -14,7 +14,7 @@ BLOCS, BLOC_SIZE = 40, 3
 def sketches_of(returns):
     shuffled = [np.random.default_rng(0).permutation(np.flatnonzero(row == row)) for row in returns]
     each = [screening.sketch(days - 100, row[days]) for days, row in zip(shuffled, returns)]
-    return screening.Sketches.of(each)
+    return screening.Block.of(each, np.arange(returns.shape[1]) - 100)
 
 
 def pearson(x, y, min_dates):

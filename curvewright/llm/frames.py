@@ -1,5 +1,6 @@
 """DataFrame building blocks that the corpus operators share."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from curvewright.llm import arrays
+from curvewright.session import shuffle_partitions
 
 # A routine sees about this many bytes of input at a time, which bounds the memory of its arrays
 # and keeps them in the processor's cache. A larger row is passed whole, on its own.
@@ -20,8 +22,10 @@ SLICE_BYTES = 1 << 20
 # one.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
-# The rows of one key are spread over this many tasks: one per bit of a bigint.
-SALTS = 64
+# With a salt for every four tasks, a key that has a third of all rows is cut into pieces of about
+# one task's share. A group notes its salts as the bits of bigint masks.
+TASKS_PER_SALT = 4
+SALTS_PER_MASK = 64
 
 # Takes one Arrow array per input column, and returns equally long arrays by column name.
 Routine = Callable[..., Mapping[str, np.ndarray | pa.Array | list]]
@@ -105,23 +109,37 @@ def with_group_summary(
     partial ones, and go back to the rows by key and salt.
     """
     salted = with_salt(rows, spread_by)
-    groups = salted.groupBy(key).agg(*summary, salts_in_use()).where(having)
+    groups = salted.groupBy(key).agg(*summary, salts_in_use(salted)).where(having)
     return salted.join(per_salt(groups), [key, "salt"]).drop("salt")
 
 
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Add ``salt``, which splits the rows of a hot key by a hash of the column ``spread_by``."""
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+    """Add ``salt``, which splits the rows of a hot key by a hash of the column ``spread_by``.
+
+    The number of salts grows with the session's number of shuffle partitions.
+    """
+    masks = math.ceil(shuffle_partitions(rows.sparkSession) / (TASKS_PER_SALT * SALTS_PER_MASK))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(masks * SALTS_PER_MASK)).cast("int")
+    return rows.withColumn("salt", salt).withMetadata("salt", {"masks": masks})
 
 
-def salts_in_use() -> Column:
-    """The aggregate ``salts``: the set of a group's salts, as bits."""
-    return F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
+def salts_in_use(salted: DataFrame) -> Column:
+    """The aggregate ``salts``: the set of salts in a group of ``salted``, as an array of masks."""
+    number = F.expr(f"salt div {SALTS_PER_MASK}")
+    bit = F.expr(f"shiftleft(1L, salt % {SALTS_PER_MASK})")
+    numbers = range(salted.schema["salt"].metadata["masks"])
+    return F.array(*(F.bit_or(F.when(number == n, bit)) for n in numbers)).alias("salts")
 
 
 def per_salt(groups: DataFrame) -> DataFrame:
     """Repeat each group for each of its ``salts``, so that a small group is hardly repeated."""
-    in_use = F.filter(F.lit(list(range(SALTS))), lambda salt: F.getbit("salts", salt) == 1)
+
+    def members(mask: Column, number: Column) -> Column:
+        bits = F.filter(F.lit(list(range(SALTS_PER_MASK))), lambda bit: F.getbit(mask, bit) == 1)
+        salts = F.transform(bits, lambda bit: number * SALTS_PER_MASK + bit)
+        return F.when(mask.isNotNull(), salts).otherwise(F.array())
+
+    in_use = F.flatten(F.transform("salts", members))
     return groups.withColumn("salt", F.explode(in_use)).drop("salts")
 
 

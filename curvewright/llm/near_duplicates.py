@@ -221,7 +221,7 @@ def _remaining_tiles(members: DataFrame, part_shingles: int) -> DataFrame:
     present = salted.groupBy("bucket", F.col("part").alias("other")).agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     )
-    present = present.join(salted.groupBy("bucket").agg(frames.salts_in_use()), "bucket")
+    present = present.join(salted.groupBy("bucket").agg(frames.salts_in_use(salted)), "bucket")
     meetings = salted.join(frames.per_salt(present), ["bucket", "salt"]).where(
         (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
     )

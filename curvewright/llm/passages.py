@@ -161,7 +161,7 @@ def _with_source_bytes(runs: DataFrame, docs: DataFrame) -> DataFrame:
     place = {"offset": F.col("start") + F.col("shift"), "length": F.col("end") - F.col("start") + 2}
     salted = frames.with_salt(runs.withColumns(place), "doc_id")
     address = ["source_id", "offset", "length"]
-    wanted = as_lookup(salted.groupBy(*address).agg(frames.salts_in_use()))
+    wanted = as_lookup(salted.groupBy(*address).agg(frames.salts_in_use(salted)))
     padded = frames.utf8(F.concat(F.lit(" "), "text", F.lit(" ")))
     texts = docs.select(F.col("doc_id").alias("source_id"), padded.alias("bytes"))
     excerpt = F.col("bytes").substr(F.col("offset") + 1, F.col("length")).alias("excerpt")

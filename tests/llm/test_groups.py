@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from curvewright.llm import frames
 from curvewright.llm.groups import scratch_table, summarise_small_groups
 
 
@@ -21,6 +22,21 @@ def test_only_a_hot_key_is_salted_and_the_summaries_are_the_same(spark, capsys,
     ]
 
 
+@pytest.mark.parametrize(("tasks", "salts"), [(4, 64), (256, 64), (257, 128), (4000, 1024)])
+def test_more_tasks_split_a_hot_key_further_but_repeat_no_small_one(
+    spark, monkeypatch, tasks, salts
+):
+    monkeypatch.setattr(frames, "shuffle_partitions", lambda spark: tasks)
+    rows = spark.range(20_100).selectExpr("id", "if(id < 20000, 0, id div 2) AS key")
+    salted = frames.with_salt(rows, "id")
+    repeated = frames.per_salt(salted.groupBy("key").agg(frames.salts_in_use(salted))).collect()
+    assert sorted(repeated) == sorted(salted.select("key", "salt").distinct().collect())
+    assert sum(row.key == 0 for row in repeated) == salts
+
+    summed = frames.with_group_summary(rows, "key", "id", [F.count("*").alias("n")], F.lit(True))
+    assert sorted(summed.groupBy("n").count().collect()) == [(2, 100), (20_000, 20_000)]
+
+
 def test_a_scratch_table_removes_its_own_folder_and_no_other(spark):
     with scratch_table(spark.range(3)) as kept:
         with scratch_table(spark.range(5)) as passing:

@@ -4,9 +4,10 @@ Hand-written rules decide where they fit. Every other URL is scored by a logisti
 hashed character n-grams of its host and path (Baykan et al., 2009), so that a few labelled URLs
 carry over to hosts that no list names yet.
 
-Everything that touches a row is a built-in Spark function. Judging is one projection with no
-shuffle, so a hot host costs nothing extra. In training, Spark sums the loss and its gradient over
-all labelled rows, and the driver holds only the weights, one per hash bucket.
+Everything that touches a row is a built-in Spark function. With a short list of rules, judging is
+one projection with no shuffle, so a hot host costs nothing extra. Many rules are given as a table,
+which is joined. In training, Spark sums the loss and its gradient over all labelled rows, and only
+the weights are collected, one per hash bucket.
 """
 
 import string
@@ -20,10 +21,9 @@ from pyspark.sql import functions as F
 
 from curvewright.llm import frames
 from curvewright.llm.quasi_newton import minimise
+from curvewright.llm.rule_tables import ALLOW, BLOCK, with_fitting_rule
 from curvewright.session import checkpoint
 
-ALLOW, BLOCK = "allow", "block"
-
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 NGRAM_SIZES = (3, 4, 5)
@@ -38,6 +38,10 @@ class Rule(NamedTuple):
     path: str = ""
 
 
+# A few rules, or a table of any size with the columns of a rule.
+Rules = Iterable[Rule] | DataFrame
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """The ``weights`` of the hash buckets and the ``bias``; a positive sum speaks for blocking."""
@@ -105,7 +109,7 @@ def fit_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), threshold: float = 0.5
+    pages: DataFrame, model: UrlModel, rules: Rules = (), threshold: float = 0.5
 ) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, the model's ``score`` and the ``verdict``.
 
@@ -113,18 +117,24 @@ def judge_urls(
     block. Without a rule, a URL is blocked if its score exceeds ``threshold``. A URL of any length
     is scored whole; one that is null or has no ``://`` gets the score of the bias alone.
     """
-    rule, score = _first_fitting(rules), F.col("score")
+    located, fitting = with_host_and_path(pages), frames.unused_name(pages, "fitting")
+    if isinstance(rules, DataFrame):
+        located, rule = with_fitting_rule(located, rules, fitting), F.col(fitting)
+    else:
+        rule = _first_fitting(rules)
+    score = F.col("score")
     buckets = ngram_buckets(model.ngram_sizes, len(model.weights))
     by_model = F.when(score > threshold, BLOCK).otherwise(ALLOW)
     return (
-        _with_weight_sum(with_host_and_path(pages), "score", buckets, model.weights)
+        _with_weight_sum(located, "score", buckets, model.weights)
         .withColumns({"rule": rule["name"], "score": _sigmoid(model.bias + score)})
         .withColumn("verdict", F.coalesce(rule["verdict"], by_model))
+        .drop(fitting)
     )
 
 
 def keep_allowed(
-    pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), threshold: float = 0.5
+    pages: DataFrame, model: UrlModel, rules: Rules = (), threshold: float = 0.5
 ) -> DataFrame:
     """The unchanged rows that ``judge_urls`` allows."""
     row = frames.unused_name(pages, "row")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curvewright.llm import url_filter
+from curvewright.llm import rule_tables, url_filter
 from curvewright.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls
 from tests.llm import corpus
 from tests.support import frame
@@ -38,6 +38,10 @@ def urls(spark, *values):
     return frame(spark, "url string", [(value,) for value in values])
 
 
+def rule_table(spark, rules):
+    return frame(spark, "verdict string, host string, path string", [tuple(r) for r in rules])
+
+
 def ngrams(url):
     fields = zip(("host", "path"), re.fullmatch("https://([^/]*)(.*)", url).groups())
     marked = {field: f"^{text.lower()}$" for field, text in fields}
@@ -87,6 +91,54 @@ def test_the_longest_fitting_rule_wins_and_the_model_has_the_rest(spark):
         judge_urls(urls(spark), UNDECIDED, [Rule("deny", "test")])
 
 
+@pytest.mark.parametrize("max_bytes", [0, rule_tables.MAX_BROADCAST_BYTES])
+def test_a_table_of_rules_equals_trying_each_rule(spark, monkeypatch, capsys, max_bytes):
+    monkeypatch.setattr(rule_tables, "MAX_BROADCAST_BYTES", max_bytes)
+    rng = random.Random(3)
+
+    def address(shortest):
+        host = ".".join(rng.choices(["a", "B", "ab", ""], k=rng.randint(shortest, 4)))
+        return host, "/" + "".join(rng.choices("x/é\U0001f600", k=rng.randrange(4)))
+
+    rules = [Rule(rng.choice(["allow", "block"]), *address(2)) for _ in range(300)]
+    rules += [Rule("block", "busy.test", f"/{number}") for number in range(0, 3000, 3)]
+    addresses = [address(1) for _ in range(400)] + [("m.busy.test", f"/{n}") for n in range(200)]
+    rules.sort(key=lambda rule: (-len(rule.host + rule.path), rule.verdict == "allow", rule.host))
+    expected = []
+    for host, path in addresses:
+        on_host = (rule for rule in rules if f".{host}".lower().endswith(f".{rule.host}".lower()))
+        best = next((rule for rule in on_host if path.startswith(rule.path)), None)
+        outcome = (best.host + best.path, best.verdict) if best else (None, "allow")
+        expected.append((f"http://{host}{path}", *outcome))
+
+    judged = judge_urls(urls(spark, *(r[0] for r in expected)), UNDECIDED, rule_table(spark, rules))
+    judged.explain()
+    plan = capsys.readouterr().out
+    assert ("BroadcastHashJoin" in plan) == bool(max_bytes) and "Python" not in plan
+    assert sorted(judged.select("url", "rule", "verdict").collect()) == sorted(expected)
+    assert 100 < sum(rule is None for _, rule, _ in expected) < 500
+
+
+def test_odd_tables_of_rules(spark):
+    rules = [("block", "a.test", None)] * 2 + [("allow", "A.test", "")]
+    rules += [(None, "b.test", "/"), ("block", None, "/")]
+    table = corpus.with_awkward_columns(rule_table(spark, rules))
+    allowed = [None, "", "http://b.test/", "http://b.test/"]
+    pages = urls(spark, *allowed, "http://a.test", f"http://{'x.' * 50_000}a.test/{'y' * 50_000}")
+    pages = corpus.with_awkward_columns(pages).withColumn("fitting", F.lit(7))
+    kept = url_filter.keep_allowed(pages, UNDECIDED, table).collect()
+    assert sorted((row.url for row in kept), key=repr) == sorted(allowed, key=repr)
+
+    unruled = judge_urls(pages, UNDECIDED, rule_table(spark, []))
+    assert unruled.columns == judge_urls(pages, UNDECIDED).columns
+    rows = unruled.collect()
+    assert [(row.rule, row.fitting) for row in rows] == [(None, 7)] * 6
+    corpus.assert_awkward_columns_survive(rows)
+    assert judge_urls(urls(spark), UNDECIDED, table).collect() == []
+    with pytest.raises(ValueError, match="not deny"):
+        judge_urls(pages, UNDECIDED, rule_table(spark, [*rules, ("deny", "a.test", "")]))
+
+
 def test_scores_are_those_of_a_plain_logistic_regression(spark):
     rows, buckets = [*labelled(0, 45), ("https://\U0001f600é.test/ÜBER", 1)], 512
     pairs = frame(spark, "field string, ngram string", set().union(*(ngrams(u) for u, _ in rows)))

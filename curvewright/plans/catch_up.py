@@ -13,6 +13,7 @@ from curvewright.schema import OBSERVATION_KEY, TABLES
 from curvewright.session import checkpoint, new_folder
 from curvewright.sources.deliveries import FILE_SCHEMA, untaken
 from curvewright.sources.editions import Draft, Publication
+from curvewright.sources.folders import file_names
 
 PERIOD = "period_name"
 UNDATED, WHOLE_STORE = "undated", "all"
@@ -40,7 +41,7 @@ class MonthlyStore:
     progress take effect together, and an interrupted run is simply done again.
 
     A run opens only the new files and the months that they touch, and rewrites only the months in
-    which a record has won. The driver sees one row per month.
+    which a record has won. Only one row per month is collected.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -67,13 +68,48 @@ class MonthlyStore:
         run.facts["months"] = months
         run.publish()
 
-    def values(self) -> DataFrame:
-        """The current values with their ``record_id``. A filter on ``PERIOD`` skips folders."""
-        folders = [
-            f"{self.runs.folder('values', month['edition'])}/{PERIOD}={period}"
-            for period, month in self._months().items()
-        ]
-        return self.runs.read_folders("values", folders, VALUE_SCHEMA)
+    def last_run(self) -> int:
+        """The number of the last finished run, or 0 before the first."""
+        return self.runs.next_number() - 1
+
+    def values(self, run_no: int | None = None) -> DataFrame:
+        """The values and their ``record_id`` as a run left them, by default the last.
+
+        A filter on ``PERIOD`` skips folders.
+        """
+        return self._read_values(self._folders(run_no))
+
+    def changes(self, since_run: int, until_run: int | None = None) -> DataFrame:
+        """What a copy of the store as of ``since_run`` needs to be that of a later run.
+
+        A series and date is ``inserted`` or ``changed`` from its ``old_value``, once however many
+        runs wrote it; a value that was changed and changed back has no row. Only the months that
+        were rewritten in between are opened. Run 0 is the empty store.
+        """
+        before, after = self._folders(since_run), self._folders(until_run)
+        old = self._read_values(before - after).select(
+            *OBSERVATION_KEY, F.col("obs_value").alias("old_value"), F.lit("changed").alias("kind")
+        )
+        kind = F.ifnull("kind", F.lit("inserted")).alias("change_kind")
+        return (
+            self._read_values(after - before)
+            .join(old, list(OBSERVATION_KEY), "left")
+            .where(F.isnull("kind") | ~F.equal_null("obs_value", "old_value"))
+            .select(*OBSERVATION_KEY, kind, "old_value", "obs_value", "record_id")
+        )
+
+    def superseded_folders(self, keep_runs: int = 2) -> list[str]:
+        """The folders of values that none of the last ``keep_runs`` reads, for a retention job."""
+        if keep_runs < 1:
+            raise ValueError("At least the last run must be kept.")
+        written = {
+            f"{folder}/{name}"
+            for folder in self.runs.settled_folders("values")
+            for name in file_names(self.spark, folder)
+            if name.startswith(f"{PERIOD}=")
+        }
+        kept = range(self.last_run(), 0, -1)[:keep_runs]
+        return sorted(written.difference(*map(self._folders, kept)))
 
     def read(self, start: date, end: date, series_ids: Sequence[str] | None = None) -> DataFrame:
         """The values of an inclusive range of dates. No file of another month is opened."""
@@ -89,9 +125,19 @@ class MonthlyStore:
         """
         return self.runs.read_all("ledger", LEDGER_SCHEMA)
 
-    def _months(self) -> dict[str, dict]:
-        """For each stored month, the ``edition`` that holds it and its ``STOCKS``."""
-        return self.runs.current().facts["months"] if self.runs.names() else {}
+    def _months(self, run_no: int | None = None) -> dict[str, dict]:
+        """For each month stored after a run, the ``edition`` that holds it and its ``STOCKS``."""
+        run_no = self.last_run() if run_no is None else run_no
+        return self.runs.numbered(run_no).facts["months"] if run_no else {}
+
+    def _folders(self, run_no: int | None) -> set[str]:
+        return {
+            f"{self.runs.folder('values', month['edition'])}/{PERIOD}={period}"
+            for period, month in self._months(run_no).items()
+        }
+
+    def _read_values(self, folders: Collection[str]) -> DataFrame:
+        return self.runs.read_folders("values", sorted(folders), VALUE_SCHEMA)
 
     def _new_records(self, delivered: DataFrame) -> DataFrame:
         """Each record once, unless it came before in another file. Its copies share its period."""
@@ -152,6 +198,21 @@ def stored_lookback(
     return _caught_up(spark, data_dir, output_dir).read(lookback_start(as_of), as_of)
 
 
+def stored_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since_run: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Bring the monthly store up to date, and return the values inserted or changed since a run.
+
+    By default that is the run before this one.
+    """
+    store = _caught_up(spark, data_dir, output_dir)
+    return store.changes(store.last_run() - 1 if since_run is None else since_run)
+
+
 def _caught_up(spark: SparkSession, data_dir: str, output_dir: str | None) -> MonthlyStore:
     store = MonthlyStore(spark, f"{output_dir or new_folder(spark, 'store')}/monthly")
     store.catch_up(data_dir)

@@ -48,6 +48,24 @@ class Publication:
             raise FileNotFoundError(f"Nothing has been published at {self.location}.")
         return self.edition(names[-1])
 
+    def numbered(self, number: int) -> "Edition":
+        """The edition that was published in this place, from 1.
+
+        Raises:
+            FileNotFoundError: If there is none.
+        """
+        for name in self.names():
+            if _number(name) == number:
+                return self.edition(name)
+        raise FileNotFoundError(f"{self.location} has no edition number {number}.")
+
+    def settled_folders(self, output: str) -> list[str]:
+        """An output's folders, published or abandoned, but none that a run may yet publish."""
+        entries = file_names(self.spark, f"{self.location}/{output}")
+        names = [e.removeprefix("edition=") for e in entries if e.startswith("edition=")]
+        pending = self.next_number()
+        return [self.folder(output, name) for name in names if _number(name) < pending]
+
     def draft(self, **facts: object) -> "Draft":
         """Begin the next edition. Its random ending keeps it apart from abandoned ones."""
         return Draft(self, f"{self.next_number():010d}-{uuid.uuid4().hex[:12]}", facts)

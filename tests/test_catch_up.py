@@ -89,6 +89,32 @@ def test_a_run_that_fails_after_writing_everything_counts_for_nothing(store, del
     assert {path.parent.name for path in value_files(tmp_path) - before} == {"period_name=2024-02"}
 
 
+def test_changes_between_any_two_runs_come_from_the_rewritten_months(store, deliver, tmp_path):
+    deliveries = [
+        [(1, "a", JAN_31, 1.0), (2, "a", FEB_1, 2.0), (3, "b", FEB_1, 3.0), (4, "c", FEB_1, 4.0)],
+        [(5, "a", FEB_1, 9.0), (6, "b", FEB_1, math.nan), (7, "c", FEB_1, 4.0)],
+        [(8, "a", FEB_1, 2.0), (9, "a", MAR_1, math.inf)],
+    ]
+    for number, records in enumerate(deliveries):
+        deliver(str(number), *records)
+        store.catch_up(str(tmp_path))
+
+    spoilt = "b", FEB_1, "changed", 3.0, None, 6
+    assert sorted(store.changes(1, 2).collect()) == [("a", FEB_1, "changed", 2.0, 9.0, 5), spoilt]
+    assert sorted(store.changes(1).collect()) == [("a", MAR_1, "inserted", None, None, 9), spoilt]
+    assert [row.change_kind for row in store.changes(0).collect()] == ["inserted"] * 5
+    assert store.changes(3).collect() == []
+    assert not any("=2024-01" in path for path in store.changes(1).inputFiles())
+    assert sorted(row.record_id for row in store.values(run_no=2).collect()) == [1, 5, 6, 7]
+    with pytest.raises(FileNotFoundError, match="number 4"):
+        store.changes(4)
+
+    under_way = store.runs.draft()
+    under_way.write("values", store.values(), partition_by=["period_name"])
+    februaries = [f"{store.runs.numbered(n).folder('values')}/period_name=2024-02" for n in (1, 2)]
+    assert [store.superseded_folders(n) for n in (1, 2, 9)] == [februaries, februaries[:1], []]
+
+
 def test_a_range_opens_only_the_files_of_its_months(store, deliver, tmp_path):
     deliver("year", *((month, "a", date(2023, month, 28), float(month)) for month in range(1, 13)))
     store.catch_up(str(tmp_path))

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from curvewright.operators.audit import CountedLoad
-from curvewright.plans import daily
+from curvewright.operators.reconciliation import restatements
+from curvewright.plans import daily, sql
 from curvewright.sources.editions import Draft, Publication
 from curvewright.sources.replies import BODIES
 from curvewright.sources.tables import read_table
-from tests.support import AS_OF, day, frame, write_tables
+from tests.support import AS_OF, assert_same_rows, day, frame, run_job, run_sql, write_tables
 
 CATALOG = [("fx", 1, "fx_rate", None), ("twin", 1, "fx_rate", None), ("2y", 2, "yield_2y", None)]
 
@@ -86,6 +87,38 @@ def test_a_failed_write_publishes_nothing_and_no_edition_deletes_a_file(spark, t
     assert earlier.read("ids").collect() == [(0,)] and foreign.exists()
 
 
+def test_restated_cells_are_filled_withdrawn_or_changed_beyond_rounding(spark):
+    schema = "market_id bigint, obs_date date, rate double, regime string"
+    before = [(1, day(0), 1e9, "low"), (1, day(1), None, "low"), (1, day(2), 2.0, None)]
+    after = [(1, day(0), 1e9 + 1, "high"), (1, day(1), 0.0, "low"), (1, day(2), 2.5, None)]
+    before += [(1, day(3), 3.0, None), (2, day(0), 0.0, "low")]
+    after += [(2, day(0), 1e-9, "low"), (3, day(0), None, "low")]
+    found = restatements(frame(spark, schema, before), frame(spark, schema, after))
+    assert sorted(found.collect()) == [
+        (1, "rate", 1, 1, 1, day(1), day(3), 0.5),
+        (1, "regime", 0, 0, 1, day(0), day(0), None),
+        (3, "regime", 1, 0, 0, day(0), day(0), None),
+    ]
+
+
+def test_a_draft_shows_its_restatements_before_it_is_published(spark, tmp_path):
+    rows = [reply(1, "fx", 1, (0, "2"), (1, "4")), reply(2, "fx", 2, (1, "5"), (2, "6"))]
+    replies, catalog = frame(spark, "feed_payloads", rows), frame(spark, "series_catalog", CATALOG)
+    published = daily.run_daily(replies.where("payload_id = 1"), catalog, day(1), str(tmp_path))
+    draft = daily.draft_daily(replies, catalog, day(2), str(tmp_path), daily.DAILY_TABLES)
+    found = daily.restated_history(published, draft).collect()
+    assert ("market_data", 1, "fx_rate", 0, 0, 1, day(1), day(1), 1.0) in found
+    assert {(row.first_date, row.last_date) for row in found} == {(day(1), day(1))}
+    assert published.publication.names() == [published.name]
+
+
+def test_the_restatements_of_a_week_agree_with_their_sql(spark, data_dir):
+    expected = run_sql(sql.statement("restated_measures"), data_dir)
+    found = run_job("run_restatements", spark, data_dir).where("column_name != 'adf_stationary'")
+    assert expected.num_rows > 0
+    assert_same_rows(found, expected)
+
+
 def test_every_reply_and_element_is_counted_once(spark):
     mixed = reply(1, "fx", 0, (0, "1"), (1, "2"), (1, "3"), (2, "n/a"), (3, "NaN"), (9, "4"))
     unserved = reply(2, "fx", 0, (1, "5"), status=500), reply(3, "fx", 0)

@@ -51,11 +51,13 @@ def encode(docs: DataFrame, vocabulary_path: str, round_trip: bool = False) -> D
 
     def tokens(texts: pa.Array) -> dict:
         ids = codec().encode(Texts.of(texts))
+        # Arrow would keep the pages of its hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         result = {"ids": ids, "n_tokens": ids.value_lengths()}
         return result | {"decoded": codec().decode(ids)} if round_trip else result
 
     schema = "ids array<int>, n_tokens bigint" + (", decoded string" if round_trip else "")
-    return frames.annotate(docs, ["text"], tokens, schema, 2 * frames.SLICE_BYTES)
+    return frames.annotate(docs, ["text"], tokens, schema)
 
 
 def decode(rows: DataFrame, vocabulary_path: str) -> DataFrame:

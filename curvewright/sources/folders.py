@@ -63,6 +63,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return files.makeQualified(located).toString()
 
 
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """A regular expression for exactly the names that a Hadoop glob matches."""
+    return rf"(?s)\A(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()})\z"
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The file system that holds ``path``, and the path as that file system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

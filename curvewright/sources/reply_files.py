@@ -1,16 +1,27 @@
 """A folder of provider bodies just as they arrived, one per file."""
 
+import os
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewright.sources.folders import hadoop_path
+from curvewright.session import checkpoint, tasks_for
+from curvewright.sources.folders import glob_regex, hadoop_path
 
 ID_IN_NAME = r"(?:\A|/)(-?\d+)(?:\.[^/]*)?\z"
 FILE_SYSTEM = r"\A[^:/]+:(//[^/]*)?"
 
+ENTRY_SCHEMA = "file_name string, is_folder boolean, n_bytes bigint"
+
+# What one task reads, and how much of that it holds at a time.
+FILES_PER_TASK, BYTES_PER_TASK = 50_000, 32 * 2**20
+FILES_PER_BATCH, BYTES_PER_BATCH = 10_000, 4 * 2**20
+
 
 def read_reply_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file whose name matches ``pattern``, at any depth. No body is shuffled.
@@ -18,12 +29,84 @@ def read_reply_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     As everywhere in Spark, names that start with a dot or an underscore are hidden, so a downloader
     can use such a name until a file is complete.
 
+    A mounted folder is listed and read by the executors, each subfolder being listed by one task.
+    Any other file system goes through Spark's own reader, which keeps the listing on the driver.
+
     Returns:
         ``file_name``: The path within the folder.
         ``payload_id``: The number that the file is named by, before any extension; else null.
         ``n_bytes``: Its size.
         ``body_text``: Its content; null unless that is UTF-8.
     """
+    file_system, located = hadoop_path(spark, folder)
+    address = file_system.makeQualified(located).toUri()
+    root = address.getPath().rstrip("/")
+    if address.getScheme() == "file" and file_system.isDirectory(located):
+        files = _read_mounted(spark, root, pattern)
+    else:
+        files = _scan(spark, folder, root, pattern)
+    payload_id = F.regexp_extract("file_name", ID_IN_NAME, 1).try_cast("bigint")
+    return files.select("file_name", payload_id.alias("payload_id"), "n_bytes", "body_text")
+
+
+def _read_mounted(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    matches = F.substring_index("file_name", "/", -1).rlike(glob_regex(spark, pattern))
+    files = _walk(spark, root).where(matches)
+    n_files, n_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+    n_tasks = max(
+        tasks_for(spark, n_files, FILES_PER_TASK), tasks_for(spark, n_bytes, BYTES_PER_TASK)
+    )
+    names = files.select("file_name").repartition(n_tasks, "file_name")
+    return names.mapInArrow(partial(_contents, root), "file_name string, content binary").select(
+        "file_name",
+        F.length("content").cast("bigint").alias("n_bytes"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body_text"),
+    )
+
+
+def _walk(spark: SparkSession, root: str) -> DataFrame:
+    """The visible files under ``root``, listed one level of folders at a time."""
+    folders, levels = spark.range(1).select(F.lit("").alias("prefix")), []
+    while n_folders := folders.count():
+        n_tasks = min(n_folders, tasks_for(spark, n_folders, FILES_PER_TASK))
+        entries = folders.repartition(n_tasks).mapInArrow(partial(_entries, root), ENTRY_SCHEMA)
+        levels.append(checkpoint(entries))
+        folders = levels[-1].where("is_folder").selectExpr("file_name || '/' AS prefix")
+    return reduce(DataFrame.union, levels).where("NOT is_folder")
+
+
+def _entries(root: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (
+        {"file_name": prefix + e.name, "is_folder": e.is_dir(), "n_bytes": e.stat().st_size}
+        for batch in folders
+        for prefix in batch["prefix"].to_pylist()
+        for e in os.scandir(f"{root}/{prefix}")
+        if not _is_hidden(e.name) and (e.is_file() or e.is_dir())
+    )
+    while some := list(islice(rows, FILES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _is_hidden(name: str) -> bool:
+    """Spark's rule, which spares partition folders and also hides copies under way."""
+    return name[0] == "." or (name[0] == "_" and "=" not in name) or name.endswith("._COPYING_")
+
+
+def _contents(root: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
+    for name in (name for batch in files for name in batch["file_name"].to_pylist()):
+        with open(f"{root}/{name}", "rb", buffering=0) as file:
+            content = file.read()
+        rows.append({"file_name": name, "content": content})
+        n_bytes += len(content)
+        if n_bytes >= BYTES_PER_BATCH or len(rows) >= FILES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _scan(spark: SparkSession, folder: str, root: str, pattern: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     body = F.try_validate_utf8(F.col("content").cast("string"))
     path = F.regexp_replace("path", FILE_SYSTEM, "").alias("path")
@@ -34,10 +117,5 @@ def read_reply_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     empty = spark.createDataFrame(listing).select(path).join(filled, "path", "left_anti")
     blank = empty.withColumns({"n_bytes": F.lit(0), "body_text": F.lit("")})
 
-    file_system, located = hadoop_path(spark, folder)
-    root = file_system.makeQualified(located).toUri().getPath().rstrip("/")
     name = F.substr("path", F.lit(len(root) + 2))
-    payload_id = F.regexp_extract(name, ID_IN_NAME, 1).try_cast("bigint")
-    return filled.unionByName(blank).select(
-        name.alias("file_name"), payload_id.alias("payload_id"), "n_bytes", "body_text"
-    )
+    return filled.unionByName(blank).select(name.alias("file_name"), "n_bytes", "body_text")

@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 from curvewright.plans import sql
 from curvewright.plans.feeds import ingest_reply_files
 from curvewright.sources.editions import Publication
+from curvewright.sources.reply_files import read_reply_files
 from curvewright.sources.tables import table_path
-from tests.support import assert_same_rows, day, run_sql
+from tests.support import assert_same_rows, day, run_sql, session_with
 
 BODY = """{"observations": [
     {"d": "2024-01-02", "é": {"v": 1.50}, "B": null},
@@ -63,3 +64,23 @@ def test_the_files_give_the_raw_observations_of_their_replies(spark, odd_dir, tm
 def test_a_folder_without_matching_files_gives_empty_outputs(spark, tmp_path):
     register, published = ingest(spark, tmp_path, {"notes.txt": b"x"}, pattern="*.json")
     assert register == [] and all(published.read(name).isEmpty() for name in published.outputs)
+
+
+def test_many_small_files_share_tasks_and_the_driver_lists_none(spark, tmp_path):
+    for number in range(600):
+        (tmp_path / f"{number}.json").write_text("{}")
+    files = read_reply_files(spark, str(tmp_path))
+    assert sorted(row.payload_id for row in files.collect()) == list(range(600))
+    assert files.inputFiles() == []
+    assert files.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_mounted_folder_reads_as_it_does_through_another_file_system(spark, tmp_path):
+    visible = ["1.json", "a/b c/2.txt", "_day=1/3.json"]
+    for size, name in enumerate([*visible, "_x/4.json", ".5.json", "6.csv", "7.json.bak"]):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(BODY[:size])
+    mounted = read_reply_files(spark, str(tmp_path), "*.{json,txt}")
+    assert {row.file_name for row in mounted.collect()} == set(visible)
+    with session_with(spark, {"fs.viewfs.mounttable.bodies.link./in": tmp_path.as_uri()}):
+        assert_same_rows(mounted, read_reply_files(spark, "viewfs://bodies/in", "*.{json,txt}"))

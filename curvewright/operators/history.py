@@ -70,7 +70,8 @@ def past_reports(records: DataFrame, catalog: DataFrame, as_of_dates: Sequence[d
     """The ``summary_reports`` of a run on each date, from the records received by that day.
 
     A record is shuffled once, with the first run that knew it. Only within its market's task is it
-    repeated for the later runs, so more dates add no shuffle.
+    repeated for the later runs, so more dates add no shuffle. The six series are laid side by side
+    before that, and are repeated as one row.
     """
     runs = F.array(*map(F.lit, sorted(set(as_of_dates))))
     first_run = F.get(F.filter(runs, lambda run: F.col("received_at").cast("date") <= run), 0)
@@ -84,12 +85,15 @@ def past_reports(records: DataFrame, catalog: DataFrame, as_of_dates: Sequence[d
         .groupBy(*OBSERVATION_KEY, first_run.alias("first_run"))
         .agg(F.max_by("obs_value", "record_id").alias("obs_value"), F.max("record_id").alias("id"))
     )
-    cells = (
-        finite(F.max_by("obs_value", F.when(F.col("series_name") == name, F.col("id")))).alias(name)
-        for name in SERIES
-    )
+    ids = {name: F.when(F.col("series_name") == name, F.col("id")) for name in SERIES}
+    cells = (finite(F.max_by(name, f"{name}_id")).alias(name) for name in SERIES)
     panels = (
         BY_MARKET.colocate(label_series(changes, catalog, *SERIES))
+        .groupBy(*BY_MARKET.row_key, "first_run")
+        .agg(
+            *(F.max_by("obs_value", ids[name]).alias(name) for name in SERIES),
+            *(F.max(ids[name]).alias(f"{name}_id") for name in SERIES),
+        )
         .withColumn("as_of_date", F.explode(F.filter(runs, sees_date)))
         .groupBy(*BY_RUN_AND_MARKET.row_key)
         .agg(*cells)

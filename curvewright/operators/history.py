@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import NOISE, finite, is_finite, zscore
+from curvewright.operators.blocks import IS_CUT
 from curvewright.operators.long_series import Fold, LongSeries
 from curvewright.operators.observations import (
     LOOKBACK_DAYS,
@@ -20,7 +21,6 @@ from curvewright.operators.report import latest_measures, summary_reports
 from curvewright.operators.rolling import with_rolling_stats
 from curvewright.operators.timeline import BY_MARKET, BY_SERIES, Timeline
 from curvewright.schema import OBSERVATION_KEY, SERIES
-from curvewright.session import checkpoint
 
 # A z-score must pass its threshold by this much, so that rounding decides no flag.
 THRESHOLD_MARGIN = 1e-6
@@ -32,19 +32,40 @@ def vintages(records: DataFrame) -> DataFrame:
     """One row per run of equal values among the records of a series and date, in id order.
 
     A version is valid from the receipt of its first record to that of the next version's. A date
-    that is polled all day has no bound on its records, so they are handled as a long series.
+    that is polled all day has no bound on its records, so they are handled as a long series. All
+    other dates are finished in the task that sorts them, and their records are shuffled only once.
+    ``records`` is counted and sampled first, so it should be cheap to read.
     """
+    cleaned = usable_records(records).withColumn("obs_value", finite("obs_value"))
+    dates = LongSeries.of(cleaned, OBSERVATION_KEY, ["record_id"])
+    short, long = (
+        dates.where(is_chosen).trailing(1, _mark_changes) for is_chosen in (~F.col(IS_CUT), IS_CUT)
+    )
+    return _versions_in_place(short).unionByName(_versions_across_blocks(long))
+
+
+def _mark_changes(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    repeats = timeline.lag("obs_value").eqNullSafe(F.col("obs_value"))
+    return rows.withColumn("opens", timeline.lag("record_id").isNull() | ~repeats)
+
+
+def _versions_in_place(dates: LongSeries) -> DataFrame:
+    timeline = dates.timeline
+    places = {"place": timeline.row_number(), "end": F.count("*").over(timeline.whole) + 1}
+    openers = dates.rows.withColumns(places).where("opens")
+    return openers.select(
+        *OBSERVATION_KEY,
+        timeline.row_number().alias("version_no"),
+        "obs_value",
+        (F.coalesce(timeline.lead("place"), "end") - F.col("place")).alias("n_records"),
+        "record_id",
+        F.col("received_at").alias("valid_from"),
+        timeline.lead("received_at").alias("valid_to"),
+    )
 
-    def mark_changes(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        repeats = timeline.lag("obs_value").eqNullSafe(F.col("obs_value"))
-        return rows.withColumn("opens", timeline.lag("record_id").isNull() | ~repeats)
 
-    cleaned = checkpoint(usable_records(records).withColumn("obs_value", finite("obs_value")))
-    numbered = (
-        LongSeries.of(cleaned, OBSERVATION_KEY, ["record_id"])
-        .trailing(1, mark_changes)
-        .fold(own_version=Fold(F.sum, F.col("opens").cast("bigint")))
-    )
+def _versions_across_blocks(dates: LongSeries) -> DataFrame:
+    numbered = dates.fold(own_version=Fold(F.sum, F.col("opens").cast("bigint")))
     # A record that opens a version also reports to the version that it closes.
     own, opens = F.col("own_version"), F.col("opens")
     reported_to = F.array_compact(F.array(own, F.when(opens & (own > 1), own - 1)))

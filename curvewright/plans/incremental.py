@@ -16,7 +16,7 @@ from curvewright.operators.report import REPORT_SCHEMA
 from curvewright.operators.timeline import BY_MARKET
 from curvewright.plans.inputs import START, or_today, read_catalog, read_current_values
 from curvewright.schema import OBSERVATION_KEY, PANEL_KEY, SERIES, TABLES
-from curvewright.session import cached, new_folder
+from curvewright.session import ROWS_PER_TASK, cached, checkpoint, new_folder, tasks_for
 from curvewright.sources.deliveries import taking_new_rows
 from curvewright.sources.stored import VERSION, BatchLog, KeyedTable
 from curvewright.sources.tables import read_replies, read_table
@@ -97,17 +97,26 @@ class VintageStore:
 
     def merge(self, records: DataFrame) -> None:
         """Take in records of any ids and dates. Merging them again writes no row."""
-        with cached(usable_records(records).distinct()) as news:
-            # The calendar bounds this list.
-            dates = news.select(F.col("obs_date").cast("string")).distinct().collect()
-            if not dates:
-                return
-            on_dates = f"obs_date IN ({', '.join(f'DATE {day!r}' for (day,) in dates)})"
-            known = self.records.read().where(on_dates)
-            self.records.upsert(news.join(known, self.records.keys, "left_anti"))
+        news = usable_records(records)
+        by_date = news.groupBy("obs_date").count()
+        # The calendar bounds this list.
+        sizes = dict(by_date.select(F.col("obs_date").cast("string"), "count").collect())
+        if not sizes:
+            return
+        on_dates = f"obs_date IN ({', '.join(f'DATE {day!r}' for day in sizes)})"
+        had_records, keys = self.records.exists(), self.records.keys
+        unknown = news.join(self.records.read().where(on_dates), keys, "left_anti")
+        # The shuffle that sorts the table's files also brings copies together.
+        n_tasks = tasks_for(records.sparkSession, sum(sizes.values()), ROWS_PER_TASK)
+        self.records.upsert(unknown.repartitionByRange(n_tasks, *keys).distinct())
+
+        rivals = self.records.read().where(on_dates)
+        if had_records:
             touched = news.select(*OBSERVATION_KEY).distinct()
-            rivals = self.records.read().where(on_dates).join(touched, OBSERVATION_KEY, "left_semi")
-            self.table.upsert(vintages(rivals).subtract(self.table.read().where(on_dates)))
+            rivals = checkpoint(rivals.join(touched, OBSERVATION_KEY, "left_semi"))
+        new, old = vintages(rivals), self.table.read().where(on_dates)
+        is_same = [new[name].eqNullSafe(old[name]) for name in new.columns]
+        self.table.upsert(new.join(old, is_same, "left_anti"))
 
 
 class ReportHistory:

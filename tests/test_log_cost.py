@@ -17,3 +17,21 @@ def test_a_backfill_lays_series_side_by_side_before_it_repeats_them(spark, odd_d
     records = tables.read_table(spark, odd_dir, "observations")
     plan = plan_of(history.past_reports(records, read_catalog(spark, odd_dir), [day(9), day(99)]))
     assert "HashAggregate" in plan[plan.index("Generate") : plan.index("Exchange")]
+
+
+def test_a_first_history_shuffles_its_records_twice_and_its_versions_once(
+    spark, tmp_path, monkeypatch
+):
+    def note_shuffles(rows):
+        shuffles.append(plan_of(rows).count("Exchange"))
+        return writer(rows)
+
+    shuffles, writer = [], stored.marking_writer
+    monkeypatch.setattr(stored, "marking_writer", note_shuffles)
+    records = [(number, "a", day(0), number // 2 * 1.0, at(number)) for number in range(3)]
+    data = write_tables(tmp_path, observations=records * 2)
+    assert sorted(run_job("observation_vintages", spark, data, build_before=None).collect()) == [
+        ("a", day(0), 1, 0.0, 2, 0, at(0), at(2)),
+        ("a", day(0), 2, 1.0, 1, 2, at(2), None),
+    ]
+    assert shuffles[:2] == [1, 2]

@@ -87,20 +87,32 @@ def business_calendar(records: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def dataset_profile(values: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The size and date range of each catalogued series, and the shape of its market's panel."""
-    extents = values.groupBy("series_id").agg(
+    """The size and date range of each catalogued series, and the shape of its market's panel.
+
+    A series' dates are kept as bits, 64 days to a row. A market's dates are the union of those, so
+    no task has to hold a key for every market and date.
+    """
+    day = F.unix_date("obs_date")
+    spans = values.groupBy("series_id", F.shiftright(day, 6).alias("span")).agg(
         F.count("*").alias("n_obs"),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
+        F.bit_or(F.expr("shiftleft(1L, unix_date(obs_date) & 63)")).alias("days"),
+    )
+    extents = spans.groupBy("series_id").agg(
+        F.sum("n_obs").alias("n_obs"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
     series = catalog.select(*CATALOG_COLUMNS).join(extents, "series_id", "left")
+    n_series = F.count_distinct(F.when(F.isnotnull("n_obs"), F.col("series_id")))
     shapes = (
-        label_series(values, catalog)
+        label_series(spans, catalog)
+        .groupBy("market_id", "span")
+        .agg(F.bit_count(F.bit_or("days")).alias("n_rows"))
         .groupBy("market_id")
-        .agg(
-            F.count_distinct("obs_date").alias("n_rows"),
-            F.count_distinct("series_id").alias("n_series"),
-        )
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .join(series.groupBy("market_id").agg(n_series.alias("n_series")), "market_id")
     )
     return (
         series.join(shapes, "market_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curvewright.operators import observations, panel
 from curvewright.plans.inputs import START, or_today, read_catalog, read_current_values
 from curvewright.schema import OBSERVATION_KEY
-from curvewright.sources.tables import read_table
+from curvewright.sources.tables import read_table, spread_records
 
 
 def dedupe_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def business_calendar(
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and date ranges per catalogued series, with the shape of its market's panel."""
-    values = read_current_values(spark, data_dir)
+    records = spread_records(read_table(spark, data_dir, "observations"))
+    values = observations.current_values(records)
     return observations.dataset_profile(values, read_catalog(spark, data_dir))
 
 

@@ -10,12 +10,12 @@ from curvewright.functions.numeric import finite
 from curvewright.operators.observations import lookback_start, of_series, usable_records, within
 from curvewright.plans.inputs import START, or_today
 from curvewright.schema import OBSERVATION_KEY, TABLES
-from curvewright.session import checkpoint, new_folder
+from curvewright.session import ROWS_PER_TASK, checkpoint, new_folder, tasks_for
 from curvewright.sources.deliveries import FILE_SCHEMA, untaken
 from curvewright.sources.editions import Draft, Publication
 from curvewright.sources.folders import file_names
 
-PERIOD = "period_name"
+PERIOD, MONTH = "period_name", "month"
 UNDATED, WHOLE_STORE = "undated", "all"
 
 # What a run did to a period, and how the period stood afterwards.
@@ -141,12 +141,15 @@ class MonthlyStore:
 
     def _new_records(self, delivered: DataFrame) -> DataFrame:
         """Each record once, unless it came before in another file. Its copies share its period."""
-        records = delivered.withColumn(PERIOD, _period(F.col("obs_date")))
-        periods = [row[PERIOD] for row in records.select(PERIOD).distinct().collect()]
-        known = self.runs.read_all("records", RECORD_SCHEMA).where(F.col(PERIOD).isin(periods))
-        new = records.join(known.select("record_id"), "record_id", "left_anti").distinct()
-        # This makes few files of a small month, and splits a large one between tasks.
-        return new.hint("rebalance", PERIOD)
+        period = _period(F.col("obs_date"))
+        by_date = delivered.groupBy("obs_date").count()
+        sizes = dict(by_date.groupBy(period).agg(F.sum("count")).collect())
+        known = self.runs.read_all("records", RECORD_SCHEMA).where(F.col(PERIOD).isin(list(sizes)))
+        new = delivered.join(known.select("record_id"), "record_id", "left_anti")
+        # One shuffle brings copies together, makes few files of a small month and splits a large.
+        order = (*OBSERVATION_KEY, "record_id")
+        once = _in_ranges(new, sum(sizes.values()), *order).distinct().drop(MONTH)
+        return once.withColumn(PERIOD, period).sortWithinPartitions(PERIOD, *order)
 
     def _merge(self, run: Draft) -> dict[str, dict]:
         """Write the months that the run's records change, and return the figures of each period."""
@@ -159,14 +162,17 @@ class MonthlyStore:
         figures = {row[PERIOD]: nothing | row.asDict() for row in intake.collect()}
 
         stored = self.values().where(F.col(PERIOD).isin(list(figures)))
-        merged = checkpoint(_winners(stored, records))
+        n_rows = sum(row["n_taken"] for row in figures.values())
+        n_rows += sum(row["n_stored"] for name, row in self._months().items() if name in figures)
+        merged = checkpoint(_winners(stored, records, n_rows))
         for row in _changes(merged).collect():
             figures[row[PERIOD]] |= row.asDict()
         changed = [period for period, row in figures.items() if row["n_won"]]
         if changed:
             values = merged.where(F.col(PERIOD).isin(changed)).select(stored.columns)
             # In this order, the statistics of files let a read of some series skip most of them.
-            run.write("values", values.orderBy(PERIOD, *OBSERVATION_KEY), partition_by=[PERIOD])
+            in_order = values.sortWithinPartitions(PERIOD, *OBSERVATION_KEY)
+            run.write("values", in_order, partition_by=[PERIOD])
         return figures
 
 
@@ -223,16 +229,29 @@ def _period(day: Column) -> Column:
     return F.ifnull(F.substring_index(day.cast("string"), "-", 2), F.lit(UNDATED))
 
 
-def _winners(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The last write of each series and date, beside the ``old_id`` and ``old_value`` stored."""
+def _in_ranges(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Add the ``MONTH``, and give each task an equal range of the months and ``keys``."""
+    dated = rows.withColumn(MONTH, F.trunc("obs_date", "month"))
+    n_tasks = tasks_for(rows.sparkSession, n_rows, ROWS_PER_TASK)
+    return dated.repartitionByRange(n_tasks, MONTH, *keys)
+
+
+def _winners(stored: DataFrame, records: DataFrame, n_rows: int) -> DataFrame:
+    """The last write of each series and date, beside the ``old_id`` and ``old_value`` stored.
+
+    They are found in the tasks that will write them, so they need no second shuffle.
+    """
     old = stored.withColumns({"old_id": F.col("record_id"), "old_value": F.col("obs_value")})
+    rivals = old.unionByName(usable_records(records), allowMissingColumns=True)
     return (
-        old.unionByName(usable_records(records), allowMissingColumns=True)
-        .groupBy(PERIOD, *OBSERVATION_KEY)
+        _in_ranges(rivals.drop(PERIOD, "received_at"), n_rows, *OBSERVATION_KEY)
+        .groupBy(MONTH, *OBSERVATION_KEY)
         .agg(
             finite(F.max_by("obs_value", "record_id")).alias("obs_value"),
             *(F.max(name).alias(name) for name in ("record_id", "old_id", "old_value")),
         )
+        .withColumn(PERIOD, _period(F.col(MONTH)))
+        .drop(MONTH)
     )
 
 

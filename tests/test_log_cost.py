@@ -35,3 +35,20 @@ def test_a_first_history_shuffles_its_records_twice_and_its_versions_once(
         ("a", day(0), 2, 1.0, 1, 2, at(2), None),
     ]
     assert shuffles[:2] == [1, 2]
+
+
+MONTHLY_JOBS = [
+    "stored_changes",
+]
+
+
+@pytest.mark.parametrize("name", MONTHLY_JOBS)
+def test_the_monthly_store_needs_no_shuffle_just_for_its_files(spark, odd_dir, monkeypatch, name):
+    def note_shuffles(draft, output, rows, **options):
+        shuffles[output] = plan_of(rows).count("Exchange")
+        write(draft, output, rows, **options)
+
+    shuffles, write = {}, Draft.write
+    monkeypatch.setattr(Draft, "write", note_shuffles)
+    run_job(name, spark, odd_dir)
+    assert (shuffles["records"], shuffles["values"]) == (1, 0)

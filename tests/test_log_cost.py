@@ -40,6 +40,7 @@ def test_a_first_history_shuffles_its_records_twice_and_its_versions_once(
 MONTHLY_JOBS = [
     "stored_changes",
     "catch_up_load",
+    "stored_lookback",
 ]
 
 

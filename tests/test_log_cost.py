@@ -41,6 +41,7 @@ MONTHLY_JOBS = [
     "stored_changes",
     "catch_up_load",
     "stored_lookback",
+    "stored_series_range",
 ]
 
 

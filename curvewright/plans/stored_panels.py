@@ -21,6 +21,7 @@ from curvewright.plans.inputs import (
 from curvewright.schema import PANEL_KEY, SPREAD_LEGS
 from curvewright.session import cached, new_folder, shuffle_partitions
 from curvewright.sources.editions import Edition, Publication
+from curvewright.sources.tables import read_table, record_tasks, reply_tasks
 
 
 def store_by_market(
@@ -48,11 +49,19 @@ def reconcile_panels(
     buckets: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the record log's and the provider's panels, and list where they disagree."""
+    """Store the record log's and the provider's panels, and list where they disagree.
+
+    A task compares a whole bucket, so by default their number grows with the larger input.
+    """
     end, location = or_today(end), f"{output_dir or new_folder(spark, 'store')}/panels"
+    buckets = buckets or max(
+        shuffle_partitions(spark),
+        record_tasks(read_table(spark, data_dir, "observations")),
+        reply_tasks(read_table(spark, data_dir, "feed_payloads")),
+    )
     logged = within(read_current_values(spark, data_dir), start, end)
-    log = align_panel(logged, read_catalog(spark, data_dir), "record_id")
-    provider = read_feed_panel(spark, data_dir, start, end)
+    log = align_panel(logged, read_catalog(spark, data_dir), "record_id", buckets)
+    provider = read_feed_panel(spark, data_dir, start, end, buckets)
     store_by_market(spark, location, buckets, log=log, provider=provider)
     return stored_breaks(spark, location)
 

@@ -43,14 +43,14 @@ class ObservationStore:
     def merge(self, load: DataFrame) -> None:
         """Insert or update the rows of ``load``. A null there replaces a stored value too."""
         version = max(self.table.version(), self.loads.version()) + 1
-        stored = self.table.read().select(
-            *OBSERVATION_KEY, F.col("obs_value").alias("previous_value"), F.lit(True).alias("found")
-        )
+        previous = F.col("obs_value").alias("previous_value"), F.lit(True).alias("found")
         is_new = F.isnull("found")
         change_kind = F.when(is_new, "inserted").otherwise("updated").alias("change_kind")
         with cached(load.select(*OBSERVATION_KEY, "obs_value")) as values:
             dates = values.groupBy("series_id").agg(F.collect_list("obs_date").alias("dates"))
             self.loads.upsert(dates, version)
+            table = self.table.read_with_version(n_tasks=self._tasks(values.count()))
+            stored = table.select(*OBSERVATION_KEY, *previous)
             changes = (
                 values.join(stored.hint("merge"), OBSERVATION_KEY, "left")
                 .where(is_new | ~F.equal_null("obs_value", "previous_value"))
@@ -60,20 +60,24 @@ class ObservationStore:
 
     def read(self) -> DataFrame:
         """The table, in which a row that the last load lacked is ``kept``."""
-        version = self.table.version()
+        version, n_tasks = self.table.version(), self._tasks()
         is_older = F.col(VERSION) < version
-        loaded = self.loads.read_with_version(before=version + 1).where(~is_older)
+        loaded = self.loads.read_with_version(version + 1, n_tasks).where(~is_older)
         keys = loaded.select("series_id", F.explode("dates").alias("obs_date"))
         untouched = F.when(F.col("was_loaded"), "unchanged").otherwise("kept")
         previous_value = F.when(is_older, F.col("obs_value")).otherwise(F.col("previous_value"))
         change_kind = F.when(is_older, untouched).otherwise(F.col("change_kind"))
         return (
-            self.table.read_with_version(before=version + 1)
+            self.table.read_with_version(version + 1, n_tasks)
             .join(keys.withColumn("was_loaded", F.lit(True)).hint("merge"), OBSERVATION_KEY, "left")
             .withColumns({"previous_value": previous_value, "change_kind": change_kind})
             .drop(VERSION, "was_loaded")
         )
 
+    def _tasks(self, n_loaded: int = 0) -> int:
+        """Enough tasks to join the table with a load. Spark deals the load as the table is."""
+        return tasks_for(self.table.spark, max(self.table.count_stored(), n_loaded), ROWS_PER_TASK)
+
 
 class VintageStore:
     """Every value that each series and date has held, and from when to when.

@@ -152,13 +152,26 @@ class KeyedTable(_NumberedFolders):
         """The current rows, or the rows as they stood before the upsert numbered ``before``."""
         return self.read_with_version(before).drop(VERSION)
 
-    def read_with_version(self, before: int | None = None) -> DataFrame:
-        """As ``read``, with the ``version`` of the upsert that last touched each row."""
+    def count_stored(self) -> int:
+        """How many rows a read has to go through: the current ones and those they lie over."""
+        return self._read_versions(self._live_folders()).count()
+
+    def read_with_version(self, before: int | None = None, n_tasks: int | None = None) -> DataFrame:
+        """As ``read``, with the ``version`` of the upsert that last touched each row.
+
+        With ``n_tasks`` the rows are first dealt by key. That one shuffle then serves to lay the
+        deltas over them, and for a join on the keys afterwards.
+        """
+
+        def dealt(chosen: Sequence[_Folder]) -> DataFrame:
+            rows = self._read_versions(chosen)
+            return rows.repartition(n_tasks, *self.keys) if n_tasks and chosen else rows
+
         folders, keys = self._live_folders(before), list(self.keys)
-        base, deltas = self._read_versions(folders[:1]), folders[1:]
+        base, deltas = dealt(folders[:1]), folders[1:]
         if not deltas:
             return base
-        changes = self._read_versions(deltas)
+        changes = dealt(deltas)
         changed_keys = broadcast_if_small(changes.select(*keys))
         if self.merge:
             changes = changes.unionByName(base.join(changed_keys, keys, "left_semi"))

@@ -47,3 +47,17 @@ def test_a_value_at_exactly_four_deviations_is_not_counted(spark):
     panel = panel_of(spark, policy_rate=[*steady, 5.75], fx_rate=[*steady, 5.74])
     counts = quality.fill_and_count(panel).select(F.inline("counts")).collect()
     assert {row.series_name: row.outliers for row in counts if row.outliers} == {"fx_rate": 1}
+
+
+def test_the_report_and_the_alerts_share_one_scan_of_the_measures(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    def note_source(draft, output, rows, *arguments):
+        sources.append(rows._jdf.queryExecution().optimizedPlan().collectLeaves().head())
+
+    sources, outputs = [], ["summary_report", "quality_alerts"]
+    monkeypatch.setattr(daily.Draft, "write", note_source)
+    replies, catalog = read_replies(spark, odd_dir), read_catalog(spark, odd_dir)
+    daily.draft_daily(replies, catalog, AS_OF, str(tmp_path), outputs)
+    assert [source.nodeName() for source in sources] == ["InMemoryRelation"] * 2
+    assert sources[0].cacheBuilder() == sources[1].cacheBuilder()

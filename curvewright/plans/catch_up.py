@@ -7,21 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewright.functions.numeric import finite
-from curvewright.operators.observations import lookback_start, of_series, usable_records, within
+from curvewright.operators.observations import lookback_start, of_series, within
+from curvewright.operators.timeline import Timeline
 from curvewright.plans.inputs import START, or_today
 from curvewright.schema import OBSERVATION_KEY, TABLES
-from curvewright.session import ROWS_PER_TASK, checkpoint, new_folder, tasks_for
+from curvewright.session import ROWS_PER_TASK, checkpoint, new_folder, small_splits, tasks_for
 from curvewright.sources.deliveries import FILE_SCHEMA, untaken
 from curvewright.sources.editions import Draft, Publication
 from curvewright.sources.folders import file_names
 
-PERIOD, MONTH = "period_name", "month"
+PERIOD, MONTH, LATEST = "period_name", "month", "is_latest"
 UNDATED, WHOLE_STORE = "undated", "all"
 
 # What a run did to a period, and how the period stood afterwards.
 FLOWS = ("n_taken", "n_rejected", "n_inserted", "n_changed")
 STOCKS = ("n_stored", "value_sum")
 
+BY_PERIOD = {"partition_by": [PERIOD], "compression": "zstd"}
+
 RECORD_SCHEMA = f"{TABLES['observations']}, {PERIOD} string"
 VALUE_SCHEMA = (
     f"series_id string, obs_date date, obs_value double, record_id bigint, {PERIOD} string"
@@ -41,7 +44,8 @@ class MonthlyStore:
     progress take effect together, and an interrupted run is simply done again.
 
     A run opens only the new files and the months that they touch, and rewrites only the months in
-    which a record has won. Only one row per month is collected.
+    which a record has won. It shuffles its records once, and again only those that have to meet the
+    values of a stored month. Only one row per month is collected.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -53,7 +57,7 @@ class MonthlyStore:
         taken = self.runs.read_all("files", FILE_SCHEMA)
         delivery = untaken(self.spark, data_dir, "observations", taken)
         run.write("files", delivery.files)
-        run.write("records", self._new_records(delivery.rows), partition_by=[PERIOD])
+        run.write("records", self._new_records(delivery.rows), **BY_PERIOD)
         figures = self._merge(run)
 
         for period, row in figures.items():
@@ -146,35 +150,48 @@ class MonthlyStore:
         sizes = dict(by_date.groupBy(period).agg(F.sum("count")).collect())
         known = self.runs.read_all("records", RECORD_SCHEMA).where(F.col(PERIOD).isin(list(sizes)))
         new = delivered.join(known.select("record_id"), "record_id", "left_anti")
-        # One shuffle brings copies together, makes few files of a small month and splits a large.
-        order = (*OBSERVATION_KEY, "record_id")
-        once = _in_ranges(new, sum(sizes.values()), *order).distinct().drop(MONTH)
-        return once.withColumn(PERIOD, period).sortWithinPartitions(PERIOD, *order)
+        return _marked_once(new, sum(sizes.values()))
 
     def _merge(self, run: Draft) -> dict[str, dict]:
         """Write the months that the run's records change, and return the figures of each period."""
         records = run.read("records")
         intake = records.groupBy(PERIOD).agg(
             F.count("*").alias("n_taken"),
-            F.count_if(F.isnull("obs_date") | F.isnull("obs_value")).alias("n_rejected"),
+            F.count_if(_is_rejected()).alias("n_rejected"),
         )
         nothing = dict.fromkeys((*FLOWS, *STOCKS, "n_won"), 0)
         figures = {row[PERIOD]: nothing | row.asDict() for row in intake.collect()}
 
-        stored = self.values().where(F.col(PERIOD).isin(list(figures)))
-        n_rows = sum(row["n_taken"] for row in figures.values())
-        n_rows += sum(row["n_stored"] for name, row in self._months().items() if name in figures)
-        merged = checkpoint(_winners(stored, records, n_rows))
+        merged = self._beside_stored(records.where(LATEST), figures)
         for row in _changes(merged).collect():
             figures[row[PERIOD]] |= row.asDict()
         changed = [period for period, row in figures.items() if row["n_won"]]
         if changed:
-            values = merged.where(F.col(PERIOD).isin(changed)).select(stored.columns)
+            values = merged.where(F.col(PERIOD).isin(changed)).drop("old_id", "old_value")
             # In this order, the statistics of files let a read of some series skip most of them.
             in_order = values.sortWithinPartitions(PERIOD, *OBSERVATION_KEY)
-            run.write("values", in_order, partition_by=[PERIOD])
+            with small_splits(self.spark):
+                run.write("values", in_order, **BY_PERIOD)
         return figures
 
+    def _beside_stored(self, latest: DataFrame, figures: dict[str, dict]) -> DataFrame:
+        """The ``_winners`` of a run's periods. In a new month, its latest records are just that."""
+        held = {name: month for name, month in self._months().items() if name in figures}
+        is_held = F.col(PERIOD).isin(list(held))
+        latest = latest.select(*OBSERVATION_KEY, "obs_value", "record_id", PERIOD)
+        unopposed = latest.where(~is_held).withColumns(
+            {
+                "obs_value": finite("obs_value"),
+                "old_id": F.lit(None).cast("bigint"),
+                "old_value": F.lit(None).cast("double"),
+            }
+        )
+        if not held:
+            return unopposed
+        n_rows = sum(month["n_stored"] + figures[name]["n_taken"] for name, month in held.items())
+        contested = _winners(self.values().where(is_held), latest.where(is_held), n_rows)
+        return unopposed.unionByName(checkpoint(contested))
+
 
 def catch_up_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -229,26 +246,57 @@ def _period(day: Column) -> Column:
     return F.ifnull(F.substring_index(day.cast("string"), "-", 2), F.lit(UNDATED))
 
 
-def _in_ranges(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
-    """Add the ``MONTH``, and give each task an equal range of the months and ``keys``."""
-    dated = rows.withColumn(MONTH, F.trunc("obs_date", "month"))
+def _is_rejected() -> Column:
+    return F.isnull("obs_date") | F.isnull("obs_value")
+
+
+def _in_ranges(rows: DataFrame, n_rows: int, **more_keys: Column) -> DataFrame:
+    """Give each task an equal range of the months, series, dates and ``more_keys``.
+
+    The ``MONTH`` and those keys become columns only afterwards, so the shuffle doesn't carry them.
+    """
+    month = F.trunc("obs_date", "month")
     n_tasks = tasks_for(rows.sparkSession, n_rows, ROWS_PER_TASK)
-    return dated.repartitionByRange(n_tasks, MONTH, *keys)
+    ranges = rows.repartitionByRange(n_tasks, month, *OBSERVATION_KEY, *more_keys.values())
+    return ranges.withColumns({MONTH: month, **more_keys})
+
+
+def _marked_once(records: DataFrame, n_rows: int) -> DataFrame:
+    """Drop copies, add the ``PERIOD``, and mark the ``LATEST`` write of each series and date.
+
+    The one shuffle and sort for that also make few files of a small month and split a large one.
+    """
+    # A rejected record has no rivals, so a flood of them can be spread by id.
+    rejected_id = F.when(_is_rejected(), F.col("record_id"))
+    keys = (PERIOD, *OBSERVATION_KEY, MONTH, "rejected_id")
+    writes = Timeline(keys, "record_id", ("obs_value", "received_at"))
+    write = F.struct(*writes.ordering)
+    return (
+        _in_ranges(records, n_rows, rejected_id=rejected_id)
+        .withColumn(PERIOD, _period(F.col(MONTH)))
+        .withColumn("next_write", writes.lead(write))
+        .where(~F.equal_null(write, "next_write"))
+        .select(*records.columns, PERIOD, (F.isnull("next_write") & ~_is_rejected()).alias(LATEST))
+        # Copies may differ in the sign of a zero, so none is stored.
+        .withColumn("obs_value", F.col("obs_value") + 0.0)
+        .sortWithinPartitions(PERIOD, *OBSERVATION_KEY)
+    )
 
 
-def _winners(stored: DataFrame, records: DataFrame, n_rows: int) -> DataFrame:
+def _winners(stored: DataFrame, latest: DataFrame, n_rows: int) -> DataFrame:
     """The last write of each series and date, beside the ``old_id`` and ``old_value`` stored.
 
     They are found in the tasks that will write them, so they need no second shuffle.
     """
-    old = stored.withColumns({"old_id": F.col("record_id"), "old_value": F.col("obs_value")})
-    rivals = old.unionByName(usable_records(records), allowMissingColumns=True)
+    old = stored.withColumn("is_old", F.lit(True))
     return (
-        _in_ranges(rivals.drop(PERIOD, "received_at"), n_rows, *OBSERVATION_KEY)
+        _in_ranges(old.unionByName(latest, allowMissingColumns=True).drop(PERIOD), n_rows)
         .groupBy(MONTH, *OBSERVATION_KEY)
         .agg(
             finite(F.max_by("obs_value", "record_id")).alias("obs_value"),
-            *(F.max(name).alias(name) for name in ("record_id", "old_id", "old_value")),
+            F.max("record_id").alias("record_id"),
+            F.max(F.when(F.col("is_old"), F.col("record_id"))).alias("old_id"),
+            F.max(F.when(F.col("is_old"), F.col("obs_value"))).alias("old_value"),
         )
         .withColumn(PERIOD, _period(F.col(MONTH)))
         .drop(MONTH)

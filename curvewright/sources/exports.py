@@ -59,14 +59,20 @@ def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
     return spark.read.json(folder, schema, mode="FAILFAST")
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StructType:
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> StructType:
     """Write Parquet, in a subfolder per value of the columns ``partition_by``."""
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    rows.write.parquet(folder, partitionBy=list(partition_by), compression=compression)
     return rows.schema
 
 
 def read_parquet(
-    spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Read what ``write_parquet`` wrote. A filter on ``partition_by`` skips whole subfolders."""
     return spark.read.schema(schema).parquet(folder).select(schema.names)

@@ -6,12 +6,12 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from curvewright.plans import incremental, sql
+from curvewright.plans import catch_up, incremental, sql
 from curvewright.plans.catch_up import MonthlyStore
 from curvewright.sources import editions
 from curvewright.sources.stored import BatchLog
 from tests.odd_tables import odd_rows
-from tests.support import arrow_table, assert_same_rows, frame, run_sql, write_tables
+from tests.support import arrow_table, assert_same_rows, frame, run_sql, session_with, write_tables
 
 JAN_30, JAN_31, FEB_1, MAR_1 = (date(2024, *day) for day in ((1, 30), (1, 31), (2, 1), (3, 1)))
 
@@ -115,6 +115,45 @@ def test_changes_between_any_two_runs_come_from_the_rewritten_months(store, deli
     assert [store.superseded_folders(n) for n in (1, 2, 9)] == [februaries, februaries[:1], []]
 
 
+def test_only_stored_months_are_shuffled_again_and_checkpointed(
+    store, deliver, tmp_path, monkeypatch
+):
+    def note_ids(rows):
+        merged.append(sorted(row.record_id for row in rows.collect()))
+        return checkpoint(rows)
+
+    merged, checkpoint = [], catch_up.checkpoint
+    monkeypatch.setattr(catch_up, "checkpoint", note_ids)
+    first = (1, "a", JAN_31, 1.0), (3, "a", JAN_31, 2.0), (4, "a", JAN_31, None)
+    deliver("one", *first, *first)
+    store.catch_up(str(tmp_path))
+    deliver("two", (2, "a", JAN_31, 9.0), (5, "b", JAN_31, 3.0), (6, "a", FEB_1, -0.0))
+    deliver("three", (7, "b", FEB_1, 4.0), *[(8, "b", FEB_1, math.nan)] * 2)
+    store.catch_up(str(tmp_path))
+
+    assert merged == [[3, 5]]
+    values = {row.record_id: str(row.obs_value) for row in store.values().collect()}
+    assert values == {3: "2.0", 5: "3.0", 6: "0.0", 8: "None"}
+    assert max(store.ledger().collect()) == (2, "all", 5, 0, 3, 0, 4, 5.0)
+
+
+def test_new_months_are_sorted_a_few_files_to_a_task(spark, store, deliver, tmp_path):
+    deliver("years", *((n, "a", date(2020 + n // 12, 1 + n % 12, 1), 1.0) for n in range(24)))
+    with session_with(spark, {"spark.sql.files.maxPartitionBytes": "1g"}):
+        store.catch_up(str(tmp_path))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    tasks = [path.name.split("-")[1] for path in value_files(tmp_path)]
+    assert (len(tasks), len(set(tasks))) == (24, 12)
+
+
+def test_a_flood_of_undated_records_is_shared_by_the_tasks(spark, store, deliver, tmp_path):
+    deliver("flood", *[(number, "a", None, 1.0) for number in range(200)] * 2)
+    store.catch_up(str(tmp_path))
+    records = store.runs.current().read("records")
+    assert len(records.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert max(store.ledger().collect()) == (1, "undated", 200, 200, 0, 0, 0, 0.0)
+
+
 def test_a_range_opens_only_the_files_of_its_months(store, deliver, tmp_path):
     deliver("year", *((month, "a", date(2023, month, 28), float(month)) for month in range(1, 13)))
     store.catch_up(str(tmp_path))
